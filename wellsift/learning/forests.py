@@ -1,0 +1,144 @@
+"""A decision tree and extremely randomised trees. Each level of all trees is one aggregation over all rows."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
+
+import numpy as np
+
+from wellsift.distributed.blocks import Block
+from wellsift.distributed.parallel import for_each
+from wellsift.learning.bins import Bins, fit_bins
+from wellsift.learning.design import Design
+from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
+from wellsift.learning.trees import Rules, Splits, Trees, best_splits, cells_of, grow, histograms, slots_of
+
+BINS = 64
+NODES_PER_HISTOGRAM = 256
+TREES_AT_ONCE = 16
+
+
+@dataclass(frozen=True)
+class TreeEnsemble(MatrixPredictor):
+    """Trees whose leaves' class shares are averaged; `counts` holds the class counts of every node."""
+
+    bins: Bins
+    trees: Trees
+    counts: np.ndarray
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        codes, shares = self.bins.codes(x), self.counts / self.counts.sum(axis=0)
+        batches = (slice(start, start + TREES_AT_ONCE) for start in range(0, len(self.trees.roots), TREES_AT_ONCE))
+        return sum(shares.take(self.trees.leaves(codes, batch), axis=1).sum(axis=1) for batch in batches).T
+
+    def importances(self) -> np.ndarray:
+        gains = Rules(max_depth=1).node_gains(self.trees, self.counts)
+        return np.bincount(self.trees.feature, gains, len(self.bins.edges))
+
+
+@dataclass(frozen=True)
+class DecisionTree(Learner):
+    """One Gini tree. Settings that differ only in depth are cut from the same tree."""
+
+    max_depth: int = 7
+    min_leaf: int = 1
+
+    @classmethod
+    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
+        deepest = max(learner.max_depth for learner, _ in tasks)
+        leaf_sizes = {learner.min_leaf for learner, _ in tasks}
+        grown = {min_leaf: _best_cut_trees(data, bins, Rules(deepest, min_leaf=min_leaf)) for min_leaf in leaf_sizes}
+        predictors = []
+        for learner, design in tasks:
+            trees, counts = grown[learner.min_leaf]
+            tree, kept = trees.top_of(list(bins).index(design), learner.max_depth)
+            predictors.append(TreeEnsemble(bins[design], tree, counts[:, kept]))
+        return predictors
+
+
+def _best_cut_trees(data: TrainingSet, bins: dict[Design, Bins], rules: Rules) -> tuple[Trees, np.ndarray]:
+    """One tree per design. Histograms are summed and searched in tasks, and only the best cuts come back."""
+    n_classes, bin_sizes = data.roles.n_classes, np.full(max(design.width for design in bins), 1)
+    for own in bins.values():
+        bin_sizes[: len(own.sizes)] = np.maximum(bin_sizes[: len(own.sizes)], own.sizes)
+
+    def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
+        def partials(block: Block):
+            for number, (design, own) in enumerate(bins.items()):
+                x, y = design.rows(block)
+                codes = np.pad(own.codes(x), ((0, len(bin_sizes) - design.width), (0, 0)))
+                slots = slots_of(trees, open_nodes)[trees.leaves(codes, slice(number, number + 1))[0]]
+                cells, classes = cells_of(codes, bin_sizes), np.eye(n_classes)[:, y]
+                for group in np.unique(slots[slots >= 0] // NODES_PER_HISTOGRAM).tolist():
+                    rows = slots // NODES_PER_HISTOGRAM == group
+                    shape = (min(NODES_PER_HISTOGRAM, len(open_nodes) - group * NODES_PER_HISTOGRAM), bin_sizes.sum())
+                    yield group, histograms(slots[rows] % NODES_PER_HISTOGRAM, cells[rows], classes[:, rows], shape)
+
+        found = data.blocks.aggregate(partials, finish=lambda _, sums: tuple(best_splits(sums, bin_sizes, rules)))
+        return Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found.values())))
+
+    return grow(len(bins), rules, find_splits)
+
+
+@dataclass(frozen=True)
+class ExtraTrees(Learner):
+    """Trees on all rows whose nodes try one random cut on each of sqrt(inputs) random inputs (Geurts et al., 2006)."""
+
+    n_trees: int = 300
+    max_depth: int = 20
+    max_leaves: int = 100
+    min_leaf: int = 25
+
+    models_per_batch: ClassVar[int] = 10
+
+    @classmethod
+    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
+        return for_each(data.rows.sparkSession, lambda task: _random_cut_trees(data, *task, bins[task.design]), tasks)
+
+
+def _bin_ranges(trees: Trees, bin_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last bin of every input that can reach each node."""
+    first = np.zeros((len(trees.left), len(bin_sizes)), np.int16)
+    last = np.tile((bin_sizes - 1).astype(np.int16), (len(trees.left), 1))
+    for level in trees.levels():
+        left, feature, cut = trees.left[level], trees.feature[level], trees.cut[level]
+        first[left] = first[left + 1] = first[level]
+        last[left] = last[left + 1] = last[level]
+        last[left, feature], first[left + 1, feature] = cut, cut + 1
+    return first, last
+
+
+def _random_cut_trees(data: TrainingSet, learner: ExtraTrees, design: Design, bins: Bins) -> TreeEnsemble:
+    """The cuts are drawn first, so a pass only counts the classes on either side of them."""
+    rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
+    n_classes, tries, random = data.roles.n_classes, math.isqrt(design.width), np.random.default_rng(data.seed)
+
+    def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
+        first, last = (ends[open_nodes] for ends in _bin_ranges(trees, bins.sizes))
+        nodes = np.arange(len(open_nodes))
+        features = np.argsort(random.random(first.shape) + (first == last), axis=1)[:, :tries].T.copy()
+        low, high = first[nodes, features], last[nodes, features]
+        cuts = random.integers(low, np.maximum(high, low + 1)).astype(np.uint8)
+
+        def partials(block: Block):
+            x, y = design.rows(block)
+            codes, slot_of = bins.codes(x), slots_of(trees, open_nodes)
+            for start in range(0, learner.n_trees, TREES_AT_ONCE):
+                slots = slot_of[trees.leaves(codes, slice(start, start + TREES_AT_ONCE))]
+                rows, slots = np.nonzero(slots >= 0)[1], slots[slots >= 0]
+                places = (slots * n_classes + y[rows]) * 2
+                sides = (codes.take(f.take(slots) * len(y) + rows) > cut.take(slots) for f, cut in zip(features, cuts))
+                yield 0, np.array([np.bincount(places + side, minlength=len(nodes) * n_classes * 2) for side in sides])
+
+        counts = data.blocks.aggregate(partials)[0].reshape(tries, len(nodes), n_classes, 2).astype(float)
+        left, total = counts[..., 0].transpose(2, 1, 0), counts[0].sum(axis=2).T
+        gains = rules.gains(left, total[:, :, None])
+        best = gains.argmax(axis=1)
+        return Splits(gains[nodes, best], features[best, nodes], cuts[best, nodes], left[:, nodes, best], total)
+
+    return TreeEnsemble(bins, *grow(learner.n_trees, rules, find_splits))

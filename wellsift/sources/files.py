@@ -1,0 +1,50 @@
+"""Small files on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the cluster's storage; it need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def path_of(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path_of(name))
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._entry(name))
+
+    def has_file(self, name: str) -> bool:
+        return self._files.isFile(self._entry(name))
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        entries = self._files.listStatus(self._entry("")) if self.has("") else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read(self, name: str) -> bytes:
+        stream = self._files.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a new file that appears whole or not at all."""
+        pending = self._entry(f"{name}.pending")
+        stream = self._files.create(pending, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self._files.rename(pending, self._entry(name)):
+            raise OSError(f"could not create {self.path_of(name)}")
