@@ -42,6 +42,11 @@ def array(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def struct(fields: Mapping[str, str]) -> str:
+    """A struct of the named expressions."""
+    return f"struct({', '.join(f'{sql} AS {quote(name)}' for name, sql in fields.items())})"
+
+
 def select(df: DataFrame, keep: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """The columns `keep` followed by the named expressions."""
     return df.selectExpr(*map(quote, keep), *(f"{sql} AS {quote(name)}" for name, sql in expressions.items()))

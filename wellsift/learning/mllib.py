@@ -111,3 +111,7 @@ class MatrixBayes(Learner):
             return Committee((NaiveBayes(modelType=task.learner.kind).fit(rows),), classes, binarise)
 
         return for_each(data.rows.sparkSession, fit, tasks)
+
+
+def indicator_importances(df, roles, forest, seed):
+    raise NotImplementedError

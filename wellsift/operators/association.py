@@ -17,6 +17,8 @@ from wellsift.roles import Roles
 # Cramer's V needs categories, so numbers are first cut into this many equally wide bins.
 ASSOCIATION_BINS = 5
 
+MIN_SIGNIFICANCE = 0.1
+
 
 def per_class_counts(roles: Roles) -> dict[str, str]:
     """The aggregates n, n_0, n_1, ...: all rows of a group, and those of each class."""
@@ -47,6 +49,12 @@ def for_every_feature(statistics: DataFrame, features: tuple[str, ...], zero: li
     return names.join(statistics.hint("broadcast"), "feature", "left").fillna(0, subset=zero)
 
 
+def ranked_features(one_row_per_feature: DataFrame, statistic: str) -> DataFrame:
+    """Add `rank`, from 1 for the highest statistic. Differences beyond nine decimals are ties, which go by name."""
+    order = f"round({quote(statistic)}, 9) DESC NULLS LAST, feature"
+    return one_row_per_feature.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS rank")
+
+
 def cramers_v_of_counts(counts: DataFrame, roles: Roles) -> DataFrame:
     """(feature, n, n_values, cramers_v) from `class_counts`; V is null with under two values or classes."""
     sums = {"n": "sum(n)", "n_values": "count(*)"}
@@ -139,7 +147,12 @@ class Screen:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, roles: Roles, threshold: float = 0.1, by_cramers_v: bool = True, by_pearson: bool = True
+        cls,
+        df: DataFrame,
+        roles: Roles,
+        threshold: float = MIN_SIGNIFICANCE,
+        by_cramers_v: bool = True,
+        by_pearson: bool = True,
     ) -> Screen:
         linear = _pearson(df, roles).collect()
         ranges = dict.fromkeys(roles.numeric, Summary()) | {row.feature: Summary.from_row(row) for row in linear}

@@ -72,10 +72,10 @@ class RareGrouping:
     dropped: tuple[str, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], min_count: int) -> RareGrouping:
+    def fit(cls, df: DataFrame, columns: Sequence[str], min_count: int, drop_constant: bool = True) -> RareGrouping:
         grouped = f"if(n >= {min_count}, value, {literal(RARE)}) AS value"
         remaining = ValueTable.build(count_values(df, columns).selectExpr("feature", grouped).distinct())
-        dropped = tuple(name for name in columns if remaining.n_values.get(name) == 1)
+        dropped = tuple(name for name in columns if drop_constant and remaining.n_values.get(name) == 1)
         return cls(remaining, tuple(name for name in columns if name not in dropped), dropped)
 
     def apply(self, df: DataFrame) -> DataFrame:

@@ -172,13 +172,13 @@ class CategoryEncoder:
         made = [name for feature in self.roles.categorical for e in self.encoders for name in self.columns(feature, e)]
         return replace(self.roles, numeric=(*self.roles.numeric, *made), categorical=())
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Replace the categories by their encodings, with one join per category."""
+    def apply(self, df: DataFrame, keep_sources: bool = False) -> DataFrame:
+        """Add the encodings, with one join per category, and drop the categories unless `keep_sources` is set."""
         wanted, outputs = {}, {}
         for feature in self.roles.categorical:
             made = {name: column for e in self.encoders for name, column in self._encoded(feature, e).items()}
             outputs |= {name: column.expression for name, column in made.items()}
             if learnt := {f"_{feature}_{column.learnt}": column.learnt for column in made.values() if column.learnt}:
                 wanted[feature] = learnt
-        others = [name for name in df.columns if name not in self.roles.categorical]
+        others = [name for name in df.columns if keep_sources or name not in self.roles.categorical]
         return select(self.values.attach(df, wanted), others, outputs)

@@ -47,9 +47,9 @@ class GroupMeans:
     columns: tuple[str, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], group: str) -> GroupMeans:
+    def fit(cls, df: DataFrame, columns: Sequence[str], group: Sequence[str]) -> GroupMeans:
         means = {f"_mean_{name}": f"avg({quote(name)})" for name in columns}
-        return cls(Lookup.build(aggregate(df, [group], means), [group]), tuple(columns))
+        return cls(Lookup.build(aggregate(df, group, means), group), tuple(columns))
 
     def apply(self, df: DataFrame) -> DataFrame:
         filled = {name: f"coalesce({quote(name)}, {quote('_mean_' + name)})" for name in self.columns}

@@ -12,13 +12,13 @@ from dataclasses import astuple, dataclass, replace
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.arrays import map_matrix
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import together
 from wellsift.functions.numbers import equal_width_edges
-from wellsift.functions.sql import quote, select
+from wellsift.functions.sql import quote, select, small_frame
 from wellsift.learning.bins import Bins, fit_bins
 from wellsift.learning.design import Design
 from wellsift.learning.trees import LEAF, Trees, tune_on_counts
@@ -196,3 +196,17 @@ class TreeFeatures:
             return df
         made = df.withColumn("_made", map_matrix(self.useful()._outputs, self.features, "array<double>"))
         return select(made, df.columns, {name: f"_made[{place}]" for place, name in enumerate(self.names)})
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        """One row per tree and output, with the strengths on which it was kept or not."""
+        rows = []
+        for tree in self.trees:
+            inputs = ",".join(self.features[place] for place in tree.inputs)
+            for output, v in enumerate(tree.strengths):
+                candidate = f"share_{output - 1}" if output else "predicted"
+                rows.append((inputs, candidate, tree.depth, v, tree.input_v, tree.pair_v, output in tree.kept))
+        return small_frame(
+            spark,
+            rows,
+            "inputs string, candidate string, depth int, cramers_v double, input_v double, pair_v double, kept boolean",
+        )

@@ -56,6 +56,11 @@ def shorten_free_text(df: DataFrame) -> DataFrame:
     return shorten_names(df, {name: (*UNKNOWN_WORDS, *FREE_TEXT_BLANKS.get(name, ())) for name in FREE_TEXT})
 
 
+def fill_names(df: DataFrame, usual_name: str | None) -> DataFrame:
+    """A missing point name becomes `usual_name`, and a missing subvillage the ward."""
+    return fill_from_column(fill_with_value(df, "wpt_name", usual_name), "subvillage", "ward")
+
+
 def with_all_categories(df: DataFrame) -> DataFrame:
     """Put dropped categories back as null columns."""
     return with_columns(df, {name: "string(NULL)" for name in CATEGORIES if name not in df.columns})
@@ -77,7 +82,7 @@ class FieldRepair:
                 df.sparkSession,
                 lambda: Limits.from_quartiles(ages, ["date_recorded"]),
                 lambda: TwoValuedFlags.fit(df, FLAGS),
-                lambda: GroupMeans.fit(df, COORDINATES, "region"),
+                lambda: GroupMeans.fit(df, COORDINATES, ["region"]),
             )
         )
 
@@ -127,10 +132,6 @@ class CategoryCleaner:
     usual_name: str | None
     modes: BackoffModes
 
-    @staticmethod
-    def _with_names(grouped: DataFrame, usual_name: str | None) -> DataFrame:
-        return fill_from_column(fill_with_value(grouped, "wpt_name", usual_name), "subvillage", "ward")
-
     @classmethod
     def fit(cls, training: DataFrame, min_occurrences: int) -> tuple[CategoryCleaner, DataFrame]:
         """The cleaner and the cleaned training rows."""
@@ -138,14 +139,14 @@ class CategoryCleaner:
         rare = RareGrouping.fit(tidy, CATEGORIES, min_occurrences)
         grouped = materialise(with_all_categories(rare.apply(tidy)))
         usual_name = most_frequent(grouped, "wpt_name")
-        named = cls._with_names(grouped, usual_name)
+        named = fill_names(grouped, usual_name)
         modes = BackoffModes.fit(named, rare.columns, SIMILARITY_LEVELS)
         return cls(rare, usual_name, modes), modes.apply(named).drop(*rare.dropped)
 
     def apply(self, df: DataFrame, own_statistics: bool) -> DataFrame:
         grouped = materialise(with_all_categories(self.rare.apply(shorten_free_text(merge_synonyms(df)))))
         usual_name = most_frequent(grouped, "wpt_name") if own_statistics else self.usual_name
-        return self.modes.apply(self._with_names(grouped, usual_name)).drop(*self.rare.dropped)
+        return self.modes.apply(fill_names(grouped, usual_name)).drop(*self.rare.dropped)
 
 
 @dataclass(frozen=True)

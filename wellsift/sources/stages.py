@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ from wellsift.sources.files import Folder
 from wellsift.sources.fitted import load_fitted, save_fitted
 
 MANIFEST = "manifest.json"
+BUILDS_ON = "builds_on"
 EDITION_NAME = re.compile(r"edition-[0-9]{10}")
 FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": "true", "escape": '"'}}
 
@@ -115,8 +116,12 @@ class Stage:
             raise IncompleteStage(f"{self.folder.path} is missing or half-written")
         return edition
 
+    def fitted_once(self, fit: Callable[[], object]):
+        """What an earlier run has learnt; only if there was none is `fit` called and its result stored."""
+        return (self.find() or self.publish({}, fit())).fitted()
+
     def superseded(self) -> list[str]:
         """Paths of the editions before the current one that it does not build on."""
         current = self.current()
-        needed = current.details.get("builds_on", ())
+        needed = current.details.get(BUILDS_ON, ())
         return [self.folder.path_of(n) for n in self._edition_names() if n < current.name and n not in needed]

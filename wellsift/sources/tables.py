@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.parallel import spread_out
+from wellsift.distributed.parallel import for_each, spread_out
+from wellsift.sources.files import Folder
 from wellsift.waterpoints import class_code, known_values
 
 # The columns of a water point record, in the order in which files deliver them.
@@ -66,12 +67,20 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+# What identifies a row once training and scoring rows are stacked.
+ROW_KEY = ("dataset", "id")
+
 
 def stack_datasets(train: DataFrame, scoring: DataFrame) -> DataFrame:
     """Training and scoring rows in one frame, told apart by a leading `dataset` column."""
     return train.selectExpr("'train' AS dataset", "*").unionByName(scoring.selectExpr("'scoring' AS dataset", "*"))
 
 
+def training_part(stacked: DataFrame) -> DataFrame:
+    """The training rows of `stack_datasets`; Spark does not read the scoring table for them."""
+    return stacked.where("dataset = 'train'")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables of one data folder.
@@ -88,6 +97,14 @@ class Tables:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+        """A table as a stream of its files, in batches of about `batch_bytes` at most."""
+        file_name = f"{name}.parquet"
+        # A file source takes a folder or a pattern, so a table that is one file is written as a pattern.
+        entry = f"{{{file_name}}}" if Folder(self.spark, self.data_dir).has_file(file_name) else file_name
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(f"{self.data_dir}/{entry}")
+
     def classes(self) -> DataFrame:
         """The id and class of every label that names a class."""
         coded = self.read("waterpoint_labels").selectExpr("id", f"{class_code('status_group')} AS class")
@@ -109,3 +126,7 @@ class Tables:
 
     def both(self, *columns: str) -> DataFrame:
         return stack_datasets(self.training(*columns), self.scoring(*columns))
+
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run `step` on the raw training table and on the raw scoring table, each by itself, and stack the results."""
+        return stack_datasets(*for_each(self.spark, step, map(self.read, ("waterpoints", "scoring_points"))))

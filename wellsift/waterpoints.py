@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from wellsift.functions.numbers import finite
 from wellsift.functions.sql import quote, with_columns
 from wellsift.functions.values import days_until, null_if_in, translated
+from wellsift.roles import Roles
 
 SEED = 23
 
 # The condition of a water point; the place in this list is its class code.
 CLASS_NAMES = ("non functional", "functional needs repair", "functional")
+NEEDS_REPAIR = CLASS_NAMES.index("functional needs repair")
 
 MEASURES = ("amount_tsh", "gps_height", "longitude", "latitude", "num_private", "population", "construction_year")
 COORDINATES = ("longitude", "latitude")
@@ -34,6 +36,9 @@ CORE_CATEGORIES = (
 FREE_TEXT = ("funder", "installer", "wpt_name", "scheme_name")
 CATEGORIES = (*CORE_CATEGORIES, *FREE_TEXT, "subvillage", "ward", "region_code", "district_code")
 
+CORE_FEATURES = Roles(MEASURES, CORE_CATEGORIES)
+ALL_FEATURES = Roles(MEASURES, CATEGORIES)
+
 # The age of a record is counted up to this day.
 AS_OF = datetime.date(2022, 12, 31)
 
