@@ -1,8 +1 @@
 """Cleaning, feature building and classification of wide tables on Spark."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with their tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellsift.distributed.shipping import ship_package
 from wellsift.functions.sql import array, quote
 
 
@@ -29,15 +30,18 @@ def to_lists(elements: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), elements)
 
 
-def map_matrix(function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str], result_type: str) -> Column:
-    """Apply `function` to batches of the columns as a matrix; it returns one value or one vector per row."""
+def with_computed(
+    df: DataFrame, name: str, kind: str, function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]
+) -> DataFrame:
+    """Add a column by applying `function` to batches of `columns` as a matrix; it gives a value or vector per row."""
     width = len(columns)
 
     def on_batch(rows):
         result = function(to_matrix(rows, width))
         return pa.array(result) if result.ndim == 1 else to_lists(result.ravel(), np.full(len(rows), result.shape[1]))
 
-    return F.arrow_udf(on_batch, result_type)(F.expr(vector(columns)))
+    ship_package(df.sparkSession)
+    return df.withColumn(name, F.arrow_udf(on_batch, kind)(F.expr(vector(columns))))
 
 
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

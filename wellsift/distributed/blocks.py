@@ -11,6 +11,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.arrays import to_matrix, vector
-from wellsift.distributed.parallel import cores
+from wellsift.distributed.parallel import cores, shuffle_partitions
 from wellsift.distributed.scratch import materialise
+from wellsift.distributed.shipping import ship_package
 from wellsift.functions.sql import array, quote
 
 SHARD_BYTES = 128 << 20
@@ -69,11 +71,23 @@ def _totals(values: Iterable[tuple[int, Any]], combine: Callable) -> dict[int, A
     return totals
 
 
-def _merged(partials: pa.Table, combine: Callable) -> dict[int, Any]:
-    """Merging in the order of origin makes floating-point sums repeatable."""
+def _in_order(partials: pa.Table) -> Iterator[tuple[int, Any]]:
+    """Keys and values by key and origin; a fixed order makes floating-point sums repeatable."""
     keys, payloads = partials["key"].to_pylist(), list(partials["payload"])
-    in_order = np.lexsort((partials["origin"].to_numpy(), keys))
-    return _totals(((keys[row], pickle.loads(payloads[row].as_buffer())) for row in in_order), combine)
+    for row in np.lexsort((partials["origin"].to_numpy(), keys)):
+        yield keys[row], pickle.loads(payloads[row].as_buffer())
+
+
+def _finished_in_tasks(partials: DataFrame, finish: Callable[[int, list], Any]) -> dict[int, Any]:
+    """Deal the keys out evenly over the cores, and collect what `finish` makes of each one's values."""
+
+    def finish_key(group):
+        keys, values = zip(*_in_order(group))
+        return pa.Table.from_batches([_partial_row(keys[0], 0, finish(keys[0], list(values)))])
+
+    n_lanes = max(cores(partials), shuffle_partitions(partials))
+    dealt = partials.selectExpr("*", f"int(key % {n_lanes}) AS lane").repartitionById(n_lanes, "lane")
+    return dict(_in_order(dealt.groupBy("lane", "key").applyInArrow(finish_key, PARTIALS).toArrow()))
 
 
 @dataclass(frozen=True)
@@ -90,6 +104,7 @@ class Blocks:
         cls, df: DataFrame, key: str, columns: Sequence[str], label: str = "0", folds: Sequence[str] = ()
     ) -> Blocks:
         """Pack the numeric `columns`, with nulls as NaN. `label` and `folds` are integer expressions."""
+        ship_package(df.sparkSession)
         width, n_tags, n_rows = len(columns), 1 + len(folds), df.count()
         n_shards = max(MIN_SHARDS, math.ceil(n_rows * (width + 1) * 8 / SHARD_BYTES))
         rows = df.selectExpr(
@@ -120,7 +135,6 @@ class Blocks:
         """One pass: combine, per key, what `partials` yields for every block. Keys come back in order.
 
         `finish` turns a total into what is returned, and runs in tasks; use it when totals are large.
-        Values must be plain data, such as arrays and tuples of them.
         """
         width = self.width
 
@@ -130,17 +144,26 @@ class Blocks:
                 yield _partial_row(key, TaskContext.get().partitionId(), total)
 
         def merge_group(group):
-            ((key, total),) = _merged(group, combine).items()
+            ((key, total),) = _totals(_in_order(group), combine).items()
             return pa.Table.from_batches([_partial_row(key, group["origin"][0].as_py() // FAN_IN, total)])
 
-        def finish_key(group):
-            ((key, total),) = _merged(group, combine).items()
-            return pa.Table.from_batches([_partial_row(key, 0, finish(key, total))])
-
         results, origins = self.frame.mapInArrow(total_shard, PARTIALS), self.n_shards
         while origins > FAN_IN:
             results = results.groupBy("key", F.expr(f"origin DIV {FAN_IN}")).applyInArrow(merge_group, PARTIALS)
             origins = math.ceil(origins / FAN_IN)
         if finish:
-            results = results.repartition(cores(results), "key").groupBy("key").applyInArrow(finish_key, PARTIALS)
-        return _merged(results.toArrow(), combine)
+            return _finished_in_tasks(results, lambda key, values: finish(key, reduce(combine, values)))
+        return _totals(_in_order(results.toArrow()), combine)
+
+    def regroup(
+        self, pieces: Callable[[Block], Iterable[tuple[int, Any]]], finish: Callable[[int, list], Any]
+    ) -> dict[int, Any]:
+        """Shuffle what `pieces` yields by key, and `finish` each key in a task. The caller bounds a key's size."""
+        width, n_shards = self.width, self.n_shards
+
+        def cut_shard(batches):
+            for block in _unpacked(batches, width):
+                for key, piece in pieces(block):
+                    yield _partial_row(key, block.part * n_shards + block.shard, piece)
+
+        return _finished_in_tasks(self.frame.mapInArrow(cut_shard, PARTIALS), finish)

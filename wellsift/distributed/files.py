@@ -17,6 +17,10 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The path of an entry together with its file system."""
+        return self._files.makeQualified(self._entry(name)).toUri().toString()
+
     def _entry(self, name: str):
         return self._hadoop_path(self.path_of(name))
 
@@ -26,6 +30,9 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._entry(name))
 
+    def size_of(self, name: str) -> int:
+        return self._files.getFileStatus(self._entry(name)).getLen()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         entries = self._files.listStatus(self._entry("")) if self.has("") else []

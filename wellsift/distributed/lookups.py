@@ -7,48 +7,27 @@ and the keys that are frequent on the large side are salted over all partitions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import MapType
 
 from wellsift.distributed.parallel import shuffle_partitions
+from wellsift.distributed.running import totals_before
 from wellsift.distributed.scratch import materialise
-from wellsift.functions.sql import aggregate, literal, quote, select
+from wellsift.distributed.sizes import fits_broadcast, total_bytes
+from wellsift.functions.sql import aggregate, array, literal, number, quote, select, with_columns
 
-BROADCAST_SETTING = "spark.wellsift.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+# A key counts as hot from this share of the rows on, so there are at most its inverse of them.
 HOT_KEY_SHARE = 0.001
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether `size` measured bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _bytes_of(x: str, kind: DataType) -> str:
-    if isinstance(kind, StringType):
-        return f"16L + coalesce(octet_length({x}), 0)"
-    if isinstance(kind, ArrayType):
-        element = _bytes_of("e", kind.elementType)
-        total = f"8L * size({x})" if element == "8L" else f"aggregate({x}, 0L, (total, e) -> total + {element})"
-        return f"24L + coalesce({total}, 0)"
-    if isinstance(kind, MapType):
-        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return _bytes_of(f"map_entries({x})", ArrayType(entry))
-    if isinstance(kind, StructType):
-        return " + ".join(_bytes_of(f"{x}.{quote(field.name)}", field.dataType) for field in kind)
-    return "8L"
-
-
-def total_bytes(df: DataFrame) -> str:
-    """Aggregate expression for the memory that rows of `df` take."""
-    fields = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in df.schema)
-    return f"coalesce(sum(16L + {fields}), 0)"
-
-
 def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame) -> DataFrame:
+    """A shuffled left join. `key_source` has the keys of `df` and may be cheaper to scan."""
+    if df.isStreaming:
+        return df.join(table.hint("merge"), list(keys), "left")
     fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
     hot_keys = key_source.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})" if hot_keys else "false"
@@ -59,18 +38,6 @@ def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], key_sourc
     return scattered.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
-def _left_join(df: DataFrame, table: DataFrame, keys: Sequence[str], size: int, key_source: DataFrame) -> DataFrame:
-    if fits_broadcast(df.sparkSession, size):
-        return df.join(F.broadcast(table), list(keys), "left")
-    if df.isStreaming:
-        return df.join(table.hint("merge"), list(keys), "left")
-    return _salted_join(df, table, keys, key_source)
-
-
-def _own_columns_first(joined: DataFrame, original: DataFrame) -> DataFrame:
-    return select(joined, list(dict.fromkeys([*original.columns, *joined.columns])), {})
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, and its measured size."""
@@ -85,28 +52,72 @@ class Lookup:
         return cls(stored, tuple(keys), stored.selectExpr(total_bytes(stored)).first()[0])
 
     def attach(self, df: DataFrame) -> DataFrame:
-        """Append the table's other columns; they are null where a key is null or unknown."""
-        return _own_columns_first(_left_join(df, self.table, self.keys, self.size, df), df)
+        """Add the table's other columns; they are null where a key is null or unknown."""
+        if fits_broadcast(df.sparkSession, self.size):
+            return df.join(F.broadcast(self.table), list(self.keys), "left")
+        return _salted_join(df, self.table, self.keys, df)
+
+
+def learnt_column(feature: str, column: str) -> str:
+    """The name under which `ValueTable.attach` adds a column for a feature."""
+    return f"_{column}_of_{feature}"
 
 
 @dataclass(frozen=True)
 class ValueTable:
-    """What was learnt about the values of several categories: one row per (feature, value)."""
+    """Numbers learnt about the values of several columns: one row per (feature, value), and `totals` per feature."""
 
     table: DataFrame
-    n_values: dict[str, int]
-    sizes: dict[str, int]
+    totals: dict[str, dict[str, float | None]]
 
     @classmethod
-    def build(cls, table: DataFrame) -> ValueTable:
+    def build(cls, table: DataFrame, totals: Mapping[str, str] | None = None) -> ValueTable:
+        """Store and measure the table. The aggregates in `totals` are taken per feature in the same pass."""
         stored = materialise(table)
-        measured = aggregate(stored, ["feature"], {"n": "count(*)", "size": total_bytes(stored)}).collect()
-        return cls(stored, {row.feature: row.n for row in measured}, {row.feature: row.size for row in measured})
-
-    def attach(self, df: DataFrame, wanted: Mapping[str, Mapping[str, str]]) -> DataFrame:
-        """For each feature in `wanted`, append the named expressions over the entry of the row's value."""
+        measures = {"n_values": "count(*)", "text_bytes": "sum(octet_length(string(value)))", **(totals or {})}
+        rows = aggregate(stored, ["feature"], measures).collect()
+        return cls(stored, {row.feature: {name: row[name] for name in measures} for row in sorted(rows)})
+
+    def n_values(self, feature: str) -> int:
+        return self.totals[feature]["n_values"] if feature in self.totals else 0
+
+    def total(self, name: str) -> str:
+        """Expression, on the rows of the table, for one of the totals of their feature."""
+        entries = (f"{literal(feature)}, {number(own[name])}" for feature, own in self.totals.items())
+        return f"map({', '.join(entries)})[feature]" if self.totals else number(None)
+
+    def with_columns(self, expressions: Mapping[str, str]) -> ValueTable:
+        return replace(self, table=with_columns(self.table, expressions))
+
+    def with_totals_before(self, order: Sequence[Column | str], weights: Mapping[str, str]) -> ValueTable:
+        """Add running totals over each feature's values; see `running.totals_before`."""
+        largest = max(map(self.n_values, self.totals), default=0)
+        return replace(self, table=totals_before(self.table, ["feature"], order, weights, largest))
+
+    def _small_features(self, features: Sequence[str], n_columns: int) -> list[str]:
+        """As many of the features as fit into one broadcast."""
+        sizes = {
+            name: self.totals.get(name, {}).get("text_bytes", 0) + self.n_values(name) * (40 + 8 * n_columns)
+            for name in features
+        }
+        rising = sorted(features, key=sizes.get)
+        spark = self.table.sparkSession
+        return [name for name, size in zip(rising, accumulate(map(sizes.get, rising))) if fits_broadcast(spark, size)]
+
+    def attach(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Add the `columns` of the row's value of each feature, named by `learnt_column`; null if it has no entry."""
+        small = self._small_features(features, len(columns))
+        # With its feature's number in the key, one and the same broadcast serves every small feature.
+        place = f"array_position(cast({array(map(literal, small))} AS array<string>), feature)"
+        shared = F.broadcast(self.table.where(f"{place} > 0").selectExpr(f"concat({place}, ':', value)", *columns))
         joined = df
-        for feature, columns in wanted.items():
-            entries = select(self.table.where(f"feature = {literal(feature)}"), [], {feature: "value", **columns})
-            joined = _left_join(joined, entries, [feature], self.sizes.get(feature, 0), df)
-        return _own_columns_first(joined, df)
+        for feature in sorted(features, key=small.__contains__):
+            names = [learnt_column(feature, column) for column in columns]
+            if feature in small:
+                key = learnt_column(feature, "key")
+                same_value = F.expr(f"{quote(key)} = concat('{small.index(feature) + 1}:', {quote(feature)})")
+                joined = joined.join(shared.toDF(key, *names), same_value, "left")
+            else:
+                entries = self.table.where(f"feature = {literal(feature)}").selectExpr("value", *columns)
+                joined = _salted_join(joined, entries.toDF(feature, *names), [feature], df)
+        return joined

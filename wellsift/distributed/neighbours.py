@@ -19,15 +19,14 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wellsift.distributed.arrays import to_lists, to_matrix
 from wellsift.distributed.kdtree import KdTree, Metric, Search, patterns, shared_dimensions
-from wellsift.distributed.lookups import fits_broadcast, total_bytes
 from wellsift.distributed.parallel import cores, together
 from wellsift.distributed.scratch import materialise
+from wellsift.distributed.shipping import ship_package
+from wellsift.distributed.sizes import fits_broadcast, group_rows, total_bytes
 from wellsift.functions.numbers import uniform_draw
 from wellsift.functions.sql import aggregate, number, quote, select
 
-# The most donors, and the most queries, that one search holds in memory.
-TILE_ROWS_SETTING = "spark.wellsift.neighbourTileRows"
-DEFAULT_TILE_ROWS = 250_000
+ROUTED_AT_ONCE = 250_000
 
 # Cell borders come from pilot points, at most the product of these. They affect the balance of tasks, not the result.
 PILOTS_PER_CELL = 32
@@ -52,7 +51,7 @@ class _Matcher:
         donors = donors.sort_by("id")
         found = Search(self.points(queries), queries["wanted"].to_numpy(), self.points(donors), self.metric, self.k)
         exists = found.rows >= 0
-        chosen = donors.select(["id", "payload"]).take(found.rows[exists])
+        chosen = donors.select(["id", "payload" if "payload" in donors.column_names else "point"]).take(found.rows[exists])
         fields = [found.distances[exists], *(column.combine_chunks() for column in chosen.columns)]
         neighbours = to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "payload"]), exists.sum(axis=1))
         own = queries.select(self.schema.names[:-1]).columns
@@ -125,10 +124,10 @@ def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray,
     """One stored copy of a row for each `cell` that `route` names for it."""
 
     def send(batches):
-        for table in _tables_of(batches, DEFAULT_TILE_ROWS):
+        for table in _tables_of(batches, ROUTED_AT_ONCE):
             rows, cells = route(table)
-            for start in range(0, len(rows), DEFAULT_TILE_ROWS):
-                part = slice(start, start + DEFAULT_TILE_ROWS)
+            for start in range(0, len(rows), ROUTED_AT_ONCE):
+                part = slice(start, start + ROUTED_AT_ONCE)
                 yield from table.take(rows[part]).append_column("cell", pa.array(cells[part])).to_batches()
 
     return materialise(df.mapInArrow(send, StructType([*df.schema]).add("cell", "long")))
@@ -191,22 +190,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Add `neighbours`, up to `k` structs (distance, id, payload), nearest first and ties to the lower id.
 
-    `donors` has a unique bigint `id`, a `point` (array<double>, null where a dimension is missing) and a
-    `payload` to hand back. `queries` has distinct rows with a `point`, and optionally `wanted`, the
-    dimension that a donor must have. See `kdtree.Metric` for the distance and the allowed errors.
+    `donors` has a unique bigint `id`, a `point` (array<double>, null where a dimension is missing) and
+    optionally a `payload` to hand back in place of the point. `queries` has distinct rows with a `point`, and
+    optionally `wanted`, the dimension that a donor must have. See `kdtree.Metric` for distance and errors.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     asking = queries if "wanted" in queries.columns else queries.selectExpr("*", "-1 AS wanted")
-    giving = donors.selectExpr("bigint(id) AS id", "point", "payload")
+    giving = donors.selectExpr("bigint(id) AS id", "point", *{"payload"}.intersection(donors.columns))
     having = [f"count(point[{dimension}])" for dimension in range(len(scales))]
     (n_queries, *demand), (donor_bytes,) = together(
         spark, asking.selectExpr("count(*)", *having).first, giving.selectExpr(total_bytes(giving)).first
     )
 
     metric = Metric(np.array(scales, dtype=float), np.array(demand) / max(n_queries, 1), relative_error, absolute_error)
-    neighbour = StructType().add("distance", "double").add("id", "long").add(giving.schema["payload"])
+    neighbour = StructType().add("distance", "double").add("id", "long").add("payload", giving.schema[-1].dataType)
     schema = StructType([*asking.schema]).add("neighbours", ArrayType(neighbour)).toNullable()
-    matcher = _Matcher(metric, k, int(spark.conf.get(TILE_ROWS_SETTING, str(DEFAULT_TILE_ROWS))), schema)
+    matcher = _Matcher(metric, k, group_rows(spark), schema)
     if n_queries < matcher.tile_rows * cores(asking):
         asking = asking.repartition(cores(asking))
 

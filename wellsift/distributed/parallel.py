@@ -32,11 +32,6 @@ def cores(df: DataFrame) -> int:
     return df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread_out(scan: DataFrame, key: str = "id") -> DataFrame:
-    """Deal out rows that come from fewer files than there are cores. Larger inputs are left as they are."""
-    return scan.repartition(cores(scan), key) if 0 < len(scan.inputFiles()) < cores(scan) else scan
-
-
 def numbered_copies(df: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row as often as its column `count` says, numbering the copies from 0 in `name`.
 

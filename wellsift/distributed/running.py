@@ -6,12 +6,14 @@ each slice is totalled by itself, and the totals of earlier slices are added as
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellsift.distributed.scratch import materialise
+from wellsift.distributed.sizes import group_rows
 from wellsift.functions.sql import aggregate
 
 
@@ -41,12 +43,19 @@ def _add_totals(
 
 
 def totals_before(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column | str], weights: Mapping[str, str]
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    weights: Mapping[str, str],
+    largest_group: float = math.inf,
 ) -> DataFrame:
     """Add, for each named weight, its sum over the earlier rows of the group; a weight of 1 numbers rows from 0.
 
-    `order` must tell the rows of a group apart, and the group columns must not be null.
+    `order` must tell the rows of a group apart, and the group columns must not be null. If the caller has
+    measured the `largest_group` and it is small, no group is cut.
     """
+    if group and largest_group <= group_rows(df.sparkSession):
+        return df.withColumns({name: F.zeroifnull(_sum_before(own, group, order)) for name, own in weights.items()})
     # Range boundaries are sampled, so the slices are stored before they are read twice.
     sliced = materialise(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     # Only a group that crosses a range boundary has an offset: fewer rows than there are partitions.

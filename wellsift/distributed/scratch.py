@@ -33,6 +33,13 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage."""
+    """Compute `df` once and cut its lineage, keeping its partitions as they are."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialise_columns(df: DataFrame) -> DataFrame:
+    """Compute `df` once into Parquet: the better form for wide rows of which later passes read a few columns each."""
+    path = output_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

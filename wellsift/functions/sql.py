@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Column names, or names with the expression to report under each. All must have a common type.
+Columns = Sequence[str] | Mapping[str, str]
+
 
 def quote(name: str) -> str:
     """A column name as it is written in an expression."""
@@ -63,16 +66,38 @@ def aggregate(df: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]
     return df.groupBy(*map(quote, keys)).agg(*columns)
 
 
-def melt(df: DataFrame, columns: Sequence[str] | Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row (`keep`..., feature, value) per row and column, so that one aggregation serves all columns.
-
-    `columns` are names, or names with the expression to report under each; all must have a common type.
-    """
+def _cells(df: DataFrame, columns: Columns, keep: Sequence[str]) -> tuple[DataFrame, str]:
+    """One row (`keep`..., _place, value) per row and column, and the expression for the name at `_place`."""
     if not columns:
-        return select(df, keep, {"feature": "''", "value": "NULL"}).where("false")
+        return select(df, keep, {"_place": "0", "value": "NULL"}).where("false"), "''"
     expressions = columns if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
     cells = df.selectExpr(*map(quote, keep), f"posexplode({array(expressions.values())}) AS (_place, value)")
-    return select(cells, keep, {"feature": f"{array(map(literal, expressions))}[_place]", "value": "value"})
+    return cells, f"{array(map(literal, expressions))}[_place]"
+
+
+def melt(df: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
+    """One row (`keep`..., feature, value) per row and column."""
+    cells, feature = _cells(df, columns, keep)
+    return select(cells, keep, {"feature": feature, "value": "value"})
+
+
+def aggregate_values(
+    df: DataFrame, columns: Columns, keys: Sequence[str], expressions: Mapping[str, str], using: Sequence[str] = ()
+) -> DataFrame:
+    """(feature, `keys`..., aggregates...) over the non-null values of all columns, in a single pass.
+
+    Keys and aggregates may refer to `value`; `using` names any other columns that the aggregates read.
+    """
+    cells, feature = _cells(df, columns, [*(key for key in keys if key != "value"), *using])
+    grouped = aggregate(cells.where("value IS NOT NULL"), ["_place", *keys], expressions)
+    return grouped.selectExpr(f"{feature} AS feature", *map(quote, [*keys, *expressions]))
+
+
+def aggregate_by_feature(df: DataFrame, features: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
+    """Group by `feature`. Each of `features` also gets one row of nulls, so that none is missing from the result."""
+    names = f"explode(cast({array(map(literal, features))} AS array<string>)) AS feature"
+    blanks = df.sparkSession.range(1, numPartitions=1).selectExpr(names)
+    return aggregate(df.unionByName(blanks, allowMissingColumns=True), ["feature"], expressions)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellsift.operators.categories import recode
 from wellsift.operators.impute import BackoffModes, GroupMeans, NearestFill, most_frequent
 from wellsift.plans.cleaning import SIMILARITY_ERROR, fill_names
-from wellsift.sources.tables import ROW_KEY, Tables, training_part
+from wellsift.sources.tables import ROW_KEY, Datasets, Tables
 from wellsift.waterpoints import (
     CATEGORIES,
     COORDINATES,
@@ -31,7 +31,7 @@ def fill_coordinates_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_height_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each point without a height the mean height of the five nearest training points on the map, exactly."""
     located = fill_coordinates_by_region(spark, data_dir)
-    heights = NearestFill.fit(training_part(located), POSITION, required=COORDINATES)
+    heights = NearestFill.fit(Datasets.unstack(located).train, POSITION, required=COORDINATES)
     marked = located.selectExpr("*", "gps_height IS NULL AS was_missing")
     return heights.apply(marked, ROW_KEY).select(*ROW_KEY, "gps_height", "was_missing")
 
@@ -49,11 +49,14 @@ def fill_name_and_subvillage(spark: SparkSession, data_dir: str) -> DataFrame:
     def named(records: DataFrame) -> DataFrame:
         return fill_names(records, most_frequent(records, "wpt_name")).select("id", "wpt_name", "subvillage")
 
-    return Tables(spark, data_dir).each(named)
+    return Tables(spark, data_dir).raw().each(named).stacked()
 
 
 def fill_backoff_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A missing category becomes the usual value of similar training rows, from the same district out to the basin."""
-    records = recode(Tables(spark, data_dir).both(*CATEGORIES), CATEGORIES, {}, UNKNOWN_WORDS)
-    modes = BackoffModes.fit(training_part(records), OFTEN_MISSING, SIMILARITY_LEVELS)
-    return modes.apply(records).select(*ROW_KEY, *OFTEN_MISSING)
+    tables = Tables(spark, data_dir)
+    training, both = (
+        recode(rows, CATEGORIES, {}, UNKNOWN_WORDS)
+        for rows in (tables.training(*CATEGORIES, spread=True), tables.both(*CATEGORIES))
+    )
+    return BackoffModes.fit(training, OFTEN_MISSING, SIMILARITY_LEVELS).apply(both).select(*ROW_KEY, *OFTEN_MISSING)

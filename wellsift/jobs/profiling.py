@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.parallel import spread_out
 from wellsift.operators import profile
 from wellsift.sources.tables import Tables
 from wellsift.waterpoints import CATEGORIES, COORDINATES, MIN_OCCURRENCES, NOT_MEASURED, POSITION, TWINS, class_name
@@ -12,7 +11,7 @@ from wellsift.waterpoints import CATEGORIES, COORDINATES, MIN_OCCURRENCES, NOT_M
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every training column: nulls, distinct values, and quartiles or the top value."""
-    return profile.overview(spread_out(Tables(spark, data_dir).read("waterpoints")))
+    return profile.overview(Tables(spark, data_dir).read_spread("waterpoints"))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from wellsift.operators.transforms import BestForms, add_forms, fit_shapes, form
 from wellsift.operators.tree_features import TreeFeatures
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
-from wellsift.sources.tables import ROW_KEY, Tables, stack_datasets
+from wellsift.sources.tables import ROW_KEY, Datasets, Tables
 from wellsift.waterpoints import MEASURES, SEED
 
 ROLES = Roles(numeric=MEASURES)
@@ -94,7 +94,7 @@ def tree_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     labelled = materialise(tables.labelled(*MEASURES, spread=True))
     trees = TreeFeatures.fit(labelled, ROLES, SEED)
-    made = trees.apply(stack_datasets(labelled.drop("class"), tables.scoring(*MEASURES)))
+    made = trees.apply(Datasets(labelled, tables.scoring(*MEASURES)).stacked())
     return melt(made, trees.names, keep=ROW_KEY).selectExpr(*ROW_KEY, "feature", "double(value) AS value")
 
 

@@ -20,7 +20,7 @@ def recorded_age_days(spark: SparkSession, data_dir: str) -> DataFrame:
         ages = select(records, ["id"], {"age_days": record_age()}).selectExpr("*", "double(age_days) AS age_capped")
         return Limits.from_quartiles(ages, ["age_capped"]).apply(ages)
 
-    return Tables(spark, data_dir).each(aged)
+    return Tables(spark, data_dir).raw().each(aged).stacked()
 
 
 def two_valued_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def two_valued_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         flags = TwoValuedFlags.fit(records, records.drop("id").columns)
         return melt(records, flags.expressions(), keep=["id"]).selectExpr("id", "feature", "int(value) AS flag")
 
-    return Tables(spark, data_dir).each(flagged)
+    return Tables(spark, data_dir).raw().each(flagged).stacked()
 
 
 def recode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

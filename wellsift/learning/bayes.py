@@ -8,10 +8,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.lookups import ValueTable
+from wellsift.distributed.lookups import ValueTable, learnt_column
 from wellsift.distributed.parallel import together
 from wellsift.functions.numbers import position_of_largest
-from wellsift.functions.sql import aggregate, array, melt, number, quote, select, with_columns
+from wellsift.functions.sql import aggregate_values, number, quote, select, with_columns
 from wellsift.operators.association import class_counts
 from wellsift.operators.impute import fill_with_means
 from wellsift.operators.summary import MOMENTS, Summary, class_sizes, summarise
@@ -46,9 +46,8 @@ class GaussianBayes:
         summaries, sizes = together(spark, lambda: summarise(df, roles.numeric), lambda: class_sizes(df, roles))
         varying = {name: s for name, s in summaries.items() if s.varies}
         floor = VARIANCE_SMOOTHING * max((s.variance * s.n / sum(sizes) for s in varying.values()), default=0)
-        values = melt(fill_with_means(df, varying), list(varying), keep=[roles.label])
         densities = tuple({} for _ in roles.classes)
-        for row in aggregate(values, [roles.label, "feature"], MOMENTS).collect():
+        for row in aggregate_values(fill_with_means(df, varying), list(varying), [roles.label], MOMENTS).collect():
             own = Summary.from_row(row)
             densities[row[roles.label]][row.feature] = (own.mean, own.variance + floor)
         return cls(varying, tuple(_log_priors(sizes)), densities)
@@ -69,44 +68,46 @@ class TokenBayes:
     """Naive Bayes over tokens, with add-one smoothing.
 
     A row's tokens are its category values and, for each numeric feature, being above zero. A class scores
-    its `base` plus, for each of the row's known tokens, its expression in `weights` over that token's counts.
+    its `base` plus the weight that `tokens` holds for it under each of the row's known tokens.
     """
 
     roles: Roles
-    counts: ValueTable
+    tokens: ValueTable
     base: tuple[float | None, ...]
-    weights: tuple[str, ...]
 
     @staticmethod
     def _tokens(df: DataFrame, roles: Roles) -> DataFrame:
         return with_columns(df, {name: f"if({quote(name)} > 0, 'above zero', NULL)" for name in roles.numeric})
 
     @classmethod
-    def _count(cls, df: DataFrame, roles: Roles) -> tuple[ValueTable, list[int]]:
-        counts = class_counts(cls._tokens(df, roles), replace(roles, numeric=(), categorical=roles.features))
-        return together(df.sparkSession, lambda: ValueTable.build(counts), lambda: class_sizes(df, roles))
+    def _counts(cls, df: DataFrame, roles: Roles) -> DataFrame:
+        return class_counts(cls._tokens(df, roles), replace(roles, numeric=(), categorical=roles.features))
 
     @classmethod
     def bernoulli(cls, df: DataFrame, roles: Roles) -> TokenBayes:
         """Every token is a coin per class; the base already holds the chance of seeing none at all."""
-        counts, sizes = cls._count(df, roles)
+        counts, sizes = together(
+            df.sparkSession, lambda: ValueTable.build(cls._counts(df, roles)), lambda: class_sizes(df, roles)
+        )
         absent = (f"coalesce(sum(log1p(-(n_{c} + 1) / {number(n + 2)})), 0)" for c, n in enumerate(sizes))
         all_absent = counts.table.selectExpr(*absent).first()
         base = tuple(None if prior is None else prior + own for prior, own in zip(_log_priors(sizes), all_absent))
-        weights = tuple(f"ln((n_{c} + 1) / ({number(n + 1)} - n_{c}))" for c, n in enumerate(sizes))
-        return cls(roles, counts, base, weights)
+        weights = {f"weight_{c}": f"ln((n_{c} + 1) / ({number(n + 1)} - n_{c}))" for c, n in enumerate(sizes)}
+        return cls(roles, counts.with_columns(weights), base)
 
     @classmethod
     def multinomial(cls, df: DataFrame, roles: Roles) -> TokenBayes:
         """Every class is one die over all tokens."""
-        counts, sizes = cls._count(df, roles)
-        totals = counts.table.selectExpr(*(f"sum(n_{c} + 1)" for c in roles.classes)).first()
-        weights = tuple(f"ln((n_{c} + 1) / {number(total)})" for c, total in enumerate(totals))
-        return cls(roles, counts, tuple(_log_priors(sizes)), weights)
+        smoothed = {f"n_{c}": f"sum(n_{c} + 1)" for c in roles.classes}
+        counts, sizes = together(
+            df.sparkSession, lambda: ValueTable.build(cls._counts(df, roles), smoothed), lambda: class_sizes(df, roles)
+        )
+        totals = [sum(own[name] for own in counts.totals.values()) for name in smoothed]
+        weights = {f"weight_{c}": f"ln((n_{c} + 1) / {number(total)})" for c, total in enumerate(totals)}
+        return cls(roles, counts.with_columns(weights), tuple(_log_priors(sizes)))
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The columns `keep`, the predicted class and the unnormalised log score of each class."""
-        columns = {name: f"_weights_{name}" for name in self.roles.features}
-        wanted = {name: {column: array(self.weights)} for name, column in columns.items()}
-        terms = [[f"coalesce({quote(column)}[{c}], 0)" for column in columns.values()] for c in self.roles.classes]
-        return _decided(self.counts.attach(self._tokens(df, self.roles), wanted), keep, self.base, terms)
+        features, weights = self.roles.features, [f"weight_{c}" for c in self.roles.classes]
+        terms = [[f"coalesce({quote(learnt_column(name, own))}, 0)" for name in features] for own in weights]
+        return _decided(self.tokens.attach(self._tokens(df, self.roles), features, weights), keep, self.base, terms)

@@ -1,4 +1,4 @@
-"""Equal-frequency bins for tree models, from a mergeable sketch of all rows.
+"""Equal-frequency bins for tree models, from a mergeable sketch of all rows, and histograms over them.
 
 The sketch counts distinct values and drops their lowest bits until few enough are left. Unlike sampling
 sketches it is the same in whatever order it is merged, so the same rows always give the same trees.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -17,6 +18,88 @@ from wellsift.learning.design import Design
 SKETCH_VALUES = 2048
 
 
+class Layout:
+    """The bins of all inputs side by side, as the cells of one histogram. Every cell stands for a split.
+
+    The split at a cell sends left the rows in that or a lower bin of its input. The last `n_categories`
+    inputs have no order: there only the cell's own rows go left, and each bin but the first, which means
+    'no value', is a feature of its own.
+    """
+
+    def __init__(self, sizes: Sequence[int], n_categories: int = 0):
+        self.sizes = np.asarray(sizes)
+        self.starts = self.sizes.cumsum() - self.sizes
+        self.n_cells = int(self.sizes.sum())
+        self.n_ordered = len(self.sizes) - n_categories
+        self.input_of = np.arange(len(self.sizes)).repeat(self.sizes)
+        self.unordered = self.input_of >= self.n_ordered
+        is_first = np.diff(self.input_of, prepend=-1) > 0
+        self.feature_of = np.where(is_first & self.unordered, -1, np.cumsum(is_first ^ self.unordered) - 1)
+        self.n_features = int(self.feature_of.max(initial=-1)) + 1
+
+    def cells(self, codes: np.ndarray) -> np.ndarray:
+        """From bin numbers shaped (inputs, rows) to cells shaped (rows, inputs)."""
+        kind = np.min_scalar_type(self.n_cells)
+        return np.ascontiguousarray((codes.astype(kind) + self.starts.astype(kind)[:, None]).T)
+
+    def goes_right(self, split: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """For each of the `rows` of `cells`, whether the matching split sends it to the right."""
+        own = cells.take(rows * cells.shape[1] + self.input_of.take(split))
+        right = own > split
+        return right if self.n_ordered == len(self.sizes) else right | ((own < split) & self.unordered.take(split))
+
+    def left_sums(self, cells: np.ndarray, amounts: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        """What each split sends left of the rows in each slot, shaped (amounts, slots, cells)."""
+        places = (slots * self.n_cells).repeat(cells.shape[1])
+        places += cells.ravel()
+        sums = np.empty((len(amounts), n_slots, self.n_cells), amounts.dtype)
+        n_running = self.sizes[: self.n_ordered].sum()
+        for amount, own in zip(amounts.astype(float), sums):
+            histogram = np.bincount(places, amount.repeat(cells.shape[1]), own.size).reshape(own.shape)
+            # The bins of every input add up to the same total, so taking it off restarts the running sum.
+            histogram[:, self.starts[1 : self.n_ordered]] -= np.bincount(slots, amount, n_slots)[:, None]
+            histogram[:, :n_running].cumsum(axis=1, out=histogram[:, :n_running])
+            own[:] = histogram
+        return sums
+
+    def totals(self, left_sums: np.ndarray) -> np.ndarray:
+        """The sums over all rows of each slot."""
+        first_input = left_sums[:, :, : self.sizes[0]]
+        return first_input[:, :, -1] if self.n_ordered else first_input.sum(axis=2)
+
+    def draw(self, n_nodes: int, n_features: int | None, random: np.random.Generator) -> np.ndarray:
+        """For each node, which cells belong to `n_features` features drawn at random; None takes all."""
+        if n_features is None or n_features >= self.n_features:
+            return np.tile(self.feature_of >= 0, (n_nodes, 1))
+        lots = random.random((n_nodes, self.n_features), dtype=np.float32)
+        drawn = lots < np.partition(lots, n_features, axis=1)[:, [n_features]]
+        return drawn.take(self.feature_of, axis=1) & (self.feature_of >= 0)
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The inner edges of every input; the last `n_categories` inputs hold category numbers."""
+
+    edges: tuple[np.ndarray, ...]
+    n_categories: int = 0
+
+    @cached_property
+    def layout(self) -> Layout:
+        return Layout([len(edges) + 1 for edges in self.edges], self.n_categories)
+
+    def with_categories(self, highest: Sequence[int]) -> Bins:
+        """These bins with one for every whole number, from 0 to `highest`, of the last inputs."""
+        ordered = self.edges[: len(self.edges) - len(highest)]
+        return Bins((*ordered, *(np.arange(own) + 0.5 for own in highest)), len(highest))
+
+    def codes(self, x: np.ndarray) -> np.ndarray:
+        """Bin numbers shaped (inputs, rows)."""
+        return np.array([np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)])
+
+    def cells(self, x: np.ndarray) -> np.ndarray:
+        return self.layout.cells(self.codes(x))
+
+
 def _coarsened(values: np.ndarray, counts: np.ndarray, dropped_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Sorted values with their counts, merged until at most `SKETCH_VALUES` differ."""
     bits = values.view(np.uint64)
@@ -45,23 +128,11 @@ def _edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     return between[np.diff(bin_of_middle_row) > 0]
 
 
-@dataclass(frozen=True)
-class Bins:
-    """The inner edges of every input."""
-
-    edges: tuple[np.ndarray, ...]
-
-    @property
-    def sizes(self) -> np.ndarray:
-        return np.array([len(edges) + 1 for edges in self.edges])
-
-    def codes(self, x: np.ndarray) -> np.ndarray:
-        """Bin numbers with one row per input and one column per row of `x`."""
-        return np.array([np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)], dtype=np.uint8)
-
-
 def fit_bins(blocks: Blocks, designs: Sequence[Design], max_bins: int) -> dict[Design, Bins]:
-    """Up to `max_bins` (at most 256) bins for each input of every design's training rows, in one pass."""
+    """Up to `max_bins` bins for each input of every design's training rows, in one pass.
+
+    The designs must be equally wide. Their bins are padded with empty ones until all have the same layout.
+    """
     distinct = list(dict.fromkeys(designs))
 
     def sketches(block: Block):
@@ -70,7 +141,12 @@ def fit_bins(blocks: Blocks, designs: Sequence[Design], max_bins: int) -> dict[D
             if len(y):
                 yield number, [_coarsened(np.sort(column + 0.0), np.ones(len(y)), 0) for column in x.T]
 
-    return {
-        distinct[number]: Bins(tuple(_edges(values, counts, max_bins) for values, counts, _ in columns))
+    edges = {
+        distinct[number]: [_edges(values, counts, max_bins) for values, counts, _ in columns]
         for number, columns in blocks.aggregate(sketches, _merge_sketches).items()
     }
+    longest = [max(map(len, column)) for column in zip(*edges.values())]
+    return {
+        design: Bins(tuple(np.append(own, np.full(size - len(own), np.inf)) for own, size in zip(columns, longest)))
+        for design, columns in edges.items()
+    }

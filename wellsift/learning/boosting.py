@@ -1,68 +1,53 @@
 """Multi-class gradient-boosted trees with leaf limits, L1 and L2 penalties, and dropout.
 
-Searching every split on all rows costs one scan per tree level, thousands of scans per model. Here, as in
-stochastic gradient boosting (Friedman, 2002), each step's splits are nominated on a random block of rows,
-a different one from step to step. All rows then decide: their summed gradients settle which nominated
-splits stay and what every leaf predicts. One pass weighs the pending steps and nominates the next ones,
-so 300 steps take six scans at any size.
+MLlib's boosting has none of these, and it scans the rows once per tree level, thousands of times per model.
+Here, as in stochastic gradient boosting (Friedman, 2002), each step's splits are nominated on a random block
+of rows, a different one from step to step. All rows then decide: their summed gradients settle which
+nominated splits stay and what every leaf predicts. One pass weighs the pending steps and nominates the next
+ones, so 300 steps take six scans at any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, replace
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import lru_cache
 from itertools import count
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
 from wellsift.distributed.blocks import MIN_SHARDS, Block, Blocks
 from wellsift.learning.bins import Bins, fit_bins
-from wellsift.learning.design import Design, by_design
+from wellsift.learning.bitmaps import RowSets
+from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
-from wellsift.learning.trees import Rules, Trees, grow_on_table
+from wellsift.learning.trees import LEAF, Rules, Trees, grow_on_table
 
 BINS = 32
 NOMINATORS = MIN_SHARDS
 FIRST_PASS_STEPS = 16
 MOST_STEPS_PER_PASS = 96
-STEPS_AT_ONCE = 8
+STEPS_PER_PRODUCT = 16
 MAX_LEAF_VALUE = 8.0
 MIN_CURVATURE = 1e-3
 
-# While weighing, a block knows only its own part of a leaf; this much curvature keeps it from overreacting.
+# Within a pass a block knows only its own part of a leaf; this much curvature keeps it from overreacting.
 BLOCK_DAMPING = 2.0
 
+# A nominated leaf needs the block's share of `min_leaf`, but at least this share of it.
+LEAST_LEAF_SHARE = 0.2
+
 # Dropout as in DART (Rashmi and Gilad-Bachrach, 2015): the share of earlier steps muted, the most
 # that are muted at once, and the share of steps that mute none.
 DROP_RATE, MOST_DROPPED, SKIP_RATE = 0.1, 50, 0.5
 
 
-@dataclass(frozen=True)
-class NewtonStep:
-    """Splits sums of (gradient, curvature, rows) by the fall of the penalised loss."""
-
-    l1: float
-    l2: float
-
-    def _pull(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0].clip(-self.l1, self.l1) - sums[0]
-
-    def rows(self, sums: np.ndarray) -> np.ndarray:
-        return sums[2]
-
-    def score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._pull(sums)) / (sums[1] + max(self.l2, MIN_CURVATURE))
-
-    def value(self, sums: np.ndarray, damping: float = MIN_CURVATURE) -> np.ndarray:
-        values = self._pull(sums) / (sums[1] + max(self.l2, damping))
-        return values.clip(-MAX_LEAF_VALUE, MAX_LEAF_VALUE).astype(np.float32)
-
-
 @dataclass(frozen=True)
 class BoostedTrees(MatrixPredictor):
-    """One tree per step and class. A class scores its `prior` plus its trees' `values` times the steps' `weights`."""
+    """One tree per step, with a value per class in every leaf. Scores are the `prior` plus the weighted values."""
 
     bins: Bins
     prior: np.ndarray
@@ -71,17 +56,15 @@ class BoostedTrees(MatrixPredictor):
     weights: np.ndarray
     gains: np.ndarray
 
-    def outputs(self, codes: np.ndarray, first: int, last: int) -> np.ndarray:
-        """Unweighted values of the steps from `first` up to `last`, shaped (steps, classes, rows)."""
-        n_classes = len(self.prior)
-        leaves = self.trees.leaves(codes, slice(first * n_classes, last * n_classes))
-        return self.values.take(leaves).reshape(len(leaves) // n_classes, n_classes, codes.shape[1])
+    def outputs(self, rows: RowSets) -> Iterator[np.ndarray]:
+        """The unweighted values of each step, shaped (classes, rows)."""
+        own_values = np.split(self.values, self.trees.leaf_starts[1:-1], axis=1)
+        return (own.take(leaves, axis=1) for own, leaves in zip(own_values, rows.leaf_numbers(self.trees)))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        codes, scores = self.bins.codes(x), np.tile(self.prior[:, None], len(x))
-        for first in range(0, len(self.weights), STEPS_AT_ONCE):
-            weights = self.weights[first : first + STEPS_AT_ONCE, None, None]
-            scores += (weights * self.outputs(codes, first, first + STEPS_AT_ONCE)).sum(axis=0)
+        scores = np.tile(self.prior[:, None], len(x))
+        for weight, output in zip(self.weights, self.outputs(RowSets(self.bins.layout, self.bins.cells(x)))):
+            scores += weight * output
         return scores.T
 
     def importances(self) -> np.ndarray:
@@ -90,7 +73,7 @@ class BoostedTrees(MatrixPredictor):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """`n_estimators` boosting steps on the softmax loss, each adding one tree per class."""
+    """`n_estimators` boosting steps on the softmax loss."""
 
     n_estimators: int = 100
     learning_rate: float = 0.1
@@ -101,99 +84,99 @@ class Boosting(Learner):
     l2: float = 0.0
     dropout: bool = False
 
-    models_per_batch: ClassVar[int] = 20
+    models_per_batch: ClassVar[int] = 100
 
-    @property
-    def rules(self) -> Rules:
-        return Rules(self.max_depth, self.max_leaves, self.min_leaf, NewtonStep(self.l1, self.l2))
-
-    def schedule(self, seed: int) -> np.ndarray:
-        """Row t holds the weights of the earlier steps as step t sees them; the last row, the final weights."""
-        random = np.random.default_rng(seed)
-        weights, seen = np.zeros(self.n_estimators), []
-        for step in range(self.n_estimators):
-            muted = np.empty(0, int)
-            if self.dropout and step and random.random() >= SKIP_RATE:
-                chances = DROP_RATE * weights[:step] / weights[:step].mean()
-                muted = np.flatnonzero(random.random(step) < chances)[:MOST_DROPPED]
-            seen.append(weights.copy())
-            seen[-1][muted] = 0
-            weights[muted] *= len(muted) / (len(muted) + 1)
-            weights[step] = self.learning_rate / (len(muted) + 1)
-        return np.array([*seen, weights], dtype=np.float32)
+    def newton_step(self, sums: np.ndarray, damping: float = MIN_CURVATURE) -> tuple[np.ndarray, np.ndarray]:
+        """The best values for leaves, and twice the loss that they save, from sums of (rows, gradients, curvatures)."""
+        gradient, curvature = sums[1:].reshape(2, len(sums) // 2, -1)
+        pull = gradient.clip(-self.l1, self.l1) - gradient
+        values = pull / (curvature + max(self.l2, damping))
+        return values.clip(-MAX_LEAF_VALUE, MAX_LEAF_VALUE).astype(np.float32), (values * pull).sum(axis=0)
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        """The deepest models come first, because each also serves the lower depth limits that it never reached."""
         bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
-        runs = [_Run.start(data, learner, design, bins[design]) for learner, design in tasks]
-        for first_nominator in count(step=NOMINATORS + 1):
-            active = {number: run for number, run in enumerate(runs) if run.settled < run.learner.n_estimators}
-            if not active:
-                break
-            for number, (leaf_sums, nominations) in _visit_all(data.blocks, active, first_nominator).items():
-                runs[number] = runs[number].advanced(leaf_sums, dict(nominations))
-        return [run.model for run in runs]
 
+        def family(task: Task) -> Task:
+            return Task(replace(task.learner, max_depth=0), task.design)
+
+        deepest = {family(task): task for task in sorted(tasks, key=lambda task: task.learner.max_depth)}
+        runs = _boost(data, bins, list(deepest.values()))
+        shared = {task: runs[deepest[family(task)]] for task in tasks}
+        limited = _boost(data, bins, [task for task, run in shared.items() if run.depth > task.learner.max_depth])
+        return [limited.get(task, shared[task]).model for task in tasks]
+
+
+@lru_cache(maxsize=64)
+def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -> np.ndarray:
+    """Row t holds the weights of the earlier steps as step t sees them; the last row, the final weights."""
+    random = np.random.default_rng(seed)
+    weights, seen = np.zeros(n_steps), []
+    for step in range(n_steps):
+        muted = np.empty(0, int)
+        if dropout and step and random.random() >= SKIP_RATE:
+            chances = DROP_RATE * weights[:step] / weights[:step].mean()
+            muted = np.flatnonzero(random.random(step) < chances)[:MOST_DROPPED]
+        seen.append(weights.copy())
+        seen[-1][muted] = 0
+        weights[muted] *= len(muted) / (len(muted) + 1)
+        weights[step] = learning_rate / (len(muted) + 1)
+    return np.array([*seen, weights], dtype=np.float32)
+
+
+class _Rows:
+    """A block's training rows for one design."""
+
+    def __init__(self, block: Block, design: Design, model: BoostedTrees):
+        x, y = design.rows(block)
+        self.cells = model.bins.cells(x)
+        self.sets = RowSets(model.bins.layout, self.cells)
+        self.prior = model.prior[:, None]
+        self.truth = (y == np.arange(len(model.prior))[:, None]).astype(np.float32)
+
+    def derivatives(self, margins: np.ndarray) -> np.ndarray:
+        """The gradient and then the curvature of every class and row, given the summed outputs so far."""
+        shares = margins.reshape(self.truth.shape) + self.prior
+        shares -= shares.max(axis=0)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(axis=0)
+        return np.concatenate([shares - self.truth, shares * (1 - shares) * (len(shares) / (len(shares) - 1))])
 
-def _visit_all(blocks: Blocks, runs: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
-    n_shards = blocks.n_shards
 
-    def partials(block: Block):
-        turn = (block.shard - first_nominator) % n_shards if block.part == 0 else NOMINATORS
-        for design, numbers in by_design((number, run.design) for number, run in runs.items()):
-            x, y = design.rows(block)
-            codes = runs[numbers[0]].model.bins.codes(x)
-            for number in numbers:
-                yield number, runs[number].visit(codes, y, turn)
+def _leaf_sums(leaves: np.ndarray, derivatives: np.ndarray, n_leaves: int = 0) -> np.ndarray:
+    return np.array([np.bincount(leaves, own, n_leaves) for own in (None, *derivatives)])
 
-    return blocks.aggregate(partials)
 
+class _Nominator(NamedTuple):
+    """What a block needs to nominate some steps of a run: its rows, and their margins at each of these steps."""
 
-class _Margins:
-    """A block's class scores as each step in turn sees them."""
-
-    def __init__(self, model: BoostedTrees, schedule: np.ndarray, codes: np.ndarray, y: np.ndarray, n_steps: int):
-        settled = len(model.weights)
-        self.outputs = np.zeros((n_steps, len(model.prior), len(y)), np.float32)
-        for first in range(0, settled, STEPS_AT_ONCE):
-            last = min(first + STEPS_AT_ONCE, settled)
-            self.outputs[first:last] = model.outputs(codes, first, last)
-        self._schedule, self._applied = schedule, np.zeros_like(schedule[0])
-        self._scores = np.tile(model.prior[:, None].astype(np.float32), len(y))
-        self._truth = y == np.arange(len(model.prior))[:, None]
-
-    def amounts(self, step: int) -> np.ndarray:
-        """Gradient, curvature and count of every class and row. The outputs of earlier steps must be set."""
-        change = self._schedule[step] - self._applied
-        changed, self._applied = np.flatnonzero(change), self._schedule[step]
-        self._scores += np.tensordot(change[changed], self.outputs[changed], axes=1)
-        shares = np.exp(self._scores - self._scores.max(axis=0))
-        shares /= shares.sum(axis=0)
-        curvature = shares * (1 - shares) * (len(shares) / (len(shares) - 1))
-        return np.array([shares - self._truth, curvature, np.ones_like(shares)], dtype=float)
+    rows: _Rows
+    margins: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Run:
-    """A model in training: its settled steps, and the trees that are nominated but not yet weighed."""
+    """A model in training: its settled steps, the trees that are nominated but not weighed, and the deepest so far."""
 
     learner: Boosting
     design: Design
     seed: int
-    n_rows: int
     model: BoostedTrees
     pending: Trees
+    depth: int = 0
 
     @classmethod
-    def start(cls, data: TrainingSet, learner: Boosting, design: Design, bins: Bins) -> _Run:
-        sizes, nothing = data.class_sizes[design.held_out], np.empty(0, np.float32)
-        prior = np.log(np.maximum(sizes / sizes.sum(), 1e-15))
-        model = BoostedTrees(bins, prior, Trees.unsplit(0), nothing, nothing, np.zeros(design.width))
-        return cls(learner, design, data.seed, int(sizes.sum()), model, Trees.unsplit(0))
+    def start(cls, data: TrainingSet, task: Task, bins: Bins) -> _Run:
+        sizes = data.class_sizes[task.design.held_out]
+        prior = np.log(np.maximum(sizes / sizes.sum(), 1e-15)).astype(np.float32)
+        no_values, no_trees = np.empty((len(prior), 0), np.float32), Trees.unsplit(0)
+        model = BoostedTrees(bins, prior, no_trees, no_values, no_values[0], np.zeros(task.design.width))
+        return cls(task.learner, task.design, data.seed, model, no_trees)
 
     @property
-    def n_classes(self) -> int:
-        return len(self.model.prior)
+    def weights(self) -> np.ndarray:
+        return step_weights(self.learner.n_estimators, self.learner.learning_rate, self.learner.dropout, self.seed)
 
     @property
     def settled(self) -> int:
@@ -202,49 +185,97 @@ class _Run:
     @property
     def upcoming(self) -> range:
         """The steps to nominate next. Early steps change the scores most, so passes start short."""
-        first = self.settled + len(self.pending.roots) // self.n_classes
+        first = self.settled + len(self.pending.roots)
         return range(first, min(first + min(first + FIRST_PASS_STEPS, MOST_STEPS_PER_PASS), self.learner.n_estimators))
 
-    def visit(self, codes: np.ndarray, y: np.ndarray, turn: int) -> tuple[np.ndarray, list]:
-        """One block's part of a pass: its sums in the pending leaves, and its nominations if it has a turn."""
-        margins = _Margins(self.model, self.learner.schedule(self.seed), codes, y, self.upcoming.stop)
-        leaf_sums = self._weigh(codes, margins)
-        steps = self.upcoming[turn::NOMINATORS] if turn < NOMINATORS and len(y) else ()
-        return leaf_sums, [(step, astuple(self._nominate(codes, margins, step))) for step in steps]
-
-    def _weigh(self, codes: np.ndarray, margins: _Margins) -> np.ndarray:
-        sums, per_step = np.zeros((3, len(self.pending.left)), np.float32), self.n_classes
-        starts = [*self.pending.roots[::per_step], len(self.pending.left)]
-        for place, step in enumerate(range(self.settled, self.upcoming.start)):
-            leaves = self.pending.leaves(codes, slice(place * per_step, (place + 1) * per_step)) - starts[place]
-            own = sums[:, starts[place] : starts[place + 1]]
-            own[:] = [np.bincount(leaves.ravel(), amount.ravel(), own.shape[1]) for amount in margins.amounts(step)]
-            margins.outputs[step] = self.learner.rules.criterion.value(own, BLOCK_DAMPING).take(leaves)
-        return sums
-
-    def _nominate(self, codes: np.ndarray, margins: _Margins, step: int) -> Trees:
-        rules = self.learner.rules
-        own_share = replace(rules, min_leaf=math.ceil(rules.min_leaf * max(codes.shape[1] / self.n_rows, 0.2)))
-        trees, sums = grow_on_table(codes, self.model.bins.sizes, margins.amounts(step), own_share)
-        # These trees stand in, at half strength, for those that other blocks nominate until this one's next turn.
-        values = rules.criterion.value(sums, BLOCK_DAMPING) / 2
-        margins.outputs[step : step + NOMINATORS] = values.take(trees.leaves(codes))
-        return trees
-
-    def advanced(self, leaf_sums: np.ndarray, nominations: dict[int, tuple]) -> _Run:
+    def weigh(self, rows: _Rows, own_steps: range) -> tuple[np.ndarray, _Nominator]:
+        """The block's sums in the pending leaves, and where that leaves it for nominating `own_steps`."""
+        outputs, weights = np.empty((self.upcoming.start, rows.truth.size), np.float32), self.weights
+        for step, output in enumerate(self.model.outputs(rows.sets)):
+            outputs[step] = output.ravel()
+        sums, n_leaves = [np.empty((1 + 2 * len(rows.truth), 0))], np.diff(self.pending.leaf_starts)
+        for place, leaves in enumerate(rows.sets.leaf_numbers(self.pending)):
+            step, since = self.settled + place, place % STEPS_PER_PRODUCT
+            if not since:
+                earlier = weights[step : step + STEPS_PER_PRODUCT, :step] @ outputs[:step]
+            margins = earlier[since] + weights[step, step - since : step] @ outputs[step - since : step]
+            sums.append(_leaf_sums(leaves, rows.derivatives(margins), n_leaves[place]))
+            outputs[step] = self.learner.newton_step(sums[-1], BLOCK_DAMPING)[0].take(leaves, axis=1).ravel()
+        return np.hstack(sums, dtype=np.float32), _Nominator(rows, weights[own_steps, : len(outputs)] @ outputs)
+
+    def advanced(self, leaf_sums: np.ndarray, nominations: Sequence[tuple[range, Trees]]) -> _Run:
         """Settle the pending steps by the sums of all rows, and make the nominations pending."""
-        rules, sums = self.learner.rules, leaf_sums.astype(float)
-        for level in reversed(self.pending.levels()):
-            sums[:, level] = sums[:, self.pending.left[level]] + sums[:, self.pending.left[level] + 1]
-        gains = rules.node_gains(self.pending, sums)
-        trees, kept = self.pending.pruned(gains > 0)
+        pending, levels = self.pending, list(self.pending.levels())
+        sums = np.zeros((len(leaf_sums), len(pending.left)))
+        sums[:, pending.left == LEAF] = leaf_sums
+        for level, left in reversed(levels):
+            sums[:, level] = sums[:, left] + sums[:, left + 1]
+        values, saved = self.learner.newton_step(sums)
+        left, right = pending.left, pending.left + 1
+        allowed = (left != LEAF) & (np.minimum(sums[0, left], sums[0, right]) >= self.learner.min_leaf)
+        gains = np.maximum(saved[left] + saved[right] - saved, 0) * allowed
+        trees, kept = pending.pruned(gains > 0)
+        inputs = self.model.bins.layout.input_of[trees.cell]
         model = replace(
             self.model,
             trees=Trees.joined([self.model.trees, trees]),
-            values=np.append(self.model.values, rules.criterion.value(sums[:, kept])),
-            weights=self.learner.schedule(self.seed)[-1, : self.upcoming.start],
-            gains=self.model.gains + np.bincount(trees.feature, gains[kept], len(self.model.gains)),
+            values=np.hstack([self.model.values, values[:, kept[trees.left == LEAF]]]),
+            weights=self.weights[-1, : self.upcoming.start],
+            gains=self.model.gains + np.bincount(inputs, gains[kept], len(self.model.gains)),
         )
-        idle = astuple(Trees.unsplit(self.n_classes))
-        nominated = [Trees(*nominations.get(step, idle)) for step in self.upcoming]
-        return replace(self, model=model, pending=Trees.joined([Trees.unsplit(0), *nominated]))
+        nominated = {step: tree for steps, own in nominations for step, tree in zip(steps, own.in_parts(1))}
+        following = Trees.joined([Trees.unsplit(0), *(nominated.get(step) or Trees.unsplit(1) for step in self.upcoming)])
+        return replace(self, model=model, pending=following, depth=max(self.depth, len(levels)))
+
+
+def _nominate(run: _Run, nominators: Sequence[_Nominator], steps: range, row_share: float) -> list[Trees]:
+    """Fit a tree to the block's gradients at each of `steps`, side by side for runs of the same learner as `run`."""
+    learner, n_classes = run.learner, len(run.model.prior)
+    rules = Rules(learner.max_depth, learner.max_leaves, math.ceil(learner.min_leaf * max(row_share, LEAST_LEAF_SHARE)))
+    cells = np.vstack([rows.cells for rows, _ in nominators])
+    owner = np.arange(len(nominators)).repeat([len(rows.cells) for rows, _ in nominators])
+    # A row's gradients add up to zero, so one dimension fewer holds them without changing any distance.
+    axes = np.linalg.svd(np.ones((1, n_classes)))[2][1:].astype(np.float32)
+    nominated = [[] for _ in nominators]
+    for place, step in enumerate(steps):
+        derivatives = [rows.derivatives(margins[place]) for rows, margins in nominators]
+        amounts = np.vstack([np.ones(len(cells), np.float32), axes @ np.hstack(derivatives)[:n_classes]])
+        trees, _ = grow_on_table(run.model.bins.layout, cells, amounts, owner, len(nominators), rules)
+        # A tree stands in, at half strength, for those that other blocks nominate until this block's next turn.
+        later_weights = run.weights[steps[place + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True) / 2
+        for (rows, margins), own, tree, found in zip(nominators, derivatives, trees.in_parts(1), nominated):
+            (leaves,) = rows.sets.leaf_numbers(tree)
+            values, _ = learner.newton_step(_leaf_sums(leaves, own), BLOCK_DAMPING)
+            margins[place + 1 :] += later_weights * values.take(leaves, axis=1).ravel()
+            found.append(tree)
+    return [Trees.joined(found) for found in nominated]
+
+
+def _visit_all(blocks: Blocks, runs: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
+    """One pass: per run, the sums of all rows in the pending leaves, and the trees nominated for the next steps."""
+    n_shards, n_rows, by_learner = blocks.n_shards, blocks.n_rows, defaultdict(dict)
+    for number, run in runs.items():
+        by_learner[run.learner][number] = run
+
+    def partials(block: Block):
+        turn = (block.shard - first_nominator) % n_shards
+        models = {run.design: run.model for run in runs.values()}
+        rows = {design: _Rows(block, design, model) for design, model in models.items()}
+        for alike in by_learner.values():
+            first = next(iter(alike.values()))
+            steps = first.upcoming[turn::NOMINATORS] if turn < NOMINATORS and block.part == 0 else range(0)
+            sums, nominators = zip(*(run.weigh(rows[run.design], steps) for run in alike.values()))
+            nominated = _nominate(first, nominators, steps, len(block.y) / n_rows) if steps else None
+            for place, number in enumerate(alike):
+                yield number, (sums[place], [(steps, nominated[place])] if steps else [])
+
+    return blocks.aggregate(partials)
+
+
+def _boost(data: TrainingSet, bins: dict[Design, Bins], tasks: Sequence[Task]) -> dict[Task, _Run]:
+    runs = [_Run.start(data, task, bins[task.design]) for task in tasks]
+    first_nominators = count(step=NOMINATORS + 1)
+    while active := {number: run for number, run in enumerate(runs) if run.settled < run.learner.n_estimators}:
+        for number, (leaf_sums, nominations) in _visit_all(data.blocks, active, next(first_nominators)).items():
+            runs[number] = runs[number].advanced(leaf_sums, nominations)
+    return dict(zip(tasks, runs))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from wellsift.distributed.arrays import with_computed
 from wellsift.distributed.blocks import Block
 from wellsift.operators.sampling import FOLDS
 
@@ -86,6 +88,10 @@ class Design:
             x = np.hstack([x, x[:, first] * x[:, second]])
         return (x - self.offset) / self.divisor
 
+    def with_points(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add the column `point`: the inputs made of the picked `features`."""
+        return with_computed(df, "point", "array<double>", self.inputs, features)
+
     def rows(self, block: Block, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Inputs and classes of the block's training rows, or of its held-out rows."""
         wanted = in_fold(block, self.held_out) == held_out

@@ -1,144 +1,220 @@
-"""A decision tree and extremely randomised trees. Each level of all trees is one aggregation over all rows."""
+"""A decision tree and a random forest, grown exactly on all rows in the manner of PLANET (Panda et al., 2009).
+
+While a node is large, its split comes from histograms that Spark adds up over all blocks. Once it is small,
+its rows are shuffled to a task that grows the rest of its subtree. MLlib has only the first phase, and for deep
+trees it shuffles histograms that are far larger than the rows behind them.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from wellsift.distributed.blocks import Block
-from wellsift.distributed.parallel import for_each
-from wellsift.learning.bins import Bins, fit_bins
+from wellsift.distributed.arrays import groups
+from wellsift.distributed.blocks import Block, Blocks
+from wellsift.distributed.sizes import group_rows
+from wellsift.learning.bins import Bins, Layout, fit_bins
 from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
-from wellsift.learning.trees import Rules, Splits, Trees, best_splits, cells_of, grow, histograms, slots_of
+from wellsift.learning.trees import LEAF, RowsInTask, Rules, Splits, Trees, gains, grow, with_row_total
+
+TREE_BINS = 64
+FOREST_BINS = 32
+
+# The histograms of one pass have at most this many cells; up to a sixteenth of it they are searched where collected.
+CELLS_PER_PASS = 4_000_000
 
-BINS = 64
-NODES_PER_HISTOGRAM = 256
-TREES_AT_ONCE = 16
+# The limit on the rows of a task's subtrees is meant for this many inputs, and lowered for more.
+USUAL_WIDTH = 20
 
 
 @dataclass(frozen=True)
 class TreeEnsemble(MatrixPredictor):
-    """Trees whose leaves' class shares are averaged; `counts` holds the class counts of every node."""
+    """Trees whose leaves' class shares are averaged; `sums` holds the rows and class counts of every node."""
 
     bins: Bins
     trees: Trees
-    counts: np.ndarray
+    sums: np.ndarray
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        codes, shares = self.bins.codes(x), self.counts / self.counts.sum(axis=0)
-        batches = (slice(start, start + TREES_AT_ONCE) for start in range(0, len(self.trees.roots), TREES_AT_ONCE))
-        return sum(shares.take(self.trees.leaves(codes, batch), axis=1).sum(axis=1) for batch in batches).T
+        cells, scores = self.bins.cells(x), 0.0
+        for tree in range(len(self.trees.roots)):
+            own = self.sums.take(self.trees.leaves(tree, self.bins.layout, cells), axis=1)
+            scores += own[1:] / np.maximum(own[0], 1)
+        return scores.T
 
     def importances(self) -> np.ndarray:
-        gains = Rules(max_depth=1).node_gains(self.trees, self.counts)
-        return np.bincount(self.trees.feature, gains, len(self.bins.edges))
+        inner, layout = self.trees.left != LEAF, self.bins.layout
+        removed = gains(self.sums[:, self.trees.left[inner]].astype(float), self.sums[:, inner])
+        return np.bincount(layout.feature_of[self.trees.cell[inner]], removed, layout.n_features)
+
+
+class Sample(NamedTuple):
+    """Rows that a tree learns from, each counted `times` times."""
+
+    cells: np.ndarray
+    y: np.ndarray
+    times: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Sample:
+        return Sample(*(own.take(rows, axis=0) for own in self))
+
+
+@dataclass(frozen=True)
+class _Grower:
+    """Grows Gini trees; `samples` gives, for a block and some tree numbers, the rows of each of these trees."""
+
+    layout: Layout
+    n_classes: int
+    samples: Callable[[Block, Iterable[int]], Iterator[Sample]]
+    max_features: int | None = None
+    seed: int = 0
+
+    def _left_sums(self, sample: Sample, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        by_class, amounts = sample.y.astype(np.intp) * n_slots + slots, sample.times[None].astype(np.float32)
+        counts = self.layout.left_sums(sample.cells, amounts, by_class, self.n_classes * n_slots)
+        return with_row_total(counts.reshape(self.n_classes, n_slots, -1))
+
+    def _split_nodes(self, blocks: Blocks, trees: Trees, nodes: dict[int, np.ndarray], min_leaf: int) -> list[Splits]:
+        """One pass for the given open nodes of each tree. Only the cells that a node may split at are shuffled."""
+
+        def candidates(tree: int) -> np.ndarray:
+            random = np.random.default_rng([self.seed, 1, nodes[tree][0]])
+            return self.layout.draw(len(nodes[tree]), self.max_features, random)
+
+        def partials(block: Block):
+            for tree, sample in zip(nodes, self.samples(block, nodes)):
+                reached = trees.leaves(tree, self.layout, sample.cells)
+                slots = np.searchsorted(nodes[tree], reached)
+                rows = np.flatnonzero(nodes[tree].take(slots, mode="clip") == reached)
+                left = self._left_sums(sample.take(rows), slots[rows], len(nodes[tree]))
+                yield tree, (left[:, candidates(tree)].astype(float), self.layout.totals(left).astype(float))
+
+        def choose(tree: int, sums: tuple) -> Splits:
+            left = np.zeros((self.n_classes + 1, len(nodes[tree]), self.layout.n_cells))
+            left[:, candidates(tree)], total = sums
+            return Splits.best(left, total, min_leaf)
+
+        if sum(map(len, nodes.values())) * self.layout.n_cells > CELLS_PER_PASS // 16:
+            return list(blocks.aggregate(partials, finish=choose).values())
+        return [choose(tree, sums) for tree, sums in blocks.aggregate(partials).items()]
+
+    def grow_by_level(self, blocks: Blocks, n_trees: int, rules: Rules) -> tuple[Trees, np.ndarray]:
+        """Trees and their node sums from histograms over all rows."""
+        per_pass = max(CELLS_PER_PASS // self.layout.n_cells, 1)
+
+        def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
+            found, (tree_of, _) = [], trees.positions()
+            for nodes in np.split(open_nodes, range(per_pass, len(open_nodes), per_pass)):
+                by_tree = {tree: nodes[places] for tree, places in groups(tree_of[nodes])}
+                found += self._split_nodes(blocks, trees, by_tree, rules.min_leaf)
+            return Splits.joined(found)
+
+        return grow(n_trees, rules, find_splits)
+
+    def _subtrees(self, blocks: Blocks, tops: Trees, batch_of: np.ndarray, depth_left: np.ndarray) -> list[tuple]:
+        """Send each batch of leaves its rows, and grow them on; per batch, (leaves, subtrees, node sums)."""
+
+        def pieces(block: Block):
+            for tree, sample in enumerate(self.samples(block, range(len(tops.roots)))):
+                reached = tops.leaves(tree, self.layout, sample.cells).astype(np.int32)
+                for batch, rows in groups(batch_of[reached]):
+                    if batch >= 0:
+                        yield batch, (reached[rows], *sample.take(rows))
+
+        def grow_batch(batch: int, received: list[tuple]) -> tuple:
+            reached, *parts = map(np.concatenate, zip(*received))
+            sample, random = Sample(*parts), np.random.default_rng([self.seed, 2, batch])
+            leaves, subtree = np.unique(reached, return_inverse=True)
+            finder = RowsInTask(
+                self.layout,
+                sample.cells,
+                subtree,
+                lambda rows, slots, n_slots: self._left_sums(sample.take(rows), slots, n_slots),
+                lambda n_nodes: self.layout.draw(n_nodes, self.max_features, random),
+            )
+            return leaves, *finder.grow(len(leaves), Rules(depth_left[leaves]))
+
+        return list(blocks.regroup(pieces, grow_batch).values())
+
+    def grow_deep(self, blocks: Blocks, n_trees: int, max_depth: int, task_rows: int) -> tuple[Trees, np.ndarray]:
+        """Trees and their node sums: by level down to nodes of `task_rows` rows, and inside tasks from there."""
+        tops, sums = Trees.unsplit(n_trees), np.zeros((self.n_classes + 1, n_trees))
+        if blocks.n_rows > task_rows:
+            tops, sums = self.grow_by_level(blocks, n_trees, Rules(max_depth, min_split=task_rows + 1))
+        tree_of, depth = tops.positions()
+        unfinished = (tops.left == LEAF) & (depth < max_depth) & (sums[0] <= task_rows)
+        # Neighbouring leaves of one tree share a batch until it is full.
+        batch_of = np.where(unfinished, tree_of + np.cumsum(sums[0] * unfinished) // task_rows, -1).astype(int)
+        if not (grown := self._subtrees(blocks, tops, batch_of, max_depth - depth)):
+            return tops, sums
+
+        leaves, subtrees, subtree_sums = zip(*grown)
+        whole, sums = Trees.joined([tops, *subtrees]), np.hstack([sums, *subtree_sums], dtype=np.float32)
+        stumps, shoots = np.concatenate(leaves), whole.roots[n_trees:]
+        whole.cell[stumps], whole.left[stumps], sums[:, stumps] = whole.cell[shoots], whole.left[shoots], sums[:, shoots]
+        trees, kept = replace(whole, roots=tops.roots).pruned()
+        return trees, sums.take(kept, axis=1)
 
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
-    """One Gini tree. Settings that differ only in depth are cut from the same tree."""
+    """One Gini tree. Settings that differ in depth are cut from the same tree."""
 
     max_depth: int = 7
-    min_leaf: int = 1
+
+    settings_share_work: ClassVar[bool] = True
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
-        deepest = max(learner.max_depth for learner, _ in tasks)
-        leaf_sizes = {learner.min_leaf for learner, _ in tasks}
-        grown = {min_leaf: _best_cut_trees(data, bins, Rules(deepest, min_leaf=min_leaf)) for min_leaf in leaf_sizes}
-        predictors = []
-        for learner, design in tasks:
-            trees, counts = grown[learner.min_leaf]
-            tree, kept = trees.top_of(list(bins).index(design), learner.max_depth)
-            predictors.append(TreeEnsemble(bins[design], tree, counts[:, kept]))
-        return predictors
-
-
-def _best_cut_trees(data: TrainingSet, bins: dict[Design, Bins], rules: Rules) -> tuple[Trees, np.ndarray]:
-    """One tree per design. Histograms are summed and searched in tasks, and only the best cuts come back."""
-    n_classes, bin_sizes = data.roles.n_classes, np.full(max(design.width for design in bins), 1)
-    for own in bins.values():
-        bin_sizes[: len(own.sizes)] = np.maximum(bin_sizes[: len(own.sizes)], own.sizes)
-
-    def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
-        def partials(block: Block):
-            for number, (design, own) in enumerate(bins.items()):
-                x, y = design.rows(block)
-                codes = np.pad(own.codes(x), ((0, len(bin_sizes) - design.width), (0, 0)))
-                slots = slots_of(trees, open_nodes)[trees.leaves(codes, slice(number, number + 1))[0]]
-                cells, classes = cells_of(codes, bin_sizes), np.eye(n_classes)[:, y]
-                for group in np.unique(slots[slots >= 0] // NODES_PER_HISTOGRAM).tolist():
-                    rows = slots // NODES_PER_HISTOGRAM == group
-                    shape = (min(NODES_PER_HISTOGRAM, len(open_nodes) - group * NODES_PER_HISTOGRAM), bin_sizes.sum())
-                    yield group, histograms(slots[rows] % NODES_PER_HISTOGRAM, cells[rows], classes[:, rows], shape)
+        bins = fit_bins(data.blocks, [design for _, design in tasks], TREE_BINS)
+        designs = list(bins)
 
-        found = data.blocks.aggregate(partials, finish=lambda _, sums: tuple(best_splits(sums, bin_sizes, rules)))
-        return Splits(*(np.concatenate(parts, axis=-1) for parts in zip(*found.values())))
+        def samples(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
+            for design in (designs[number] for number in numbers):
+                x, y = design.rows(block)
+                yield Sample(bins[design].cells(x), y, np.ones(len(y)))
 
-    return grow(len(bins), rules, find_splits)
+        grower = _Grower(bins[designs[0]].layout, data.roles.n_classes, samples)
+        deepest = Rules(max(learner.max_depth for learner, _ in tasks))
+        trees, sums = grower.grow_by_level(data.blocks, len(designs), deepest)
+        tops = (trees.top_of(designs.index(design), learner.max_depth) for learner, design in tasks)
+        return [TreeEnsemble(bins[task.design], tree, sums[:, kept]) for task, (tree, kept) in zip(tasks, tops)]
 
 
 @dataclass(frozen=True)
-class ExtraTrees(Learner):
-    """Trees on all rows whose nodes try one random cut on each of sqrt(inputs) random inputs (Geurts et al., 2006)."""
+class RandomForest(Learner):
+    """Gini trees on bootstrap samples, trying `max_features` features per split (all if there are fewer).
+
+    With `category_sizes`, the last inputs are category numbers from 0, for none, to these sizes. Every number
+    from 1 then acts as an indicator feature of its own, without the indicators ever being made.
+    """
 
     n_trees: int = 300
-    max_depth: int = 20
-    max_leaves: int = 100
-    min_leaf: int = 25
+    max_depth: int = 15
+    max_features: int = 70
+    category_sizes: tuple[int, ...] = ()
 
-    models_per_batch: ClassVar[int] = 10
+    models_per_batch: ClassVar[int] = 1
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
-        return for_each(data.rows.sparkSession, lambda task: _random_cut_trees(data, *task, bins[task.design]), tasks)
-
-
-def _bin_ranges(trees: Trees, bin_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last bin of every input that can reach each node."""
-    first = np.zeros((len(trees.left), len(bin_sizes)), np.int16)
-    last = np.tile((bin_sizes - 1).astype(np.int16), (len(trees.left), 1))
-    for level in trees.levels():
-        left, feature, cut = trees.left[level], trees.feature[level], trees.cut[level]
-        first[left] = first[left + 1] = first[level]
-        last[left] = last[left + 1] = last[level]
-        last[left, feature], first[left + 1, feature] = cut, cut + 1
-    return first, last
-
-
-def _random_cut_trees(data: TrainingSet, learner: ExtraTrees, design: Design, bins: Bins) -> TreeEnsemble:
-    """The cuts are drawn first, so a pass only counts the classes on either side of them."""
-    rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
-    n_classes, tries, random = data.roles.n_classes, math.isqrt(design.width), np.random.default_rng(data.seed)
-
-    def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
-        first, last = (ends[open_nodes] for ends in _bin_ranges(trees, bins.sizes))
-        nodes = np.arange(len(open_nodes))
-        features = np.argsort(random.random(first.shape) + (first == last), axis=1)[:, :tries].T.copy()
-        low, high = first[nodes, features], last[nodes, features]
-        cuts = random.integers(low, np.maximum(high, low + 1)).astype(np.uint8)
+        bins = fit_bins(data.blocks, [design for _, design in tasks], FOREST_BINS)
+        return [own._grow(data, design, bins[design].with_categories(own.category_sizes)) for own, design in tasks]
 
-        def partials(block: Block):
+    def _grow(self, data: TrainingSet, design: Design, bins: Bins) -> TreeEnsemble:
+        seed = data.seed
+
+        def bootstraps(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
             x, y = design.rows(block)
-            codes, slot_of = bins.codes(x), slots_of(trees, open_nodes)
-            for start in range(0, learner.n_trees, TREES_AT_ONCE):
-                slots = slot_of[trees.leaves(codes, slice(start, start + TREES_AT_ONCE))]
-                rows, slots = np.nonzero(slots >= 0)[1], slots[slots >= 0]
-                places = (slots * n_classes + y[rows]) * 2
-                sides = (codes.take(f.take(slots) * len(y) + rows) > cut.take(slots) for f, cut in zip(features, cuts))
-                yield 0, np.array([np.bincount(places + side, minlength=len(nodes) * n_classes * 2) for side in sides])
-
-        counts = data.blocks.aggregate(partials)[0].reshape(tries, len(nodes), n_classes, 2).astype(float)
-        left, total = counts[..., 0].transpose(2, 1, 0), counts[0].sum(axis=2).T
-        gains = rules.gains(left, total[:, :, None])
-        best = gains.argmax(axis=1)
-        return Splits(gains[nodes, best], features[best, nodes], cuts[best, nodes], left[:, nodes, best], total)
-
-    return TreeEnsemble(bins, *grow(learner.n_trees, rules, find_splits))
+            cells, y = bins.cells(x), y.astype(np.int16)
+            for tree in numbers:
+                times = np.random.default_rng([seed, 0, tree, block.shard, block.part]).poisson(size=len(y))
+                yield Sample(cells, y, times.astype(np.uint8)).take(np.flatnonzero(times))
+
+        grower = _Grower(bins.layout, data.roles.n_classes, bootstraps, self.max_features, seed)
+        task_rows = max(group_rows(data.rows.sparkSession) * USUAL_WIDTH // max(design.width, USUAL_WIDTH), 1)
+        return TreeEnsemble(bins, *grower.grow_deep(data.blocks, self.n_trees, self.max_depth, task_rows))

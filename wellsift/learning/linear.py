@@ -1,7 +1,7 @@
 """Logistic regression and support vector classifiers by distributed Newton steps.
 
-A pass sums loss, gradient and Hessian for every model of a search, and under ten passes reach the optimum.
-A grid of a hundred fits thus reads the rows about ten times, not ten thousand times.
+A pass sums loss, gradient and Hessian for every model of a search, and about five passes reach the optimum.
+A grid of a hundred fits thus reads the rows five times, where one MLlib fit after another would take thousands.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
@@ -18,8 +19,17 @@ from wellsift.learning.design import Design, by_design
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
 
 MAX_PASSES = 50
-TOLERANCE = 1e-6
 MAX_LASSO_STEPS = 300
+LASSO_TOLERANCE = 1e-4
+
+# A step that promises less than this share of the objective is the last; what remains after it is about the square.
+TOLERANCE = 1e-4
+
+# The axes of one model in a stack of Hessian blocks.
+PER_MODEL = (1, 2, 3)
+
+# The radial kernel is approximated by this many random waves, each giving a sine and a cosine term.
+WAVES = 192
 
 # The Hessians of one pass may hold this many numbers together; a single model may not exceed it either.
 MAX_HESSIAN_CELLS = 8_000_000
@@ -82,15 +92,12 @@ class _LinearLearner(Learner):
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        solvers = [_Newton(own, own.basis(design, data.seed), data.roles.n_classes) for own, design in tasks]
-        at_once = MAX_HESSIAN_CELLS // max(solver.weights.size for solver in solvers) ** 2
+        bases = [learner.basis(design, data.seed) for learner, design in tasks]
+        at_once = MAX_HESSIAN_CELLS // (data.roles.n_classes * len(bases[0].weight_units)) ** 2
         if not at_once:
             raise ValueError("too many inputs for a linear model; screen or select features first")
-        while running := [number for number, solver in enumerate(solvers) if not solver.finished][:at_once]:
-            trials = {number: LinearModel(solvers[number].basis, solvers[number].trial) for number in running}
-            for number, totals in _derivatives(data, tasks, trials).items():
-                solvers[number].advance(*totals)
-        return [LinearModel(solver.basis, solver.weights) for solver in solvers]
+        batches = zip(batched(tasks, at_once), batched(bases, at_once))
+        return [model for own_tasks, own_bases in batches for model in _minimise(data, own_tasks, own_bases)]
 
 
 @dataclass(frozen=True)
@@ -134,10 +141,9 @@ class KernelSvm(LinearSvc):
     """The kernel exp(-gamma * squared distance), approximated by random Fourier features (Rahimi and Recht, 2007)."""
 
     gamma: float = 0.005
-    waves: int = 192
 
     def basis(self, design: Design, seed: int) -> Basis:
-        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * self.gamma), (design.width, self.waves))
+        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * self.gamma), (design.width, WAVES))
         return Basis(design.centre, design.spread, frequencies)
 
 
@@ -154,54 +160,65 @@ def _derivatives(data: TrainingSet, tasks: Sequence[Task], trials: dict[int, Lin
     return data.blocks.aggregate(partials)
 
 
-def _lasso_step(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """Minimise a quadratic around `start` plus a weighted L1 norm, by ADMM (Boyd et al., 2011)."""
+def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    """The steps that minimise a stack of quadratics around `start` plus weighted L1 norms, by ADMM (Boyd et al., 2011)."""
+
+    def largest(x: np.ndarray) -> np.ndarray:
+        return np.abs(x).max(axis=-2, keepdims=True)
+
     curvatures, axes = np.linalg.eigh(hessian)
-    sparse, dual, stiffness = start, np.zeros_like(start), max(curvatures.mean() / 100, 1e-9)
+    curvatures = curvatures[..., None]
+    sparse, dual = start, np.zeros_like(start)
+    stiffness = np.maximum(curvatures.mean(axis=-2, keepdims=True) / 100, 1e-9)
     for _ in range(MAX_LASSO_STEPS):
         pull = stiffness * (sparse - start) - dual - gradient
-        smooth = start + axes @ (axes.mT @ pull / (curvatures[..., None] + stiffness))
+        smooth = start + axes @ (axes.mT @ pull / (curvatures + stiffness))
         target, previous = smooth + dual / stiffness, sparse
-        sparse = np.sign(target) * np.maximum(np.abs(target) - l1 / stiffness, 0)
+        sparse = target - target.clip(-l1 / stiffness, l1 / stiffness)
         dual = stiffness * (target - sparse)
-        disagreement, movement = np.abs(smooth - sparse).max(), np.abs(sparse - previous).max()
-        if max(disagreement, movement) < TOLERANCE:
+        disagreement, movement = largest(smooth - sparse), largest(sparse - previous)
+        unsettled = np.maximum(disagreement, movement) > LASSO_TOLERANCE * (largest(sparse - start) + 0.01)
+        if not unsettled.any():
             break
-        stiffness *= 2.0 if disagreement > 5 * movement else 0.5 if movement > 5 * disagreement else 1.0
-    return sparse
-
-
-class _Newton:
-    """Proximal Newton iteration of one model. A step that does not lower the objective is halved."""
-
-    def __init__(self, learner: _LinearLearner, basis: Basis, n_classes: int):
-        self.basis = basis
-        units = np.tile(basis.weight_units, (n_classes, 1))
-        self.l1 = units / learner.c * (learner.penalty == "l1")
-        self.l2 = units**2 / learner.c * (learner.penalty == "l2")
-        self.weights = self.trial = np.zeros_like(units)
-        self.objective, self.passes, self.converged = np.inf, 0, False
-
-    @property
-    def finished(self) -> bool:
-        return self.converged or self.passes >= MAX_PASSES
-
-    def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Take the derivatives at `trial` and choose the next weights to try."""
-        self.passes += 1
-        objective = loss + (self.l1 * np.abs(self.trial) + self.l2 * self.trial**2 / 2).sum()
-        if not objective <= self.objective * (1 + 1e-12):
-            self.trial = (self.weights + self.trial) / 2
-            return
-        self.weights, self.objective = self.trial, objective
-
-        parts = (self.weights, gradient + self.l2 * self.weights, self.l1, self.l2)
-        start, slope, l1, l2 = (part.reshape(*hessian.shape[:2], 1) for part in parts)
-        # A trace of damping settles directions in which the loss is flat, such as duplicate features.
-        hessian = hessian + np.eye(hessian.shape[1]) * (l2 + 1e-10 * (1 + hessian.max()))
-        step = _lasso_step(hessian, slope, start, l1) - start if l1.any() else -np.linalg.solve(hessian, slope)
-        gain = (l1 * (np.abs(start) - np.abs(start + step)) - step * (slope + hessian @ step / 2)).sum()
-        self.trial = (start + step).reshape(self.weights.shape)
-        self.converged = gain <= TOLERANCE * (objective + 1)
-        if self.converged and gain > 0:
-            self.weights = self.trial
+        stiffness *= 2.0 ** (unsettled * (np.sign(disagreement - 5 * movement) - np.sign(movement - 5 * disagreement)) / 2)
+    return sparse - start
+
+
+def _newton_steps(
+    hessian: np.ndarray, gradient: np.ndarray, weights: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of models, the proximal Newton step of each and the fall of the objective that it promises."""
+    parts = (weights, gradient + l2 * weights, l1, l2)
+    start, slope, l1, l2 = (part.reshape(*hessian.shape[:-1], 1) for part in parts)
+    # A trace of damping settles directions in which the loss is flat, such as duplicate features.
+    hessian = hessian + np.eye(hessian.shape[-1]) * (l2 + 1e-10 * (1 + hessian.max(axis=PER_MODEL, keepdims=True)))
+    step, sparse = np.empty_like(start), l1.any(axis=PER_MODEL)
+    step[sparse] = _lasso_steps(hessian[sparse], slope[sparse], start[sparse], l1[sparse])
+    step[~sparse] = -np.linalg.solve(hessian[~sparse], slope[~sparse])
+    gain = l1 * (np.abs(start) - np.abs(start + step)) - step * (slope + hessian @ step / 2)
+    return step.reshape(weights.shape), gain.sum(axis=PER_MODEL)
+
+
+def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis]) -> list[LinearModel]:
+    """Newton iteration of several models in the same passes. A step that does not lower the objective is halved."""
+    units = np.array([np.tile(basis.weight_units, (data.roles.n_classes, 1)) for basis in bases])
+    l1 = units * np.reshape([(own.penalty == "l1") / own.c for own, _ in tasks], (-1, 1, 1))
+    l2 = units**2 * np.reshape([(own.penalty == "l2") / own.c for own, _ in tasks], (-1, 1, 1))
+    weights, trial = np.zeros_like(units), np.zeros_like(units)
+    objective, running = np.full(len(tasks), np.inf), np.arange(len(tasks))
+    for _ in range(MAX_PASSES):
+        totals = _derivatives(data, tasks, {own: LinearModel(bases[own], trial[own]) for own in running.tolist()})
+        loss, gradient, hessian = map(np.array, zip(*totals.values()))
+        reached = loss + (l1 * np.abs(trial) + l2 * trial**2 / 2).sum(axis=(1, 2))[running]
+        better = reached <= objective[running] * (1 + 1e-12)
+        ahead, behind = running[better], running[~better]
+        trial[behind] = (weights[behind] + trial[behind]) / 2
+        weights[ahead], objective[ahead] = trial[ahead], reached[better]
+
+        step, gain = _newton_steps(hessian[better], gradient[better], weights[ahead], l1[ahead], l2[ahead])
+        trial[ahead] += step * (gain > 0)[:, None, None]
+        settled = ahead[gain <= TOLERANCE * (objective[ahead] + 1)]
+        weights[settled] = trial[settled]
+        if not len(running := np.setdiff1d(running, settled)):
+            break
+    return [LinearModel(basis, own) for basis, own in zip(bases, weights)]

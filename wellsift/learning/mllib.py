@@ -1,117 +1,59 @@
-"""The learners that MLlib provides as they are needed: random forest and naive Bayes on a matrix."""
+"""MLlib's classifiers as learners, so that they can be tuned and stored like any other."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes, ProbabilisticClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Model, classification
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellsift.distributed.arrays import map_matrix
-from wellsift.distributed.parallel import MAX_CONCURRENT_JOBS, for_each
-from wellsift.distributed.scratch import materialise
-from wellsift.functions.numbers import position_of_largest
+from wellsift.distributed.parallel import for_each
 from wellsift.functions.sql import array, select
 from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 
-ROWS_PER_PARTITION = 250_000
-
 
 def _with_vectors(points: DataFrame, binarise: bool) -> DataFrame:
     point = F.expr("transform(point, x -> double(x > 0))" if binarise else "point")
     return points.withColumn("features", array_to_vector(point)).drop("point")
 
 
-def ordered_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Rows in a layout that depends only on their ids, which makes MLlib's seeded draws repeatable."""
-    return materialise(rows.repartition(n_rows // ROWS_PER_PARTITION + 1, "id").sortWithinPartitions("id"))
-
-
 @dataclass(frozen=True)
-class Committee(Predictor):
-    """MLlib models whose raw class scores are added; their labels number the `classes` that occurred."""
+class MllibModel(Predictor):
+    """A fitted model whose labels number the `classes` that occurred in training."""
 
-    models: tuple[ProbabilisticClassificationModel, ...]
+    model: Model
     classes: tuple[int, ...]
-    binarise: bool = False
+    binarise: bool
 
     def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
-        points = df.withColumn("point", map_matrix(design.inputs, features, "array<double>"))
-        scored, members = _with_vectors(points, self.binarise), range(len(self.models))
-        for member, model in zip(members, self.models):
-            outputs = {model.rawPredictionCol: "_raw", model.probabilityCol: "", model.predictionCol: ""}
-            scored = model.transform(scored, outputs).withColumn(f"_raw_{member}", vector_to_array("_raw")).drop("_raw")
-        totals = [" + ".join(f"_raw_{member}[{place}]" for member in members) for place in range(len(self.classes))]
-        winner = f"{array(map(str, self.classes))}[{position_of_largest(totals)}]"
-        return select(scored, df.columns, {"predicted": winner})
-
-    def importances(self) -> np.ndarray | None:
-        if not hasattr(self.models[0], "featureImportances"):
-            return None
-        return sum(model.featureImportances.toArray() * model.getNumTrees for model in self.models)
-
-
-def _labelled_vectors(data: TrainingSet, design: Design, binarise: bool = False) -> tuple[DataFrame, tuple[int, ...]]:
-    classes = tuple(np.flatnonzero(data.class_sizes[design.held_out]).tolist())
-    place = F.expr(f"double(array_position({array(map(str, classes))}, label) - 1)")
-    return _with_vectors(data.input_frame(design), binarise).withColumn("label", place), classes
+        scored = self.model.transform(_with_vectors(design.with_points(df, features), self.binarise))
+        return select(scored, df.columns, {"predicted": f"{array(map(str, self.classes))}[int(prediction)]"})
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
-    """Gini trees on bootstrap samples, trying `max_features` inputs per split (all if there are fewer)."""
-
-    n_trees: int = 300
-    max_depth: int = 15
-    max_features: int = 70
-
-    models_per_batch: ClassVar[int] = 1
-
-    def fit_vectors(self, rows: DataFrame, width: int, seed: int) -> tuple:
-        """The forest as several smaller ones grown at the same time, since MLlib plans a level on one thread."""
-        sizes = [len(part) for part in np.array_split(range(self.n_trees), min(MAX_CONCURRENT_JOBS, self.n_trees))]
+class Mllib(Learner):
+    """An `estimator` of `pyspark.ml.classification` by name, with (name, value) `parameters`.
 
-        def fit_part(number: int):
-            return RandomForestClassifier(
-                numTrees=sizes[number],
-                maxDepth=self.max_depth,
-                featureSubsetStrategy=str(self.max_features) if self.max_features < width else "all",
-                seed=seed + 1_000_003 * number,
-            ).fit(rows)
+    With `binarise`, it sees an input as 1 if that is above zero and as 0 otherwise.
+    """
 
-        return tuple(for_each(rows.sparkSession, fit_part, range(len(sizes))))
-
-    @classmethod
-    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        forests = []
-        for learner, design in tasks:
-            rows, classes = _labelled_vectors(data, design)
-            stored = ordered_partitions(rows, data.n_rows(design.held_out))
-            forests.append(Committee(learner.fit_vectors(stored, design.width, data.seed), classes))
-        return forests
-
-
-@dataclass(frozen=True)
-class MatrixBayes(Learner):
-    """Naive Bayes: 'gaussian', 'bernoulli' (inputs above 0 count as set) or 'multinomial' (no input negative)."""
-
-    kind: str = "gaussian"
+    estimator: str
+    parameters: tuple[tuple[str, str | float], ...] = ()
+    binarise: bool = False
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        def fit(task: Task) -> Committee:
-            binarise = task.learner.kind == "bernoulli"
-            rows, classes = _labelled_vectors(data, task.design, binarise)
-            return Committee((NaiveBayes(modelType=task.learner.kind).fit(rows),), classes, binarise)
+        def fit(task: Task) -> MllibModel:
+            learner, design = task
+            classes = tuple(np.flatnonzero(data.class_sizes[design.held_out]).tolist())
+            place = F.expr(f"double(array_position({array(map(str, classes))}, label) - 1)")
+            rows = _with_vectors(data.input_frame(design), learner.binarise).withColumn("label", place)
+            estimator = getattr(classification, learner.estimator)(**dict(learner.parameters))
+            return MllibModel(estimator.fit(rows), classes, learner.binarise)
 
         return for_each(data.rows.sparkSession, fit, tasks)
-
-
-def indicator_importances(df, roles, forest, seed):
-    raise NotImplementedError

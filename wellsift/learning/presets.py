@@ -7,9 +7,10 @@ from dataclasses import dataclass, field, replace
 from itertools import product
 
 from wellsift.learning.boosting import Boosting
-from wellsift.learning.forests import DecisionTree, ExtraTrees
+from wellsift.learning.extra_trees import ExtraTrees
+from wellsift.learning.forests import DecisionTree, RandomForest
 from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
-from wellsift.learning.mllib import MatrixBayes, RandomForest
+from wellsift.learning.mllib import Mllib
 from wellsift.learning.perceptron import Perceptron
 from wellsift.learning.training import Setting
 from wellsift.learning.voting import NearestNeighbours
@@ -95,9 +96,9 @@ PRESETS = {
     ),
     "decision_tree": Preset(Setting(DecisionTree(max_depth=7)), {"max_depth": (3, 4, 5, 6, 7)}),
     "knn": Preset(Setting(NearestNeighbours(k=5), "std")),
-    "gaussian_bayes": Preset(Setting(MatrixBayes("gaussian"))),
-    "bernoulli_bayes": Preset(Setting(MatrixBayes("bernoulli"))),
-    "multinomial_bayes": Preset(Setting(MatrixBayes("multinomial"), "norm")),
+    "gaussian_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "gaussian"),)))),
+    "bernoulli_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "bernoulli"),), binarise=True))),
+    "multinomial_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "multinomial"),)), "norm")),
 }
 
 

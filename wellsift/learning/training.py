@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.arrays import map_matrix
+from wellsift.distributed.arrays import with_computed
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import for_each
 from wellsift.functions.sql import quote, select
@@ -24,12 +25,14 @@ from wellsift.roles import Roles
 class Learner(ABC):
     """The parameters of one kind of model, and how a batch of such models is trained."""
 
+    # How many models a search holds at once, and whether further settings on the same rows cost next to nothing.
     models_per_batch: ClassVar[int] = 32
+    settings_share_work: ClassVar[bool] = False
 
     @classmethod
     @abstractmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        """One predictor per task; every task has training rows and inputs."""
+        """One predictor per task; all tasks have training rows and the same, positive number of inputs."""
 
 
 class Task(NamedTuple):
@@ -75,7 +78,7 @@ class MatrixPredictor(Predictor):
         def predict(picked: np.ndarray) -> np.ndarray:
             return self.scores(design.inputs(picked)).argmax(axis=1).astype(np.int32)
 
-        return df.withColumn("predicted", map_matrix(predict, features, "int"))
+        return with_computed(df, "predicted", "int", predict, features)
 
 
 @dataclass(frozen=True)
@@ -160,9 +163,8 @@ class TrainingSet:
 
     def input_frame(self, design: Design) -> DataFrame:
         """(id, label, point) of the design's training rows, for learners that work on DataFrames."""
-        point = map_matrix(design.inputs, self.features_of(design), "array<double>")
-        columns = {"id": quote(self.roles.key), "label": quote(self.roles.label), "point": "_point"}
-        return select(self.frame(design).withColumn("_point", point), [], columns)
+        points = design.with_points(self.frame(design), self.features_of(design))
+        return select(points, [], {"id": quote(self.roles.key), "label": quote(self.roles.label), "point": "point"})
 
     def _designs(self, keys: Sequence[tuple[int | None, str, tuple[str, ...]]]) -> dict[tuple, Design]:
         """A design per (held-out fold, preprocessing, features). Only pair products need another pass."""
@@ -189,10 +191,12 @@ class TrainingSet:
         designs = self._designs(list(dict.fromkeys(keys)))
         tasks = [Task(setting.learner, designs[key]) for (setting, _), key in zip(requests, keys)]
         predictors = {task: LargestClass(self.class_sizes[task.design.held_out]) for task in tasks}
-        learnable = [task for task in predictors if task.design.width and self.n_rows(task.design.held_out)]
-        for kind in dict.fromkeys(type(task.learner) for task in learnable):
-            own = [task for task in learnable if type(task.learner) is kind]
-            predictors.update(zip(own, kind.train(self, own), strict=True))
+        alike = defaultdict(list)
+        for task in predictors:
+            if task.design.width and self.n_rows(task.design.held_out):
+                alike[type(task.learner), task.design.width].append(task)
+        trained = for_each(self.rows.sparkSession, lambda own: own[0].learner.train(self, own), alike.values())
+        predictors.update(zip(chain(*alike.values()), chain(*trained), strict=True))
         return [
             Classifier(setting, self.features_of(task.design), task.design, predictors[task])
             for (setting, _), task in zip(requests, tasks)

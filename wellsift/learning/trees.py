@@ -1,181 +1,165 @@
 """Binary trees over binned inputs, grown level by level from sums.
 
 Growth never looks at rows itself. It asks for the best split of every open node, and the caller answers
-from whatever Spark has aggregated. Sums are arrays with the statistic on the first axis.
+from whatever Spark has aggregated. Sums have the number of rows first and then the sum of each target. A
+split is worth the squared error of the targets that it removes; for class indicators that is Gini impurity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
+from wellsift.learning.bins import Layout
+
 LEAF = -1
 
 
 @dataclass(frozen=True)
 class Trees:
-    """The nodes of several trees. Node i sends bins above cut[i] to left[i] + 1 and the others to left[i]."""
+    """The nodes of several trees. Node i splits at cell[i], and its children are left[i] and left[i] + 1.
+
+    Once trees are grown, the nodes of each are consecutive.
+    """
 
     roots: np.ndarray
-    feature: np.ndarray
-    cut: np.ndarray
+    cell: np.ndarray
     left: np.ndarray
 
     @classmethod
-    def unsplit(cls, n_trees: int, n_nodes: int | None = None) -> Trees:
-        """Trees that are a single leaf each, with room for `n_nodes` nodes."""
-        n = n_nodes or n_trees
-        return cls(np.arange(n_trees), np.zeros(n, np.int32), np.zeros(n, np.uint16), np.full(n, LEAF, np.int32))
+    def unsplit(cls, n_trees: int) -> Trees:
+        return cls(np.arange(n_trees), np.zeros(n_trees, np.int32), np.full(n_trees, LEAF, np.int32))
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
         starts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
         return cls(
             np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
-            np.concatenate([part.feature for part in parts]),
-            np.concatenate([part.cut for part in parts]),
+            np.concatenate([part.cell for part in parts]),
             np.concatenate([np.where(own.left == LEAF, LEAF, own.left + start) for own, start in zip(parts, starts)]),
         )
 
-    def split(self, nodes: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> Trees:
+    def in_parts(self, n_trees: int) -> Iterator[Trees]:
+        """Grown trees, `n_trees` at a time."""
+        for first in range(0, len(self.roots), n_trees):
+            roots, following = self.roots[first : first + n_trees], self.roots[first + n_trees :]
+            start, stop = int(roots[0]), following[0] if len(following) else len(self.left)
+            yield Trees(roots - start, self.cell[start:stop], np.maximum(self.left[start:stop] - start, LEAF))
+
+    @property
+    def leaf_starts(self) -> np.ndarray:
+        """Where each grown tree begins, and the last ends, in a list of all leaves."""
+        return (np.append(self.roots, len(self.left)) + np.arange(len(self.roots) + 1)) // 2
+
+    def split(self, nodes: np.ndarray, cells: np.ndarray) -> Trees:
         """The trees with the given leaves split; their children are appended in pairs."""
-        size = len(self.left)
-        grown = Trees.unsplit(len(self.roots), size + 2 * len(nodes))
-        grown.feature[:size], grown.cut[:size], grown.left[:size] = self.feature, self.cut, self.left
-        grown.feature[nodes], grown.cut[nodes], grown.left[nodes] = feature, cut, size + 2 * np.arange(len(nodes))
-        return grown
-
-    def levels(self) -> list[np.ndarray]:
-        """The inner nodes at each depth."""
-        found, level = [], self.roots
+        children = Trees.unsplit(2 * len(nodes))
+        cell, left = np.concatenate([self.cell, children.cell]), np.concatenate([self.left, children.left])
+        cell[nodes], left[nodes] = cells, len(self.left) + children.roots[::2]
+        return Trees(self.roots, cell, left)
+
+    def levels(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The inner nodes at each depth, with their left children."""
+        level = self.roots
         while len(level := level[self.left[level] != LEAF]):
-            found.append(level)
-            level = np.concatenate([self.left[level], self.left[level] + 1])
-        return found
-
-    def pruned(self, keep_split: np.ndarray) -> tuple[Trees, np.ndarray]:
-        """The trees with all other inner nodes made leaves, and the old number of each remaining node."""
+            left = self.left[level].astype(np.intp)
+            yield level, left
+            level = np.concatenate([left, left + 1])
+
+    def positions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The tree and the depth of every node; the tree is -1 for a node that no root leads to."""
+        tree, depth = np.full(len(self.left), -1), np.zeros(len(self.left), int)
+        tree[self.roots] = np.arange(len(self.roots))
+        for below, (level, left) in enumerate(self.levels(), start=1):
+            tree[left] = tree[left + 1] = tree[level]
+            depth[left] = depth[left + 1] = below
+        return tree, depth
+
+    def pruned(self, keep_split: np.ndarray | bool = True) -> tuple[Trees, np.ndarray]:
+        """The trees, each in one piece, with all other inner nodes made leaves; and every node's old number."""
         left = np.where(keep_split, self.left, LEAF)
-        alive = np.zeros(len(left), bool)
-        alive[self.roots] = True
-        for level in Trees(self.roots, self.feature, self.cut, left).levels():
-            alive[left[level]] = alive[left[level] + 1] = True
-        renumbered = np.cumsum(alive, dtype=np.int32) - 1
-        left = np.where(left == LEAF, LEAF, renumbered[left])
-        return Trees(renumbered[self.roots], self.feature[alive], self.cut[alive], left[alive]), np.flatnonzero(alive)
-
-    def top_of(self, number: int, depth: int) -> tuple[Trees, np.ndarray]:
-        """One of the trees, cut off at `depth`, and the old numbers of its nodes."""
-        single = Trees(self.roots[[number]], self.feature, self.cut, self.left)
-        keep_split = np.zeros(len(self.left), bool)
-        for level in single.levels()[:depth]:
-            keep_split[level] = True
-        return single.pruned(keep_split)
-
-    def descend(self, nodes: np.ndarray, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """The child of each inner node that the matching row of `codes` goes to."""
-        own = codes.take(self.feature.take(nodes).astype(np.intp) * codes.shape[1] + rows)
-        return self.left.take(nodes) + (own > self.cut.take(nodes))
-
-    def leaves(self, codes: np.ndarray, trees: slice = slice(None), max_depth: float = np.inf) -> np.ndarray:
-        """The node where each row ends in each tree, shaped (trees, rows)."""
-        roots, n = self.roots[trees], codes.shape[1]
-        nodes, depth = roots.repeat(n), 0
-        moving = np.arange(len(nodes))
-        while depth < max_depth and len(moving := moving[self.left.take(nodes[moving]) != LEAF]):
-            nodes[moving] = self.descend(nodes[moving], moving % n, codes)
-            depth += 1
-        return nodes.reshape(len(roots), n)
-
-
-class Criterion(Protocol):
-    """What a tree makes of a node's sums."""
-
-    def rows(self, sums: np.ndarray) -> np.ndarray:
-        """How many rows the sums stand for."""
-
-    def score(self, sums: np.ndarray) -> np.ndarray:
-        """A split gains the scores of its children less that of its node."""
+        tree, _ = replace(self, left=left).positions()
+        kept = np.argsort(tree, kind="stable")[np.count_nonzero(tree < 0) :]
+        renumbered = np.full(len(left) + 1, LEAF, np.int32)
+        renumbered[kept] = np.arange(len(kept))
+        return Trees(renumbered[self.roots], self.cell[kept], renumbered[left[kept]]), kept
 
+    def top_of(self, tree: int, depth: int) -> tuple[Trees, np.ndarray]:
+        """One of the trees, cut off at `depth`, and the old numbers of its nodes."""
+        return replace(self, roots=self.roots[[tree]]).pruned(self.positions()[1] < depth)
 
-class Gini:
-    """Splits class counts by Gini impurity."""
-
-    def rows(self, sums: np.ndarray) -> np.ndarray:
-        return sums.sum(axis=0)
+    def step(self, nodes: np.ndarray, layout: Layout, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Move each of the `rows` from its node one level down, unless it is in a leaf."""
+        left = self.left.take(nodes)
+        return np.where(left == LEAF, nodes, left + layout.goes_right(self.cell.take(nodes), cells, rows))
 
-    def score(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(sums).sum(axis=0) / np.maximum(self.rows(sums), 1)
+    def leaves(self, tree: int, layout: Layout, cells: np.ndarray) -> np.ndarray:
+        """The node of one tree in which each row ends."""
+        rows, nodes = np.arange(len(cells)), np.full(len(cells), self.roots[tree], np.intp)
+        while self.left.take(nodes).max(initial=LEAF) != LEAF:
+            nodes = self.step(nodes, layout, cells, rows)
+        return nodes
 
 
 @dataclass(frozen=True)
 class Rules:
-    """How trees are grown. With `max_leaves`, the best splits are kept wherever in the tree they are."""
+    """Limits of growth; the depth may differ by tree. With `max_leaves`, the best splits are kept at any depth."""
 
-    max_depth: int
+    max_depth: int | np.ndarray
     max_leaves: int | None = None
     min_leaf: int = 1
-    criterion: Criterion = Gini()
-
-    def gains(self, left: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """What splitting `left` off `total` gains; 0 if that is not allowed or only rounding error."""
-        right, before = total - left, self.criterion.score(total)
-        gains = self.criterion.score(left) + self.criterion.score(right) - before
-        smaller = np.minimum(self.criterion.rows(left), self.criterion.rows(right))
-        return gains * ((smaller >= self.min_leaf) & (gains > 1e-12 * before))
+    min_split: int = 2
 
-    def node_gains(self, trees: Trees, sums: np.ndarray) -> np.ndarray:
-        """The gain of every node's split, given the sums of all nodes."""
-        inner, gains = trees.left != LEAF, np.zeros(len(trees.left))
-        gains[inner] = self.gains(sums[:, trees.left[inner]], sums[:, inner])
-        return gains
+    def may_split(self, sums: np.ndarray) -> np.ndarray:
+        """Whether nodes are large enough to split, and not all of one class."""
+        return (sums[0] >= max(self.min_split, 2 * self.min_leaf)) & (sums[1:] != sums[0]).all(axis=0)
 
 
 class Splits(NamedTuple):
     """The best split of some nodes, with the sums that go left and the sums of the whole node."""
 
     gain: np.ndarray
-    feature: np.ndarray
-    cut: np.ndarray
+    cell: np.ndarray
     left: np.ndarray
     total: np.ndarray
 
+    @classmethod
+    def best(cls, left: np.ndarray, total: np.ndarray, min_leaf: int, allowed: np.ndarray | None = None) -> Splits:
+        """Choose among each node's candidates, which lie on the last axis of `left`; the first wins on ties."""
+        worth = gains(left, total[:, :, None], min_leaf)
+        if allowed is not None:
+            worth *= allowed
+        nodes, best = np.arange(len(worth)), worth.argmax(axis=1)
+        return cls(worth[nodes, best], best, left[:, nodes, best], total)
 
-def cells_of(codes: np.ndarray, bin_sizes: np.ndarray) -> np.ndarray:
-    """Each row's places in a histogram that lays the bins of all inputs side by side."""
-    return np.ascontiguousarray(codes.T) + (bin_sizes.cumsum() - bin_sizes)
-
-
-def histograms(slots: np.ndarray, cells: np.ndarray, amounts: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """Sums shaped (statistics, slots, cells). Entry i adds amounts[:, i] to all cells[i] of slots[i]."""
-    places = (cells + (slots * shape[1])[:, None]).ravel()
-    sums = [np.bincount(places, own.repeat(cells.shape[1]), shape[0] * shape[1]) for own in amounts]
-    return np.array(sums, dtype=float).reshape(len(amounts), *shape)
+    @classmethod
+    def joined(cls, parts: Iterable[Splits]) -> Splits:
+        return cls(*(np.concatenate(own, axis=-1) for own in zip(*parts)))
 
 
-def best_splits(sums: np.ndarray, bin_sizes: np.ndarray, rules: Rules) -> Splits:
-    """The best cut in each node's histogram, the first on ties."""
-    starts = bin_sizes.cumsum() - bin_sizes
-    total = sums[:, :, : bin_sizes[0]].sum(axis=2, keepdims=True)
-    left = sums.copy()
-    # The bins of every input add up to the total, so taking it off restarts the running sum.
-    left[:, :, starts[1:]] -= total
-    gains = rules.gains(left.cumsum(axis=2, out=left), total)
-    nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-    feature = np.searchsorted(starts, best, side="right") - 1
-    return Splits(gains[nodes, best], feature, best - starts[feature], left[:, nodes, best], total[:, :, 0])
+def gains(left: np.ndarray, total: np.ndarray, min_leaf: int = 1) -> np.ndarray:
+    """The squared error that splitting `left` off `total` removes; 0 if either side has too few rows."""
+    n = np.maximum(total[0], 1)
+    surplus = left[0] * (total[1:] / n)
+    surplus -= left[1:]
+    balance = (n - left[0]) * left[0]
+    worth = np.square(surplus, out=surplus).sum(axis=0)
+    worth *= balance >= min_leaf * np.maximum(n - min_leaf, min_leaf)
+    worth /= np.maximum(balance, 1, out=balance)
+    return np.multiply(worth, n, out=worth)
 
 
-def _within_budget(tree: np.ndarray, priority: np.ndarray, max_leaves: int | None) -> np.ndarray:
-    """Which nodes are among their tree's `max_leaves` - 1 of highest positive priority, earlier ones first."""
-    chosen = priority > 0
-    if max_leaves is not None:
-        order = np.lexsort((-priority, tree))
-        chosen[order] &= np.arange(len(order)) - np.searchsorted(tree[order], tree[order]) < max_leaves - 1
-    return chosen
+def _within_budget(nodes: np.ndarray, tree: np.ndarray, priority: np.ndarray, max_leaves: int | None) -> np.ndarray:
+    """Of ascending `nodes`, each tree's `max_leaves` - 1 of highest priority, earlier ones first."""
+    if max_leaves is None or len(nodes) < max_leaves:
+        return nodes
+    ranked = nodes[np.lexsort((-priority[nodes], tree[nodes]))]
+    place = np.arange(len(ranked)) - np.searchsorted(tree[ranked], tree[ranked])
+    return np.sort(ranked[place < max_leaves - 1])
 
 
 def grow(n_trees: int, rules: Rules, find_splits: Callable[[Trees, np.ndarray], Splits]) -> tuple[Trees, np.ndarray]:
@@ -184,52 +168,90 @@ def grow(n_trees: int, rules: Rules, find_splits: Callable[[Trees, np.ndarray],
     A split's priority is the least gain on its path. Keeping the highest priorities gives the trees of
     best-first growth, but needs one call of `find_splits` per level instead of one per leaf.
     """
-    trees = Trees.unsplit(n_trees)
+    trees, max_depths = Trees.unsplit(n_trees), np.broadcast_to(rules.max_depth, n_trees)
     tree = open_nodes = np.arange(n_trees)
-    priority, ceiling, sums = np.zeros(n_trees), np.full(n_trees, np.inf), []
-    for _ in range(rules.max_depth):
+    priority, chosen, sums = np.full(n_trees, np.inf), np.empty(0, int), []
+    for depth in count(1):
         found = find_splits(trees, open_nodes)
-        sums = sums or [found.total]
-        priority[open_nodes] = np.minimum(ceiling, found.gain)
-        taken = _within_budget(tree, priority, rules.max_leaves)[open_nodes]
-        parents, left = open_nodes[taken], found.left[:, taken]
-        sums.append(np.stack([left, found.total[:, taken] - left], axis=2).reshape(len(left), -1))
-
-        splittable = rules.criterion.rows(sums[-1]) >= 2 * rules.min_leaf
-        open_nodes, ceiling = len(tree) + np.flatnonzero(splittable), priority[parents].repeat(2)[splittable]
-        trees = trees.split(parents, found.feature[taken], found.cut[taken])
-        tree = np.concatenate([tree, tree[parents].repeat(2)])
-        priority = np.concatenate([priority, np.zeros(2 * len(parents))])
+        priority[open_nodes] = np.minimum(priority[open_nodes], found.gain)
+        chosen = _within_budget(np.concatenate([chosen, open_nodes[found.gain > 0]]), tree, priority, rules.max_leaves)
+        parents = chosen[chosen >= open_nodes[0]]
+        taken = np.searchsorted(open_nodes, parents)
+
+        children = found.left[:, taken].repeat(2, axis=1)
+        children[:, 1::2] = found.total[:, taken] - children[:, ::2]
+        sums += [children] if sums else [found.total, children]
+        inherited = parents.repeat(2)
+        open_nodes = len(tree) + np.flatnonzero(rules.may_split(children) & (depth < max_depths[tree[inherited]]))
+        trees = trees.split(parents, found.cell[taken])
+        tree, priority = np.concatenate([tree, tree[inherited]]), np.concatenate([priority, priority[inherited]])
         if not len(open_nodes):
             break
-    trees, kept = trees.pruned(_within_budget(tree, priority, rules.max_leaves))
+    trees, kept = trees.pruned(np.bincount(chosen, minlength=len(tree)) > 0)
     return trees, np.hstack(sums)[:, kept]
 
 
-def slots_of(trees: Trees, open_nodes: np.ndarray) -> np.ndarray:
-    """For every node its place among the open nodes, or -1."""
-    slots = np.full(len(trees.left), -1)
-    slots[open_nodes] = np.arange(len(open_nodes))
-    return slots
+class RowsInTask:
+    """Finds splits for `grow` among the bounded number of rows that one task holds, each in one tree.
+
+    `sum_rows(rows, slots, n_slots)` gives their left sums. Of two siblings only the smaller is summed; the
+    other's sums are what remains of the parent's. `draw(n_nodes)` may limit the cells that nodes split at.
+    """
+
+    def __init__(
+        self, layout: Layout, cells: np.ndarray, tree: np.ndarray, sum_rows: Callable, draw: Callable | None = None
+    ):
+        self.layout, self.cells, self.sum_rows, self.draw = layout, cells, sum_rows, draw
+        self.rows, self.slots = np.arange(len(cells)), tree
+        self.nodes = self.sums = None
+
+    def grow(self, n_trees: int, rules: Rules) -> tuple[Trees, np.ndarray]:
+        def find_splits(trees: Trees, nodes: np.ndarray) -> Splits:
+            at_roots = self.nodes is None
+            self.sums = self.sum_rows(self.rows, self.slots, n_trees) if at_roots else self._descend(trees, nodes)
+            self.nodes, allowed = nodes, self.draw(len(nodes)) if self.draw else None
+            return Splits.best(self.sums, self.layout.totals(self.sums), rules.min_leaf, allowed)
+
+        return grow(n_trees, rules, find_splits)
+
+    def _descend(self, trees: Trees, open_nodes: np.ndarray) -> np.ndarray:
+        """Move the rows into the `open_nodes`, and return the left sums of these."""
+        left = trees.left[self.nodes].astype(np.intp)
+        parents = np.flatnonzero(left != LEAF)
+        first_child, n_pairs = left[parents[0]], len(parents)
+        # Rows of nodes that stayed leaves are parked in a spare pair of children.
+        child = np.where(left == LEAF, 2 * n_pairs, left - first_child).take(self.slots)
+        child += self.layout.goes_right(trees.cell[self.nodes].take(self.slots), self.cells, self.rows)
+
+        def rows_of(children: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            slot_of = np.full(2 * n_pairs + 2, -1)
+            slot_of[children] = np.arange(len(children))
+            slots = slot_of.take(child)
+            (inside,) = (slots >= 0).nonzero()
+            return self.rows.take(inside), slots.take(inside)
+
+        sizes = np.bincount(child, minlength=2 * n_pairs + 2)[:-2]
+        smaller = 2 * np.arange(n_pairs) + (sizes[1::2] < sizes[::2])
+        small_sums, wanted = self.sum_rows(*rows_of(smaller), n_pairs), open_nodes - first_child
+        self.rows, self.slots = rows_of(wanted)
+        both = np.concatenate([small_sums, self.sums.take(parents, axis=1) - small_sums], axis=1)
+        return both.take(wanted // 2 + n_pairs * (wanted != smaller[wanted // 2]), axis=1)
 
 
 def grow_on_table(
-    codes: np.ndarray, bin_sizes: np.ndarray, amounts: np.ndarray, rules: Rules
+    layout: Layout, cells: np.ndarray, amounts: np.ndarray, tree: np.ndarray, n_trees: int, rules: Rules
 ) -> tuple[Trees, np.ndarray]:
-    """Grow trees on a table of bounded size; `amounts` is shaped (statistics, trees, table rows)."""
-    n_statistics, n_trees, n = amounts.shape
-    cells, amounts = cells_of(codes, bin_sizes), amounts.reshape(n_statistics, -1)
-    entries, nodes = np.arange(n_trees * n), np.arange(n_trees).repeat(n)
+    """Grow trees inside a task. Row i of `cells` belongs to tree[i] and adds amounts[:, i] to its sums."""
+
+    def sum_rows(rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        return layout.left_sums(cells.take(rows, axis=0), amounts.take(rows, axis=1), slots, n_slots)
+
+    return RowsInTask(layout, cells, tree, sum_rows).grow(n_trees, rules)
 
-    def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
-        nonlocal entries, nodes
-        nodes = np.where(trees.left[nodes] == LEAF, nodes, trees.descend(nodes, entries % n, codes))
-        slots = slots_of(trees, open_nodes)[nodes]
-        entries, nodes, slots = entries[slots >= 0], nodes[slots >= 0], slots[slots >= 0]
-        shape = (len(open_nodes), bin_sizes.sum())
-        return best_splits(histograms(slots, cells[entries % n], amounts[:, entries], shape), bin_sizes, rules)
 
-    return grow(n_trees, rules, find_splits)
+def with_row_total(class_counts: np.ndarray) -> np.ndarray:
+    """Class counts as sums: their total, followed by themselves."""
+    return np.concatenate([class_counts.sum(axis=0, keepdims=True), class_counts])
 
 
 class TunedTree(NamedTuple):
@@ -242,24 +264,33 @@ class TunedTree(NamedTuple):
 
 
 def tune_on_counts(
-    codes: np.ndarray, counts: np.ndarray, depths: Sequence[int], min_leaves: Sequence[int], losses: np.ndarray
+    layout: Layout,
+    cells: np.ndarray,
+    counts: np.ndarray,
+    depths: Sequence[int],
+    min_leaves: Sequence[int],
+    losses: np.ndarray,
 ) -> TunedTree:
     """The Gini tree whose limits cross-validate best, the smallest limits on ties.
 
-    `counts` is shaped (classes, folds, cells), and losses[actual, predicted] is the cost of a row. A
-    shallow tree is the top of a deep one, so one tree per fold serves all depths.
+    `counts` is shaped (classes, folds, rows of `cells`), and losses[actual, predicted] is the cost of a row.
+    A shallow tree is the top of a deep one, so one tree per fold serves all depths.
     """
-    n_folds, bin_sizes = counts.shape[1], codes.max(axis=1).astype(int) + 1
+    n_classes, n_folds, n = counts.shape
     everything = counts.sum(axis=1, keepdims=True)
-    training = np.hstack([everything - counts, everything])
-    fold_rows = np.maximum(counts.sum(axis=(0, 2)), 1)
+    amounts = with_row_total(np.hstack([everything - counts, everything])).reshape(n_classes + 1, -1)
+    tree, rows = np.divmod(np.arange((n_folds + 1) * n), n)
+    fold_shares = (counts / np.maximum(counts.sum(axis=(0, 2), keepdims=True), 1)).reshape(n_classes, -1)
     grown, scored = {}, []
     for min_leaf in min_leaves:
-        trees, sums = grown[min_leaf] = grow_on_table(codes, bin_sizes, training, Rules(max(depths), min_leaf=min_leaf))
-        for depth in depths:
-            predicted = sums.argmax(axis=0)[trees.leaves(codes, slice(n_folds), depth)]
-            scored.append((((losses[:, predicted] * counts).sum(axis=(0, 2)) / fold_rows).mean(), depth, min_leaf))
+        rules = Rules(max(depths), min_leaf=min_leaf)
+        trees, sums = grown[min_leaf] = grow_on_table(layout, cells[rows], amounts, tree, n_folds + 1, rules)
+        nodes, node_losses = trees.roots[tree[:-n]], losses[:, sums[1:].argmax(axis=0)]
+        for depth in range(1, max(depths) + 1):
+            nodes = trees.step(nodes, layout, cells, rows[:-n])
+            if depth in depths:
+                scored.append((np.vdot(node_losses.take(nodes, axis=1), fold_shares).round(12), depth, min_leaf))
     _, depth, min_leaf = min(scored)
     trees, sums = grown[min_leaf]
-    tree, kept = trees.top_of(n_folds, depth)
-    return TunedTree(tree, sums[:, kept], depth, min_leaf)
+    top, kept = trees.top_of(n_folds, depth)
+    return TunedTree(top, sums[1:, kept], depth, min_leaf)

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.arrays import map_matrix
 from wellsift.distributed.neighbours import nearest_neighbours
 from wellsift.distributed.scratch import materialise
 from wellsift.functions.numbers import position_of_largest
@@ -33,8 +32,7 @@ class Voters(Predictor):
         return select(found, queries.drop("point").columns, result)
 
     def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
-        queries = df.withColumn("point", map_matrix(design.inputs, features, "array<double>"))
-        return self.vote(materialise(queries)).drop("neighbour_ids")
+        return self.vote(materialise(design.with_points(df, features))).drop("neighbour_ids")
 
 
 @dataclass(frozen=True)

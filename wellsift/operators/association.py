@@ -8,10 +8,10 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.running import totals_before
+from wellsift.distributed.lookups import ValueTable
 from wellsift.functions.numbers import equal_width_bin
-from wellsift.functions.sql import aggregate, array, melt, quote, select, small_frame, with_columns
-from wellsift.operators.summary import MOMENTS, Summary, as_doubles, summarise
+from wellsift.functions.sql import aggregate_by_feature, aggregate_values, array, quote, select, small_frame, with_columns
+from wellsift.operators.summary import MOMENTS, Summary, as_doubles, ranges
 from wellsift.roles import Roles
 
 # Cramer's V needs categories, so numbers are first cut into this many equally wide bins.
@@ -19,21 +19,24 @@ ASSOCIATION_BINS = 5
 
 MIN_SIGNIFICANCE = 0.1
 
+ROW_TOTAL = "coalesce(sum(n), 0)"
+
 
 def per_class_counts(roles: Roles) -> dict[str, str]:
     """The aggregates n, n_0, n_1, ...: all rows of a group, and those of each class."""
     return {"n": "count(*)"} | {f"n_{c}": f"count_if({quote(roles.label)} = {c})" for c in roles.classes}
 
 
-def class_counts(df: DataFrame, roles: Roles, ranges: Mapping[str, Summary] | None = None) -> DataFrame:
-    """(feature, value, n, n_0, n_1, ...) for every category value and every bin of a numeric feature."""
-    if ranges is None:
-        ranges = summarise(df, roles.numeric) if roles.numeric else {}
+def class_counts(df: DataFrame, roles: Roles, extents: Mapping[str, Summary] | None = None) -> DataFrame:
+    """(feature, value, n, n_0, n_1, ...) for every category value and every bin of a numeric feature.
+
+    Known `extents` of the numeric features save the pass that finds them.
+    """
+    extents = extents or ranges(df, roles.numeric)
     names = [str(i) for i in range(ASSOCIATION_BINS)]
-    values = {name: equal_width_bin(quote(name), ranges[name].low, ranges[name].high, names) for name in roles.numeric}
+    values = {x: equal_width_bin(quote(x), extents[x].low, extents[x].high, names) for x in roles.numeric}
     values |= {name: f"string({quote(name)})" for name in roles.categorical}
-    cells = melt(df, values, keep=[roles.label]).where("value IS NOT NULL")
-    return aggregate(cells, ["feature", "value"], per_class_counts(roles))
+    return aggregate_values(df, values, ["value"], per_class_counts(roles), using=[roles.label])
 
 
 def contingency(df: DataFrame, roles: Roles) -> DataFrame:
@@ -43,12 +46,6 @@ def contingency(df: DataFrame, roles: Roles) -> DataFrame:
     return cells.where("n > 0")
 
 
-def for_every_feature(statistics: DataFrame, features: tuple[str, ...], zero: list[str]) -> DataFrame:
-    """Give features without any value a row too: 0 in the columns `zero`, null elsewhere."""
-    names = small_frame(statistics.sparkSession, [(name,) for name in features], "feature string")
-    return names.join(statistics.hint("broadcast"), "feature", "left").fillna(0, subset=zero)
-
-
 def ranked_features(one_row_per_feature: DataFrame, statistic: str) -> DataFrame:
     """Add `rank`, from 1 for the highest statistic. Differences beyond nine decimals are ties, which go by name."""
     order = f"round({quote(statistic)}, 9) DESC NULLS LAST, feature"
@@ -57,7 +54,7 @@ def ranked_features(one_row_per_feature: DataFrame, statistic: str) -> DataFrame
 
 def cramers_v_of_counts(counts: DataFrame, roles: Roles) -> DataFrame:
     """(feature, n, n_values, cramers_v) from `class_counts`; V is null with under two values or classes."""
-    sums = {"n": "sum(n)", "n_values": "count(*)"}
+    sums = {"n": ROW_TOTAL, "n_values": "count(n)"}
     for c in roles.classes:
         sums[f"n_{c}"] = f"sum(n_{c})"
         # A decimal sum does not depend on the order of its terms, so equal tables tie exactly.
@@ -65,58 +62,64 @@ def cramers_v_of_counts(counts: DataFrame, roles: Roles) -> DataFrame:
     phi_square = " + ".join(f"coalesce(try_divide(fit_{c}, n_{c}), 0)" for c in roles.classes) + " - 1"
     n_classes = " + ".join(f"int(n_{c} > 0)" for c in roles.classes)
     freedom = f"least(n_values, {n_classes}) - 1"
-    v = f"sqrt(try_divide(if({phi_square} < 1e-15, 0, least({phi_square}, {freedom})), {freedom}))"
-    statistics = select(aggregate(counts, ["feature"], sums), ["feature", "n", "n_values"], {"cramers_v": v})
-    return for_every_feature(statistics, roles.features, ["n", "n_values"])
+    ratio = f"try_divide({phi_square}, {freedom})"
+    v = f"CASE WHEN {freedom} < 1 THEN NULL WHEN {phi_square} < 1e-15 THEN 0 ELSE sqrt(least({ratio}, 1)) END"
+    return select(aggregate_by_feature(counts, roles.features, sums), ["feature", "n", "n_values"], {"cramers_v": v})
 
 
-def cramers_v(df: DataFrame, roles: Roles, ranges: Mapping[str, Summary] | None = None) -> DataFrame:
+def cramers_v(df: DataFrame, roles: Roles, extents: Mapping[str, Summary] | None = None) -> DataFrame:
     """Uncorrected Cramer's V of every feature against the class, each over the rows that have it."""
-    return cramers_v_of_counts(class_counts(df, roles, ranges), roles)
+    return cramers_v_of_counts(class_counts(df, roles, extents), roles)
 
 
 def _within_unit(x: str) -> str:
     return f"if(abs({x}) > 1, signum({x}), {x})"
 
 
-def _pearson(df: DataFrame, roles: Roles) -> DataFrame:
-    """The correlation of each feature next to its `MOMENTS`, which the same pass gives for free."""
+def _linear_statistics(df: DataFrame, roles: Roles) -> DataFrame:
+    """The correlation of each feature that has values, next to its `MOMENTS`, which the same pass gives for free."""
     y = quote(roles.label)
     both_vary = f"min(value) < max(value) AND min({y}) < max({y})"
     r = f"try_divide(covar_pop(value, {y}), sqrt(var_pop(value)) * stddev_pop({y}))"
-    values = melt(df, as_doubles(roles.numeric), keep=[roles.label]).where("value IS NOT NULL")
-    return aggregate(values, ["feature"], {**MOMENTS, "correlation": f"if({both_vary}, {_within_unit(r)}, NULL)"})
+    statistics = {**MOMENTS, "correlation": f"if({both_vary}, {_within_unit(r)}, NULL)"}
+    return aggregate_values(df, as_doubles(roles.numeric), [], statistics, using=[roles.label])
+
+
+def _pearson(df: DataFrame, roles: Roles) -> DataFrame:
+    single = {"n": ROW_TOTAL, "correlation": "max(correlation)"}
+    return aggregate_by_feature(_linear_statistics(df, roles), roles.numeric, single)
 
 
-def _distinct_values(df: DataFrame, roles: Roles) -> DataFrame:
-    values = melt(df, as_doubles(roles.numeric), keep=[roles.label]).where("value IS NOT NULL")
-    return aggregate(values, ["feature", "value"], per_class_counts(roles))
+def _distinct_values(df: DataFrame, roles: Roles, running: Mapping[str, str]) -> DataFrame:
+    """Class counts per distinct value of each feature, with the `running` totals over all lower values."""
+    counts = aggregate_values(df, as_doubles(roles.numeric), ["value"], per_class_counts(roles), using=[roles.label])
+    return ValueTable.build(counts).with_totals_before(["value"], running).table
 
 
 def _spearman(df: DataFrame, roles: Roles) -> DataFrame:
     """Ranks are given to distinct values, not rows. Class ranks follow from the class sizes."""
-    ranked = totals_before(_distinct_values(df, roles), ["feature"], ["value"], {"below": "n"})
-    sums = {"n": "sum(n)", "x_squares": "sum(double(n) * below * (below + n)) / 4"}
+    ranked = _distinct_values(df, roles, {"below": "n"})
+    sums = {"n": ROW_TOTAL, "x_squares": "sum(double(n) * below * (below + n)) / 4"}
     for c in roles.classes:
         sums |= {f"n_{c}": f"sum(n_{c})", f"ranks_{c}": f"sum(n_{c} * (below + n / 2))"}
     centred = {c: "(" + "".join(f"n_{lower} + " for lower in range(c)) + f"n_{c} / 2 - n / 2)" for c in roles.classes}
     products = " + ".join(f"{centred[c]} * (ranks_{c} - n_{c} * (n / 2))" for c in roles.classes)
     y_squares = " + ".join(f"n_{c} * {centred[c]} * {centred[c]}" for c in roles.classes)
     rho = f"try_divide({products}, sqrt(x_squares * ({y_squares})))"
-    return with_columns(aggregate(ranked, ["feature"], sums), {"correlation": _within_unit(rho)})
+    return with_columns(aggregate_by_feature(ranked, roles.numeric, sums), {"correlation": _within_unit(rho)})
 
 
 def _kendall(df: DataFrame, roles: Roles) -> DataFrame:
     """Pairs are counted, never formed: each value meets the running class counts of the values below it."""
     below = {f"below_{c}": f"n_{c}" for c in roles.classes}
-    ranked = totals_before(_distinct_values(df, roles), ["feature"], ["value"], below)
+    ranked = _distinct_values(df, roles, below)
     pairs = list(combinations(roles.classes, 2))
     balance = " + ".join(f"double(n_{high}) * below_{low} - double(n_{low}) * below_{high}" for low, high in pairs)
-    sums = {"n": "sum(n)", "balance": f"sum({balance})", "untied": f"sum(double(n) * ({' + '.join(below)}))"}
+    sums = {"n": ROW_TOTAL, "balance": f"sum({balance})", "untied": f"sum(double(n) * ({' + '.join(below)}))"}
     sums |= {f"n_{c}": f"sum(n_{c})" for c in roles.classes}
     other_class = " + ".join(f"double(n_{low}) * n_{high}" for low, high in pairs)
     tau = f"try_divide(balance, sqrt(untied * ({other_class})))"
-    return with_columns(aggregate(ranked, ["feature"], sums), {"correlation": _within_unit(tau)})
+    return with_columns(aggregate_by_feature(ranked, roles.numeric, sums), {"correlation": _within_unit(tau)})
 
 
 CORRELATIONS = {"pearson": _pearson, "spearman": _spearman, "kendall": _kendall}
@@ -126,8 +129,7 @@ def correlation(df: DataFrame, roles: Roles, method: str = "pearson") -> DataFra
     """(feature, n, <method>) for every numeric feature against the class; null if either is constant."""
     if method not in CORRELATIONS:
         raise ValueError(f"unknown correlation {method!r}; choose from {', '.join(CORRELATIONS)}")
-    statistics = select(CORRELATIONS[method](df, roles), ["feature", "n"], {method: "correlation"})
-    return for_every_feature(statistics, roles.numeric, ["n"])
+    return select(CORRELATIONS[method](df, roles), ["feature", "n"], {method: "correlation"})
 
 
 @dataclass(frozen=True)
@@ -154,10 +156,10 @@ class Screen:
         by_cramers_v: bool = True,
         by_pearson: bool = True,
     ) -> Screen:
-        linear = _pearson(df, roles).collect()
-        ranges = dict.fromkeys(roles.numeric, Summary()) | {row.feature: Summary.from_row(row) for row in linear}
+        linear = _linear_statistics(df, roles).collect()
+        extents = dict.fromkeys(roles.numeric, Summary()) | {row.feature: Summary.from_row(row) for row in linear}
         pearson = {row.feature: row.correlation for row in linear}
-        strength = {row.feature: row.cramers_v for row in cramers_v(df, roles, ranges).collect()}
+        strength = {row.feature: row.cramers_v for row in cramers_v(df, roles, extents).collect()}
 
         def judge(v: float | None, r: float | None) -> Significance:
             applied = [value for value, used in ((v, by_cramers_v), (r, by_pearson)) if used and value is not None]

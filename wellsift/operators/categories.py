@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.lookups import ValueTable
-from wellsift.functions.sql import aggregate, literal, quote, with_columns
+from wellsift.distributed.lookups import ValueTable, learnt_column
+from wellsift.functions.sql import aggregate, literal, quote, select, with_columns
 from wellsift.functions.values import name_key, null_if_in, translated
 from wellsift.operators.profile import count_values
 
@@ -74,15 +74,14 @@ class RareGrouping:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], min_count: int, drop_constant: bool = True) -> RareGrouping:
         grouped = f"if(n >= {min_count}, value, {literal(RARE)}) AS value"
-        remaining = ValueTable.build(count_values(df, columns).selectExpr("feature", grouped).distinct())
-        dropped = tuple(name for name in columns if drop_constant and remaining.n_values.get(name) == 1)
+        remaining = ValueTable.build(count_values(df, columns).selectExpr("feature", grouped, "1 AS kept").distinct())
+        dropped = tuple(name for name in columns if drop_constant and remaining.n_values(name) == 1)
         return cls(remaining, tuple(name for name in columns if name not in dropped), dropped)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        marks = {name: f"_kept_{name}" for name in self.columns}
-        marked = self.kept_values.attach(df, {name: {mark: "true"} for name, mark in marks.items()})
-        grouped = {
-            name: f"if({quote(name)} IS NULL OR {quote(mark)}, {quote(name)}, {literal(RARE)})"
-            for name, mark in marks.items()
-        }
-        return with_columns(marked, grouped).drop(*marks.values(), *self.dropped)
+        grouped = {}
+        for name in self.columns:
+            value, kept = quote(name), quote(learnt_column(name, "kept"))
+            grouped[name] = f"if({value} IS NOT NULL AND {kept} IS NULL, {literal(RARE)}, {value})"
+        remaining = {name: grouped.get(name, quote(name)) for name in df.columns if name not in self.dropped}
+        return select(self.kept_values.attach(df, self.columns, ["kept"]), [], remaining)

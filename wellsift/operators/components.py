@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.functions.sql import number, quote, select, small_frame, with_columns
 from wellsift.operators.scaling import Scaler
-from wellsift.operators.summary import complete_rows, summarise
+from wellsift.operators.summary import complete_rows, ranges, summarise
 
 # A component that explains less than this share of the variance is rounding error.
 NEGLIGIBLE_VARIANCE = 1e-14
@@ -65,5 +65,5 @@ class PrincipalComponents:
     def biplot(self, df: DataFrame) -> DataFrame:
         """pc1 and pc2, and each divided by its range so that points and loadings fit one picture."""
         scores = self.apply(df)
-        spans = {name: s.high - s.low if s.varies else None for name, s in summarise(scores, ["pc1", "pc2"]).items()}
+        spans = {name: s.high - s.low if s.varies else None for name, s in ranges(scores, ["pc1", "pc2"]).items()}
         return with_columns(scores, {f"{name}_scaled": f"{name} / {number(span)}" for name, span in spans.items()})

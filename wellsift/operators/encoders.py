@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.lookups import ValueTable
-from wellsift.distributed.running import totals_before
-from wellsift.distributed.scratch import materialise
-from wellsift.functions.sql import aggregate, array, literal, melt, quote, select
+from wellsift.distributed.lookups import ValueTable, learnt_column
+from wellsift.functions.sql import aggregate_values, array, literal, quote, select, with_columns
 from wellsift.operators.association import per_class_counts
-from wellsift.operators.evidence import class_pairs, with_evidence
+from wellsift.operators.evidence import class_pairs, weigh_values
 from wellsift.roles import Roles
 
 ENCODERS = ("onehot", "binary", "count", "ordinal", "woe", "ordinal_target", "mean_target")
@@ -39,19 +36,16 @@ def _learn_values(df: DataFrame, roles: Roles, encoders: set[str]) -> ValueTable
     sums = per_class_counts(roles) | {"mean_target": f"avg({quote(roles.label)})"} if supervised else {"n": "count(*)"}
     if by_appearance:
         sums["first_key"] = f"min({quote(roles.key)})"
-    keep = [roles.label] * supervised + [roles.key] * by_appearance
-    values = melt(df, roles.categorical, keep).where("value IS NOT NULL")
-    table = aggregate(values, ["feature", "value"], sums)
-    if "woe" in encoders:
-        pairs = class_pairs(roles)
-        table = with_evidence(materialise(table), pairs).drop(*(f"iv_{i}" for i in range(len(pairs))))
+    using = [roles.label] * supervised + [roles.key] * by_appearance
+    counts = aggregate_values(df, roles.categorical, ["value"], sums, using)
+    values = weigh_values(counts, class_pairs(roles)) if "woe" in encoders else ValueTable.build(counts)
     if by_appearance:
-        table = totals_before(table, ["feature"], ["first_key", "value"], {"ordinal": "1"})
+        values = values.with_totals_before(["first_key", "value"], {"ordinal": "1"})
     if "ordinal_target" in encoders:
-        table = totals_before(table, ["feature"], ["mean_target", "value"], {"ordinal_target": "1"})
+        values = values.with_totals_before(["mean_target", "value"], {"ordinal_target": "1"})
     if "onehot" in encoders:
-        table = totals_before(table, ["feature"], ["value"], {"place": "1"})
-    return ValueTable.build(table)
+        values = values.with_totals_before(["value"], {"place": "1"})
+    return values
 
 
 @dataclass(frozen=True)
@@ -70,10 +64,10 @@ class OneHot:
         return cls(_learn_values(df, Roles(categorical=tuple(features)), {"onehot"}), tuple(features), pairs_as_one)
 
     def _skipped(self, feature: str) -> int:
-        return int(self.pairs_as_one and self.values.n_values.get(feature) == 2)
+        return int(self.pairs_as_one and self.values.n_values(feature) == 2)
 
     def _starts(self) -> list[int]:
-        return [0, *accumulate(self.values.n_values.get(name, 0) - self._skipped(name) for name in self.features)]
+        return [0, *accumulate(self.values.n_values(name) - self._skipped(name) for name in self.features)]
 
     @property
     def width(self) -> int:
@@ -89,30 +83,28 @@ class OneHot:
             for name in self.features
         }
 
+    def _place(self, feature: str) -> str:
+        """Expression for the place, from 0, of the row's indicator among those of the feature; null if it sets none."""
+        return f"int(nullif({quote(learnt_column(feature, 'place'))} - {self._skipped(feature)}, -1))"
+
+    def numbered(self, df: DataFrame) -> DataFrame:
+        """Replace each feature by the number, from 1, of the indicator that it sets, and by 0 if it sets none."""
+        numbers = {name: f"coalesce({self._place(name)} + 1, 0)" for name in self.features}
+        return select(with_columns(self.values.attach(df, self.features, ["place"]), numbers), df.columns, {})
+
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the sparse form: `width`, and the `positions` and `names` of the indicators that a row sets."""
-        wanted = {}
-        for name, start in zip(self.features, self._starts()):
-            skipped = self._skipped(name)
-            wanted[name] = {f"_at_{name}": f"if(place >= {skipped}, int({start} + place - {skipped}), NULL)"}
-        positions = {name: quote(f"_at_{name}") for name in self.features}
-        labels = (
-            f"if({at} IS NULL, NULL, concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
-            for name, at in positions.items()
+        positions = (f"{self._place(name)} + {start}" for name, start in zip(self.features, self._starts()))
+        names = (
+            f"if({self._place(name)} IS NULL, NULL, concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
+            for name in self.features
         )
         sparse = {
             "width": f"int({self.width})",
-            "positions": f"array_compact({array(positions.values())})",
-            "names": f"array_compact({array(labels)})",
+            "positions": f"array_compact({array(positions)})",
+            "names": f"array_compact({array(names)})",
         }
-        return select(self.values.attach(df, wanted), df.columns, sparse)
-
-
-class _Encoded(NamedTuple):
-    """An output column: the learnt column it needs, if any, and its expression once that is attached."""
-
-    learnt: str | None
-    expression: str
+        return select(self.values.attach(df, self.features, ["place"]), df.columns, sparse)
 
 
 @dataclass(frozen=True)
@@ -141,26 +133,24 @@ class CategoryEncoder:
         indicated = OneHot(values, roles.categorical).indicated_values() if "onehot" in encoders else {}
         return cls(values, roles, tuple(encoders), indicated)
 
-    def _encoded(self, feature: str, encoder: str) -> dict[str, _Encoded]:
-        def using(learnt: str, template: str = "{}") -> _Encoded:
-            return _Encoded(learnt, template.format(quote(f"_{feature}_{learnt}")))
+    def _looked_up(self, encoder: str) -> list[str]:
+        """The columns of `values` that an encoder needs."""
+        weights = [f"woe_{i}" for i in range(len(class_pairs(self.roles)))]
+        return {"woe": weights, "binary": ["ordinal"], "count": ["n"], "onehot": []}.get(encoder, [encoder])
 
+    def _encoded(self, feature: str, encoder: str) -> dict[str, str]:
+        """The columns that one encoder makes of one feature, as expressions over what `apply` attaches."""
+        learnt = [quote(learnt_column(feature, column)) for column in self._looked_up(encoder)]
         if encoder == "woe":
-            pairs = range(len(class_pairs(self.roles)))
-            names = [f"{feature}_woe_{i}" for i in pairs] if len(pairs) > 1 else [f"{feature}_woe"]
-            return {name: using(f"woe_{i}", "coalesce({}, 0)") for i, name in enumerate(names)}
+            suffixes = [f"woe_{i}" for i in range(len(learnt))] if len(learnt) > 1 else ["woe"]
+            return {f"{feature}_{suffix}": f"coalesce({weight}, 0)" for suffix, weight in zip(suffixes, learnt)}
         if encoder == "binary":
-            digits = max(self.values.n_values.get(feature, 0).bit_length(), 1)
-            return {
-                f"{feature}_{i}_binary": using("ordinal", f"int(bit_get(coalesce({{}} + 1, 0), {digits - 1 - i}))")
-                for i in range(digits)
-            }
+            code, digits = f"coalesce({learnt[0]} + 1, 0)", max(self.values.n_values(feature).bit_length(), 1)
+            return {f"{feature}_{i}_binary": f"int(bit_get({code}, {digits - 1 - i}))" for i in range(digits)}
         if encoder == "onehot":
-            return {
-                f"{feature}_{value}_onehot": _Encoded(None, f"int({quote(feature)} <=> {literal(value)})")
-                for value in self.indicated[feature]
-            }
-        return {f"{feature}_{encoder}": using("n" if encoder == "count" else encoder)}
+            values = self.indicated[feature]
+            return {f"{feature}_{value}_onehot": f"int({quote(feature)} <=> {literal(value)})" for value in values}
+        return {f"{feature}_{encoder}": learnt[0]}
 
     def columns(self, feature: str, encoder: str) -> list[str]:
         """The names of the columns that one encoder makes of one feature."""
@@ -174,11 +164,9 @@ class CategoryEncoder:
 
     def apply(self, df: DataFrame, keep_sources: bool = False) -> DataFrame:
         """Add the encodings, with one join per category, and drop the categories unless `keep_sources` is set."""
-        wanted, outputs = {}, {}
-        for feature in self.roles.categorical:
-            made = {name: column for e in self.encoders for name, column in self._encoded(feature, e).items()}
-            outputs |= {name: column.expression for name, column in made.items()}
-            if learnt := {f"_{feature}_{column.learnt}": column.learnt for column in made.values() if column.learnt}:
-                wanted[feature] = learnt
-        others = [name for name in df.columns if keep_sources or name not in self.roles.categorical]
-        return select(self.values.attach(df, wanted), others, outputs)
+        sources, outputs = self.roles.categorical, {}
+        for feature, encoder in product(sources, self.encoders):
+            outputs |= self._encoded(feature, encoder)
+        needed = sorted({column for encoder in self.encoders for column in self._looked_up(encoder)})
+        others = [name for name in df.columns if keep_sources or name not in sources]
+        return select(self.values.attach(df, sources, needed) if needed else df, others, outputs)

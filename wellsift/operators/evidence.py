@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wellsift.distributed.scratch import materialise
-from wellsift.functions.sql import aggregate, array, with_columns
-from wellsift.operators.association import class_counts, for_every_feature
+from wellsift.distributed.lookups import ValueTable
+from wellsift.functions.sql import aggregate_by_feature, array
+from wellsift.operators.association import class_counts
 from wellsift.roles import Roles
 
 
@@ -19,28 +18,26 @@ def class_pairs(roles: Roles) -> list[tuple[int, int]]:
     return list(combinations(roles.classes, 2))
 
 
-def with_evidence(counts: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """Add woe_<i> and iv_<i> for the i-th class pair to stored per-value class counts.
+def weigh_values(counts: DataFrame, pairs: Sequence[tuple[int, int]]) -> ValueTable:
+    """Store per-value class counts and add woe_<i> and iv_<i> for the i-th class pair.
 
     The weight is ln(share of the good class / share of the bad class). A value that lacks one of the two
     classes takes the feature's most extreme finite weight on that side; one that lacks both weighs 0.
     """
-    totals, weights, information = {}, {}, {}
+    odds = [f"try_divide(nullif(n_{good}, 0), n_{bad})" for good, bad in pairs]
+    totals = {f"n_{c}": f"sum(n_{c})" for pair in pairs for c in pair}
+    totals |= {f"{end}_odds_{i}": f"{end}({own})" for i, own in enumerate(odds) for end in ("min", "max")}
+    values = ValueTable.build(counts, totals)
+
+    weights, information = {}, {}
     for i, (good, bad) in enumerate(pairs):
-        odds = f"try_divide(nullif(n_{good}, 0), n_{bad})"
-        totals |= {
-            f"_good_{i}": f"sum(n_{good})",
-            f"_bad_{i}": f"sum(n_{bad})",
-            f"_least_{i}": f"min({odds})",
-            f"_most_{i}": f"max({odds})",
-        }
-        finite_odds = f"coalesce({odds}, CASE WHEN n_{good} > 0 THEN _most_{i} WHEN n_{bad} > 0 THEN _least_{i} END)"
-        weights[f"woe_{i}"] = f"coalesce(ln(try_divide({finite_odds}, try_divide(_good_{i}, _bad_{i}))), 0)"
-        gap = f"try_divide(n_{good}, _good_{i}) - try_divide(n_{bad}, _bad_{i})"
+        all_good, all_bad, lowest, highest = map(values.total, (f"n_{good}", f"n_{bad}", f"min_odds_{i}", f"max_odds_{i}"))
+        finite_odds = f"coalesce({odds[i]}, CASE WHEN n_{good} > 0 THEN {highest} WHEN n_{bad} > 0 THEN {lowest} END)"
+        weights[f"woe_{i}"] = f"coalesce(ln(try_divide({finite_odds}, try_divide({all_good}, {all_bad}))), 0)"
+        gap = f"try_divide(n_{good}, {all_good}) - try_divide(n_{bad}, {all_bad})"
+        # Adding zero turns a negative zero into a plain one.
         information[f"iv_{i}"] = f"coalesce(woe_{i} * ({gap}), 0) + 0"
-    one_row_per_feature = aggregate(counts, ["feature"], totals)
-    joined = counts.join(F.broadcast(one_row_per_feature), "feature")
-    return with_columns(with_columns(joined, weights), information).drop(*totals)
+    return values.with_columns(weights).with_columns(information)
 
 
 def evidence_table(df: DataFrame, roles: Roles) -> DataFrame:
@@ -51,12 +48,11 @@ def evidence_table(df: DataFrame, roles: Roles) -> DataFrame:
         f"woe_{i} AS woe, iv_{i} AS iv)"
         for i, (good, bad) in enumerate(pairs)
     )
-    weighted = with_evidence(materialise(class_counts(df, roles)), pairs)
-    return weighted.selectExpr("feature", "value", f"inline({entries})")
+    return weigh_values(class_counts(df, roles), pairs).table.selectExpr("feature", "value", f"inline({entries})")
 
 
 def information_value(df: DataFrame, roles: Roles, good: int = 0, bad: int = 1) -> DataFrame:
     """(feature, n_values, information_value): how well each feature separates the two classes."""
-    weighted = with_evidence(materialise(class_counts(df, roles)), [(good, bad)])
-    sums = {"n_values": "count(*)", "information_value": "sum(iv_0)"}
-    return for_every_feature(aggregate(weighted, ["feature"], sums), roles.features, list(sums))
+    weighted = weigh_values(class_counts(df, roles), [(good, bad)]).table
+    sums = {"n_values": "count(value)", "information_value": "coalesce(sum(iv_0), 0)"}
+    return aggregate_by_feature(weighted, roles.features, sums)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,7 @@ from pyspark.sql import functions as F
 from wellsift.distributed.arrays import vector
 from wellsift.distributed.lookups import Lookup
 from wellsift.distributed.neighbours import nearest_neighbours
-from wellsift.distributed.parallel import for_each
-from wellsift.distributed.scratch import materialise
-from wellsift.functions.sql import aggregate, array, literal, melt, number, quote, select, with_columns
+from wellsift.functions.sql import aggregate, aggregate_values, array, literal, number, quote, select, with_columns
 from wellsift.operators.summary import Summary, summarise
 
 
@@ -63,38 +62,35 @@ class BackoffModes:
     Groups and frequencies are taken before any fill. A row with a null key has no group at that level.
     """
 
-    levels: tuple[Lookup, ...]
+    modes: Lookup
+    levels: tuple[tuple[str, ...], ...]
     columns: tuple[str, ...]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> BackoffModes:
-        """Only the finest levels read the rows; a level whose keys are part of a finer one's adds up its counts."""
-        finest = [tuple(keys) for keys in levels if not any(set(keys) < set(other) for other in levels)]
-
-        def count(keys: Sequence[str]) -> DataFrame:
-            values = melt(df, columns, keep=keys).where("value IS NOT NULL")
-            return materialise(aggregate(values, [*keys, "feature", "value"], {"n": "count(*)"}))
-
-        counts = dict(zip(finest, for_each(df.sparkSession, count, finest)))
-
-        def modes(level: int) -> Lookup:
-            keys = levels[level]
-            finer = next(table for own, table in counts.items() if set(keys) <= set(own))
-            totals = aggregate(finer, [*keys, "feature", "value"], {"n": "sum(n)"})
-            tops = aggregate(totals, [*keys, "feature"], {"mode": "min(struct(-n, value)).value"})
-            by_column = {f"_modes_{level}": "map_from_entries(collect_list(struct(feature, mode)))"}
-            return Lookup.build(aggregate(tops, keys, by_column), keys)
-
-        return cls(tuple(for_each(df.sparkSession, modes, range(len(levels)))), tuple(columns))
+        """The rows are counted once, by the keys of all levels together, and every level adds up those counts."""
+        keys = list(dict.fromkeys(chain(*levels)))
+        counts = aggregate_values(df, columns, [*keys, "value"], {"n": "count(*)"})
+        by_level = counts.groupingSets([[*own, "feature", "value"] for own in levels], "feature", "value", *keys)
+        totals = by_level.agg(F.grouping_id().alias("_unused_keys"), F.sum("n").alias("n"))
+        tops = aggregate(totals, ["_unused_keys", *keys, "feature"], {"mode": "min(struct(-n, value)).value"})
+        by_column = {"modes": "map_from_entries(collect_list(struct(feature, mode)))"}
+        modes = Lookup.build(aggregate(tops, ["_unused_keys", *keys], by_column), keys)
+        return cls(modes, tuple(map(tuple, levels)), tuple(columns))
+
+    def _level(self, keys: Sequence[str], name: str) -> Lookup:
+        unused = sum(1 << bit for bit, key in enumerate(reversed(self.modes.keys)) if key not in keys)
+        own = select(self.modes.table.where(f"_unused_keys = {unused}"), keys, {name: "modes"})
+        return replace(self.modes, table=own, keys=keys)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        joined = df
-        for level in self.levels:
-            joined = level.attach(joined)
-        filled = {}
-        for name in self.columns:
-            modes = ", ".join(f"_modes_{level}[{literal(name)}]" for level in range(len(self.levels)))
-            filled[name] = f"coalesce({quote(name)}, {modes})"
+        joined, names = df, [f"_modes_{level}" for level in range(len(self.levels))]
+        for keys, name in zip(self.levels, names):
+            joined = self._level(keys, name).attach(joined)
+        filled = {
+            column: f"coalesce({quote(column)}, {', '.join(f'{name}[{literal(column)}]' for name in names)})"
+            for column in self.columns
+        }
         return select(with_columns(joined, filled), df.columns, {})
 
 
@@ -141,8 +137,7 @@ class NearestFill:
         queries = select(df, keys, {"point": point, "wanted": f"explode({gaps})"}).where("wanted IS NOT NULL")
 
         scales = [s.scale for s in self.summaries.values()]
-        donors = self.donors.selectExpr("*", "point AS payload")
-        found = nearest_neighbours(queries, donors, scales, self.k, *self.allowed_error)
+        found = nearest_neighbours(queries, self.donors, scales, self.k, *self.allowed_error)
         given = " + ".join(f"coalesce(get(neighbours, {i}).payload[wanted], 0)" for i in range(self.k))
         means = array(number(s.mean) for s in self.summaries.values())
         return select(

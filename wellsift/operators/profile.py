@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
+from wellsift.distributed.lookups import ValueTable
 from wellsift.distributed.order_statistics import quantiles
 from wellsift.distributed.parallel import together
-from wellsift.distributed.running import totals_before
-from wellsift.distributed.scratch import materialise
 from wellsift.functions.numbers import finite
-from wellsift.functions.sql import aggregate, array, literal, melt, quote, select, small_frame, with_columns
+from wellsift.functions.sql import aggregate, aggregate_values, array, literal, melt, quote, select, small_frame, with_columns
 from wellsift.operators.summary import summarise
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -34,7 +33,7 @@ def _without_infinities(df: DataFrame) -> DataFrame:
 
 def count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, value, n) for every non-null value of the columns."""
-    return aggregate(melt(df, columns).where("value IS NOT NULL"), ["feature", "value"], {"n": "count(*)"})
+    return aggregate_values(df, columns, ["value"], {"n": "count(*)"})
 
 
 def _tally(df: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
@@ -96,12 +95,9 @@ def sketch_overview(df: DataFrame) -> DataFrame:
 
 def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of every column with its count, share and rank, most frequent first."""
-    counts = materialise(count_values(df, columns))
-    ranked = totals_before(counts, ["feature"], [F.desc("n"), "value"], {"ahead": "1"})
-    one_row_per_column = aggregate(counts, ["feature"], {"total": "sum(n)"})
-    return ranked.join(F.broadcast(one_row_per_column), "feature").selectExpr(
-        "feature", "value", "n", "n / total AS share", "ahead + 1 AS rank"
-    )
+    counts = ValueTable.build(count_values(df, columns), {"n": "sum(n)"})
+    ranked = counts.with_totals_before([F.desc("n"), "value"], {"ahead": "1"}).table
+    return select(ranked, ["feature", "value", "n"], {"share": f"n / {counts.total('n')}", "rank": "ahead + 1"})
 
 
 def class_shares(df: DataFrame, label: str = "class") -> DataFrame:

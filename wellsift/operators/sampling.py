@@ -66,6 +66,8 @@ def with_split(df: DataFrame, roles: Roles, seed: int, test_share: float = 0.2)
     """Add `split`: 'test' for `test_share` of each class, to the nearest row, and 'train' for the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")
+    if test_share == 0:
+        return with_columns(df, {"split": "'train'"})
 
     def part_sizes(sizes: list[int]) -> list[list[int]]:
         held_out = [math.floor(n * test_share + 0.5) for n in sizes]

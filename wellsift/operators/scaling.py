@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wellsift.functions.numbers import equal_width_bin
 from wellsift.functions.sql import number, quote, with_columns
-from wellsift.operators.summary import Summary, summarise
+from wellsift.operators.summary import Summary, ranges
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,8 @@ class Scaler:
 
 def equal_width_bins(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFrame:
     """Add `<column>_bin`, the number of the column's equally wide, right-closed bin."""
-    ranges = summarise(df, columns)
-    return with_columns(
-        df, {f"{name}_bin": equal_width_bin(quote(name), s.low, s.high, range(bins)) for name, s in ranges.items()}
-    )
+    spans = ranges(df, columns).items()
+    return with_columns(df, {f"{x}_bin": equal_width_bin(quote(x), s.low, s.high, range(bins)) for x, s in spans})
 
 
 def interactions(df: DataFrame, columns: Sequence[str]) -> DataFrame:

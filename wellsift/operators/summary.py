@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
-from wellsift.functions.sql import aggregate, melt, quote
+from wellsift.functions.sql import aggregate_values, array, quote
 from wellsift.roles import Roles
 
 MOMENTS = {
@@ -58,10 +58,17 @@ def as_doubles(columns: Sequence[str]) -> dict[str, str]:
 
 def summarise(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
     """The summary of each column, in the order given."""
-    rows = aggregate(melt(df, as_doubles(columns)), ["feature"], MOMENTS).collect()
+    rows = aggregate_values(df, as_doubles(columns), [], MOMENTS).collect()
     return dict.fromkeys(columns, Summary()) | {row.feature: Summary.from_row(row) for row in rows}
 
 
+def ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, Summary]:
+    """Only the count, minimum and maximum of each column, which costs little more than reading it."""
+    ends = (f"struct(count({x}) AS n, min({x}) AS low, max({x}) AS high)" for x in as_doubles(columns).values())
+    found = df.selectExpr(array(ends)).first()[0] if columns else ()
+    return {name: Summary(*row) for name, row in zip(columns, found)}
+
+
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that have all of `columns`."""
     return df.where(" AND ".join(f"{quote(name)} IS NOT NULL" for name in columns))

@@ -8,18 +8,18 @@ of scans does not grow with the number of combinations.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.arrays import map_matrix
+from wellsift.distributed.arrays import with_computed
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import together
 from wellsift.functions.numbers import equal_width_edges
 from wellsift.functions.sql import quote, select, small_frame
-from wellsift.learning.bins import Bins, fit_bins
+from wellsift.learning.bins import Bins, Layout, fit_bins
 from wellsift.learning.design import Design
 from wellsift.learning.trees import LEAF, Trees, tune_on_counts
 from wellsift.operators.association import ASSOCIATION_BINS, cramers_v
@@ -91,8 +91,8 @@ class CombinationTree:
 def _fit_trees(
     blocks: Blocks, design: Design, bins: Bins, inputs: Sequence[tuple[int, ...]], n_classes: int, depths: Sequence[int]
 ) -> dict[int, tuple]:
-    """Per combination: its tree's arrays, class counts and depth, and the V of each output."""
-    bin_sizes, slots = bins.sizes, n_classes * FOLDS
+    """Per combination: its tree, class counts and depth, and the V of each output."""
+    bin_sizes, slots = bins.layout.sizes, n_classes * FOLDS
 
     def count_tables(block: Block):
         codes, slot = bins.codes(design.inputs(block.x)), block.y * FOLDS + block.folds[:, 0]
@@ -103,14 +103,15 @@ def _fit_trees(
 
     def fit_tree(number: int, table: tuple) -> tuple:
         places, amounts = table
-        cells, cell_of = np.unique(places // slots, return_inverse=True)
-        counts = np.zeros((slots, len(cells)))
+        occupied, cell_of = np.unique(places // slots, return_inverse=True)
+        counts = np.zeros((slots, len(occupied)))
         counts[places % slots, cell_of] = amounts
-        codes = np.array(np.unravel_index(cells, bin_sizes[list(inputs[number])]), dtype=np.uint8)
-        tuned = tune_on_counts(codes, counts.reshape(n_classes, FOLDS, -1), depths, [1], 1 - np.eye(n_classes))
+        layout = Layout(bin_sizes[list(inputs[number])])
+        cells = layout.cells(np.array(np.unravel_index(occupied, layout.sizes)))
+        tuned = tune_on_counts(layout, cells, counts.reshape(n_classes, FOLDS, -1), depths, [1], 1 - np.eye(n_classes))
         leaves = tuned.counts[:, tuned.tree.left == LEAF]
         strengths = tuple(_cramers_v(values, leaves) for values in _node_outputs(leaves))
-        return astuple(tuned.tree), tuned.counts, tuned.depth, strengths
+        return tuned.tree, tuned.counts, tuned.depth, strengths
 
     return blocks.aggregate(count_tables, _add_counts, fit_tree)
 
@@ -163,12 +164,9 @@ class TreeFeatures:
         )
         trees: dict[tuple[int, ...], CombinationTree] = {}
         for number, own in enumerate(inputs):
-            arrays, counts, depth, output_v = fitted[number]
             alone = max(strengths[features[place]] or 0.0 for place in own)
             paired = max(trees[pair].strengths[0] or 0.0 for pair in combinations(own, 2)) if len(own) > 2 else 0.0
-            trees[own] = CombinationTree(
-                f"treefeat_{number}", own, Trees(*arrays), counts, depth, output_v, alone, paired, min_increase
-            )
+            trees[own] = CombinationTree(f"treefeat_{number}", own, *fitted[number], alone, paired, min_increase)
         return cls(features, design, bins, tuple(trees.values()))
 
     def useful(self) -> TreeFeatures:
@@ -187,14 +185,15 @@ class TreeFeatures:
     def _outputs(self, x: np.ndarray) -> np.ndarray:
         codes, made = self.bins.codes(self.design.inputs(x)), []
         for own in self.trees:
-            leaves = own.tree.leaves(codes[list(own.inputs)])[0]
+            layout = Layout(self.bins.layout.sizes[list(own.inputs)])
+            leaves = own.tree.leaves(0, layout, layout.cells(codes[list(own.inputs)]))
             made.append(_node_outputs(own.counts)[list(own.kept)].take(leaves, axis=1))
         return np.vstack(made).T
 
     def apply(self, df: DataFrame) -> DataFrame:
         if not self.names:
             return df
-        made = df.withColumn("_made", map_matrix(self.useful()._outputs, self.features, "array<double>"))
+        made = with_computed(df, "_made", "array<double>", self.useful()._outputs, self.features)
         return select(made, df.columns, {name: f"_made[{place}]" for place, name in enumerate(self.names)})
 
     def report(self, spark: SparkSession) -> DataFrame:

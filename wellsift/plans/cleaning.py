@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.parallel import together
-from wellsift.distributed.scratch import materialise
+from wellsift.distributed.parallel import for_each, together
+from wellsift.distributed.scratch import materialise, materialise_columns
 from wellsift.functions.sql import aggregate, literal, melt, quote, select, with_columns
 from wellsift.operators.categories import RareGrouping, TwoValuedFlags, recode, shorten_names
 from wellsift.operators.discretise import TreeBins
@@ -24,7 +24,7 @@ from wellsift.operators.transforms import BestForms
 from wellsift.plans.settings import Settings
 from wellsift.roles import Roles
 from wellsift.sources.stages import Edition, Stage
-from wellsift.sources.tables import Tables, stack_datasets
+from wellsift.sources.tables import ROW_KEY, Datasets, Tables
 from wellsift.waterpoints import (
     CATEGORIES,
     COORDINATES,
@@ -41,6 +41,7 @@ from wellsift.waterpoints import (
 
 CLEANED = "cleaned"
 NUMERIC_FEATURES = (*MEASURES, "date_recorded", *FLAGS)
+RAW_FEATURES = (*NUMERIC_FEATURES, *CATEGORIES)
 
 # A donor of the general fill may be a fifth farther than the true one, plus 0.015 standard deviations.
 SIMILARITY_ERROR = (0.2, 0.015)
@@ -87,14 +88,19 @@ class FieldRepair:
         )
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """The repaired rows without their categories."""
         coded = self.flags.expressions()
         flags = {name: f"double({coded.get(name, 'NULL')})" for name in FLAGS}
-        return self.region_means.apply(self.age_limits.apply(with_columns(df, {"date_recorded": record_age(), **flags})))
+        aged = self.age_limits.apply(with_columns(df, {"date_recorded": record_age(), **flags}))
+        return self.region_means.apply(aged).drop(*CATEGORIES)
 
 
 @dataclass(frozen=True)
 class NumericCleaner:
-    """Repairs the numeric fields, fills heights and then everything from similar rows, bends and bins them."""
+    """Repairs the numeric fields, fills heights and then everything from similar rows, and gives each its best form.
+
+    `bins` is fitted on the results, and left to the caller to apply as numbers or as categories.
+    """
 
     repair: FieldRepair
     heights: NearestFill
@@ -103,25 +109,30 @@ class NumericCleaner:
     bins: TreeBins
 
     @classmethod
-    def fit(cls, labelled: DataFrame, seed: int) -> tuple[NumericCleaner, DataFrame]:
-        """The cleaner and the cleaned training rows; each step learns from the result of the one before."""
-        repair = FieldRepair.fit(labelled)
-        repaired = materialise(repair.apply(labelled))
-        heights = NearestFill.fit(repaired, POSITION, required=COORDINATES)
-        with_heights = materialise(heights.apply(repaired))
-        similar_rows = NearestFill.fit(with_heights, NUMERIC_FEATURES, allowed_error=SIMILARITY_ERROR)
-        filled = materialise(similar_rows.apply(with_heights))
-        forms = BestForms.fit(filled, Roles(NUMERIC_FEATURES))
-        bent = forms.apply(filled)
-        bins = TreeBins.fit(bent, Roles(forms.names), seed)
-        return cls(repair, heights, similar_rows, forms, bins), bins.apply(bent)
-
-    def apply(self, df: DataFrame, own_statistics: bool) -> DataFrame:
-        """Donors, the choice of forms and bins are always training's; see `Settings.own_statistics` for the rest."""
-        repaired = materialise((FieldRepair.fit(df) if own_statistics else self.repair).apply(df))
-        filled = materialise(self.similar_rows.apply(materialise(self.heights.apply(repaired))))
-        forms = self.forms.refitted(filled) if own_statistics else self.forms
-        return self.bins.apply(forms.apply(filled))
+    def fit(cls, raw: Datasets, settings: Settings) -> tuple[NumericCleaner, Datasets]:
+        """The cleaner and the cleaned rows. Each step learns from the training rows as the one before left them."""
+        sources = raw if settings.own_statistics else [raw.train]
+        repairs = for_each(raw.train.sparkSession, FieldRepair.fit, sources)
+        # Both datasets are filled together, so the donors are searched only once.
+        rows = materialise(Datasets(repairs[0].apply(raw.train), repairs[-1].apply(raw.scoring)).stacked())
+        heights = NearestFill.fit(Datasets.unstack(rows).train, POSITION, required=COORDINATES)
+        rows = materialise(heights.apply(rows, ROW_KEY))
+        similar_rows = NearestFill.fit(Datasets.unstack(rows).train, NUMERIC_FEATURES, allowed_error=SIMILARITY_ERROR)
+        filled = Datasets.unstack(materialise(similar_rows.apply(rows, ROW_KEY)))
+
+        forms = BestForms.fit(filled.train, Roles(NUMERIC_FEATURES))
+        bins, scoring_forms = together(
+            rows.sparkSession,
+            lambda: TreeBins.fit(forms.apply(filled.train), Roles(forms.names), settings.seed),
+            lambda: forms.refitted(filled.scoring) if settings.own_statistics else forms,
+        )
+        bent = Datasets(forms.apply(filled.train), scoring_forms.apply(filled.scoring))
+        return cls(repairs[0], heights, similar_rows, forms, bins), bent
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Clean further records with training's statistics throughout."""
+        with_heights = materialise(self.heights.apply(materialise(self.repair.apply(df))))
+        return self.forms.apply(self.similar_rows.apply(with_heights))
 
 
 @dataclass(frozen=True)
@@ -132,21 +143,28 @@ class CategoryCleaner:
     usual_name: str | None
     modes: BackoffModes
 
+    @staticmethod
+    def _tidied(df: DataFrame) -> DataFrame:
+        return shorten_free_text(merge_synonyms(select(df, ["id", *CATEGORIES], {})))
+
     @classmethod
-    def fit(cls, training: DataFrame, min_occurrences: int) -> tuple[CategoryCleaner, DataFrame]:
-        """The cleaner and the cleaned training rows."""
-        tidy = materialise(shorten_free_text(merge_synonyms(training)))
-        rare = RareGrouping.fit(tidy, CATEGORIES, min_occurrences)
-        grouped = materialise(with_all_categories(rare.apply(tidy)))
-        usual_name = most_frequent(grouped, "wpt_name")
-        named = fill_names(grouped, usual_name)
-        modes = BackoffModes.fit(named, rare.columns, SIMILARITY_LEVELS)
-        return cls(rare, usual_name, modes), modes.apply(named).drop(*rare.dropped)
-
-    def apply(self, df: DataFrame, own_statistics: bool) -> DataFrame:
-        grouped = materialise(with_all_categories(self.rare.apply(shorten_free_text(merge_synonyms(df)))))
-        usual_name = most_frequent(grouped, "wpt_name") if own_statistics else self.usual_name
-        return self.modes.apply(fill_names(grouped, usual_name)).drop(*self.rare.dropped)
+    def fit(cls, raw: Datasets, settings: Settings) -> tuple[CategoryCleaner, Datasets]:
+        """The cleaner, and the id and cleaned categories of every row."""
+        tidy = raw.each(cls._tidied)
+        rare = RareGrouping.fit(tidy.train, CATEGORIES, settings.min_occurrences)
+        grouped = Datasets.unstack(materialise_columns(with_all_categories(rare.apply(tidy.stacked()))))
+        sources = grouped if settings.own_statistics else [grouped.train]
+        usual_names = for_each(raw.train.sparkSession, lambda rows: most_frequent(rows, "wpt_name"), sources)
+        named = Datasets(fill_names(grouped.train, usual_names[0]), fill_names(grouped.scoring, usual_names[-1]))
+        cleaner = cls(rare, usual_names[0], BackoffModes.fit(named.train, rare.columns, SIMILARITY_LEVELS))
+        return cleaner, named.each(cleaner._filled)
+
+    def _filled(self, named: DataFrame) -> DataFrame:
+        return self.modes.apply(named).drop(*self.rare.dropped)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Clean further records with training's statistics throughout."""
+        return self._filled(fill_names(with_all_categories(self.rare.apply(self._tidied(df))), self.usual_name))
 
 
 @dataclass(frozen=True)
@@ -155,42 +173,34 @@ class Cleaner:
 
     numeric: NumericCleaner
     categories: CategoryCleaner
-    rare_bins: RareGrouping
-
-    @staticmethod
-    def _halves(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return df.drop(*(name for name in CATEGORIES if name != "region")), select(df, ["id", *CATEGORIES], {})
-
-    @staticmethod
-    def _bins_as_text(numbers: DataFrame, bins: TreeBins) -> DataFrame:
-        return with_columns(numbers.drop("region"), {name: f"string({quote(name)})" for name in bins.names})
+    min_occurrences: int
 
     @classmethod
-    def fit(cls, labelled: DataFrame, settings: Settings) -> tuple[Cleaner, DataFrame]:
-        """The cleaner and the cleaned training rows."""
-        numeric_half, category_half = cls._halves(labelled)
+    def fit(cls, raw: Datasets, settings: Settings) -> tuple[Cleaner, Datasets]:
+        """The cleaner and the cleaned rows."""
         (numeric, numbers), (categories, texts) = together(
-            labelled.sparkSession,
-            lambda: NumericCleaner.fit(numeric_half, settings.seed),
-            lambda: CategoryCleaner.fit(category_half, settings.min_occurrences),
+            raw.train.sparkSession,
+            lambda: NumericCleaner.fit(raw, settings),
+            lambda: CategoryCleaner.fit(raw, settings),
         )
-        numbers = cls._bins_as_text(numbers, numeric.bins)
-        rare_bins = RareGrouping.fit(numbers, numeric.bins.names, settings.min_occurrences)
-        return cls(numeric, categories, rare_bins), rare_bins.apply(numbers).join(texts, "id")
-
-    def apply(self, df: DataFrame, own_statistics: bool) -> DataFrame:
-        numeric_half, category_half = self._halves(df)
-        numbers, texts = together(
-            df.sparkSession,
-            lambda: self.numeric.apply(numeric_half, own_statistics),
-            lambda: self.categories.apply(category_half, own_statistics),
-        )
-        return self.rare_bins.apply(self._bins_as_text(numbers, self.numeric.bins)).join(texts, "id")
+        cleaner = cls(numeric, categories, settings.min_occurrences)
+        return cleaner, Datasets(*map(cleaner._joined, numbers, texts))
+
+    @property
+    def _bins(self) -> dict[str, str]:
+        return self.numeric.bins.as_categories(self.min_occurrences)
+
+    def _joined(self, numbers: DataFrame, texts: DataFrame) -> DataFrame:
+        return with_columns(numbers.join(texts, "id"), self._bins)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Clean further records with training's statistics throughout."""
+        return self._joined(self.numeric.apply(df), self.categories.apply(df))
 
     @property
     def roles(self) -> Roles:
         """The features of cleaned rows."""
-        return Roles(self.numeric.forms.names, (*self.categories.rare.columns, *self.rare_bins.columns))
+        return Roles(self.numeric.forms.names, (*self.categories.rare.columns, *self._bins))
 
 
 def stored_roles(details: dict) -> Roles:
@@ -204,10 +214,10 @@ def clean(tables: Tables, output_dir: str, settings: Settings) -> Edition:
 
     The constant column recorded_by and the twin columns are never read.
     """
-    cleaner, train = Cleaner.fit(tables.labelled(*NUMERIC_FEATURES, *CATEGORIES, spread=True), settings)
-    scoring = cleaner.apply(tables.scoring(*NUMERIC_FEATURES, *CATEGORIES), settings.own_statistics)
-    stage = Stage(tables.spark, output_dir, CLEANED)
-    return stage.publish({"train": train, "scoring": scoring}, cleaner, {"roles": asdict(cleaner.roles)})
+    raw = Datasets(tables.labelled(*RAW_FEATURES, spread=True), tables.scoring(*RAW_FEATURES))
+    cleaner, cleaned = Cleaner.fit(raw._replace(train=materialise_columns(raw.train)), settings)
+    details = {"roles": asdict(cleaner.roles)}
+    return Stage(tables.spark, output_dir, CLEANED).publish(cleaned._asdict(), cleaner, details)
 
 
 def remaining_nulls(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -223,4 +233,4 @@ def remaining_nulls(spark: SparkSession, output_dir: str) -> DataFrame:
         }
         return melt(aggregate(cleaned.table(dataset), [], counts), roles.features).selectExpr("feature", "value.*")
 
-    return stack_datasets(count_nulls("train"), count_nulls("scoring"))
+    return Datasets(count_nulls("train"), count_nulls("scoring")).stacked()

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wellsift.distributed.parallel import for_each
-from wellsift.sources.files import Folder
+from wellsift.distributed.files import Folder
 
 TRUSTED_MODULES = ("wellsift.", "pyspark.ml.")
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wellsift.distributed.parallel import together
 from wellsift.distributed.scratch import output_folder
-from wellsift.sources.files import Folder
+from wellsift.distributed.files import Folder
 from wellsift.sources.fitted import load_fitted, save_fitted
 
 MANIFEST = "manifest.json"

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.parallel import for_each, spread_out
-from wellsift.sources.files import Folder
+from wellsift.distributed.files import Folder
+from wellsift.distributed.parallel import cores, for_each
 from wellsift.waterpoints import class_code, known_values
 
 # The columns of a water point record, in the order in which files deliver them.
@@ -67,18 +68,32 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+SMALL_FILE_BYTES = 256 << 20
+
 # What identifies a row once training and scoring rows are stacked.
 ROW_KEY = ("dataset", "id")
 
 
-def stack_datasets(train: DataFrame, scoring: DataFrame) -> DataFrame:
-    """Training and scoring rows in one frame, told apart by a leading `dataset` column."""
-    return train.selectExpr("'train' AS dataset", "*").unionByName(scoring.selectExpr("'scoring' AS dataset", "*"))
+class Datasets(NamedTuple):
+    """The training rows and the scoring rows."""
+
+    train: DataFrame
+    scoring: DataFrame
 
+    @classmethod
+    def unstack(cls, stacked: DataFrame) -> Datasets:
+        """The inverse of `stacked`. Scoring rows have no class."""
+        train, scoring = (stacked.where(f"dataset = '{name}'").drop("dataset") for name in cls._fields)
+        return cls(train, scoring.drop("class"))
 
-def training_part(stacked: DataFrame) -> DataFrame:
-    """The training rows of `stack_datasets`; Spark does not read the scoring table for them."""
-    return stacked.where("dataset = 'train'")
+    def stacked(self) -> DataFrame:
+        """Both in one frame, told apart by a leading `dataset` column."""
+        train, scoring = (rows.selectExpr(f"'{name}' AS dataset", "*") for name, rows in self._asdict().items())
+        return train.unionByName(scoring, allowMissingColumns=True)
+
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> Datasets:
+        """Run a step on each by itself, at the same time."""
+        return Datasets(*for_each(self.train.sparkSession, step, self))
 
 
 @dataclass(frozen=True)
@@ -110,9 +125,14 @@ class Tables:
         coded = self.read("waterpoint_labels").selectExpr("id", f"{class_code('status_group')} AS class")
         return coded.where("class IS NOT NULL")
 
+    def read_spread(self, name: str) -> DataFrame:
+        """A table dealt out over all cores if it is one small file, which Spark would give to a single task."""
+        table, folder, file_name = self.read(name), Folder(self.spark, self.data_dir), f"{name}.parquet"
+        small = folder.has_file(file_name) and folder.size_of(file_name) < SMALL_FILE_BYTES
+        return table.repartition(cores(table), table.columns[0]) if small else table
+
     def _records(self, name: str, columns: Sequence[str], spread: bool) -> DataFrame:
-        scan = self.read(name).selectExpr("id", *columns)
-        return known_values(spread_out(scan) if spread else scan)
+        return known_values(self.read_spread(name) if spread else self.read(name), ["id", *columns])
 
     def training(self, *columns: str, spread: bool = False) -> DataFrame:
         return self._records("waterpoints", columns, spread)
@@ -125,8 +145,8 @@ class Tables:
         return self.training(*columns, spread=spread).join(self.classes(), "id")
 
     def both(self, *columns: str) -> DataFrame:
-        return stack_datasets(self.training(*columns), self.scoring(*columns))
+        return Datasets(self.training(*columns), self.scoring(*columns)).stacked()
 
-    def each(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run `step` on the raw training table and on the raw scoring table, each by itself, and stack the results."""
-        return stack_datasets(*for_each(self.spark, step, map(self.read, ("waterpoints", "scoring_points"))))
+    def raw(self) -> Datasets:
+        """The training and scoring tables as they are stored."""
+        return Datasets(self.read("waterpoints"), self.read("scoring_points"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from wellsift.distributed.parallel import together
-from wellsift.functions.sql import select
+from wellsift.functions.sql import with_columns
 from wellsift.operators.categories import RareGrouping
 from wellsift.operators.encoders import CategoryEncoder
 from wellsift.operators.impute import GroupMeans
@@ -48,8 +48,9 @@ class UploadEncoder:
         return cls(region_means, rare_wards, CategoryEncoder.fit(grouped, Roles(categorical=("ward",)), ["mean_target"]))
 
     def apply(self, uploads: DataFrame) -> DataFrame:
-        rows = select(known_values(uploads), ["upload_id", "id", "region", "ward", *COORDINATES], {"age_days": record_age()})
-        encoded = self.ward_means.apply(self.rare_wards.apply(self.region_means.apply(rows)), keep_sources=True)
+        rows = known_values(uploads, ["upload_id", "id", "date_recorded", "region", "ward", *COORDINATES])
+        located = self.region_means.apply(with_columns(rows, {"age_days": record_age()}))
+        encoded = self.ward_means.apply(self.rare_wards.apply(located), keep_sources=True)
         return encoded.select(*FIELDS)
 
 

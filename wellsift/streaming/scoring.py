@@ -54,5 +54,5 @@ def score_uploads(uploads: DataFrame, tables: Tables, output_dir: str, model: st
     def score_batch(batch: DataFrame, _batch_id: int) -> None:
         predictions.upsert(newest(scorer.apply(batch), ["id"], RECENCY))
 
-    records = known_values(uploads.select("id", *RECENCY, *CORE_FEATURES.features))
+    records = known_values(uploads, ["id", *RECENCY, *CORE_FEATURES.features])
     return records.writeStream.foreachBatch(score_batch).option("checkpointLocation", f"{output_dir}/checkpoints/{PREDICTIONS}")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from wellsift.functions.numbers import finite
-from wellsift.functions.sql import quote, with_columns
+from wellsift.functions.sql import quote, select, with_columns
 from wellsift.functions.values import days_until, null_if_in, translated
 from wellsift.roles import Roles
 
@@ -113,9 +114,8 @@ def raw_measures(df: DataFrame) -> DataFrame:
     return with_columns(df, {name: finite(quote(name)) for name in MEASURES if name in df.columns})
 
 
-def known_values(df: DataFrame) -> DataFrame:
-    """The measures present in `df` as doubles without placeholders, and its categories as text."""
+def known_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The named columns, with measures as doubles that are null unless really measured, and categories as text."""
     measures = {name: null_if_in(finite(quote(name)), NOT_MEASURED.get(name, ())) for name in MEASURES}
-    categories = {name: f"string({quote(name)})" for name in CATEGORIES}
-    present = set(df.columns)
-    return with_columns(df, {name: sql for name, sql in (measures | categories).items() if name in present})
+    converted = measures | {name: f"string({quote(name)})" for name in CATEGORIES}
+    return select(df, [], {name: converted.get(name, quote(name)) for name in columns})
