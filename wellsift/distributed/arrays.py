@@ -1,8 +1,9 @@
-"""Between Arrow batches and NumPy matrices inside tasks."""
+"""Between feature columns, array columns, and the NumPy matrices that tasks work on."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.shipping import ship_package
-from wellsift.functions.sql import array, quote
+from wellsift.functions.sql import array, quote, with_columns
+from wellsift.roles import Roles
 
 
 def vector(columns: Sequence[str]) -> str:
@@ -20,7 +22,21 @@ def vector(columns: Sequence[str]) -> str:
     return f"cast({array(doubles)} AS array<double>)"
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def feature_vector(roles: Roles) -> str:
+    """Expression for all numeric features as one array of doubles."""
+    return quote(roles.vector) if roles.vector else vector(roles.numeric)
+
+
+def as_columns(df: DataFrame, roles: Roles, features: Collection[str] | None = None) -> tuple[DataFrame, Roles]:
+    """The rows with a column of its own for each of `features` (by default all), and the roles reduced to these."""
+    reduced = replace(roles, vector=None).keeping(roles.features if features is None else features)
+    if roles.vector:
+        elements = {name: f"{quote(roles.vector)}[{roles.numeric.index(name)}]" for name in reduced.numeric}
+        df = with_columns(df, elements).drop(roles.vector)
+    return df, reduced
+
+
+def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     """Equally long lists as the rows of a matrix; null elements become NaN."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
@@ -31,17 +47,19 @@ def to_lists(elements: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
 
 
 def with_computed(
-    df: DataFrame, name: str, kind: str, function: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]
+    df: DataFrame, name: str, kind: str, function: Callable[[np.ndarray], np.ndarray], source: str
 ) -> DataFrame:
-    """Add a column by applying `function` to batches of `columns` as a matrix; it gives a value or vector per row."""
-    width = len(columns)
+    """Add a column by applying `function` to batches of the array expression `source`, shaped (elements, rows).
+
+    The function returns a value per row, or arrays in the same form.
+    """
 
     def on_batch(rows):
-        result = function(to_matrix(rows, width))
-        return pa.array(result) if result.ndim == 1 else to_lists(result.ravel(), np.full(len(rows), result.shape[1]))
+        result = function(to_matrix(rows).T)
+        return pa.array(result) if result.ndim == 1 else to_lists(result.T.ravel(), np.full(len(rows), len(result)))
 
     ship_package(df.sparkSession)
-    return df.withColumn(name, F.arrow_udf(on_batch, kind)(F.expr(vector(columns))))
+    return df.withColumn(name, F.arrow_udf(on_batch, kind)(F.expr(source)))
 
 
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellsift.distributed.arrays import to_matrix, vector
+from wellsift.distributed.arrays import feature_vector, to_matrix
 from wellsift.distributed.parallel import cores, shuffle_partitions
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.shipping import ship_package
 from wellsift.functions.sql import array, quote
+from wellsift.roles import Roles
 
 SHARD_BYTES = 128 << 20
 MIN_SHARDS = 8
@@ -33,12 +34,12 @@ BLOCK_ROWS = 65_536
 # No task, and no collecting process, receives more partial results per key than this.
 FAN_IN = 16
 
-PACKED = "shard bigint, part bigint, n bigint, x binary, tags binary"
-PARTIALS = "key bigint, origin bigint, payload binary"
+# Blocks and partial results alike travel as pickled values with a key and the place that they came from.
+PARCELS = "key bigint, origin bigint, payload binary"
 
 
 class Block(NamedTuple):
-    """A random part of the rows: features, classes, and one fold number per repetition."""
+    """A random part of the rows: features shaped (features, rows), classes, and a fold number per repetition."""
 
     shard: int
     part: int
@@ -46,22 +47,32 @@ class Block(NamedTuple):
     y: np.ndarray
     folds: np.ndarray
 
+    def rows(self, fold: int | None, inside: bool = False) -> np.ndarray:
+        """The positions of the rows outside a fold, or inside it. The fold None is empty."""
+        return np.flatnonzero((self.folds == (-1 if fold is None else fold)).any(axis=0) == inside)
+
+
+Partials = Callable[[Block], Iterable[tuple[int, Any]]]
+
 
 def add(a: Any, b: Any) -> Any:
-    """The sum of two arrays, or of two equally shaped tuples of them."""
+    """The sum of two arrays or lists, or of two equally shaped tuples of them."""
     return tuple(map(add, a, b)) if isinstance(a, tuple) else a + b
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
-    for batch in batches:
-        for shard, part, n, x, tags in zip(*batch.columns):
-            features = np.frombuffer(x.as_buffer()).reshape(n.as_py(), width)
-            numbers = np.frombuffer(tags.as_buffer(), np.int16).reshape(n.as_py(), -1)
-            yield Block(shard.as_py(), part.as_py(), features, numbers[:, 0].astype(np.intp), numbers[:, 1:])
+def _parcel(key: int, origin: int, value: Any) -> pa.RecordBatch:
+    return pa.record_batch({"key": [key], "origin": [origin], "payload": [pickle.dumps(value, protocol=5)]})
 
 
-def _partial_row(key: int, origin: int, value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"key": [key], "origin": [origin], "payload": [pickle.dumps(value, protocol=5)]})
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+def _opened(parcels: pa.Table) -> Iterator[tuple[int, Any]]:
+    """Keys and values by key and origin; a fixed order makes floating-point sums repeatable."""
+    keys, payloads = parcels["key"].to_pylist(), list(parcels["payload"])
+    for row in np.lexsort((parcels["origin"].to_numpy(), keys)):
+        yield keys[row], pickle.loads(payloads[row].as_buffer())
 
 
 def _totals(values: Iterable[tuple[int, Any]], combine: Callable) -> dict[int, Any]:
@@ -71,23 +82,16 @@ def _totals(values: Iterable[tuple[int, Any]], combine: Callable) -> dict[int, A
     return totals
 
 
-def _in_order(partials: pa.Table) -> Iterator[tuple[int, Any]]:
-    """Keys and values by key and origin; a fixed order makes floating-point sums repeatable."""
-    keys, payloads = partials["key"].to_pylist(), list(partials["payload"])
-    for row in np.lexsort((partials["origin"].to_numpy(), keys)):
-        yield keys[row], pickle.loads(payloads[row].as_buffer())
-
-
-def _finished_in_tasks(partials: DataFrame, finish: Callable[[int, list], Any]) -> dict[int, Any]:
+def _finished_in_tasks(parcels: DataFrame, finish: Callable[[int, Sequence], Any]) -> dict[int, Any]:
     """Deal the keys out evenly over the cores, and collect what `finish` makes of each one's values."""
 
     def finish_key(group):
-        keys, values = zip(*_in_order(group))
-        return pa.Table.from_batches([_partial_row(keys[0], 0, finish(keys[0], list(values)))])
+        keys, values = zip(*_opened(group))
+        return pa.Table.from_batches([_parcel(keys[0], 0, finish(keys[0], values))])
 
-    n_lanes = max(cores(partials), shuffle_partitions(partials))
-    dealt = partials.selectExpr("*", f"int(key % {n_lanes}) AS lane").repartitionById(n_lanes, "lane")
-    return dict(_in_order(dealt.groupBy("lane", "key").applyInArrow(finish_key, PARTIALS).toArrow()))
+    n_lanes = max(cores(parcels), shuffle_partitions(parcels))
+    dealt = parcels.selectExpr("*", f"int(key % {n_lanes}) AS lane").repartitionById(n_lanes, "lane")
+    return dict(_opened(dealt.groupBy("lane", "key").applyInArrow(finish_key, PARCELS).toArrow()))
 
 
 @dataclass(frozen=True)
@@ -95,75 +99,76 @@ class Blocks:
     """A table as shards of blocks. The layout depends only on the keys, not on the input order or the cluster."""
 
     frame: DataFrame
-    width: int
     n_rows: int
     n_shards: int
 
     @classmethod
-    def pack(
-        cls, df: DataFrame, key: str, columns: Sequence[str], label: str = "0", folds: Sequence[str] = ()
-    ) -> Blocks:
-        """Pack the numeric `columns`, with nulls as NaN. `label` and `folds` are integer expressions."""
-        ship_package(df.sparkSession)
-        width, n_tags, n_rows = len(columns), 1 + len(folds), df.count()
-        n_shards = max(MIN_SHARDS, math.ceil(n_rows * (width + 1) * 8 / SHARD_BYTES))
+    def pack(cls, df: DataFrame, roles: Roles, n_rows: int, folds: Sequence[str] = ()) -> Blocks:
+        """Pack the numeric features of all `n_rows` rows, with nulls as NaN, and their class if they have one.
+
+        `folds` are integer expressions that share no value.
+        """
+        n_shards = max(MIN_SHARDS, math.ceil(n_rows * (len(roles.numeric) + 1) * 8 / SHARD_BYTES))
+        label = quote(roles.label) if roles.label in df.columns else "0"
         rows = df.selectExpr(
-            f"xxhash64({quote(key)}) AS place",
-            f"{vector(columns)} AS x",
+            f"xxhash64({quote(roles.key)}) AS place",
+            f"{feature_vector(roles)} AS x",
             f"cast({array([label, *folds])} AS array<smallint>) AS tags",
         )
 
         def pack_shard(batches):
             if not (batches := list(batches)):
                 return
-            shard = pa.Table.from_batches(batches).sort_by("place")
-            x, tags = to_matrix(shard["x"], width), to_matrix(shard["tags"], n_tags)
-            number = shard["place"][0].as_py() % n_shards
-            for part, own in enumerate(np.array_split(np.arange(len(x)), math.ceil(len(x) / BLOCK_ROWS))):
-                values = [number, part, len(own), x[own].tobytes(), tags[own].tobytes()]
-                yield pa.record_batch([[value] for value in values], ["shard", "part", "n", "x", "tags"])
+            shard = pa.Table.from_batches(batches)
+            places, x, tags = shard["place"].to_numpy(), to_matrix(shard["x"]), to_matrix(shard["tags"])
+            number = int(places[0] % n_shards)
+            for part, own in enumerate(np.array_split(places.argsort(), math.ceil(len(x) / BLOCK_ROWS))):
+                yield _parcel(number, part, Block(number, part, x[own].T.copy(), tags[own, 0], tags[own, 1:].T.copy()))
 
+        ship_package(df.sparkSession)
         shards = rows.repartitionById(n_shards, F.expr(f"int(pmod(place, {n_shards}))"))
-        return cls(materialise(shards.mapInArrow(pack_shard, PACKED)), width, n_rows, n_shards)
+        return cls(materialise(shards.mapInArrow(pack_shard, PARCELS)), n_rows, n_shards)
+
+    def mapped(self, convert: Callable[[np.ndarray], np.ndarray]) -> Blocks:
+        """The same blocks, stored again with converted features."""
+
+        def convert_shard(batches):
+            return (_parcel(block.shard, block.part, block._replace(x=convert(block.x))) for block in _blocks(batches))
+
+        return replace(self, frame=materialise(self.frame.mapInArrow(convert_shard, PARCELS)))
 
     def aggregate(
-        self,
-        partials: Callable[[Block], Iterable[tuple[int, Any]]],
-        combine: Callable[[Any, Any], Any] = add,
-        finish: Callable[[int, Any], Any] | None = None,
+        self, partials: Partials, combine: Callable = add, finish: Callable[[int, Any], Any] | None = None
     ) -> dict[int, Any]:
         """One pass: combine, per key, what `partials` yields for every block. Keys come back in order.
 
         `finish` turns a total into what is returned, and runs in tasks; use it when totals are large.
         """
-        width = self.width
 
         def total_shard(batches):
-            values = (value for block in _unpacked(batches, width) for value in partials(block))
+            values = (value for block in _blocks(batches) for value in partials(block))
             for key, total in _totals(values, combine).items():
-                yield _partial_row(key, TaskContext.get().partitionId(), total)
+                yield _parcel(key, TaskContext.get().partitionId(), total)
 
         def merge_group(group):
-            ((key, total),) = _totals(_in_order(group), combine).items()
-            return pa.Table.from_batches([_partial_row(key, group["origin"][0].as_py() // FAN_IN, total)])
+            ((key, total),) = _totals(_opened(group), combine).items()
+            return pa.Table.from_batches([_parcel(key, group["origin"][0].as_py() // FAN_IN, total)])
 
-        results, origins = self.frame.mapInArrow(total_shard, PARTIALS), self.n_shards
+        results, origins = self.frame.mapInArrow(total_shard, PARCELS), self.n_shards
         while origins > FAN_IN:
-            results = results.groupBy("key", F.expr(f"origin DIV {FAN_IN}")).applyInArrow(merge_group, PARTIALS)
+            results = results.groupBy("key", F.expr(f"origin DIV {FAN_IN}")).applyInArrow(merge_group, PARCELS)
             origins = math.ceil(origins / FAN_IN)
         if finish:
             return _finished_in_tasks(results, lambda key, values: finish(key, reduce(combine, values)))
-        return _totals(_in_order(results.toArrow()), combine)
+        return _totals(_opened(results.toArrow()), combine)
 
-    def regroup(
-        self, pieces: Callable[[Block], Iterable[tuple[int, Any]]], finish: Callable[[int, list], Any]
-    ) -> dict[int, Any]:
+    def regroup(self, pieces: Partials, finish: Callable[[int, Sequence], Any]) -> dict[int, Any]:
         """Shuffle what `pieces` yields by key, and `finish` each key in a task. The caller bounds a key's size."""
-        width, n_shards = self.width, self.n_shards
+        n_shards = self.n_shards
 
         def cut_shard(batches):
-            for block in _unpacked(batches, width):
+            for block in _blocks(batches):
                 for key, piece in pieces(block):
-                    yield _partial_row(key, block.part * n_shards + block.shard, piece)
+                    yield _parcel(key, block.part * n_shards + block.shard, piece)
 
-        return _finished_in_tasks(self.frame.mapInArrow(cut_shard, PARTIALS), finish)
+        return _finished_in_tasks(self.frame.mapInArrow(cut_shard, PARCELS), finish)

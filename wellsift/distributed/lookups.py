@@ -18,11 +18,14 @@ from wellsift.distributed.parallel import shuffle_partitions
 from wellsift.distributed.running import totals_before
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.sizes import fits_broadcast, total_bytes
-from wellsift.functions.sql import aggregate, array, literal, number, quote, select, with_columns
+from wellsift.functions.sql import aggregate, array, literal, number, quote, with_columns
 
 # A key counts as hot from this share of the rows on, so there are at most its inverse of them.
 HOT_KEY_SHARE = 0.001
 
+# Searching a list of this many values costs less than a join.
+MAX_INLINED_VALUES = 32
+
 
 def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame) -> DataFrame:
     """A shuffled left join. `key_source` has the keys of `df` and may be cheaper to scan."""
@@ -104,20 +107,37 @@ class ValueTable:
         spark = self.table.sparkSession
         return [name for name, size in zip(rising, accumulate(map(sizes.get, rising))) if fits_broadcast(spark, size)]
 
+    def _inlined(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Attach without a join, by writing the few entries of the features into the plan."""
+        entries = self.table.where(f"feature IN ({', '.join(map(literal, features))})")
+        rows, kinds = sorted(entries.select("feature", "value", *columns).collect()), dict(entries.dtypes)
+        places, learnt = {}, {}
+        for feature in features:
+            own, place = [row for row in rows if row.feature == feature], learnt_column(feature, "entry")
+            places[place] = f"int(array_position({array(literal(row.value) for row in own)}, {quote(feature)}))"
+            for column in columns:
+                listed = array([f"cast(NULL AS {kinds[column]})", *(literal(row[column]) for row in own)])
+                learnt[learnt_column(feature, column)] = f"get({listed}, {quote(place)})"
+        return with_columns(with_columns(df, places), learnt)
+
+    def _broadcast(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """With its feature's number in the key, one and the same broadcast serves all the joins."""
+        place = f"array_position({array(map(literal, features))}, feature)"
+        shared = F.broadcast(self.table.where(f"{place} > 0").selectExpr(f"concat({place}, ':', value)", *columns))
+        for own_place, feature in enumerate(features, start=1):
+            key, *names = (learnt_column(feature, column) for column in ("key", *columns))
+            same_value = F.expr(f"{quote(key)} = concat('{own_place}:', {quote(feature)})")
+            df = df.join(shared.toDF(key, *names), same_value, "left")
+        return df
+
     def attach(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Add the `columns` of the row's value of each feature, named by `learnt_column`; null if it has no entry."""
-        small = self._small_features(features, len(columns))
-        # With its feature's number in the key, one and the same broadcast serves every small feature.
-        place = f"array_position(cast({array(map(literal, small))} AS array<string>), feature)"
-        shared = F.broadcast(self.table.where(f"{place} > 0").selectExpr(f"concat({place}, ':', value)", *columns))
-        joined = df
-        for feature in sorted(features, key=small.__contains__):
-            names = [learnt_column(feature, column) for column in columns]
-            if feature in small:
-                key = learnt_column(feature, "key")
-                same_value = F.expr(f"{quote(key)} = concat('{small.index(feature) + 1}:', {quote(feature)})")
-                joined = joined.join(shared.toDF(key, *names), same_value, "left")
-            else:
-                entries = self.table.where(f"feature = {literal(feature)}").selectExpr("value", *columns)
-                joined = _salted_join(joined, entries.toDF(feature, *names), [feature], df)
-        return joined
+        small, joined = self._small_features(features, len(columns)), df
+        for feature in (name for name in features if name not in small):
+            entries = self.table.where(f"feature = {literal(feature)}").select("value", *columns)
+            named = entries.toDF(feature, *(learnt_column(feature, column) for column in columns))
+            joined = _salted_join(joined, named, [feature], df)
+        if medium := [name for name in small if self.n_values(name) > MAX_INLINED_VALUES]:
+            joined = self._broadcast(joined, medium, columns)
+        tiny = [name for name in small if name not in medium]
+        return self._inlined(joined, tiny, columns) if tiny else joined

@@ -54,7 +54,7 @@ def totals_before(
     `order` must tell the rows of a group apart, and the group columns must not be null. If the caller has
     measured the `largest_group` and it is small, no group is cut.
     """
-    if group and largest_group <= group_rows(df.sparkSession):
+    if largest_group <= group_rows(df.sparkSession):
         return df.withColumns({name: F.zeroifnull(_sum_before(own, group, order)) for name, own in weights.items()})
     # Range boundaries are sampled, so the slices are stored before they are read twice.
     sliced = materialise(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))

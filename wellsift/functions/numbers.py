@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from wellsift.functions.sql import array, literal, number
 
@@ -23,25 +24,27 @@ def equal_width_edges(low: float, high: float, bins: int) -> list[float]:
     return [low + i * (high - low) / bins for i in range(bins + 1)]
 
 
-def stepped(x: str, inner_edges: Sequence[float], outcomes: Sequence, right_closed: bool = True) -> str:
-    """The outcome of the interval that `x` lies in; there is one more outcome than edges."""
-    below = "<=" if right_closed else "<"
-    cases = " ".join(f"WHEN {x} {below} {number(edge)} THEN {literal(out)}" for edge, out in zip(inner_edges, outcomes))
+def stepped(x: str, edges: Sequence[float], outcomes: Sequence) -> str:
+    """The outcome of the right-closed interval that `x` lies in; there is one more outcome than edges."""
+    cases = " ".join(f"WHEN {x} <= {number(edge)} THEN {literal(out)}" for edge, out in zip(edges, outcomes))
     return f"CASE {cases} WHEN {x} IS NOT NULL THEN {literal(outcomes[-1])} END"
 
 
-def equal_width_bin(x: str, low: float | None, high: float | None, names: Sequence) -> str:
-    """The name of the right-closed bin of `x` between `low` and `high`; the middle one if they are equal."""
+def inner_edges(low: float | None, high: float | None, bins: int) -> list[float]:
+    """The edges between equally wide bins; without a range, such that every value lies in the middle bin."""
     if low == high:
-        return stepped(x, [], [names[len(names) // 2]])
-    return stepped(x, equal_width_edges(low, high, len(names))[1:-1], names)
+        return [-math.inf] * (bins // 2) + [math.inf] * ((bins - 1) // 2)
+    return equal_width_edges(low, high, bins)[1:-1]
 
 
-def grid_cell(x: str, low: float | None, high: float | None, cells: int) -> str:
-    """The cell of `x` on a plot axis from `low` to `high`; the maximum lies in the last cell."""
-    if low == high:
-        return "0"
-    return f"int(least(floor({cells} * ({x} - {number(low)}) / {number(high - low)}), {cells - 1}))"
+def edges_passed(x: str, edges: Iterable[str], right_closed: bool = True) -> str:
+    """The number of the bin that `x` lies in. A value on an edge goes to the lower bin if bins are `right_closed`."""
+    return " + ".join(f"int({x} {'>' if right_closed else '>='} {edge})" for edge in edges) or f"int({x} * 0)"
+
+
+def grid_cell(x: str, low: str, high: str, cells: int) -> str:
+    """The cell of `x` on a plot axis from `low` to `high`: the last for the maximum, and 0 on an axis of no length."""
+    return f"int(least(floor(coalesce(try_divide({cells} * ({x} - {low}), {high} - {low}), 0)), {cells - 1}))"
 
 
 def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> str:

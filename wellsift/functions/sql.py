@@ -7,12 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from numbers import Integral, Real
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Column names, or names with the expression to report under each. All must have a common type.
+# Column names, or names with the expression to report under each.
 Columns = Sequence[str] | Mapping[str, str]
 
 
@@ -60,36 +60,48 @@ def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return select(df, [], {name: quote(name) for name in df.columns} | dict(expressions)) if expressions else df
 
 
+def _named(columns: Columns) -> Mapping[str, str]:
+    return columns if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
+
+
+def _aliased(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
     """Group by `keys` and compute the named aggregates."""
-    columns = [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]
-    return df.groupBy(*map(quote, keys)).agg(*columns)
+    return df.groupBy(*map(quote, keys)).agg(*_aliased(expressions))
 
 
 def _cells(df: DataFrame, columns: Columns, keep: Sequence[str]) -> tuple[DataFrame, str]:
     """One row (`keep`..., _place, value) per row and column, and the expression for the name at `_place`."""
     if not columns:
-        return select(df, keep, {"_place": "0", "value": "NULL"}).where("false"), "''"
-    expressions = columns if isinstance(columns, Mapping) else {name: quote(name) for name in columns}
+        return select(df, keep, {"_place": "0", "value": "double(NULL)"}).where("false"), "''"
+    expressions = _named(columns)
     cells = df.selectExpr(*map(quote, keep), f"posexplode({array(expressions.values())}) AS (_place, value)")
     return cells, f"{array(map(literal, expressions))}[_place]"
 
 
 def melt(df: DataFrame, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
-    """One row (`keep`..., feature, value) per row and column."""
+    """One row (`keep`..., feature, value) per row and column; the columns must have a common type."""
     cells, feature = _cells(df, columns, keep)
     return select(cells, keep, {"feature": feature, "value": "value"})
 
 
+def per_column(values: Iterable[float | None]) -> str:
+    """Expression, for `aggregate_values`, that picks the number belonging to the column that a value came from."""
+    return f"{array(map(number, values))}[_place]"
+
+
 def aggregate_values(
-    df: DataFrame, columns: Columns, keys: Sequence[str], expressions: Mapping[str, str], using: Sequence[str] = ()
+    df: DataFrame, columns: Columns, keys: Columns, expressions: Mapping[str, str], using: Sequence[str] = ()
 ) -> DataFrame:
     """(feature, `keys`..., aggregates...) over the non-null values of all columns, in a single pass.
 
-    Keys and aggregates may refer to `value`; `using` names any other columns that the aggregates read.
+    Keys and aggregates may refer to `value` and to the columns named in `using`.
     """
-    cells, feature = _cells(df, columns, [*(key for key in keys if key != "value"), *using])
-    grouped = aggregate(cells.where("value IS NOT NULL"), ["_place", *keys], expressions)
+    cells, feature = _cells(df, columns, using)
+    grouped = cells.where("value IS NOT NULL").groupBy("_place", *_aliased(_named(keys))).agg(*_aliased(expressions))
     return grouped.selectExpr(f"{feature} AS feature", *map(quote, [*keys, *expressions]))
 
 

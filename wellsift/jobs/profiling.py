@@ -15,8 +15,8 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile from sketches in a single scan, for tables on which the exact one costs too much."""
-    return profile.sketch_overview(Tables(spark, data_dir).read("waterpoints"))
+    """A profile from small sketches, for tables on which the exact one costs too much."""
+    return profile.sketch_overview(Tables(spark, data_dir).read_spread("waterpoints"))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ class GaussianBayes:
         varying = {name: s for name, s in summaries.items() if s.varies}
         floor = VARIANCE_SMOOTHING * max((s.variance * s.n / sum(sizes) for s in varying.values()), default=0)
         densities = tuple({} for _ in roles.classes)
-        for row in aggregate_values(fill_with_means(df, varying), list(varying), [roles.label], MOMENTS).collect():
+        by_class = aggregate_values(fill_with_means(df, varying), list(varying), [roles.label], MOMENTS, [roles.label])
+        for row in by_class.collect():
             own = Summary.from_row(row)
             densities[row[roles.label]][row.feature] = (own.mean, own.variance + floor)
         return cls(varying, tuple(_log_priors(sizes)), densities)

@@ -87,17 +87,14 @@ class Bins:
     def layout(self) -> Layout:
         return Layout([len(edges) + 1 for edges in self.edges], self.n_categories)
 
-    def with_categories(self, highest: Sequence[int]) -> Bins:
-        """These bins with one for every whole number, from 0 to `highest`, of the last inputs."""
-        ordered = self.edges[: len(self.edges) - len(highest)]
-        return Bins((*ordered, *(np.arange(own) + 0.5 for own in highest)), len(highest))
-
     def codes(self, x: np.ndarray) -> np.ndarray:
-        """Bin numbers shaped (inputs, rows)."""
-        return np.array([np.searchsorted(edges, column) for edges, column in zip(self.edges, x.T)])
-
-    def cells(self, x: np.ndarray) -> np.ndarray:
-        return self.layout.cells(self.codes(x))
+        """The bin number of every value."""
+        codes = np.empty(x.shape, np.min_scalar_type(self.layout.sizes.max(initial=0)))
+        for edges, values, own in zip(self.edges, x, codes):
+            # Counting a few edges is several times faster than searching them.
+            few = len(edges) <= 64
+            own[:] = (values > edges[:, None]).view(np.uint8).sum(0, np.uint8) if few else edges.searchsorted(values)
+        return codes
 
 
 def _coarsened(values: np.ndarray, counts: np.ndarray, dropped_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -128,25 +125,19 @@ def _edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
     return between[np.diff(bin_of_middle_row) > 0]
 
 
-def fit_bins(blocks: Blocks, designs: Sequence[Design], max_bins: int) -> dict[Design, Bins]:
-    """Up to `max_bins` bins for each input of every design's training rows, in one pass.
-
-    The designs must be equally wide. Their bins are padded with empty ones until all have the same layout.
-    """
-    distinct = list(dict.fromkeys(designs))
+def fit_bins(blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequence[int] = ()) -> Bins:
+    """Up to `max_bins` bins for each input. The last inputs may be category numbers from 0 to `category_sizes`."""
+    n_ordered = design.width - len(category_sizes)
 
     def sketches(block: Block):
-        for number, design in enumerate(distinct):
-            x, y = design.rows(block)
-            if len(y):
-                yield number, [_coarsened(np.sort(column + 0.0), np.ones(len(y)), 0) for column in x.T]
-
-    edges = {
-        distinct[number]: [_edges(values, counts, max_bins) for values, counts, _ in columns]
-        for number, columns in blocks.aggregate(sketches, _merge_sketches).items()
-    }
-    longest = [max(map(len, column)) for column in zip(*edges.values())]
-    return {
-        design: Bins(tuple(np.append(own, np.full(size - len(own), np.inf)) for own, size in zip(columns, longest)))
-        for design, columns in edges.items()
-    }
+        ordered = design.inputs(block.x)[:n_ordered]
+        yield 0, [_coarsened(np.sort(values + 0.0), np.ones(len(values)), 0) for values in ordered]
+
+    ordered = [_edges(values, counts, max_bins) for values, counts, _ in blocks.aggregate(sketches, _merge_sketches)[0]]
+    return Bins((*ordered, *(np.arange(size) + 0.5 for size in category_sizes)), len(category_sizes))
+
+
+def bin_blocks(blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequence[int] = ()) -> tuple[Bins, Blocks]:
+    """Fit bins and store the blocks as bin numbers, so that later passes read an eighth of the bytes."""
+    bins = fit_bins(blocks, design, max_bins, category_sizes)
+    return bins, blocks.mapped(lambda features: bins.codes(design.inputs(features)))

@@ -28,10 +28,10 @@ def set_sizes(sets: np.ndarray) -> np.ndarray:
 class RowSets:
     """For every split of a layout of ordered inputs, the set of the block's rows that it sends left."""
 
-    def __init__(self, layout: Layout, cells: np.ndarray):
-        self.n_rows, self.trees_at_once = len(cells), 1 + GROUP_SIZE // max(len(cells), 256)
-        splits = np.split(np.arange(layout.n_cells, dtype=cells.dtype), layout.starts[1:])
-        self.going_left = np.vstack([packed(own <= split[:, None]) for own, split in zip(cells.T.copy(), splits)])
+    def __init__(self, layout: Layout, codes: np.ndarray):
+        self.n_rows, self.trees_at_once = codes.shape[1], 1 + GROUP_SIZE // max(codes.shape[1], 256)
+        cuts = np.arange(layout.sizes.max(), dtype=codes.dtype)[:, None]
+        self.going_left = np.vstack([packed(own <= cuts[:size]) for own, size in zip(codes, layout.sizes)])
 
     def members(self, trees: Trees) -> np.ndarray:
         """The rows of every node, and after these an empty set."""

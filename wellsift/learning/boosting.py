@@ -20,9 +20,8 @@ from typing import ClassVar, NamedTuple
 import numpy as np
 
 from wellsift.distributed.blocks import MIN_SHARDS, Block, Blocks
-from wellsift.learning.bins import Bins, fit_bins
+from wellsift.learning.bins import Bins, Layout, bin_blocks
 from wellsift.learning.bitmaps import RowSets
-from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
 from wellsift.learning.trees import LEAF, Rules, Trees, grow_on_table
 
@@ -37,9 +36,6 @@ MIN_CURVATURE = 1e-3
 # Within a pass a block knows only its own part of a leaf; this much curvature keeps it from overreacting.
 BLOCK_DAMPING = 2.0
 
-# A nominated leaf needs the block's share of `min_leaf`, but at least this share of it.
-LEAST_LEAF_SHARE = 0.2
-
 # Dropout as in DART (Rashmi and Gilad-Bachrach, 2015): the share of earlier steps muted, the most
 # that are muted at once, and the share of steps that mute none.
 DROP_RATE, MOST_DROPPED, SKIP_RATE = 0.1, 50, 0.5
@@ -62,10 +58,10 @@ class BoostedTrees(MatrixPredictor):
         return (own.take(leaves, axis=1) for own, leaves in zip(own_values, rows.leaf_numbers(self.trees)))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        scores = np.tile(self.prior[:, None], len(x))
-        for weight, output in zip(self.weights, self.outputs(RowSets(self.bins.layout, self.bins.cells(x)))):
+        scores = np.tile(self.prior[:, None], x.shape[1])
+        for weight, output in zip(self.weights, self.outputs(RowSets(self.bins.layout, self.bins.codes(x)))):
             scores += weight * output
-        return scores.T
+        return scores
 
     def importances(self) -> np.ndarray:
         return self.gains
@@ -73,7 +69,11 @@ class BoostedTrees(MatrixPredictor):
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """`n_estimators` boosting steps on the softmax loss."""
+    """`n_estimators` boosting steps on the softmax loss.
+
+    `min_leaf` counts rows of the nominating block. Of more than `max_features` inputs, every step draws that
+    many to split on, preferring those that go with what the model still gets wrong.
+    """
 
     n_estimators: int = 100
     learning_rate: float = 0.1
@@ -83,29 +83,40 @@ class Boosting(Learner):
     l1: float = 0.0
     l2: float = 0.0
     dropout: bool = False
+    max_features: int = 20
+
+    models_per_batch: ClassVar[int] = 200
+    works_on_bins: ClassVar[bool] = True
 
-    models_per_batch: ClassVar[int] = 100
+    def allows(self, depth: int, leaves: int | None) -> bool:
+        """Whether a tree of this size is within the limits."""
+        return depth <= self.max_depth and (leaves or math.inf) <= (self.max_leaves or math.inf)
 
     def newton_step(self, sums: np.ndarray, damping: float = MIN_CURVATURE) -> tuple[np.ndarray, np.ndarray]:
-        """The best values for leaves, and twice the loss that they save, from sums of (rows, gradients, curvatures)."""
-        gradient, curvature = sums[1:].reshape(2, len(sums) // 2, -1)
+        """The best values for leaves, and twice the loss that they save, from sums of (gradients, curvatures)."""
+        gradient, curvature = sums.reshape(2, len(sums) // 2, -1)
         pull = gradient.clip(-self.l1, self.l1) - gradient
         values = pull / (curvature + max(self.l2, damping))
         return values.clip(-MAX_LEAF_VALUE, MAX_LEAF_VALUE).astype(np.float32), (values * pull).sum(axis=0)
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        """The deepest models come first, because each also serves the lower depth limits that it never reached."""
-        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
-
-        def family(task: Task) -> Task:
-            return Task(replace(task.learner, max_depth=0), task.design)
-
-        deepest = {family(task): task for task in sorted(tasks, key=lambda task: task.learner.max_depth)}
-        runs = _boost(data, bins, list(deepest.values()))
-        shared = {task: runs[deepest[family(task)]] for task in tasks}
-        limited = _boost(data, bins, [task for task, run in shared.items() if run.depth > task.learner.max_depth])
-        return [limited.get(task, shared[task]).model for task in tasks]
+        """The loosest limits come first, because a model also serves all tighter ones that its trees never reached."""
+        bins, blocks = bin_blocks(data.blocks, tasks[0].design, BINS)
+        families, models = defaultdict(list), {}
+        for task in tasks:
+            families[replace(task.learner, max_depth=0, max_leaves=None), task.held_out].append(task)
+        tighter = {
+            task: {other for other in family if task.learner.allows(other.learner.max_depth, other.learner.max_leaves)}
+            for family in families.values()
+            for task in family
+        }
+        while waiting := [task for task in tasks if task not in models]:
+            later = set().union(*(tighter[task] - {task} for task in waiting))
+            loosest = [task for task in waiting if task not in later]
+            for task, run in zip(loosest, _boost(blocks, [_Run.start(data, task, bins) for task in loosest])):
+                models |= {other: run.model for other in tighter[task] if other.learner.allows(run.depth, run.leaves)}
+        return [models[task] for task in tasks]
 
 
 @lru_cache(maxsize=64)
@@ -126,14 +137,14 @@ def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -
 
 
 class _Rows:
-    """A block's training rows for one design."""
+    """A block's rows outside one fold."""
 
-    def __init__(self, block: Block, design: Design, model: BoostedTrees):
-        x, y = design.rows(block)
-        self.cells = model.bins.cells(x)
-        self.sets = RowSets(model.bins.layout, self.cells)
+    def __init__(self, block: Block, held_out: int | None, model: BoostedTrees):
+        self.places = block.rows(held_out)
+        self.codes = block.x.take(self.places, axis=1)
+        self.sets = RowSets(model.bins.layout, self.codes)
         self.prior = model.prior[:, None]
-        self.truth = (y == np.arange(len(model.prior))[:, None]).astype(np.float32)
+        self.truth = (block.y[self.places] == np.arange(len(model.prior))[:, None]).astype(np.float32)
 
     def derivatives(self, margins: np.ndarray) -> np.ndarray:
         """The gradient and then the curvature of every class and row, given the summed outputs so far."""
@@ -145,7 +156,7 @@ class _Rows:
 
 
 def _leaf_sums(leaves: np.ndarray, derivatives: np.ndarray, n_leaves: int = 0) -> np.ndarray:
-    return np.array([np.bincount(leaves, own, n_leaves) for own in (None, *derivatives)])
+    return np.array([np.bincount(leaves, own, n_leaves) for own in derivatives])
 
 
 class _Nominator(NamedTuple):
@@ -157,22 +168,23 @@ class _Nominator(NamedTuple):
 
 @dataclass(frozen=True)
 class _Run:
-    """A model in training: its settled steps, the trees that are nominated but not weighed, and the deepest so far."""
+    """A model in training: its settled steps, the trees nominated but not weighed, and the largest sizes so far."""
 
     learner: Boosting
-    design: Design
+    held_out: int | None
     seed: int
     model: BoostedTrees
     pending: Trees
     depth: int = 0
+    leaves: int = 1
 
     @classmethod
     def start(cls, data: TrainingSet, task: Task, bins: Bins) -> _Run:
-        sizes = data.class_sizes[task.design.held_out]
+        sizes = data.class_sizes(task.held_out)
         prior = np.log(np.maximum(sizes / sizes.sum(), 1e-15)).astype(np.float32)
         no_values, no_trees = np.empty((len(prior), 0), np.float32), Trees.unsplit(0)
         model = BoostedTrees(bins, prior, no_trees, no_values, no_values[0], np.zeros(task.design.width))
-        return cls(task.learner, task.design, data.seed, model, no_trees)
+        return cls(task.learner, task.held_out, data.seed, model, no_trees)
 
     @property
     def weights(self) -> np.ndarray:
@@ -193,7 +205,7 @@ class _Run:
         outputs, weights = np.empty((self.upcoming.start, rows.truth.size), np.float32), self.weights
         for step, output in enumerate(self.model.outputs(rows.sets)):
             outputs[step] = output.ravel()
-        sums, n_leaves = [np.empty((1 + 2 * len(rows.truth), 0))], np.diff(self.pending.leaf_starts)
+        sums, n_leaves = [np.empty((2 * len(rows.truth), 0))], np.diff(self.pending.leaf_starts)
         for place, leaves in enumerate(rows.sets.leaf_numbers(self.pending)):
             step, since = self.settled + place, place % STEPS_PER_PRODUCT
             if not since:
@@ -212,8 +224,7 @@ class _Run:
             sums[:, level] = sums[:, left] + sums[:, left + 1]
         values, saved = self.learner.newton_step(sums)
         left, right = pending.left, pending.left + 1
-        allowed = (left != LEAF) & (np.minimum(sums[0, left], sums[0, right]) >= self.learner.min_leaf)
-        gains = np.maximum(saved[left] + saved[right] - saved, 0) * allowed
+        gains = np.maximum(saved[left] + saved[right] - saved, 0) * (left != LEAF)
         trees, kept = pending.pruned(gains > 0)
         inputs = self.model.bins.layout.input_of[trees.cell]
         model = replace(
@@ -224,58 +235,94 @@ class _Run:
             gains=self.model.gains + np.bincount(inputs, gains[kept], len(self.model.gains)),
         )
         nominated = {step: tree for steps, own in nominations for step, tree in zip(steps, own.in_parts(1))}
-        following = Trees.joined([Trees.unsplit(0), *(nominated.get(step) or Trees.unsplit(1) for step in self.upcoming)])
-        return replace(self, model=model, pending=following, depth=max(self.depth, len(levels)))
+        following = [nominated.get(step) or Trees.unsplit(1) for step in self.upcoming]
+        return replace(
+            self,
+            model=model,
+            pending=Trees.joined([Trees.unsplit(0), *following]),
+            depth=max(self.depth, len(levels)),
+            leaves=np.diff(pending.leaf_starts).max(initial=self.leaves),
+        )
 
 
-def _nominate(run: _Run, nominators: Sequence[_Nominator], steps: range, row_share: float) -> list[Trees]:
-    """Fit a tree to the block's gradients at each of `steps`, side by side for runs of the same learner as `run`."""
-    learner, n_classes = run.learner, len(run.model.prior)
-    rules = Rules(learner.max_depth, learner.max_leaves, math.ceil(learner.min_leaf * max(row_share, LEAST_LEAF_SHARE)))
-    cells = np.vstack([rows.cells for rows, _ in nominators])
-    owner = np.arange(len(nominators)).repeat([len(rows.cells) for rows, _ in nominators])
+class _InputChooser:
+    """Draws inputs with chances that rise steeply with their correlation to the gradients on a block."""
+
+    def __init__(self, block: Block):
+        self.standardised = block.x - block.x.mean(axis=1, keepdims=True, dtype=np.float32)
+        self.standardised /= np.maximum(np.linalg.norm(self.standardised, axis=1, keepdims=True), 1)
+
+    def draw(self, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], wanted: int, seed: Sequence[int]) -> np.ndarray:
+        """For each run, `wanted` ascending input numbers; all inputs if there are no more than that."""
+        n_inputs, n_rows = self.standardised.shape
+        if n_inputs <= wanted:
+            return np.tile(np.arange(n_inputs), (len(rows), 1))
+        on_block = np.zeros((len(rows), len(gradients[0]), n_rows), np.float32)
+        for own_rows, own, target in zip(rows, gradients, on_block):
+            target[:, own_rows.places] = own
+        agreement = np.square(on_block.reshape(-1, n_rows) @ self.standardised.T).reshape(len(rows), -1, n_inputs)
+        lots = np.square(agreement.sum(axis=1)) / np.random.default_rng(seed).exponential(size=n_inputs)
+        return np.sort(np.argpartition(-lots, wanted, axis=1)[:, :wanted])
+
+
+def _fit_to_gradients(run: _Run, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], inputs: np.ndarray) -> list[Trees]:
+    """One tree for each set of rows, on its own gradients and inputs, all grown side by side."""
+    whole, learner = run.model.bins.layout, run.learner
+    layout = Layout(whole.sizes[inputs].max(axis=0))
+    cells = layout.cells(np.hstack([own.codes[chosen] for own, chosen in zip(rows, inputs)]))
+    amounts = np.vstack([np.ones(len(cells), np.float32), np.hstack(gradients)])
+    owner = np.arange(len(rows)).repeat([len(own.places) for own in rows])
+    rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
+    trees, _ = grow_on_table(layout, cells, amounts, owner, len(rows), rules)
+    shifts = (whole.starts[inputs] - layout.starts).astype(np.int32)
+    return [replace(own, cell=own.cell + by[layout.input_of[own.cell]]) for own, by in zip(trees.in_parts(1), shifts)]
+
+
+def _nominate(run: _Run, nominators: Sequence[_Nominator], steps: range, chooser: _InputChooser) -> list[Trees]:
+    """The block's trees for `steps`, for several runs with the same learner as `run`."""
+    (rows, margins), n_classes = zip(*nominators), len(run.model.prior)
     # A row's gradients add up to zero, so one dimension fewer holds them without changing any distance.
     axes = np.linalg.svd(np.ones((1, n_classes)))[2][1:].astype(np.float32)
-    nominated = [[] for _ in nominators]
+    nominated = []
     for place, step in enumerate(steps):
-        derivatives = [rows.derivatives(margins[place]) for rows, margins in nominators]
-        amounts = np.vstack([np.ones(len(cells), np.float32), axes @ np.hstack(derivatives)[:n_classes]])
-        trees, _ = grow_on_table(run.model.bins.layout, cells, amounts, owner, len(nominators), rules)
+        derivatives = [own.derivatives(at_steps[place]) for own, at_steps in nominators]
+        gradients = [axes @ own[:n_classes] for own in derivatives]
+        inputs = chooser.draw(rows, gradients, run.learner.max_features, [run.seed, step])
+        nominated.append(_fit_to_gradients(run, rows, gradients, inputs))
         # A tree stands in, at half strength, for those that other blocks nominate until this block's next turn.
         later_weights = run.weights[steps[place + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True) / 2
-        for (rows, margins), own, tree, found in zip(nominators, derivatives, trees.in_parts(1), nominated):
-            (leaves,) = rows.sets.leaf_numbers(tree)
-            values, _ = learner.newton_step(_leaf_sums(leaves, own), BLOCK_DAMPING)
-            margins[place + 1 :] += later_weights * values.take(leaves, axis=1).ravel()
-            found.append(tree)
-    return [Trees.joined(found) for found in nominated]
+        for own_rows, at_steps, own, tree in zip(rows, margins, derivatives, nominated[-1]) if len(later_weights) else ():
+            (leaves,) = own_rows.sets.leaf_numbers(tree)
+            values, _ = run.learner.newton_step(_leaf_sums(leaves, own), BLOCK_DAMPING)
+            at_steps[place + 1 :] += later_weights * values.take(leaves, axis=1).ravel()
+    return [Trees.joined(own) for own in zip(*nominated)]
 
 
 def _visit_all(blocks: Blocks, runs: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
     """One pass: per run, the sums of all rows in the pending leaves, and the trees nominated for the next steps."""
-    n_shards, n_rows, by_learner = blocks.n_shards, blocks.n_rows, defaultdict(dict)
+    n_shards, by_learner = blocks.n_shards, defaultdict(dict)
     for number, run in runs.items():
         by_learner[run.learner][number] = run
 
     def partials(block: Block):
         turn = (block.shard - first_nominator) % n_shards
-        models = {run.design: run.model for run in runs.values()}
-        rows = {design: _Rows(block, design, model) for design, model in models.items()}
+        chooser = _InputChooser(block) if turn < NOMINATORS and block.part == 0 else None
+        models = {run.held_out: run.model for run in runs.values()}
+        rows = {held_out: _Rows(block, held_out, model) for held_out, model in models.items()}
         for alike in by_learner.values():
             first = next(iter(alike.values()))
-            steps = first.upcoming[turn::NOMINATORS] if turn < NOMINATORS and block.part == 0 else range(0)
-            sums, nominators = zip(*(run.weigh(rows[run.design], steps) for run in alike.values()))
-            nominated = _nominate(first, nominators, steps, len(block.y) / n_rows) if steps else None
+            steps = first.upcoming[turn::NOMINATORS] if chooser else range(0)
+            sums, nominators = zip(*(run.weigh(rows[run.held_out], steps) for run in alike.values()))
+            nominated = _nominate(first, nominators, steps, chooser) if steps else None
             for place, number in enumerate(alike):
                 yield number, (sums[place], [(steps, nominated[place])] if steps else [])
 
     return blocks.aggregate(partials)
 
 
-def _boost(data: TrainingSet, bins: dict[Design, Bins], tasks: Sequence[Task]) -> dict[Task, _Run]:
-    runs = [_Run.start(data, task, bins[task.design]) for task in tasks]
+def _boost(blocks: Blocks, runs: list[_Run]) -> list[_Run]:
     first_nominators = count(step=NOMINATORS + 1)
     while active := {number: run for number, run in enumerate(runs) if run.settled < run.learner.n_estimators}:
-        for number, (leaf_sums, nominations) in _visit_all(data.blocks, active, next(first_nominators)).items():
+        for number, (leaf_sums, nominations) in _visit_all(blocks, active, next(first_nominators)).items():
             runs[number] = runs[number].advanced(leaf_sums, nominations)
-    return dict(zip(tasks, runs))
+    return runs

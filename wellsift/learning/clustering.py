@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wellsift.distributed.blocks import MIN_SHARDS, Block, Blocks
-from wellsift.functions.sql import small_frame
+from wellsift.functions.sql import select, small_frame
 from wellsift.operators.scaling import Scaler
 from wellsift.operators.summary import complete_rows, summarise
+from wellsift.roles import Roles
 
 # Iteration ends when moving every centre to its rows' mean would lower the inertia by less than this share.
 TOLERANCE = 1e-3
@@ -56,7 +57,7 @@ def _tally(x: np.ndarray, centres: np.ndarray) -> tuple:
 
 
 def _measure(blocks: Blocks, candidates: Sequence[np.ndarray]) -> list[Clustering]:
-    totals = blocks.aggregate(lambda block: enumerate(_tally(block.x, centres) for centres in candidates))
+    totals = blocks.aggregate(lambda block: enumerate(_tally(block.x.T, centres) for centres in candidates))
     return [Clustering(centres, *totals[number]) for number, centres in enumerate(candidates)]
 
 
@@ -77,7 +78,7 @@ def _best_starts(blocks: Blocks, counts: range, seed: int) -> list[np.ndarray]:
     def offers(block: Block):
         if block.shard < MIN_SHARDS and block.part == 0:
             random = np.random.default_rng([seed, block.shard])
-            yield 0, [_warm_start(block.x, k, random) for k in counts]
+            yield 0, [_warm_start(block.x.T, k, random) for k in counts]
 
     offered = _measure(blocks, blocks.aggregate(offers)[0])
     return [min((c for c in offered if len(c.centres) == k), key=lambda c: c.inertia).means for k in counts]
@@ -96,8 +97,8 @@ def _converge(blocks: Blocks, starts: Sequence[np.ndarray]) -> list[Clustering]:
 
 def _with_farthest_row(blocks: Blocks, centres: np.ndarray) -> np.ndarray:
     def farthest(block: Block):
-        distances = _squared_distances(block.x, centres).min(axis=0)
-        yield 0, (distances.max(), block.x[distances.argmax()].tolist())
+        distances = _squared_distances(block.x.T, centres).min(axis=0)
+        yield 0, (distances.max(), block.x.T[distances.argmax()].tolist())
 
     return np.vstack([centres, blocks.aggregate(farthest, max)[0][1]])
 
@@ -119,10 +120,10 @@ def _silhouettes(blocks: Blocks, clusterings: Sequence[Clustering]) -> dict[int,
     """Under squared distance, a row's mean distance to a cluster follows from the cluster's mean and spread."""
 
     def partials(block: Block):
-        rows = np.arange(len(block.x))
+        rows = np.arange(len(block.x.T))
         for c in clusterings:
-            own = _squared_distances(block.x, c.centres).argmin(axis=0)
-            to_clusters = _squared_distances(block.x, c.means) + ((c.squares - c.slack) / c.sizes)[:, None]
+            own = _squared_distances(block.x.T, c.centres).argmin(axis=0)
+            to_clusters = _squared_distances(block.x.T, c.means) + ((c.squares - c.slack) / c.sizes)[:, None]
             inside = to_clusters[own, rows] * c.sizes[own] / np.maximum(c.sizes[own] - 1, 1)
             to_clusters[own, rows] = np.inf
             outside = to_clusters.min(axis=0)
@@ -135,7 +136,7 @@ def _count_distinct_up_to(blocks: Blocks, most: int) -> int:
     def first_few(*parts: np.ndarray) -> np.ndarray:
         return np.unique(np.vstack(parts), axis=0)[:most]
 
-    return len(blocks.aggregate(lambda block: [(0, first_few(block.x))], first_few).get(0, ()))
+    return len(blocks.aggregate(lambda block: [(0, first_few(block.x.T))], first_few).get(0, ()))
 
 
 def sweep_cluster_counts(
@@ -143,7 +144,9 @@ def sweep_cluster_counts(
 ) -> DataFrame:
     """Cluster the standardised complete rows for k from 1 to `max_k`, but below the number of distinct points."""
     rows = complete_rows(df, columns)
-    blocks = Blocks.pack(Scaler.standard(summarise(rows, columns)).apply(rows), key, columns)
+    summaries = summarise(rows, columns)
+    standardised = Scaler.standard(summaries).apply(select(rows, [key, *columns], {}))
+    blocks = Blocks.pack(standardised, Roles(tuple(columns), key=key), summaries[columns[0]].n)
     counts = range(1, _count_distinct_up_to(blocks, max_k + 1))
     clusterings = _cluster(blocks, counts, seed) if counts else []
 

@@ -1,8 +1,10 @@
-"""How features become a model's inputs: choice of columns, fills, pair products and scaling."""
+"""How features become a model's inputs: choice of columns, fills, pair products and scaling.
+
+Matrices are shaped (features, rows) throughout this package, so that NumPy works along long runs of memory.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -10,14 +12,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from wellsift.distributed.arrays import with_computed
-from wellsift.distributed.blocks import Block
-from wellsift.operators.sampling import FOLDS
 
 PREPROCESSING = ("none", "norm", "std", "poly")
 
 
 class Moments(NamedTuple):
-    """Per column: the count, mean, sum of squared deviations and range of the values that are not NaN."""
+    """Per feature: the count, mean, sum of squared deviations and range of the values that are not NaN."""
 
     n: np.ndarray
     mean: np.ndarray
@@ -25,38 +25,31 @@ class Moments(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
+    @classmethod
+    def of(cls, x: np.ndarray) -> Moments:
+        known = ~np.isnan(x)
+        n, centred = known.sum(axis=1), np.where(known, x, 0)
+        mean = centred.sum(axis=1) / np.maximum(n, 1)
+        np.subtract(centred, mean[:, None], out=centred, where=known)
+        low, high = np.fmin.reduce(x, axis=1, initial=np.inf), np.fmax.reduce(x, axis=1, initial=-np.inf)
+        return cls(n, mean, np.vecdot(centred, centred), low, high)
 
-def moments_of(x: np.ndarray) -> tuple:
-    """The `Moments` of a matrix, as a plain tuple that can leave a task."""
-    known = ~np.isnan(x)
-    n = known.sum(axis=0)
-    mean = np.where(known, x, 0).sum(axis=0) / np.maximum(n, 1)
-    squares = np.square(np.where(known, x - mean, 0)).sum(axis=0)
-    return n, mean, squares, np.fmin.reduce(x, initial=np.inf), np.fmax.reduce(x, initial=-np.inf)
-
-
-def merge_moments(first: tuple, second: tuple) -> tuple:
-    """The moments of two matrices stacked."""
-    a, b = Moments(*first), Moments(*second)
-    share, gap = b.n / np.maximum(a.n + b.n, 1), b.mean - a.mean
-    squares = a.squares + b.squares + gap * gap * a.n * share
-    return a.n + b.n, a.mean + gap * share, squares, np.minimum(a.low, b.low), np.maximum(a.high, b.high)
-
-
-def in_fold(block: Block, fold: int | None) -> np.ndarray:
-    """Which rows of the block lie in a fold. Folds are numbered through all repetitions; None is empty."""
-    return np.zeros(len(block.y), bool) if fold is None else block.folds[:, fold // FOLDS] == fold % FOLDS
+    def merged(self, other: Moments) -> Moments:
+        """The moments of both sets of rows together."""
+        share, gap = other.n / np.maximum(self.n + other.n, 1), other.mean - self.mean
+        squares = self.squares + other.squares + gap * gap * self.n * share
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        return Moments(self.n + other.n, self.mean + gap * share, squares, low, high)
 
 
 @dataclass(frozen=True, eq=False)
 class Design:
-    """Pick `columns`, fill their gaps, optionally multiply them in pairs, then shift and divide.
+    """Pick `columns` of the array `source`, fill their gaps, optionally multiply them in pairs, then shift and divide.
 
-    All of it is learnt without the fold `held_out`. `centre` and `spread` are the mean and deviation of
-    the resulting inputs.
+    `centre` and `spread` are the mean and deviation of the resulting inputs.
     """
 
-    held_out: int | None
+    source: str
     columns: np.ndarray
     fills: np.ndarray
     products: bool = False
@@ -72,35 +65,25 @@ class Design:
 
     def scaled(self, preprocess: str, moments: Moments, n_rows: int) -> Design:
         """This design with the scaling of `preprocess`, given the moments of its unscaled inputs."""
-        varies = moments.low < moments.high
-        deviation = np.where(varies, np.sqrt(moments.squares / max(n_rows, 1)), 1.0)
+        _, mean, squares, low, high = (part[:, None] for part in moments)
+        deviation = np.where(low < high, np.sqrt(squares / max(n_rows, 1)), 1.0)
         offset, divisor = {
-            "std": (moments.mean, deviation),
-            "norm": (np.minimum(moments.low, moments.mean), np.where(varies, moments.high - moments.low, 1.0)),
+            "std": (mean, deviation),
+            "norm": (np.minimum(low, mean), np.where(low < high, high - low, 1.0)),
         }.get(preprocess, (0.0, 1.0))
-        centre, spread = (moments.mean - offset) / divisor, deviation / divisor
-        return replace(self, offset=offset, divisor=divisor, centre=centre, spread=spread)
+        return replace(self, offset=offset, divisor=divisor, centre=(mean - offset) / divisor, spread=deviation / divisor)
 
-    def inputs(self, picked: np.ndarray) -> np.ndarray:
-        x = np.where(np.isnan(picked), self.fills, picked)
+    def inputs(self, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The inputs of all rows, or of those at the given positions."""
+        x = features.take(self.columns, axis=0)
+        x = x if rows is None else x.take(rows, axis=1)
+        np.copyto(x, self.fills[:, None], where=np.isnan(x))
         if self.products:
-            first, second = np.triu_indices(x.shape[1], k=1)
-            x = np.hstack([x, x[:, first] * x[:, second]])
-        return (x - self.offset) / self.divisor
-
-    def with_points(self, df: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add the column `point`: the inputs made of the picked `features`."""
-        return with_computed(df, "point", "array<double>", self.inputs, features)
-
-    def rows(self, block: Block, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Inputs and classes of the block's training rows, or of its held-out rows."""
-        wanted = in_fold(block, self.held_out) == held_out
-        return self.inputs(block.x.take(self.columns, axis=1)[wanted]), block.y[wanted]
-
-
-def by_design(designs: Iterable[tuple[int, Design]]) -> Iterable[tuple[Design, list[int]]]:
-    """Numbered designs grouped, so that a block's inputs are prepared once for all models that share them."""
-    numbers: dict[Design, list[int]] = {}
-    for number, design in designs:
-        numbers.setdefault(design, []).append(number)
-    return numbers.items()
+            x = np.vstack([x, *(x[first] * x[first + 1 :] for first in range(len(x)))])
+        x -= self.offset
+        x /= self.divisor
+        return x
+
+    def with_points(self, df: DataFrame) -> DataFrame:
+        """Add the inputs as the array column `point`."""
+        return with_computed(df, "point", "array<double>", self.inputs, self.source)

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
 
-from wellsift.distributed.blocks import Block
+from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import for_each
-from wellsift.learning.bins import Bins, Layout, fit_bins
+from wellsift.learning.bins import Bins, Layout, bin_blocks
 from wellsift.learning.bitmaps import RowSets, packed, set_sizes
-from wellsift.learning.design import Design
 from wellsift.learning.forests import TreeEnsemble
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 from wellsift.learning.trees import Rules, Splits, Trees, grow, with_row_total
@@ -31,11 +31,13 @@ class ExtraTrees(Learner):
     min_leaf: int = 25
 
     models_per_batch: ClassVar[int] = 10
+    works_on_bins: ClassVar[bool] = True
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bins = fit_bins(data.blocks, [design for _, design in tasks], BINS)
-        return for_each(data.rows.sparkSession, lambda task: _grow(data, *task, bins[task.design]), tasks)
+        bins, blocks = bin_blocks(data.blocks, tasks[0].design, BINS)
+        grow_forest = partial(_grow, blocks, bins, data.roles.n_classes, data.seed)
+        return for_each(data.rows.sparkSession, grow_forest, tasks)
 
 
 def _random_cuts(trees: Trees, nodes: np.ndarray, layout: Layout, random: np.random.Generator) -> np.ndarray:
@@ -53,9 +55,9 @@ def _random_cuts(trees: Trees, nodes: np.ndarray, layout: Layout, random: np.ran
     return random.integers(low, np.maximum(high, low + 1))
 
 
-def _grow(data: TrainingSet, learner: ExtraTrees, design: Design, bins: Bins) -> TreeEnsemble:
+def _grow(blocks: Blocks, bins: Bins, n_classes: int, seed: int, task: Task) -> TreeEnsemble:
     """The cuts are drawn first, so a pass only counts the classes to the left of them."""
-    n_classes, layout, random = data.roles.n_classes, bins.layout, np.random.default_rng(data.seed)
+    learner, layout, random = task.learner, bins.layout, np.random.default_rng(seed)
 
     def find_splits(growing: Trees, open_nodes: np.ndarray) -> Splits:
         # The very last cell sends every row left, so trying it as well gives the node's total.
@@ -64,8 +66,9 @@ def _grow(data: TrainingSet, learner: ExtraTrees, design: Design, bins: Bins) ->
         is_open = np.isin(old_numbers, open_nodes)
 
         def partials(block: Block):
-            x, y = design.rows(block)
-            rows, classes = RowSets(layout, bins.cells(x)), packed(y == np.arange(n_classes)[:, None])
+            training = block.rows(task.held_out)
+            rows = RowSets(layout, block.x.take(training, axis=1))
+            classes = packed(block.y[training] == np.arange(n_classes)[:, None])
             counts, first_node, first_slot = np.empty((n_classes, *cuts.shape)), 0, 0
             for part in trees.in_parts(rows.trees_at_once):
                 own = np.flatnonzero(is_open[first_node : first_node + len(part.left)])
@@ -75,7 +78,7 @@ def _grow(data: TrainingSet, learner: ExtraTrees, design: Design, bins: Bins) ->
                 first_node, first_slot = first_node + len(part.left), slots.stop
             yield 0, counts
 
-        left = with_row_total(data.blocks.aggregate(partials)[0])
+        left = with_row_total(blocks.aggregate(partials)[0])
         best = Splits.best(left, left[:, :, -1], learner.min_leaf)
         return best._replace(cell=cuts[np.arange(len(cuts)), best.cell])
 

@@ -16,8 +16,8 @@ import numpy as np
 from wellsift.distributed.arrays import groups
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.sizes import group_rows
-from wellsift.learning.bins import Bins, Layout, fit_bins
-from wellsift.learning.design import Design
+from wellsift.learning.bins import Bins, Layout, bin_blocks
+from wellsift.learning.bitmaps import RowSets
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
 from wellsift.learning.trees import LEAF, RowsInTask, Rules, Splits, Trees, gains, grow, with_row_total
 
@@ -27,6 +27,9 @@ FOREST_BINS = 32
 # The histograms of one pass have at most this many cells; up to a sixteenth of it they are searched where collected.
 CELLS_PER_PASS = 4_000_000
 
+# Trees of up to this many nodes are quicker to evaluate as bit sets than row by row.
+MAX_NODES_FOR_SETS = 1000
+
 # The limit on the rows of a task's subtrees is meant for this many inputs, and lowered for more.
 USUAL_WIDTH = 20
 
@@ -39,12 +42,18 @@ class TreeEnsemble(MatrixPredictor):
     trees: Trees
     sums: np.ndarray
 
+    def _leaves(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node in which every row ends."""
+        trees, layout = self.trees, self.bins.layout
+        if self.bins.n_categories or len(trees.left) > MAX_NODES_FOR_SETS * len(trees.roots):
+            cells = layout.cells(codes)
+            return (trees.leaves(tree, layout, cells) for tree in range(len(trees.roots)))
+        leaves = np.split(np.flatnonzero(trees.left == LEAF), trees.leaf_starts[1:-1])
+        return map(np.take, leaves, RowSets(layout, codes).leaf_numbers(trees))
+
     def scores(self, x: np.ndarray) -> np.ndarray:
-        cells, scores = self.bins.cells(x), 0.0
-        for tree in range(len(self.trees.roots)):
-            own = self.sums.take(self.trees.leaves(tree, self.bins.layout, cells), axis=1)
-            scores += own[1:] / np.maximum(own[0], 1)
-        return scores.T
+        reached = (self.sums.take(leaves, axis=1) for leaves in self._leaves(self.bins.codes(x)))
+        return sum(own[1:] / np.maximum(own[0], 1) for own in reached)
 
     def importances(self) -> np.ndarray:
         inner, layout = self.trees.left != LEAF, self.bins.layout
@@ -155,7 +164,8 @@ class _Grower:
         leaves, subtrees, subtree_sums = zip(*grown)
         whole, sums = Trees.joined([tops, *subtrees]), np.hstack([sums, *subtree_sums], dtype=np.float32)
         stumps, shoots = np.concatenate(leaves), whole.roots[n_trees:]
-        whole.cell[stumps], whole.left[stumps], sums[:, stumps] = whole.cell[shoots], whole.left[shoots], sums[:, shoots]
+        for nodes in (whole.cell, whole.left, sums.T):
+            nodes[stumps] = nodes[shoots]
         trees, kept = replace(whole, roots=tops.roots).pruned()
         return trees, sums.take(kept, axis=1)
 
@@ -167,22 +177,21 @@ class DecisionTree(Learner):
     max_depth: int = 7
 
     settings_share_work: ClassVar[bool] = True
+    works_on_bins: ClassVar[bool] = True
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bins = fit_bins(data.blocks, [design for _, design in tasks], TREE_BINS)
-        designs = list(bins)
+        bins, blocks = bin_blocks(data.blocks, tasks[0].design, TREE_BINS)
+        folds = list(dict.fromkeys(task.held_out for task in tasks))
 
         def samples(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
-            for design in (designs[number] for number in numbers):
-                x, y = design.rows(block)
-                yield Sample(bins[design].cells(x), y, np.ones(len(y)))
+            whole = Sample(bins.layout.cells(block.x), block.y, np.ones(len(block.y)))
+            return (whole.take(block.rows(folds[number])) for number in numbers)
 
-        grower = _Grower(bins[designs[0]].layout, data.roles.n_classes, samples)
-        deepest = Rules(max(learner.max_depth for learner, _ in tasks))
-        trees, sums = grower.grow_by_level(data.blocks, len(designs), deepest)
-        tops = (trees.top_of(designs.index(design), learner.max_depth) for learner, design in tasks)
-        return [TreeEnsemble(bins[task.design], tree, sums[:, kept]) for task, (tree, kept) in zip(tasks, tops)]
+        deepest = Rules(max(task.learner.max_depth for task in tasks))
+        trees, sums = _Grower(bins.layout, data.roles.n_classes, samples).grow_by_level(blocks, len(folds), deepest)
+        tops = (trees.top_of(folds.index(task.held_out), task.learner.max_depth) for task in tasks)
+        return [TreeEnsemble(bins, tree, sums[:, kept]) for tree, kept in tops]
 
 
 @dataclass(frozen=True)
@@ -199,22 +208,22 @@ class RandomForest(Learner):
     category_sizes: tuple[int, ...] = ()
 
     models_per_batch: ClassVar[int] = 1
+    works_on_bins: ClassVar[bool] = True
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bins = fit_bins(data.blocks, [design for _, design in tasks], FOREST_BINS)
-        return [own._grow(data, design, bins[design].with_categories(own.category_sizes)) for own, design in tasks]
+        return [task.learner._grow(data, task) for task in tasks]
 
-    def _grow(self, data: TrainingSet, design: Design, bins: Bins) -> TreeEnsemble:
-        seed = data.seed
+    def _grow(self, data: TrainingSet, task: Task) -> TreeEnsemble:
+        (bins, blocks), seed = bin_blocks(data.blocks, task.design, FOREST_BINS, self.category_sizes), data.seed
 
         def bootstraps(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
-            x, y = design.rows(block)
-            cells, y = bins.cells(x), y.astype(np.int16)
+            rows = block.rows(task.held_out)
+            cells, y = bins.layout.cells(block.x.take(rows, axis=1)), block.y[rows]
             for tree in numbers:
                 times = np.random.default_rng([seed, 0, tree, block.shard, block.part]).poisson(size=len(y))
                 yield Sample(cells, y, times.astype(np.uint8)).take(np.flatnonzero(times))
 
         grower = _Grower(bins.layout, data.roles.n_classes, bootstraps, self.max_features, seed)
-        task_rows = max(group_rows(data.rows.sparkSession) * USUAL_WIDTH // max(design.width, USUAL_WIDTH), 1)
-        return TreeEnsemble(bins, *grower.grow_deep(data.blocks, self.n_trees, self.max_depth, task_rows))
+        task_rows = max(group_rows(data.rows.sparkSession) * USUAL_WIDTH // max(task.design.width, USUAL_WIDTH), 1)
+        return TreeEnsemble(bins, *grower.grow_deep(blocks, self.n_trees, self.max_depth, task_rows))

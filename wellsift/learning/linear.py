@@ -9,14 +9,14 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, combinations
 from typing import ClassVar
 
 import numpy as np
 
 from wellsift.distributed.blocks import Block
-from wellsift.learning.design import Design, by_design
-from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
+from wellsift.learning.design import Design
+from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet, shared_inputs
 
 MAX_PASSES = 50
 MAX_LASSO_STEPS = 300
@@ -25,6 +25,11 @@ LASSO_TOLERANCE = 1e-4
 # A step that promises less than this share of the objective is the last; what remains after it is about the square.
 TOLERANCE = 1e-4
 
+# Hessians are summed in single precision. This share of their largest entry is added to the diagonal, to outweigh
+# its noise in directions where the loss is flat, as with duplicate features. The optimum stays where it is.
+DAMPING = 3e-6
+LEAST_CURVATURE = 1e-12
+
 # The axes of one model in a stack of Hessian blocks.
 PER_MODEL = (1, 2, 3)
 
@@ -44,17 +49,18 @@ class Basis:
     frequencies: np.ndarray | None = None
 
     def terms(self, x: np.ndarray) -> np.ndarray:
+        constant = np.ones(x.shape[1])
         if self.frequencies is None:
-            return np.hstack([(x - self.centre) / self.spread, np.ones((len(x), 1))])
-        angles = ((x - self.centre) @ self.frequencies).astype(np.float32)
-        return np.hstack([np.cos(angles), np.sin(angles), np.ones((len(x), 1))])
+            return np.vstack([(x - self.centre) / self.spread, constant], dtype=np.float32)
+        angles = (self.frequencies @ (x - self.centre)).astype(np.float32)
+        return np.vstack([np.cos(angles), np.sin(angles), constant], dtype=np.float32)
 
     @property
     def weight_units(self) -> np.ndarray:
         """What a weight of 1 on each term counts for in the penalty, which is stated for the inputs as given."""
         if self.frequencies is None:
             return np.append(1 / self.spread, 0)
-        waves = self.frequencies.shape[1]
+        waves = len(self.frequencies)
         return np.append(np.full(2 * waves, np.sqrt(waves)), 0)
 
 
@@ -66,7 +72,7 @@ class LinearModel(MatrixPredictor):
     weights: np.ndarray
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return self.basis.terms(x) @ self.weights.T
+        return self.weights @ self.basis.terms(x)
 
 
 @dataclass(frozen=True)
@@ -87,12 +93,12 @@ class _LinearLearner(Learner):
 
     @staticmethod
     @abstractmethod
-    def derivatives(terms: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
-        """The summed loss, its gradient, and the diagonal blocks of its Hessian."""
+    def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
+        """The summed loss, its gradient, and the diagonal blocks of its Hessian; `truth` indicates the classes."""
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        bases = [learner.basis(design, data.seed) for learner, design in tasks]
+        bases = [task.learner.basis(task.design, data.seed) for task in tasks]
         at_once = MAX_HESSIAN_CELLS // (data.roles.n_classes * len(bases[0].weight_units)) ** 2
         if not at_once:
             raise ValueError("too many inputs for a linear model; screen or select features first")
@@ -105,22 +111,22 @@ class Logistic(_LinearLearner):
     """Multinomial logistic regression."""
 
     @staticmethod
-    def derivatives(terms: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
-        (n_classes, width), rows = weights.shape, np.arange(len(y))
-        scores = weights @ terms.T
+    def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
+        n_classes, width = weights.shape
+        scores = weights @ terms
         scores -= scores.max(axis=0)
         shares = np.exp(scores)
-        loss = (np.log(shares.sum(axis=0)) - scores[y, rows]).sum()
-        shares /= shares.sum(axis=0)
-        hessian = np.zeros((n_classes, width, n_classes, width))
-        for a, b in zip(*np.triu_indices(n_classes, k=1)):
-            weighted = terms * np.sqrt(shares[a] * shares[b])[:, None]
-            curvature = weighted.T @ weighted
+        total = shares.sum(axis=0)
+        shares /= total
+        hessian = np.zeros((n_classes, width, n_classes, width), np.float32)
+        for a, b in combinations(range(n_classes), 2):
+            weighted = terms * np.sqrt(shares[a] * shares[b] + LEAST_CURVATURE)
+            curvature = weighted @ weighted.T
             hessian[a, :, b] = hessian[b, :, a] = -curvature
             hessian[a, :, a] += curvature
             hessian[b, :, b] += curvature
-        shares[y, rows] -= 1
-        return loss, shares @ terms, hessian.reshape(1, weights.size, weights.size)
+        loss = np.log(total).sum() - (scores * truth).sum()
+        return loss, (shares - truth) @ terms.T, hessian.reshape(1, weights.size, weights.size)
 
 
 @dataclass(frozen=True)
@@ -128,12 +134,12 @@ class LinearSvc(_LinearLearner):
     """One support vector classifier per class against the rest, with squared hinge loss."""
 
     @staticmethod
-    def derivatives(terms: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple:
-        signs = np.where(y == np.arange(len(weights))[:, None], 1.0, -1.0)
-        shortfall = np.maximum(1 - signs * (weights @ terms.T), 0)
-        supports = (terms[own > 0] for own in shortfall)
-        hessian = np.stack([2 * (support.T @ support) for support in supports])
-        return np.square(shortfall).sum(), -2 * (signs * shortfall) @ terms, hessian
+    def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
+        signs = 2 * truth - 1
+        shortfall = np.maximum(1 - signs * (weights @ terms), 0)
+        supports = (terms.compress(own > 0, axis=1) for own in shortfall)
+        hessian = np.stack([2 * (support @ support.T) for support in supports])
+        return np.square(shortfall).sum(), -2 * (signs * shortfall) @ terms.T, hessian
 
 
 @dataclass(frozen=True)
@@ -143,31 +149,34 @@ class KernelSvm(LinearSvc):
     gamma: float = 0.005
 
     def basis(self, design: Design, seed: int) -> Basis:
-        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * self.gamma), (design.width, WAVES))
+        frequencies = np.random.default_rng(seed).normal(0, np.sqrt(2 * self.gamma), (WAVES, design.width))
         return Basis(design.centre, design.spread, frequencies)
 
 
 def _derivatives(data: TrainingSet, tasks: Sequence[Task], trials: dict[int, LinearModel]) -> dict[int, tuple]:
+    classes = np.arange(data.roles.n_classes)[:, None]
+
     def partials(block: Block):
-        for design, numbers in by_design((number, tasks[number].design) for number in trials):
-            x, y = design.rows(block)
+        for x, y, numbers in shared_inputs(block, {number: tasks[number] for number in trials}):
+            design, truth = tasks[numbers[0]].design, (y == classes).astype(np.float32)
             standardised = Basis(design.centre, design.spread).terms(x)
             for number in numbers:
-                basis = trials[number].basis
+                basis, weights = trials[number].basis, trials[number].weights.astype(np.float32)
                 terms = standardised if basis.frequencies is None else basis.terms(x)
-                yield number, tasks[number].learner.derivatives(terms, y, trials[number].weights)
+                loss, gradient, hessian = tasks[number].learner.derivatives(terms, truth, weights)
+                yield number, (float(loss), gradient.astype(float), hessian)
 
     return data.blocks.aggregate(partials)
 
 
 def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    """The steps that minimise a stack of quadratics around `start` plus weighted L1 norms, by ADMM (Boyd et al., 2011)."""
+    """Steps that minimise a stack of quadratics around `start` plus L1 norms, by ADMM (Boyd et al., 2011)."""
 
     def largest(x: np.ndarray) -> np.ndarray:
         return np.abs(x).max(axis=-2, keepdims=True)
 
     curvatures, axes = np.linalg.eigh(hessian)
-    curvatures = curvatures[..., None]
+    curvatures = np.maximum(curvatures, 0)[..., None]
     sparse, dual = start, np.zeros_like(start)
     stiffness = np.maximum(curvatures.mean(axis=-2, keepdims=True) / 100, 1e-9)
     for _ in range(MAX_LASSO_STEPS):
@@ -180,7 +189,8 @@ def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l
         unsettled = np.maximum(disagreement, movement) > LASSO_TOLERANCE * (largest(sparse - start) + 0.01)
         if not unsettled.any():
             break
-        stiffness *= 2.0 ** (unsettled * (np.sign(disagreement - 5 * movement) - np.sign(movement - 5 * disagreement)) / 2)
+        stiffness[unsettled & (disagreement > 5 * movement)] *= 2
+        stiffness[unsettled & (movement > 5 * disagreement)] /= 2
     return sparse - start
 
 
@@ -190,8 +200,7 @@ def _newton_steps(
     """For a stack of models, the proximal Newton step of each and the fall of the objective that it promises."""
     parts = (weights, gradient + l2 * weights, l1, l2)
     start, slope, l1, l2 = (part.reshape(*hessian.shape[:-1], 1) for part in parts)
-    # A trace of damping settles directions in which the loss is flat, such as duplicate features.
-    hessian = hessian + np.eye(hessian.shape[-1]) * (l2 + 1e-10 * (1 + hessian.max(axis=PER_MODEL, keepdims=True)))
+    hessian = hessian + np.eye(hessian.shape[-1]) * (l2 + DAMPING * (1 + hessian.max(axis=PER_MODEL, keepdims=True)))
     step, sparse = np.empty_like(start), l1.any(axis=PER_MODEL)
     step[sparse] = _lasso_steps(hessian[sparse], slope[sparse], start[sparse], l1[sparse])
     step[~sparse] = -np.linalg.solve(hessian[~sparse], slope[~sparse])
@@ -202,8 +211,8 @@ def _newton_steps(
 def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis]) -> list[LinearModel]:
     """Newton iteration of several models in the same passes. A step that does not lower the objective is halved."""
     units = np.array([np.tile(basis.weight_units, (data.roles.n_classes, 1)) for basis in bases])
-    l1 = units * np.reshape([(own.penalty == "l1") / own.c for own, _ in tasks], (-1, 1, 1))
-    l2 = units**2 * np.reshape([(own.penalty == "l2") / own.c for own, _ in tasks], (-1, 1, 1))
+    l1 = units * np.reshape([(own.penalty == "l1") / own.c for own, *_ in tasks], (-1, 1, 1))
+    l2 = units**2 * np.reshape([(own.penalty == "l2") / own.c for own, *_ in tasks], (-1, 1, 1))
     weights, trial = np.zeros_like(units), np.zeros_like(units)
     objective, running = np.full(len(tasks), np.inf), np.arange(len(tasks))
     for _ in range(MAX_PASSES):

@@ -30,8 +30,8 @@ class MllibModel(Predictor):
     classes: tuple[int, ...]
     binarise: bool
 
-    def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
-        scored = self.model.transform(_with_vectors(design.with_points(df, features), self.binarise))
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
+        scored = self.model.transform(_with_vectors(design.with_points(df), self.binarise))
         return select(scored, df.columns, {"predicted": f"{array(map(str, self.classes))}[int(prediction)]"})
 
 
@@ -49,10 +49,9 @@ class Mllib(Learner):
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         def fit(task: Task) -> MllibModel:
-            learner, design = task
-            classes = tuple(np.flatnonzero(data.class_sizes[design.held_out]).tolist())
+            learner, classes = task.learner, tuple(np.flatnonzero(data.class_sizes(task.held_out)).tolist())
             place = F.expr(f"double(array_position({array(map(str, classes))}, label) - 1)")
-            rows = _with_vectors(data.input_frame(design), learner.binarise).withColumn("label", place)
+            rows = _with_vectors(data.input_frame(task), learner.binarise).withColumn("label", place)
             estimator = getattr(classification, learner.estimator)(**dict(learner.parameters))
             return MllibModel(estimator.fit(rows), classes, learner.binarise)
 

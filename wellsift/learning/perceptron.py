@@ -14,8 +14,7 @@ from itertools import pairwise
 import numpy as np
 
 from wellsift.distributed.blocks import Block
-from wellsift.learning.design import by_design
-from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
+from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet, shared_inputs
 
 BATCH_ROWS = 200
 MIN_STEPS_PER_PASS = 100
@@ -48,11 +47,11 @@ class Network(MatrixPredictor):
         return [*values, values[-1] @ last[:-1] + last[-1]]
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return self._activations(x.astype(np.float32))[-1]
+        return self._activations(x.T.astype(np.float32))[-1].T
 
     def loss(self, x: np.ndarray, y: np.ndarray, alpha: float) -> float:
-        """The mean log loss plus alpha / 2 times the squared weights per full batch."""
-        scores = self.scores(x).astype(float)
+        """The mean log loss plus alpha / 2 times the squared weights per full batch; `x` has a row per record."""
+        scores = self._activations(x)[-1].astype(float)
         penalty = alpha / 2 / BATCH_ROWS * sum(float(np.square(layer[:-1]).sum()) for layer in self._layers())
         return (np.logaddexp.reduce(scores, axis=1) - scores[np.arange(len(y)), y]).mean() + penalty
 
@@ -99,7 +98,7 @@ class Perceptron(Learner):
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         networks = [
             Network.initial((design.width, *learner.hidden_layers, data.roles.n_classes), data.seed)
-            for learner, design in tasks
+            for learner, design, _ in tasks
         ]
         trials, losses, passes = dict(enumerate(networks)), [math.inf] * len(tasks), 0
         while trials:
@@ -118,12 +117,12 @@ def _mix(data: TrainingSet, tasks: Sequence[Task], networks: dict[int, Network],
     seed = data.seed
 
     def partials(block: Block):
-        for design, numbers in by_design((number, tasks[number].design) for number in networks):
-            x, y = design.rows(block)
-            for number in numbers if len(y) else ():
+        for inputs, y, numbers in shared_inputs(block, {number: tasks[number] for number in networks}):
+            x = np.ascontiguousarray(inputs.T, dtype=np.float32)
+            for number in numbers:
                 learner, network = tasks[number].learner, networks[number]
                 random = np.random.default_rng([seed, pass_number, block.shard, block.part])
-                moved = learner.descend(network, x.astype(np.float32), y, random).astype(float)
+                moved = learner.descend(network, x, y, random).astype(float)
                 yield number, (len(y), len(y) * network.loss(x, y, learner.alpha), len(y) * moved)
 
     totals = data.blocks.aggregate(partials)

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import chain, combinations
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.arrays import with_computed
+from wellsift.distributed.arrays import feature_vector, with_computed
 from wellsift.distributed.blocks import Block, Blocks
-from wellsift.distributed.parallel import for_each
+from wellsift.distributed.parallel import for_each, together
 from wellsift.functions.sql import quote, select
-from wellsift.learning.design import PREPROCESSING, Design, Moments, in_fold, merge_moments, moments_of
+from wellsift.learning.design import PREPROCESSING, Design, Moments
 from wellsift.operators.sampling import FOLDS, fit_folds
 from wellsift.roles import Roles
 
@@ -25,9 +26,12 @@ from wellsift.roles import Roles
 class Learner(ABC):
     """The parameters of one kind of model, and how a batch of such models is trained."""
 
-    # How many models a search holds at once, and whether further settings on the same rows cost next to nothing.
+    # How many models a search holds at once.
     models_per_batch: ClassVar[int] = 32
+    # Whether further settings on the same rows cost next to nothing.
     settings_share_work: ClassVar[bool] = False
+    # Whether only the order of input values matters. All folds then share one design, so rows are binned once.
+    works_on_bins: ClassVar[bool] = False
 
     @classmethod
     @abstractmethod
@@ -36,10 +40,21 @@ class Learner(ABC):
 
 
 class Task(NamedTuple):
-    """One model to be trained."""
+    """One model to be trained on the rows outside the fold `held_out`."""
 
     learner: Learner
     design: Design
+    held_out: int | None
+
+
+def shared_inputs(block: Block, tasks: Mapping[int, Task], held_out: bool = False) -> Iterator[tuple]:
+    """(inputs, classes, task numbers): the tasks' training or held-out rows, prepared once for all that share them."""
+    numbers = defaultdict(list)
+    for number, task in tasks.items():
+        numbers[task.design, task.held_out].append(number)
+    for (design, fold), own in numbers.items():
+        if len(rows := block.rows(fold, inside=held_out)):
+            yield design.inputs(block.x, rows), block.y[rows], own
 
 
 @dataclass(frozen=True)
@@ -59,7 +74,7 @@ class Predictor(ABC):
     """A trained model."""
 
     @abstractmethod
-    def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
         """Add the column `predicted`."""
 
     def importances(self) -> np.ndarray | None:
@@ -68,17 +83,17 @@ class Predictor(ABC):
 
 
 class MatrixPredictor(Predictor):
-    """A model whose size follows from its parameters alone; it travels with tasks and scores matrices."""
+    """A model whose size is bounded by its parameters; it travels with tasks and scores matrices."""
 
     @abstractmethod
     def scores(self, x: np.ndarray) -> np.ndarray:
-        """One column per class; the highest wins, and the lowest class on ties."""
+        """Scores shaped (classes, rows); the highest wins, and the lowest class on ties."""
 
-    def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
-        def predict(picked: np.ndarray) -> np.ndarray:
-            return self.scores(design.inputs(picked)).argmax(axis=1).astype(np.int32)
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
+        def predict(features: np.ndarray) -> np.ndarray:
+            return self.scores(design.inputs(features)).argmax(axis=0).astype(np.int32)
 
-        return with_computed(df, "predicted", "int", predict, features)
+        return with_computed(df, "predicted", "int", predict, design.source)
 
 
 @dataclass(frozen=True)
@@ -88,7 +103,7 @@ class LargestClass(MatrixPredictor):
     class_sizes: np.ndarray
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return np.tile(self.class_sizes, (len(x), 1))
+        return np.tile(self.class_sizes[:, None], x.shape[1])
 
 
 @dataclass(frozen=True)
@@ -102,7 +117,7 @@ class Classifier:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the column `predicted`; it is never null."""
-        return self.predictor.label(df, self.features, self.design)
+        return self.predictor.label(df, self.design)
 
     @property
     def input_names(self) -> list[str]:
@@ -110,11 +125,39 @@ class Classifier:
         return [*self.features, *(f"{a}_x_{b}" for a, b in pairs)]
 
 
+class Census(NamedTuple):
+    """The class sizes and feature moments of some rows."""
+
+    class_sizes: np.ndarray
+    moments: Moments
+
+    def merged(self, other: Census) -> Census:
+        return Census(self.class_sizes + other.class_sizes, self.moments.merged(other.moments))
+
+
+def _take_census(blocks: Blocks, roles: Roles, repeats: int) -> dict[int | None, Census]:
+    """Of the rows outside each fold, and under None of all rows. A row is read once per repetition."""
+
+    def of_folds(block: Block):
+        for fold in range(repeats * FOLDS) or [0]:
+            rows = block.rows(fold, inside=True) if repeats else block.rows(None)
+            yield fold, Census(np.bincount(block.y[rows], minlength=roles.n_classes), Moments.of(block.x.take(rows, 1)))
+
+    inside = blocks.aggregate(of_folds, Census.merged)
+    nobody = Census(np.zeros(roles.n_classes, int), Moments.of(np.empty((len(roles.numeric), 0))))
+
+    def without(fold: int | None) -> Census:
+        others = (own for other, own in inside.items() if other // FOLDS == (fold or 0) // FOLDS and other != fold)
+        return reduce(Census.merged, others, nobody)
+
+    return {fold: without(fold) for fold in (None, *range(repeats * FOLDS))}
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Labelled rows with numeric features, packed once and shared by all models trained on them.
 
-    `class_sizes` and `moments` describe the rows outside each fold, and under None all rows.
+    Folds are numbered through all repetitions. `census` describes the rows outside each fold.
     """
 
     rows: DataFrame
@@ -122,84 +165,72 @@ class TrainingSet:
     seed: int
     fold_expressions: tuple[str, ...]
     blocks: Blocks
-    class_sizes: dict[int | None, np.ndarray]
-    moments: dict[int | None, Moments]
+    census: dict[int | None, Census]
 
     @classmethod
     def pack(cls, rows: DataFrame, roles: Roles, seed: int, repeats: int = 0) -> TrainingSet:
         """`repeats` is the number of independent five-fold divisions. `rows` is read several times."""
-        divisions = for_each(rows.sparkSession, lambda repeat: fit_folds(rows, roles, seed, repeat), range(repeats))
-        folds = tuple(division.expression for division in divisions)
-        blocks = Blocks.pack(rows, roles.key, roles.numeric, quote(roles.label), folds)
-        held_out, width = [None, *range(repeats * FOLDS)], len(roles.numeric)
-
-        def describe(block: Block):
-            # A column per class that is NaN elsewhere has the class size as its count.
-            with_classes = np.hstack([block.x, np.where(block.y[:, None] == roles.classes, 1, np.nan)])
-            return enumerate(moments_of(with_classes[~in_fold(block, fold)]) for fold in held_out)
-
-        totals = blocks.aggregate(describe, merge_moments)
-        nothing = moments_of(np.empty((0, width + roles.n_classes)))
-        described = {fold: Moments(*totals.get(place, nothing)) for place, fold in enumerate(held_out)}
-        sizes = {fold: own.n[width:] for fold, own in described.items()}
-        moments = {fold: Moments(*(part[:width] for part in own)) for fold, own in described.items()}
-        return cls(rows, roles, seed, folds, blocks, sizes, moments)
+        dividing = (partial(fit_folds, rows, roles, seed, repeat) for repeat in range(repeats))
+        n_rows, *divisions = together(rows.sparkSession, rows.count, *dividing)
+        folds = tuple(f"{division.expression} + {repeat * FOLDS}" for repeat, division in enumerate(divisions))
+        blocks = Blocks.pack(rows, roles, n_rows, folds)
+        return cls(rows, roles, seed, folds, blocks, _take_census(blocks, roles, repeats))
 
     @property
     def folds(self) -> range:
         return range(len(self.fold_expressions) * FOLDS)
 
-    def n_rows(self, held_out: int | None) -> int:
-        return int(self.class_sizes[held_out].sum())
-
-    def features_of(self, design: Design) -> tuple[str, ...]:
-        return tuple(self.roles.numeric[column] for column in design.columns)
+    def class_sizes(self, held_out: int | None = None) -> np.ndarray:
+        return self.census[held_out].class_sizes
 
-    def frame(self, design: Design, held_out: bool = False) -> DataFrame:
-        """The design's training rows, or its held-out rows."""
-        fold = design.held_out
-        inside = "false" if fold is None else f"{self.fold_expressions[fold // FOLDS]} = {fold % FOLDS}"
-        return self.rows.where(inside if held_out else f"NOT ({inside})")
+    def frame(self, fold: int | None, inside: bool = False) -> DataFrame:
+        """The rows outside a fold, or inside it."""
+        in_fold = "false" if fold is None else f"{self.fold_expressions[fold // FOLDS]} = {fold}"
+        return self.rows.where(in_fold if inside else f"NOT ({in_fold})")
 
-    def input_frame(self, design: Design) -> DataFrame:
-        """(id, label, point) of the design's training rows, for learners that work on DataFrames."""
-        points = design.with_points(self.frame(design), self.features_of(design))
+    def input_frame(self, task: Task) -> DataFrame:
+        """(id, label, point) of the task's training rows, for learners that work on DataFrames."""
+        points = task.design.with_points(self.frame(task.held_out))
         return select(points, [], {"id": quote(self.roles.key), "label": quote(self.roles.label), "point": "point"})
 
     def _designs(self, keys: Sequence[tuple[int | None, str, tuple[str, ...]]]) -> dict[tuple, Design]:
-        """A design per (held-out fold, preprocessing, features). Only pair products need another pass."""
-        plain, moments = [], {}
-        for place, (held_out, preprocess, features) in enumerate(keys):
-            columns = np.array([self.roles.numeric.index(name) for name in features], dtype=np.intp)
-            moments[place] = [part[columns] for part in self.moments[held_out]]
-            plain.append(Design(held_out, columns, self.moments[held_out].mean[columns], preprocess == "poly"))
-        if expanded := [(place, design) for place, design in enumerate(plain) if design.products]:
-            moments |= self.blocks.aggregate(
-                lambda block: ((place, moments_of(design.rows(block)[0])) for place, design in expanded), merge_moments
-            )
+        """A design per (fold left out, preprocessing, features). Only pair products need another pass."""
+        plain, moments, place_of = [], {}, {name: place for place, name in enumerate(self.roles.numeric)}
+        for number, (fold, preprocess, features) in enumerate(keys):
+            columns = np.array([place_of[name] for name in features], dtype=np.intp)
+            moments[number] = Moments(*(part[columns] for part in self.census[fold].moments))
+            plain.append(Design(feature_vector(self.roles), columns, moments[number].mean, preprocess == "poly"))
+
+        def of_products(block: Block):
+            for number, design in enumerate(plain):
+                if design.products:
+                    yield number, Moments.of(design.inputs(block.x, block.rows(keys[number][0])))
+
+        if any(design.products for design in plain):
+            moments |= self.blocks.aggregate(of_products, Moments.merged)
         return {
-            key: design.scaled(key[1], Moments(*moments[place]), self.n_rows(design.held_out))
-            for place, (key, design) in enumerate(zip(keys, plain))
+            key: design.scaled(key[1], moments[number], self.class_sizes(key[0]).sum())
+            for number, (key, design) in enumerate(zip(keys, plain))
         }
 
     def fit_many(self, requests: Sequence[tuple[Setting, int | None]]) -> list[Classifier]:
         """Train a classifier for every (setting, held-out fold), those of one kind in the same passes."""
-        keys = [
-            (held_out, setting.preprocess, self.roles.numeric if setting.features is None else setting.features)
-            for setting, held_out in requests
-        ]
+        keys = []
+        for setting, fold in requests:
+            features = self.roles.numeric if setting.features is None else setting.features
+            keys.append((None if setting.learner.works_on_bins else fold, setting.preprocess, features))
         designs = self._designs(list(dict.fromkeys(keys)))
-        tasks = [Task(setting.learner, designs[key]) for (setting, _), key in zip(requests, keys)]
-        predictors = {task: LargestClass(self.class_sizes[task.design.held_out]) for task in tasks}
-        alike = defaultdict(list)
+        tasks = [Task(setting.learner, designs[key], fold) for (setting, fold), key in zip(requests, keys)]
+
+        predictors, alike = {task: LargestClass(self.class_sizes(task.held_out)) for task in tasks}, defaultdict(list)
         for task in predictors:
-            if task.design.width and self.n_rows(task.design.held_out):
-                alike[type(task.learner), task.design.width].append(task)
+            if task.design.width and self.class_sizes(task.held_out).any():
+                alike[type(task.learner), task.design if task.learner.works_on_bins else task.design.width].append(task)
         trained = for_each(self.rows.sparkSession, lambda own: own[0].learner.train(self, own), alike.values())
         predictors.update(zip(chain(*alike.values()), chain(*trained), strict=True))
         return [
-            Classifier(setting, self.features_of(task.design), task.design, predictors[task])
-            for (setting, _), task in zip(requests, tasks)
+            Classifier(setting, features, task.design, predictors[task])
+            for (setting, _), (*_, features), task in zip(requests, keys, tasks)
         ]
 
     def fit(self, setting: Setting) -> Classifier:

@@ -130,9 +130,11 @@ class Splits(NamedTuple):
     @classmethod
     def best(cls, left: np.ndarray, total: np.ndarray, min_leaf: int, allowed: np.ndarray | None = None) -> Splits:
         """Choose among each node's candidates, which lie on the last axis of `left`; the first wins on ties."""
-        worth = gains(left, total[:, :, None], min_leaf)
-        if allowed is not None:
-            worth *= allowed
+        if allowed is None or allowed.all():
+            worth = gains(left, total[:, :, None], min_leaf)
+        else:
+            worth, (node, cell) = np.zeros(allowed.shape, left.dtype), allowed.nonzero()
+            worth[node, cell] = gains(left[:, node, cell], total[:, node], min_leaf)
         nodes, best = np.arange(len(worth)), worth.argmax(axis=1)
         return cls(worth[nodes, best], best, left[:, nodes, best], total)
 

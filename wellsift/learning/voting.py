@@ -31,8 +31,8 @@ class Voters(Predictor):
         result = {"predicted": position_of_largest(votes), "neighbour_ids": "neighbours.id"}
         return select(found, queries.drop("point").columns, result)
 
-    def label(self, df: DataFrame, features: Sequence[str], design: Design) -> DataFrame:
-        return self.vote(materialise(design.with_points(df, features))).drop("neighbour_ids")
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
+        return self.vote(materialise(design.with_points(df))).drop("neighbour_ids")
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,8 @@ class NearestNeighbours(Learner):
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        stored = (materialise(data.input_frame(task)) for task in tasks)
         return [
-            Voters(materialise(data.input_frame(design)), (1.0,) * design.width, data.roles.n_classes, learner.k)
-            for learner, design in tasks
+            Voters(points, (1.0,) * task.design.width, data.roles.n_classes, task.learner.k)
+            for task, points in zip(tasks, stored)
         ]

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.lookups import ValueTable
-from wellsift.functions.numbers import equal_width_bin
-from wellsift.functions.sql import aggregate_by_feature, aggregate_values, array, quote, select, small_frame, with_columns
+from wellsift.functions.numbers import edges_passed, inner_edges
+from wellsift.functions.sql import (
+    aggregate_by_feature,
+    aggregate_values,
+    array,
+    per_column,
+    quote,
+    select,
+    small_frame,
+    with_columns,
+)
 from wellsift.operators.summary import MOMENTS, Summary, as_doubles, ranges
 from wellsift.roles import Roles
 
@@ -32,11 +42,16 @@ def class_counts(df: DataFrame, roles: Roles, extents: Mapping[str, Summary] | N
 
     Known `extents` of the numeric features save the pass that finds them.
     """
-    extents = extents or ranges(df, roles.numeric)
-    names = [str(i) for i in range(ASSOCIATION_BINS)]
-    values = {x: equal_width_bin(quote(x), extents[x].low, extents[x].high, names) for x in roles.numeric}
-    values |= {name: f"string({quote(name)})" for name in roles.categorical}
-    return aggregate_values(df, values, ["value"], per_class_counts(roles), using=[roles.label])
+    counts, using, parts = per_class_counts(roles), [roles.label], []
+    if roles.numeric:
+        extents = extents or ranges(df, roles.numeric)
+        edges = (inner_edges(extents[name].low, extents[name].high, ASSOCIATION_BINS) for name in roles.numeric)
+        bin_number = edges_passed("value", map(per_column, zip(*edges)))
+        parts.append(aggregate_values(df, as_doubles(roles.numeric), {"_key": bin_number}, counts, using))
+    if roles.categorical or not parts:
+        texts = {name: f"string({quote(name)})" for name in roles.categorical}
+        parts.append(aggregate_values(df, texts, {"_key": "value"}, counts, using))
+    return reduce(DataFrame.union, (part.selectExpr("feature", "string(_key) AS value", *counts) for part in parts))
 
 
 def contingency(df: DataFrame, roles: Roles) -> DataFrame:
@@ -57,13 +72,13 @@ def cramers_v_of_counts(counts: DataFrame, roles: Roles) -> DataFrame:
     sums = {"n": ROW_TOTAL, "n_values": "count(n)"}
     for c in roles.classes:
         sums[f"n_{c}"] = f"sum(n_{c})"
-        # A decimal sum does not depend on the order of its terms, so equal tables tie exactly.
-        sums[f"fit_{c}"] = f"double(sum(cast(double(n_{c}) * n_{c} / n AS decimal(38, 20))))"
+        sums[f"fit_{c}"] = f"sum(double(n_{c}) * n_{c} / n)"
     phi_square = " + ".join(f"coalesce(try_divide(fit_{c}, n_{c}), 0)" for c in roles.classes) + " - 1"
     n_classes = " + ".join(f"int(n_{c} > 0)" for c in roles.classes)
     freedom = f"least(n_values, {n_classes}) - 1"
-    ratio = f"try_divide({phi_square}, {freedom})"
-    v = f"CASE WHEN {freedom} < 1 THEN NULL WHEN {phi_square} < 1e-15 THEN 0 ELSE sqrt(least({ratio}, 1)) END"
+    # The last digits depend on the order of summing; without them, equal tables tie exactly.
+    root = f"round(sqrt(least(try_divide({phi_square}, {freedom}), 1)), 12)"
+    v = f"CASE WHEN {freedom} < 1 THEN NULL WHEN {phi_square} < 1e-15 THEN 0 ELSE {root} END"
     return select(aggregate_by_feature(counts, roles.features, sums), ["feature", "n", "n_values"], {"cramers_v": v})
 
 

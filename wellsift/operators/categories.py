@@ -13,6 +13,7 @@ from wellsift.functions.values import name_key, null_if_in, translated
 from wellsift.operators.profile import count_values
 
 RARE = "Rare"
+GLANCE_ROWS = 200
 
 
 def recode(
@@ -42,8 +43,14 @@ class TwoValuedFlags:
             name: f"nanvl({quote(name)}, NULL)" if kinds[name] in ("float", "double") else quote(name)
             for name in candidates
         }
-        ends = {name: f"if(min({x}) < max({x}), array(string(min({x})), string(max({x}))), NULL)" for name, x in values.items()}
-        found = aggregate(df, [], ends).first().asDict()
+        # Three values among the first rows already rule a column out, which spares reading most columns at all.
+        first_rows = select(df, [], values).head(GLANCE_ROWS)
+        ends = {
+            name: f"if(min({x}) < max({x}), array(string(min({x})), string(max({x}))), NULL)"
+            for name, x in values.items()
+            if len({row[name] for row in first_rows} - {None}) <= 2
+        }
+        found = aggregate(df, [], ends).first().asDict() if ends else {}
         varying = cls({name: (kinds[name], *pair) for name, pair in found.items() if pair})
         if not varying.columns:
             return varying

@@ -94,15 +94,16 @@ class OneHot:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the sparse form: `width`, and the `positions` and `names` of the indicators that a row sets."""
-        positions = (f"{self._place(name)} + {start}" for name, start in zip(self.features, self._starts()))
+        starts = zip(self.features, self._starts())
+        positions = (f"coalesce({self._place(name)} + {start}, -1)" for name, start in starts)
         names = (
-            f"if({self._place(name)} IS NULL, NULL, concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
+            f"if({self._place(name)} IS NULL, '', concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
             for name in self.features
         )
         sparse = {
             "width": f"int({self.width})",
-            "positions": f"array_compact({array(positions)})",
-            "names": f"array_compact({array(names)})",
+            "positions": f"array_remove({array(positions)}, -1)",
+            "names": f"array_remove({array(names)}, '')",
         }
         return select(self.values.attach(df, self.features, ["place"]), df.columns, sparse)
 
@@ -163,7 +164,7 @@ class CategoryEncoder:
         return replace(self.roles, numeric=(*self.roles.numeric, *made), categorical=())
 
     def apply(self, df: DataFrame, keep_sources: bool = False) -> DataFrame:
-        """Add the encodings, with one join per category, and drop the categories unless `keep_sources` is set."""
+        """Add the encodings, and drop the categories unless `keep_sources` is set."""
         sources, outputs = self.roles.categorical, {}
         for feature, encoder in product(sources, self.encoders):
             outputs |= self._encoded(feature, encoder)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +54,12 @@ class GroupMeans:
         return select(with_columns(self.means.attach(df), filled), df.columns, {})
 
 
+def _group_names(levels: Sequence[Sequence[str]]) -> list[str]:
+    """Per level, an expression for a text that only the row's own group has; null if one of its keys is."""
+    spelt = (", ".join(f"'/', length({quote(key)}), ':', {quote(key)}" for key in keys) for keys in levels)
+    return [f"concat('{level}', {keys})" for level, keys in enumerate(spelt)]
+
+
 @dataclass(frozen=True)
 class BackoffModes:
     """Nulls take their column's most frequent value in the row's group, at the first level that has one.
@@ -68,25 +73,20 @@ class BackoffModes:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> BackoffModes:
-        """The rows are counted once, by the keys of all levels together, and every level adds up those counts."""
-        keys = list(dict.fromkeys(chain(*levels)))
-        counts = aggregate_values(df, columns, [*keys, "value"], {"n": "count(*)"})
-        by_level = counts.groupingSets([[*own, "feature", "value"] for own in levels], "feature", "value", *keys)
-        totals = by_level.agg(F.grouping_id().alias("_unused_keys"), F.sum("n").alias("n"))
-        tops = aggregate(totals, ["_unused_keys", *keys, "feature"], {"mode": "min(struct(-n, value)).value"})
-        by_column = {"modes": "map_from_entries(collect_list(struct(feature, mode)))"}
-        modes = Lookup.build(aggregate(tops, ["_unused_keys", *keys], by_column), keys)
-        return cls(modes, tuple(map(tuple, levels)), tuple(columns))
-
-    def _level(self, keys: Sequence[str], name: str) -> Lookup:
-        unused = sum(1 << bit for bit, key in enumerate(reversed(self.modes.keys)) if key not in keys)
-        own = select(self.modes.table.where(f"_unused_keys = {unused}"), keys, {name: "modes"})
-        return replace(self.modes, table=own, keys=keys)
+        """All levels and columns are counted in one pass."""
+        groups = df.selectExpr("*", f"explode({array(_group_names(levels))}) AS _group").where("_group IS NOT NULL")
+        counts = aggregate_values(groups, columns, ["_group", "value"], {"n": "count(*)"}, using=["_group"])
+        # Spark sorts to find the mode, and it compares a leading number far faster than text.
+        numbered = counts.selectExpr("xxhash64(_group, feature) AS number", "*")
+        tops = aggregate(numbered, ["number", "_group", "feature"], {"mode": "min(struct(-n, value)).value"})
+        by_column = aggregate(tops, ["_group"], {"modes": "map_from_entries(collect_list(struct(feature, mode)))"})
+        return cls(Lookup.build(by_column, ["_group"]), tuple(map(tuple, levels)), tuple(columns))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        joined, names = df, [f"_modes_{level}" for level in range(len(self.levels))]
-        for keys, name in zip(self.levels, names):
-            joined = self._level(keys, name).attach(joined)
+        groups = {f"_group_{level}": sql for level, sql in enumerate(_group_names(self.levels))}
+        joined, names = with_columns(df, groups), [f"_modes{group}" for group in groups]
+        for group, name in zip(groups, names):
+            joined = replace(self.modes, table=self.modes.table.toDF(group, name), keys=(group,)).attach(joined)
         filled = {
             column: f"coalesce({quote(column)}, {', '.join(f'{name}[{literal(column)}]' for name in names)})"
             for column in self.columns

@@ -13,8 +13,19 @@ from wellsift.distributed.lookups import ValueTable
 from wellsift.distributed.order_statistics import quantiles
 from wellsift.distributed.parallel import together
 from wellsift.functions.numbers import finite
-from wellsift.functions.sql import aggregate, aggregate_values, array, literal, melt, quote, select, small_frame, with_columns
-from wellsift.operators.summary import summarise
+from wellsift.functions.sql import (
+    aggregate,
+    aggregate_by_feature,
+    aggregate_values,
+    array,
+    literal,
+    melt,
+    quote,
+    select,
+    small_frame,
+    with_columns,
+)
+from wellsift.operators.summary import as_doubles, summarise
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -73,24 +84,18 @@ def overview(df: DataFrame) -> DataFrame:
 
 
 def sketch_overview(df: DataFrame) -> DataFrame:
-    """Exact fill counts with sketched distinct counts and quartiles: one scan, and no shuffle of values."""
+    """Exact fill counts with sketched distinct counts and quartiles. Only the sketches are shuffled, never values."""
     df = _without_infinities(df)
-    numeric = {*_columns_of(df, IntegralType), *_columns_of(df, FractionalType)}
-
-    def sketches(name: str) -> str:
-        x = quote(name)
-        distinct = f"hll_sketch_agg(if({x} IS NULL, NULL, xxhash64({x})), {DISTINCT_SKETCH_BITS})"
-        quartiles = f"approx_percentile(double({x}), {array(map(literal, QUARTILES))}, {QUARTILE_SKETCH_ACCURACY})"
-        return f"""struct(count({x}) AS n_filled, hll_sketch_estimate({distinct}) AS n_distinct,
-                          {quartiles if name in numeric else "cast(NULL AS array<double>)"} AS quartiles)"""
-
-    sketched = melt(aggregate(df, [], {name: sketches(name) for name in df.columns}), df.columns)
-    return sketched.selectExpr(
-        "feature",
-        "value.n_filled",
-        "least(value.n_distinct, value.n_filled) AS n_distinct",
-        *(f"value.quartiles[{place}] AS {name}" for place, name in enumerate(("q25", "median", "q75"))),
-    )
+    hashes = {name: f"if({quote(name)} IS NULL, NULL, xxhash64({quote(name)}))" for name in df.columns}
+    distinct = f"least(hll_sketch_estimate(hll_sketch_agg(value, {DISTINCT_SKETCH_BITS})), count(*))"
+    counts = aggregate_values(df, hashes, [], {"n_filled": "count(*)", "n_distinct": distinct})
+
+    numbers = as_doubles([*_columns_of(df, IntegralType), *_columns_of(df, FractionalType)])
+    sketch = f"approx_percentile(value, {array(map(literal, QUARTILES))}, {QUARTILE_SKETCH_ACCURACY})"
+    quartiles = {name: f"{sketch}[{place}]" for place, name in enumerate(("q25", "median", "q75"))}
+    both = counts.unionByName(aggregate_values(df, numbers, [], quartiles), allowMissingColumns=True)
+    merged = {name: f"coalesce(max({name}), 0)" for name in ("n_filled", "n_distinct")}
+    return aggregate_by_feature(both, df.columns, merged | {name: f"max({name})" for name in quartiles})
 
 
 def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:

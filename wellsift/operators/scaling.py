@@ -8,7 +8,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from wellsift.functions.numbers import equal_width_bin
+from wellsift.functions.numbers import edges_passed, inner_edges
 from wellsift.functions.sql import number, quote, with_columns
 from wellsift.operators.summary import Summary, ranges
 
@@ -45,8 +45,8 @@ class Scaler:
 
 def equal_width_bins(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFrame:
     """Add `<column>_bin`, the number of the column's equally wide, right-closed bin."""
-    spans = ranges(df, columns).items()
-    return with_columns(df, {f"{x}_bin": equal_width_bin(quote(x), s.low, s.high, range(bins)) for x, s in spans})
+    edges = {name: map(number, inner_edges(s.low, s.high, bins)) for name, s in ranges(df, columns).items()}
+    return with_columns(df, {f"{name}_bin": edges_passed(quote(name), own) for name, own in edges.items()})
 
 
 def interactions(df: DataFrame, columns: Sequence[str]) -> DataFrame:

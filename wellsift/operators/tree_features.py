@@ -14,14 +14,14 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.arrays import with_computed
+from wellsift.distributed.arrays import vector, with_computed
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import together
-from wellsift.functions.numbers import equal_width_edges
-from wellsift.functions.sql import quote, select, small_frame
+from wellsift.functions.numbers import inner_edges
+from wellsift.functions.sql import select, small_frame
 from wellsift.learning.bins import Bins, Layout, fit_bins
 from wellsift.learning.design import Design
-from wellsift.learning.trees import LEAF, Trees, tune_on_counts
+from wellsift.learning.trees import LEAF, tune_on_counts
 from wellsift.operators.association import ASSOCIATION_BINS, cramers_v
 from wellsift.operators.impute import fill_with_means
 from wellsift.operators.sampling import FOLDS, quick_fold
@@ -35,15 +35,15 @@ MIN_INCREASE = 0.05
 BINS = {2: 64, 3: 32}
 
 
-def _node_outputs(counts: np.ndarray) -> np.ndarray:
-    """Per node: the predicted class, then the share of each class."""
+def _leaf_outputs(counts: np.ndarray) -> np.ndarray:
+    """Per leaf: the predicted class, then the share of each class."""
     return np.vstack([counts.argmax(axis=0), counts / counts.sum(axis=0)])
 
 
 def _cramers_v(values: np.ndarray, counts: np.ndarray) -> float | None:
     """V of a feature that takes `values` in leaves with the class `counts`, binned like any other number."""
-    inner_edges = equal_width_edges(values.min(), values.max(), ASSOCIATION_BINS)[1:-1]
-    table = counts @ np.eye(ASSOCIATION_BINS)[np.searchsorted(inner_edges, values)]
+    edges = inner_edges(values.min(), values.max(), ASSOCIATION_BINS)
+    table = counts @ np.eye(ASSOCIATION_BINS)[np.searchsorted(edges, values)]
     table = table[table.any(axis=1)][:, table.any(axis=0)]
     if min(table.shape) < 2:
         return None
@@ -60,13 +60,25 @@ def _add_counts(first: tuple, second: tuple) -> tuple:
     return places[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
+def _grid_places(codes: np.ndarray, sizes: np.ndarray, inputs: Sequence[int]) -> np.ndarray:
+    """Each row's place in the grid that the bins of some inputs span."""
+    places = codes[inputs[0]].astype(np.intp)
+    for following in inputs[1:]:
+        places *= sizes[following]
+        places += codes[following]
+    return places
+
+
 @dataclass(frozen=True)
 class CombinationTree:
-    """The tree on some features. Its outputs are the predicted class, then each class's share in the leaf."""
+    """The tree on some features, as the leaf of every place in the grid of their bins and the leaves' class counts.
+
+    Its outputs are the predicted class, then each class's share in the leaf; `strengths` holds their V.
+    """
 
     name: str
     inputs: tuple[int, ...]
-    tree: Trees
+    leaf_at: np.ndarray
     counts: np.ndarray
     depth: int
     strengths: tuple[float | None, ...]
@@ -87,31 +99,37 @@ class CombinationTree:
             if v is not None and v > self.baseline + self.min_increase
         }
 
+    def pearson(self, output: int) -> float:
+        """The correlation of a kept output with the class over the training rows."""
+        values, classes = np.broadcast_arrays(_leaf_outputs(self.counts)[output], np.arange(len(self.counts))[:, None])
+        covariance = np.cov(values.ravel(), classes.ravel(), aweights=self.counts.ravel(), ddof=0)
+        return float(covariance[0, 1] / np.sqrt(covariance.diagonal().prod()))
+
 
 def _fit_trees(
     blocks: Blocks, design: Design, bins: Bins, inputs: Sequence[tuple[int, ...]], n_classes: int, depths: Sequence[int]
 ) -> dict[int, tuple]:
-    """Per combination: its tree, class counts and depth, and the V of each output."""
-    bin_sizes, slots = bins.layout.sizes, n_classes * FOLDS
+    """Per combination: its tree's leaves, their class counts, its depth, and the V of each output."""
+    sizes, slots = bins.layout.sizes, n_classes * FOLDS
 
     def count_tables(block: Block):
-        codes, slot = bins.codes(design.inputs(block.x)), block.y * FOLDS + block.folds[:, 0]
-        for number, own in enumerate(map(list, inputs)):
-            counts = np.bincount(np.ravel_multi_index(codes[own], bin_sizes[own]) * slots + slot)
+        codes, slot = bins.codes(design.inputs(block.x)), block.y * FOLDS + block.folds[0]
+        for number, own in enumerate(inputs):
+            counts = np.bincount(_grid_places(codes, sizes, own) * slots + slot)
             places = np.flatnonzero(counts > 0)
             yield number, (places.astype(np.int32), counts[places].astype(np.int32))
 
     def fit_tree(number: int, table: tuple) -> tuple:
-        places, amounts = table
-        occupied, cell_of = np.unique(places // slots, return_inverse=True)
-        counts = np.zeros((slots, len(occupied)))
-        counts[places % slots, cell_of] = amounts
-        layout = Layout(bin_sizes[list(inputs[number])])
-        cells = layout.cells(np.array(np.unravel_index(occupied, layout.sizes)))
-        tuned = tune_on_counts(layout, cells, counts.reshape(n_classes, FOLDS, -1), depths, [1], 1 - np.eye(n_classes))
-        leaves = tuned.counts[:, tuned.tree.left == LEAF]
-        strengths = tuple(_cramers_v(values, leaves) for values in _node_outputs(leaves))
-        return tuned.tree, tuned.counts, tuned.depth, strengths
+        (places, amounts), layout = table, Layout(sizes[list(inputs[number])])
+        grid = layout.cells(np.indices(layout.sizes).reshape(len(layout.sizes), -1))
+        occupied, place_of = np.unique(places // slots, return_inverse=True)
+        counts = np.zeros((n_classes, FOLDS, len(occupied)))
+        counts.reshape(slots, -1)[places % slots, place_of] = amounts
+        tuned = tune_on_counts(layout, grid[occupied], counts, depths, [1], 1 - np.eye(n_classes))
+        leaves = np.flatnonzero(tuned.tree.left == LEAF)
+        leaf_at = leaves.searchsorted(tuned.tree.leaves(0, layout, grid)).astype(np.min_scalar_type(len(leaves)))
+        in_leaves = tuned.counts[:, leaves]
+        return leaf_at, in_leaves, tuned.depth, tuple(_cramers_v(own, in_leaves) for own in _leaf_outputs(in_leaves))
 
     return blocks.aggregate(count_tables, _add_counts, fit_tree)
 
@@ -146,9 +164,10 @@ class TreeFeatures:
         summaries, blocks = together(
             spark,
             lambda: summarise(df, features),
-            lambda: Blocks.pack(df, roles.key, features, quote(roles.label), [quick_fold(roles.key, seed)]),
+            lambda: Blocks.pack(df, roles, df.count(), [quick_fold(roles.key, seed)]),
         )
-        design = Design(None, np.arange(len(features)), np.array([s.mean or 0.0 for s in summaries.values()]))
+        means = np.array([s.mean or 0.0 for s in summaries.values()])
+        design = Design(vector(features), np.arange(len(features)), means)
         if not inputs or not blocks.n_rows:
             return cls(features, design, Bins(()), ())
 
@@ -156,7 +175,7 @@ class TreeFeatures:
             scored = cramers_v(fill_with_means(df, summaries), roles.keeping(features), summaries)
             return {row.feature: row.cramers_v for row in scored.collect()}
 
-        bins = fit_bins(blocks, [design], BINS[largest])[design]
+        bins = fit_bins(blocks, design, BINS[largest])
         strengths, fitted = together(
             spark,
             lambda: input_v or measure_inputs(),
@@ -179,22 +198,26 @@ class TreeFeatures:
 
     @property
     def names(self) -> tuple[str, ...]:
-        """The columns that `apply` adds."""
+        """The features that are added."""
         return tuple(name for tree in self.trees for name in tree.kept.values())
 
     def _outputs(self, x: np.ndarray) -> np.ndarray:
         codes, made = self.bins.codes(self.design.inputs(x)), []
-        for own in self.trees:
-            layout = Layout(self.bins.layout.sizes[list(own.inputs)])
-            leaves = own.tree.leaves(0, layout, layout.cells(codes[list(own.inputs)]))
-            made.append(_node_outputs(own.counts)[list(own.kept)].take(leaves, axis=1))
-        return np.vstack(made).T
+        for tree in self.trees:
+            leaves = tree.leaf_at.take(_grid_places(codes, self.bins.layout.sizes, tree.inputs))
+            made.append(_leaf_outputs(tree.counts)[list(tree.kept)].take(leaves, axis=1))
+        return np.vstack(made)
 
-    def apply(self, df: DataFrame) -> DataFrame:
+    def apply_as_array(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the features as one array column, the form to use when there are hundreds of them."""
         if not self.names:
-            return df
-        made = with_computed(df, "_made", "array<double>", self.useful()._outputs, self.features)
-        return select(made, df.columns, {name: f"_made[{place}]" for place, name in enumerate(self.names)})
+            return select(df, df.columns, {name: vector([])})
+        return with_computed(df, name, "array<double>", self.useful()._outputs, self.design.source)
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the features as columns."""
+        elements = {name: f"_made[{place}]" for place, name in enumerate(self.names)}
+        return select(self.apply_as_array(df, "_made"), df.columns, elements)
 
     def report(self, spark: SparkSession) -> DataFrame:
         """One row per tree and output, with the strengths on which it was kept or not."""

@@ -33,7 +33,7 @@ class Experiment:
         labelled = materialise(tables.labelled(*CORE_FEATURES.features, spread=True))
         divided = with_split(labelled, CORE_FEATURES, seed, test_share)
         encoder = CategoryEncoder.fit(divided.where("split = 'train'"), CORE_FEATURES, encoders)
-        return cls(materialise(encoder.apply(divided)), encoder)
+        return cls(encoder.apply(divided), encoder)
 
     @property
     def roles(self) -> Roles:

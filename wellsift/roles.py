@@ -8,13 +8,17 @@ from dataclasses import dataclass, replace
 
 @dataclass(frozen=True)
 class Roles:
-    """The features, row key and class column of a table. Classes are coded 0 to `n_classes` - 1."""
+    """The features, row key and class column of a table. Classes are coded 0 to `n_classes` - 1.
+
+    In a model matrix the numeric features are too many to be columns; they are the elements of the array `vector`.
+    """
 
     numeric: tuple[str, ...] = ()
     categorical: tuple[str, ...] = ()
     key: str = "id"
     label: str = "class"
     n_classes: int = 3
+    vector: str | None = None
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -26,6 +30,8 @@ class Roles:
 
     def keeping(self, features: Collection[str]) -> Roles:
         """The same roles reduced to `features`, in their original order."""
+        if self.vector:
+            raise ValueError("features of a vector are picked with distributed.arrays.as_columns")
         return replace(
             self,
             numeric=tuple(name for name in self.numeric if name in features),

@@ -72,21 +72,19 @@ def parse_records(lines: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, k
     same file has the key). Spark's CSV reader is not used because it cannot tell these apart.
     """
     texts = {name: f"get(_fields, {place})" for place, name in enumerate(fields)}
+    typed = {name: _typed(texts[name], kind) for name, kind in fields.items()}
     split = select(_data_lines(lines, "train", "test"), LINE, {"_fields": _fields("line")})
-    typed = with_columns(split, {name: _typed(texts[name], kind) for name, kind in fields.items()})
-    unreadable = " OR ".join(
-        f"({texts[name]} <> '' AND {quote(name)} IS NULL)" for name, kind in fields.items() if kind != "string"
-    )
+    unreadable = (f"({texts[name]} <> '' AND {typed[name]} IS NULL)" for name in fields if fields[name] != "string")
     fault = f"""CASE WHEN size(_fields) <> {len(fields)} THEN 'field_count'
-                     WHEN {quote(key)} IS NULL THEN 'bad_id'
-                     WHEN {unreadable} THEN 'bad_value' END"""
-    checked = materialise(select(typed, [*LINE, *fields], {"_fault": fault}))
+                     WHEN {typed[key]} IS NULL THEN 'bad_id'
+                     WHEN {" OR ".join(unreadable)} THEN 'bad_value' END"""
+    checked = materialise(with_columns(split, {"_key": typed[key], "_fault": fault}))
 
     # Joining back on the unique line id, not on the key, keeps a much repeated key out of any one task.
-    firsts = aggregate(checked.where("_fault IS NULL"), [*FILE, key], {"line_id": "min_by(line_id, line_no)"})
+    firsts = aggregate(checked.where("_fault IS NULL"), [*FILE, "_key"], {"line_id": "min_by(line_id, line_no)"})
     marked = checked.join(firsts.selectExpr("line_id", "'ok' AS _first"), "line_id", "left")
-    accepted = {name: f"if(_first IS NULL, NULL, {quote(name)})" for name in fields}
-    return select(marked, LINE, {"verdict": "coalesce(_fault, _first, 'repeat')", **accepted})
+    judged = {"verdict": "coalesce(_fault, _first, 'repeat')", "_fields": "if(_first IS NULL, NULL, _fields)"}
+    return select(with_columns(marked, judged), [*LINE, "verdict"], typed)
 
 
 def align_labels(lines: DataFrame) -> DataFrame:
