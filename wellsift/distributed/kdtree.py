@@ -17,12 +17,12 @@ ROUNDING_SLACK = 1e-12
 class Metric:
     """Root mean square of scaled differences over the dimensions that both points have (the others are NaN).
 
-    `demand` is the share of queries that have each dimension; cuts prefer dimensions in demand. The
-    errors allow a neighbour to be (1 + relative) times as far as the true one, plus the absolute error.
+    `demand` is about the share of queries that have each dimension, and 0 only if none can; cuts prefer dimensions
+    in demand. The errors allow a neighbour to be (1 + relative) times as far as the true one, plus the absolute error.
     """
 
     scales: np.ndarray
-    demand: np.ndarray
+    demand: np.ndarray | float = 1.0
     relative_error: float = 0.0
     absolute_error: float = 0.0
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,11 @@ from wellsift.distributed.scratch import materialise
 from wellsift.distributed.sizes import fits_broadcast, total_bytes
 from wellsift.functions.sql import aggregate, array, literal, number, quote, with_columns
 
-# A key counts as hot from this share of the rows on, so there are at most its inverse of them.
-HOT_KEY_SHARE = 0.001
+# A key is hot if it would fill a quarter of a partition by itself, and holds at least this share of the rows.
+LEAST_HOT_SHARE = 0.001
+
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
 
 # Searching a list of this many values costs less than a join.
 MAX_INLINED_VALUES = 32
@@ -32,9 +35,10 @@ def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], key_sourc
     if df.isStreaming:
         return df.join(table.hint("merge"), list(keys), "left")
     fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
-    hot_keys = key_source.selectExpr(f"{fingerprint} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    hot_share = max(0.25 / shuffle_partitions(df), LEAST_HOT_SHARE)
+    hot_keys = key_source.selectExpr(f"{fingerprint} AS key").freqItems(["key"], hot_share).first()[0]
     is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})" if hot_keys else "false"
-    salts = f"if({is_hot}, {shuffle_partitions(df)}L, 1L)"
+    salts = f"if({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(df)}L, 1L)"
     row = ", ".join(quote(field.name) for field in df.schema if not isinstance(field.dataType, MapType))
     scattered = df.selectExpr("*", f"pmod(xxhash64({row}), {salts}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
@@ -107,16 +111,18 @@ class ValueTable:
         spark = self.table.sparkSession
         return [name for name, size in zip(rising, accumulate(map(sizes.get, rising))) if fits_broadcast(spark, size)]
 
-    def _inlined(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def _inlined(self, df: DataFrame, features: Sequence[str], columns: Mapping[str, float | None]) -> DataFrame:
         """Attach without a join, by writing the few entries of the features into the plan."""
         entries = self.table.where(f"feature IN ({', '.join(map(literal, features))})")
         rows, kinds = sorted(entries.select("feature", "value", *columns).collect()), dict(entries.dtypes)
         places, learnt = {}, {}
         for feature in features:
             own, place = [row for row in rows if row.feature == feature], learnt_column(feature, "entry")
-            places[place] = f"int(array_position({array(literal(row.value) for row in own)}, {quote(feature)}))"
-            for column in columns:
-                listed = array([f"cast(NULL AS {kinds[column]})", *(literal(row[column]) for row in own)])
+            position = f"array_position({array(literal(row.value) for row in own)}, {quote(feature)})"
+            places[place] = f"int(coalesce({position}, 0))"
+            for column, missing in columns.items():
+                numbers = (missing, *(missing if row[column] is None else row[column] for row in own))
+                listed = f"cast({array(map(literal, numbers))} AS array<{kinds[column]}>)"
                 learnt[learnt_column(feature, column)] = f"get({listed}, {quote(place)})"
         return with_columns(with_columns(df, places), learnt)
 
@@ -130,14 +136,23 @@ class ValueTable:
             df = df.join(shared.toDF(key, *names), same_value, "left")
         return df
 
-    def attach(self, df: DataFrame, features: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Add the `columns` of the row's value of each feature, named by `learnt_column`; null if it has no entry."""
+    def attach(self, df: DataFrame, features: Sequence[str], columns: Mapping[str, float | None]) -> DataFrame:
+        """Add `columns` for the row's value of each feature, named by `learnt_column`, and some working columns.
+
+        Each column is given with the number, or None, that a value without an entry gets.
+        """
         small, joined = self._small_features(features, len(columns)), df
         for feature in (name for name in features if name not in small):
             entries = self.table.where(f"feature = {literal(feature)}").select("value", *columns)
             named = entries.toDF(feature, *(learnt_column(feature, column) for column in columns))
             joined = _salted_join(joined, named, [feature], df)
         if medium := [name for name in small if self.n_values(name) > MAX_INLINED_VALUES]:
-            joined = self._broadcast(joined, medium, columns)
+            joined = self._broadcast(joined, medium, list(columns))
         tiny = [name for name in small if name not in medium]
+        defaults = {
+            learnt_column(feature, column): f"coalesce({quote(learnt_column(feature, column))}, {literal(missing)})"
+            for feature, (column, missing) in product(features, columns.items())
+            if feature not in tiny and missing is not None
+        }
+        joined = with_columns(joined, defaults)
         return self._inlined(joined, tiny, columns) if tiny else joined

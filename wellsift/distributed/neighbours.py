@@ -7,7 +7,7 @@ Either way the result is exact unless an error is allowed, and no step compares
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,7 +51,8 @@ class _Matcher:
         donors = donors.sort_by("id")
         found = Search(self.points(queries), queries["wanted"].to_numpy(), self.points(donors), self.metric, self.k)
         exists = found.rows >= 0
-        chosen = donors.select(["id", "payload" if "payload" in donors.column_names else "point"]).take(found.rows[exists])
+        payload = "payload" if "payload" in donors.column_names else "point"
+        chosen = donors.select(["id", payload]).take(found.rows[exists])
         fields = [found.distances[exists], *(column.combine_chunks() for column in chosen.columns)]
         neighbours = to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "payload"]), exists.sum(axis=1))
         own = queries.select(self.schema.names[:-1]).columns
@@ -133,11 +134,14 @@ def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray,
     return materialise(df.mapInArrow(send, StructType([*df.schema]).add("cell", "long")))
 
 
-def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher) -> DataFrame:
-    """Search each cell. A cell that is crowded on either side is tiled, so no group outgrows a tile."""
+def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher, keep_all: bool) -> DataFrame:
+    """Search each cell. A cell that is crowded on either side is tiled, so no group outgrows a tile.
+
+    Queries in a cell without donors are returned, without neighbours, only if `keep_all` is set.
+    """
     query_parts = aggregate(queries, ["cell"], {"query_parts": f"ceil(count(*) / {matcher.tile_rows})"})
     donor_parts = aggregate(donors, ["cell"], {"donor_parts": f"ceil(count(*) / {matcher.tile_rows})"})
-    one_row_per_cell = materialise(query_parts.join(donor_parts, "cell"))
+    one_row_per_cell = materialise(query_parts.join(donor_parts, "cell", "left" if keep_all else "inner").fillna(1))
 
     def tiled(df: DataFrame, own: str, other: str):
         own_part = f"pmod(xxhash64({', '.join(map(quote, df.columns))}), {own}_parts) AS {own}_part"
@@ -158,14 +162,14 @@ def _partitioned_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher)
     cells = _CellMap.from_pilots(pilots.select("id", "point").toArrow(), matcher)
     placed = _sent_to_cells(donors, cells.donor_cells)
 
-    def search(asking: DataFrame, route: Callable) -> DataFrame:
-        return _match_in_cells(_sent_to_cells(asking, route), placed, matcher)
+    def search(asking: DataFrame, route: Callable, keep_all: bool = False) -> DataFrame:
+        return _match_in_cells(_sent_to_cells(asking, route), placed, matcher, keep_all)
 
     def nearest(found: DataFrame) -> DataFrame:
         merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {matcher.k})"
         return aggregate(found, queries.columns, {"neighbours": merged})
 
-    at_home = materialise(nearest(search(queries, cells.home_cells)))
+    at_home = materialise(nearest(search(queries, cells.home_cells, keep_all=True)))
     radius = f"coalesce(get(neighbours, {matcher.k - 1}).distance, double('inf'))"
     return nearest(at_home.union(search(select(at_home, queries.columns, {"radius": radius}), cells.further_cells)))
 
@@ -180,30 +184,19 @@ def _broadcast_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher) ->
     return queries.mapInArrow(search, matcher.schema)
 
 
-def nearest_neighbours(
-    queries: DataFrame,
-    donors: DataFrame,
-    scales: Sequence[float],
-    k: int = 5,
-    relative_error: float = 0.0,
-    absolute_error: float = 0.0,
-) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, donors: DataFrame, metric: Metric, k: int = 5) -> DataFrame:
     """Add `neighbours`, up to `k` structs (distance, id, payload), nearest first and ties to the lower id.
 
     `donors` has a unique bigint `id`, a `point` (array<double>, null where a dimension is missing) and
     optionally a `payload` to hand back in place of the point. `queries` has distinct rows with a `point`, and
-    optionally `wanted`, the dimension that a donor must have. See `kdtree.Metric` for distance and errors.
+    optionally `wanted`, the dimension that a donor must have.
     """
     spark = queries.sparkSession
     ship_package(spark)
     asking = queries if "wanted" in queries.columns else queries.selectExpr("*", "-1 AS wanted")
     giving = donors.selectExpr("bigint(id) AS id", "point", *{"payload"}.intersection(donors.columns))
-    having = [f"count(point[{dimension}])" for dimension in range(len(scales))]
-    (n_queries, *demand), (donor_bytes,) = together(
-        spark, asking.selectExpr("count(*)", *having).first, giving.selectExpr(total_bytes(giving)).first
-    )
+    n_queries, (donor_bytes,) = together(spark, asking.count, giving.selectExpr(total_bytes(giving)).first)
 
-    metric = Metric(np.array(scales, dtype=float), np.array(demand) / max(n_queries, 1), relative_error, absolute_error)
     neighbour = StructType().add("distance", "double").add("id", "long").add("payload", giving.schema[-1].dataType)
     schema = StructType([*asking.schema]).add("neighbours", ArrayType(neighbour)).toNullable()
     matcher = _Matcher(metric, k, group_rows(spark), schema)

@@ -37,7 +37,7 @@ def fill_height_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_measures_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every missing measure, the mean of five training points that are alike in the other measures, and their ids."""
+    """For every missing measure, the mean of five training points alike in the other measures, and their ids."""
     tables = Tables(spark, data_dir)
     similar_rows = NearestFill.fit(tables.training(*MEASURES), MEASURES, allowed_error=SIMILARITY_ERROR)
     return similar_rows.fills(tables.both(*MEASURES), ROW_KEY)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.scratch import materialise
+from wellsift.functions.sql import with_columns
 from wellsift.sources.csv_files import FILE, LINE, align_labels, delivery_agreement, parse_records
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import RECORD_FIELDS, Tables
@@ -51,7 +52,7 @@ def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables = Tables(spark, data_dir)
     records = tables.read("waterpoints")
     recorded = records.selectExpr("id", "region", "true AS recorded")
-    labels = tables.read("waterpoint_labels").selectExpr("*", f"{class_code('status_group')} AS class", "true AS listed")
+    labels = with_columns(tables.read("waterpoint_labels"), {"class": class_code("status_group"), "listed": "true"})
     verdict = """CASE WHEN recorded IS NULL THEN 'no_features' WHEN listed IS NULL THEN 'no_label'
                       WHEN class IS NULL THEN 'bad_class' ELSE 'ok' END AS verdict"""
     judged = recorded.join(labels, "id", "full").selectExpr("id", "region", "status_group", "class", verdict)

@@ -27,7 +27,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
         return select(scaler.apply(rows).fillna(0.0, MEASURES), keep, {"point": vector(MEASURES)})
 
     voters = points(labelled, "id", "class").withColumnRenamed("class", "label")
-    return Voters(voters, (1.0,) * len(MEASURES), Roles().n_classes).vote(points(tables.scoring(*MEASURES), "id"))
+    return Voters(voters, len(MEASURES), Roles().n_classes).vote(points(tables.scoring(*MEASURES), "id"))
 
 
 def gaussian_bayes_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,6 +109,6 @@ class TokenBayes:
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The columns `keep`, the predicted class and the unnormalised log score of each class."""
-        features, weights = self.roles.features, [f"weight_{c}" for c in self.roles.classes]
-        terms = [[f"coalesce({quote(learnt_column(name, own))}, 0)" for name in features] for own in weights]
+        features, weights = self.roles.features, {f"weight_{c}": 0.0 for c in self.roles.classes}
+        terms = [[quote(learnt_column(name, own)) for name in features] for own in weights]
         return _decided(self.tokens.attach(self._tokens(df, self.roles), features, weights), keep, self.base, terms)

@@ -137,7 +137,9 @@ def fit_bins(blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequ
     return Bins((*ordered, *(np.arange(size) + 0.5 for size in category_sizes)), len(category_sizes))
 
 
-def bin_blocks(blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequence[int] = ()) -> tuple[Bins, Blocks]:
+def bin_blocks(
+    blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequence[int] = ()
+) -> tuple[Bins, Blocks]:
     """Fit bins and store the blocks as bin numbers, so that later passes read an eighth of the bytes."""
     bins = fit_bins(blocks, design, max_bins, category_sizes)
     return bins, blocks.mapped(lambda features: bins.codes(design.inputs(features)))

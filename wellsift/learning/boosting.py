@@ -252,7 +252,7 @@ class _InputChooser:
         self.standardised = block.x - block.x.mean(axis=1, keepdims=True, dtype=np.float32)
         self.standardised /= np.maximum(np.linalg.norm(self.standardised, axis=1, keepdims=True), 1)
 
-    def draw(self, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], wanted: int, seed: Sequence[int]) -> np.ndarray:
+    def draw(self, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], wanted: int, seed: list[int]) -> np.ndarray:
         """For each run, `wanted` ascending input numbers; all inputs if there are no more than that."""
         n_inputs, n_rows = self.standardised.shape
         if n_inputs <= wanted:
@@ -265,7 +265,7 @@ class _InputChooser:
         return np.sort(np.argpartition(-lots, wanted, axis=1)[:, :wanted])
 
 
-def _fit_to_gradients(run: _Run, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], inputs: np.ndarray) -> list[Trees]:
+def _fit_trees(run: _Run, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], inputs: np.ndarray) -> list[Trees]:
     """One tree for each set of rows, on its own gradients and inputs, all grown side by side."""
     whole, learner = run.model.bins.layout, run.learner
     layout = Layout(whole.sizes[inputs].max(axis=0))
@@ -288,10 +288,10 @@ def _nominate(run: _Run, nominators: Sequence[_Nominator], steps: range, chooser
         derivatives = [own.derivatives(at_steps[place]) for own, at_steps in nominators]
         gradients = [axes @ own[:n_classes] for own in derivatives]
         inputs = chooser.draw(rows, gradients, run.learner.max_features, [run.seed, step])
-        nominated.append(_fit_to_gradients(run, rows, gradients, inputs))
+        nominated.append(_fit_trees(run, rows, gradients, inputs))
         # A tree stands in, at half strength, for those that other blocks nominate until this block's next turn.
         later_weights = run.weights[steps[place + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True) / 2
-        for own_rows, at_steps, own, tree in zip(rows, margins, derivatives, nominated[-1]) if len(later_weights) else ():
+        for own_rows, at_steps, own, tree in zip(rows, margins, derivatives, nominated[-1]):
             (leaves,) = own_rows.sets.leaf_numbers(tree)
             values, _ = run.learner.newton_step(_leaf_sums(leaves, own), BLOCK_DAMPING)
             at_steps[place + 1 :] += later_weights * values.take(leaves, axis=1).ravel()

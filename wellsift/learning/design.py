@@ -71,7 +71,8 @@ class Design:
             "std": (mean, deviation),
             "norm": (np.minimum(low, mean), np.where(low < high, high - low, 1.0)),
         }.get(preprocess, (0.0, 1.0))
-        return replace(self, offset=offset, divisor=divisor, centre=(mean - offset) / divisor, spread=deviation / divisor)
+        centre, spread = (mean - offset) / divisor, deviation / divisor
+        return replace(self, offset=offset, divisor=divisor, centre=centre, spread=spread)
 
     def inputs(self, features: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
         """The inputs of all rows, or of those at the given positions."""

@@ -167,8 +167,8 @@ def _within_budget(nodes: np.ndarray, tree: np.ndarray, priority: np.ndarray, ma
 def grow(n_trees: int, rules: Rules, find_splits: Callable[[Trees, np.ndarray], Splits]) -> tuple[Trees, np.ndarray]:
     """Grow trees side by side and return them with the sums of their nodes.
 
-    A split's priority is the least gain on its path. Keeping the highest priorities gives the trees of
-    best-first growth, but needs one call of `find_splits` per level instead of one per leaf.
+    A split's priority is the least gain on its path. Keeping the highest priorities is best-first growth,
+    except that ties go to the earlier node, and needs one call of `find_splits` per level instead of one per leaf.
     """
     trees, max_depths = Trees.unsplit(n_trees), np.broadcast_to(rules.max_depth, n_trees)
     tree = open_nodes = np.arange(n_trees)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from wellsift.distributed.kdtree import Metric
 from wellsift.distributed.neighbours import nearest_neighbours
 from wellsift.distributed.scratch import materialise
 from wellsift.functions.numbers import position_of_largest
@@ -20,13 +22,14 @@ class Voters(Predictor):
     """The labelled `points` (id, label, point) that vote. Works on batch frames with distinct rows."""
 
     points: DataFrame
-    scales: tuple[float, ...]
+    width: int
     n_classes: int
     k: int = 5
 
     def vote(self, queries: DataFrame) -> DataFrame:
         """Replace `point` by `predicted`, the lowest class on ties, and `neighbour_ids`, nearest first."""
-        found = nearest_neighbours(queries, self.points.withColumnRenamed("label", "payload"), self.scales, self.k)
+        donors = self.points.withColumnRenamed("label", "payload")
+        found = nearest_neighbours(queries, donors, Metric(np.ones(self.width)), self.k)
         votes = [f"size(neighbours) - size(array_remove(neighbours.payload, {c}))" for c in range(self.n_classes)]
         result = {"predicted": position_of_largest(votes), "neighbour_ids": "neighbours.id"}
         return select(found, queries.drop("point").columns, result)
@@ -45,6 +48,6 @@ class NearestNeighbours(Learner):
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         stored = (materialise(data.input_frame(task)) for task in tasks)
         return [
-            Voters(points, (1.0,) * task.design.width, data.roles.n_classes, task.learner.k)
+            Voters(points, task.design.width, data.roles.n_classes, task.learner.k)
             for task, points in zip(tasks, stored)
         ]

@@ -91,4 +91,4 @@ class RareGrouping:
             value, kept = quote(name), quote(learnt_column(name, "kept"))
             grouped[name] = f"if({value} IS NOT NULL AND {kept} IS NULL, {literal(RARE)}, {value})"
         remaining = {name: grouped.get(name, quote(name)) for name in df.columns if name not in self.dropped}
-        return select(self.kept_values.attach(df, self.columns, ["kept"]), [], remaining)
+        return select(self.kept_values.attach(df, self.columns, {"kept": None}), [], remaining)

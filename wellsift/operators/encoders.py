@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, product
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from wellsift.distributed.lookups import ValueTable, learnt_column
 from wellsift.functions.sql import aggregate_values, array, literal, quote, select, with_columns
+from wellsift.functions.values import translated
 from wellsift.operators.association import per_class_counts
 from wellsift.operators.evidence import class_pairs, weigh_values
 from wellsift.roles import Roles
@@ -83,29 +85,44 @@ class OneHot:
             for name in self.features
         }
 
-    def _place(self, feature: str) -> str:
-        """Expression for the place, from 0, of the row's indicator among those of the feature; null if it sets none."""
-        return f"int(nullif({quote(learnt_column(feature, 'place'))} - {self._skipped(feature)}, -1))"
+    def _attached(self, df: DataFrame, starts: Sequence[int], missing: int) -> tuple[DataFrame, list[str]]:
+        """The rows with the position of each feature's indicator, counted from its start; and those columns."""
+        skipped = translated("feature", {name: self._skipped(name) for name in self.features})
+        start = translated("feature", dict(zip(self.features, starts)))
+        table = self.values.with_columns({"position": f"int(nullif(place - {skipped}, -1) + {start})"})
+        columns = [quote(learnt_column(name, "position")) for name in self.features]
+        return table.attach(df, self.features, {"position": missing}), columns
 
     def numbered(self, df: DataFrame) -> DataFrame:
         """Replace each feature by the number, from 1, of the indicator that it sets, and by 0 if it sets none."""
-        numbers = {name: f"coalesce({self._place(name)} + 1, 0)" for name in self.features}
-        return select(with_columns(self.values.attach(df, self.features, ["place"]), numbers), df.columns, {})
+        attached, numbers = self._attached(df, [1] * len(self.features), missing=0)
+        return select(with_columns(attached, dict(zip(self.features, numbers))), df.columns, {})
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the sparse form: `width`, and the `positions` and `names` of the indicators that a row sets."""
-        starts = zip(self.features, self._starts())
-        positions = (f"coalesce({self._place(name)} + {start}, -1)" for name, start in starts)
+        attached, positions = self._attached(df, self._starts(), missing=-1)
         names = (
-            f"if({self._place(name)} IS NULL, '', concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
-            for name in self.features
+            f"if({position} < 0, '', concat({literal(name + '_')}, {quote(name)}, '_onehot'))"
+            for name, position in zip(self.features, positions)
         )
         sparse = {
             "width": f"int({self.width})",
             "positions": f"array_remove({array(positions)}, -1)",
             "names": f"array_remove({array(names)}, '')",
         }
-        return select(self.values.attach(df, self.features, ["place"]), df.columns, sparse)
+        return select(attached, df.columns, sparse)
+
+
+def _column_labels(values: Sequence[str]) -> dict[str, str]:
+    """Values as parts of column names. Spark ignores case and expands ${...} there, so such values are altered."""
+    labels, taken = {}, set()
+    for value in values:
+        label = value.replace("${", "$(")
+        while label.lower() in taken:
+            label += "~"
+        taken.add(label.lower())
+        labels[value] = label
+    return labels
 
 
 @dataclass(frozen=True)
@@ -134,23 +151,26 @@ class CategoryEncoder:
         indicated = OneHot(values, roles.categorical).indicated_values() if "onehot" in encoders else {}
         return cls(values, roles, tuple(encoders), indicated)
 
-    def _looked_up(self, encoder: str) -> list[str]:
-        """The columns of `values` that an encoder needs."""
-        weights = [f"woe_{i}" for i in range(len(class_pairs(self.roles)))]
-        return {"woe": weights, "binary": ["ordinal"], "count": ["n"], "onehot": []}.get(encoder, [encoder])
+    def _looked_up(self, encoder: str) -> dict[str, float | None]:
+        """The columns of `values` that an encoder needs, each with what a null or unseen value gets."""
+        if encoder == "woe":
+            return {f"woe_{i}": 0.0 for i in range(len(class_pairs(self.roles)))}
+        return dict.fromkeys({"binary": ["ordinal"], "count": ["n"], "onehot": []}.get(encoder, [encoder]))
 
     def _encoded(self, feature: str, encoder: str) -> dict[str, str]:
         """The columns that one encoder makes of one feature, as expressions over what `apply` attaches."""
         learnt = [quote(learnt_column(feature, column)) for column in self._looked_up(encoder)]
         if encoder == "woe":
             suffixes = [f"woe_{i}" for i in range(len(learnt))] if len(learnt) > 1 else ["woe"]
-            return {f"{feature}_{suffix}": f"coalesce({weight}, 0)" for suffix, weight in zip(suffixes, learnt)}
+            return {f"{feature}_{suffix}": weight for suffix, weight in zip(suffixes, learnt)}
         if encoder == "binary":
             code, digits = f"coalesce({learnt[0]} + 1, 0)", max(self.values.n_values(feature).bit_length(), 1)
             return {f"{feature}_{i}_binary": f"int(bit_get({code}, {digits - 1 - i}))" for i in range(digits)}
         if encoder == "onehot":
-            values = self.indicated[feature]
-            return {f"{feature}_{value}_onehot": f"int({quote(feature)} <=> {literal(value)})" for value in values}
+            return {
+                f"{feature}_{label}_onehot": f"int({quote(feature)} <=> {literal(value)})"
+                for value, label in _column_labels(self.indicated[feature]).items()
+            }
         return {f"{feature}_{encoder}": learnt[0]}
 
     def columns(self, feature: str, encoder: str) -> list[str]:
@@ -168,6 +188,6 @@ class CategoryEncoder:
         sources, outputs = self.roles.categorical, {}
         for feature, encoder in product(sources, self.encoders):
             outputs |= self._encoded(feature, encoder)
-        needed = sorted({column for encoder in self.encoders for column in self._looked_up(encoder)})
+        needed = ChainMap(*map(self._looked_up, self.encoders))
         others = [name for name in df.columns if keep_sources or name not in sources]
         return select(self.values.attach(df, sources, needed) if needed else df, others, outputs)

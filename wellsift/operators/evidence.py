@@ -31,7 +31,8 @@ def weigh_values(counts: DataFrame, pairs: Sequence[tuple[int, int]]) -> ValueTa
 
     weights, information = {}, {}
     for i, (good, bad) in enumerate(pairs):
-        all_good, all_bad, lowest, highest = map(values.total, (f"n_{good}", f"n_{bad}", f"min_odds_{i}", f"max_odds_{i}"))
+        all_good, all_bad = values.total(f"n_{good}"), values.total(f"n_{bad}")
+        lowest, highest = values.total(f"min_odds_{i}"), values.total(f"max_odds_{i}")
         finite_odds = f"coalesce({odds[i]}, CASE WHEN n_{good} > 0 THEN {highest} WHEN n_{bad} > 0 THEN {lowest} END)"
         weights[f"woe_{i}"] = f"coalesce(ln(try_divide({finite_odds}, try_divide({all_good}, {all_bad}))), 0)"
         gap = f"try_divide(n_{good}, {all_good}) - try_divide(n_{bad}, {all_bad})"

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.arrays import vector
+from wellsift.distributed.kdtree import Metric
 from wellsift.distributed.lookups import Lookup
 from wellsift.distributed.neighbours import nearest_neighbours
+from wellsift.distributed.parallel import together
 from wellsift.functions.sql import aggregate, aggregate_values, array, literal, number, quote, select, with_columns
 from wellsift.operators.summary import Summary, summarise
 
@@ -108,7 +111,7 @@ class NearestFill:
     summaries: dict[str, Summary]
     required: tuple[str, ...]
     k: int
-    allowed_error: tuple[float, float]
+    metric: Metric
 
     @classmethod
     def fit(
@@ -120,10 +123,21 @@ class NearestFill:
         k: int = 5,
         allowed_error: tuple[float, float] = (0.0, 0.0),
     ) -> NearestFill:
-        has_something = " OR ".join(f"{quote(name)} IS NOT NULL" for name in columns if name not in required)
-        giving = df.where(f"({has_something}) AND {_has_all(required)}")
+        targets = [name for name in columns if name not in required]
+        n_gaps = " + ".join(f"int({quote(name)} IS NULL)" for name in targets)
+        giving = df.where(f"{n_gaps} < {len(targets)} AND {_has_all(required)}")
         donors = select(giving, [], {"id": quote(key), "point": vector(columns)})
-        return cls(donors, summarise(df, columns), tuple(required), k, allowed_error)
+
+        # The search is laid out for training's gaps, so a row's fill does not depend on the batch that it comes in.
+        beside_gaps = (f"coalesce(sum(if({quote(name)} IS NULL, 0, _gaps)), 0) + 1" for name in columns)
+        summaries, counts = together(
+            df.sparkSession,
+            lambda: summarise(df, columns),
+            with_columns(df, {"_gaps": n_gaps}).selectExpr(*beside_gaps).first,
+        )
+        demand = np.array([0 if targets == [name] else n / max(counts) for name, n in zip(columns, counts)])
+        metric = Metric(np.array([s.scale for s in summaries.values()]), demand, *allowed_error)
+        return cls(donors, summaries, tuple(required), k, metric)
 
     @property
     def targets(self) -> list[str]:
@@ -136,8 +150,7 @@ class NearestFill:
         gaps = array(f"if({quote(name)} IS NULL, {columns.index(name)}, NULL)" for name in self.targets)
         queries = select(df, keys, {"point": point, "wanted": f"explode({gaps})"}).where("wanted IS NOT NULL")
 
-        scales = [s.scale for s in self.summaries.values()]
-        found = nearest_neighbours(queries, self.donors, scales, self.k, *self.allowed_error)
+        found = nearest_neighbours(queries, self.donors, self.metric, self.k)
         given = " + ".join(f"coalesce(get(neighbours, {i}).payload[wanted], 0)" for i in range(self.k))
         means = array(number(s.mean) for s in self.summaries.values())
         return select(

@@ -87,8 +87,8 @@ def fit_folds(
 
     def part_sizes(sizes: list[int]) -> list[list[int]]:
         # Like dealing cards: each stratum goes on at the fold where the one before it stopped.
-        starts = [0, *accumulate(sizes)]
-        return [[n // folds + ((f - start) % folds < n % folds) for f in range(folds)] for n, start in zip(sizes, starts)]
+        strata = zip(sizes, [0, *accumulate(sizes)])
+        return [[n // folds + ((fold - start) % folds < n % folds) for fold in range(folds)] for n, start in strata]
 
     draw = uniform_draw([quote(roles.key)], seed, f"{'stratified ' * stratified}folds {repeat}")
     return Partition.fit(df, draw, _class_strata(roles) if stratified else ["true"], range(folds), part_sizes)

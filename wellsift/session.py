@@ -6,15 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A run compiles several hundred distinct stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, so Spark should split wide projections rather than fuse them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("wellsift").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("wellsift").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -11,7 +11,7 @@ from wellsift.distributed.running import renumber
 from wellsift.distributed.scratch import materialise
 from wellsift.functions.numbers import finite
 from wellsift.functions.sql import aggregate, literal, quote, select, with_columns
-from wellsift.functions.values import matches, translated
+from wellsift.functions.values import matches
 from wellsift.sources.tables import RECORD_FIELDS, SCHEMAS, Tables
 from wellsift.waterpoints import class_code
 
@@ -22,8 +22,14 @@ FILE_NAMES = {"waterpoints": "Train.csv", "waterpoint_labels": "Train labels.csv
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 FIELD_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}"?)?+[^,]*+)'
 QUOTED_FIELD = rf'(?s)"({QUOTED_TEXT})"?(.*)'
-INTEGER = r"-?[0-9]+"
-DECIMAL = r"-?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
+
+# How the values of each type must be written; Spark's casts would accept more.
+SPELLINGS = {
+    "int": r"-?[0-9]+",
+    "bigint": r"-?[0-9]+",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?",
+    "boolean": "True|False",
+}
 
 FILE = ("delivery_id", "file_kind")
 LINE = ("line_id", *FILE, "line_no", "line")
@@ -47,22 +53,18 @@ def _data_lines(lines: DataFrame, *kinds: str) -> DataFrame:
 
 
 def _fields(line: str) -> str:
-    """Expression for the fields of a line, unquoted. Lines without a quote take the quick way."""
+    """Expression for the fields of a line, unquoted and null if empty. Lines without a quote take the quick way."""
     raw = f"regexp_extract_all(concat(',', {line}), {literal(FIELD_AFTER_COMMA)}, 1)"
     inside, after = (f"regexp_extract(f, {literal(QUOTED_FIELD)}, {group})" for group in (1, 2))
     unquoted = f"""if(startswith(f, '"'), concat(replace({inside}, '""', '"'), {after}), f)"""
-    return f"""if(contains({line}, '"'), transform({raw}, f -> {unquoted}), split({line}, ','))"""
+    texts = f"""if(contains({line}, '"'), transform({raw}, f -> {unquoted}), split({line}, ','))"""
+    return f"transform({texts}, text -> nullif(text, ''))"
 
 
-def _typed(text: str, kind: str) -> str:
-    """Expression for a field's value; null if the field is empty or not a strict spelling of its type."""
-    if kind == "string":
-        return f"nullif({text}, '')"
-    if kind == "boolean":
-        return translated(text, {"True": True, "False": False})
-    if kind == "double":
-        return f"if({matches(text, DECIMAL)}, {finite(text)}, NULL)"
-    return f"if({matches(text, INTEGER)}, try_cast({text} AS {kind}), NULL)"
+def _is_valid(text: str, kind: str) -> str:
+    """Expression for whether a field is a strict spelling of its type and fits into it; false for an empty one."""
+    value = finite(f"try_cast({text} AS {kind})")
+    return f"({value} IS NOT NULL AND {matches(text, SPELLINGS[kind])})"
 
 
 def parse_records(lines: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, key: str = "id") -> DataFrame:
@@ -72,12 +74,12 @@ def parse_records(lines: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, k
     same file has the key). Spark's CSV reader is not used because it cannot tell these apart.
     """
     texts = {name: f"get(_fields, {place})" for place, name in enumerate(fields)}
-    typed = {name: _typed(texts[name], kind) for name, kind in fields.items()}
+    typed = {name: f"try_cast({texts[name]} AS {kind})" for name, kind in fields.items()}
     split = select(_data_lines(lines, "train", "test"), LINE, {"_fields": _fields("line")})
-    unreadable = (f"({texts[name]} <> '' AND {typed[name]} IS NULL)" for name in fields if fields[name] != "string")
-    fault = f"""CASE WHEN size(_fields) <> {len(fields)} THEN 'field_count'
-                     WHEN {typed[key]} IS NULL THEN 'bad_id'
-                     WHEN {" OR ".join(unreadable)} THEN 'bad_value' END"""
+    valid = {name: _is_valid(texts[name], kind) for name, kind in fields.items() if kind != "string"}
+    unreadable = " OR ".join(f"({texts[name]} IS NOT NULL AND NOT {valid[name]})" for name in valid)
+    fault = f"""CASE WHEN size(_fields) <> {len(fields)} THEN 'field_count' WHEN NOT {valid[key]} THEN 'bad_id'
+                     WHEN {unreadable} THEN 'bad_value' END"""
     checked = materialise(with_columns(split, {"_key": typed[key], "_fault": fault}))
 
     # Joining back on the unique line id, not on the key, keeps a much repeated key out of any one task.

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wellsift.functions.sql import select
 from wellsift.functions.values import strict_date
 from wellsift.sources.stages import Stage
-from wellsift.streaming.uploads import inspections
+from wellsift.streaming.uploads import inspections, restartable
 from wellsift.streaming.upserts import UpsertTable
 
 DAILY_CLASSES = "daily_classes"
@@ -27,15 +27,14 @@ def count_classes(uploads: DataFrame, output_dir: str) -> DataStreamWriter:
     """
     stored = _count_table(uploads.sparkSession, output_dir)
     dated = select(inspections(uploads), ["upload_id", "received_at", "class"], {"day": strict_date("date_recorded")})
-    return (
+    counts = (
         dated.where("day IS NOT NULL")
         .dropDuplicates(["upload_id"])
         .groupBy("day", "class")
         .agg(F.count("*").alias("n"), F.max("received_at").alias("last_received_at"))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _batch_id: stored.upsert(changed))
-        .option("checkpointLocation", f"{output_dir}/checkpoints/{DAILY_CLASSES}")
     )
+    writer = restartable(counts, output_dir, DAILY_CLASSES).outputMode("update")
+    return writer.foreachBatch(lambda changed, _batch_id: stored.upsert(changed))
 
 
 def daily_class_shares(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from wellsift.operators.impute import GroupMeans
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
+from wellsift.streaming.uploads import restartable
 from wellsift.waterpoints import COORDINATES, MIN_OCCURRENCES, known_values, record_age
 
-ENCODED_UPLOADS = "encoded_uploads"
+ENCODED = "encoded_uploads"
 FIELDS = {
     "upload_id": "bigint",
     "id": "bigint",
@@ -45,7 +46,8 @@ class UploadEncoder:
             lambda: RareGrouping.fit(tables.training("ward"), ["ward"], MIN_OCCURRENCES, drop_constant=False),
         )
         grouped = rare_wards.apply(tables.labelled("ward"))
-        return cls(region_means, rare_wards, CategoryEncoder.fit(grouped, Roles(categorical=("ward",)), ["mean_target"]))
+        ward_means = CategoryEncoder.fit(grouped, Roles(categorical=("ward",)), ["mean_target"])
+        return cls(region_means, rare_wards, ward_means)
 
     def apply(self, uploads: DataFrame) -> DataFrame:
         rows = known_values(uploads, ["upload_id", "id", "date_recorded", "region", "ward", *COORDINATES])
@@ -60,16 +62,11 @@ def encode_uploads(uploads: DataFrame, tables: Tables, output_dir: str) -> DataS
     A repeat may come at any time, so there is no watermark: the state store keeps one id per upload.
     """
     encoder = Stage(tables.spark, output_dir, "upload_encoder").fitted_once(lambda: UploadEncoder.fit(tables))
-    return (
-        encoder.apply(uploads)
-        .dropDuplicates(["upload_id"])
-        .writeStream.format("parquet")
-        .option("path", f"{output_dir}/{ENCODED_UPLOADS}")
-        .option("checkpointLocation", f"{output_dir}/checkpoints/{ENCODED_UPLOADS}")
-    )
+    distinct = encoder.apply(uploads).dropDuplicates(["upload_id"])
+    return restartable(distinct, output_dir, ENCODED).format("parquet").option("path", f"{output_dir}/{ENCODED}")
 
 
 def encoded_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
     """What `encode_uploads` has committed so far."""
     schema = ", ".join(f"{name} {kind}" for name, kind in FIELDS.items())
-    return spark.read.schema(schema).parquet(f"{output_dir}/{ENCODED_UPLOADS}")
+    return spark.read.schema(schema).parquet(f"{output_dir}/{ENCODED}")

@@ -14,7 +14,7 @@ from wellsift.operators.encoders import CategoryEncoder
 from wellsift.plans.experiments import FOR_LINEAR_MODELS, Experiment
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
-from wellsift.streaming.uploads import RECENCY, before_any_upload
+from wellsift.streaming.uploads import RECENCY, before_any_upload, restartable
 from wellsift.streaming.upserts import UpsertTable, newest
 from wellsift.waterpoints import CORE_FEATURES, SEED, class_name, known_values
 
@@ -55,4 +55,4 @@ def score_uploads(uploads: DataFrame, tables: Tables, output_dir: str, model: st
         predictions.upsert(newest(scorer.apply(batch), ["id"], RECENCY))
 
     records = known_values(uploads, ["id", *RECENCY, *CORE_FEATURES.features])
-    return records.writeStream.foreachBatch(score_batch).option("checkpointLocation", f"{output_dir}/checkpoints/{PREDICTIONS}")
+    return restartable(records, output_dir, PREDICTIONS).foreachBatch(score_batch)

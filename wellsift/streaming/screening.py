@@ -15,7 +15,7 @@ from wellsift.operators.association import MIN_SIGNIFICANCE, class_counts, crame
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
-from wellsift.streaming.uploads import RECENCY, before_any_upload, inspections
+from wellsift.streaming.uploads import RECENCY, before_any_upload, inspections, restartable
 from wellsift.streaming.upserts import UpsertTable, newest
 from wellsift.waterpoints import CORE_CATEGORIES
 
@@ -39,8 +39,8 @@ def screen_uploads(
 
     def store(records: DataFrame, counts: DataFrame) -> None:
         counts = materialise(counts)
-        keep = f"coalesce(cramers_v >= {number(threshold)}, true)"
-        known.upsert(records, {"counts": counts, "screen": with_columns(cramers_v_of_counts(counts, ROLES), {"keep": keep})})
+        keep = f"coalesce(cramers_v >= {number(threshold)}, true) AS keep"
+        known.upsert(records, {"counts": counts, "screen": cramers_v_of_counts(counts, ROLES).selectExpr("*", keep)})
 
     def absorb_batch(batch: DataFrame, _batch_id: int) -> None:
         arrived = materialise(newest(batch, ["id"], RECENCY))
@@ -51,8 +51,7 @@ def screen_uploads(
     if known.stage.find() is None:
         labelled = before_any_upload(tables.labelled(*ROLES.features)).select(*columns)
         store(labelled, class_counts(labelled, ROLES))
-    writer = inspections(uploads).select(*columns).writeStream.foreachBatch(absorb_batch)
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoints/{LIVE_SCREEN}")
+    return restartable(inspections(uploads).select(*columns), output_dir, LIVE_SCREEN).foreachBatch(absorb_batch)
 
 
 def current_screen(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def inspections(uploads: DataFrame) -> DataFrame:
     return with_columns(uploads, {"class": class_code("status_group")}).where("class IS NOT NULL")
 
 
+def restartable(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
+    """A writer that keeps its progress and state in the output folder, under `name`."""
+    return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
     query = writer.trigger(availableNow=True).start()
