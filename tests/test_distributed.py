@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wellsift.distributed import blocks, parallel
 from wellsift.distributed.blocks import Blocks
-from wellsift.distributed.kdtree import Metric
+from wellsift.distributed.kdtree import Metric, Search
 from wellsift.distributed.lookups import Lookup, ValueTable, learnt_column
 from wellsift.distributed.neighbours import nearest_neighbours
 from wellsift.distributed.order_statistics import quantiles
@@ -96,7 +96,7 @@ def test_neighbours_equal_brute_force_with_gaps_ties_and_a_crowded_point(spark,
     points = random.integers(0, 12, (700, 3)).astype(float)
     points[random.random(points.shape) < 0.2] = np.nan
     points[::3] = (5, 5, 5)
-    wanted = random.integers(-1, 3, len(points))
+    wanted = random.integers(0, 3, len(points))
     rows = [(i, [None if np.isnan(v) else v for v in point], wanted[i]) for i, point in enumerate(points)]
     df = small_frame(spark, rows, "id bigint, point array<double>, wanted int")
     found = nearest_neighbours(df.where("id >= 500"), df.where("id < 500"), Metric(scales)).collect()
@@ -105,6 +105,13 @@ def test_neighbours_equal_brute_force_with_gaps_ties_and_a_crowded_point(spark,
     for row in found:
         squares = np.ma.masked_invalid(np.square((points[:500] - points[row.id]) / scales))
         distances = np.sqrt(squares.mean(axis=1)).filled(np.inf)
-        distances[(row.wanted >= 0) & np.isnan(points[:500, row.wanted])] = np.inf
+        distances[np.isnan(points[:500, row.wanted])] = np.inf
         nearest = [i for i in np.argsort(distances, kind="stable")[:5] if np.isfinite(distances[i])]
         assert [neighbour.id for neighbour in row.neighbours] == nearest
+
+
+def test_an_allowed_error_does_not_favour_low_values_of_the_missing_dimension():
+    donors = np.random.default_rng(5).random((20_000, 2))
+    queries = donors[:2000] * [1, np.nan]
+    found = Search(queries, np.ones(len(queries), int), donors, Metric(np.ones(2), absolute_error=0.1), k=5)
+    assert donors[found.rows, 1].mean() == pytest.approx(0.5, abs=0.03)

@@ -30,9 +30,6 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self._files.isFile(self._entry(name))
 
-    def size_of(self, name: str) -> int:
-        return self._files.getFileStatus(self._entry(name)).getLen()
-
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         entries = self._files.listStatus(self._entry("")) if self.has("") else []

@@ -11,6 +11,7 @@ from wellsift.distributed.arrays import groups
 
 LEAF_ROWS = 384
 ROUNDING_SLACK = 1e-12
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ def patterns(points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """The points grouped by the dimensions they have, as (mask, rows), the largest group first."""
     present = ~np.isnan(points)
     packed = np.packbits(present, axis=1)
-    found = [(present[rows[0]], rows) for _, rows in groups(packed.view(f"S{packed.shape[1]}").ravel())]
+    labels = packed.view({1: np.uint8, 2: np.uint16}.get(packed.shape[1], f"S{packed.shape[1]}"))
+    found = [(present[rows[0]], rows) for _, rows in groups(labels.ravel())]
     return sorted(found, key=lambda group: -len(group[1]))
 
 
@@ -48,6 +50,14 @@ def shared_dimensions(queries: np.ndarray, wanted: np.ndarray, mask: np.ndarray)
     return (~np.isnan(queries[:, mask])).sum(axis=1) * ((wanted < 0) | mask[wanted])
 
 
+def _lots(points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Numbers in [0, 1] that look random but depend only on the point and the node."""
+    mixed = np.nansum(points, axis=1).view(np.uint64) + nodes.astype(np.uint64)
+    for _ in range(2):
+        mixed = (mixed ^ (mixed >> 32)) * HASH_MULTIPLIER
+    return mixed / 2.0**64
+
+
 @dataclass(frozen=True)
 class KdTree:
     """Nested boxes from `low` to `high`. Node i sends x[dimension] > cut to left[i] + 1; leaves have left -1."""
@@ -57,6 +67,7 @@ class KdTree:
     left: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    size: np.ndarray
 
     @classmethod
     def build(cls, points: np.ndarray, metric: Metric, leaf_rows: int) -> tuple[KdTree, list[np.ndarray]]:
@@ -68,11 +79,11 @@ class KdTree:
             low, high = own.min(axis=1), own.max(axis=1)
             usable = (low < high) & (metric.demand > 0)
             if len(rows) <= leaf_rows or not usable.any():
-                nodes.append((0, 0.0, -1, low, high))
+                nodes.append((0, 0.0, -1, low, high, len(rows)))
                 continue
             widest = np.where(usable, own.std(axis=1) / metric.scales * metric.demand, -1).argmax()
             cut = np.clip(own[widest].mean(), low[widest], np.nextafter(high[widest], -np.inf))
-            nodes.append((widest, cut, len(members), low, high))
+            nodes.append((widest, cut, len(members), low, high, len(rows)))
             members += [rows[own[widest] <= cut], rows[own[widest] > cut]]
         return cls(*map(np.array, zip(*nodes))), members
 
@@ -86,11 +97,15 @@ class KdTree:
         return replace(self, low=low, high=high)
 
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        """A point that lacks a node's dimension follows a random one of the node's points, so no side is favoured."""
         nodes = np.zeros(len(points), dtype=np.int64)
         moving = np.arange(len(points))
         while len(moving := moving[self.left[nodes[moving]] >= 0]):
             at = nodes[moving]
-            nodes[moving] = self.left[at] + (points[moving, self.dimension[at]] > self.cut[at])
+            own, left = points[moving, self.dimension[at]], self.left[at]
+            right, lacking = own > self.cut[at], np.isnan(own)
+            right[lacking] = _lots(points[moving[lacking]], at[lacking]) > (self.size[left] / self.size[at])[lacking]
+            nodes[moving] = left + right
         return nodes
 
     def leaves_in_reach(

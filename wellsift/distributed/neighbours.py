@@ -8,7 +8,7 @@ Either way the result is exact unless an error is allowed, and no step compares
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +19,25 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wellsift.distributed.arrays import to_lists, to_matrix
 from wellsift.distributed.kdtree import KdTree, Metric, Search, patterns, shared_dimensions
-from wellsift.distributed.parallel import cores, together
+from wellsift.distributed.parallel import cores, shuffle_partitions, together
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.shipping import ship_package
 from wellsift.distributed.sizes import fits_broadcast, group_rows, total_bytes
 from wellsift.functions.numbers import uniform_draw
-from wellsift.functions.sql import aggregate, number, quote, select
+from wellsift.functions.sql import aggregate, number, quote, select, with_columns
 
 ROUTED_AT_ONCE = 250_000
 
-# Cell borders come from pilot points, at most the product of these. They affect the balance of tasks, not the result.
+# Cell borders come from a bounded number of pilot points. They affect the balance of tasks, not the result.
 PILOTS_PER_CELL = 32
-MAX_CELLS = 65_536
+MAX_PILOT_NUMBERS = 16_000_000
+
+# Cells are planned to fill this share of a tile, since pilots only estimate their size.
+CELL_FILL = 0.7
+TILES_PER_CORE = 2
 
 MIXED_CELL = 0
+TILE = ("cell", "query_part", "donor_part")
 
 
 @dataclass(frozen=True)
@@ -47,14 +52,23 @@ class _Matcher:
     def points(self, table: pa.Table) -> np.ndarray:
         return to_matrix(table["point"], len(self.metric.scales))
 
-    def match(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
-        donors = donors.sort_by("id")
-        found = Search(self.points(queries), queries["wanted"].to_numpy(), self.points(donors), self.metric, self.k)
+    def _neighbours(self, points: np.ndarray, wanted: np.ndarray, donors: pa.Table) -> pa.ListArray:
+        found = Search(points, wanted, self.points(donors), self.metric, self.k)
         exists = found.rows >= 0
-        payload = "payload" if "payload" in donors.column_names else "point"
-        chosen = donors.select(["id", payload]).take(found.rows[exists])
-        fields = [found.distances[exists], *(column.combine_chunks() for column in chosen.columns)]
-        neighbours = to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "payload"]), exists.sum(axis=1))
+        chosen, n_found = found.rows[exists], exists.sum(axis=1)
+        if "payload" in donors.column_names:
+            payload = donors["payload"].take(chosen).combine_chunks()
+        else:
+            payload = found.donors[chosen, wanted.repeat(n_found)]
+        fields = [found.distances[exists], donors["id"].to_numpy()[chosen], payload]
+        return to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "payload"]), n_found)
+
+    def match(self, queries: pa.Table, donors: pa.Table) -> pa.Table:
+        """Equal queries, which may be most of the table, are searched once."""
+        points, wanted = self.points(queries), queries["wanted"].to_numpy()
+        questions = np.column_stack([points, wanted]).view(f"V{8 * (points.shape[1] + 1)}").ravel()
+        _, distinct, copy_of = np.unique(questions, return_index=True, return_inverse=True)
+        neighbours = self._neighbours(points[distinct], wanted[distinct], donors.sort_by("id")).take(copy_of)
         own = queries.select(self.schema.names[:-1]).columns
         return pa.table([*own, neighbours], schema=to_arrow_schema(self.schema))
 
@@ -141,23 +155,27 @@ def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher, ke
     """
     query_parts = aggregate(queries, ["cell"], {"query_parts": f"ceil(count(*) / {matcher.tile_rows})"})
     donor_parts = aggregate(donors, ["cell"], {"donor_parts": f"ceil(count(*) / {matcher.tile_rows})"})
-    one_row_per_cell = materialise(query_parts.join(donor_parts, "cell", "left" if keep_all else "inner").fillna(1))
+    parts = query_parts.join(donor_parts, "cell", "left" if keep_all else "inner")
+    one_row_per_cell = materialise(with_columns(parts, {"donor_parts": "coalesce(donor_parts, 1)"}))
 
     def tiled(df: DataFrame, own: str, other: str):
-        own_part = f"pmod(xxhash64({', '.join(map(quote, df.columns))}), {own}_parts) AS {own}_part"
+        columns = list(map(quote, df.columns))
+        own_part = f"pmod(xxhash64({', '.join(columns)}), {own}_parts) AS {own}_part"
         other_parts = f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part"
-        copies = df.join(F.broadcast(one_row_per_cell), "cell").selectExpr("*", own_part, other_parts)
-        return copies.groupBy("cell", "query_part", "donor_part")
+        copies = df.join(F.broadcast(one_row_per_cell), "cell").selectExpr(*columns, own_part, other_parts)
+        # Searching costs far more than the bytes suggest, so these partitions must not be merged by size.
+        return copies.repartition(max(shuffle_partitions(df), 4 * cores(df)), *TILE).groupBy(*TILE)
 
     tiles = tiled(queries, "query", "donor").cogroup(tiled(donors, "donor", "query"))
     return tiles.applyInArrow(lambda asking, giving: matcher.match(asking, giving), matcher.schema)
 
 
-def _partitioned_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher) -> DataFrame:
+def _partitioned_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher, n_donors: int) -> DataFrame:
     # Of donors at one point only the first k can ever be chosen. Spark applies this limit before the shuffle.
-    ranked = donors.selectExpr("*", "row_number() OVER (PARTITION BY point ORDER BY id) AS place")
+    ranked = donors.selectExpr("*", "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY id) AS place")
     donors = materialise(ranked.where(f"place <= {matcher.k}").drop("place"))
-    pilot_share = PILOTS_PER_CELL * min(1 / matcher.tile_rows, MAX_CELLS / max(donors.count(), 1))
+    most_pilots = MAX_PILOT_NUMBERS / len(matcher.metric.scales)
+    pilot_share = min(PILOTS_PER_CELL / (CELL_FILL * matcher.tile_rows), most_pilots / max(n_donors, 1))
     pilots = donors.where(f"{uniform_draw(['id'], 0, 'cell borders')} < {number(pilot_share)}")
     cells = _CellMap.from_pilots(pilots.select("id", "point").toArrow(), matcher)
     placed = _sent_to_cells(donors, cells.donor_cells)
@@ -187,21 +205,27 @@ def _broadcast_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher) ->
 def nearest_neighbours(queries: DataFrame, donors: DataFrame, metric: Metric, k: int = 5) -> DataFrame:
     """Add `neighbours`, up to `k` structs (distance, id, payload), nearest first and ties to the lower id.
 
-    `donors` has a unique bigint `id`, a `point` (array<double>, null where a dimension is missing) and
-    optionally a `payload` to hand back in place of the point. `queries` has distinct rows with a `point`, and
-    optionally `wanted`, the dimension that a donor must have.
+    `donors` has a unique bigint `id` and a `point` (array<double>, null where a dimension is missing). `queries`
+    has distinct rows with a `point`. Either the donors have a `payload` to hand back, or each query names the
+    dimension `wanted`: its donors must have it, and their value in it is the payload.
     """
     spark = queries.sparkSession
     ship_package(spark)
-    asking = queries if "wanted" in queries.columns else queries.selectExpr("*", "-1 AS wanted")
-    giving = donors.selectExpr("bigint(id) AS id", "point", *{"payload"}.intersection(donors.columns))
-    n_queries, (donor_bytes,) = together(spark, asking.count, giving.selectExpr(total_bytes(giving)).first)
-
-    neighbour = StructType().add("distance", "double").add("id", "long").add("payload", giving.schema[-1].dataType)
+    has_payload = "payload" in donors.columns
+    asking = queries.selectExpr("*", "-1 AS wanted") if has_payload else queries
+    giving = donors.selectExpr("bigint(id) AS id", "point", *["payload"] * has_payload)
+    measure_donors = giving.selectExpr("count(*)", total_bytes(giving)).first
+    n_queries, (n_donors, donor_bytes) = together(spark, asking.count, measure_donors)
+
+    payload_type = giving.schema["payload"].dataType if has_payload else "double"
+    neighbour = StructType().add("distance", "double").add("id", "long").add("payload", payload_type)
     schema = StructType([*asking.schema]).add("neighbours", ArrayType(neighbour)).toNullable()
     matcher = _Matcher(metric, k, group_rows(spark), schema)
-    if n_queries < matcher.tile_rows * cores(asking):
-        asking = asking.repartition(cores(asking))
-
-    join = _broadcast_join if fits_broadcast(spark, donor_bytes) else _partitioned_join
-    return select(join(asking, giving, matcher), [*queries.columns, "neighbours"], {})
+    if fits_broadcast(spark, donor_bytes):
+        few_queries = n_queries < matcher.tile_rows * cores(asking)
+        found = _broadcast_join(asking.repartition(cores(asking)) if few_queries else asking, giving, matcher)
+    else:
+        # Tiles shrink until every core has a few.
+        tile_rows = min(matcher.tile_rows, max(n_queries, n_donors) // (TILES_PER_CORE * cores(asking)) + k)
+        found = _partitioned_join(asking, giving, replace(matcher, tile_rows=tile_rows), n_donors)
+    return select(found, [*queries.columns, "neighbours"], {})

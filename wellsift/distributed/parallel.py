@@ -45,4 +45,6 @@ def numbered_copies(df: DataFrame, count: str, name: str) -> DataFrame:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """How many partitions the session's shuffles start with."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))

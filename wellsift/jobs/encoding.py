@@ -32,7 +32,7 @@ def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def information_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All categories ranked by how well they tell broken water points from those that only need repair."""
-    labelled = Tables(spark, data_dir).labelled(*CATEGORIES, spread=True)
+    labelled = Tables(spark, data_dir).labelled(*CATEGORIES)
     return ranked_features(evidence.information_value(labelled, Roles(categorical=CATEGORIES)), "information_value")
 
 

@@ -54,9 +54,6 @@ def fill_name_and_subvillage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_backoff_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """A missing category becomes the usual value of similar training rows, from the same district out to the basin."""
-    tables = Tables(spark, data_dir)
-    training, both = (
-        recode(rows, CATEGORIES, {}, UNKNOWN_WORDS)
-        for rows in (tables.training(*CATEGORIES, spread=True), tables.both(*CATEGORIES))
-    )
-    return BackoffModes.fit(training, OFTEN_MISSING, SIMILARITY_LEVELS).apply(both).select(*ROW_KEY, *OFTEN_MISSING)
+    records = recode(Tables(spark, data_dir).both(*CATEGORIES), CATEGORIES, {}, UNKNOWN_WORDS)
+    modes = BackoffModes.fit(Datasets.unstack(records).train, OFTEN_MISSING, SIMILARITY_LEVELS)
+    return modes.apply(records).select(*ROW_KEY, *OFTEN_MISSING)

@@ -11,12 +11,12 @@ from wellsift.waterpoints import CATEGORIES, COORDINATES, MIN_OCCURRENCES, NOT_M
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every training column: nulls, distinct values, and quartiles or the top value."""
-    return profile.overview(Tables(spark, data_dir).read_spread("waterpoints"))
+    return profile.overview(Tables(spark, data_dir).read("waterpoints"))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile from small sketches, for tables on which the exact one costs too much."""
-    return profile.sketch_overview(Tables(spark, data_dir).read_spread("waterpoints"))
+    return profile.sketch_overview(Tables(spark, data_dir).read("waterpoints"))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole frequency table of every category, ranked from the most frequent value down."""
-    return profile.frequency_table(Tables(spark, data_dir).training(*CATEGORIES, spread=True), CATEGORIES)
+    return profile.frequency_table(Tables(spark, data_dir).training(*CATEGORIES), CATEGORIES)
 
 
 def zero_sentinel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +48,5 @@ def twin_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the scoring rows that will get no learnt encoding: null, unseen or rare in training."""
     tables = Tables(spark, data_dir)
-    training, scoring = tables.training(*CATEGORIES, spread=True), tables.scoring(*CATEGORIES)
+    training, scoring = tables.training(*CATEGORIES), tables.scoring(*CATEGORIES)
     return profile.value_coverage(training, scoring, CATEGORIES, MIN_OCCURRENCES)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.parallel import together
-from wellsift.distributed.scratch import materialise
 from wellsift.functions.sql import melt
 from wellsift.operators.impute import fill_with_means
 from wellsift.operators.oversampling import levelled_sizes, oversample
@@ -25,7 +24,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five equally large folds under three schemes: two independent repeats, and one even within every class."""
-    labelled, roles = materialise(Tables(spark, data_dir).labelled()), Roles()
+    labelled, roles = Tables(spark, data_dir).stored_labelled(), Roles()
     first, second, stratified = together(
         spark,
         lambda: fit_folds(labelled, roles, SEED, repeat=0),
@@ -42,6 +41,6 @@ def smote_oversample(spark: SparkSession, data_dir: str, target_sizes: Sequence[
     `target_sizes` has one size per class, 0 for unchanged. By default the class that needs repair is raised
     to the size of the largest.
     """
-    labelled, roles = materialise(Tables(spark, data_dir).labelled(*MEASURES)), Roles(MEASURES)
+    labelled, roles = Tables(spark, data_dir).stored_labelled(*MEASURES), Roles(MEASURES)
     targets = target_sizes or levelled_sizes(class_sizes(labelled, roles), NEEDS_REPAIR)
     return oversample(fill_with_means(labelled, summarise(labelled, MEASURES)), roles, targets, SEED)

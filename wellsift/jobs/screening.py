@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.scratch import materialise
 from wellsift.operators.association import Screen, contingency, correlation, cramers_v, ranked_features
 from wellsift.plans.settings import Settings
 from wellsift.plans.transforming import ScreenedEncoding
@@ -25,7 +24,7 @@ def class_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cramers_v_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All measures and categories on one scale, ranked by Cramer's V against the class."""
-    labelled = Tables(spark, data_dir).labelled(*ALL_FEATURES.features, spread=True)
+    labelled = Tables(spark, data_dir).labelled(*ALL_FEATURES.features)
     return ranked_features(cramers_v(labelled, ALL_FEATURES), "cramers_v")
 
 
@@ -47,7 +46,7 @@ def kendall_with_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_significance_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both tables without the features whose V or correlation is under 0.1, and report every decision."""
     tables = Tables(spark, data_dir)
-    labelled, scoring = tables.labelled(*ALL_FEATURES.features, spread=True), tables.scoring(*ALL_FEATURES.features)
+    labelled, scoring = tables.labelled(*ALL_FEATURES.features), tables.scoring(*ALL_FEATURES.features)
     screen = Screen.fit(labelled, ALL_FEATURES)
     kept = {"train": screen.apply(labelled), "scoring": screen.apply(scoring)}
     Stage(spark, output_dir, "screened").publish(kept, screen)
@@ -56,7 +55,7 @@ def low_significance_screen(spark: SparkSession, data_dir: str, output_dir: str
 
 def screen_encode_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of screen 1, on the raw features, and of screen 2, after the surviving categories are encoded."""
-    labelled = materialise(Tables(spark, data_dir).labelled(*CORE_FEATURES.features, spread=True))
+    labelled = Tables(spark, data_dir).stored_labelled(*CORE_FEATURES.features)
     steps, _ = ScreenedEncoding.fit(labelled, CORE_FEATURES, Settings())
     first, second = steps.first.report(spark), steps.second.report(spark)
     return first.selectExpr("1 AS screen", "*").unionByName(second.selectExpr("2 AS screen", "*"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellsift.distributed.scratch import materialise
 from wellsift.functions.sql import melt, small_frame
 from wellsift.operators import scaling
 from wellsift.operators.discretise import TreeBins
@@ -46,7 +45,7 @@ def box_cox_fit(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def best_numeric_transform(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare four forms of each measure by Cramer's V against the class, and store the rows in the best ones."""
-    labelled = materialise(Tables(spark, data_dir).labelled(*MEASURES, spread=True))
+    labelled = Tables(spark, data_dir).stored_labelled(*MEASURES)
     forms = BestForms.fit(labelled, ROLES)
     Stage(spark, output_dir, "best_forms").publish({"labelled": forms.apply(labelled)}, forms)
     rows = [
@@ -63,7 +62,7 @@ def best_numeric_transform(spark: SparkSession, data_dir: str, output_dir: str |
 
 def tree_discretise(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut each measure where the class changes, store every row's share of class 1, and report the bins."""
-    labelled = Tables(spark, data_dir).labelled(*MEASURES, spread=True)
+    labelled = Tables(spark, data_dir).labelled(*MEASURES)
     bins = TreeBins.fit(labelled, ROLES, SEED)
     Stage(spark, output_dir, "tree_bins").publish({"labelled": bins.apply(labelled).drop(*MEASURES)}, bins)
     return bins.report(spark)
@@ -92,7 +91,7 @@ def interaction_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outputs of small trees on each pair of measures, where they say clearly more about the class than the pair."""
     tables = Tables(spark, data_dir)
-    labelled = materialise(tables.labelled(*MEASURES, spread=True))
+    labelled = tables.stored_labelled(*MEASURES)
     trees = TreeFeatures.fit(labelled, ROLES, SEED)
     made = trees.apply(Datasets(labelled, tables.scoring(*MEASURES)).stacked())
     return melt(made, trees.names, keep=ROW_KEY).selectExpr(*ROW_KEY, "feature", "double(value) AS value")
@@ -101,7 +100,7 @@ def tree_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_triple_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge the outputs of a tree on each triple of measures against its inputs and pairs; store those that win."""
     tables = Tables(spark, data_dir)
-    labelled = materialise(tables.labelled(*MEASURES, spread=True))
+    labelled = tables.stored_labelled(*MEASURES)
     triples = TreeFeatures.fit(labelled, ROLES, SEED, triples=True).of_size(3)
     datasets = {"train": labelled, "scoring": tables.scoring(*MEASURES)}
     made = {name: triples.apply(rows).drop(*MEASURES) for name, rows in datasets.items()}

@@ -49,6 +49,6 @@ def group_rare_categories(spark: SparkSession, data_dir: str, output_dir: str |
     The kept values and dropped columns are stored for later batches.
     """
     tables = Tables(spark, data_dir)
-    rare = RareGrouping.fit(tables.training(*CATEGORIES, spread=True), CATEGORIES, MIN_OCCURRENCES)
+    rare = RareGrouping.fit(tables.training(*CATEGORIES), CATEGORIES, MIN_OCCURRENCES)
     Stage(spark, output_dir, "rare_grouping").publish({}, rare)
     return with_all_categories(rare.apply(tables.both(*CATEGORIES))).select("dataset", "id", *CATEGORIES)

@@ -151,7 +151,7 @@ class NearestFill:
         queries = select(df, keys, {"point": point, "wanted": f"explode({gaps})"}).where("wanted IS NOT NULL")
 
         found = nearest_neighbours(queries, self.donors, self.metric, self.k)
-        given = " + ".join(f"coalesce(get(neighbours, {i}).payload[wanted], 0)" for i in range(self.k))
+        given = " + ".join(f"coalesce(get(neighbours, {i}).payload, 0)" for i in range(self.k))
         means = array(number(s.mean) for s in self.summaries.values())
         return select(
             found,

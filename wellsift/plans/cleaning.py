@@ -214,8 +214,8 @@ def clean(tables: Tables, output_dir: str, settings: Settings) -> Edition:
 
     The constant column recorded_by and the twin columns are never read.
     """
-    raw = Datasets(tables.labelled(*RAW_FEATURES, spread=True), tables.scoring(*RAW_FEATURES))
-    cleaner, cleaned = Cleaner.fit(raw._replace(train=materialise_columns(raw.train)), settings)
+    raw = Datasets(tables.stored_labelled(*RAW_FEATURES), tables.scoring(*RAW_FEATURES))
+    cleaner, cleaned = Cleaner.fit(raw, settings)
     details = {"roles": asdict(cleaner.roles)}
     return Stage(tables.spark, output_dir, CLEANED).publish(cleaned._asdict(), cleaner, details)
 

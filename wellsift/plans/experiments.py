@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wellsift.distributed.scratch import materialise
 from wellsift.learning.training import Classifier
 from wellsift.operators.encoders import CategoryEncoder
 from wellsift.operators.sampling import with_split
@@ -30,7 +29,7 @@ class Experiment:
     @classmethod
     def prepare(cls, tables: Tables, encoders: Sequence[str], test_share: float = 0.2, seed: int = SEED) -> Experiment:
         """Hold out `test_share` of each class and encode the categories. The width does not depend on the data."""
-        labelled = materialise(tables.labelled(*CORE_FEATURES.features, spread=True))
+        labelled = tables.stored_labelled(*CORE_FEATURES.features)
         divided = with_split(labelled, CORE_FEATURES, seed, test_share)
         encoder = CategoryEncoder.fit(divided.where("split = 'train'"), CORE_FEATURES, encoders)
         return cls(encoder.apply(divided), encoder)

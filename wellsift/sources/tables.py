@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.files import Folder
-from wellsift.distributed.parallel import cores, for_each
+from wellsift.distributed.parallel import for_each, shuffle_partitions
+from wellsift.distributed.scratch import materialise_columns
+from wellsift.session import limit_method_size
 from wellsift.waterpoints import class_code, known_values
 
 # The columns of a water point record, in the order in which files deliver them.
@@ -68,8 +70,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-SMALL_FILE_BYTES = 256 << 20
-
 # What identifies a row once training and scoring rows are stacked.
 ROW_KEY = ("dataset", "id")
 
@@ -101,13 +101,15 @@ class Tables:
     """The tables of one data folder.
 
     `training`, `scoring`, `labelled` and `both` give the id and the named columns, with measures as
-    doubles that are null unless known, and categories as text. `spread` is for heavy work per row: it
-    keeps all cores busy even if the table is a single small file.
+    doubles that are null unless known, and categories as text.
     """
 
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self):
+        limit_method_size(self.spark)
+
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
@@ -125,24 +127,21 @@ class Tables:
         coded = self.read("waterpoint_labels").selectExpr("id", f"{class_code('status_group')} AS class")
         return coded.where("class IS NOT NULL")
 
-    def read_spread(self, name: str) -> DataFrame:
-        """A table dealt out over all cores if it is one small file, which Spark would give to a single task."""
-        table, folder, file_name = self.read(name), Folder(self.spark, self.data_dir), f"{name}.parquet"
-        small = folder.has_file(file_name) and folder.size_of(file_name) < SMALL_FILE_BYTES
-        return table.repartition(cores(table), table.columns[0]) if small else table
-
-    def _records(self, name: str, columns: Sequence[str], spread: bool) -> DataFrame:
-        return known_values(self.read_spread(name) if spread else self.read(name), ["id", *columns])
+    def training(self, *columns: str) -> DataFrame:
+        return known_values(self.read("waterpoints"), ["id", *columns])
 
-    def training(self, *columns: str, spread: bool = False) -> DataFrame:
-        return self._records("waterpoints", columns, spread)
+    def scoring(self, *columns: str) -> DataFrame:
+        return known_values(self.read("scoring_points"), ["id", *columns])
 
-    def scoring(self, *columns: str, spread: bool = False) -> DataFrame:
-        return self._records("scoring_points", columns, spread)
-
-    def labelled(self, *columns: str, spread: bool = False) -> DataFrame:
+    def labelled(self, *columns: str) -> DataFrame:
         """The training rows that have a class, with that class as the last column."""
-        return self.training(*columns, spread=spread).join(self.classes(), "id")
+        return self.training(*columns).join(self.classes(), "id")
+
+    def stored_labelled(self, *columns: str) -> DataFrame:
+        """The labelled rows, joined once and stored in even parts, for fits that read them several times."""
+        records = self.training(*columns)
+        # A large join needs this very shuffle anyway.
+        return materialise_columns(records.repartition(shuffle_partitions(records), "id").join(self.classes(), "id"))
 
     def both(self, *columns: str) -> DataFrame:
         return Datasets(self.training(*columns), self.scoring(*columns)).stacked()
