@@ -8,11 +8,11 @@ from wellsift.distributed.arrays import vector
 from wellsift.functions.sql import select
 from wellsift.learning.bayes import GaussianBayes, TokenBayes
 from wellsift.learning.voting import Voters
-from wellsift.operators.scaling import Scaler
+from wellsift.operators.impute import fill_with_means
 from wellsift.operators.summary import summarise
 from wellsift.roles import Roles
 from wellsift.sources.tables import Tables
-from wellsift.waterpoints import CORE_CATEGORIES, CORE_FEATURES, MEASURES
+from wellsift.waterpoints import CLASS_NAMES, CORE_CATEGORIES, CORE_FEATURES, MEASURES
 
 TOKEN_COLUMNS = (*CORE_CATEGORIES, "funder", "ward", "subvillage")
 
@@ -20,14 +20,14 @@ TOKEN_COLUMNS = (*CORE_CATEGORIES, "funder", "ward", "subvillage")
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote of each scoring point's five nearest labelled points on the standardised measures, with their ids."""
     tables = Tables(spark, data_dir)
-    labelled = tables.labelled(*MEASURES)
-    scaler = Scaler.standard(summarise(labelled, MEASURES))
+    labelled = tables.stored_labelled(*MEASURES)
+    summaries = summarise(labelled, MEASURES)
 
-    def points(rows: DataFrame, *keep: str) -> DataFrame:
-        return select(scaler.apply(rows).fillna(0.0, MEASURES), keep, {"point": vector(MEASURES)})
+    def points(rows: DataFrame, **others: str) -> DataFrame:
+        return select(fill_with_means(rows, summaries), ["id"], {"point": vector(MEASURES), **others})
 
-    voters = points(labelled, "id", "class").withColumnRenamed("class", "label")
-    return Voters(voters, len(MEASURES), Roles().n_classes).vote(points(tables.scoring(*MEASURES), "id"))
+    voters = Voters(points(labelled, label="class"), tuple(s.scale for s in summaries.values()), len(CLASS_NAMES))
+    return voters.vote(points(tables.scoring(*MEASURES)))
 
 
 def gaussian_bayes_classify(spark: SparkSession, data_dir: str) -> DataFrame:

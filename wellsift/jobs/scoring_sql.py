@@ -14,16 +14,16 @@ FROM (SELECT id, class, prior + coalesce(log_likelihood, 0) AS score
       FROM scoring LEFT JOIN sizes ON true LEFT JOIN evidence USING (id, class))
 GROUP BY id"""
 
-_STANDARDISED = """coalesce((@ - (SELECT avg(@) FROM labelled))
-                            / (SELECT coalesce(nullif(stddev_pop(@), 0), 1) FROM labelled), 0) AS @"""
+_FILLED = each("coalesce(@, (SELECT avg(@) FROM labelled), 0) AS @", MEASURES)
 _ABOVE_ZERO = f"* REPLACE ({each("if(@ > 0, 'set', NULL) AS @", MEASURES)})"
 
 NEIGHBOUR_VOTES = f"""{WITH_TABLES},
-voters AS MATERIALIZED (SELECT id, class, {each(_STANDARDISED, MEASURES)} FROM labelled),
-points AS MATERIALIZED (SELECT id, {each(_STANDARDISED, MEASURES)} FROM scoring),
+voters AS MATERIALIZED (SELECT id, class, {_FILLED} FROM labelled),
+points AS MATERIALIZED (SELECT id, {_FILLED} FROM scoring),
+units AS (SELECT {each("coalesce(nullif(stddev_pop(@), 0), 1) AS @", MEASURES)} FROM labelled),
 nearest AS (
-    SELECT p.id, min_by(v.id, ({each("(p.@ - v.@) * (p.@ - v.@)", MEASURES, " + ")}, v.id), 5) AS neighbour_ids
-    FROM points p, voters v GROUP BY p.id),
+    SELECT p.id, min_by(v.id, ({each("((p.@ - v.@) / units.@) ** 2", MEASURES, " + ")}, v.id), 5) AS neighbour_ids
+    FROM points p, voters v, units GROUP BY p.id),
 votes AS (
     SELECT p.id, class, count(*) AS n
     FROM (SELECT id, unnest(neighbour_ids) AS voter FROM nearest) p JOIN voters v ON v.id = voter GROUP BY ALL)

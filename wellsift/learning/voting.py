@@ -19,17 +19,20 @@ from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 
 @dataclass(frozen=True)
 class Voters(Predictor):
-    """The labelled `points` (id, label, point) that vote. Works on batch frames with distinct rows."""
+    """The labelled `points` (id, label, point) that vote, and the unit of distance in each dimension.
+
+    Rows to be labelled must be distinct, and a batch rather than a stream.
+    """
 
     points: DataFrame
-    width: int
+    scales: tuple[float, ...]
     n_classes: int
     k: int = 5
 
     def vote(self, queries: DataFrame) -> DataFrame:
         """Replace `point` by `predicted`, the lowest class on ties, and `neighbour_ids`, nearest first."""
         donors = self.points.withColumnRenamed("label", "payload")
-        found = nearest_neighbours(queries, donors, Metric(np.ones(self.width)), self.k)
+        found = nearest_neighbours(queries, donors, Metric(np.array(self.scales)), self.k)
         votes = [f"size(neighbours) - size(array_remove(neighbours.payload, {c}))" for c in range(self.n_classes)]
         result = {"predicted": position_of_largest(votes), "neighbour_ids": "neighbours.id"}
         return select(found, queries.drop("point").columns, result)
@@ -48,6 +51,6 @@ class NearestNeighbours(Learner):
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         stored = (materialise(data.input_frame(task)) for task in tasks)
         return [
-            Voters(points, task.design.width, data.roles.n_classes, task.learner.k)
+            Voters(points, (1.0,) * task.design.width, data.roles.n_classes, task.learner.k)
             for task, points in zip(tasks, stored)
         ]
