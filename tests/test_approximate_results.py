@@ -87,3 +87,20 @@ def test_cluster_indices_equal_their_definitions(spark, small_dir):
         inside, outside = mean_distances[members], np.where(members, np.inf, mean_distances).min(axis=1)
         silhouettes = (outside - inside) / np.maximum(inside, outside) * (members @ row.sizes > 1)
         assert row.silhouette == pytest.approx(silhouettes.mean())
+
+
+def test_the_dendrogram_joins_all_rows_at_rising_heights(spark, small_dir):
+    branches, x = exploring.cluster_dendrogram(spark, small_dir).toPandas(), standardised_points(small_dir)
+    leaves, joins = branches[:32], branches[32:]
+    assert sorted([*joins.left_child, *joins.right_child]) == list(range(62))
+    assert leaves.n.sum() == joins.n.max() == len(x) and joins.height.is_monotonic_increasing
+    between_leaves = leaves.n @ np.square(np.stack(leaves.centre)).sum(axis=1)
+    assert np.square(joins.height).sum() / 2 == pytest.approx(between_leaves)
+    assert between_leaves > 0.7 * x.size
+
+
+def test_class_overlap_counts_the_biplot_points_of_both_classes(spark, small_dir):
+    scores = exploring.pca_biplot_scores(spark, small_dir).where("class IN (0, 2)").toPandas()
+    cells = [np.minimum(20 * (axis - axis.min()) // np.ptp(axis), 19) for axis in (scores.pc1, scores.pc2)]
+    grid = exploring.pca_class_overlap(spark, small_dir).collect()
+    assert {row[:3]: row.n for row in grid} == scores.groupby([scores["class"], *cells]).size().to_dict()

@@ -49,6 +49,11 @@ def test_cleaning_keeps_every_row_and_leaves_no_numeric_gap(spark, finished, odd
     assert set(report.n_rows) == {len(view(odd_dir, "labelled")), len(view(odd_dir, "scoring"))}
 
 
+def test_the_cleaned_stage_is_profiled_without_cleaning_again(spark, finished, odd_dir):
+    boxes = staged.cleaned_stage_profile(spark, "no data", str(finished)).collect()
+    assert [box.n for box in boxes] == [len(view(odd_dir, "labelled"))] * len(NUMERIC_FEATURES)
+
+
 def test_reported_strengths_are_those_of_the_stored_matrix(spark, finished):
     report = feature_report(spark, str(finished)).where("fit = 'split'").toPandas().set_index("feature")
     built = report.origin == "tree"

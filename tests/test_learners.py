@@ -17,6 +17,7 @@ from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
 from wellsift.learning.perceptron import Network, Perceptron
 from wellsift.learning.presets import preset
 from wellsift.learning.training import Setting, Task, TrainingSet
+from wellsift.learning.trees import Rules, grow_on_table
 from wellsift.learning.tuning import cross_validate
 from wellsift.roles import Roles
 
@@ -95,6 +96,35 @@ def test_a_forest_is_the_same_wherever_it_changes_from_histograms_to_tasks(spark
     assert mixed.importances() == pytest.approx(in_tasks.importances())
 
 
+def plain_boosting(layout, cells, y, training, learner) -> np.ndarray:
+    """Scores of all rows after textbook boosting: one step at a time, every split searched on all `training` rows."""
+    scores, truth = np.zeros((3, len(y))), y == np.arange(3)[:, None]
+    for _ in range(learner.n_estimators):
+        shares = np.exp(scores - np.logaddexp.reduce(scores))
+        gradient, curvature = (shares - truth) * training, 1.5 * shares * (1 - shares) * training
+        rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
+        tree, _ = grow_on_table(layout, cells, np.vstack([training, gradient]), np.zeros(len(y), int), 1, rules)
+        leaves = tree.leaves(0, layout, cells)
+        for c in range(3):
+            step = np.bincount(leaves, gradient[c])[leaves] / np.bincount(leaves, curvature[c])[leaves]
+            scores[c] -= learner.learning_rate * step
+    return scores
+
+
+def test_boosting_in_few_passes_predicts_as_well_as_plain_boosting(data):
+    learner = Boosting(n_estimators=60, max_depth=3, min_leaf=5)
+    (model,) = data.fit_many([(Setting(learner), 0)])
+    rows = data.rows.selectExpr("*", f"{data.fold_expressions[0]} <> 0 AS training").toPandas()
+    x, bins = model.design.inputs(rows[list(ROLES.numeric)].to_numpy().T), model.predictor.bins
+    y, training = rows["class"].to_numpy(), rows.training.to_numpy()
+
+    def held_out_loss(scores: np.ndarray) -> float:
+        return (np.logaddexp.reduce(scores) - scores[y, np.arange(len(y))])[~training].mean()
+
+    plain = plain_boosting(bins.layout, bins.layout.cells(bins.codes(x)), y, training, learner)
+    assert held_out_loss(model.predictor.scores(x)) < 1.05 * held_out_loss(plain)
+
+
 def test_boosted_models_shared_within_a_sweep_equal_those_trained_alone(data):
     limits = [(30, 50), (20, 40), (2, 50), (30, 3)]
     settings = [Setting(Boosting(12, max_depth=depth, max_leaves=leaves, min_leaf=20)) for depth, leaves in limits]

@@ -85,8 +85,12 @@ class ValueTable:
         rows = aggregate(stored, ["feature"], measures).collect()
         return cls(stored, {row.feature: {name: row[name] for name in measures} for row in sorted(rows)})
 
+    def total_of(self, feature: str, name: str) -> float:
+        """One of the totals; 0 for a feature without values."""
+        return self.totals[feature][name] if feature in self.totals else 0
+
     def n_values(self, feature: str) -> int:
-        return self.totals[feature]["n_values"] if feature in self.totals else 0
+        return self.total_of(feature, "n_values")
 
     def total(self, name: str) -> str:
         """Expression, on the rows of the table, for one of the totals of their feature."""
@@ -103,10 +107,8 @@ class ValueTable:
 
     def _small_features(self, features: Sequence[str], n_columns: int) -> list[str]:
         """As many of the features as fit into one broadcast."""
-        sizes = {
-            name: self.totals.get(name, {}).get("text_bytes", 0) + self.n_values(name) * (40 + 8 * n_columns)
-            for name in features
-        }
+        entry_bytes = 40 + 8 * n_columns
+        sizes = {name: self.total_of(name, "text_bytes") + self.n_values(name) * entry_bytes for name in features}
         rising = sorted(features, key=sizes.get)
         spark = self.table.sparkSession
         return [name for name, size in zip(rising, accumulate(map(sizes.get, rising))) if fits_broadcast(spark, size)]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellsift.functions.values import strict_date
-from wellsift.learning.clustering import sweep_cluster_counts
+from wellsift.learning.clustering import dendrogram, sweep_cluster_counts
 from wellsift.operators import plots
 from wellsift.operators.components import PrincipalComponents
 from wellsift.sources.tables import Tables
@@ -56,11 +59,23 @@ def pca_biplot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.join(tables.classes(), "id", "left").select("id", "class", "pc1", "pc2", "pc1_scaled", "pc2_scaled")
 
 
+def pca_class_overlap(spark: SparkSession, data_dir: str, classes: Sequence[int] = (0, 2)) -> DataFrame:
+    """Where broken and working water points lie on the first two components, as shares on a 20 by 20 grid."""
+    scores = pca_biplot_scores(spark, data_dir).where(F.col("class").isin(*classes))
+    grid = plots.cluster_grid(scores.selectExpr("class AS cluster", "array(pc1, pc2) AS point"))
+    return grid.selectExpr("cluster AS class", "x_cell", "y_cell", "n", "n / cluster_size AS share")
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means on the measures for one to ten clusters, with the three indices from which a count is chosen."""
     return sweep_cluster_counts(Tables(spark, data_dir).training(*MEASURES), MEASURES, SEED)
 
 
+def cluster_dendrogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How 32 fine clusters of the water points join into one; a jump in height marks a natural number of groups."""
+    return dendrogram(Tables(spark, data_dir).training(*MEASURES), MEASURES, SEED)
+
+
 def cluster_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of every embedding dimension in each given cluster, which tells what sets the clusters apart."""
     return plots.cluster_means(_clustered_embeddings(Tables(spark, data_dir)))

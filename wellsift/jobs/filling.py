@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellsift.distributed.scratch import materialise
+from wellsift.functions.sql import select
 from wellsift.operators.categories import recode
 from wellsift.operators.impute import BackoffModes, GroupMeans, NearestFill, most_frequent
 from wellsift.plans.cleaning import SIMILARITY_ERROR, fill_names
@@ -30,10 +32,10 @@ def fill_coordinates_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_height_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each point without a height the mean height of the five nearest training points on the map, exactly."""
-    located = fill_coordinates_by_region(spark, data_dir)
+    located = materialise(fill_coordinates_by_region(spark, data_dir).select(*ROW_KEY, *POSITION))
     heights = NearestFill.fit(Datasets.unstack(located).train, POSITION, required=COORDINATES)
-    marked = located.selectExpr("*", "gps_height IS NULL AS was_missing")
-    return heights.apply(marked, ROW_KEY).select(*ROW_KEY, "gps_height", "was_missing")
+    known = select(located.where("gps_height IS NOT NULL"), [*ROW_KEY, "gps_height"], {"was_missing": "false"})
+    return known.union(select(heights.fills(located, ROW_KEY), ROW_KEY, {"gps_height": "value", "was_missing": "true"}))
 
 
 def fill_measures_nearest(spark: SparkSession, data_dir: str) -> DataFrame:

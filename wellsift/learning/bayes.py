@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from wellsift.distributed.lookups import ValueTable, learnt_column
-from wellsift.distributed.parallel import together
 from wellsift.functions.numbers import position_of_largest
 from wellsift.functions.sql import aggregate_values, number, quote, select, with_columns
 from wellsift.operators.association import class_counts
 from wellsift.operators.impute import fill_with_means
-from wellsift.operators.summary import MOMENTS, Summary, class_sizes, summarise
+from wellsift.operators.summary import MOMENTS, Summary, as_doubles
 from wellsift.roles import Roles
 
 # Every variance is raised by this share of the largest one.
 VARIANCE_SMOOTHING = 1e-9
 
+# A constant column is counted along with the features, which gives the class sizes in the same pass.
+EVERY_ROW = "_every_row"
+
 
 def _log_priors(sizes: Sequence[int]) -> list[float | None]:
     return [math.log(size / sum(sizes)) if size else None for size in sizes]
@@ -42,15 +45,21 @@ class GaussianBayes:
 
     @classmethod
     def fit(cls, df: DataFrame, roles: Roles) -> GaussianBayes:
-        spark = df.sparkSession
-        summaries, sizes = together(spark, lambda: summarise(df, roles.numeric), lambda: class_sizes(df, roles))
-        varying = {name: s for name, s in summaries.items() if s.varies}
+        """One pass gives each class's moments of the known values; the filled ones are added by formula."""
+        columns = as_doubles(roles.numeric) | {EVERY_ROW: "1D"}
+        known = defaultdict(lambda: [Summary()] * roles.n_classes)
+        for row in aggregate_values(df, columns, [roles.label], MOMENTS, using=[roles.label]).collect():
+            known[row.feature][row[roles.label]] = Summary.from_row(row)
+        sizes = [summary.n for summary in known[EVERY_ROW]]
+        varying = {name: whole for name in roles.numeric if (whole := Summary.pooled(known[name])).varies}
         floor = VARIANCE_SMOOTHING * max((s.variance * s.n / sum(sizes) for s in varying.values()), default=0)
-        densities = tuple({} for _ in roles.classes)
-        by_class = aggregate_values(fill_with_means(df, varying), list(varying), [roles.label], MOMENTS, [roles.label])
-        for row in by_class.collect():
-            own = Summary.from_row(row)
-            densities[row[roles.label]][row.feature] = (own.mean, own.variance + floor)
+
+        def density(name: str, label: int) -> tuple[float, float]:
+            mean, measured = varying[name].mean, known[name][label]
+            with_fills = Summary.pooled([measured, Summary(sizes[label] - measured.n, mean, mean, mean, 0.0)])
+            return with_fills.mean, with_fills.variance + floor
+
+        densities = tuple({name: density(name, c) for name in varying if sizes[c]} for c in roles.classes)
         return cls(varying, tuple(_log_priors(sizes)), densities)
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
@@ -81,30 +90,30 @@ class TokenBayes:
         return with_columns(df, {name: f"if({quote(name)} > 0, 'above zero', NULL)" for name in roles.numeric})
 
     @classmethod
-    def _counts(cls, df: DataFrame, roles: Roles) -> DataFrame:
-        return class_counts(cls._tokens(df, roles), replace(roles, numeric=(), categorical=roles.features))
+    def _count(cls, df: DataFrame, roles: Roles) -> tuple[ValueTable, list[int]]:
+        """The class counts of every token, and the class sizes."""
+        tokens = with_columns(cls._tokens(df, roles), {EVERY_ROW: "''"})
+        counted = class_counts(tokens, replace(roles, numeric=(), categorical=(*roles.features, EVERY_ROW)))
+        counts = ValueTable.build(counted, {f"n_{c}": f"sum(n_{c})" for c in roles.classes})
+        return counts, [counts.total_of(EVERY_ROW, f"n_{c}") for c in roles.classes]
 
     @classmethod
     def bernoulli(cls, df: DataFrame, roles: Roles) -> TokenBayes:
         """Every token is a coin per class; the base already holds the chance of seeing none at all."""
-        counts, sizes = together(
-            df.sparkSession, lambda: ValueTable.build(cls._counts(df, roles)), lambda: class_sizes(df, roles)
-        )
+        counts, sizes = cls._count(df, roles)
         absent = (f"coalesce(sum(log1p(-(n_{c} + 1) / {number(n + 2)})), 0)" for c, n in enumerate(sizes))
-        all_absent = counts.table.selectExpr(*absent).first()
-        base = tuple(None if prior is None else prior + own for prior, own in zip(_log_priors(sizes), all_absent))
+        all_absent = counts.table.where(f"feature <> '{EVERY_ROW}'").selectExpr(*absent).first()
+        base = tuple(None if prior is None else prior + none for prior, none in zip(_log_priors(sizes), all_absent))
         weights = {f"weight_{c}": f"ln((n_{c} + 1) / ({number(n + 1)} - n_{c}))" for c, n in enumerate(sizes)}
         return cls(roles, counts.with_columns(weights), base)
 
     @classmethod
     def multinomial(cls, df: DataFrame, roles: Roles) -> TokenBayes:
         """Every class is one die over all tokens."""
-        smoothed = {f"n_{c}": f"sum(n_{c} + 1)" for c in roles.classes}
-        counts, sizes = together(
-            df.sparkSession, lambda: ValueTable.build(cls._counts(df, roles), smoothed), lambda: class_sizes(df, roles)
-        )
-        totals = [sum(own[name] for own in counts.totals.values()) for name in smoothed]
-        weights = {f"weight_{c}": f"ln((n_{c} + 1) / {number(total)})" for c, total in enumerate(totals)}
+        (counts, sizes), weights = cls._count(df, roles), {}
+        for c in roles.classes:
+            smoothed_total = sum(counts.total_of(name, f"n_{c}") + counts.n_values(name) for name in roles.features)
+            weights[f"weight_{c}"] = f"ln(try_divide(n_{c} + 1, {number(smoothed_total)}))"
         return cls(roles, counts.with_columns(weights), tuple(_log_priors(sizes)))
 
     def predict(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

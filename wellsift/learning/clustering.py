@@ -1,4 +1,4 @@
-"""K-means for a range of cluster counts, with the indices that help to choose one.
+"""K-means for a range of cluster counts, with the indices and the hierarchy that help to choose one.
 
 All counts move in the same passes of Lloyd's algorithm, so a sweep reads the rows no more often than a
 single clustering would.
@@ -7,6 +7,7 @@ single clustering would.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -139,14 +140,17 @@ def _count_distinct_up_to(blocks: Blocks, most: int) -> int:
     return len(blocks.aggregate(lambda block: [(0, first_few(block.x.T))], first_few).get(0, ()))
 
 
+def _standardised_blocks(df: DataFrame, columns: Sequence[str], key: str) -> Blocks:
+    rows = complete_rows(select(df, [key, *columns], {}), columns)
+    summaries = summarise(rows, columns)
+    return Blocks.pack(Scaler.standard(summaries).apply(rows), Roles(tuple(columns), key=key), summaries[columns[0]].n)
+
+
 def sweep_cluster_counts(
     df: DataFrame, columns: Sequence[str], seed: int, max_k: int = 10, key: str = "id"
 ) -> DataFrame:
     """Cluster the standardised complete rows for k from 1 to `max_k`, but below the number of distinct points."""
-    rows = complete_rows(df, columns)
-    summaries = summarise(rows, columns)
-    standardised = Scaler.standard(summaries).apply(select(rows, [key, *columns], {}))
-    blocks = Blocks.pack(standardised, Roles(tuple(columns), key=key), summaries[columns[0]].n)
+    blocks = _standardised_blocks(df, columns, key)
     counts = range(1, _count_distinct_up_to(blocks, max_k + 1))
     clusterings = _cluster(blocks, counts, seed) if counts else []
 
@@ -161,3 +165,37 @@ def sweep_cluster_counts(
         "k int, centres array<array<double>>, sizes array<bigint>, inertia double, "
         "calinski_harabasz double, silhouette double",
     )
+
+
+class _Branch(NamedTuple):
+    cluster: int
+    left_child: int | None
+    right_child: int | None
+    height: float
+    n: int
+    centre: np.ndarray
+
+    def joined(self, other: _Branch, number: int) -> _Branch:
+        """Both as one cluster, at Ward's distance: the root of twice the inertia that joining them adds."""
+        n = self.n + other.n
+        height = np.sqrt(2 * self.n * other.n / n) * np.linalg.norm(self.centre - other.centre)
+        centre = (self.n * self.centre + other.n * other.centre) / n
+        return _Branch(number, self.cluster, other.cluster, height, n, centre)
+
+
+def dendrogram(df: DataFrame, columns: Sequence[str], seed: int, leaves: int = 32, key: str = "id") -> DataFrame:
+    """The top of a cluster hierarchy: k-means puts every complete row in one of `leaves`, and Ward's rule joins these.
+
+    Joining single rows would take quadratic time, and a plot shows only the top levels anyway.
+    """
+    blocks, branches = _standardised_blocks(df, columns, key), []
+    if k := _count_distinct_up_to(blocks, leaves):
+        (fine,) = _cluster(blocks, range(k, k + 1), seed)
+        branches = [_Branch(i, None, None, 0.0, int(fine.sizes[i]), fine.means[i]) for i in range(k)]
+    tops = list(branches)
+    while len(tops) > 1:
+        lowest = min((a.joined(b, len(branches)) for a, b in combinations(tops, 2)), key=lambda branch: branch.height)
+        tops = [*(top for top in tops if top.cluster not in (lowest.left_child, lowest.right_child)), lowest]
+        branches.append(lowest)
+    schema = "cluster int, left_child int, right_child int, height double, n bigint, centre array<double>"
+    return small_frame(df.sparkSession, branches, schema)

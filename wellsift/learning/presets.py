@@ -101,9 +101,22 @@ PRESETS = {
     "multinomial_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "multinomial"),)), "norm")),
 }
 
+# Customary short names of the presets.
+ALIASES = {
+    "gradient": "gradient_boosting",
+    "extra": "extra_trees",
+    "forest": "random_forest",
+    "light": "dropout_boosting",
+    "xgb": "leaf_limited_boosting",
+    "logreg": "logistic",
+    "linearsvc": "linear_svc",
+    "svm": "kernel_svm",
+}
+
 
 def preset(name: str) -> Preset:
-    """The preset of that name; an unknown one is a ValueError."""
+    """The preset of that name or alias; an unknown one is a ValueError."""
+    name = ALIASES.get(name, name)
     if name not in PRESETS:
         raise ValueError(f"unknown model preset {name!r}; choose from {', '.join(PRESETS)}")
     return PRESETS[name]

@@ -164,10 +164,12 @@ class NearestFill:
         )
 
     def apply(self, df: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+        """Only the rows with gaps are shuffled to meet their fills."""
         by_column = {f"_fill_{name}": f"max(if(feature = {literal(name)}, value, NULL))" for name in self.targets}
-        joined = df.join(aggregate(self.fills(df, keys), keys, by_column), list(keys), "left")
+        fills = aggregate(self.fills(df, keys), keys, by_column)
+        joined = df.where(f"NOT ({_has_all(self.targets)})").join(fills, list(keys), "left")
         filled = {name: f"coalesce({quote(name)}, {quote('_fill_' + name)})" for name in self.targets}
-        return select(with_columns(joined, filled), df.columns, {})
+        return df.where(_has_all(self.targets)).union(select(with_columns(joined, filled), df.columns, {}))
 
 
 def _has_all(columns: Sequence[str]) -> str:

@@ -19,6 +19,7 @@ from wellsift.functions.sql import quote, with_columns
 from wellsift.roles import Roles
 
 FOLDS = 5
+TEST_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def _class_strata(roles: Roles) -> list[str]:
     return [f"{quote(roles.label)} = {c}" for c in roles.classes]
 
 
-def with_split(df: DataFrame, roles: Roles, seed: int, test_share: float = 0.2) -> DataFrame:
+def with_split(df: DataFrame, roles: Roles, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
     """Add `split`: 'test' for `test_share` of each class, to the nearest row, and 'train' for the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError("test_share must lie between 0 and 1")

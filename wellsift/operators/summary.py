@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -37,6 +37,16 @@ class Summary:
             return cls(row.n, row.low, row.high, row.low, 0.0)
         return cls(row.n, row.low, row.high, row.mean, row.variance)
 
+    @classmethod
+    def pooled(cls, summaries: Iterable[Summary]) -> Summary:
+        """The summary of several sets of values together."""
+        if not (parts := [s for s in summaries if s.n]):
+            return cls()
+        n = sum(s.n for s in parts)
+        mean = sum(s.n * s.mean for s in parts) / n
+        variance = sum(s.n * (s.variance + (s.mean - mean) ** 2) for s in parts) / n
+        return cls(n, min(s.low for s in parts), max(s.high for s in parts), mean, variance)
+
     @property
     def varies(self) -> bool:
         return self.low != self.high

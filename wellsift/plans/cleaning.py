@@ -20,6 +20,8 @@ from wellsift.operators.impute import (
     most_frequent,
 )
 from wellsift.operators.outliers import Limits
+from wellsift.operators.plots import box_plots, class_histograms
+from wellsift.operators.profile import frequency_table
 from wellsift.operators.transforms import BestForms
 from wellsift.plans.settings import Settings
 from wellsift.roles import Roles
@@ -234,3 +236,14 @@ def remaining_nulls(spark: SparkSession, output_dir: str) -> DataFrame:
         return melt(aggregate(cleaned.table(dataset), [], counts), roles.features).selectExpr("feature", "value.*")
 
     return Datasets(count_nulls("train"), count_nulls("scoring")).stacked()
+
+
+def plot_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The tables behind box plots, class histograms and bar charts of the cleaned training rows."""
+    cleaned = Stage(spark, output_dir, CLEANED).current()
+    rows, roles = cleaned.table("train"), stored_roles(cleaned.details["roles"])
+    return {
+        "box_plots": box_plots(rows, roles.numeric),
+        "class_histograms": class_histograms(rows, roles.numeric),
+        "value_counts": frequency_table(rows, roles.categorical),
+    }

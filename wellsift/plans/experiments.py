@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wellsift.learning.training import Classifier
+from wellsift.learning.training import Classifier, TrainingSet
 from wellsift.operators.encoders import CategoryEncoder
-from wellsift.operators.sampling import with_split
+from wellsift.operators.sampling import TEST_SHARE, with_split
 from wellsift.roles import Roles
 from wellsift.sources.tables import Tables
 from wellsift.waterpoints import CORE_FEATURES, SEED
@@ -19,6 +19,11 @@ FOR_LINEAR_MODELS = ("woe",)
 FOR_TREES = ("mean_target",)
 
 
+def split_rows(tables: Tables, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """The measures, core categories, class and `split` of the labelled rows."""
+    return with_split(tables.stored_labelled(*CORE_FEATURES.features), CORE_FEATURES, seed, test_share)
+
+
 @dataclass(frozen=True)
 class Experiment:
     """The labelled rows as numbers with their `split`, and the encoder that was learnt on the 'train' rows."""
@@ -27,12 +32,15 @@ class Experiment:
     encoder: CategoryEncoder
 
     @classmethod
-    def prepare(cls, tables: Tables, encoders: Sequence[str], test_share: float = 0.2, seed: int = SEED) -> Experiment:
-        """Hold out `test_share` of each class and encode the categories. The width does not depend on the data."""
-        labelled = tables.stored_labelled(*CORE_FEATURES.features)
-        divided = with_split(labelled, CORE_FEATURES, seed, test_share)
-        encoder = CategoryEncoder.fit(divided.where("split = 'train'"), CORE_FEATURES, encoders)
-        return cls(encoder.apply(divided), encoder)
+    def prepare(cls, tables: Tables, encoders: Sequence[str], test_share: float = TEST_SHARE) -> Experiment:
+        """Hold out `test_share` of each class, and encode the categories."""
+        return cls.encode(split_rows(tables, test_share), encoders)
+
+    @classmethod
+    def encode(cls, rows: DataFrame, encoders: Sequence[str]) -> Experiment:
+        """Encode the result of `split_rows`."""
+        encoder = CategoryEncoder.fit(rows.where("split = 'train'"), CORE_FEATURES, encoders)
+        return cls(encoder.apply(rows), encoder)
 
     @property
     def roles(self) -> Roles:
@@ -46,6 +54,10 @@ class Experiment:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
+    def packed(self, repeats: int = 0) -> TrainingSet:
+        """The training rows ready for learners, with `repeats` five-fold divisions."""
+        return TrainingSet.pack(self.train, self.roles, SEED, repeats)
+
     def predictions(self, model: Classifier) -> DataFrame:
         """(id, class, split, predicted) for every labelled row."""
         return model.predict(self.rows).select("id", "class", "split", "predicted")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
-LARGEST_COMPILED_METHOD = 8000
+LARGEST_COMPILED_METHOD = "8000"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A run compiles several hundred distinct stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    METHOD_SIZE_SETTING: LARGEST_COMPILED_METHOD,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wellsift.functions.sql import select
 from wellsift.learning.presets import preset
-from wellsift.learning.training import Classifier, TrainingSet
+from wellsift.learning.training import Classifier
 from wellsift.operators.encoders import CategoryEncoder
 from wellsift.plans.experiments import FOR_LINEAR_MODELS, Experiment
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
 from wellsift.streaming.uploads import RECENCY, before_any_upload, restartable
 from wellsift.streaming.upserts import UpsertTable, newest
-from wellsift.waterpoints import CORE_FEATURES, SEED, class_name, known_values
+from wellsift.waterpoints import CORE_FEATURES, class_name, known_values
 
 PREDICTIONS = "predictions"
 
@@ -31,8 +31,7 @@ class RecordScorer:
     @classmethod
     def fit(cls, tables: Tables, model: str) -> RecordScorer:
         experiment = Experiment.prepare(tables, FOR_LINEAR_MODELS, test_share=0)
-        data = TrainingSet.pack(experiment.train, experiment.roles, SEED)
-        return cls(experiment.encoder, data.fit(preset(model).standard))
+        return cls(experiment.encoder, experiment.packed().fit(preset(model).standard))
 
     def apply(self, records: DataFrame) -> DataFrame:
         predicted = self.model.predict(self.encoder.apply(records))
