@@ -12,10 +12,11 @@ from wellsift.functions.sql import small_frame
 from wellsift.learning.boosting import Boosting
 from wellsift.learning.evaluation import balanced_accuracy, f1_macro
 from wellsift.learning.extra_trees import ExtraTrees
-from wellsift.learning.forests import DecisionTree, RandomForest
+from wellsift.learning.gini_trees import DecisionTree
 from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
 from wellsift.learning.perceptron import Network, Perceptron
 from wellsift.learning.presets import preset
+from wellsift.learning.random_forest import RandomForest
 from wellsift.learning.training import Setting, Task, TrainingSet
 from wellsift.learning.trees import Rules, grow_on_table
 from wellsift.learning.tuning import cross_validate
@@ -26,6 +27,7 @@ SMALL_SETTINGS = {
     "boosting": Setting(Boosting(n_estimators=30, max_leaves=6, min_leaf=5, dropout=True, max_features=2)),
     "tree": Setting(DecisionTree(max_depth=4)),
     "forest": Setting(RandomForest(n_trees=10, max_depth=5, max_features=2)),
+    "forest on few of many inputs": Setting(RandomForest(n_trees=20, max_depth=6, max_features=1)),
     "extra trees": Setting(ExtraTrees(n_trees=20, max_depth=5, min_leaf=5)),
     "linear svc": Setting(LinearSvc(), "poly"),
     "kernel svm": Setting(KernelSvm(gamma=0.1), "std"),
@@ -66,6 +68,13 @@ def test_logistic_regression_finds_the_same_weights_as_mllib(data, penalty):
     assert penalty == "l2" or not model.predictor.weights[:, 2].any()
 
 
+def test_a_very_wide_logistic_model_has_the_same_objective(data):
+    """With every input repeated 100 times, the copies share a weight, so the L2 penalty is a hundredth as strong."""
+    narrow = data.fit(Setting(Logistic(c=0.1), "std")).predictor.weights
+    wide = data.fit(Setting(Logistic(c=0.001), "std", ROLES.numeric * 100)).predictor.model.coefficientMatrix
+    assert 100 * wide.toArray()[:, :4] == pytest.approx(narrow[:, :4], abs=0.01)
+
+
 def test_support_vector_weights_minimise_their_objective(data):
     model = data.fit(Setting(LinearSvc("l2", c=0.5), "std"))
     rows = data.input_frame(Task(model.setting.learner, model.design, None)).toPandas()
@@ -144,6 +153,11 @@ def test_fold_scores_are_those_of_models_that_never_saw_the_fold(data):
     assert trial.fold_scores[7] == pytest.approx((predictions["class"] == predictions.predicted).mean())
 
 
+def test_multinomial_bayes_takes_values_below_the_training_range(data):
+    lower = data.rows.selectExpr("* EXCEPT (a)", "a - 100 AS a")
+    assert data.fit(preset("multinomial_bayes").standard).predict(lower).toPandas().predicted.notna().all()
+
+
 def test_without_features_the_largest_class_is_predicted(data):
     model = data.fit(Setting(Logistic(), features=()))
     assert set(model.predict(data.rows).toPandas().predicted) == {data.class_sizes().argmax()}

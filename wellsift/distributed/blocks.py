@@ -122,8 +122,9 @@ class Blocks:
             shard = pa.Table.from_batches(batches)
             places, x, tags = shard["place"].to_numpy(), to_matrix(shard["x"]), to_matrix(shard["tags"])
             number = int(places[0] % n_shards)
-            for part, own in enumerate(np.array_split(places.argsort(), math.ceil(len(x) / BLOCK_ROWS))):
-                yield _parcel(number, part, Block(number, part, x[own].T.copy(), tags[own, 0], tags[own, 1:].T.copy()))
+            for part, taken in enumerate(np.array_split(places.argsort(), math.ceil(len(x) / BLOCK_ROWS))):
+                block = Block(number, part, x[taken].T.copy(), tags[taken, 0], tags[taken, 1:].T.copy())
+                yield _parcel(number, part, block)
 
         ship_package(df.sparkSession)
         shards = rows.repartitionById(n_shards, F.expr(f"int(pmod(place, {n_shards}))"))

@@ -75,16 +75,16 @@ class KdTree:
         members, nodes = [np.arange(len(points))], []
         columns = np.ascontiguousarray(points.T)
         for rows in members:
-            own = columns.take(rows, axis=1)
-            low, high = own.min(axis=1), own.max(axis=1)
+            inside = columns.take(rows, axis=1)
+            low, high = inside.min(axis=1), inside.max(axis=1)
             usable = (low < high) & (metric.demand > 0)
             if len(rows) <= leaf_rows or not usable.any():
                 nodes.append((0, 0.0, -1, low, high, len(rows)))
                 continue
-            widest = np.where(usable, own.std(axis=1) / metric.scales * metric.demand, -1).argmax()
-            cut = np.clip(own[widest].mean(), low[widest], np.nextafter(high[widest], -np.inf))
+            widest = np.where(usable, inside.std(axis=1) / metric.scales * metric.demand, -1).argmax()
+            cut = np.clip(inside[widest].mean(), low[widest], np.nextafter(high[widest], -np.inf))
             nodes.append((widest, cut, len(members), low, high, len(rows)))
-            members += [rows[own[widest] <= cut], rows[own[widest] > cut]]
+            members += [rows[inside[widest] <= cut], rows[inside[widest] > cut]]
         return cls(*map(np.array, zip(*nodes))), members
 
     def covering_space(self) -> KdTree:
@@ -102,8 +102,8 @@ class KdTree:
         moving = np.arange(len(points))
         while len(moving := moving[self.left[nodes[moving]] >= 0]):
             at = nodes[moving]
-            own, left = points[moving, self.dimension[at]], self.left[at]
-            right, lacking = own > self.cut[at], np.isnan(own)
+            coordinate, left = points[moving, self.dimension[at]], self.left[at]
+            right, lacking = coordinate > self.cut[at], np.isnan(coordinate)
             right[lacking] = _lots(points[moving[lacking]], at[lacking]) > (self.size[left] / self.size[at])[lacking]
             nodes[moving] = left + right
         return nodes
@@ -115,8 +115,8 @@ class KdTree:
         pending = [(0, np.flatnonzero((shared > 0) & (reach >= 0)))]
         while pending:
             node, rows = pending.pop()
-            own = queries.take(rows, axis=0)
-            gaps = own - own.clip(self.low[node], self.high[node])
+            asking = queries.take(rows, axis=0)
+            gaps = asking - asking.clip(self.low[node], self.high[node])
             rows = rows[metric.distance(gaps, shared[rows]) <= reach[rows]]
             if len(rows) and self.left[node] < 0:
                 yield node, rows
@@ -142,9 +142,9 @@ class Search:
 
         def scan(leaf: int, query_rows: np.ndarray) -> None:
             # A leaf is only too large when no query can tell its points apart, and then the first ones win.
-            own = members[leaf] if len(members[leaf]) <= LEAF_ROWS else members[leaf][: self.k]
+            rivals = members[leaf] if len(members[leaf]) <= LEAF_ROWS else members[leaf][: self.k]
             for start in range(0, len(query_rows), LEAF_ROWS):
-                self._compare(query_rows[start : start + LEAF_ROWS], donor_rows[own], shared)
+                self._compare(query_rows[start : start + LEAF_ROWS], donor_rows[rivals], shared)
 
         home = np.full(len(self.queries), -1)
         unbounded = np.flatnonzero((shared > 0) & np.isinf(self._reach))

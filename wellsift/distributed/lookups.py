@@ -94,7 +94,7 @@ class ValueTable:
 
     def total(self, name: str) -> str:
         """Expression, on the rows of the table, for one of the totals of their feature."""
-        entries = (f"{literal(feature)}, {number(own[name])}" for feature, own in self.totals.items())
+        entries = (f"{literal(feature)}, {number(totals[name])}" for feature, totals in self.totals.items())
         return f"map({', '.join(entries)})[feature]" if self.totals else number(None)
 
     def with_columns(self, expressions: Mapping[str, str]) -> ValueTable:
@@ -119,11 +119,11 @@ class ValueTable:
         rows, kinds = sorted(entries.select("feature", "value", *columns).collect()), dict(entries.dtypes)
         places, learnt = {}, {}
         for feature in features:
-            own, place = [row for row in rows if row.feature == feature], learnt_column(feature, "entry")
-            position = f"array_position({array(literal(row.value) for row in own)}, {quote(feature)})"
+            found, place = [row for row in rows if row.feature == feature], learnt_column(feature, "entry")
+            position = f"array_position({array(literal(row.value) for row in found)}, {quote(feature)})"
             places[place] = f"int(coalesce({position}, 0))"
             for column, missing in columns.items():
-                numbers = (missing, *(missing if row[column] is None else row[column] for row in own))
+                numbers = (missing, *(missing if row[column] is None else row[column] for row in found))
                 listed = f"cast({array(map(literal, numbers))} AS array<{kinds[column]}>)"
                 learnt[learnt_column(feature, column)] = f"get({listed}, {quote(place)})"
         return with_columns(with_columns(df, places), learnt)

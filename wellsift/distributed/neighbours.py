@@ -69,8 +69,8 @@ class _Matcher:
         questions = np.column_stack([points, wanted]).view(f"V{8 * (points.shape[1] + 1)}").ravel()
         _, distinct, copy_of = np.unique(questions, return_index=True, return_inverse=True)
         neighbours = self._neighbours(points[distinct], wanted[distinct], donors.sort_by("id")).take(copy_of)
-        own = queries.select(self.schema.names[:-1]).columns
-        return pa.table([*own, neighbours], schema=to_arrow_schema(self.schema))
+        carried = queries.select(self.schema.names[:-1]).columns
+        return pa.table([*carried, neighbours], schema=to_arrow_schema(self.schema))
 
 
 @dataclass(frozen=True)
@@ -158,9 +158,9 @@ def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher, ke
     parts = query_parts.join(donor_parts, "cell", "left" if keep_all else "inner")
     one_row_per_cell = materialise(with_columns(parts, {"donor_parts": "coalesce(donor_parts, 1)"}))
 
-    def tiled(df: DataFrame, own: str, other: str):
+    def tiled(df: DataFrame, side: str, other: str):
         columns = list(map(quote, df.columns))
-        own_part = f"pmod(xxhash64({', '.join(columns)}), {own}_parts) AS {own}_part"
+        own_part = f"pmod(xxhash64({', '.join(columns)}), {side}_parts) AS {side}_part"
         other_parts = f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part"
         copies = df.join(F.broadcast(one_row_per_cell), "cell").selectExpr(*columns, own_part, other_parts)
         # Searching costs far more than the bytes suggest, so these partitions must not be merged by size.

@@ -55,7 +55,7 @@ def totals_before(
     measured the `largest_group` and it is small, no group is cut.
     """
     if largest_group <= group_rows(df.sparkSession):
-        return df.withColumns({name: F.zeroifnull(_sum_before(own, group, order)) for name, own in weights.items()})
+        return df.withColumns({name: F.zeroifnull(_sum_before(sql, group, order)) for name, sql in weights.items()})
     # Range boundaries are sampled, so the slices are stored before they are read twice.
     sliced = materialise(df.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     # Only a group that crosses a range boundary has an offset: fewer rows than there are partitions.

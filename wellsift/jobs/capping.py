@@ -28,7 +28,7 @@ def cap_outliers_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = Tables(spark, data_dir).training(*MEASURES)
     limits = Limits.from_quantiles(measures, MEASURES)
     rules = {"upper": limits.upper_only(), "lower": limits.lower_only(), "both": limits}
-    versions = array(struct({"rule": literal(rule), **own.expressions()}) for rule, own in rules.items())
+    versions = array(struct({"rule": literal(rule), **caps.expressions()}) for rule, caps in rules.items())
     return measures.selectExpr("id", f"inline({versions})")
 
 

@@ -30,7 +30,7 @@ def _log_priors(sizes: Sequence[int]) -> list[float | None]:
 
 def _decided(df: DataFrame, keep: Sequence[str], base: Sequence[float | None], terms: Sequence[list[str]]) -> DataFrame:
     """Sum each class's base and terms to score_<c>, and predict the highest; a class without rows scores null."""
-    scores = {f"score_{c}": " + ".join([number(start), *own]) for c, (start, own) in enumerate(zip(base, terms))}
+    scores = {f"score_{c}": " + ".join([number(start), *rest]) for c, (start, rest) in enumerate(zip(base, terms))}
     scored = select(df, keep, scores)
     return select(scored, keep, {"predicted": position_of_largest(list(scores))} | {name: name for name in scores})
 
@@ -69,7 +69,7 @@ class GaussianBayes:
             gap = f"({quote(name)} - {number(mean)})"
             return f"({number(-math.log(2 * math.pi * variance) / 2)} - {gap} * {gap} / {number(2 * variance)})"
 
-        terms = [[log_density(name, *own[name]) for name in sorted(own)] for own in self.densities]
+        terms = [[log_density(name, *normals[name]) for name in sorted(normals)] for normals in self.densities]
         return _decided(fill_with_means(df, self.summaries), keep, self.log_priors, terms)
 
 
@@ -119,5 +119,5 @@ class TokenBayes:
     def predict(self, df: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
         """The columns `keep`, the predicted class and the unnormalised log score of each class."""
         features, weights = self.roles.features, {f"weight_{c}": 0.0 for c in self.roles.classes}
-        terms = [[quote(learnt_column(name, own)) for name in features] for own in weights]
+        terms = [[quote(learnt_column(name, weight)) for name in features] for weight in weights]
         return _decided(self.tokens.attach(self._tokens(df, self.roles), features, weights), keep, self.base, terms)

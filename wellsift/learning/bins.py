@@ -44,9 +44,9 @@ class Layout:
 
     def goes_right(self, split: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each of the `rows` of `cells`, whether the matching split sends it to the right."""
-        own = cells.take(rows * cells.shape[1] + self.input_of.take(split))
-        right = own > split
-        return right if self.n_ordered == len(self.sizes) else right | ((own < split) & self.unordered.take(split))
+        cell = cells.take(rows * cells.shape[1] + self.input_of.take(split))
+        right = cell > split
+        return right if self.n_ordered == len(self.sizes) else right | ((cell < split) & self.unordered.take(split))
 
     def left_sums(self, cells: np.ndarray, amounts: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
         """What each split sends left of the rows in each slot, shaped (amounts, slots, cells)."""
@@ -54,12 +54,12 @@ class Layout:
         places += cells.ravel()
         sums = np.empty((len(amounts), n_slots, self.n_cells), amounts.dtype)
         n_running = self.sizes[: self.n_ordered].sum()
-        for amount, own in zip(amounts.astype(float), sums):
-            histogram = np.bincount(places, amount.repeat(cells.shape[1]), own.size).reshape(own.shape)
+        for amount, target in zip(amounts.astype(float), sums):
+            histogram = np.bincount(places, amount.repeat(cells.shape[1]), target.size).reshape(target.shape)
             # The bins of every input add up to the same total, so taking it off restarts the running sum.
             histogram[:, self.starts[1 : self.n_ordered]] -= np.bincount(slots, amount, n_slots)[:, None]
             histogram[:, :n_running].cumsum(axis=1, out=histogram[:, :n_running])
-            own[:] = histogram
+            target[:] = histogram
         return sums
 
     def totals(self, left_sums: np.ndarray) -> np.ndarray:
@@ -90,10 +90,10 @@ class Bins:
     def codes(self, x: np.ndarray) -> np.ndarray:
         """The bin number of every value."""
         codes = np.empty(x.shape, np.min_scalar_type(self.layout.sizes.max(initial=0)))
-        for edges, values, own in zip(self.edges, x, codes):
+        for edges, values, out in zip(self.edges, x, codes):
             # Counting a few edges is several times faster than searching them.
             few = len(edges) <= 64
-            own[:] = (values > edges[:, None]).view(np.uint8).sum(0, np.uint8) if few else edges.searchsorted(values)
+            out[:] = (values > edges[:, None]).view(np.uint8).sum(0, np.uint8) if few else edges.searchsorted(values)
         return codes
 
 

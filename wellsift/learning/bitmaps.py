@@ -31,7 +31,7 @@ class RowSets:
     def __init__(self, layout: Layout, codes: np.ndarray):
         self.n_rows, self.trees_at_once = codes.shape[1], 1 + GROUP_SIZE // max(codes.shape[1], 256)
         cuts = np.arange(layout.sizes.max(), dtype=codes.dtype)[:, None]
-        self.going_left = np.vstack([packed(own <= cuts[:size]) for own, size in zip(codes, layout.sizes)])
+        self.going_left = np.vstack([packed(values <= cuts[:size]) for values, size in zip(codes, layout.sizes)])
 
     def members(self, trees: Trees) -> np.ndarray:
         """The rows of every node, and after these an empty set."""

@@ -1,10 +1,12 @@
 """Multi-class gradient-boosted trees with leaf limits, L1 and L2 penalties, and dropout.
 
 MLlib's boosting has none of these, and it scans the rows once per tree level, thousands of times per model.
-Here, as in stochastic gradient boosting (Friedman, 2002), each step's splits are nominated on a random block
-of rows, a different one from step to step. All rows then decide: their summed gradients settle which
-nominated splits stay and what every leaf predicts. One pass weighs the pending steps and nominates the next
-ones, so 300 steps take six scans at any size.
+Here a step goes through three states, and 300 steps take six scans at any size:
+
+1. nominated: a random block of rows, a different one from step to step, proposes the tree's splits, as in
+   stochastic gradient boosting (Friedman, 2002);
+2. weighed: in the next pass every block sums its gradients in the tree's leaves, and Spark adds these up;
+3. settled: the sums of all rows decide which splits stay and what each leaf predicts.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import count
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 
@@ -26,10 +28,16 @@ from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task
 from wellsift.learning.trees import LEAF, Rules, Trees, grow_on_table
 
 BINS = 32
+
+# This many blocks take turns to nominate a pass's steps. Early steps change the scores most, so passes start short.
 NOMINATORS = MIN_SHARDS
 FIRST_PASS_STEPS = 16
 MOST_STEPS_PER_PASS = 96
+
+# The outputs of earlier steps are weighted for this many later steps in one matrix product.
 STEPS_PER_PRODUCT = 16
+
+# Limits that keep the Newton step of an almost pure leaf finite.
 MAX_LEAF_VALUE = 8.0
 MIN_CURVATURE = 1e-3
 
@@ -54,8 +62,8 @@ class BoostedTrees(MatrixPredictor):
 
     def outputs(self, rows: RowSets) -> Iterator[np.ndarray]:
         """The unweighted values of each step, shaped (classes, rows)."""
-        own_values = np.split(self.values, self.trees.leaf_starts[1:-1], axis=1)
-        return (own.take(leaves, axis=1) for own, leaves in zip(own_values, rows.leaf_numbers(self.trees)))
+        by_tree = np.split(self.values, self.trees.leaf_starts[1:-1], axis=1)
+        return (values.take(leaves, axis=1) for values, leaves in zip(by_tree, rows.leaf_numbers(self.trees)))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         scores = np.tile(self.prior[:, None], x.shape[1])
@@ -103,22 +111,28 @@ class Boosting(Learner):
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         """The loosest limits come first, because a model also serves all tighter ones that its trees never reached."""
         bins, blocks = bin_blocks(data.blocks, tasks[0].design, BINS)
-        families, models = defaultdict(list), {}
-        for task in tasks:
-            families[replace(task.learner, max_depth=0, max_leaves=None), task.held_out].append(task)
-        tighter = {
-            task: {other for other in family if task.learner.allows(other.learner.max_depth, other.learner.max_leaves)}
-            for family in families.values()
-            for task in family
-        }
+        tighter, models = _tighter_versions(tasks), {}
         while waiting := [task for task in tasks if task not in models]:
-            later = set().union(*(tighter[task] - {task} for task in waiting))
-            loosest = [task for task in waiting if task not in later]
+            postponed = {other for task in waiting for other in tighter[task]}
+            loosest = [task for task in waiting if task not in postponed]
             for task, run in zip(loosest, _boost(blocks, [_Run.start(data, task, bins) for task in loosest])):
-                models |= {other: run.model for other in tighter[task] if other.learner.allows(run.depth, run.leaves)}
+                served = (other for other in tighter[task] if other.learner.allows(run.depth, run.leaves))
+                models |= dict.fromkeys([task, *served], run.model)
         return [models[task] for task in tasks]
 
 
+def _tighter_versions(tasks: Sequence[Task]) -> dict[Task, list[Task]]:
+    """For each task, the others that differ from it only by lower limits on depth or leaves."""
+    families = defaultdict(list)
+    for task in tasks:
+        families[replace(task.learner, max_depth=0, max_leaves=None), task.held_out].append(task)
+    return {
+        task: [t for t in family if t != task and task.learner.allows(t.learner.max_depth, t.learner.max_leaves)]
+        for family in families.values()
+        for task in family
+    }
+
+
 @lru_cache(maxsize=64)
 def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -> np.ndarray:
     """Row t holds the weights of the earlier steps as step t sees them; the last row, the final weights."""
@@ -136,39 +150,9 @@ def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -
     return np.array([*seen, weights], dtype=np.float32)
 
 
-class _Rows:
-    """A block's rows outside one fold."""
-
-    def __init__(self, block: Block, held_out: int | None, model: BoostedTrees):
-        self.places = block.rows(held_out)
-        self.codes = block.x.take(self.places, axis=1)
-        self.sets = RowSets(model.bins.layout, self.codes)
-        self.prior = model.prior[:, None]
-        self.truth = (block.y[self.places] == np.arange(len(model.prior))[:, None]).astype(np.float32)
-
-    def derivatives(self, margins: np.ndarray) -> np.ndarray:
-        """The gradient and then the curvature of every class and row, given the summed outputs so far."""
-        shares = margins.reshape(self.truth.shape) + self.prior
-        shares -= shares.max(axis=0)
-        np.exp(shares, out=shares)
-        shares /= shares.sum(axis=0)
-        return np.concatenate([shares - self.truth, shares * (1 - shares) * (len(shares) / (len(shares) - 1))])
-
-
-def _leaf_sums(leaves: np.ndarray, derivatives: np.ndarray, n_leaves: int = 0) -> np.ndarray:
-    return np.array([np.bincount(leaves, own, n_leaves) for own in derivatives])
-
-
-class _Nominator(NamedTuple):
-    """What a block needs to nominate some steps of a run: its rows, and their margins at each of these steps."""
-
-    rows: _Rows
-    margins: np.ndarray
-
-
 @dataclass(frozen=True)
 class _Run:
-    """A model in training: its settled steps, the trees nominated but not weighed, and the largest sizes so far."""
+    """A model in training: its settled steps, the nominated trees that are `pending`, and the largest sizes so far."""
 
     learner: Boosting
     held_out: int | None
@@ -191,40 +175,24 @@ class _Run:
         return step_weights(self.learner.n_estimators, self.learner.learning_rate, self.learner.dropout, self.seed)
 
     @property
-    def settled(self) -> int:
+    def n_settled(self) -> int:
         return len(self.model.weights)
 
     @property
     def upcoming(self) -> range:
-        """The steps to nominate next. Early steps change the scores most, so passes start short."""
-        first = self.settled + len(self.pending.roots)
+        """The steps to nominate next."""
+        first = self.n_settled + len(self.pending.roots)
         return range(first, min(first + min(first + FIRST_PASS_STEPS, MOST_STEPS_PER_PASS), self.learner.n_estimators))
 
-    def weigh(self, rows: _Rows, own_steps: range) -> tuple[np.ndarray, _Nominator]:
-        """The block's sums in the pending leaves, and where that leaves it for nominating `own_steps`."""
-        outputs, weights = np.empty((self.upcoming.start, rows.truth.size), np.float32), self.weights
-        for step, output in enumerate(self.model.outputs(rows.sets)):
-            outputs[step] = output.ravel()
-        sums, n_leaves = [np.empty((2 * len(rows.truth), 0))], np.diff(self.pending.leaf_starts)
-        for place, leaves in enumerate(rows.sets.leaf_numbers(self.pending)):
-            step, since = self.settled + place, place % STEPS_PER_PRODUCT
-            if not since:
-                earlier = weights[step : step + STEPS_PER_PRODUCT, :step] @ outputs[:step]
-            margins = earlier[since] + weights[step, step - since : step] @ outputs[step - since : step]
-            sums.append(_leaf_sums(leaves, rows.derivatives(margins), n_leaves[place]))
-            outputs[step] = self.learner.newton_step(sums[-1], BLOCK_DAMPING)[0].take(leaves, axis=1).ravel()
-        return np.hstack(sums, dtype=np.float32), _Nominator(rows, weights[own_steps, : len(outputs)] @ outputs)
-
-    def advanced(self, leaf_sums: np.ndarray, nominations: Sequence[tuple[range, Trees]]) -> _Run:
-        """Settle the pending steps by the sums of all rows, and make the nominations pending."""
+    def settled(self, leaf_sums: np.ndarray) -> _Run:
+        """Add the pending steps to the model, without the splits that do not lower the loss of all rows."""
         pending, levels = self.pending, list(self.pending.levels())
         sums = np.zeros((len(leaf_sums), len(pending.left)))
         sums[:, pending.left == LEAF] = leaf_sums
         for level, left in reversed(levels):
             sums[:, level] = sums[:, left] + sums[:, left + 1]
         values, saved = self.learner.newton_step(sums)
-        left, right = pending.left, pending.left + 1
-        gains = np.maximum(saved[left] + saved[right] - saved, 0) * (left != LEAF)
+        gains = np.maximum(saved[pending.left] + saved[pending.left + 1] - saved, 0) * (pending.left != LEAF)
         trees, kept = pending.pruned(gains > 0)
         inputs = self.model.bins.layout.input_of[trees.cell]
         model = replace(
@@ -234,95 +202,150 @@ class _Run:
             weights=self.weights[-1, : self.upcoming.start],
             gains=self.model.gains + np.bincount(inputs, gains[kept], len(self.model.gains)),
         )
-        nominated = {step: tree for steps, own in nominations for step, tree in zip(steps, own.in_parts(1))}
-        following = [nominated.get(step) or Trees.unsplit(1) for step in self.upcoming]
-        return replace(
-            self,
-            model=model,
-            pending=Trees.joined([Trees.unsplit(0), *following]),
-            depth=max(self.depth, len(levels)),
-            leaves=np.diff(pending.leaf_starts).max(initial=self.leaves),
-        )
+        depth, leaves = max(self.depth, len(levels)), np.diff(pending.leaf_starts).max(initial=self.leaves)
+        return replace(self, model=model, pending=Trees.unsplit(0), depth=depth, leaves=leaves)
 
+    def with_pending(self, nominations: dict[int, Trees]) -> _Run:
+        """Take the trees nominated for the upcoming steps; a step whose block was empty gets a single leaf."""
+        trees = (nominations.get(step) or Trees.unsplit(1) for step in self.upcoming)
+        return replace(self, pending=Trees.joined([self.pending, *trees]))
 
-class _InputChooser:
-    """Draws inputs with chances that rise steeply with their correlation to the gradients on a block."""
 
-    def __init__(self, block: Block):
-        self.standardised = block.x - block.x.mean(axis=1, keepdims=True, dtype=np.float32)
-        self.standardised /= np.maximum(np.linalg.norm(self.standardised, axis=1, keepdims=True), 1)
+class _Rows:
+    """A block's rows outside one fold, in the forms that all runs on that fold share."""
+
+    def __init__(self, block: Block, run: _Run):
+        self.places = block.rows(run.held_out)
+        self.codes = block.x.take(self.places, axis=1)
+        self.sets = RowSets(run.model.bins.layout, self.codes)
+        self.truth = (block.y[self.places] == np.arange(len(run.model.prior))[:, None]).astype(np.float32)
 
-    def draw(self, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], wanted: int, seed: list[int]) -> np.ndarray:
-        """For each run, `wanted` ascending input numbers; all inputs if there are no more than that."""
-        n_inputs, n_rows = self.standardised.shape
-        if n_inputs <= wanted:
-            return np.tile(np.arange(n_inputs), (len(rows), 1))
-        on_block = np.zeros((len(rows), len(gradients[0]), n_rows), np.float32)
-        for own_rows, own, target in zip(rows, gradients, on_block):
-            target[:, own_rows.places] = own
-        agreement = np.square(on_block.reshape(-1, n_rows) @ self.standardised.T).reshape(len(rows), -1, n_inputs)
-        lots = np.square(agreement.sum(axis=1)) / np.random.default_rng(seed).exponential(size=n_inputs)
-        return np.sort(np.argpartition(-lots, wanted, axis=1)[:, :wanted])
 
+class _Visit:
+    """One run on one block during a pass. `turns` are the steps that the block is to nominate.
 
-def _fit_trees(run: _Run, rows: Sequence[_Rows], gradients: Sequence[np.ndarray], inputs: np.ndarray) -> list[Trees]:
-    """One tree for each set of rows, on its own gradients and inputs, all grown side by side."""
-    whole, learner = run.model.bins.layout, run.learner
+    A margin is the weighted sum of the outputs of earlier steps, flattened over classes and rows.
+    """
+
+    def __init__(self, run: _Run, rows: _Rows, turns: range):
+        self.run, self.rows, self.turns = run, rows, turns
+        self.nominations: list[tuple[int, Trees]] = []
+        outputs = np.empty((run.upcoming.start, rows.truth.size), np.float32)
+        for step, output in enumerate(run.model.outputs(rows.sets)):
+            outputs[step] = output.ravel()
+        self.leaf_sums = self._weigh(outputs)
+        self._margins_at_turns = run.weights[turns, : len(outputs)] @ outputs
+
+    def _derivatives(self, margins: np.ndarray) -> np.ndarray:
+        """The gradients of all classes and then their curvatures, for every row."""
+        shares = margins.reshape(self.rows.truth.shape) + self.run.model.prior[:, None]
+        shares -= shares.max(axis=0)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(axis=0)
+        return np.concatenate([shares - self.rows.truth, shares * (1 - shares) * (len(shares) / (len(shares) - 1))])
+
+    def _local_step(self, leaves: np.ndarray, margins: np.ndarray, n_leaves: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The block's sums in a tree's leaves, and the output that the block alone would give the tree."""
+        sums = np.array([np.bincount(leaves, amounts, n_leaves) for amounts in self._derivatives(margins)])
+        values, _ = self.run.learner.newton_step(sums, BLOCK_DAMPING)
+        return sums, values.take(leaves, axis=1).ravel()
+
+    def _weigh(self, outputs: np.ndarray) -> np.ndarray:
+        """The block's sums in all pending leaves. The pending steps' `outputs` are filled in along the way."""
+        pending, weights, starts = self.run.pending, self.run.weights, self.run.pending.leaf_starts
+        sums = np.empty((2 * len(self.rows.truth), starts[-1]), np.float32)
+        for place, leaves in enumerate(self.rows.sets.leaf_numbers(pending)):
+            step, since = self.run.n_settled + place, place % STEPS_PER_PRODUCT
+            if not since:
+                earlier = weights[step : step + STEPS_PER_PRODUCT, :step] @ outputs[:step]
+            margins = earlier[since] + weights[step, step - since : step] @ outputs[step - since : step]
+            first, last = starts[place : place + 2]
+            sums[:, first:last], outputs[step] = self._local_step(leaves, margins, last - first)
+        return sums
+
+    def gradients(self) -> np.ndarray:
+        """The gradients at the block's next turn. They add up to zero over the classes, so one dimension is dropped."""
+        n_classes = len(self.rows.truth)
+        return _zero_sum_axes(n_classes) @ self._derivatives(self._margins_at_turns[len(self.nominations)])[:n_classes]
+
+    def nominate(self, tree: Trees) -> None:
+        """Take a tree for the next turn. At half strength it stands in for those of the other blocks' turns."""
+        turn, step = len(self.nominations), self.turns[len(self.nominations)]
+        self.nominations.append((step, tree))
+        (leaves,) = self.rows.sets.leaf_numbers(tree)
+        _, output = self._local_step(leaves, self._margins_at_turns[turn])
+        later_weights = self.run.weights[self.turns[turn + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True)
+        self._margins_at_turns[turn + 1 :] += later_weights / 2 * output
+
+
+@lru_cache
+def _zero_sum_axes(n: int) -> np.ndarray:
+    """An orthonormal basis of the vectors of length `n` that add up to zero."""
+    return np.linalg.svd(np.ones((1, n))).Vh[1:].astype(np.float32)
+
+
+def _draw_inputs(standardised: np.ndarray, visits: Sequence[_Visit], gradients: list, step: int) -> np.ndarray:
+    """For each visit, `max_features` inputs, with chances that rise steeply with their correlation to its gradients."""
+    (n_inputs, n_rows), run = standardised.shape, visits[0].run
+    if n_inputs <= run.learner.max_features:
+        return np.tile(np.arange(n_inputs), (len(visits), 1))
+    on_block = np.zeros((len(visits), len(gradients[0]), n_rows), np.float32)
+    for visit, gradient, padded in zip(visits, gradients, on_block):
+        padded[:, visit.rows.places] = gradient
+    covariances = (on_block.reshape(-1, n_rows) @ standardised.T).reshape(len(visits), -1, n_inputs)
+    chances = np.square(np.square(covariances).sum(axis=1))
+    lots = chances / np.random.default_rng([run.seed, step]).exponential(size=n_inputs)
+    return np.sort(np.argsort(-lots, axis=1)[:, : run.learner.max_features])
+
+
+def _fit_trees(visits: Sequence[_Visit], gradients: list, inputs: np.ndarray) -> Iterator[Trees]:
+    """One tree per visit, on its gradients and its row of `inputs`. All have the same learner and grow side by side."""
+    learner, whole = visits[0].run.learner, visits[0].run.model.bins.layout
     layout = Layout(whole.sizes[inputs].max(axis=0))
-    cells = layout.cells(np.hstack([own.codes[chosen] for own, chosen in zip(rows, inputs)]))
+    cells = layout.cells(np.hstack([visit.rows.codes[chosen] for visit, chosen in zip(visits, inputs)]))
     amounts = np.vstack([np.ones(len(cells), np.float32), np.hstack(gradients)])
-    owner = np.arange(len(rows)).repeat([len(own.places) for own in rows])
+    tree_of_row = np.arange(len(visits)).repeat([len(visit.rows.places) for visit in visits])
     rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
-    trees, _ = grow_on_table(layout, cells, amounts, owner, len(rows), rules)
-    shifts = (whole.starts[inputs] - layout.starts).astype(np.int32)
-    return [replace(own, cell=own.cell + by[layout.input_of[own.cell]]) for own, by in zip(trees.in_parts(1), shifts)]
-
-
-def _nominate(run: _Run, nominators: Sequence[_Nominator], steps: range, chooser: _InputChooser) -> list[Trees]:
-    """The block's trees for `steps`, for several runs with the same learner as `run`."""
-    (rows, margins), n_classes = zip(*nominators), len(run.model.prior)
-    # A row's gradients add up to zero, so one dimension fewer holds them without changing any distance.
-    axes = np.linalg.svd(np.ones((1, n_classes)))[2][1:].astype(np.float32)
-    nominated = []
-    for place, step in enumerate(steps):
-        derivatives = [own.derivatives(at_steps[place]) for own, at_steps in nominators]
-        gradients = [axes @ own[:n_classes] for own in derivatives]
-        inputs = chooser.draw(rows, gradients, run.learner.max_features, [run.seed, step])
-        nominated.append(_fit_trees(run, rows, gradients, inputs))
-        # A tree stands in, at half strength, for those that other blocks nominate until this block's next turn.
-        later_weights = run.weights[steps[place + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True) / 2
-        for own_rows, at_steps, own, tree in zip(rows, margins, derivatives, nominated[-1]):
-            (leaves,) = own_rows.sets.leaf_numbers(tree)
-            values, _ = run.learner.newton_step(_leaf_sums(leaves, own), BLOCK_DAMPING)
-            at_steps[place + 1 :] += later_weights * values.take(leaves, axis=1).ravel()
-    return [Trees.joined(own) for own in zip(*nominated)]
-
-
-def _visit_all(blocks: Blocks, runs: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
-    """One pass: per run, the sums of all rows in the pending leaves, and the trees nominated for the next steps."""
-    n_shards, by_learner = blocks.n_shards, defaultdict(dict)
+    trees, _ = grow_on_table(layout, cells, amounts, tree_of_row, len(visits), rules)
+    for tree, chosen in zip(trees.in_parts(1), inputs):
+        to_whole = (whole.starts[chosen] - layout.starts).astype(np.int32)
+        yield replace(tree, cell=tree.cell + to_whole[layout.input_of[tree.cell]])
+
+
+def _visit_block(block: Block, runs: dict[int, _Run], turn: int | None) -> Iterator[tuple[int, tuple]]:
+    """Per run: the block's sums in the pending leaves and, if it has a `turn` as nominator, its trees."""
+    by_fold, by_learner = {run.held_out: run for run in runs.values()}, defaultdict(dict)
+    rows = {held_out: _Rows(block, run) for held_out, run in by_fold.items()}
     for number, run in runs.items():
         by_learner[run.learner][number] = run
+    if turn is not None:
+        standardised = block.x - block.x.mean(axis=1, keepdims=True, dtype=np.float32)
+        standardised /= np.maximum(np.linalg.norm(standardised, axis=1, keepdims=True), 1)
 
-    def partials(block: Block):
-        turn = (block.shard - first_nominator) % n_shards
-        chooser = _InputChooser(block) if turn < NOMINATORS and block.part == 0 else None
-        models = {run.held_out: run.model for run in runs.values()}
-        rows = {held_out: _Rows(block, held_out, model) for held_out, model in models.items()}
-        for alike in by_learner.values():
-            first = next(iter(alike.values()))
-            steps = first.upcoming[turn::NOMINATORS] if chooser else range(0)
-            sums, nominators = zip(*(run.weigh(rows[run.held_out], steps) for run in alike.values()))
-            nominated = _nominate(first, nominators, steps, chooser) if steps else None
-            for place, number in enumerate(alike):
-                yield number, (sums[place], [(steps, nominated[place])] if steps else [])
-
-    return blocks.aggregate(partials)
+    for alike in by_learner.values():
+        turns = range(0) if turn is None else next(iter(alike.values())).upcoming[turn::NOMINATORS]
+        visits = [_Visit(run, rows[run.held_out], turns) for run in alike.values()]
+        for step in turns:
+            gradients = [visit.gradients() for visit in visits]
+            trees = _fit_trees(visits, gradients, _draw_inputs(standardised, visits, gradients, step))
+            for visit, tree in zip(visits, trees):
+                visit.nominate(tree)
+        yield from zip(alike, ((visit.leaf_sums, visit.nominations) for visit in visits))
 
 
 def _boost(blocks: Blocks, runs: list[_Run]) -> list[_Run]:
+    """Make passes, each with other nominators, until all steps of all runs are settled."""
+    n_shards = blocks.n_shards
+
+    def visit_all(active: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
+        def partials(block: Block):
+            turn = (block.shard - first_nominator) % n_shards
+            return _visit_block(block, active, turn if turn < NOMINATORS and block.part == 0 else None)
+
+        return blocks.aggregate(partials)
+
     first_nominators = count(step=NOMINATORS + 1)
-    while active := {number: run for number, run in enumerate(runs) if run.settled < run.learner.n_estimators}:
-        for number, (leaf_sums, nominations) in _visit_all(blocks, active, next(first_nominators)).items():
-            runs[number] = runs[number].advanced(leaf_sums, nominations)
+    while active := {number: run for number, run in enumerate(runs) if run.n_settled < run.learner.n_estimators}:
+        for number, (leaf_sums, nominations) in visit_all(active, next(first_nominators)).items():
+            runs[number] = runs[number].settled(leaf_sums).with_pending(dict(nominations))
     return runs

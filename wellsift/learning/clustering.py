@@ -123,12 +123,12 @@ def _silhouettes(blocks: Blocks, clusterings: Sequence[Clustering]) -> dict[int,
     def partials(block: Block):
         rows = np.arange(len(block.x.T))
         for c in clusterings:
-            own = _squared_distances(block.x.T, c.centres).argmin(axis=0)
+            home = _squared_distances(block.x.T, c.centres).argmin(axis=0)
             to_clusters = _squared_distances(block.x.T, c.means) + ((c.squares - c.slack) / c.sizes)[:, None]
-            inside = to_clusters[own, rows] * c.sizes[own] / np.maximum(c.sizes[own] - 1, 1)
-            to_clusters[own, rows] = np.inf
+            inside = to_clusters[home, rows] * c.sizes[home] / np.maximum(c.sizes[home] - 1, 1)
+            to_clusters[home, rows] = np.inf
             outside = to_clusters.min(axis=0)
-            yield len(c.centres), ((outside - inside) / np.maximum(inside, outside))[c.sizes[own] > 1].sum()
+            yield len(c.centres), ((outside - inside) / np.maximum(inside, outside))[c.sizes[home] > 1].sum()
 
     return {k: total / blocks.n_rows for k, total in blocks.aggregate(partials).items()}
 

@@ -14,7 +14,7 @@ from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import for_each
 from wellsift.learning.bins import Bins, Layout, bin_blocks
 from wellsift.learning.bitmaps import RowSets, packed, set_sizes
-from wellsift.learning.forests import TreeEnsemble
+from wellsift.learning.gini_trees import TreeEnsemble
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 from wellsift.learning.trees import Rules, Splits, Trees, grow, with_row_total
 
@@ -42,17 +42,18 @@ class ExtraTrees(Learner):
 
 def _random_cuts(trees: Trees, nodes: np.ndarray, layout: Layout, random: np.random.Generator) -> np.ndarray:
     """Cells shaped (nodes, tries), each within what the splits above its node have left of an input's range."""
-    first = np.tile(layout.starts.astype(np.int32), (len(trees.left), 1))
-    last = first + (layout.sizes - 1).astype(np.int32)
+    last = np.tile((layout.sizes - 1).astype(np.uint8), (len(trees.left), 1))
+    first = np.zeros_like(last)
     for level, left in trees.levels():
-        cell = trees.cell[level]
+        split_input = layout.input_of[trees.cell[level]]
+        cut = trees.cell[level] - layout.starts[split_input]
         first[left] = first[left + 1] = first[level]
         last[left] = last[left + 1] = last[level]
-        last[left, layout.input_of[cell]], first[left + 1, layout.input_of[cell]] = cell, cell + 1
-    first, last = first[nodes], last[nodes]
-    inputs = np.argsort(random.random(first.shape) + (first == last), axis=1)[:, : math.isqrt(first.shape[1])]
+        last[left, split_input], first[left + 1, split_input] = cut, cut + 1
+    first, last, tries = first[nodes], last[nodes], math.isqrt(len(layout.sizes))
+    inputs = np.argpartition(random.random(first.shape, np.float32) + (first == last), tries - 1, axis=1)[:, :tries]
     low, high = (np.take_along_axis(ends, inputs, axis=1) for ends in (first, last))
-    return random.integers(low, np.maximum(high, low + 1))
+    return layout.starts[inputs] + random.integers(low, np.maximum(high, low + 1))
 
 
 def _grow(blocks: Blocks, bins: Bins, n_classes: int, seed: int, task: Task) -> TreeEnsemble:
@@ -71,8 +72,8 @@ def _grow(blocks: Blocks, bins: Bins, n_classes: int, seed: int, task: Task) ->
             classes = packed(block.y[training] == np.arange(n_classes)[:, None])
             counts, first_node, first_slot = np.empty((n_classes, *cuts.shape)), 0, 0
             for part in trees.in_parts(rows.trees_at_once):
-                own = np.flatnonzero(is_open[first_node : first_node + len(part.left)])
-                slots, inside = slice(first_slot, first_slot + len(own)), classes[:, None] & rows.members(part)[own]
+                nodes = np.flatnonzero(is_open[first_node : first_node + len(part.left)])
+                slots, inside = slice(first_slot, first_slot + len(nodes)), classes[:, None] & rows.members(part)[nodes]
                 for attempt, cells in enumerate(cuts[slots].T):
                     counts[:, slots, attempt] = set_sizes(inside & rows.going_left[cells])
                 first_node, first_slot = first_node + len(part.left), slots.stop

@@ -1,4 +1,4 @@
-"""A decision tree and a random forest, grown exactly on all rows in the manner of PLANET (Panda et al., 2009).
+"""Classification trees, grown exactly on all rows in the manner of PLANET (Panda et al., 2009).
 
 While a node is large, its split comes from histograms that Spark adds up over all blocks. Once it is small,
 its rows are shuffled to a task that grows the rest of its subtree. MLlib has only the first phase, and for deep
@@ -15,14 +15,12 @@ import numpy as np
 
 from wellsift.distributed.arrays import groups
 from wellsift.distributed.blocks import Block, Blocks
-from wellsift.distributed.sizes import group_rows
 from wellsift.learning.bins import Bins, Layout, bin_blocks
 from wellsift.learning.bitmaps import RowSets
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
 from wellsift.learning.trees import LEAF, RowsInTask, Rules, Splits, Trees, gains, grow, with_row_total
 
 TREE_BINS = 64
-FOREST_BINS = 32
 
 # The histograms of one pass have at most this many cells; up to a sixteenth of it they are searched where collected.
 CELLS_PER_PASS = 4_000_000
@@ -30,9 +28,6 @@ CELLS_PER_PASS = 4_000_000
 # Trees of up to this many nodes are quicker to evaluate as bit sets than row by row.
 MAX_NODES_FOR_SETS = 1000
 
-# The limit on the rows of a task's subtrees is meant for this many inputs, and lowered for more.
-USUAL_WIDTH = 20
-
 
 @dataclass(frozen=True)
 class TreeEnsemble(MatrixPredictor):
@@ -53,7 +48,7 @@ class TreeEnsemble(MatrixPredictor):
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         reached = (self.sums.take(leaves, axis=1) for leaves in self._leaves(self.bins.codes(x)))
-        return sum(own[1:] / np.maximum(own[0], 1) for own in reached)
+        return sum(sums[1:] / np.maximum(sums[0], 1) for sums in reached)
 
     def importances(self) -> np.ndarray:
         inner, layout = self.trees.left != LEAF, self.bins.layout
@@ -69,11 +64,11 @@ class Sample(NamedTuple):
     times: np.ndarray
 
     def take(self, rows: np.ndarray) -> Sample:
-        return Sample(*(own.take(rows, axis=0) for own in self))
+        return Sample(*(field.take(rows, axis=0) for field in self))
 
 
 @dataclass(frozen=True)
-class _Grower:
+class Grower:
     """Grows Gini trees; `samples` gives, for a block and some tree numbers, the rows of each of these trees."""
 
     layout: Layout
@@ -189,41 +184,6 @@ class DecisionTree(Learner):
             return (whole.take(block.rows(folds[number])) for number in numbers)
 
         deepest = Rules(max(task.learner.max_depth for task in tasks))
-        trees, sums = _Grower(bins.layout, data.roles.n_classes, samples).grow_by_level(blocks, len(folds), deepest)
+        trees, sums = Grower(bins.layout, data.roles.n_classes, samples).grow_by_level(blocks, len(folds), deepest)
         tops = (trees.top_of(folds.index(task.held_out), task.learner.max_depth) for task in tasks)
         return [TreeEnsemble(bins, tree, sums[:, kept]) for tree, kept in tops]
-
-
-@dataclass(frozen=True)
-class RandomForest(Learner):
-    """Gini trees on bootstrap samples, trying `max_features` features per split (all if there are fewer).
-
-    With `category_sizes`, the last inputs are category numbers from 0, for none, to these sizes. Every number
-    from 1 then acts as an indicator feature of its own, without the indicators ever being made.
-    """
-
-    n_trees: int = 300
-    max_depth: int = 15
-    max_features: int = 70
-    category_sizes: tuple[int, ...] = ()
-
-    models_per_batch: ClassVar[int] = 1
-    works_on_bins: ClassVar[bool] = True
-
-    @classmethod
-    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        return [task.learner._grow(data, task) for task in tasks]
-
-    def _grow(self, data: TrainingSet, task: Task) -> TreeEnsemble:
-        (bins, blocks), seed = bin_blocks(data.blocks, task.design, FOREST_BINS, self.category_sizes), data.seed
-
-        def bootstraps(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
-            rows = block.rows(task.held_out)
-            cells, y = bins.layout.cells(block.x.take(rows, axis=1)), block.y[rows]
-            for tree in numbers:
-                times = np.random.default_rng([seed, 0, tree, block.shard, block.part]).poisson(size=len(y))
-                yield Sample(cells, y, times.astype(np.uint8)).take(np.flatnonzero(times))
-
-        grower = _Grower(bins.layout, data.roles.n_classes, bootstraps, self.max_features, seed)
-        task_rows = max(group_rows(data.rows.sparkSession) * USUAL_WIDTH // max(task.design.width, USUAL_WIDTH), 1)
-        return TreeEnsemble(bins, *grower.grow_deep(blocks, self.n_trees, self.max_depth, task_rows))

@@ -16,6 +16,7 @@ import numpy as np
 
 from wellsift.distributed.blocks import Block
 from wellsift.learning.design import Design
+from wellsift.learning.mllib import Mllib
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet, shared_inputs
 
 MAX_PASSES = 50
@@ -36,9 +37,15 @@ PER_MODEL = (1, 2, 3)
 # The radial kernel is approximated by this many random waves, each giving a sine and a cosine term.
 WAVES = 192
 
-# The Hessians of one pass may hold this many numbers together; a single model may not exceed it either.
+# Models share a pass while their Hessians hold no more numbers than this together.
 MAX_HESSIAN_CELLS = 8_000_000
 
+# On more inputs than this, MLlib's many cheap passes beat a few that sum Hessians.
+MLLIB_ABOVE_INPUTS = 300
+
+# Beyond this many inputs a single Hessian is too large to collect and solve.
+MAX_INPUTS = 4000
+
 
 @dataclass(frozen=True, eq=False)
 class Basis:
@@ -99,17 +106,34 @@ class _LinearLearner(Learner):
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         bases = [task.learner.basis(task.design, data.seed) for task in tasks]
-        at_once = MAX_HESSIAN_CELLS // (data.roles.n_classes * len(bases[0].weight_units)) ** 2
-        if not at_once:
-            raise ValueError("too many inputs for a linear model; screen or select features first")
+        width, n_classes = len(bases[0].weight_units), data.roles.n_classes
+        if width > MAX_INPUTS:
+            raise ValueError(f"{width} inputs are too many for Newton steps; select features or use an Mllib learner")
+        at_once = max(MAX_HESSIAN_CELLS // (n_classes * width) ** 2, 1)
         batches = zip(batched(tasks, at_once), batched(bases, at_once))
-        return [model for own_tasks, own_bases in batches for model in _minimise(data, own_tasks, own_bases)]
+        return [model for batch in batches for model in _minimise(data, *batch)]
 
 
 @dataclass(frozen=True)
 class Logistic(_LinearLearner):
     """Multinomial logistic regression."""
 
+    @classmethod
+    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        if tasks[0].design.width <= MLLIB_ABOVE_INPUTS:
+            return super().train(data, tasks)
+        as_mllib = (task.learner._as_mllib(int(data.class_sizes(task.held_out).sum())) for task in tasks)
+        return Mllib.train(data, [task._replace(learner=learner) for task, learner in zip(tasks, as_mllib)])
+
+    def _as_mllib(self, n_rows: int) -> Mllib:
+        parameters = {
+            "family": "multinomial",
+            "regParam": 1 / (self.c * n_rows),
+            "elasticNetParam": float(self.penalty == "l1"),
+            "standardization": False,
+        }
+        return Mllib("LogisticRegression", tuple(parameters.items()))
+
     @staticmethod
     def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
         n_classes, width = weights.shape
@@ -118,6 +142,7 @@ class Logistic(_LinearLearner):
         shares = np.exp(scores)
         total = shares.sum(axis=0)
         shares /= total
+        loss, gradient = np.log(total).sum() - (scores * truth).sum(), (shares - truth) @ terms.T
         hessian = np.zeros((n_classes, width, n_classes, width), np.float32)
         for a, b in combinations(range(n_classes), 2):
             weighted = terms * np.sqrt(shares[a] * shares[b] + LEAST_CURVATURE)
@@ -125,8 +150,7 @@ class Logistic(_LinearLearner):
             hessian[a, :, b] = hessian[b, :, a] = -curvature
             hessian[a, :, a] += curvature
             hessian[b, :, b] += curvature
-        loss = np.log(total).sum() - (scores * truth).sum()
-        return loss, (shares - truth) @ terms.T, hessian.reshape(1, weights.size, weights.size)
+        return loss, gradient, hessian.reshape(1, weights.size, weights.size)
 
 
 @dataclass(frozen=True)
@@ -137,7 +161,7 @@ class LinearSvc(_LinearLearner):
     def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
         signs = 2 * truth - 1
         shortfall = np.maximum(1 - signs * (weights @ terms), 0)
-        supports = (terms.compress(own > 0, axis=1) for own in shortfall)
+        supports = (terms.compress(of_class > 0, axis=1) for of_class in shortfall)
         hessian = np.stack([2 * (support @ support.T) for support in supports])
         return np.square(shortfall).sum(), -2 * (signs * shortfall) @ terms.T, hessian
 
@@ -166,7 +190,8 @@ def _derivatives(data: TrainingSet, tasks: Sequence[Task], trials: dict[int, Lin
                 loss, gradient, hessian = tasks[number].learner.derivatives(terms, truth, weights)
                 yield number, (float(loss), gradient.astype(float), hessian)
 
-    return data.blocks.aggregate(partials)
+    large = any(model.weights.size**2 > MAX_HESSIAN_CELLS for model in trials.values())
+    return data.blocks.aggregate(partials, finish=(lambda _, total: total) if large else None)
 
 
 def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
@@ -211,12 +236,12 @@ def _newton_steps(
 def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis]) -> list[LinearModel]:
     """Newton iteration of several models in the same passes. A step that does not lower the objective is halved."""
     units = np.array([np.tile(basis.weight_units, (data.roles.n_classes, 1)) for basis in bases])
-    l1 = units * np.reshape([(own.penalty == "l1") / own.c for own, *_ in tasks], (-1, 1, 1))
-    l2 = units**2 * np.reshape([(own.penalty == "l2") / own.c for own, *_ in tasks], (-1, 1, 1))
+    l1 = units * np.reshape([(learner.penalty == "l1") / learner.c for learner, *_ in tasks], (-1, 1, 1))
+    l2 = units**2 * np.reshape([(learner.penalty == "l2") / learner.c for learner, *_ in tasks], (-1, 1, 1))
     weights, trial = np.zeros_like(units), np.zeros_like(units)
     objective, running = np.full(len(tasks), np.inf), np.arange(len(tasks))
     for _ in range(MAX_PASSES):
-        totals = _derivatives(data, tasks, {own: LinearModel(bases[own], trial[own]) for own in running.tolist()})
+        totals = _derivatives(data, tasks, {i: LinearModel(bases[i], trial[i]) for i in running.tolist()})
         loss, gradient, hessian = map(np.array, zip(*totals.values()))
         reached = loss + (l1 * np.abs(trial) + l2 * trial**2 / 2).sum(axis=(1, 2))[running]
         better = reached <= objective[running] * (1 + 1e-12)
@@ -230,4 +255,4 @@ def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis])
         weights[settled] = trial[settled]
         if not len(running := np.setdiff1d(running, settled)):
             break
-    return [LinearModel(basis, own) for basis, own in zip(bases, weights)]
+    return [LinearModel(basis, fitted) for basis, fitted in zip(bases, weights)]

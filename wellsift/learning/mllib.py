@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pkgutil import resolve_name
+from typing import Any
 
 import numpy as np
-from pyspark.ml import Model, classification
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,43 +16,54 @@ from wellsift.functions.sql import array, select
 from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 
+VECTOR = "_vector"
 
-def _with_vectors(points: DataFrame, binarise: bool) -> DataFrame:
-    point = F.expr("transform(point, x -> double(x > 0))" if binarise else "point")
-    return points.withColumn("features", array_to_vector(point)).drop("point")
+
+def _from_mllib(name: str) -> Any:
+    """MLlib is imported on use: every Python worker imports this module, and would spend a second on it."""
+    return resolve_name(f"pyspark.ml.{name}")
+
+
+def _with_vectors(points: DataFrame, convert: str | None) -> DataFrame:
+    point = F.expr(f"transform(point, x -> double({convert}))" if convert else "point")
+    return points.withColumn(VECTOR, _from_mllib("functions:array_to_vector")(point)).drop("point")
 
 
 @dataclass(frozen=True)
 class MllibModel(Predictor):
     """A fitted model whose labels number the `classes` that occurred in training."""
 
-    model: Model
+    model: Any
     classes: tuple[int, ...]
-    binarise: bool
+    convert: str | None
 
     def label(self, df: DataFrame, design: Design) -> DataFrame:
-        scored = self.model.transform(_with_vectors(design.with_points(df), self.binarise))
+        scored = self.model.transform(_with_vectors(design.with_points(df), self.convert))
         return select(scored, df.columns, {"predicted": f"{array(map(str, self.classes))}[int(prediction)]"})
 
+    def importances(self) -> np.ndarray | None:
+        return self.model.featureImportances.toArray() if hasattr(self.model, "featureImportances") else None
+
 
 @dataclass(frozen=True)
 class Mllib(Learner):
     """An `estimator` of `pyspark.ml.classification` by name, with (name, value) `parameters`.
 
-    With `binarise`, it sees an input as 1 if that is above zero and as 0 otherwise.
+    `convert` is a SQL expression in `x` that is applied to every input, for estimators that take only some values.
     """
 
     estimator: str
     parameters: tuple[tuple[str, str | float], ...] = ()
-    binarise: bool = False
+    convert: str | None = None
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        def fit(task: Task) -> MllibModel:
-            learner, classes = task.learner, tuple(np.flatnonzero(data.class_sizes(task.held_out)).tolist())
-            place = F.expr(f"double(array_position({array(map(str, classes))}, label) - 1)")
-            rows = _with_vectors(data.input_frame(task), learner.binarise).withColumn("label", place)
-            estimator = getattr(classification, learner.estimator)(**dict(learner.parameters))
-            return MllibModel(estimator.fit(rows), classes, learner.binarise)
-
-        return for_each(data.rows.sparkSession, fit, tasks)
+        return for_each(data.rows.sparkSession, lambda task: task.learner.fit(data, task), tasks)
+
+    def fit(self, data: TrainingSet, task: Task) -> MllibModel:
+        """Fit the estimator on the inputs and rows of a task."""
+        classes = tuple(np.flatnonzero(data.class_sizes(task.held_out)).tolist())
+        place = F.expr(f"double(array_position({array(map(str, classes))}, label) - 1)")
+        rows = _with_vectors(data.input_frame(task), self.convert).withColumn("label", place)
+        estimator = _from_mllib(f"classification:{self.estimator}")(featuresCol=VECTOR, **dict(self.parameters))
+        return MllibModel(estimator.fit(rows), classes, self.convert)

@@ -81,18 +81,18 @@ class Perceptron(Learner):
 
     def descend(self, network: Network, x: np.ndarray, y: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The parameters after at least one sweep of Adam over the rows."""
-        own = Network(network.sizes, network.parameters.copy())
+        moving = Network(network.sizes, network.parameters.copy())
         per_sweep = math.ceil(len(y) / BATCH_ROWS)
         sweeps = range(math.ceil(MIN_STEPS_PER_PASS / per_sweep))
         batches = [rows for _ in sweeps for rows in np.array_split(random.permutation(len(y)), per_sweep)]
         momentum = variance = 0.0
         for step, rows in enumerate(batches, start=1):
-            gradient = own.gradient(x[rows], y[rows], self.alpha)
+            gradient = moving.gradient(x[rows], y[rows], self.alpha)
             momentum = MOMENTUM_DECAY * momentum + (1 - MOMENTUM_DECAY) * gradient
             variance = VARIANCE_DECAY * variance + (1 - VARIANCE_DECAY) * (np.abs(gradient) + 1e-8) ** 2
             rate = self.learning_rate * math.sqrt(1 - VARIANCE_DECAY**step) / (1 - MOMENTUM_DECAY**step)
-            own.parameters[:] -= rate * momentum / np.sqrt(variance)
-        return own.parameters
+            moving.parameters[:] -= rate * momentum / np.sqrt(variance)
+        return moving.parameters
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:

@@ -8,10 +8,11 @@ from itertools import product
 
 from wellsift.learning.boosting import Boosting
 from wellsift.learning.extra_trees import ExtraTrees
-from wellsift.learning.forests import DecisionTree, RandomForest
+from wellsift.learning.gini_trees import DecisionTree
 from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
 from wellsift.learning.mllib import Mllib
 from wellsift.learning.perceptron import Perceptron
+from wellsift.learning.random_forest import RandomForest
 from wellsift.learning.training import Setting
 from wellsift.learning.voting import NearestNeighbours
 
@@ -97,8 +98,10 @@ PRESETS = {
     "decision_tree": Preset(Setting(DecisionTree(max_depth=7)), {"max_depth": (3, 4, 5, 6, 7)}),
     "knn": Preset(Setting(NearestNeighbours(k=5), "std")),
     "gaussian_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "gaussian"),)))),
-    "bernoulli_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "bernoulli"),), binarise=True))),
-    "multinomial_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "multinomial"),)), "norm")),
+    "bernoulli_bayes": Preset(Setting(Mllib("NaiveBayes", (("modelType", "bernoulli"),), "x > 0"))),
+    "multinomial_bayes": Preset(
+        Setting(Mllib("NaiveBayes", (("modelType", "multinomial"),), "greatest(x, 0)"), "norm")
+    ),
 }
 
 # Customary short names of the presets.

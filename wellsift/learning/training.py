@@ -52,9 +52,9 @@ def shared_inputs(block: Block, tasks: Mapping[int, Task], held_out: bool = Fals
     numbers = defaultdict(list)
     for number, task in tasks.items():
         numbers[task.design, task.held_out].append(number)
-    for (design, fold), own in numbers.items():
+    for (design, fold), sharing in numbers.items():
         if len(rows := block.rows(fold, inside=held_out)):
-            yield design.inputs(block.x, rows), block.y[rows], own
+            yield design.inputs(block.x, rows), block.y[rows], sharing
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,7 @@ def _take_census(blocks: Blocks, roles: Roles, repeats: int) -> dict[int | None,
     nobody = Census(np.zeros(roles.n_classes, int), Moments.of(np.empty((len(roles.numeric), 0))))
 
     def without(fold: int | None) -> Census:
-        others = (own for other, own in inside.items() if other // FOLDS == (fold or 0) // FOLDS and other != fold)
+        others = (part for other, part in inside.items() if other // FOLDS == (fold or 0) // FOLDS and other != fold)
         return reduce(Census.merged, others, nobody)
 
     return {fold: without(fold) for fold in (None, *range(repeats * FOLDS))}
@@ -226,7 +226,7 @@ class TrainingSet:
         for task in predictors:
             if task.design.width and self.class_sizes(task.held_out).any():
                 alike[type(task.learner), task.design if task.learner.works_on_bins else task.design.width].append(task)
-        trained = for_each(self.rows.sparkSession, lambda own: own[0].learner.train(self, own), alike.values())
+        trained = for_each(self.rows.sparkSession, lambda kin: kin[0].learner.train(self, kin), alike.values())
         predictors.update(zip(chain(*alike.values()), chain(*trained), strict=True))
         return [
             Classifier(setting, features, task.design, predictors[task])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import count
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -36,11 +36,11 @@ class Trees:
 
     @classmethod
     def joined(cls, parts: Sequence[Trees]) -> Trees:
-        starts = np.cumsum([0, *(len(part.left) for part in parts)]).tolist()
+        placed = list(zip(parts, accumulate((len(part.left) for part in parts), initial=0)))
         return cls(
-            np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
+            np.concatenate([part.roots + start for part, start in placed]),
             np.concatenate([part.cell for part in parts]),
-            np.concatenate([np.where(own.left == LEAF, LEAF, own.left + start) for own, start in zip(parts, starts)]),
+            np.concatenate([np.where(part.left == LEAF, LEAF, part.left + start) for part, start in placed]),
         )
 
     def in_parts(self, n_trees: int) -> Iterator[Trees]:
@@ -140,7 +140,7 @@ class Splits(NamedTuple):
 
     @classmethod
     def joined(cls, parts: Iterable[Splits]) -> Splits:
-        return cls(*(np.concatenate(own, axis=-1) for own in zip(*parts)))
+        return cls(*(np.concatenate(field, axis=-1) for field in zip(*parts)))
 
 
 def gains(left: np.ndarray, total: np.ndarray, min_leaf: int = 1) -> np.ndarray:

@@ -26,7 +26,7 @@ def weigh_values(counts: DataFrame, pairs: Sequence[tuple[int, int]]) -> ValueTa
     """
     odds = [f"try_divide(nullif(n_{good}, 0), n_{bad})" for good, bad in pairs]
     totals = {f"n_{c}": f"sum(n_{c})" for pair in pairs for c in pair}
-    totals |= {f"{end}_odds_{i}": f"{end}({own})" for i, own in enumerate(odds) for end in ("min", "max")}
+    totals |= {f"{end}_odds_{i}": f"{end}({ratio})" for i, ratio in enumerate(odds) for end in ("min", "max")}
     values = ValueTable.build(counts, totals)
 
     weights, information = {}, {}

@@ -46,7 +46,7 @@ class Scaler:
 def equal_width_bins(df: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFrame:
     """Add `<column>_bin`, the number of the column's equally wide, right-closed bin."""
     edges = {name: map(number, inner_edges(s.low, s.high, bins)) for name, s in ranges(df, columns).items()}
-    return with_columns(df, {f"{name}_bin": edges_passed(quote(name), own) for name, own in edges.items()})
+    return with_columns(df, {f"{name}_bin": edges_passed(quote(name), inner) for name, inner in edges.items()})
 
 
 def interactions(df: DataFrame, columns: Sequence[str]) -> DataFrame:

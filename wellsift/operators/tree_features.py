@@ -114,8 +114,8 @@ def _fit_trees(
 
     def count_tables(block: Block):
         codes, slot = bins.codes(design.inputs(block.x)), block.y * FOLDS + block.folds[0]
-        for number, own in enumerate(inputs):
-            counts = np.bincount(_grid_places(codes, sizes, own) * slots + slot)
+        for number, combination in enumerate(inputs):
+            counts = np.bincount(_grid_places(codes, sizes, combination) * slots + slot)
             places = np.flatnonzero(counts > 0)
             yield number, (places.astype(np.int32), counts[places].astype(np.int32))
 
@@ -129,7 +129,8 @@ def _fit_trees(
         leaves = np.flatnonzero(tuned.tree.left == LEAF)
         leaf_at = leaves.searchsorted(tuned.tree.leaves(0, layout, grid)).astype(np.min_scalar_type(len(leaves)))
         in_leaves = tuned.counts[:, leaves]
-        return leaf_at, in_leaves, tuned.depth, tuple(_cramers_v(own, in_leaves) for own in _leaf_outputs(in_leaves))
+        strengths = tuple(_cramers_v(values, in_leaves) for values in _leaf_outputs(in_leaves))
+        return leaf_at, in_leaves, tuned.depth, strengths
 
     return blocks.aggregate(count_tables, _add_counts, fit_tree)
 
@@ -160,7 +161,7 @@ class TreeFeatures:
     ) -> TreeFeatures:
         """Nulls take the mean. `input_v` saves measuring the features again if their V is known."""
         spark, features, largest = df.sparkSession, roles.numeric, 3 if triples else 2
-        inputs = [own for size in range(2, largest + 1) for own in combinations(range(len(features)), size)]
+        inputs = [group for size in range(2, largest + 1) for group in combinations(range(len(features)), size)]
         summaries, blocks = together(
             spark,
             lambda: summarise(df, features),
@@ -182,10 +183,10 @@ class TreeFeatures:
             lambda: _fit_trees(blocks, design, bins, inputs, roles.n_classes, depths),
         )
         trees: dict[tuple[int, ...], CombinationTree] = {}
-        for number, own in enumerate(inputs):
-            alone = max(strengths[features[place]] or 0.0 for place in own)
-            paired = max(trees[pair].strengths[0] or 0.0 for pair in combinations(own, 2)) if len(own) > 2 else 0.0
-            trees[own] = CombinationTree(f"treefeat_{number}", own, *fitted[number], alone, paired, min_increase)
+        for number, group in enumerate(inputs):
+            alone = max(strengths[features[place]] or 0.0 for place in group)
+            paired = max(trees[pair].strengths[0] or 0.0 for pair in combinations(group, 2)) if len(group) > 2 else 0.0
+            trees[group] = CombinationTree(f"treefeat_{number}", group, *fitted[number], alone, paired, min_increase)
         return cls(features, design, bins, tuple(trees.values()))
 
     def useful(self) -> TreeFeatures:
