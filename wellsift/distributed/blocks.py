@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.arrays import feature_vector, to_matrix
-from wellsift.distributed.parallel import cores, shuffle_partitions
+from wellsift.distributed.parallel import cores
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.shipping import ship_package
 from wellsift.functions.sql import array, quote
@@ -89,7 +89,7 @@ def _finished_in_tasks(parcels: DataFrame, finish: Callable[[int, Sequence], Any
         keys, values = zip(*_opened(group))
         return pa.Table.from_batches([_parcel(keys[0], 0, finish(keys[0], values))])
 
-    n_lanes = max(cores(parcels), shuffle_partitions(parcels))
+    n_lanes = cores(parcels)
     dealt = parcels.selectExpr("*", f"int(key % {n_lanes}) AS lane").repartitionById(n_lanes, "lane")
     return dict(_opened(dealt.groupBy("lane", "key").applyInArrow(finish_key, PARCELS).toArrow()))
 

@@ -92,16 +92,21 @@ class Trees:
         """One of the trees, cut off at `depth`, and the old numbers of its nodes."""
         return replace(self, roots=self.roots[[tree]]).pruned(self.positions()[1] < depth)
 
-    def step(self, nodes: np.ndarray, layout: Layout, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Move each of the `rows` from its node one level down, unless it is in a leaf."""
-        left = self.left.take(nodes)
-        return np.where(left == LEAF, nodes, left + layout.goes_right(self.cell.take(nodes), cells, rows))
+    def descend(self, nodes: np.ndarray, layout: Layout, cells: np.ndarray, rows: np.ndarray) -> bool:
+        """Move each of the `rows` one level down, in place in `nodes`; False once all are in leaves."""
+        children = self.left.take(nodes)
+        if children.max(initial=LEAF) == LEAF:
+            return False
+        children += layout.goes_right(self.cell.take(nodes), cells, rows)
+        # Children come after their parents, so only the rows in leaves stay where they are.
+        np.maximum(nodes, children, out=nodes)
+        return True
 
     def leaves(self, tree: int, layout: Layout, cells: np.ndarray) -> np.ndarray:
         """The node of one tree in which each row ends."""
         rows, nodes = np.arange(len(cells)), np.full(len(cells), self.roots[tree], np.intp)
-        while self.left.take(nodes).max(initial=LEAF) != LEAF:
-            nodes = self.step(nodes, layout, cells, rows)
+        while self.descend(nodes, layout, cells, rows):
+            pass
         return nodes
 
 
@@ -289,7 +294,7 @@ def tune_on_counts(
         trees, sums = grown[min_leaf] = grow_on_table(layout, cells[rows], amounts, tree, n_folds + 1, rules)
         nodes, node_losses = trees.roots[tree[:-n]], losses[:, sums[1:].argmax(axis=0)]
         for depth in range(1, max(depths) + 1):
-            nodes = trees.step(nodes, layout, cells, rows[:-n])
+            trees.descend(nodes, layout, cells, rows[:-n])
             if depth in depths:
                 scored.append((np.vdot(node_losses.take(nodes, axis=1), fold_shares).round(12), depth, min_leaf))
     _, depth, min_leaf = min(scored)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.files import Folder
-from wellsift.distributed.parallel import for_each, shuffle_partitions
+from wellsift.distributed.parallel import for_each
 from wellsift.distributed.scratch import materialise_columns
 from wellsift.session import limit_method_size
 from wellsift.waterpoints import class_code, known_values
@@ -139,9 +139,8 @@ class Tables:
 
     def stored_labelled(self, *columns: str) -> DataFrame:
         """The labelled rows, joined once and stored in even parts, for fits that read them several times."""
-        records = self.training(*columns)
-        # A large join needs this very shuffle anyway.
-        return materialise_columns(records.repartition(shuffle_partitions(records), "id").join(self.classes(), "id"))
+        # A large join needs this very shuffle anyway; after a broadcast join it spreads a single file over the cores.
+        return materialise_columns(self.training(*columns).repartition("id").join(self.classes(), "id"))
 
     def both(self, *columns: str) -> DataFrame:
         return Datasets(self.training(*columns), self.scoring(*columns)).stacked()
