@@ -68,6 +68,12 @@ def test_logistic_regression_finds_the_same_weights_as_mllib(data, penalty):
     assert penalty == "l2" or not model.predictor.weights[:, 2].any()
 
 
+@pytest.mark.parametrize("kind", [Logistic, LinearSvc])
+def test_weak_l1_penalties_converge_on_collinear_inputs(data, kind):
+    settings = [Setting(kind("l1", c), "std", ROLES.numeric * 3) for c in (1, 30, 1e3, 1e5)]
+    assert min(min(trial.fold_scores) for trial in cross_validate(data, settings)) > 0.7
+
+
 def test_a_very_wide_logistic_model_has_the_same_objective(data):
     """With every input repeated 100 times, the copies share a weight, so the L2 penalty is a hundredth as strong."""
     narrow = data.fit(Setting(Logistic(c=0.1), "std")).predictor.weights

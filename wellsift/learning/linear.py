@@ -22,6 +22,7 @@ from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task
 MAX_PASSES = 50
 MAX_LASSO_STEPS = 300
 LASSO_TOLERANCE = 1e-4
+LASSO_STIFFNESS = 0.03
 
 # A step that promises less than this share of the objective is the last; what remains after it is about the square.
 TOLERANCE = 1e-4
@@ -200,22 +201,18 @@ def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l
     def largest(x: np.ndarray) -> np.ndarray:
         return np.abs(x).max(axis=-2, keepdims=True)
 
-    curvatures, axes = np.linalg.eigh(hessian)
-    curvatures = np.maximum(curvatures, 0)[..., None]
-    sparse, dual = start, np.zeros_like(start)
-    stiffness = np.maximum(curvatures.mean(axis=-2, keepdims=True) / 100, 1e-9)
+    # A fixed stiffness is slower at times than an adaptive one, but it always converges.
+    stiffness = LASSO_STIFFNESS * np.linalg.diagonal(hessian).mean(axis=-1)[..., None, None]
+    inverse = np.linalg.inv(hessian + stiffness * np.eye(hessian.shape[-1]))
+    sparse, dual, threshold = start, np.zeros_like(start), l1 / stiffness
     for _ in range(MAX_LASSO_STEPS):
-        pull = stiffness * (sparse - start) - dual - gradient
-        smooth = start + axes @ (axes.mT @ pull / (curvatures + stiffness))
-        target, previous = smooth + dual / stiffness, sparse
-        sparse = target - target.clip(-l1 / stiffness, l1 / stiffness)
-        dual = stiffness * (target - sparse)
-        disagreement, movement = largest(smooth - sparse), largest(sparse - previous)
-        unsettled = np.maximum(disagreement, movement) > LASSO_TOLERANCE * (largest(sparse - start) + 0.01)
-        if not unsettled.any():
+        smooth = start + inverse @ (stiffness * (sparse - dual - start) - gradient)
+        target, previous = smooth + dual, sparse
+        dual = target.clip(-threshold, threshold)
+        sparse = target - dual
+        unrest = np.maximum(largest(smooth - sparse), largest(sparse - previous))
+        if (unrest <= LASSO_TOLERANCE * (largest(sparse - start) + 0.01)).all():
             break
-        stiffness[unsettled & (disagreement > 5 * movement)] *= 2
-        stiffness[unsettled & (movement > 5 * disagreement)] /= 2
     return sparse - start
 
 
@@ -252,7 +249,9 @@ def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis])
         step, gain = _newton_steps(hessian[better], gradient[better], weights[ahead], l1[ahead], l2[ahead])
         trial[ahead] += step * (gain > 0)[:, None, None]
         settled = ahead[gain <= TOLERANCE * (objective[ahead] + 1)]
-        weights[settled] = trial[settled]
+        # A last step is taken without another pass to confirm it, unless it is long enough to be in doubt.
+        short = np.intersect1d(settled, ahead[np.abs(step).max(axis=(1, 2)) < 1])
+        weights[short] = trial[short]
         if not len(running := np.setdiff1d(running, settled)):
             break
     return [LinearModel(basis, fitted) for basis, fitted in zip(bases, weights)]
