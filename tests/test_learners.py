@@ -19,7 +19,9 @@ from wellsift.learning.presets import preset
 from wellsift.learning.random_forest import RandomForest
 from wellsift.learning.training import Setting, Task, TrainingSet
 from wellsift.learning.trees import Rules, grow_on_table
-from wellsift.learning.tuning import cross_validate
+from wellsift.learning.tuning import cross_validate, grid_search
+from wellsift.operators.association import Screen
+from wellsift.operators.encoders import CategoryEncoder
 from wellsift.roles import Roles
 
 ROLES = Roles(numeric=("a", "b", "noise", "constant"))
@@ -173,3 +175,20 @@ def test_metrics_ignore_classes_that_do_not_occur():
     confusion = np.array([[3, 0, 1], [0, 0, 0], [2, 0, 2]])
     assert balanced_accuracy(confusion) == pytest.approx((3 / 4 + 2 / 4) / 2)
     assert f1_macro(confusion) == pytest.approx((6 / 9 + 4 / 7) / 2)
+
+
+@pytest.mark.parametrize("model_name", ["logistic", "leaf_limited_boosting"])
+def test_the_operators_serve_another_table_with_two_classes_and_a_text_key(spark, model_name):
+    customers = spark.range(600).selectExpr(
+        "concat('c', id) AS name",
+        "id % 50 AS age",
+        "string(id % 7) AS plan",
+        "string(id % 11) AS city",
+        "int(id % 50 > 30 OR id % 7 = 2) AS churned",
+    )
+    roles = Roles(("age",), ("plan", "city"), key="name", label="churned", n_classes=2)
+    screen = Screen.fit(customers, roles)
+    encoder = CategoryEncoder.fit(customers, roles.keeping(screen.kept), ["woe", "count"])
+    data = TrainingSet.pack(encoder.apply(customers), encoder.output_roles, seed=1, repeats=1)
+    (trial,), _ = grid_search(data, preset(model_name).settings())
+    assert screen.kept == ("age", "plan") and trial.mean_score > 0.9

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -76,25 +78,35 @@ class BackoffModes:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], levels: Sequence[Sequence[str]]) -> BackoffModes:
-        """All levels and columns are counted in one pass."""
-        groups = df.selectExpr("*", f"explode({array(_group_names(levels))}) AS _group").where("_group IS NOT NULL")
-        counts = aggregate_values(groups, columns, ["_group", "value"], {"n": "count(*)"}, using=["_group"])
+        """Only the finest levels read the rows; a level whose keys are part of a finer one's adds up its counts."""
+        finest = [tuple(keys) for keys in levels if not any(set(keys) < set(other) for other in levels)]
+        served = defaultdict(list)
+        for keys, group_name in zip(levels, _group_names(levels)):
+            served[next(finer for finer in finest if set(keys) <= set(finer))].append(group_name)
+
+        def count(keys: Sequence[str], group_names: Sequence[str]) -> DataFrame:
+            counted = aggregate_values(df, columns, [*keys, "value"], {"n": "count(*)"}, using=keys)
+            named = counted.selectExpr(f"explode({array(group_names)}) AS _group", "feature", "value", "n").dropna()
+            return aggregate(named, ["_group", "feature", "value"], {"n": "sum(n)"}) if len(group_names) > 1 else named
+
+        counts = reduce(DataFrame.union, map(count, served, served.values()))
         # Spark sorts to find the mode, and it compares a leading number far faster than text.
         numbered = counts.selectExpr("xxhash64(_group, feature) AS number", "*")
         tops = aggregate(numbered, ["number", "_group", "feature"], {"mode": "min(struct(-n, value)).value"})
-        by_column = aggregate(tops, ["_group"], {"modes": "map_from_entries(collect_list(struct(feature, mode)))"})
-        return cls(Lookup.build(by_column, ["_group"]), tuple(map(tuple, levels)), tuple(columns))
+        by_name = aggregate(tops, ["_group"], {"by_name": "map_from_entries(collect_list(struct(feature, mode)))"})
+        in_order = array(f"by_name[{literal(name)}]" for name in columns)
+        modes = select(by_name, ["_group"], {"_modes": f"cast({in_order} AS array<string>)"})
+        return cls(Lookup.build(modes, ["_group"]), tuple(map(tuple, levels)), tuple(columns))
 
     def apply(self, df: DataFrame) -> DataFrame:
-        groups = {f"_group_{level}": sql for level, sql in enumerate(_group_names(self.levels))}
-        joined, names = with_columns(df, groups), [f"_modes{group}" for group in groups]
-        for group, name in zip(groups, names):
-            joined = replace(self.modes, table=self.modes.table.toDF(group, name), keys=(group,)).attach(joined)
-        filled = {
-            column: f"coalesce({quote(column)}, {', '.join(f'{name}[{literal(column)}]' for name in names)})"
-            for column in self.columns
-        }
-        return select(with_columns(joined, filled), df.columns, {})
+        """Rows without a gap are given no group, so nothing is looked up for them."""
+        rows, merged = with_columns(df, {"_complete": _has_all(self.columns)}), "array()"
+        for level, group_name in enumerate(_group_names(self.levels)):
+            grouped = with_columns(rows, {"_group": f"if(_complete, NULL, {group_name})"})
+            rows = self.modes.attach(grouped).withColumnRenamed("_modes", f"_modes_{level}")
+            merged = f"zip_with({merged}, coalesce(_modes_{level}, array()), (fine, coarse) -> coalesce(fine, coarse))"
+        filled = {name: f"coalesce({quote(name)}, get(_modes, {place}))" for place, name in enumerate(self.columns)}
+        return select(with_columns(with_columns(rows, {"_modes": merged}), filled), df.columns, {})
 
 
 @dataclass(frozen=True)
