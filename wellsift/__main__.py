@@ -107,6 +107,7 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace, settings: Setti
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command; `argv` defaults to the arguments of the process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "jobs":
