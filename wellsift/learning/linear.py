@@ -195,6 +195,12 @@ def _derivatives(data: TrainingSet, tasks: Sequence[Task], trials: dict[int, Lin
     return data.blocks.aggregate(partials, finish=(lambda _, total: total) if large else None)
 
 
+def _inverse(symmetric: np.ndarray) -> np.ndarray:
+    """By eigenvectors, because OpenBLAS's threaded LU can hang in a process that has forked, as PySpark's has."""
+    values, axes = np.linalg.eigh(symmetric)
+    return axes / np.abs(values)[..., None, :] @ axes.mT
+
+
 def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Steps that minimise a stack of quadratics around `start` plus L1 norms, by ADMM (Boyd et al., 2011)."""
 
@@ -203,7 +209,7 @@ def _lasso_steps(hessian: np.ndarray, gradient: np.ndarray, start: np.ndarray, l
 
     # A fixed stiffness is slower at times than an adaptive one, but it always converges.
     stiffness = LASSO_STIFFNESS * np.linalg.diagonal(hessian).mean(axis=-1)[..., None, None]
-    inverse = np.linalg.inv(hessian + stiffness * np.eye(hessian.shape[-1]))
+    inverse = _inverse(hessian + stiffness * np.eye(hessian.shape[-1]))
     sparse, dual, threshold = start, np.zeros_like(start), l1 / stiffness
     for _ in range(MAX_LASSO_STEPS):
         smooth = start + inverse @ (stiffness * (sparse - dual - start) - gradient)
@@ -225,7 +231,7 @@ def _newton_steps(
     hessian = hessian + np.eye(hessian.shape[-1]) * (l2 + DAMPING * (1 + hessian.max(axis=PER_MODEL, keepdims=True)))
     step, sparse = np.empty_like(start), l1.any(axis=PER_MODEL)
     step[sparse] = _lasso_steps(hessian[sparse], slope[sparse], start[sparse], l1[sparse])
-    step[~sparse] = -np.linalg.solve(hessian[~sparse], slope[~sparse])
+    step[~sparse] = -_inverse(hessian[~sparse]) @ slope[~sparse]
     gain = l1 * (np.abs(start) - np.abs(start + step)) - step * (slope + hessian @ step / 2)
     return step.reshape(weights.shape), gain.sum(axis=PER_MODEL)
 
