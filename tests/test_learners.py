@@ -188,7 +188,8 @@ def test_the_operators_serve_another_table_with_two_classes_and_a_text_key(spark
     )
     roles = Roles(("age",), ("plan", "city"), key="name", label="churned", n_classes=2)
     screen = Screen.fit(customers, roles)
-    encoder = CategoryEncoder.fit(customers, roles.keeping(screen.kept), ["woe", "count"])
+    # Plan 2 has one class only, so its weight of evidence is another plan's; the mean class tells them apart.
+    encoder = CategoryEncoder.fit(customers, roles.keeping(screen.kept), ["woe", "mean_target"])
     data = TrainingSet.pack(encoder.apply(customers), encoder.output_roles, seed=1, repeats=1)
     (trial,), _ = grid_search(data, preset(model_name).settings())
     assert screen.kept == ("age", "plan") and trial.mean_score > 0.9
