@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +39,16 @@ class Folder:
         entries = self._files.listStatus(self._entry("")) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """A new folder of a random name inside this one, which is removed when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield Folder(self.spark, self.path_of(name))
+        finally:
+            self._files.delete(self._entry(name), True)
+
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))
         try:

@@ -5,11 +5,20 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellsift.distributed.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Small row groups keep a writer's buffer small, and let several tasks share the reading of one file.
+ROW_GROUP_BYTES = 16 << 20
+
+type Store = Callable[[DataFrame], DataFrame]
+
 _setup = threading.Lock()
 
 
@@ -38,8 +47,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialise_columns(df: DataFrame) -> DataFrame:
     """Compute `df` once into Parquet: the better form for wide rows of which later passes read a few columns each."""
-    path = output_folder(df.sparkSession, None)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored_at(df, output_folder(df.sparkSession, None))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialise_columns` whose tables last only until the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary("wellsift-work") as folder:
+        yield lambda df: _stored_at(df, folder.path_of(uuid.uuid4().hex))

@@ -43,3 +43,9 @@ def total_bytes(df: DataFrame) -> str:
     """Aggregate expression for the memory that rows of `df` take."""
     fields = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in df.schema)
     return f"coalesce(sum(16L + {fields}), 0)"
+
+
+def join_side(stored: DataFrame) -> DataFrame:
+    """Measure a stored table, and mark it for a broadcast join if it fits, or else for a merge join."""
+    size = stored.selectExpr(total_bytes(stored)).first()[0]
+    return stored.hint("broadcast" if fits_broadcast(stored.sparkSession, size) else "merge")
