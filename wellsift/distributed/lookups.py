@@ -6,6 +6,7 @@ and the keys that are frequent on the large side are salted over all partitions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, product
@@ -25,24 +26,39 @@ LEAST_HOT_SHARE = 0.001
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 8
+STREAM_SALTS = 8
 
 # Searching a list of this many values costs less than a join.
 MAX_INLINED_VALUES = 32
 
 
-def _salted_join(df: DataFrame, table: DataFrame, keys: Sequence[str], key_source: DataFrame) -> DataFrame:
-    """A shuffled left join. `key_source` has the keys of `df` and may be cheaper to scan."""
-    if df.isStreaming:
-        return df.join(table.hint("merge"), list(keys), "left")
-    fingerprint = f"xxhash64({', '.join(map(quote, keys))})"
-    hot_share = max(0.25 / shuffle_partitions(df), LEAST_HOT_SHARE)
-    hot_keys = key_source.selectExpr(f"{fingerprint} AS key").freqItems(["key"], hot_share).first()[0]
-    is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})" if hot_keys else "false"
-    salts = f"if({is_hot}, {SALTS_PER_PARTITION * shuffle_partitions(df)}L, 1L)"
+def _salt_counts(key_source: DataFrame, keys: Sequence[str]) -> str:
+    """Expression for the number of salts of a row's key: 1, or for a hot key a number in proportion to its rows."""
+    fingerprint, partitions = f"xxhash64({', '.join(map(quote, keys))})", shuffle_partitions(key_source)
+    hot_share = max(0.25 / partitions, LEAST_HOT_SHARE)
+    fingerprints = key_source.selectExpr(f"{fingerprint} AS key")
+    # The sketch names at most 1 / hot_share keys. It misses no hot key but includes others, so they are counted.
+    suspects = ", ".join(f"{key}L" for key in fingerprints.freqItems(["key"], hot_share).first()[0]) or "NULL"
+    counts = dict(fingerprints.groupBy(F.expr(f"if(key IN ({suspects}), key, NULL)")).count().collect())
+    shares = {key: count / sum(counts.values()) for key, count in counts.items() if key is not None}
+    salts = {key: math.ceil(share * SALTS_PER_PARTITION * partitions) for key, share in shares.items()}
+    entries = ", ".join(f"{key}L, {salts[key]}L" for key in sorted(salts) if shares[key] >= hot_share)
+    return f"coalesce(try_element_at(map({entries}), {fingerprint}), 1L)" if entries else "1L"
+
+
+def salted_join(
+    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", key_source: DataFrame | None = None
+) -> DataFrame:
+    """A shuffled left, inner or semi join in which the rows of a key that is hot in `df` go to many tasks.
+
+    The keys of `df` are scanned to find the hot ones; `key_source` may offer the same keys at a lower cost. A stream
+    cannot be scanned ahead, so each of its keys gets a few salts.
+    """
+    salts = f"{STREAM_SALTS}L" if df.isStreaming else _salt_counts(df if key_source is None else key_source, keys)
     row = ", ".join(quote(field.name) for field in df.schema if not isinstance(field.dataType, MapType))
     scattered = df.selectExpr("*", f"pmod(xxhash64({row}), {salts}) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return scattered.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    return scattered.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -62,7 +78,7 @@ class Lookup:
         """Add the table's other columns; they are null where a key is null or unknown."""
         if fits_broadcast(df.sparkSession, self.size):
             return df.join(F.broadcast(self.table), list(self.keys), "left")
-        return _salted_join(df, self.table, self.keys, df)
+        return salted_join(df, self.table, self.keys)
 
 
 def learnt_column(feature: str, column: str) -> str:
@@ -147,7 +163,7 @@ class ValueTable:
         for feature in (name for name in features if name not in small):
             entries = self.table.where(f"feature = {literal(feature)}").select("value", *columns)
             named = entries.toDF(feature, *(learnt_column(feature, column) for column in columns))
-            joined = _salted_join(joined, named, [feature], df)
+            joined = salted_join(joined, named, [feature], key_source=df)
         if medium := [name for name in small if self.n_values(name) > MAX_INLINED_VALUES]:
             joined = self._broadcast(joined, medium, list(columns))
         tiny = [name for name in small if name not in medium]
