@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellsift.llm.chat import rotate_perspectives
+from wellsift.llm.class_model import ClassBigramModel
 from wellsift.llm.corpus import in_fold, read_table, tokenizer_path
+from wellsift.llm.decontamination import Decontaminator
 from wellsift.llm.language import LanguageIdentifier
 from wellsift.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from wellsift.llm.near_duplicates import NearDuplicates
 from wellsift.llm.packing import cut_documents, place_pieces, pools_for
 from wellsift.llm.quality import QualityRules
 from wellsift.llm.token_counts import count_tokens
+from wellsift.llm.toxicity import ToxicityModel
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -20,6 +24,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 
+TOXIC_FROM = 0.7
+
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A quarter of them is held out from learning, to measure accuracy on."""
@@ -49,6 +55,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, linking those that share 85% of their five-word shingles; its first one is kept."""
+    return NearDuplicates(percent=85).groups(read_table(spark, data_dir, "documents"))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training text for each of its participants, with the spans to learn from."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
@@ -61,3 +72,26 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a class bigram model of the corpus. A tenth is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
+    model = ClassBigramModel.fit(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return scores.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a third of them are held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds an item of the benchmark, and which one most completely."""
+    return Decontaminator().report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

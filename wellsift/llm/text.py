@@ -9,12 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +28,9 @@ from wellsift.llm.runs import bounds_of, owners_of, reduce_runs, scramble, sorte
 CHUNK_BYTES = 4 << 20
 # Every row counts as this many bytes more, which bounds the rows in a chunk of very short texts.
 ROW_BYTES = 256
+SPARK_HASH_SEED = 42
+# The code that fills the window of a short text. It selects the last row of a table, which is kept for it.
+PADDING = -1
 
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 NOT_LETTERS_OR_DIGITS = r"[^\p{L}\p{M}\p{N}]+"
@@ -86,9 +91,9 @@ def as_strings(strings: pa.Array) -> list[str]:
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string that is the same in every process."""
+    """The 64 bits that Spark's `xxhash64` gives each string."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(SPARK_HASH_SEED)), np.uint64, len(strings))
 
 
 def character_grams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +103,15 @@ def character_grams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     return window_hashes(scramble(points), bounds_of(pc.utf8_length(words).to_numpy() + 2), size)
 
 
+class Windows(NamedTuple):
+    """One row of word codes per window, with the text it is from and its place there; and the windows of each text."""
+
+    codes: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    bounds: np.ndarray
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text `i` are `distinct[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -162,6 +176,16 @@ class Words:
         values = np.asarray(values)
         return reduce_runs(values.astype(np.result_type(values, np.int64))[self.codes], self.bounds)
 
+    def windows(self, size: int, stride: int) -> Windows:
+        """Windows every `stride` words that cover each text. The last ends with the text; an empty text has none."""
+        spare = np.maximum(self.lengths - size, 0)
+        counts = np.where(self.lengths > 0, -(-spare // stride) + 1, 0)
+        text = owners_of(counts)
+        start = np.minimum(spans(0, counts) * stride, spare[text])
+        codes = sliding_window_view(np.pad(self.codes, (0, size)), size)[self.bounds[text] + start]
+        codes[np.arange(size) >= self.lengths[text, None]] = PADDING
+        return Windows(codes, text, start, bounds_of(counts))
+
     def once_per_text(self) -> Words:
         """Each text's set of words."""
         pairs = sorted_distinct(self.owners << 32 | self.codes)
