@@ -8,7 +8,6 @@ text is not averaged away. Training follows the same rule: a document's label is
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -45,9 +44,17 @@ class Training:
     clean_per_step: int = 20
     toxic_per_step: int = 12
     rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.05
+    label_noise: float = 0.03
     seed: int = 0
 
+    def believed(self, labels: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        """The chance that documents are toxic, given the network's view and labels of which some are wrong.
+
+        Learning towards this, and not towards the labels, keeps the embeddings from memorising mislabelled texts.
+        """
+        return sigmoid(logits + (2 * labels - 1) * np.log((1 - self.label_noise) / self.label_noise))
+
 
 class Spelling(NamedTuple):
     """The embedding rows of some words: one for each word, and `n_grams` for its character trigrams."""
@@ -98,7 +105,8 @@ class WindowReader:
         words = Words.normalised(examples["text"].combine_chunks())
         labels, folds = examples["label"].to_numpy(), examples["fold"].to_numpy()
         evidence = np.stack([lexicon.weigh(words.distinct, fold) for fold in range(FOLDS)], axis=1)
-        draws = [(np.flatnonzero(labels == 0), training.clean_per_step), (np.flatnonzero(labels), training.toxic_per_step)]
+        clean, toxic = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
+        draws = ((clean, training.clean_per_step), (toxic, training.toxic_per_step))
         for step in range(training.steps):
             batch = np.concatenate([random.choice(rows, size) for rows, size in draws])
             lengths = words.lengths[batch]
@@ -108,9 +116,11 @@ class WindowReader:
             own = Words(words.distinct.take(pairs // FOLDS), codes, bounds_of(lengths))
             inputs = reader.inputs(Spelling.of(own.distinct), evidence[pairs // FOLDS, pairs % FOLDS])
             windows = own.windows(WINDOW, STRIDE)
-            worst = windows.codes[np.lexsort((-reader.logits(inputs, windows.codes), windows.text))[windows.bounds[:-1]]]
+            logits = reader.logits(inputs, windows.codes)
+            highest = np.lexsort((-logits, windows.text))[windows.bounds[:-1]]
+            worst, targets = windows.codes[highest], training.believed(labels[batch], logits[highest])
 
-            gradients, of_inputs = reader.network.gradients(inputs[worst.T].transpose(0, 2, 1), labels[batch])
+            gradients, of_inputs = reader.network.gradients(inputs[worst.T].transpose(0, 2, 1), targets)
             pace, real = 1 - step / training.steps, worst >= 0
             optimiser.step(gradients, pace * training.rate)
             changes = -pace * training.embedding_rate * of_inputs.transpose(2, 0, 1)[real]
@@ -136,16 +146,12 @@ def _distinct_examples(texts: DataFrame, labels: DataFrame, store: Store) -> Dat
 
 def _collect_sample(texts: DataFrame, examples: DataFrame, training: Training, store: Store) -> pa.Table:
     """Whole texts of both labels. If those drawn exceed half of `max_bytes` for a label, the longest are left out."""
-    clean, toxic = (drawn(examples.where(f"label = {label}"), training.max_per_label, training.seed) for label in (0, 1))
+    clean, toxic = (drawn(examples.where(f"label = {y}"), training.max_per_label, training.seed) for y in (0, 1))
     sample = store(texts.join(F.broadcast(clean.union(toxic)), "doc_id").distinct())
-    sizes = sorted(sample.groupBy("label", "doc_id").agg(F.sum(F.octet_length("text"))).collect(), key=lambda r: r[::-1])
-    fitting = []
-    for label in (0, 1):
-        rows = [row for row in sizes if row.label == label]
-        totals = accumulate(size for _, _, size in rows)
-        fitting += [row.doc_id for row, total in zip(rows, totals) if 2 * total <= training.max_bytes]
-    chosen = sample.where(f"doc_id IN ({', '.join(map(str, fitting)) or 'NULL'})")
-    return chosen.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text", "fold")])
+    sizes = sample.groupBy("label", "doc_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    totals = sizes.selectExpr("doc_id", "sum(size) OVER (PARTITION BY label ORDER BY size, doc_id) AS total")
+    fitting = sample.join(F.broadcast(totals.where(2 * F.col("total") <= training.max_bytes)), "doc_id", "left_semi")
+    return fitting.toArrow().sort_by([(name, "ascending") for name in ("doc_id", "text", "fold")])
 
 
 @dataclass(frozen=True)
