@@ -97,10 +97,14 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
 
 
 def character_grams(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all `size` consecutive characters of the words, with a space at both ends; and their number by word."""
-    padded = f" {'  '.join(as_strings(words))} " if len(words) else ""
-    points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
-    return window_hashes(scramble(points), bounds_of(pc.utf8_length(words).to_numpy() + 2), size)
+    """Hashes of all `size` consecutive characters of the words, and their number by word.
+
+    A space marks both ends of a word. Alone it says nothing, so it is no gram of size 1.
+    """
+    mark = " " * (size > 1)
+    marked = mark + (2 * mark).join(as_strings(words)) + mark
+    points = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
+    return window_hashes(scramble(points), bounds_of(pc.utf8_length(words).to_numpy() + 2 * len(mark)), size)
 
 
 class Windows(NamedTuple):
