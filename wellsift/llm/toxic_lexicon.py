@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.arrays import to_matrix
+from wellsift.distributed.scratch import Store
 from wellsift.functions.sql import aggregate, array, number
 from wellsift.llm.runs import bounds_of, owners_of, reduce_runs
 from wellsift.llm.text import Columns, Words, character_grams, map_chunks, string_hashes
@@ -42,19 +43,21 @@ def _count_documents(chunk: pa.RecordBatch) -> Iterator[Columns]:
     yield {"text": words.distinct, **dict(zip(CELLS, counts.reshape(-1, len(CELLS)).T))}
 
 
-def _count_features(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    yield {"key": string_hashes(chunk["text"]).view(np.int64), **{name: chunk[name] for name in CELLS}}
+def _count_grams(chunk: pa.RecordBatch) -> Iterator[Columns]:
     hashes, counts = character_grams(chunk["text"], GRAM_SIZE)
     (codes, keys), word = pd.factorize(hashes.view(np.int64)), owners_of(counts)
     yield {"key": keys, **{name: np.bincount(codes, chunk[name].to_numpy()[word]).astype(np.int64) for name in CELLS}}
 
 
 def _evidence(view: int, usual_rate: float) -> str:
-    """How far a feature's smoothed toxic rate lies on the way from the usual rate to 1."""
+    """How far a feature's smoothed toxic rate lies on the way from the usual rate to 1.
+
+    If that is too little to count, the evidence is negative instead: towards -1 as more clean documents have it.
+    """
     clean, toxic = (" + ".join(f"{kind}_{k}" for k in range(FOLDS) if k != view) for kind in ("clean", "toxic"))
-    rate = f"({toxic} + {number(PRIOR_DOCUMENTS * usual_rate)}) / ({toxic} + {clean} + {PRIOR_DOCUMENTS})"
-    excess = f"({rate} - {number(usual_rate)}) / {number(1 - usual_rate)}"
-    return f"if({toxic} >= {MIN_TOXIC_DOCUMENTS} AND {excess} >= {MIN_EVIDENCE}, {excess}, 0)"
+    seen = f"({toxic} + {clean} + {PRIOR_DOCUMENTS})"
+    excess = f"(({toxic}) - ({clean}) * {number(usual_rate / (1 - usual_rate))}) / {seen}"
+    return f"if({toxic} >= {MIN_TOXIC_DOCUMENTS} AND {excess} >= {MIN_EVIDENCE}, {excess}, -({clean}) / {seen})"
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,23 @@ class ToxicLexicon:
     evidence: np.ndarray
 
     @classmethod
-    def count(cls, examples: DataFrame, usual_rate: float, max_features: int) -> ToxicLexicon:
-        """From rows (text, label, fold) of both labels, the `max_features` features with the strongest evidence."""
-        words = aggregate(map_chunks(examples, _count_documents, f"text string, {_CELL_FIELDS}"), ["text"], _CELL_SUMS)
-        features = aggregate(map_chunks(words, _count_features, f"key bigint, {_CELL_FIELDS}"), ["key"], _CELL_SUMS)
+    def count(cls, examples: DataFrame, usual_rate: float, max_features: int, store: Store) -> ToxicLexicon:
+        """From rows (text, label, fold) of both labels: toxic words, toxic n-grams and familiar harmless words.
+
+        Of each kind, the `max_features` with the strongest evidence are kept.
+        """
+        by_chunk = map_chunks(examples, _count_documents, f"text string, {_CELL_FIELDS}")
+        words = store(aggregate(by_chunk, ["text"], _CELL_SUMS))
+        grams = aggregate(map_chunks(words, _count_grams, f"key bigint, {_CELL_FIELDS}"), ["key"], _CELL_SUMS)
         views = array(_evidence(view, usual_rate) for view in range(FOLDS + 1))
-        telling = features.selectExpr("key", f"{views} AS evidence").where("array_max(evidence) > 0")
-        table = telling.orderBy(F.array_max("evidence").desc(), "key").limit(max_features).toArrow()
+
+        def strongest(counts: DataFrame, sign: int) -> DataFrame:
+            strength = sign * F.array_max("evidence")
+            telling = counts.selectExpr("key", f"{views} AS evidence").where(strength > 0)
+            return telling.orderBy(strength.desc(), "key").limit(max_features)
+
+        keyed = words.withColumn("key", F.xxhash64("text"))
+        table = strongest(keyed, 1).union(strongest(grams, 1)).union(strongest(keyed, -1)).toArrow()
         evidence = np.vstack([to_matrix(table["evidence"], FOLDS + 1), np.zeros(FOLDS + 1)])
         return cls(table["key"].to_numpy(), evidence.astype(np.float32))
 
@@ -80,7 +93,8 @@ class ToxicLexicon:
         return pd.Index(self.keys.view(np.uint64))
 
     def weigh(self, words: pa.Array, view: int = ALL_FOLDS) -> np.ndarray:
-        """For each word, its own evidence and the strongest of its character n-grams."""
+        """For each word, its own evidence, and that of its worst n-gram as far as it is not known to be harmless."""
         grams, counts = character_grams(words, GRAM_SIZE)
         own, of_grams = (self.evidence[self._index.get_indexer(keys), view] for keys in (string_hashes(words), grams))
-        return np.column_stack([own, reduce_runs(of_grams, bounds_of(counts), np.maximum)])
+        spelling = reduce_runs(of_grams, bounds_of(counts), np.maximum) * np.minimum(1 + own, 1)
+        return np.column_stack([own, spelling]).clip(min=0)

@@ -31,6 +31,7 @@ EMBEDDING = 6
 BUCKETS = 1 << 15
 # Evidence lies between 0 and 1; at this scale it can move a gate from the first step of training.
 EVIDENCE_SCALE = 4
+WORD_INPUTS = [*range(EMBEDDING), 2 * EMBEDDING]
 
 
 @dataclass(frozen=True)
@@ -39,12 +40,13 @@ class Training:
 
     max_per_label: int = 2000
     max_bytes: int = 24 << 20
-    lexicon_features: int = 100_000
+    lexicon_features: int = 50_000
     steps: int = 500
     clean_per_step: int = 20
     toxic_per_step: int = 12
     rate: float = 0.02
     embedding_rate: float = 0.05
+    word_dropout: float = 0.2
     label_noise: float = 0.03
     seed: int = 0
 
@@ -115,6 +117,8 @@ class WindowReader:
             pairs, codes = np.unique(pairs, return_inverse=True)
             own = Words(words.distinct.take(pairs // FOLDS), codes, bounds_of(lengths))
             inputs = reader.inputs(Spelling.of(own.distinct), evidence[pairs // FOLDS, pairs % FOLDS])
+            # Some words are shown by their characters alone, as a new spelling will be.
+            inputs[np.ix_(random.random(len(inputs)) < training.word_dropout, WORD_INPUTS)] = 0
             windows = own.windows(WINDOW, STRIDE)
             logits = reader.logits(inputs, windows.codes)
             highest = np.lexsort((-logits, windows.text))[windows.bounds[:-1]]
@@ -176,7 +180,7 @@ class ToxicityModel:
                 return cls()
             usual_rate = examples.agg(F.avg("label")).first()[0]
             labelled = texts.join(join_side(examples), "doc_id").drop("doc_id")
-            lexicon = ToxicLexicon.count(labelled, usual_rate, training.lexicon_features)
+            lexicon = ToxicLexicon.count(labelled, usual_rate, training.lexicon_features, store)
         return cls(lexicon, WindowReader.train(sample, lexicon, training))
 
     def score_texts(self, texts: pa.Array) -> Columns:
