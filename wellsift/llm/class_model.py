@@ -1,4 +1,4 @@
-"""Scoring texts with a class-based bigram language model: P(word | previous) = P(class | previous class) P(word | class).
+"""A class-based bigram language model: P(word | previous) = P(class | previous class) P(word | class).
 
 All words of the training texts are counted. The frequent ones are clustered one by one, and the others in groups of
 the same ending, so that every word has a class, also one never seen. Tasks hold the counts of the frequent words; those

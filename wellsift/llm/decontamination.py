@@ -132,7 +132,8 @@ class Decontaminator:
         index = LatentIndex.fit(docs, words, self.rank, self.fit_passages)
         shared = docs.sparkSession.sparkContext.broadcast((index, items))
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        return materialise_columns(map_chunks(texts, lambda rows: self._leaks_in_chunk(*shared.value, rows), LEAK_FIELDS))
+        found = map_chunks(texts, lambda chunk: self._leaks_in_chunk(*shared.value, chunk), LEAK_FIELDS)
+        return materialise_columns(found)
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of `docs` and item (item_id, text) that it leaks, with the columns of `LEAK_FIELDS`.

@@ -72,7 +72,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 
 def _gram_product(rows: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """X'X times `basis`, where a row of X is the unit TF-IDF vector of a passage (codes, mass) times its mass's root."""
+    """X'MX times `basis`, for passages (codes, mass) with the unit TF-IDF vectors X and the masses M."""
     shared = rows.sparkSession.sparkContext.broadcast(np.pad(basis, ((0, 2), (0, 0))) * weights[:, None])
 
     def multiply(batches):

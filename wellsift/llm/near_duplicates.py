@@ -20,6 +20,7 @@ from wellsift.distributed.arrays import to_lists
 from wellsift.distributed.lookups import salted_join
 from wellsift.distributed.scratch import Store, materialise_columns, workspace
 from wellsift.distributed.sizes import join_side
+from wellsift.functions.sql import quote
 from wellsift.llm.components import connected_components
 from wellsift.llm.minhash import band_keys, rows_per_band, shingle_sets, signatures
 from wellsift.llm.runs import bounds_of, reduce_runs, scramble
@@ -109,4 +110,4 @@ class NearDuplicates:
             repeated = docs.join(join_side(repeated_ids), "doc_id", "left_semi").select(F.struct("*").alias("row"))
             first = repeated.groupBy("row.doc_id").agg(F.expr("min_by(row, struct(row.text)) AS row"))
             single = single.unionByName(first.select("row.*"))
-        return single.to(docs.schema)
+        return single.select(*map(quote, docs.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wellsift.distributed.lookups import salted_join
 from wellsift.distributed.scratch import Store
+from wellsift.functions.sql import aggregate
 from wellsift.llm.components import connected_components
 from wellsift.llm.runs import bounds_of, owners_of, spans
 
@@ -64,9 +65,9 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     linked sets share is in the long prefix of the larger and in the `short` prefix of the smaller.
     """
     shingles = sets.selectExpr("entry", "explode(shingles) AS shingle", "component")
-    spread = shingles.groupBy("shingle").agg(F.expr("count(*) AS n"), F.expr("min(component) < max(component) AS mixed"))
+    spread = aggregate(shingles, ["shingle"], {"n": "count(*)", "mixed": "min(component) < max(component)"})
     counted = salted_join(shingles.drop("component"), spread.where("n > 1"), ["shingle"], "inner")
-    ordered = counted.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed"))).alias("by_n"))
+    ordered = aggregate(counted, ["entry"], {"by_n": "sort_array(collect_list(struct(n, shingle, mixed)))"})
     sized = ordered.join(sets.select("entry", "node", "component", "size"), "entry")
     # Shingles that no other set has come first in the order, and are not in the list.
     listed = sized.selectExpr("node", "component", "size", "size(by_n) AS listed", "posexplode(by_n) AS (place, item)")
