@@ -54,6 +54,8 @@ def test_hashes_are_those_of_spark(spark):
 
 def test_a_full_memo_still_answers_and_keeps_its_oldest_words():
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or list(map(len, words)), capacity=4)
-    assert memo(["a" * n for n in range(1, 9)]) == list(range(1, 9))
-    assert memo(["a", "a" * 8]) == [1, 8] and asked[8:] == ["a" * 8]
+    memo = WordMemo(lambda words: asked.extend(words) or pa.array(map(len, words), pa.int64()), max_bytes=1000)
+    later = ["b" * n for n in range(1, 60)]
+    for words in (["aa"], later, ["aa", *later], []):
+        assert memo(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
+    assert asked.count("aa") == 1 and len(asked) > 100

@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,8 +38,8 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str):
         self._spec = Path(tokenizer_file).read_text(encoding="utf-8")
         words = Words.with_leading_space(pa.array([self.PROBE]))
-        by_word = b"".join(self._encode_words(as_strings(words.distinct.take(words.codes))))
-        if np.frombuffer(by_word, TOKEN).tolist() != self._tokenizer.encode(self.PROBE, add_special_tokens=False).ids:
+        by_word = self._encode_words(as_strings(words.distinct.take(words.codes))).flatten()
+        if by_word.to_pylist() != self._tokenizer.encode(self.PROBE, add_special_tokens=False).ids:
             raise ValueError(f"the tokens of {tokenizer_file} depend on neighbouring words")
 
     def __getstate__(self) -> dict:
@@ -54,26 +53,23 @@ class WordEncoder:
         return tokenizer
 
     @cached_property
-    def _memo(self) -> WordMemo[bytes]:
+    def _memo(self) -> WordMemo:
         return WordMemo(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for some in batched(words, WORDS_PER_CALL):
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        ids, owners = [], [np.empty(0, int)]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            some = words[first : first + WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN.itemsize
-            encoded += [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
-        return encoded
+            ids += encoding.ids
+            owners.append(first + np.array(encoding.word_ids, int))
+        return to_lists(np.array(ids, TOKEN), np.bincount(np.concatenate(owners), minlength=len(words)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text in it."""
         words = Words.with_leading_space(texts)
-        encoded = self._memo(as_strings(words.distinct))
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // TOKEN.itemsize
-        lengths = sizes[words.codes]
-        ids = np.frombuffer(b"".join(encoded), TOKEN)[spans(bounds_of(sizes)[words.codes], lengths)]
-        return ids, bounds_of(lengths)[words.bounds]
+        encoded = self._memo(words.distinct).take(words.codes)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[words.bounds].astype(np.int64)
 
 
 class OpenSequences:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice, pairwise, repeat
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from wellsift.distributed.shipping import ship_package
 from wellsift.llm.runs import bounds_of, owners_of, reduce_runs, scramble, sorted_distinct, spans, window_hashes
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 # Every row counts as this many bytes more, which bounds the rows in a chunk of very short texts.
 ROW_BYTES = 256
 SPARK_HASH_SEED = 42
@@ -196,24 +196,36 @@ class Words:
         return Words(self.distinct, pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(len(self.bounds)) << 32))
 
 
-class WordMemo[T]:
-    """Remembers the results of a costly function of words, in bounded memory."""
+class WordMemo:
+    """Remembers the results of a costly function of words, in arrays that take about `max_bytes` at most.
 
-    LONGEST_WORD = 64
-
-    def __init__(self, compute: Callable[[list[str]], list[T]], capacity: int = 600_000):
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[str, T] = {}
+    Frequent words are met early, so a memo that is full forgets its newest quarter.
+    """
 
-    def __call__(self, words: list[str]) -> list[T]:
-        results = list(map(self._known.get, words))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([words[index] for index in missing])):
-            results[index] = result
-            if len(words[index]) <= self.LONGEST_WORD:
-                self._known[words[index]] = result
-        if len(self._known) > self._capacity:
-            # Frequent words are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 40 << 20):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._words, self._results = pa.array([""], pa.large_string()), compute([""])
+        self._hashes, self._entries = string_hashes(self._words), np.zeros(1, np.int32)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The result for each of the distinct `words`."""
+        words, hashes = words.cast(pa.large_string()), string_hashes(words)
+        order = hashes.argsort()
+        places, entries = self._hashes.searchsorted(hashes[order]), np.empty(len(words), np.int32)
+        entries[order] = self._entries.take(places, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._words.take(entries), words))[order]
+        new = order[is_new]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._results = pa.concat_arrays([self._results, self._compute(as_strings(words.take(new)))])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._entries = np.insert(self._entries, places[is_new], entries[new])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        results = self._results.take(entries)
+        while sum(part.nbytes for part in (self._words, self._results, self._hashes, self._entries)) > self._max_bytes:
+            self._keep_oldest(len(self._words) * 3 // 4)
         return results
+
+    def _keep_oldest(self, n_entries: int) -> None:
+        kept = self._entries < n_entries
+        self._hashes, self._entries = self._hashes[kept], self._entries[kept]
+        self._words, self._results = self._words[:n_entries], self._results[:n_entries]

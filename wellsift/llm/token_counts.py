@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from wellsift.llm.text import WordMemo, Words, as_strings, per_text
+from wellsift.llm.text import WordMemo, Words, per_text
 
 
 def count_merges(word: str, ranks: Mapping[tuple[str, str], int]) -> int:
@@ -88,13 +88,13 @@ class TokenCounter:
         return tokens
 
     @cached_property
-    def _memo(self) -> WordMemo[int]:
-        return WordMemo(lambda words: list(map(self._count, words)))
+    def _memo(self) -> WordMemo:
+        return WordMemo(lambda words: pa.array(map(self._count, words), pa.int64()))
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. No token reaches from a word into the white space after it."""
         words = Words.with_leading_space(texts)
-        return words.totals(np.array(self._memo(as_strings(words.distinct)), np.int64))
+        return words.totals(self._memo(words.distinct))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
