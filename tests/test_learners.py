@@ -7,13 +7,19 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
+from wellsift.distributed import blocks
+from wellsift.distributed.arrays import vector
 from wellsift.distributed.sizes import GROUP_ROWS_SETTING
 from wellsift.functions.sql import small_frame
+from wellsift.learning import gini_trees, linear
+from wellsift.learning.bins import fit_bins
 from wellsift.learning.boosting import Boosting
+from wellsift.learning.design import Design
 from wellsift.learning.evaluation import balanced_accuracy, f1_macro
 from wellsift.learning.extra_trees import ExtraTrees
 from wellsift.learning.gini_trees import DecisionTree
 from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
+from wellsift.learning.mllib import GradientBoosting
 from wellsift.learning.perceptron import Network, Perceptron
 from wellsift.learning.presets import preset
 from wellsift.learning.random_forest import RandomForest
@@ -26,7 +32,8 @@ from wellsift.roles import Roles
 
 ROLES = Roles(numeric=("a", "b", "noise", "constant"))
 SMALL_SETTINGS = {
-    "boosting": Setting(Boosting(n_estimators=30, max_leaves=6, min_leaf=5, dropout=True, max_features=2)),
+    "boosting": Setting(Boosting(n_estimators=30, max_leaves=6, min_leaf=5, dropout=True)),
+    "boosting by class": Setting(GradientBoosting(n_estimators=4, max_depth=3)),
     "tree": Setting(DecisionTree(max_depth=4)),
     "forest": Setting(RandomForest(n_trees=10, max_depth=5, max_features=2)),
     "forest on few of many inputs": Setting(RandomForest(n_trees=20, max_depth=6, max_features=1)),
@@ -79,8 +86,8 @@ def test_weak_l1_penalties_converge_on_collinear_inputs(data, kind):
 def test_a_very_wide_logistic_model_has_the_same_objective(data):
     """With every input repeated 100 times, the copies share a weight, so the L2 penalty is a hundredth as strong."""
     narrow = data.fit(Setting(Logistic(c=0.1), "std")).predictor.weights
-    wide = data.fit(Setting(Logistic(c=0.001), "std", ROLES.numeric * 100)).predictor.model.coefficientMatrix
-    assert 100 * wide.toArray()[:, :4] == pytest.approx(narrow[:, :4], abs=0.01)
+    wide = data.fit(Setting(Logistic(c=0.001), "std", ROLES.numeric * 100)).predictor.weights
+    assert 100 * wide[:, :4] == pytest.approx(narrow[:, :4], abs=0.01)
 
 
 def test_support_vector_weights_minimise_their_objective(data):
@@ -101,21 +108,78 @@ def test_the_perceptron_gradient_is_that_of_its_loss():
     assert network.gradient(x, y, 2.0) @ direction == pytest.approx(slope, rel=1e-4)
 
 
-def test_a_forest_is_the_same_wherever_it_changes_from_histograms_to_tasks(spark, data):
-    setting = Setting(RandomForest(n_trees=3, max_depth=4))
-    in_tasks = data.fit(setting).predictor
-    spark.conf.set(GROUP_ROWS_SETTING, 300)
+def test_a_linear_fit_that_does_not_converge_says_so(data, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_PASSES", 2)
+    with pytest.warns(RuntimeWarning, match="did not converge"):
+        data.fit(Setting(Logistic()))
+
+
+def test_only_the_listed_features_are_scaled(data):
+    model = data.fit(Setting(Logistic(), "std", features=("a", "b"), scaled=("a",)))
+    rows = data.input_frame(Task(model.setting.learner, model.design, None)).join(data.rows, "id").toPandas()
+    a, b = np.stack(rows.point).T
+    assert (a.mean(), a.std()) == pytest.approx((0, 1)) and (b == rows.b).all()
+
+
+def fitted_on_small_blocks(data, setting: Setting, monkeypatch):
+    """The model outside fold 0, from rows in blocks of 64 that no task may hold together."""
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 64)
+    settings = data.rows.sparkSession.conf
+    settings.set(GROUP_ROWS_SETTING, 300)
     try:
-        mixed = data.fit(setting).predictor
+        return TrainingSet.pack(data.rows, ROLES, seed=23, repeats=1).fit_many([(setting, 0)])[0].predictor
     finally:
-        spark.conf.unset(GROUP_ROWS_SETTING)
-    assert sorted(mixed.sums.T.tolist()) == sorted(in_tasks.sums.T.tolist())
-    assert mixed.importances() == pytest.approx(in_tasks.importances())
+        settings.unset(GROUP_ROWS_SETTING)
+
+
+def test_a_forest_is_the_same_under_both_plans_and_any_block_size(data, monkeypatch):
+    setting = Setting(RandomForest(n_trees=3, max_depth=4, max_features=2), features=("a", "b", "constant"))
+    monkeypatch.setattr(gini_trees, "CELLS_PER_PASS", 500)
+    in_tasks, by_level = data.fit_many([(setting, 0)])[0].predictor, fitted_on_small_blocks(data, setting, monkeypatch)
+    assert np.array_equal(by_level.sums, in_tasks.sums) and np.array_equal(by_level.trees.cell, in_tasks.trees.cell)
+    assert by_level.importances() == pytest.approx(in_tasks.importances())
+    assert len(set(in_tasks.sums[0, in_tasks.trees.roots])) == 3
+
+
+def test_boosted_trees_are_the_same_under_both_plans_and_any_block_size(data, monkeypatch):
+    setting = Setting(Boosting(6, max_depth=3, max_leaves=6, min_leaf=20, dropout=True), features=("a", "b"))
+    in_tasks, by_level = data.fit_many([(setting, 0)])[0].predictor, fitted_on_small_blocks(data, setting, monkeypatch)
+    assert np.array_equal(by_level.values, in_tasks.values) and np.array_equal(by_level.trees.cell, in_tasks.trees.cell)
+
+
+def test_the_default_model_finds_a_small_group_among_many_inputs(spark):
+    noise = {f"noise_{number}": f"pmod(xxhash64(id, {number}), 4) AS noise_{number}" for number in range(40)}
+    rows = spark.range(8000).selectExpr(
+        "id", "int(id < 80) AS flag", *noise.values(), "if(id < 80, 1, 2 * int(id % 2)) AS class"
+    )
+    standard = preset("dropout_boosting").standard.learner
+    model = TrainingSet.pack(rows, Roles((*noise, "flag")), seed=23).fit(Setting(replace(standard, n_estimators=40)))
+    predictions = model.predict(rows).toPandas()
+    assert ((predictions.predicted == 1) == (predictions.flag == 1)).all()
+
+
+def test_the_bound_on_fitted_rows_keeps_the_shares_of_the_classes(data):
+    sample = replace(data, max_fit_rows=300).fitting_blocks
+    sizes = sample.aggregate(lambda block: [(0, np.bincount(block.y, minlength=3))])[0]
+    assert sizes.sum() == 300 and np.abs(sizes - data.class_sizes() / 5).max() < 1
+    assert replace(data, max_fit_rows=None).fitting_blocks is data.blocks
+
+
+def test_a_narrow_bulk_with_a_long_tail_gets_even_bins(spark):
+    n_rows, columns = 2_000_000, ("spread", "flat")
+    rows = spark.range(n_rows).selectExpr(
+        "id", "if(id % 100 = 0, exp(id / 1e4), 1000 + id / 1e9) AS spread", "if(id = 5, 1 + 1e-12, 1) AS flat"
+    )
+    packed = blocks.Blocks.pack(rows, Roles(columns), n_rows)
+    bins = fit_bins(packed, Design(vector(columns), np.arange(2), np.zeros(2)), 32)
+    sizes = packed.aggregate(lambda block: [(0, np.bincount(bins.codes(block.x)[0], minlength=32))])[0]
+    assert sizes == pytest.approx(n_rows / 32, rel=0.15) and bins.layout.sizes.tolist() == [32, 2]
 
 
 def plain_boosting(layout, cells, y, training, learner) -> np.ndarray:
     """Scores of all rows after textbook boosting: one step at a time, every split searched on all `training` rows."""
-    scores, truth = np.zeros((3, len(y))), y == np.arange(3)[:, None]
+    truth = y == np.arange(3)[:, None]
+    scores = np.tile(np.log(truth[:, training].mean(axis=1, keepdims=True)), len(y))
     for _ in range(learner.n_estimators):
         shares = np.exp(scores - np.logaddexp.reduce(scores))
         gradient, curvature = (shares - truth) * training, 1.5 * shares * (1 - shares) * training
@@ -123,27 +187,23 @@ def plain_boosting(layout, cells, y, training, learner) -> np.ndarray:
         tree, _ = grow_on_table(layout, cells, np.vstack([training, gradient]), np.zeros(len(y), int), 1, rules)
         leaves = tree.leaves(0, layout, cells)
         for c in range(3):
-            step = np.bincount(leaves, gradient[c])[leaves] / np.bincount(leaves, curvature[c])[leaves]
+            step = np.bincount(leaves, gradient[c])[leaves] / (np.bincount(leaves, curvature[c])[leaves] + learner.l2)
             scores[c] -= learner.learning_rate * step
     return scores
 
 
-def test_boosting_in_few_passes_predicts_as_well_as_plain_boosting(data):
-    learner = Boosting(n_estimators=60, max_depth=3, min_leaf=5)
+def test_boosting_gives_the_scores_of_the_textbook_method(data):
+    learner = Boosting(n_estimators=12, max_depth=8, max_leaves=12, min_leaf=20, l2=1)
     (model,) = data.fit_many([(Setting(learner), 0)])
     rows = data.rows.selectExpr("*", f"{data.fold_expressions[0]} <> 0 AS training").toPandas()
     x, bins = model.design.inputs(rows[list(ROLES.numeric)].to_numpy().T), model.predictor.bins
     y, training = rows["class"].to_numpy(), rows.training.to_numpy()
-
-    def held_out_loss(scores: np.ndarray) -> float:
-        return (np.logaddexp.reduce(scores) - scores[y, np.arange(len(y))])[~training].mean()
-
     plain = plain_boosting(bins.layout, bins.layout.cells(bins.codes(x)), y, training, learner)
-    assert held_out_loss(model.predictor.scores(x)) < 1.05 * held_out_loss(plain)
+    assert model.predictor.scores(x)[:, training] == pytest.approx(plain[:, training], abs=1e-3)
 
 
 def test_boosted_models_shared_within_a_sweep_equal_those_trained_alone(data):
-    limits = [(30, 50), (20, 40), (2, 50), (30, 3)]
+    limits = [(30, 50), (20, 50), (2, 50), (30, 3)]
     settings = [Setting(Boosting(12, max_depth=depth, max_leaves=leaves, min_leaf=20)) for depth, leaves in limits]
     swept = [model.predictor for model in data.fit_many([(setting, None) for setting in settings])]
     assert swept[0] is swept[1]

@@ -1,5 +1,7 @@
 """Fitted transforms, supervised bins and tree-built features against brute force."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,8 +12,10 @@ from wellsift.jobs import shaping
 from wellsift.operators.encoders import ENCODERS, CategoryEncoder
 from wellsift.operators.scaling import Scaler
 from wellsift.operators.summary import summarise
+from wellsift.operators.tree_features import TreeFeatures
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
+from wellsift.sources.tables import Tables
 from wellsift.waterpoints import MEASURES
 
 
@@ -87,6 +91,18 @@ def test_pair_features_are_calibrated_and_stronger_than_their_inputs(spark, medi
             assert shares.tolist() == pytest.approx(shares.index.tolist())
 
 
+def test_pair_trees_are_the_same_with_triples_and_follow_the_metric(spark, small_dir):
+    labelled, roles = Tables(spark, small_dir).stored_labelled(*MEASURES), Roles(MEASURES)
+    pairs = {tree.inputs: tree for tree in TreeFeatures.fit(labelled, roles, 23).trees}
+    for tree in TreeFeatures.fit(labelled, roles, 23, triples=True).trees:
+        if len(tree.inputs) == 2:
+            assert (tree.strengths, tree.kept) == (pairs[tree.inputs].strengths, pairs[tree.inputs].kept)
+        else:
+            assert tree.pair_v == max(pairs[pair].strengths[0] or 0 for pair in combinations(tree.inputs, 2))
+    by_recall = TreeFeatures.fit(labelled, roles, 23, score="balanced_accuracy").trees
+    assert [tree.depth for tree in by_recall] != [tree.depth for tree in pairs.values()]
+
+
 def test_stored_triple_features_are_those_that_beat_their_pairs(spark, small_dir, tmp_path):
     report = shaping.tree_triple_features(spark, small_dir, str(tmp_path)).toPandas()
     stored = Stage(spark, str(tmp_path), "triple_features").current().table("train").toPandas()

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wellsift.learning.bins import Layout
+from wellsift.learning.bins import JointInputs, Layout
 from wellsift.learning.bitmaps import RowSets
 from wellsift.learning.boosting import step_weights
 from wellsift.learning.selection import floating_search
@@ -75,6 +75,16 @@ def test_bit_sets_reach_the_same_leaves_as_single_rows(seed, n):
         assert (leaves[tree][numbers] == trees.leaves(tree, LAYOUT, cells)).all()
 
 
+@examples
+@given(st.integers(0, 999), st.integers(1, 900))
+def test_inputs_summed_jointly_give_the_sums_of_each(seed, n):
+    (codes, amounts), (others, _) = random_table(seed, n), random_table(seed + 1, n)
+    codes, layout = np.vstack([codes, codes // 2, others]), Layout(np.tile(LAYOUT.sizes, 3))
+    rows = np.arange(0, n, 2)
+    plain = layout.left_sums(layout.cells(codes)[rows], amounts[:, rows], rows % 3, 3)
+    assert JointInputs(layout, codes).left_sums(amounts, rows, rows % 3, 3) == pytest.approx(plain, abs=1e-9)
+
+
 def test_a_category_split_sets_one_value_apart():
     layout, values = Layout([2, 5], n_categories=1), np.arange(50) % 5
     cells = layout.cells(np.array([np.arange(50) % 2, values]))

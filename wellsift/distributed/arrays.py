@@ -46,6 +46,18 @@ def to_lists(elements: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), elements)
 
 
+def tables_of(batches: Iterator[pa.RecordBatch], rows: float) -> Iterator[pa.Table]:
+    """Consecutive batches gathered into tables of about `rows` rows."""
+    gathered = []
+    for batch in batches:
+        gathered.append(batch)
+        if sum(map(len, gathered)) >= rows:
+            yield pa.Table.from_batches(gathered)
+            gathered = []
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def with_computed(
     df: DataFrame, name: str, kind: str, function: Callable[[np.ndarray], np.ndarray], source: str
 ) -> DataFrame:

@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -20,16 +21,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellsift.distributed.arrays import feature_vector, to_matrix
+from wellsift.distributed.arrays import feature_vector, tables_of, to_matrix
 from wellsift.distributed.parallel import cores
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.shipping import ship_package
+from wellsift.distributed.sizes import group_rows
 from wellsift.functions.sql import array, quote
 from wellsift.roles import Roles
 
 SHARD_BYTES = 128 << 20
 MIN_SHARDS = 8
 BLOCK_ROWS = 65_536
+BLOCK_BYTES = 32 << 20
+
+# One task holds no more binned values than this, at a byte each.
+TASK_VALUES = 512 << 20
 
 # No task, and no collecting process, receives more partial results per key than this.
 FAN_IN = 16
@@ -39,17 +45,27 @@ PARCELS = "key bigint, origin bigint, payload binary"
 
 
 class Block(NamedTuple):
-    """A random part of the rows: features shaped (features, rows), classes, and a fold number per repetition."""
+    """Some rows: features shaped (features, rows), classes, a fold number per repetition, and hashes of their keys."""
 
     shard: int
     part: int
     x: np.ndarray
     y: np.ndarray
     folds: np.ndarray
+    hashes: np.ndarray
+
+    def outside(self, fold: int | None) -> np.ndarray:
+        """Whether each row lies outside a fold. The fold None is empty."""
+        return (self.folds != (-1 if fold is None else fold)).all(axis=0)
 
     def rows(self, fold: int | None, inside: bool = False) -> np.ndarray:
-        """The positions of the rows outside a fold, or inside it. The fold None is empty."""
-        return np.flatnonzero((self.folds == (-1 if fold is None else fold)).any(axis=0) == inside)
+        """The positions of the rows outside a fold, or inside it."""
+        return np.flatnonzero(self.outside(fold) != inside)
+
+    def draws(self, *seeds: int) -> np.ndarray:
+        """A number in [0, 1) for each row that depends only on its key and the seeds."""
+        factor = np.random.default_rng(seeds).integers(1 << 63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        return (self.hashes.view(np.uint64) * factor >> np.uint64(11)) / 2**53
 
 
 Partials = Callable[[Block], Iterable[tuple[int, Any]]]
@@ -96,19 +112,24 @@ def _finished_in_tasks(parcels: DataFrame, finish: Callable[[int, Sequence], Any
 
 @dataclass(frozen=True)
 class Blocks:
-    """A table as shards of blocks. The layout depends only on the keys, not on the input order or the cluster."""
+    """A table as shards of blocks."""
 
     frame: DataFrame
     n_rows: int
+    n_features: int
     n_shards: int
 
     @classmethod
     def pack(cls, df: DataFrame, roles: Roles, n_rows: int, folds: Sequence[str] = ()) -> Blocks:
         """Pack the numeric features of all `n_rows` rows, with nulls as NaN, and their class if they have one.
 
-        `folds` are integer expressions that share no value.
+        `folds` are integer expressions that share no value. Rows of plain columns are dealt out by their keys, whatever
+        the input order or the cluster. The wide rows of a model matrix are packed where they lie.
         """
-        n_shards = max(MIN_SHARDS, math.ceil(n_rows * (len(roles.numeric) + 1) * 8 / SHARD_BYTES))
+        row_bytes = (len(roles.numeric) + 1) * 8
+        n_shards = max(MIN_SHARDS, math.ceil(n_rows * row_bytes / SHARD_BYTES))
+        block_rows = min(BLOCK_ROWS, math.ceil(BLOCK_BYTES / row_bytes))
+        rows_at_once = block_rows if roles.vector else math.inf
         label = quote(roles.label) if roles.label in df.columns else "0"
         rows = df.selectExpr(
             f"xxhash64({quote(roles.key)}) AS place",
@@ -117,18 +138,17 @@ class Blocks:
         )
 
         def pack_shard(batches):
-            if not (batches := list(batches)):
-                return
-            shard = pa.Table.from_batches(batches)
-            places, x, tags = shard["place"].to_numpy(), to_matrix(shard["x"]), to_matrix(shard["tags"])
-            number = int(places[0] % n_shards)
-            for part, taken in enumerate(np.array_split(places.argsort(), math.ceil(len(x) / BLOCK_ROWS))):
-                block = Block(number, part, x[taken].T.copy(), tags[taken, 0], tags[taken, 1:].T.copy())
-                yield _parcel(number, part, block)
+            shard, parts = TaskContext.get().partitionId(), count()
+            for table in tables_of(batches, rows_at_once):
+                places, x, tags = table["place"].to_numpy(), to_matrix(table["x"]), to_matrix(table["tags"])
+                for taken, part in zip(np.array_split(places.argsort(), math.ceil(len(x) / block_rows)), parts):
+                    columns = (x[taken].T.copy(), tags[taken, 0], tags[taken, 1:].T.copy(), places[taken])
+                    yield _parcel(shard, part, Block(shard, part, *columns))
 
         ship_package(df.sparkSession)
-        shards = rows.repartitionById(n_shards, F.expr(f"int(pmod(place, {n_shards}))"))
-        return cls(materialise(shards.mapInArrow(pack_shard, PARCELS)), n_rows, n_shards)
+        shards = rows if roles.vector else rows.repartitionById(n_shards, F.expr(f"int(pmod(place, {n_shards}))"))
+        packed = materialise(shards.mapInArrow(pack_shard, PARCELS))
+        return cls(packed, n_rows, len(roles.numeric), packed.rdd.getNumPartitions())
 
     def mapped(self, convert: Callable[[np.ndarray], np.ndarray]) -> Blocks:
         """The same blocks, stored again with converted features."""
@@ -163,13 +183,23 @@ class Blocks:
             return _finished_in_tasks(results, lambda key, values: finish(key, reduce(combine, values)))
         return _totals(_opened(results.toArrow()), combine)
 
-    def regroup(self, pieces: Partials, finish: Callable[[int, Sequence], Any]) -> dict[int, Any]:
-        """Shuffle what `pieces` yields by key, and `finish` each key in a task. The caller bounds a key's size."""
-        n_shards = self.n_shards
-
-        def cut_shard(batches):
-            for block in _blocks(batches):
-                for key, piece in pieces(block):
-                    yield _parcel(key, block.part * n_shards + block.shard, piece)
-
-        return _finished_in_tasks(self.frame.mapInArrow(cut_shard, PARCELS), finish)
+    @property
+    def fit_one_task(self) -> bool:
+        """Whether a single task may hold all rows once they are binned."""
+        return self.n_rows <= group_rows(self.frame.sparkSession) and self.n_rows * self.n_features <= TASK_VALUES
+
+    def side_by_side(self, jobs: Sequence, work: Callable[[Block, Any], Any]) -> list:
+        """`work(all rows, job)` for every job, each in a task of its own. Only for blocks that `fit_one_task`."""
+        if not self.fit_one_task:
+            raise ValueError(f"{self.n_rows} rows of {self.n_features} features are too many to broadcast")
+        spark, parts = self.frame.sparkSession, (pickle.loads(row.payload) for row in self.frame.toLocalIterator(True))
+        _, _, *columns = zip(*parts)
+        shared = spark.sparkContext.broadcast(Block(0, 0, *(np.concatenate(column, axis=-1) for column in columns)))
+
+        def run(batches):
+            numbers = (number for batch in batches for number in batch["id"].to_pylist())
+            return (_parcel(number, 0, work(shared.value, jobs[number])) for number in numbers)
+
+        results = spark.range(len(jobs), numPartitions=len(jobs)).mapInArrow(run, PARCELS).toArrow()
+        shared.destroy()
+        return [result for _, result in _opened(results)]

@@ -1,7 +1,7 @@
-"""Equal-frequency bins for tree models, from a mergeable sketch of all rows, and histograms over them.
+"""Equal-frequency bins for tree models, from exact ranks among all rows, and histograms over them.
 
-The sketch counts distinct values and drops their lowest bits until few enough are left. Unlike sampling
-sketches it is the same in whatever order it is merged, so the same rows always give the same trees.
+Values are counted by their leading bits. Wherever many rows share these, the next pass looks at further bits. The
+counts are exact and do not depend on how rows are divided into blocks, so the same rows always give the same bins.
 """
 
 from __future__ import annotations
@@ -9,13 +9,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
 from wellsift.distributed.blocks import Block, Blocks
 from wellsift.learning.design import Design
 
-SKETCH_VALUES = 2048
+# The low bits of a double that are ignored in each pass.
+IGNORED_BITS = (48, 40, 32, 24, 16, 8, 0)
+# A range is looked into if it holds more than this share of a bin.
+COARSEST_RANGE = 1 / 8
+MAX_JOINT_VALUES = 128
 
 
 class Layout:
@@ -35,7 +40,8 @@ class Layout:
         self.unordered = self.input_of >= self.n_ordered
         is_first = np.diff(self.input_of, prepend=-1) > 0
         self.feature_of = np.where(is_first & self.unordered, -1, np.cumsum(is_first ^ self.unordered) - 1)
-        self.n_features = int(self.feature_of.max(initial=-1)) + 1
+        self.feature_cells = np.flatnonzero(is_first ^ self.unordered)
+        self.n_features = len(self.feature_cells)
 
     def cells(self, codes: np.ndarray) -> np.ndarray:
         """From bin numbers shaped (inputs, rows) to cells shaped (rows, inputs)."""
@@ -68,12 +74,45 @@ class Layout:
         return first_input[:, :, -1] if self.n_ordered else first_input.sum(axis=2)
 
     def draw(self, n_nodes: int, n_features: int | None, random: np.random.Generator) -> np.ndarray:
-        """For each node, which cells belong to `n_features` features drawn at random; None takes all."""
+        """For each node, the numbers of `n_features` features drawn at random; None takes all."""
         if n_features is None or n_features >= self.n_features:
-            return np.tile(self.feature_of >= 0, (n_nodes, 1))
+            return np.tile(np.arange(self.n_features), (n_nodes, 1))
         lots = random.random((n_nodes, self.n_features), dtype=np.float32)
-        drawn = lots < np.partition(lots, n_features, axis=1)[:, [n_features]]
-        return drawn.take(self.feature_of, axis=1) & (self.feature_of >= 0)
+        return np.sort(np.argpartition(lots, n_features, axis=1)[:, :n_features])
+
+
+class JointInputs:
+    """Left sums, as `Layout.left_sums` gives them, for rows of ordered inputs that are summed many times over.
+
+    Neighbouring inputs that take few combinations of bins between them are summed as one. Features built from the same
+    sources do, so a wide matrix costs little more than a narrow one.
+    """
+
+    def __init__(self, layout: Layout, codes: np.ndarray):
+        self.n_cells, joints, firsts = layout.n_cells, [np.zeros(codes.shape[1], np.intp)], [0]
+        for number, (values, size) in enumerate(zip(codes, layout.sizes)):
+            combined = joints[-1] * size + values
+            if number and np.count_nonzero(np.bincount(combined)) > MAX_JOINT_VALUES:
+                joints.append(combined := values)
+                firsts.append(number)
+            joints[-1] = (np.cumsum(np.bincount(combined) > 0) - 1).take(combined)
+        self.groups = []
+        for joint, (first, last) in zip(joints, pairwise([*firsts, len(codes)])):
+            cells = np.flatnonzero((layout.input_of >= first) & (layout.input_of < last))
+            inputs, examples = layout.input_of[cells], np.unique(joint, return_index=True)[1]
+            goes_left = (codes[inputs, examples[:, None]] <= cells - layout.starts[inputs]).astype(float)
+            compact = joint.astype(np.min_scalar_type(len(examples)))
+            self.groups.append((compact, goes_left, slice(cells[0], cells[-1] + 1)))
+
+    def left_sums(self, amounts: np.ndarray, rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        amounts, sums = amounts.take(rows, axis=1), np.empty((len(amounts) * n_slots, self.n_cells))
+        lines = slots + n_slots * np.arange(len(amounts))[:, None]
+        for joint, goes_left, cells in self.groups:
+            places = lines * len(goes_left)
+            places += joint.take(rows)
+            histogram = np.bincount(places.ravel(), amounts.ravel(), len(sums) * len(goes_left))
+            np.matmul(histogram.reshape(len(sums), -1), goes_left, out=sums[:, cells])
+        return sums.reshape(len(amounts), n_slots, -1)
 
 
 @dataclass(frozen=True)
@@ -97,43 +136,63 @@ class Bins:
         return codes
 
 
-def _coarsened(values: np.ndarray, counts: np.ndarray, dropped_bits: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Sorted values with their counts, merged until at most `SKETCH_VALUES` differ."""
-    bits = values.view(np.uint64)
-    differences = bits[1:] ^ bits[:-1]
-    if len(differences) >= SKETCH_VALUES:
-        largest_to_lose = int(np.partition(differences, -SKETCH_VALUES)[-SKETCH_VALUES])
-        dropped_bits = max(dropped_bits, largest_to_lose.bit_length())
-    starts = np.flatnonzero(np.append(True, differences >> dropped_bits))
-    return (bits[starts] >> dropped_bits << dropped_bits).view(float), np.add.reduceat(counts, starts), dropped_bits
+def _prefixes(values: np.ndarray, ignored_bits: int) -> np.ndarray:
+    return values.view(np.uint64) >> np.uint64(ignored_bits)
+
+
+def _merged(ranges: np.ndarray, ignored_bits: int) -> np.ndarray:
+    """Ascending ranges, as the rows (lowest, highest, count), with those of the same leading bits made one."""
+    lows, highs, counts = ranges
+    prefixes = _prefixes(lows, ignored_bits)
+    starts = np.flatnonzero(np.diff(prefixes, prepend=~prefixes[:1]))
+    return np.array([lows[starts], np.maximum.reduceat(highs, starts), np.add.reduceat(counts, starts)])
 
 
-def _merge_sketches(first: list[tuple], second: list[tuple]) -> list[tuple]:
-    merged = []
-    for (a, a_counts, a_bits), (b, b_counts, b_bits) in zip(first, second):
-        values = np.append(a, b)
-        order = np.argsort(values, kind="stable")
-        merged.append(_coarsened(values[order], np.append(a_counts, b_counts)[order], max(a_bits, b_bits)))
-    return merged
+def _ascending(*ranges: np.ndarray) -> np.ndarray:
+    joined = np.hstack(ranges)
+    return joined.take(joined[0].argsort(), axis=1)
 
 
-def _edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
-    between = values[:-1] / 2 + values[1:] / 2
-    if len(values) <= max_bins:
+def _count_ranges(blocks: Blocks, design: Design, crowded: dict[int, np.ndarray], ignored_bits: int) -> list:
+    """One pass: for each of the `crowded` inputs, the finer ranges within the given ones."""
+
+    def partials(block: Block):
+        inputs, found = design.inputs(block.x), []
+        for number, (lows, highs, _) in crowded.items():
+            values = np.sort(inputs[number] + 0.0)
+            starts, stops = values.searchsorted(lows), values.searchsorted(highs, side="right")
+            inside = np.concatenate([values[start:stop] for start, stop in zip(starts, stops)])
+            found.append(_merged(np.array([inside, inside, np.ones(len(inside))]), ignored_bits))
+        yield 0, found
+
+    return blocks.aggregate(partials, lambda *both: [_merged(_ascending(*two), ignored_bits) for two in zip(*both)])[0]
+
+
+def _edges(ranges: np.ndarray, max_bins: int) -> np.ndarray:
+    lows, highs, counts = ranges
+    between = np.minimum(highs[:-1] / 2 + lows[1:] / 2, np.nextafter(lows[1:], -np.inf))
+    if len(counts) <= max_bins:
         return between
     bin_of_middle_row = np.floor((counts.cumsum() - counts / 2) / counts.sum() * max_bins)
     return between[np.diff(bin_of_middle_row) > 0]
 
 
 def fit_bins(blocks: Blocks, design: Design, max_bins: int, category_sizes: Sequence[int] = ()) -> Bins:
-    """Up to `max_bins` bins for each input. The last inputs may be category numbers from 0 to `category_sizes`."""
-    n_ordered = design.width - len(category_sizes)
-
-    def sketches(block: Block):
-        ordered = design.inputs(block.x)[:n_ordered]
-        yield 0, [_coarsened(np.sort(values + 0.0), np.ones(len(values)), 0) for values in ordered]
+    """Up to `max_bins` bins for each input, one per value if that is enough.
 
-    ordered = [_edges(values, counts, max_bins) for values, counts, _ in blocks.aggregate(sketches, _merge_sketches)[0]]
+    The last inputs may be category numbers from 0 to `category_sizes`.
+    """
+    ranges = [np.array([[-np.inf], [np.inf], [blocks.n_rows]])] * (design.width - len(category_sizes))
+    for ignored_bits in IGNORED_BITS:
+        too_coarse = [
+            (lows < highs) & ((counts > COARSEST_RANGE * blocks.n_rows / max_bins) | (len(counts) < max_bins))
+            for lows, highs, counts in ranges
+        ]
+        if not (crowded := {number: ranges[number][:, own] for number, own in enumerate(too_coarse) if own.any()}):
+            break
+        for number, finer in zip(crowded, _count_ranges(blocks, design, crowded, ignored_bits)):
+            ranges[number] = _ascending(ranges[number][:, ~too_coarse[number]], finer)
+    ordered = (_edges(own, max_bins) for own in ranges)
     return Bins((*ordered, *(np.arange(size) + 0.5 for size in category_sizes)), len(category_sizes))
 
 

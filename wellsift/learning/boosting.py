@@ -1,54 +1,49 @@
-"""Multi-class gradient-boosted trees with leaf limits, L1 and L2 penalties, and dropout.
+"""Multi-class gradient-boosted trees with leaf limits, L1 and L2 penalties, and dropout; MLlib has none of these.
 
-MLlib's boosting has none of these, and it scans the rows once per tree level, thousands of times per model.
-Here a step goes through three states, and 300 steps take six scans at any size:
-
-1. nominated: a random block of rows, a different one from step to step, proposes the tree's splits, as in
-   stochastic gradient boosting (Friedman, 2002);
-2. weighed: in the next pass every block sums its gradients in the tree's leaves, and Spark adds these up;
-3. settled: the sums of all rows decide which splits stay and what each leaf predicts.
+Every split is chosen from histograms over all fitted rows and all inputs, with the gradients of the model so far.
+Spark adds these up over the blocks, one tree level at a time. If the fitted rows are few enough for one task, it runs
+the models of a search side by side instead. Gradients are rounded so that their sums are exact in any order, and so
+both plans give the same model.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import lru_cache
-from itertools import count
-from typing import ClassVar
+from functools import lru_cache, partial
+from itertools import chain
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 
-from wellsift.distributed.blocks import MIN_SHARDS, Block, Blocks
-from wellsift.learning.bins import Bins, Layout, bin_blocks
+from wellsift.distributed.blocks import Block, Blocks
+from wellsift.distributed.parallel import for_each
+from wellsift.learning.bins import Bins, JointInputs, bin_blocks
 from wellsift.learning.bitmaps import RowSets
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
-from wellsift.learning.trees import LEAF, Rules, Trees, grow_on_table
+from wellsift.learning.trees import LEAF, RowsInTask, Rules, Splits, Trees, gains, grow, slots_of
 
 BINS = 32
-
-# This many blocks take turns to nominate a pass's steps. Early steps change the scores most, so passes start short.
-NOMINATORS = MIN_SHARDS
-FIRST_PASS_STEPS = 16
-MOST_STEPS_PER_PASS = 96
-
-# The outputs of earlier steps are weighted for this many later steps in one matrix product.
-STEPS_PER_PRODUCT = 16
+GRADIENT_STEPS = 1 << 16
 
 # Limits that keep the Newton step of an almost pure leaf finite.
 MAX_LEAF_VALUE = 8.0
 MIN_CURVATURE = 1e-3
 
-# Within a pass a block knows only its own part of a leaf; this much curvature keeps it from overreacting.
-BLOCK_DAMPING = 2.0
-
 # Dropout as in DART (Rashmi and Gilad-Bachrach, 2015): the share of earlier steps muted, the most
 # that are muted at once, and the share of steps that mute none.
 DROP_RATE, MOST_DROPPED, SKIP_RATE = 0.1, 50, 0.5
 
 
+class Step(NamedTuple):
+    """A tree, the value of each class in each of its leaves, and what its splits on each input gained."""
+
+    tree: Trees
+    values: np.ndarray
+    gains: np.ndarray
+
+
 @dataclass(frozen=True)
 class BoostedTrees(MatrixPredictor):
     """One tree per step, with a value per class in every leaf. Scores are the `prior` plus the weighted values."""
@@ -60,80 +55,28 @@ class BoostedTrees(MatrixPredictor):
     weights: np.ndarray
     gains: np.ndarray
 
-    def outputs(self, rows: RowSets) -> Iterator[np.ndarray]:
-        """The unweighted values of each step, shaped (classes, rows)."""
+    @classmethod
+    def of_steps(cls, bins: Bins, prior: np.ndarray, steps: Sequence[Step], weights: np.ndarray) -> BoostedTrees:
+        nothing = Step(Trees.unsplit(0), np.empty((len(prior), 0), np.float32), np.zeros(len(bins.edges)))
+        trees, values, gained = zip(nothing, *steps)
+        return cls(bins, prior, Trees.joined(trees), np.hstack(values), weights[: len(steps)], sum(gained))
+
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """The scores of binned rows."""
+        margins = np.tile(self.prior[:, None], codes.shape[1])
         by_tree = np.split(self.values, self.trees.leaf_starts[1:-1], axis=1)
-        return (values.take(leaves, axis=1) for values, leaves in zip(by_tree, rows.leaf_numbers(self.trees)))
+        reached = RowSets(self.bins.layout, codes).leaf_numbers(self.trees)
+        for weight, values, leaves in zip(self.weights, by_tree, reached):
+            margins += (weight * values).take(leaves, axis=1)
+        return margins
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        scores = np.tile(self.prior[:, None], x.shape[1])
-        for weight, output in zip(self.weights, self.outputs(RowSets(self.bins.layout, self.bins.codes(x)))):
-            scores += weight * output
-        return scores
+        return self.margins(self.bins.codes(x))
 
     def importances(self) -> np.ndarray:
         return self.gains
 
 
-@dataclass(frozen=True)
-class Boosting(Learner):
-    """`n_estimators` boosting steps on the softmax loss.
-
-    `min_leaf` counts rows of the nominating block. Of more than `max_features` inputs, every step draws that
-    many to split on, preferring those that go with what the model still gets wrong.
-    """
-
-    n_estimators: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 6
-    max_leaves: int | None = None
-    min_leaf: int = 1
-    l1: float = 0.0
-    l2: float = 0.0
-    dropout: bool = False
-    max_features: int = 20
-
-    models_per_batch: ClassVar[int] = 200
-    works_on_bins: ClassVar[bool] = True
-
-    def allows(self, depth: int, leaves: int | None) -> bool:
-        """Whether a tree of this size is within the limits."""
-        return depth <= self.max_depth and (leaves or math.inf) <= (self.max_leaves or math.inf)
-
-    def newton_step(self, sums: np.ndarray, damping: float = MIN_CURVATURE) -> tuple[np.ndarray, np.ndarray]:
-        """The best values for leaves, and twice the loss that they save, from sums of (gradients, curvatures)."""
-        gradient, curvature = sums.reshape(2, len(sums) // 2, -1)
-        pull = gradient.clip(-self.l1, self.l1) - gradient
-        values = pull / (curvature + max(self.l2, damping))
-        return values.clip(-MAX_LEAF_VALUE, MAX_LEAF_VALUE).astype(np.float32), (values * pull).sum(axis=0)
-
-    @classmethod
-    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        """The loosest limits come first, because a model also serves all tighter ones that its trees never reached."""
-        bins, blocks = bin_blocks(data.blocks, tasks[0].design, BINS)
-        tighter, models = _tighter_versions(tasks), {}
-        while waiting := [task for task in tasks if task not in models]:
-            postponed = {other for task in waiting for other in tighter[task]}
-            loosest = [task for task in waiting if task not in postponed]
-            for task, run in zip(loosest, _boost(blocks, [_Run.start(data, task, bins) for task in loosest])):
-                served = (other for other in tighter[task] if other.learner.allows(run.depth, run.leaves))
-                models |= dict.fromkeys([task, *served], run.model)
-        return [models[task] for task in tasks]
-
-
-def _tighter_versions(tasks: Sequence[Task]) -> dict[Task, list[Task]]:
-    """For each task, the others that differ from it only by lower limits on depth or leaves."""
-    families = defaultdict(list)
-    for task in tasks:
-        families[replace(task.learner, max_depth=0, max_leaves=None), task.held_out].append(task)
-    return {
-        task: [t for t in family if t != task and task.learner.allows(t.learner.max_depth, t.learner.max_leaves)]
-        for family in families.values()
-        for task in family
-    }
-
-
-@lru_cache(maxsize=64)
 def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -> np.ndarray:
     """Row t holds the weights of the earlier steps as step t sees them; the last row, the final weights."""
     random = np.random.default_rng(seed)
@@ -147,205 +90,141 @@ def step_weights(n_steps: int, learning_rate: float, dropout: bool, seed: int) -
         seen[-1][muted] = 0
         weights[muted] *= len(muted) / (len(muted) + 1)
         weights[step] = learning_rate / (len(muted) + 1)
-    return np.array([*seen, weights], dtype=np.float32)
+    return np.array([*seen, weights])
 
 
-@dataclass(frozen=True)
-class _Run:
-    """A model in training: its settled steps, the nominated trees that are `pending`, and the largest sizes so far."""
+@lru_cache
+def _zero_sum_axes(n: int) -> np.ndarray:
+    """An orthonormal basis of the vectors of length `n` that add up to zero."""
+    return np.linalg.svd(np.ones((1, n))).Vh[1:]
 
-    learner: Boosting
-    held_out: int | None
-    seed: int
-    model: BoostedTrees
-    pending: Trees
-    depth: int = 0
-    leaves: int = 1
 
-    @classmethod
-    def start(cls, data: TrainingSet, task: Task, bins: Bins) -> _Run:
-        sizes = data.class_sizes(task.held_out)
-        prior = np.log(np.maximum(sizes / sizes.sum(), 1e-15)).astype(np.float32)
-        no_values, no_trees = np.empty((len(prior), 0), np.float32), Trees.unsplit(0)
-        model = BoostedTrees(bins, prior, no_trees, no_values, no_values[0], np.zeros(task.design.width))
-        return cls(task.learner, task.held_out, data.seed, model, no_trees)
-
-    @property
-    def weights(self) -> np.ndarray:
-        return step_weights(self.learner.n_estimators, self.learner.learning_rate, self.learner.dropout, self.seed)
-
-    @property
-    def n_settled(self) -> int:
-        return len(self.model.weights)
-
-    @property
-    def upcoming(self) -> range:
-        """The steps to nominate next."""
-        first = self.n_settled + len(self.pending.roots)
-        return range(first, min(first + min(first + FIRST_PASS_STEPS, MOST_STEPS_PER_PASS), self.learner.n_estimators))
-
-    def settled(self, leaf_sums: np.ndarray) -> _Run:
-        """Add the pending steps to the model, without the splits that do not lower the loss of all rows."""
-        pending, levels = self.pending, list(self.pending.levels())
-        sums = np.zeros((len(leaf_sums), len(pending.left)))
-        sums[:, pending.left == LEAF] = leaf_sums
-        for level, left in reversed(levels):
-            sums[:, level] = sums[:, left] + sums[:, left + 1]
-        values, saved = self.learner.newton_step(sums)
-        gains = np.maximum(saved[pending.left] + saved[pending.left + 1] - saved, 0) * (pending.left != LEAF)
-        trees, kept = pending.pruned(gains > 0)
-        inputs = self.model.bins.layout.input_of[trees.cell]
-        model = replace(
-            self.model,
-            trees=Trees.joined([self.model.trees, trees]),
-            values=np.hstack([self.model.values, values[:, kept[trees.left == LEAF]]]),
-            weights=self.weights[-1, : self.upcoming.start],
-            gains=self.model.gains + np.bincount(inputs, gains[kept], len(self.model.gains)),
-        )
-        depth, leaves = max(self.depth, len(levels)), np.diff(pending.leaf_starts).max(initial=self.leaves)
-        return replace(self, model=model, pending=Trees.unsplit(0), depth=depth, leaves=leaves)
-
-    def with_pending(self, nominations: dict[int, Trees]) -> _Run:
-        """Take the trees nominated for the upcoming steps; a step whose block was empty gets a single leaf."""
-        trees = (nominations.get(step) or Trees.unsplit(1) for step in self.upcoming)
-        return replace(self, pending=Trees.joined([self.pending, *trees]))
-
-
-class _Rows:
-    """A block's rows outside one fold, in the forms that all runs on that fold share."""
-
-    def __init__(self, block: Block, run: _Run):
-        self.places = block.rows(run.held_out)
-        self.codes = block.x.take(self.places, axis=1)
-        self.sets = RowSets(run.model.bins.layout, self.codes)
-        self.truth = (block.y[self.places] == np.arange(len(run.model.prior))[:, None]).astype(np.float32)
-
-
-class _Visit:
-    """One run on one block during a pass. `turns` are the steps that the block is to nominate.
-
-    A margin is the weighted sum of the outputs of earlier steps, flattened over classes and rows.
+def _derivatives(margins: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each row adds to the sums that splits are chosen by, and to those of its leaf.
+
+    The first are 1 and the gradients, which add up to zero over the classes and so need one dimension less. The second
+    are the gradients of all classes and then their curvatures.
     """
+    n_classes, shares = len(margins), np.exp(margins - margins.max(axis=0))
+    shares /= shares.sum(axis=0)
+    gradients = shares - (y == np.arange(n_classes)[:, None])
+    for_splits = np.vstack([np.ones(len(y)), _zero_sum_axes(n_classes) @ gradients])
+    for_leaves = np.vstack([gradients, shares * (1 - shares) * (n_classes / (n_classes - 1))])
+    for amounts in (for_splits, for_leaves):
+        amounts *= GRADIENT_STEPS
+        np.rint(amounts, out=amounts)
+        amounts /= GRADIENT_STEPS
+    return for_splits, for_leaves
 
-    def __init__(self, run: _Run, rows: _Rows, turns: range):
-        self.run, self.rows, self.turns = run, rows, turns
-        self.nominations: list[tuple[int, Trees]] = []
-        outputs = np.empty((run.upcoming.start, rows.truth.size), np.float32)
-        for step, output in enumerate(run.model.outputs(rows.sets)):
-            outputs[step] = output.ravel()
-        self.leaf_sums = self._weigh(outputs)
-        self._margins_at_turns = run.weights[turns, : len(outputs)] @ outputs
-
-    def _derivatives(self, margins: np.ndarray) -> np.ndarray:
-        """The gradients of all classes and then their curvatures, for every row."""
-        shares = margins.reshape(self.rows.truth.shape) + self.run.model.prior[:, None]
-        shares -= shares.max(axis=0)
-        np.exp(shares, out=shares)
-        shares /= shares.sum(axis=0)
-        return np.concatenate([shares - self.rows.truth, shares * (1 - shares) * (len(shares) / (len(shares) - 1))])
-
-    def _local_step(self, leaves: np.ndarray, margins: np.ndarray, n_leaves: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """The block's sums in a tree's leaves, and the output that the block alone would give the tree."""
-        sums = np.array([np.bincount(leaves, amounts, n_leaves) for amounts in self._derivatives(margins)])
-        values, _ = self.run.learner.newton_step(sums, BLOCK_DAMPING)
-        return sums, values.take(leaves, axis=1).ravel()
-
-    def _weigh(self, outputs: np.ndarray) -> np.ndarray:
-        """The block's sums in all pending leaves. The pending steps' `outputs` are filled in along the way."""
-        pending, weights, starts = self.run.pending, self.run.weights, self.run.pending.leaf_starts
-        sums = np.empty((2 * len(self.rows.truth), starts[-1]), np.float32)
-        for place, leaves in enumerate(self.rows.sets.leaf_numbers(pending)):
-            step, since = self.run.n_settled + place, place % STEPS_PER_PRODUCT
-            if not since:
-                earlier = weights[step : step + STEPS_PER_PRODUCT, :step] @ outputs[:step]
-            margins = earlier[since] + weights[step, step - since : step] @ outputs[step - since : step]
-            first, last = starts[place : place + 2]
-            sums[:, first:last], outputs[step] = self._local_step(leaves, margins, last - first)
-        return sums
-
-    def gradients(self) -> np.ndarray:
-        """The gradients at the block's next turn. They add up to zero over the classes, so one dimension is dropped."""
-        n_classes = len(self.rows.truth)
-        return _zero_sum_axes(n_classes) @ self._derivatives(self._margins_at_turns[len(self.nominations)])[:n_classes]
-
-    def nominate(self, tree: Trees) -> None:
-        """Take a tree for the next turn. At half strength it stands in for those of the other blocks' turns."""
-        turn, step = len(self.nominations), self.turns[len(self.nominations)]
-        self.nominations.append((step, tree))
-        (leaves,) = self.rows.sets.leaf_numbers(tree)
-        _, output = self._local_step(leaves, self._margins_at_turns[turn])
-        later_weights = self.run.weights[self.turns[turn + 1 :], step : step + NOMINATORS].sum(axis=1, keepdims=True)
-        self._margins_at_turns[turn + 1 :] += later_weights / 2 * output
 
+def _leaf_sums(tree: Trees, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(leaves, amount, tree.leaf_starts[-1]) for amount in amounts])
 
-@lru_cache
-def _zero_sum_axes(n: int) -> np.ndarray:
-    """An orthonormal basis of the vectors of length `n` that add up to zero."""
-    return np.linalg.svd(np.ones((1, n))).Vh[1:].astype(np.float32)
-
-
-def _draw_inputs(standardised: np.ndarray, visits: Sequence[_Visit], gradients: list, step: int) -> np.ndarray:
-    """For each visit, `max_features` inputs, with chances that rise steeply with their correlation to its gradients."""
-    (n_inputs, n_rows), run = standardised.shape, visits[0].run
-    if n_inputs <= run.learner.max_features:
-        return np.tile(np.arange(n_inputs), (len(visits), 1))
-    on_block = np.zeros((len(visits), len(gradients[0]), n_rows), np.float32)
-    for visit, gradient, padded in zip(visits, gradients, on_block):
-        padded[:, visit.rows.places] = gradient
-    covariances = (on_block.reshape(-1, n_rows) @ standardised.T).reshape(len(visits), -1, n_inputs)
-    chances = np.square(np.square(covariances).sum(axis=1))
-    lots = chances / np.random.default_rng([run.seed, step]).exponential(size=n_inputs)
-    return np.sort(np.argsort(-lots, axis=1)[:, : run.learner.max_features])
-
-
-def _fit_trees(visits: Sequence[_Visit], gradients: list, inputs: np.ndarray) -> Iterator[Trees]:
-    """One tree per visit, on its gradients and its row of `inputs`. All have the same learner and grow side by side."""
-    learner, whole = visits[0].run.learner, visits[0].run.model.bins.layout
-    layout = Layout(whole.sizes[inputs].max(axis=0))
-    cells = layout.cells(np.hstack([visit.rows.codes[chosen] for visit, chosen in zip(visits, inputs)]))
-    amounts = np.vstack([np.ones(len(cells), np.float32), np.hstack(gradients)])
-    tree_of_row = np.arange(len(visits)).repeat([len(visit.rows.places) for visit in visits])
-    rules = Rules(learner.max_depth, learner.max_leaves, learner.min_leaf)
-    trees, _ = grow_on_table(layout, cells, amounts, tree_of_row, len(visits), rules)
-    for tree, chosen in zip(trees.in_parts(1), inputs):
-        to_whole = (whole.starts[chosen] - layout.starts).astype(np.int32)
-        yield replace(tree, cell=tree.cell + to_whole[layout.input_of[tree.cell]])
-
-
-def _visit_block(block: Block, runs: dict[int, _Run], turn: int | None) -> Iterator[tuple[int, tuple]]:
-    """Per run: the block's sums in the pending leaves and, if it has a `turn` as nominator, its trees."""
-    by_fold, by_learner = {run.held_out: run for run in runs.values()}, defaultdict(dict)
-    rows = {held_out: _Rows(block, run) for held_out, run in by_fold.items()}
-    for number, run in runs.items():
-        by_learner[run.learner][number] = run
-    if turn is not None:
-        standardised = block.x - block.x.mean(axis=1, keepdims=True, dtype=np.float32)
-        standardised /= np.maximum(np.linalg.norm(standardised, axis=1, keepdims=True), 1)
-
-    for alike in by_learner.values():
-        turns = range(0) if turn is None else next(iter(alike.values())).upcoming[turn::NOMINATORS]
-        visits = [_Visit(run, rows[run.held_out], turns) for run in alike.values()]
-        for step in turns:
-            gradients = [visit.gradients() for visit in visits]
-            trees = _fit_trees(visits, gradients, _draw_inputs(standardised, visits, gradients, step))
-            for visit, tree in zip(visits, trees):
-                visit.nominate(tree)
-        yield from zip(alike, ((visit.leaf_sums, visit.nominations) for visit in visits))
-
-
-def _boost(blocks: Blocks, runs: list[_Run]) -> list[_Run]:
-    """Make passes, each with other nominators, until all steps of all runs are settled."""
-    n_shards = blocks.n_shards
-
-    def visit_all(active: dict[int, _Run], first_nominator: int) -> dict[int, tuple]:
-        def partials(block: Block):
-            turn = (block.shard - first_nominator) % n_shards
-            return _visit_block(block, active, turn if turn < NOMINATORS and block.part == 0 else None)
-
-        return blocks.aggregate(partials)
-
-    first_nominators = count(step=NOMINATORS + 1)
-    while active := {number: run for number, run in enumerate(runs) if run.n_settled < run.learner.n_estimators}:
-        for number, (leaf_sums, nominations) in visit_all(active, next(first_nominators)).items():
-            runs[number] = runs[number].settled(leaf_sums).with_pending(dict(nominations))
-    return runs
+
+# From the steps so far and their weights: the next tree, the split sums of its nodes, and the sums of its leaves.
+type NextTree = Callable[[Sequence[Step], np.ndarray], tuple[Trees, np.ndarray, np.ndarray]]
+
+
+def _across_blocks(blocks: Blocks, bins: Bins, held_out: int | None, prior: np.ndarray, rules: Rules) -> NextTree:
+    def next_tree(steps: Sequence[Step], weights: np.ndarray) -> tuple[Trees, np.ndarray, np.ndarray]:
+        model, layout = BoostedTrees.of_steps(bins, prior, steps, weights), bins.layout
+
+        def fitted(block: Block) -> tuple[np.ndarray, ...]:
+            codes = block.x.take(rows := block.rows(held_out), axis=1)
+            return codes, *_derivatives(model.margins(codes), block.y[rows])
+
+        def find_splits(growing: Trees, open_nodes: np.ndarray) -> Splits:
+            def histograms(block: Block):
+                codes, amounts, _ = fitted(block)
+                cells = layout.cells(codes)
+                rows, slots = slots_of(growing.leaves(0, layout, cells), open_nodes)
+                yield 0, layout.left_sums(cells[rows], amounts[:, rows], slots, len(open_nodes)) if len(rows) else 0
+
+            left = blocks.aggregate(histograms)[0]
+            return Splits.best(left, layout.totals(left), rules.min_leaf)
+
+        def in_leaves(block: Block):
+            codes, _, amounts = fitted(block)
+            yield 0, _leaf_sums(tree, *RowSets(layout, codes).leaf_numbers(tree), amounts)
+
+        tree, sums = grow(1, rules, find_splits)
+        return tree, sums, blocks.aggregate(in_leaves)[0]
+
+    return next_tree
+
+
+def _within_task(block: Block, bins: Bins, held_out: int | None, prior: np.ndarray, rules: Rules) -> NextTree:
+    layout, codes = bins.layout, block.x.take(fitted := block.rows(held_out), axis=1)
+    y, cells, joint, sets = block.y[fitted], layout.cells(codes), JointInputs(layout, codes), RowSets(layout, codes)
+    margins, reached, applied = np.tile(prior[:, None], len(y)), [], 0
+
+    def next_tree(steps: Sequence[Step], weights: np.ndarray) -> tuple[Trees, np.ndarray, np.ndarray]:
+        nonlocal margins, applied
+        changes, applied = weights - applied, weights
+        for step in np.flatnonzero(changes):
+            margins += (changes[step] * steps[step].values).take(reached[step], axis=1)
+        for_splits, for_leaves = _derivatives(margins, y)
+        finder = RowsInTask(layout, cells, np.zeros(len(y), int), partial(joint.left_sums, for_splits))
+        tree, sums = finder.grow(1, rules)
+        (leaves,) = sets.leaf_numbers(tree)
+        reached.append(leaves.astype(np.min_scalar_type(tree.leaf_starts[-1])))
+        return tree, sums, _leaf_sums(tree, leaves, for_leaves)
+
+    return next_tree
+
+
+@dataclass(frozen=True)
+class Boosting(Learner):
+    """`n_estimators` boosting steps on the softmax loss, with at least `min_leaf` fitted rows in every leaf."""
+
+    n_estimators: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 6
+    max_leaves: int | None = None
+    min_leaf: int = 1
+    l1: float = 0.0
+    l2: float = 0.0
+    dropout: bool = False
+
+    models_per_batch: ClassVar[int] = 100
+    works_on_bins: ClassVar[bool] = True
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        """The penalised Newton step of each leaf."""
+        gradient, curvature = np.split(sums, 2)
+        values = (gradient.clip(-self.l1, self.l1) - gradient) / (curvature + max(self.l2, MIN_CURVATURE))
+        return values.clip(-MAX_LEAF_VALUE, MAX_LEAF_VALUE).astype(np.float32)
+
+    def _boost(self, plan: Callable, bins: Bins, held_out: int | None, prior: np.ndarray, seed: int) -> BoostedTrees:
+        next_tree = plan(bins, held_out, prior, Rules(self.max_depth, self.max_leaves, self.min_leaf))
+        steps, weights = [], step_weights(self.n_estimators, self.learning_rate, self.dropout, seed)
+        for seen in weights[:-1]:
+            tree, sums, leaf_sums = next_tree(steps, seen)
+            inner = tree.left != LEAF
+            gained = gains(sums[:, tree.left[inner]], sums[:, inner])
+            by_input = np.bincount(bins.layout.input_of[tree.cell[inner]], gained, len(bins.edges))
+            steps.append(Step(tree, self._leaf_values(leaf_sums), by_input))
+        return BoostedTrees.of_steps(bins, prior, steps, weights[-1])
+
+    @classmethod
+    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        """Of tasks that differ in depth the deepest comes first: it also serves the limits that it never reached."""
+        (bins, blocks), seed = bin_blocks(data.fitting_blocks, tasks[0].design, BINS), data.seed
+        sizes, families = {task.held_out: data.class_sizes(task.held_out) for task in tasks}, defaultdict(list)
+        for task in sorted(tasks, key=lambda task: -task.learner.max_depth):
+            families[replace(task.learner, max_depth=0), task.held_out].append(task)
+
+        def fit_family(plan: Callable, family: Sequence[Task]) -> list[BoostedTrees]:
+            models = []
+            for learner, _, held_out in family:
+                prior = np.log(np.maximum(sizes[held_out] / sizes[held_out].sum(), 1e-15))
+                served = models and models[-1].trees.positions()[1].max() <= learner.max_depth
+                models.append(models[-1] if served else learner._boost(plan, bins, held_out, prior, seed))
+            return models
+
+        jobs = list(families.values())
+        if blocks.fit_one_task:
+            fitted = blocks.side_by_side(jobs, lambda rows, family: fit_family(partial(_within_task, rows), family))
+        else:
+            fitted = for_each(data.rows.sparkSession, partial(fit_family, partial(_across_blocks, blocks)), jobs)
+        return list(map(dict(zip(chain(*jobs), chain(*fitted))).get, tasks))

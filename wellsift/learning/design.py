@@ -5,6 +5,7 @@ Matrices are shaped (features, rows) throughout this package, so that NumPy work
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -63,14 +64,16 @@ class Design:
         picked = len(self.columns)
         return picked * (picked + 1) // 2 if self.products else picked
 
-    def scaled(self, preprocess: str, moments: Moments, n_rows: int) -> Design:
-        """This design with the scaling of `preprocess`, given the moments of its unscaled inputs."""
+    def scaled(self, preprocess: str, moments: Moments, n_rows: int, chosen: Sequence[bool]) -> Design:
+        """This design with the scaling of `preprocess` on the `chosen` columns, given the moments of its inputs."""
         _, mean, squares, low, high = (part[:, None] for part in moments)
         deviation = np.where(low < high, np.sqrt(squares / max(n_rows, 1)), 1.0)
         offset, divisor = {
             "std": (mean, deviation),
             "norm": (np.minimum(low, mean), np.where(low < high, high - low, 1.0)),
         }.get(preprocess, (0.0, 1.0))
+        if not all(chosen) and not self.products:
+            offset, divisor = np.where(np.c_[chosen], offset, 0.0), np.where(np.c_[chosen], divisor, 1.0)
         centre, spread = (mean - offset) / divisor, deviation / divisor
         return replace(self, offset=offset, divisor=divisor, centre=centre, spread=spread)
 

@@ -1,14 +1,13 @@
-"""Classification trees, grown exactly on all rows in the manner of PLANET (Panda et al., 2009).
+"""Classification trees, grown level by level on class counts that Spark adds up over all blocks.
 
-While a node is large, its split comes from histograms that Spark adds up over all blocks. Once it is small,
-its rows are shuffled to a task that grows the rest of its subtree. MLlib has only the first phase, and for deep
-trees it shuffles histograms that are far larger than the rows behind them.
+Only the features that a node tries are counted, and rows are never moved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import count
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -18,12 +17,13 @@ from wellsift.distributed.blocks import Block, Blocks
 from wellsift.learning.bins import Bins, Layout, bin_blocks
 from wellsift.learning.bitmaps import RowSets
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet
-from wellsift.learning.trees import LEAF, RowsInTask, Rules, Splits, Trees, gains, grow, with_row_total
+from wellsift.learning.trees import LEAF, Rules, Splits, Trees, gains, grow, slots_of, with_row_total
 
 TREE_BINS = 64
 
 # The histograms of one pass have at most this many cells; up to a sixteenth of it they are searched where collected.
-CELLS_PER_PASS = 4_000_000
+CELLS_PER_PASS = 8_000_000
+NODES_PER_GROUP = 512
 
 # Trees of up to this many nodes are quicker to evaluate as bit sets than row by row.
 MAX_NODES_FOR_SETS = 1000
@@ -56,113 +56,127 @@ class TreeEnsemble(MatrixPredictor):
         return np.bincount(layout.feature_of[self.trees.cell[inner]], removed, layout.n_features)
 
 
-class Sample(NamedTuple):
-    """Rows that a tree learns from, each counted `times` times."""
+class Candidates:
+    """The splits that some nodes try, as one histogram: the bins of each node's `features`, one after the other."""
+
+    def __init__(self, layout: Layout, features: np.ndarray):
+        self.first_cells = layout.feature_cells[features]
+        self.inputs = layout.input_of[self.first_cells]
+        self.indicators = self.inputs >= layout.n_ordered
+        self.sizes = np.where(self.indicators, 2, layout.sizes[self.inputs])
+        self.starts = self.sizes.cumsum().reshape(features.shape) - self.sizes
+        self.n_places = int(self.sizes.sum())
+
+    def places(self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        """For each of the `rows`, its place in the histogram under every feature of its node."""
+        bins = cells.take(self.inputs[slots] + (rows * cells.shape[1])[:, None]) - self.first_cells[slots]
+        if self.indicators.any():
+            bins = np.where(self.indicators[slots], bins != 0, bins)
+        return bins + self.starts[slots]
+
+    def best(self, class_counts: np.ndarray, min_leaf: int) -> Splits:
+        """Each node's best split, the first on ties. Only the bins that hold a row are tried."""
+        counts, n_tried = with_row_total(class_counts), self.starts.shape[1]
+        totals = np.add.reduceat(counts, self.starts[:, 0], axis=1) / n_tried
+        occupied = np.flatnonzero(counts[0] > 0)
+        feature = np.arange(self.sizes.size).repeat(self.sizes.ravel()).take(occupied)
+        node, by_feature = feature // n_tried, totals.repeat(n_tried, axis=1)
+        left = counts.take(occupied, axis=1).cumsum(axis=1) - (by_feature.cumsum(axis=1) - by_feature).take(feature, 1)
+        worth, nodes = gains(left, totals.take(node, axis=1), min_leaf), np.arange(len(self.starts))
+        tops = np.flatnonzero(worth == np.maximum.reduceat(worth, node.searchsorted(nodes)).take(node))
+        best = tops[node[tops].searchsorted(nodes)]
+        cells = occupied[best] + (self.first_cells - self.starts).take(feature[best])
+        return Splits(worth[best], cells, left[:, best], totals)
+
+
+class NodeGroup(NamedTuple):
+    """Some open nodes of one tree's level, starting with its `first`."""
+
+    tree: int
+    depth: int
+    first: int
+    nodes: np.ndarray
 
-    cells: np.ndarray
-    y: np.ndarray
-    times: np.ndarray
-
-    def take(self, rows: np.ndarray) -> Sample:
-        return Sample(*(field.take(rows, axis=0) for field in self))
+    @classmethod
+    def covering(cls, tree: int, depth: int, nodes: np.ndarray) -> list[NodeGroup]:
+        firsts = range(0, len(nodes), NODES_PER_GROUP)
+        return [cls(tree, depth, first, nodes[first : first + NODES_PER_GROUP]) for first in firsts]
 
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows Gini trees; `samples` gives, for a block and some tree numbers, the rows of each of these trees."""
+    """Grows Gini trees; `times(block, tree)` tells how often each row of a block counts for a tree."""
 
     layout: Layout
     n_classes: int
-    samples: Callable[[Block, Iterable[int]], Iterator[Sample]]
+    times: Callable[[Block, int], np.ndarray]
     max_features: int | None = None
     seed: int = 0
 
-    def _left_sums(self, sample: Sample, slots: np.ndarray, n_slots: int) -> np.ndarray:
-        by_class, amounts = sample.y.astype(np.intp) * n_slots + slots, sample.times[None].astype(np.float32)
-        counts = self.layout.left_sums(sample.cells, amounts, by_class, self.n_classes * n_slots)
-        return with_row_total(counts.reshape(self.n_classes, n_slots, -1))
-
-    def _split_nodes(self, blocks: Blocks, trees: Trees, nodes: dict[int, np.ndarray], min_leaf: int) -> list[Splits]:
-        """One pass for the given open nodes of each tree. Only the cells that a node may split at are shuffled."""
+    def _candidates(self, group: NodeGroup) -> Candidates:
+        random = np.random.default_rng([self.seed, group.tree, group.depth, group.first])
+        return Candidates(self.layout, self.layout.draw(len(group.nodes), self.max_features, random))
 
-        def candidates(tree: int) -> np.ndarray:
-            random = np.random.default_rng([self.seed, 1, nodes[tree][0]])
-            return self.layout.draw(len(nodes[tree]), self.max_features, random)
+    def _class_counts(self, tried: Candidates, places: np.ndarray, y: np.ndarray, times: np.ndarray) -> np.ndarray:
+        places += (y.astype(np.intp) * tried.n_places)[:, None]
+        amounts = times.astype(float).repeat(places.shape[1])
+        return np.bincount(places.ravel(), amounts, self.n_classes * tried.n_places).reshape(self.n_classes, -1)
 
+    def _split_groups(self, blocks: Blocks, trees: Trees, some: Sequence[NodeGroup], rules: Rules, small: bool) -> list:
         def partials(block: Block):
-            for tree, sample in zip(nodes, self.samples(block, nodes)):
-                reached = trees.leaves(tree, self.layout, sample.cells)
-                slots = np.searchsorted(nodes[tree], reached)
-                rows = np.flatnonzero(nodes[tree].take(slots, mode="clip") == reached)
-                left = self._left_sums(sample.take(rows), slots[rows], len(nodes[tree]))
-                yield tree, (left[:, candidates(tree)].astype(float), self.layout.totals(left).astype(float))
-
-        def choose(tree: int, sums: tuple) -> Splits:
-            left = np.zeros((self.n_classes + 1, len(nodes[tree]), self.layout.n_cells))
-            left[:, candidates(tree)], total = sums
-            return Splits.best(left, total, min_leaf)
-
-        if sum(map(len, nodes.values())) * self.layout.n_cells > CELLS_PER_PASS // 16:
-            return list(blocks.aggregate(partials, finish=choose).values())
-        return [choose(tree, sums) for tree, sums in blocks.aggregate(partials).items()]
+            cells, tree = self.layout.cells(block.x), None
+            for number, group in enumerate(some):
+                if group.tree != tree:
+                    tree = group.tree
+                    reached, times = trees.leaves(tree, self.layout, cells), self.times(block, tree)
+                tried, (rows, slots) = self._candidates(group), slots_of(reached, group.nodes)
+                yield number, self._class_counts(tried, tried.places(cells, rows, slots), block.y[rows], times[rows])
+
+        def choose(number: int, class_counts: np.ndarray) -> Splits:
+            return self._candidates(some[number]).best(class_counts, rules.min_leaf)
+
+        if small:
+            return [choose(*entry) for entry in blocks.aggregate(partials).items()]
+        return list(blocks.aggregate(partials, finish=choose).values())
 
     def grow_by_level(self, blocks: Blocks, n_trees: int, rules: Rules) -> tuple[Trees, np.ndarray]:
-        """Trees and their node sums from histograms over all rows."""
-        per_pass = max(CELLS_PER_PASS // self.layout.n_cells, 1)
+        """Trees and their node sums from histograms over all blocks."""
+        share_tried = min((self.max_features or np.inf) / self.layout.n_features, 1)
+        cells_per_node, depths = share_tried * (self.layout.n_cells + self.layout.unordered.sum()), count()
 
         def find_splits(trees: Trees, open_nodes: np.ndarray) -> Splits:
-            found, (tree_of, _) = [], trees.positions()
-            for nodes in np.split(open_nodes, range(per_pass, len(open_nodes), per_pass)):
-                by_tree = {tree: nodes[places] for tree, places in groups(tree_of[nodes])}
-                found += self._split_nodes(blocks, trees, by_tree, rules.min_leaf)
+            depth, by_tree, found = next(depths), groups(trees.positions()[0][open_nodes]), []
+            level = [group for tree, own in by_tree for group in NodeGroup.covering(tree, depth, open_nodes[own])]
+            ends = np.cumsum([len(group.nodes) * cells_per_node for group in level])
+            for _, numbers in groups(ends // CELLS_PER_PASS):
+                some = [level[number] for number in numbers]
+                found += self._split_groups(blocks, trees, some, rules, small=16 * ends[-1] <= CELLS_PER_PASS)
             return Splits.joined(found)
 
         return grow(n_trees, rules, find_splits)
 
-    def _subtrees(self, blocks: Blocks, tops: Trees, batch_of: np.ndarray, depth_left: np.ndarray) -> list[tuple]:
-        """Send each batch of leaves its rows, and grow them on; per batch, (leaves, subtrees, node sums)."""
-
-        def pieces(block: Block):
-            for tree, sample in enumerate(self.samples(block, range(len(tops.roots)))):
-                reached = tops.leaves(tree, self.layout, sample.cells).astype(np.int32)
-                for batch, rows in groups(batch_of[reached]):
-                    if batch >= 0:
-                        yield batch, (reached[rows], *sample.take(rows))
-
-        def grow_batch(batch: int, received: list[tuple]) -> tuple:
-            reached, *parts = map(np.concatenate, zip(*received))
-            sample, random = Sample(*parts), np.random.default_rng([self.seed, 2, batch])
-            leaves, subtree = np.unique(reached, return_inverse=True)
-            finder = RowsInTask(
-                self.layout,
-                sample.cells,
-                subtree,
-                lambda rows, slots, n_slots: self._left_sums(sample.take(rows), slots, n_slots),
-                lambda n_nodes: self.layout.draw(n_nodes, self.max_features, random),
-            )
-            return leaves, *finder.grow(len(leaves), Rules(depth_left[leaves]))
-
-        return list(blocks.regroup(pieces, grow_batch).values())
-
-    def grow_deep(self, blocks: Blocks, n_trees: int, max_depth: int, task_rows: int) -> tuple[Trees, np.ndarray]:
-        """Trees and their node sums: by level down to nodes of `task_rows` rows, and inside tasks from there."""
-        tops, sums = Trees.unsplit(n_trees), np.zeros((self.n_classes + 1, n_trees))
-        if blocks.n_rows > task_rows:
-            tops, sums = self.grow_by_level(blocks, n_trees, Rules(max_depth, min_split=task_rows + 1))
-        tree_of, depth = tops.positions()
-        unfinished = (tops.left == LEAF) & (depth < max_depth) & (sums[0] <= task_rows)
-        # Neighbouring leaves of one tree share a batch until it is full.
-        batch_of = np.where(unfinished, tree_of + np.cumsum(sums[0] * unfinished) // task_rows, -1).astype(int)
-        if not (grown := self._subtrees(blocks, tops, batch_of, max_depth - depth)):
-            return tops, sums
-
-        leaves, subtrees, subtree_sums = zip(*grown)
-        whole, sums = Trees.joined([tops, *subtrees]), np.hstack([sums, *subtree_sums], dtype=np.float32)
-        stumps, shoots = np.concatenate(leaves), whole.roots[n_trees:]
-        for nodes in (whole.cell, whole.left, sums.T):
-            nodes[stumps] = nodes[shoots]
-        trees, kept = replace(whole, roots=tops.roots).pruned()
-        return trees, sums.take(kept, axis=1)
+    def grow_in_task(self, block: Block, numbers: Iterable[int], rules: Rules) -> tuple[Trees, np.ndarray]:
+        """The trees with these numbers, just as `grow_by_level` would give them, from one block of all rows."""
+        cells = self.layout.cells(block.x)
+
+        def grow_one(tree: int) -> tuple[Trees, np.ndarray]:
+            drawn, depths = np.flatnonzero(times := self.times(block, tree)), count()
+            reached = np.zeros(len(drawn), np.intp)
+
+            def split_group(group: NodeGroup) -> Splits:
+                tried, (inside, slots) = self._candidates(group), slots_of(reached, group.nodes)
+                rows = drawn.take(inside)
+                counts = self._class_counts(tried, tried.places(cells, rows, slots), block.y[rows], times[rows])
+                return tried.best(counts, rules.min_leaf)
+
+            def find_splits(growing: Trees, open_nodes: np.ndarray) -> Splits:
+                growing.descend(reached, self.layout, cells, drawn)
+                return Splits.joined(map(split_group, NodeGroup.covering(tree, next(depths), open_nodes)))
+
+            return grow(1, rules, find_splits) if len(drawn) else (Trees.unsplit(1), np.zeros((self.n_classes + 1, 1)))
+
+        trees, sums = zip(*map(grow_one, numbers))
+        return Trees.joined(trees), np.hstack(sums, dtype=np.float32)
 
 
 @dataclass(frozen=True)
@@ -178,12 +192,7 @@ class DecisionTree(Learner):
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
         bins, blocks = bin_blocks(data.blocks, tasks[0].design, TREE_BINS)
         folds = list(dict.fromkeys(task.held_out for task in tasks))
-
-        def samples(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
-            whole = Sample(bins.layout.cells(block.x), block.y, np.ones(len(block.y)))
-            return (whole.take(block.rows(folds[number])) for number in numbers)
-
-        deepest = Rules(max(task.learner.max_depth for task in tasks))
-        trees, sums = Grower(bins.layout, data.roles.n_classes, samples).grow_by_level(blocks, len(folds), deepest)
+        grower = Grower(bins.layout, data.roles.n_classes, lambda block, tree: block.outside(folds[tree]))
+        trees, sums = grower.grow_by_level(blocks, len(folds), Rules(max(task.learner.max_depth for task in tasks)))
         tops = (trees.top_of(folds.index(task.held_out), task.learner.max_depth) for task in tasks)
         return [TreeEnsemble(bins, tree, sums[:, kept]) for tree, kept in tops]

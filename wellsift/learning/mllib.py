@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from pkgutil import resolve_name
@@ -12,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.parallel import for_each
+from wellsift.distributed.scratch import materialise
+from wellsift.functions.numbers import position_of_largest
 from wellsift.functions.sql import array, select
 from wellsift.learning.design import Design
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
 
 VECTOR = "_vector"
 
+# Boosting starts a job per tree level, so its tasks must be large enough to be worth starting.
+VALUES_PER_BOOSTING_TASK = 1_000_000
+
 
 def _from_mllib(name: str) -> Any:
     """MLlib is imported on use: every Python worker imports this module, and would spend a second on it."""
@@ -67,3 +73,48 @@ class Mllib(Learner):
         rows = _with_vectors(data.input_frame(task), self.convert).withColumn("label", place)
         estimator = _from_mllib(f"classification:{self.estimator}")(featuresCol=VECTOR, **dict(self.parameters))
         return MllibModel(estimator.fit(rows), classes, self.convert)
+
+
+@dataclass(frozen=True)
+class OneAgainstRest(Predictor):
+    """A binary model for each of the `classes`; the widest margin wins. PySpark's own version scores row by row."""
+
+    models: tuple
+    classes: tuple[int, ...]
+
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
+        rows, margins = _with_vectors(design.with_points(df), None), [f"_margin_{c}" for c in self.classes]
+        margin = _from_mllib("functions:vector_to_array")(F.col("rawPrediction"))[1]
+        for name, model in zip(margins, self.models):
+            rows = select(model.transform(rows).withColumn(name, margin), [*rows.columns, name], {})
+        predicted = f"{array(map(str, self.classes))}[{position_of_largest(margins)}]"
+        return select(rows, df.columns, {"predicted": predicted})
+
+    def importances(self) -> np.ndarray:
+        return sum(model.featureImportances.toArray() for model in self.models)
+
+
+@dataclass(frozen=True)
+class GradientBoosting(Learner):
+    """MLlib's gradient-boosted trees on all rows, for each class against the rest."""
+
+    n_estimators: int = 100
+    max_depth: int = 8
+    learning_rate: float = 0.2
+
+    @classmethod
+    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
+        return for_each(data.rows.sparkSession, lambda task: task.learner.fit(data, task), tasks)
+
+    def fit(self, data: TrainingSet, task: Task) -> OneAgainstRest:
+        sizes = data.class_sizes(task.held_out)
+        n_tasks = math.ceil(sizes.sum() * task.design.width / VALUES_PER_BOOSTING_TASK)
+        dealt = data.input_frame(task).repartition(n_tasks, "id").sortWithinPartitions("id")
+        rows, classes = materialise(_with_vectors(dealt, None)), tuple(np.flatnonzero(sizes).tolist())
+        limits = {"maxIter": self.n_estimators, "maxDepth": self.max_depth, "stepSize": self.learning_rate}
+
+        def against_rest(own: int) -> Any:
+            estimator = _from_mllib("classification:GBTClassifier")(featuresCol=VECTOR, seed=data.seed, **limits)
+            return estimator.fit(rows.withColumn("label", F.expr(f"double(label = {own})")))
+
+        return OneAgainstRest(tuple(for_each(rows.sparkSession, against_rest, classes)), classes)

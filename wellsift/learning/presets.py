@@ -10,7 +10,7 @@ from wellsift.learning.boosting import Boosting
 from wellsift.learning.extra_trees import ExtraTrees
 from wellsift.learning.gini_trees import DecisionTree
 from wellsift.learning.linear import KernelSvm, LinearSvc, Logistic
-from wellsift.learning.mllib import Mllib
+from wellsift.learning.mllib import GradientBoosting, Mllib
 from wellsift.learning.perceptron import Perceptron
 from wellsift.learning.random_forest import RandomForest
 from wellsift.learning.training import Setting
@@ -36,7 +36,7 @@ DEFAULT_PRESET = "dropout_boosting"
 # Model parameters and sweep grids for the water point problem.
 PRESETS = {
     "gradient_boosting": Preset(
-        Setting(Boosting(n_estimators=100, max_depth=8, learning_rate=0.2)),
+        Setting(GradientBoosting(n_estimators=100, max_depth=8, learning_rate=0.2)),
         {
             "n_estimators": (25, 35, 50, 65, 80, 100),
             "max_depth": (3, 4, 5, 6),

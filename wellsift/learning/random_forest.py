@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import ClassVar
 
 import numpy as np
 
 from wellsift.distributed.blocks import Block
-from wellsift.distributed.sizes import group_rows
 from wellsift.learning.bins import bin_blocks
-from wellsift.learning.gini_trees import Grower, Sample, TreeEnsemble
-from wellsift.learning.mllib import Mllib
+from wellsift.learning.gini_trees import Grower, TreeEnsemble
 from wellsift.learning.training import Learner, Predictor, Task, TrainingSet
+from wellsift.learning.trees import Rules, Trees
 
 BINS = 32
+TREES_PER_TASK = 10
 
-# The limit on the rows of a task's subtrees is meant for this many inputs, and lowered for more.
-USUAL_WIDTH = 20
+# The chance that a bootstrap sample holds a given row at most 0, 1, 2, ... times.
+AT_MOST = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(16)])
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Gini trees on bootstrap samples, trying `max_features` features per split (all if there are fewer).
 
+    A sample is a weight that each row works out from its key, so no row is copied or moved for a tree.
+
     With `category_sizes`, the last inputs are category numbers from 0, for none, to these sizes. Every number
     from 1 then acts as an indicator feature of its own, without the indicators ever being made.
     """
@@ -39,34 +43,19 @@ class RandomForest(Learner):
 
     @classmethod
     def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        return [task.learner._fit(data, task) for task in tasks]
-
-    def _fit(self, data: TrainingSet, task: Task) -> Predictor:
-        """Where a split tries few of many inputs, MLlib does less work: it sums only those, and moves no rows."""
-        wide = task.design.width > 2 * self.max_features and not self.category_sizes
-        return self._fit_mllib(data, task) if wide else self._grow(data, task)
-
-    def _fit_mllib(self, data: TrainingSet, task: Task) -> Predictor:
-        parameters = {
-            "numTrees": self.n_trees,
-            "maxDepth": self.max_depth,
-            "featureSubsetStrategy": str(self.max_features),
-            "seed": data.seed,
-        }
-        learner = Mllib("RandomForestClassifier", tuple(parameters.items()))
-        return learner.fit(data, task)
+        return [task.learner._grow(data, task) for task in tasks]
 
     def _grow(self, data: TrainingSet, task: Task) -> TreeEnsemble:
-        bins, blocks = bin_blocks(data.blocks, task.design, BINS, self.category_sizes)
-        seed, held_out = data.seed, task.held_out
-
-        def bootstraps(block: Block, numbers: Iterable[int]) -> Iterator[Sample]:
-            rows = block.rows(held_out)
-            cells, y = bins.layout.cells(block.x.take(rows, axis=1)), block.y[rows]
-            for tree in numbers:
-                times = np.random.default_rng([seed, 0, tree, block.shard, block.part]).poisson(size=len(y))
-                yield Sample(cells, y, times.astype(np.uint8)).take(np.flatnonzero(times))
-
-        grower = Grower(bins.layout, data.roles.n_classes, bootstraps, self.max_features, seed)
-        task_rows = max(group_rows(data.rows.sparkSession) * USUAL_WIDTH // max(task.design.width, USUAL_WIDTH), 1)
-        return TreeEnsemble(bins, *grower.grow_deep(blocks, self.n_trees, self.max_depth, task_rows))
+        """Rows that one task can hold are shared, and the trees dealt out; otherwise the rows stay dealt out."""
+        bins, blocks = bin_blocks(data.fitting_blocks, task.design, BINS, self.category_sizes)
+        seed, held_out, rules = data.seed, task.held_out, Rules(self.max_depth)
+
+        def bootstrap(block: Block, tree: int) -> np.ndarray:
+            return AT_MOST.searchsorted(block.draws(seed, tree)) * block.outside(held_out)
+
+        grower = Grower(bins.layout, data.roles.n_classes, bootstrap, self.max_features, seed)
+        if not blocks.fit_one_task:
+            return TreeEnsemble(bins, *grower.grow_by_level(blocks, self.n_trees, rules))
+        jobs = list(batched(range(self.n_trees), TREES_PER_TASK))
+        trees, sums = zip(*blocks.side_by_side(jobs, lambda rows, numbers: grower.grow_in_task(rows, numbers, rules)))
+        return TreeEnsemble(bins, Trees.joined(trees), np.hstack(sums))

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import chain, combinations
 from typing import ClassVar, NamedTuple
 
@@ -18,9 +18,11 @@ from wellsift.distributed.blocks import Block, Blocks
 from wellsift.distributed.parallel import for_each, together
 from wellsift.functions.sql import quote, select
 from wellsift.learning.design import PREPROCESSING, Design, Moments
-from wellsift.operators.sampling import FOLDS, fit_folds
+from wellsift.operators.sampling import FOLDS, fit_folds, stratified_sample
 from wellsift.roles import Roles
 
+MAX_FIT_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -59,11 +61,15 @@ def shared_inputs(block: Block, tasks: Mapping[int, Task], held_out: bool = Fals
 
 @dataclass(frozen=True)
 class Setting:
-    """A learner behind a preprocessing step, on all features or on the named ones."""
+    """A learner behind a preprocessing step, on all features or on the named ones.
+
+    If `scaled` is given, only those features are standardised or normalised, and the others pass through.
+    """
 
     learner: Learner
     preprocess: str = "none"
     features: tuple[str, ...] | None = None
+    scaled: tuple[str, ...] | None = None
 
     def __post_init__(self):
         if self.preprocess not in PREPROCESSING:
@@ -166,15 +172,30 @@ class TrainingSet:
     fold_expressions: tuple[str, ...]
     blocks: Blocks
     census: dict[int | None, Census]
+    max_fit_rows: int | None
 
     @classmethod
-    def pack(cls, rows: DataFrame, roles: Roles, seed: int, repeats: int = 0) -> TrainingSet:
-        """`repeats` is the number of independent five-fold divisions. `rows` is read several times."""
+    def pack(
+        cls, rows: DataFrame, roles: Roles, seed: int, repeats: int = 0, max_fit_rows: int | None = MAX_FIT_ROWS
+    ) -> TrainingSet:
+        """`repeats` is the number of independent five-fold divisions. `rows` is read several times.
+
+        Boosted trees and random forests, which take thousands of passes, are fitted on a seeded, stratified sample of
+        `max_fit_rows` rows; None or 0 fits them on all. Other models use all rows, and every row is always scored.
+        """
         dividing = (partial(fit_folds, rows, roles, seed, repeat) for repeat in range(repeats))
         n_rows, *divisions = together(rows.sparkSession, rows.count, *dividing)
         folds = tuple(f"{division.expression} + {repeat * FOLDS}" for repeat, division in enumerate(divisions))
         blocks = Blocks.pack(rows, roles, n_rows, folds)
-        return cls(rows, roles, seed, folds, blocks, _take_census(blocks, roles, repeats))
+        return cls(rows, roles, seed, folds, blocks, _take_census(blocks, roles, repeats), max_fit_rows)
+
+    @cached_property
+    def fitting_blocks(self) -> Blocks:
+        """The blocks of at most `max_fit_rows` rows."""
+        if not self.max_fit_rows or self.blocks.n_rows <= self.max_fit_rows:
+            return self.blocks
+        sample = stratified_sample(self.rows, self.roles, self.seed, self.max_fit_rows)
+        return Blocks.pack(sample, self.roles, self.max_fit_rows, self.fold_expressions)
 
     @property
     def folds(self) -> range:
@@ -193,10 +214,10 @@ class TrainingSet:
         points = task.design.with_points(self.frame(task.held_out))
         return select(points, [], {"id": quote(self.roles.key), "label": quote(self.roles.label), "point": "point"})
 
-    def _designs(self, keys: Sequence[tuple[int | None, str, tuple[str, ...]]]) -> dict[tuple, Design]:
-        """A design per (fold left out, preprocessing, features). Only pair products need another pass."""
+    def _designs(self, keys: Sequence[tuple]) -> dict[tuple, Design]:
+        """A design per (fold left out, preprocessing, features, scaled ones). Only pair products need another pass."""
         plain, moments, place_of = [], {}, {name: place for place, name in enumerate(self.roles.numeric)}
-        for number, (fold, preprocess, features) in enumerate(keys):
+        for number, (fold, preprocess, features, _) in enumerate(keys):
             columns = np.array([place_of[name] for name in features], dtype=np.intp)
             moments[number] = Moments(*(part[columns] for part in self.census[fold].moments))
             plain.append(Design(feature_vector(self.roles), columns, moments[number].mean, preprocess == "poly"))
@@ -208,17 +229,18 @@ class TrainingSet:
 
         if any(design.products for design in plain):
             moments |= self.blocks.aggregate(of_products, Moments.merged)
-        return {
-            key: design.scaled(key[1], moments[number], self.class_sizes(key[0]).sum())
-            for number, (key, design) in enumerate(zip(keys, plain))
-        }
+        designs = {}
+        for number, (fold, preprocess, features, scaled) in enumerate(keys):
+            chosen, n_rows = [scaled is None or name in scaled for name in features], self.class_sizes(fold).sum()
+            designs[keys[number]] = plain[number].scaled(preprocess, moments[number], n_rows, chosen)
+        return designs
 
     def fit_many(self, requests: Sequence[tuple[Setting, int | None]]) -> list[Classifier]:
         """Train a classifier for every (setting, held-out fold), those of one kind in the same passes."""
         keys = []
         for setting, fold in requests:
             features = self.roles.numeric if setting.features is None else setting.features
-            keys.append((None if setting.learner.works_on_bins else fold, setting.preprocess, features))
+            keys.append((None if setting.learner.works_on_bins else fold, setting.preprocess, features, setting.scaled))
         designs = self._designs(list(dict.fromkeys(keys)))
         tasks = [Task(setting.learner, designs[key], fold) for (setting, fold), key in zip(requests, keys)]
 
@@ -230,7 +252,7 @@ class TrainingSet:
         predictors.update(zip(chain(*alike.values()), chain(*trained), strict=True))
         return [
             Classifier(setting, features, task.design, predictors[task])
-            for (setting, _), (*_, features), task in zip(requests, keys, tasks)
+            for (setting, _), (_, _, features, _), task in zip(requests, keys, tasks)
         ]
 
     def fit(self, setting: Setting) -> Classifier:

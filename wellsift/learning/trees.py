@@ -133,13 +133,9 @@ class Splits(NamedTuple):
     total: np.ndarray
 
     @classmethod
-    def best(cls, left: np.ndarray, total: np.ndarray, min_leaf: int, allowed: np.ndarray | None = None) -> Splits:
+    def best(cls, left: np.ndarray, total: np.ndarray, min_leaf: int) -> Splits:
         """Choose among each node's candidates, which lie on the last axis of `left`; the first wins on ties."""
-        if allowed is None or allowed.all():
-            worth = gains(left, total[:, :, None], min_leaf)
-        else:
-            worth, (node, cell) = np.zeros(allowed.shape, left.dtype), allowed.nonzero()
-            worth[node, cell] = gains(left[:, node, cell], total[:, node], min_leaf)
+        worth = gains(left, total[:, :, None], min_leaf)
         nodes, best = np.arange(len(worth)), worth.argmax(axis=1)
         return cls(worth[nodes, best], best, left[:, nodes, best], total)
 
@@ -198,17 +194,24 @@ def grow(n_trees: int, rules: Rules, find_splits: Callable[[Trees, np.ndarray],
     return trees, np.hstack(sums)[:, kept]
 
 
+def slots_of(reached: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that have `reached` one of the ascending `nodes`, and the place of each one's node among these."""
+    slot_of = np.full(nodes[-1] - nodes[0] + 3, -1)
+    slot_of[nodes - nodes[0] + 1] = np.arange(len(nodes))
+    slots = slot_of.take(reached - nodes[0] + 1, mode="clip")
+    rows = np.flatnonzero(slots >= 0)
+    return rows, slots.take(rows)
+
+
 class RowsInTask:
     """Finds splits for `grow` among the bounded number of rows that one task holds, each in one tree.
 
     `sum_rows(rows, slots, n_slots)` gives their left sums. Of two siblings only the smaller is summed; the
-    other's sums are what remains of the parent's. `draw(n_nodes)` may limit the cells that nodes split at.
+    other's sums are what remains of the parent's.
     """
 
-    def __init__(
-        self, layout: Layout, cells: np.ndarray, tree: np.ndarray, sum_rows: Callable, draw: Callable | None = None
-    ):
-        self.layout, self.cells, self.sum_rows, self.draw = layout, cells, sum_rows, draw
+    def __init__(self, layout: Layout, cells: np.ndarray, tree: np.ndarray, sum_rows: Callable):
+        self.layout, self.cells, self.sum_rows = layout, cells, sum_rows
         self.rows, self.slots = np.arange(len(cells)), tree
         self.nodes = self.sums = None
 
@@ -216,8 +219,8 @@ class RowsInTask:
         def find_splits(trees: Trees, nodes: np.ndarray) -> Splits:
             at_roots = self.nodes is None
             self.sums = self.sum_rows(self.rows, self.slots, n_trees) if at_roots else self._descend(trees, nodes)
-            self.nodes, allowed = nodes, self.draw(len(nodes)) if self.draw else None
-            return Splits.best(self.sums, self.layout.totals(self.sums), rules.min_leaf, allowed)
+            self.nodes = nodes
+            return Splits.best(self.sums, self.layout.totals(self.sums), rules.min_leaf)
 
         return grow(n_trees, rules, find_splits)
 
@@ -276,27 +279,27 @@ def tune_on_counts(
     counts: np.ndarray,
     depths: Sequence[int],
     min_leaves: Sequence[int],
-    losses: np.ndarray,
+    score: Callable[[np.ndarray], float],
 ) -> TunedTree:
     """The Gini tree whose limits cross-validate best, the smallest limits on ties.
 
-    `counts` is shaped (classes, folds, rows of `cells`), and losses[actual, predicted] is the cost of a row.
+    `counts` is shaped (classes, folds, rows of `cells`), and `score` judges the confusion matrix of a fold.
     A shallow tree is the top of a deep one, so one tree per fold serves all depths.
     """
     n_classes, n_folds, n = counts.shape
     everything = counts.sum(axis=1, keepdims=True)
     amounts = with_row_total(np.hstack([everything - counts, everything])).reshape(n_classes + 1, -1)
     tree, rows = np.divmod(np.arange((n_folds + 1) * n), n)
-    fold_shares = (counts / np.maximum(counts.sum(axis=(0, 2), keepdims=True), 1)).reshape(n_classes, -1)
     grown, scored = {}, []
     for min_leaf in min_leaves:
         rules = Rules(max(depths), min_leaf=min_leaf)
         trees, sums = grown[min_leaf] = grow_on_table(layout, cells[rows], amounts, tree, n_folds + 1, rules)
-        nodes, node_losses = trees.roots[tree[:-n]], losses[:, sums[1:].argmax(axis=0)]
+        nodes, votes = trees.roots[tree[:-n]], np.eye(n_classes)[sums[1:].argmax(axis=0)]
         for depth in range(1, max(depths) + 1):
             trees.descend(nodes, layout, cells, rows[:-n])
             if depth in depths:
-                scored.append((np.vdot(node_losses.take(nodes, axis=1), fold_shares).round(12), depth, min_leaf))
+                confusions = counts.swapaxes(0, 1) @ votes[nodes.reshape(n_folds, n)]
+                scored.append((-round(sum(map(score, confusions)), 12), depth, min_leaf))
     _, depth, min_leaf = min(scored)
     trees, sums = grown[min_leaf]
     top, kept = trees.top_of(n_folds, depth)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import astuple, dataclass
-from functools import reduce
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.lookups import ValueTable
-from wellsift.functions.numbers import edges_passed, inner_edges
+from wellsift.functions.numbers import inner_edges, stepped
 from wellsift.functions.sql import (
     aggregate_by_feature,
     aggregate_values,
     array,
-    per_column,
     quote,
     select,
     small_frame,
@@ -42,16 +41,13 @@ def class_counts(df: DataFrame, roles: Roles, extents: Mapping[str, Summary] | N
 
     Known `extents` of the numeric features save the pass that finds them.
     """
-    counts, using, parts = per_class_counts(roles), [roles.label], []
-    if roles.numeric:
-        extents = extents or ranges(df, roles.numeric)
-        edges = (inner_edges(extents[name].low, extents[name].high, ASSOCIATION_BINS) for name in roles.numeric)
-        bin_number = edges_passed("value", map(per_column, zip(*edges)))
-        parts.append(aggregate_values(df, as_doubles(roles.numeric), {"_key": bin_number}, counts, using))
-    if roles.categorical or not parts:
-        texts = {name: f"string({quote(name)})" for name in roles.categorical}
-        parts.append(aggregate_values(df, texts, {"_key": "value"}, counts, using))
-    return reduce(DataFrame.union, (part.selectExpr("feature", "string(_key) AS value", *counts) for part in parts))
+    extents, values = extents or (ranges(df, roles.numeric) if roles.numeric else {}), {}
+    for name, number in as_doubles(roles.numeric).items():
+        edges = inner_edges(extents[name].low, extents[name].high, ASSOCIATION_BINS)
+        values[name] = stepped(number, edges, [str(place) for place in range(ASSOCIATION_BINS)])
+    values |= {name: f"string({quote(name)})" for name in roles.categorical}
+    counted = aggregate_values(df, values, {"_key": "string(value)"}, per_class_counts(roles), [roles.label])
+    return counted.withColumnRenamed("_key", "value")
 
 
 def contingency(df: DataFrame, roles: Roles) -> DataFrame:
@@ -140,19 +136,35 @@ def _kendall(df: DataFrame, roles: Roles) -> DataFrame:
 CORRELATIONS = {"pearson": _pearson, "spearman": _spearman, "kendall": _kendall}
 
 
-def correlation(df: DataFrame, roles: Roles, method: str = "pearson") -> DataFrame:
-    """(feature, n, <method>) for every numeric feature against the class; null if either is constant."""
+def check_correlation(method: str) -> None:
     if method not in CORRELATIONS:
         raise ValueError(f"unknown correlation {method!r}; choose from {', '.join(CORRELATIONS)}")
+
+
+def correlation(df: DataFrame, roles: Roles, method: str = "pearson") -> DataFrame:
+    """(feature, n, <method>) for every numeric feature against the class; null if either is constant."""
+    check_correlation(method)
     return select(CORRELATIONS[method](df, roles), ["feature", "n"], {method: "correlation"})
 
 
+def table_correlation(counts: np.ndarray, values: np.ndarray, method: str) -> float:
+    """The same from a small table of row counts by class and by ascending value, in which both vary."""
+    totals = (counts.sum(axis=1), counts.sum(axis=0))
+    if method == "kendall":
+        by_class, by_value = (np.sign(np.subtract.outer(*[np.arange(size)] * 2)) for size in counts.shape)
+        untied = [own.sum() ** 2 - np.square(own).sum() for own in totals]
+        return float(np.vdot(counts, by_class @ counts @ by_value.T) / np.sqrt(np.prod(untied)))
+    scales = [own.cumsum() - own / 2 for own in totals] if method == "spearman" else (range(len(counts)), values)
+    covariance = np.cov(np.reshape(np.meshgrid(*scales, indexing="ij"), (2, -1)), aweights=counts.ravel(), ddof=0)
+    return float(covariance[0, 1] / np.sqrt(covariance.diagonal().prod()))
+
+
 @dataclass(frozen=True)
 class Significance:
     """A feature's statistics against the class, None where undefined, and what the screen decided."""
 
     cramers_v: float | None
-    pearson: float | None
+    correlation: float | None
     keep: bool
 
 
@@ -161,6 +173,7 @@ class Screen:
     """Drops features whose Cramer's V or absolute correlation is too low. An undefined statistic never drops one."""
 
     features: dict[str, Significance]
+    method: str
 
     @classmethod
     def fit(
@@ -168,19 +181,24 @@ class Screen:
         df: DataFrame,
         roles: Roles,
         threshold: float = MIN_SIGNIFICANCE,
+        method: str = "pearson",
         by_cramers_v: bool = True,
-        by_pearson: bool = True,
+        by_correlation: bool = True,
     ) -> Screen:
+        """`method` is the correlation: 'pearson', 'spearman' or 'kendall'."""
         linear = _linear_statistics(df, roles).collect()
         extents = dict.fromkeys(roles.numeric, Summary()) | {row.feature: Summary.from_row(row) for row in linear}
-        pearson = {row.feature: row.correlation for row in linear}
         strength = {row.feature: row.cramers_v for row in cramers_v(df, roles, extents).collect()}
+        if method == "pearson":
+            related = {row.feature: row.correlation for row in linear}
+        else:
+            related = {row.feature: row[method] for row in correlation(df, roles, method).collect()}
 
         def judge(v: float | None, r: float | None) -> Significance:
-            applied = [value for value, used in ((v, by_cramers_v), (r, by_pearson)) if used and value is not None]
+            applied = [value for value, used in ((v, by_cramers_v), (r, by_correlation)) if used and value is not None]
             return Significance(v, r, all(abs(value) >= threshold for value in applied))
 
-        return cls({name: judge(strength[name], pearson.get(name)) for name in roles.features})
+        return cls({name: judge(strength[name], related.get(name)) for name in roles.features}, method)
 
     @property
     def kept(self) -> tuple[str, ...]:
@@ -191,4 +209,4 @@ class Screen:
 
     def report(self, spark: SparkSession) -> DataFrame:
         rows = [(name, *astuple(significance)) for name, significance in self.features.items()]
-        return small_frame(spark, rows, "feature string, cramers_v double, pearson double, keep boolean")
+        return small_frame(spark, rows, f"feature string, cramers_v double, {self.method} double, keep boolean")

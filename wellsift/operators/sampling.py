@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 
@@ -78,6 +78,18 @@ def with_split(df: DataFrame, roles: Roles, seed: int, test_share: float = TEST_
     return Partition.fit(df, draw, _class_strata(roles), ("test", "train"), part_sizes).apply(df, "split")
 
 
+def stratified_sample(df: DataFrame, roles: Roles, seed: int, n_rows: int) -> DataFrame:
+    """`n_rows` of the rows, or all if there are fewer, with every class in its proportion to within one row."""
+
+    def part_sizes(sizes: list[int]) -> list[list[int]]:
+        total = max(sum(sizes), n_rows)
+        taken = (end * n_rows // total - start * n_rows // total for start, end in pairwise([0, *accumulate(sizes)]))
+        return [[own, n - own] for n, own in zip(sizes, taken)]
+
+    draw = uniform_draw([quote(roles.key)], seed, "sample")
+    return df.where(Partition.fit(df, draw, _class_strata(roles), (True, False), part_sizes).expression)
+
+
 def fit_folds(
     df: DataFrame, roles: Roles, seed: int, repeat: int = 0, stratified: bool = False, folds: int = FOLDS
 ) -> Partition:

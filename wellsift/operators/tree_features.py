@@ -7,8 +7,9 @@ of scans does not grow with the number of combinations.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.arrays import vector, with_computed
 from wellsift.distributed.blocks import Block, Blocks
-from wellsift.distributed.parallel import together
+from wellsift.distributed.parallel import for_each, together
 from wellsift.functions.numbers import inner_edges
 from wellsift.functions.sql import select, small_frame
 from wellsift.learning.bins import Bins, Layout, fit_bins
 from wellsift.learning.design import Design
+from wellsift.learning.evaluation import metric
 from wellsift.learning.trees import LEAF, tune_on_counts
-from wellsift.operators.association import ASSOCIATION_BINS, cramers_v
+from wellsift.operators.association import ASSOCIATION_BINS, cramers_v, table_correlation
 from wellsift.operators.impute import fill_with_means
 from wellsift.operators.sampling import FOLDS, quick_fold
 from wellsift.operators.summary import summarise
@@ -31,7 +33,7 @@ from wellsift.roles import Roles
 DEPTHS = (3, 4, 5, 6, 7)
 MIN_INCREASE = 0.05
 
-# Bins per feature, by the largest combination: a count table has at most 4,096 or 32,768 cells per class and fold.
+# Bins per feature in a pair and in a triple: a count table has at most 4,096 or 32,768 cells per class and fold.
 BINS = {2: 64, 3: 32}
 
 
@@ -60,13 +62,19 @@ def _add_counts(first: tuple, second: tuple) -> tuple:
     return places[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def _grid_places(codes: np.ndarray, sizes: np.ndarray, inputs: Sequence[int]) -> np.ndarray:
-    """Each row's place in the grid that the bins of some inputs span."""
-    places = codes[inputs[0]].astype(np.intp)
-    for following in inputs[1:]:
-        places *= sizes[following]
-        places += codes[following]
-    return places
+def _grid_sizes(bins: Sequence[Bins], inputs: tuple[int, ...]) -> np.ndarray:
+    return bins[len(inputs) - 2].layout.sizes[list(inputs)]
+
+
+def _grid_places(bins: Sequence[Bins], x: np.ndarray, groups: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """For each combination of inputs, every row's place in the grid that their bins span."""
+    codes = [own.codes(x) for own in bins]
+    for inputs in groups:
+        places = np.zeros(x.shape[1], np.intp)
+        for number, size in zip(inputs, _grid_sizes(bins, inputs)):
+            places *= size
+            places += codes[len(inputs) - 2][number]
+        yield places
 
 
 @dataclass(frozen=True)
@@ -99,33 +107,32 @@ class CombinationTree:
             if v is not None and v > self.baseline + self.min_increase
         }
 
-    def pearson(self, output: int) -> float:
+    def correlation(self, output: int, method: str = "pearson") -> float:
         """The correlation of a kept output with the class over the training rows."""
-        values, classes = np.broadcast_arrays(_leaf_outputs(self.counts)[output], np.arange(len(self.counts))[:, None])
-        covariance = np.cov(values.ravel(), classes.ravel(), aweights=self.counts.ravel(), ddof=0)
-        return float(covariance[0, 1] / np.sqrt(covariance.diagonal().prod()))
+        values, position = np.unique(_leaf_outputs(self.counts)[output], return_inverse=True)
+        return table_correlation(self.counts @ np.eye(len(values))[position], values, method)
 
 
 def _fit_trees(
-    blocks: Blocks, design: Design, bins: Bins, inputs: Sequence[tuple[int, ...]], n_classes: int, depths: Sequence[int]
+    blocks: Blocks, design: Design, bins: Sequence[Bins], inputs: Sequence[tuple], n_classes: int, tune: Callable
 ) -> dict[int, tuple]:
     """Per combination: its tree's leaves, their class counts, its depth, and the V of each output."""
-    sizes, slots = bins.layout.sizes, n_classes * FOLDS
+    slots = n_classes * FOLDS
 
     def count_tables(block: Block):
-        codes, slot = bins.codes(design.inputs(block.x)), block.y * FOLDS + block.folds[0]
-        for number, combination in enumerate(inputs):
-            counts = np.bincount(_grid_places(codes, sizes, combination) * slots + slot)
+        slot = block.y * FOLDS + block.folds[0]
+        for number, in_grid in enumerate(_grid_places(bins, design.inputs(block.x), inputs)):
+            counts = np.bincount(in_grid * slots + slot)
             places = np.flatnonzero(counts > 0)
             yield number, (places.astype(np.int32), counts[places].astype(np.int32))
 
     def fit_tree(number: int, table: tuple) -> tuple:
-        (places, amounts), layout = table, Layout(sizes[list(inputs[number])])
+        (places, amounts), layout = table, Layout(_grid_sizes(bins, inputs[number]))
         grid = layout.cells(np.indices(layout.sizes).reshape(len(layout.sizes), -1))
         occupied, place_of = np.unique(places // slots, return_inverse=True)
         counts = np.zeros((n_classes, FOLDS, len(occupied)))
         counts.reshape(slots, -1)[places % slots, place_of] = amounts
-        tuned = tune_on_counts(layout, grid[occupied], counts, depths, [1], 1 - np.eye(n_classes))
+        tuned = tune(layout, grid[occupied], counts)
         leaves = np.flatnonzero(tuned.tree.left == LEAF)
         leaf_at = leaves.searchsorted(tuned.tree.leaves(0, layout, grid)).astype(np.min_scalar_type(len(leaves)))
         in_leaves = tuned.counts[:, leaves]
@@ -141,11 +148,12 @@ class TreeFeatures:
 
     Combinations are numbered in the order of the features, pairs before triples. An output is kept if its
     Cramer's V exceeds that of each input, and for a triple that of its pairs' predictions, by `min_increase`.
+    `bins` are those of pairs and then those of triples, so a pair's tree is the same with and without triples.
     """
 
     features: tuple[str, ...]
     design: Design
-    bins: Bins
+    bins: tuple[Bins, ...]
     trees: tuple[CombinationTree, ...]
 
     @classmethod
@@ -158,10 +166,11 @@ class TreeFeatures:
         depths: Sequence[int] = DEPTHS,
         min_increase: float = MIN_INCREASE,
         input_v: Mapping[str, float | None] | None = None,
+        score: str = "accuracy",
     ) -> TreeFeatures:
-        """Nulls take the mean. `input_v` saves measuring the features again if their V is known."""
-        spark, features, largest = df.sparkSession, roles.numeric, 3 if triples else 2
-        inputs = [group for size in range(2, largest + 1) for group in combinations(range(len(features)), size)]
+        """Nulls take the mean, and the metric `score` chooses depths. `input_v` saves measuring the features again."""
+        spark, features, sizes = df.sparkSession, roles.numeric, (2, 3) if triples else (2,)
+        inputs = [group for size in sizes for group in combinations(range(len(features)), size)]
         summaries, blocks = together(
             spark,
             lambda: summarise(df, features),
@@ -170,17 +179,18 @@ class TreeFeatures:
         means = np.array([s.mean or 0.0 for s in summaries.values()])
         design = Design(vector(features), np.arange(len(features)), means)
         if not inputs or not blocks.n_rows:
-            return cls(features, design, Bins(()), ())
+            return cls(features, design, (), ())
 
         def measure_inputs() -> Mapping[str, float | None]:
             scored = cramers_v(fill_with_means(df, summaries), roles.keeping(features), summaries)
             return {row.feature: row.cramers_v for row in scored.collect()}
 
-        bins = fit_bins(blocks, design, BINS[largest])
+        bins = tuple(for_each(spark, lambda size: fit_bins(blocks, design, BINS[size]), sizes))
+        tune = partial(tune_on_counts, depths=depths, min_leaves=[1], score=metric(score))
         strengths, fitted = together(
             spark,
             lambda: input_v or measure_inputs(),
-            lambda: _fit_trees(blocks, design, bins, inputs, roles.n_classes, depths),
+            lambda: _fit_trees(blocks, design, bins, inputs, roles.n_classes, tune),
         )
         trees: dict[tuple[int, ...], CombinationTree] = {}
         for number, group in enumerate(inputs):
@@ -203,10 +213,9 @@ class TreeFeatures:
         return tuple(name for tree in self.trees for name in tree.kept.values())
 
     def _outputs(self, x: np.ndarray) -> np.ndarray:
-        codes, made = self.bins.codes(self.design.inputs(x)), []
-        for tree in self.trees:
-            leaves = tree.leaf_at.take(_grid_places(codes, self.bins.layout.sizes, tree.inputs))
-            made.append(_leaf_outputs(tree.counts)[list(tree.kept)].take(leaves, axis=1))
+        in_grids, made = _grid_places(self.bins, self.design.inputs(x), (tree.inputs for tree in self.trees)), []
+        for tree, places in zip(self.trees, in_grids):
+            made.append(_leaf_outputs(tree.counts)[list(tree.kept)].take(tree.leaf_at.take(places), axis=1))
         return np.vstack(made)
 
     def apply_as_array(self, df: DataFrame, name: str) -> DataFrame:
