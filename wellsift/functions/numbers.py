@@ -56,6 +56,12 @@ def uniform_draw(keys: Sequence[str], seed: int, purpose: str) -> str:
     return f"(shiftrightunsigned({hashed}, 11) / {number(2**53)})"
 
 
+def total(terms: Sequence[str]) -> str:
+    """The sum of one or more terms, nested by halves so that a long one does not exhaust the optimiser's stack."""
+    half = len(terms) // 2
+    return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+
+
 def position_of_largest(scores: Sequence[str]) -> str:
     """The zero-based place of the largest non-null score, the first on ties."""
     return f"int(array_position({array(scores)}, array_max({array(scores)})) - 1)"

@@ -6,6 +6,7 @@ single clustering would.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
@@ -93,6 +94,8 @@ def _converge(blocks: Blocks, starts: Sequence[np.ndarray]) -> list[Clustering]:
             break
         for place, moved in zip(moving, _measure(blocks, [clusterings[place].means for place in moving])):
             clusterings[place] = moved
+    else:
+        warnings.warn(f"{len(moving)} clusterings did not converge in {MAX_PASSES} passes", RuntimeWarning, 2)
     return clusterings
 
 

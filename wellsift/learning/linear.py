@@ -6,6 +6,7 @@ A grid of a hundred fits thus reads the rows five times, where one MLlib fit aft
 
 from __future__ import annotations
 
+import warnings
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,10 +14,12 @@ from itertools import batched, combinations
 from typing import ClassVar
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from wellsift.distributed.blocks import Block
+from wellsift.functions.numbers import position_of_largest, total
+from wellsift.functions.sql import number, select, with_columns
 from wellsift.learning.design import Design
-from wellsift.learning.mllib import Mllib
 from wellsift.learning.training import Learner, MatrixPredictor, Predictor, Task, TrainingSet, shared_inputs
 
 MAX_PASSES = 50
@@ -41,9 +44,6 @@ WAVES = 192
 # Models share a pass while their Hessians hold no more numbers than this together.
 MAX_HESSIAN_CELLS = 8_000_000
 
-# On more inputs than this, MLlib's many cheap passes beat a few that sum Hessians.
-MLLIB_ABOVE_INPUTS = 300
-
 # Beyond this many inputs a single Hessian is too large to collect and solve.
 MAX_INPUTS = 4000
 
@@ -82,6 +82,23 @@ class LinearModel(MatrixPredictor):
     def scores(self, x: np.ndarray) -> np.ndarray:
         return self.weights @ self.basis.terms(x)
 
+    def label(self, df: DataFrame, design: Design) -> DataFrame:
+        """A model that is linear in the features themselves is a plain expression over those with a weight."""
+        if design.products or self.basis.frequencies is not None:
+            return super().label(df, design)
+        slopes = self.weights[:, :-1] / np.ravel(self.basis.spread * design.divisor)
+        centres = np.ravel(design.offset + self.basis.centre * design.divisor)
+        centred = [
+            f"(coalesce(nanvl(_features[{column}], NULL), {number(fill)}) - {number(centre)})"
+            for column, fill, centre in zip(design.columns, design.fills, centres)
+        ]
+        scores = [
+            total([number(constant), *(f"{number(slope)} * {x}" for slope, x in zip(own, centred) if slope)])
+            for constant, own in zip(self.weights[:, -1], slopes)
+        ]
+        rows = with_columns(df, {"_features": design.source})
+        return select(rows, df.columns, {"predicted": position_of_largest(scores)})
+
 
 @dataclass(frozen=True)
 class _LinearLearner(Learner):
@@ -119,31 +136,15 @@ class _LinearLearner(Learner):
 class Logistic(_LinearLearner):
     """Multinomial logistic regression."""
 
-    @classmethod
-    def train(cls, data: TrainingSet, tasks: Sequence[Task]) -> list[Predictor]:
-        if tasks[0].design.width <= MLLIB_ABOVE_INPUTS:
-            return super().train(data, tasks)
-        as_mllib = (task.learner._as_mllib(int(data.class_sizes(task.held_out).sum())) for task in tasks)
-        return Mllib.train(data, [task._replace(learner=learner) for task, learner in zip(tasks, as_mllib)])
-
-    def _as_mllib(self, n_rows: int) -> Mllib:
-        parameters = {
-            "family": "multinomial",
-            "regParam": 1 / (self.c * n_rows),
-            "elasticNetParam": float(self.penalty == "l1"),
-            "standardization": False,
-        }
-        return Mllib("LogisticRegression", tuple(parameters.items()))
-
     @staticmethod
     def derivatives(terms: np.ndarray, truth: np.ndarray, weights: np.ndarray) -> tuple:
         n_classes, width = weights.shape
         scores = weights @ terms
         scores -= scores.max(axis=0)
         shares = np.exp(scores)
-        total = shares.sum(axis=0)
-        shares /= total
-        loss, gradient = np.log(total).sum() - (scores * truth).sum(), (shares - truth) @ terms.T
+        norm = shares.sum(axis=0)
+        shares /= norm
+        loss, gradient = np.log(norm).sum() - (scores * truth).sum(), (shares - truth) @ terms.T
         hessian = np.zeros((n_classes, width, n_classes, width), np.float32)
         for a, b in combinations(range(n_classes), 2):
             weighted = terms * np.sqrt(shares[a] * shares[b] + LEAST_CURVATURE)
@@ -192,7 +193,7 @@ def _derivatives(data: TrainingSet, tasks: Sequence[Task], trials: dict[int, Lin
                 yield number, (float(loss), gradient.astype(float), hessian)
 
     large = any(model.weights.size**2 > MAX_HESSIAN_CELLS for model in trials.values())
-    return data.blocks.aggregate(partials, finish=(lambda _, total: total) if large else None)
+    return data.blocks.aggregate(partials, finish=(lambda _, sums: sums) if large else None)
 
 
 def _inverse(symmetric: np.ndarray) -> np.ndarray:
@@ -260,4 +261,6 @@ def _minimise(data: TrainingSet, tasks: Sequence[Task], bases: Sequence[Basis])
         weights[short] = trial[short]
         if not len(running := np.setdiff1d(running, settled)):
             break
+    else:
+        warnings.warn(f"{len(running)} linear fits did not converge in {MAX_PASSES} passes", RuntimeWarning, 2)
     return [LinearModel(basis, fitted) for basis, fitted in zip(bases, weights)]
