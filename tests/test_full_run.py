@@ -6,28 +6,27 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import view
+from tests.odd_tables import read_rows, write_rows
+from tests.support import assert_same_rows, view
 from wellsift.__main__ import available_jobs, main
-from wellsift.distributed.arrays import as_columns
+from wellsift.functions.sql import with_columns
 from wellsift.jobs import staged
 from wellsift.operators.association import Screen
-from wellsift.plans.cleaning import CLEANED, NUMERIC_FEATURES, remaining_nulls, stored_roles
+from wellsift.plans.cleaning import CLEANED, NUMERIC_FEATURES, remaining_nulls
 from wellsift.plans.modelling import MODEL, SUBMISSION
 from wellsift.plans.settings import Settings
 from wellsift.plans.submission import predict_records
-from wellsift.plans.transforming import TRANSFORMED, feature_report
+from wellsift.plans.transforming import TRANSFORMED, feature_report, read_matrix
 from wellsift.sources.stages import IncompleteStage, Stage
 from wellsift.sources.tables import Tables
 from wellsift.waterpoints import CLASS_NAMES, MEASURES
 
-SETTINGS = Settings(own_statistics=False)
-
 
 @pytest.fixture(scope="module")
 def finished(spark, odd_dir, tmp_path_factory):
-    """The output folder of a whole run."""
+    """The output folder of a whole run with the default settings."""
     folder = tmp_path_factory.mktemp("run")
-    staged.submission_full_run(spark, odd_dir, str(folder), SETTINGS)
+    staged.submission_full_run(spark, odd_dir, str(folder))
     return folder
 
 
@@ -60,10 +59,10 @@ def test_reported_strengths_are_those_of_the_stored_matrix(spark, finished):
     assert (report.cramers_v > report.baseline_v + 0.05)[built].all()
     assert (report[["cramers_v", "pearson"]][~built].abs() >= 0.1).all(axis=None)
 
-    stage, chosen = Stage(spark, str(finished), TRANSFORMED).current(), report.groupby("origin").tail(5)
-    measured = Screen.fit(*as_columns(stage.table("train"), stored_roles(stage.details["split"]), chosen.index))
+    chosen = report.groupby("origin").tail(5)
+    measured = Screen.fit(*read_matrix(spark, str(finished), "train", chosen.index))
     for name, own in measured.features.items():
-        assert (own.cramers_v, own.pearson) == pytest.approx((chosen.cramers_v[name], chosen.pearson[name]))
+        assert (own.cramers_v, own.correlation) == pytest.approx((chosen.cramers_v[name], chosen.pearson[name]))
 
 
 @pytest.mark.parametrize(
@@ -71,9 +70,9 @@ def test_reported_strengths_are_those_of_the_stored_matrix(spark, finished):
 )
 def test_a_restart_needs_only_its_stage_and_gives_the_same_answers(spark, finished, tmp_path, stage, job):
     with pytest.raises(IncompleteStage):
-        job(spark, "no data", str(tmp_path), SETTINGS)
+        job(spark, "no data", str(tmp_path))
     shutil.copytree(finished / stage, tmp_path / stage)
-    rows = job(spark, "no data", str(tmp_path), SETTINGS).collect()
+    rows = job(spark, "no data", str(tmp_path)).collect()
     assert {row.id: row.status_group for row in rows} == submitted(spark, finished)
     assert {row.resumed_from for row in rows} == {stage}
 
@@ -83,6 +82,50 @@ def test_stored_stages_score_raw_records_as_the_run_did(spark, finished, odd_dir
     assert dict(predictions.collect()) == submitted(spark, finished)
 
 
+def test_scoring_rows_are_filled_with_their_own_region_means(spark, finished, odd_dir):
+    stage, scoring = Stage(spark, str(finished), CLEANED).current(), view(odd_dir, "scoring")
+    cleaned = stage.table("scoring").toPandas().set_index("id").loc[scoring.index]
+    name = stage.fitted().numeric.forms.names[NUMERIC_FEATURES.index("longitude")]
+
+    def agreement(source: pd.DataFrame) -> float:
+        filled = scoring.longitude.fillna(scoring.region.map(source.groupby("region").longitude.mean())).dropna()
+        return abs(filled.round(9).rank().corr(cleaned[name][filled.index].round(9).rank()))
+
+    assert agreement(scoring) == pytest.approx(1, abs=1e-9) != agreement(view(odd_dir, "labelled"))
+
+
+def test_uploads_are_scored_from_the_stored_run_alone(spark, finished, odd_dir, tmp_path):
+    run_dir, data_dir = shutil.copytree(finished, tmp_path / "run"), tmp_path / "data"
+    (records, _), (_, schema) = read_rows(odd_dir, "scoring_points"), read_rows(odd_dir, "survey_uploads")
+    uploads = [record | {"upload_id": record["id"], "id": 7} for record in records]
+    write_rows(data_dir, "survey_uploads", uploads + uploads[:40] * 5, schema)
+    with pytest.raises(IncompleteStage):
+        staged.score_new_records(spark, str(data_dir), str(tmp_path / "no run"))
+    scored = staged.score_new_records(spark, str(data_dir), str(run_dir)).collect()
+    assert sorted(map(tuple, scored)) == sorted((key, 7, status) for key, status in submitted(spark, finished).items())
+    assert not any(Stage(spark, str(run_dir), name).superseded() for name in (CLEANED, TRANSFORMED, MODEL, SUBMISSION))
+
+
+def test_a_fit_learns_nothing_from_the_rows_that_it_is_applied_to(spark, finished, tmp_path):
+    cleaned = Stage(spark, str(finished), CLEANED).current()
+    held_out, _ = read_matrix(spark, str(finished), "test", ())
+    is_held_out = f"id IN ({', '.join(str(row.id) for row in held_out.collect())})"
+    # Deliberately spoilt for the test: the quantity of every held-out and scoring row.
+    spoilt = {
+        "train": with_columns(cleaned.table("train"), {"quantity": f"if({is_held_out}, 'spoilt', quantity)"}),
+        "scoring": with_columns(cleaned.table("scoring"), {"quantity": "'spoilt'"}),
+    }
+    Stage(spark, str(tmp_path), CLEANED).publish(spoilt, details=cleaned.details)
+    reports = (staged.transform_stage(spark, "no data", str(tmp_path)), feature_report(spark, str(finished)))
+    after, before = (report.where("fit = 'split'").drop("inputs").toArrow() for report in reports)
+    assert_same_rows(after, before)
+
+
+def test_a_stored_matrix_can_be_read_with_a_double_column_per_feature(spark, finished):
+    (labelled, roles), (scoring, _) = (read_matrix(spark, str(finished), name) for name in ("all", "scoring"))
+    assert labelled.dtypes[2:] == scoring.dtypes[1:] == [(name, "double") for name in roles.numeric]
+
+
 def test_numeric_cleaning_changes_no_known_value(spark, small_dir):
     cells = staged.clean_numeric_stage(spark, small_dir).toPandas()
     labelled, train = view(small_dir, "labelled"), cells[cells.dataset == "train"].sort_values("id")
@@ -113,7 +156,9 @@ def test_command_line_runs_a_single_job(spark, small_dir, tmp_path):
     assert all(job.__doc__ for job in available_jobs().values())
 
 
-@pytest.mark.parametrize("wrong", [{"model": "guesswork"}, {"encoders": ("hashing",)}, {"score": "luck"}])
+@pytest.mark.parametrize(
+    "wrong", [{"model": "guesswork"}, {"encoders": ("hashing",)}, {"score": "luck"}, {"correlation": "hunch"}]
+)
 def test_unknown_names_are_rejected_before_any_work(wrong):
     with pytest.raises(ValueError, match="unknown"):
         Settings(**wrong)

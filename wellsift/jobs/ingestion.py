@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellsift.distributed.scratch import materialise
 from wellsift.functions.sql import with_columns
-from wellsift.sources.csv_files import FILE, LINE, align_labels, delivery_agreement, parse_records
+from wellsift.plans.deliveries import ingest
+from wellsift.sources.csv_files import FILE, align_labels, delivery_agreement
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import RECORD_FIELDS, Tables
 from wellsift.waterpoints import class_code, class_name
@@ -18,15 +19,7 @@ def ingest_csv_deliveries(spark: SparkSession, data_dir: str, output_dir: str |
     Valid records are stored as the tables `train` and `scoring`. All other lines go to `quarantine` with
     their text, so that a bad line neither stops a delivery nor vanishes from it.
     """
-    parsed = parse_records(Tables(spark, data_dir).read("survey_csv_lines"))
-    valid = parsed.where("verdict = 'ok'").select("line_id", *FILE, *RECORD_FIELDS)
-    stored = Stage(spark, output_dir, "ingested").publish(
-        {
-            "train": valid.where("file_kind = 'train'"),
-            "scoring": valid.where("file_kind = 'test'"),
-            "quarantine": parsed.where("verdict <> 'ok'").select(*LINE, "verdict"),
-        }
-    )
+    stored = ingest(Tables(spark, data_dir).read("survey_csv_lines"), output_dir)
     records = stored.table("train").unionByName(stored.table("scoring"))
     accepted = records.selectExpr("line_id", *FILE, "'ok' AS verdict", *RECORD_FIELDS)
     return accepted.unionByName(stored.table("quarantine").drop("line_no", "line"), allowMissingColumns=True)
@@ -38,7 +31,7 @@ def align_label_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Label files are meant to follow their training file line by line, so one lost line mislabels all later
     records. The stored table `agreement` tells per delivery whether lengths and ids match.
     """
-    aligned = materialise(align_labels(Tables(spark, data_dir).read("survey_csv_lines")))
+    aligned = materialise(align_labels(Tables(spark, data_dir).read("survey_csv_lines")).drop("line_id"))
     Stage(spark, output_dir, "label_alignment").publish({"agreement": delivery_agreement(aligned)})
     return aligned
 

@@ -131,10 +131,11 @@ class NumericCleaner:
         bent = Datasets(forms.apply(filled.train), scoring_forms.apply(filled.scoring))
         return cls(repairs[0], heights, similar_rows, forms, bins), bent
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Clean further records with training's statistics throughout."""
-        with_heights = materialise(self.heights.apply(materialise(self.repair.apply(df))))
-        return self.forms.apply(self.similar_rows.apply(with_heights))
+    def apply(self, df: DataFrame, own_statistics: bool = False) -> DataFrame:
+        """Clean further records, with training's statistics throughout unless they are to give their own."""
+        repair = FieldRepair.fit(df) if own_statistics else self.repair
+        filled = materialise(self.similar_rows.apply(materialise(self.heights.apply(materialise(repair.apply(df))))))
+        return (self.forms.refitted(filled) if own_statistics else self.forms).apply(filled)
 
 
 @dataclass(frozen=True)
@@ -164,9 +165,11 @@ class CategoryCleaner:
     def _filled(self, named: DataFrame) -> DataFrame:
         return self.modes.apply(named).drop(*self.rare.dropped)
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Clean further records with training's statistics throughout."""
-        return self._filled(fill_names(with_all_categories(self.rare.apply(self._tidied(df))), self.usual_name))
+    def apply(self, df: DataFrame, own_statistics: bool = False) -> DataFrame:
+        """Clean further records, with training's most frequent name unless they are to give their own."""
+        grouped = with_all_categories(self.rare.apply(self._tidied(df)))
+        usual_name = most_frequent(grouped, "wpt_name") if own_statistics else self.usual_name
+        return self._filled(fill_names(grouped, usual_name))
 
 
 @dataclass(frozen=True)
@@ -176,6 +179,7 @@ class Cleaner:
     numeric: NumericCleaner
     categories: CategoryCleaner
     min_occurrences: int
+    own_statistics: bool
 
     @classmethod
     def fit(cls, raw: Datasets, settings: Settings) -> tuple[Cleaner, Datasets]:
@@ -185,7 +189,7 @@ class Cleaner:
             lambda: NumericCleaner.fit(raw, settings),
             lambda: CategoryCleaner.fit(raw, settings),
         )
-        cleaner = cls(numeric, categories, settings.min_occurrences)
+        cleaner = cls(numeric, categories, settings.min_occurrences, settings.own_statistics)
         return cleaner, Datasets(*map(cleaner._joined, numbers, texts))
 
     @property
@@ -196,8 +200,9 @@ class Cleaner:
         return with_columns(numbers.join(texts, "id"), self._bins)
 
     def apply(self, df: DataFrame) -> DataFrame:
-        """Clean further records with training's statistics throughout."""
-        return self._joined(self.numeric.apply(df), self.categories.apply(df))
+        """Clean a further batch of records just as the scoring rows were cleaned."""
+        parts = (self.numeric, self.categories)
+        return self._joined(*for_each(df.sparkSession, lambda part: part.apply(df, self.own_statistics), parts))
 
     @property
     def roles(self) -> Roles:

@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and the one setting that jobs need in any session."""
+"""The Spark session of the command line. No result depends on its settings, but they are worth copying."""
 
 from __future__ import annotations
 
@@ -6,16 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-METHOD_SIZE_SETTING = "spark.sql.codegen.hugeMethodLimit"
-LARGEST_COMPILED_METHOD = "8000"
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # A run compiles several hundred distinct stages, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    METHOD_SIZE_SETTING: LARGEST_COMPILED_METHOD,
+    # Spark otherwise fuses wide projections into one method that is too long for the JVM to compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams keep an entry per upload or water point for ever, which must not lie on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -24,12 +27,3 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("wellsift").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def limit_method_size(spark: SparkSession) -> None:
-    """Have Spark split wide projections, unless the session has a limit of its own. No result depends on this.
-
-    Spark otherwise fuses them into one method that is too long for the JVM to compile, and several times slower.
-    """
-    if spark.conf.get(METHOD_SIZE_SETTING, None) is None:
-        spark.conf.set(METHOD_SIZE_SETTING, LARGEST_COMPILED_METHOD)

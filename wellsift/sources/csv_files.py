@@ -90,15 +90,16 @@ def parse_records(lines: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS, k
 
 
 def align_labels(lines: DataFrame) -> DataFrame:
-    """Pair the n-th data line of each delivery's training file with the n-th of its label file."""
+    """Pair the n-th data line of each delivery's training file, `line_id`, with the n-th of its label file."""
     status = "if(contains(line, ','), substr(line, instr(line, ',') + 1), NULL)"
     heads = select(
         _data_lines(lines, "train", "labels"),
-        [*FILE, "line_no"],
+        [*FILE, "line_no", "line_id"],
         {"id_text": "substring_index(line, ',', 1)", "class": class_code(status)},
     )
     placed = with_columns(renumber(heads, FILE, "line_no", "position"), {"position": "int(position + 1)"})
     sides = {
+        "line_id": "max(line_id) FILTER (WHERE file_kind = 'train')",
         "feature_id": "max(id_text) FILTER (WHERE file_kind = 'train')",
         "label_id": "max(id_text) FILTER (WHERE file_kind = 'labels')",
         "class": "max(class) FILTER (WHERE file_kind = 'labels')",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wellsift.distributed.files import Folder
 from wellsift.distributed.parallel import for_each
 from wellsift.distributed.scratch import materialise_columns
-from wellsift.session import limit_method_size
 from wellsift.waterpoints import class_code, known_values
 
 # The columns of a water point record, in the order in which files deliver them.
@@ -107,9 +106,6 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
-    def __post_init__(self):
-        limit_method_size(self.spark)
-
     def read(self, name: str) -> DataFrame:
         """A table as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
@@ -148,3 +144,13 @@ class Tables:
     def raw(self) -> Datasets:
         """The training and scoring tables as they are stored."""
         return Datasets(self.read("waterpoints"), self.read("scoring_points"))
+
+
+@dataclass(frozen=True)
+class GivenTables(Tables):
+    """Tables that are at hand as DataFrames, by their names."""
+
+    frames: Mapping[str, DataFrame]
+
+    def read(self, name: str) -> DataFrame:
+        return self.frames[name]
