@@ -10,6 +10,7 @@ from wellsift.functions.sql import small_frame
 from wellsift.jobs import live, live_sql
 from wellsift.sources.stages import Stage
 from wellsift.streaming import upserts
+from wellsift.streaming.uploads import collapse_locally
 from wellsift.streaming.upserts import UpsertTable
 
 NEWEST_RECORDS = """
@@ -62,3 +63,26 @@ def test_upserts_survive_replays_and_compaction(spark, stage, monkeypatch):
         table.upsert(small_frame(spark, changes, "id int, version int, text string"))
     assert sorted(map(tuple, table.read().collect())) == [(1, 5, "newer"), (2, None, "first"), (3, 1, "added")]
     assert len(stage.superseded()) == 2
+
+
+def test_compaction_leaves_a_large_base_alone(spark, stage, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_EDITIONS", 3)
+    table = UpsertTable(stage, ("id",), ("version",))
+    for version, n_rows in enumerate([1000, 2, 2, 2, 2, 2]):
+        table.upsert(spark.range(n_rows).selectExpr("id", f"{version} AS version"))
+    assert dict(table.read().groupBy("version").count().collect()) == {0: 998, 5: 2}
+    assert stage.superseded() and not any(path.endswith("01") for path in stage.superseded())
+
+
+def test_a_replayed_batch_does_not_change_the_screen(spark, small_dir, tmp_path):
+    live.stream_cramers_v(spark, small_dir, str(tmp_path / "first"))
+    # A failure made up for the test: the batch was stored, but its commit never reached the checkpoint.
+    shutil.copytree(tmp_path / "first", tmp_path / "failed", ignore=shutil.ignore_patterns("commits"))
+    replayed = live.stream_cramers_v(spark, small_dir, str(tmp_path / "failed"))
+    assert_same_rows(replayed.toArrow(), run_sql(small_dir, live_sql.CURRENT_SCREEN))
+
+
+def test_copies_of_a_key_are_collapsed_before_they_are_shuffled(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS key", "nullif(id, 8999) AS version")
+    versions = [row.version for row in collapse_locally(rows, "key", ["version"]).collect()]
+    assert sorted(versions) == [2998, 2999, 5998, 5999, 8997, 8998]

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wellsift.functions.sql import select
 from wellsift.functions.values import strict_date
 from wellsift.sources.stages import Stage
-from wellsift.streaming.uploads import inspections, restartable
+from wellsift.streaming.uploads import collapse_locally, inspections, restartable
 from wellsift.streaming.upserts import UpsertTable
 
 DAILY_CLASSES = "daily_classes"
@@ -28,7 +28,7 @@ def count_classes(uploads: DataFrame, output_dir: str) -> DataStreamWriter:
     stored = _count_table(uploads.sparkSession, output_dir)
     dated = select(inspections(uploads), ["upload_id", "received_at", "class"], {"day": strict_date("date_recorded")})
     counts = (
-        dated.where("day IS NOT NULL")
+        collapse_locally(dated.where("day IS NOT NULL"), "upload_id")
         .dropDuplicates(["upload_id"])
         .groupBy("day", "class")
         .agg(F.count("*").alias("n"), F.max("received_at").alias("last_received_at"))

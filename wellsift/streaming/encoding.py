@@ -15,7 +15,7 @@ from wellsift.operators.impute import GroupMeans
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
-from wellsift.streaming.uploads import restartable
+from wellsift.streaming.uploads import collapse_locally, restartable
 from wellsift.waterpoints import COORDINATES, MIN_OCCURRENCES, known_values, record_age
 
 ENCODED = "encoded_uploads"
@@ -62,7 +62,7 @@ def encode_uploads(uploads: DataFrame, tables: Tables, output_dir: str) -> DataS
     A repeat may come at any time, so there is no watermark: the state store keeps one id per upload.
     """
     encoder = Stage(tables.spark, output_dir, "upload_encoder").fitted_once(lambda: UploadEncoder.fit(tables))
-    distinct = encoder.apply(uploads).dropDuplicates(["upload_id"])
+    distinct = collapse_locally(encoder.apply(uploads), "upload_id").dropDuplicates(["upload_id"])
     return restartable(distinct, output_dir, ENCODED).format("parquet").option("path", f"{output_dir}/{ENCODED}")
 
 

@@ -1,57 +1,91 @@
 """The category screen, kept current as inspections replace what was known of their water points.
 
-A batch takes the replaced records out of the stored contingency counts and puts their successors in, so
-only the water points that it mentions are counted again.
+The state store holds the newest record of every water point. A batch looks up only the points that it mentions, and
+emits the records that leave and enter; these correct the stored contingency counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState
 
 from wellsift.distributed.scratch import materialise
-from wellsift.functions.sql import aggregate, number, with_columns
-from wellsift.operators.association import MIN_SIGNIFICANCE, class_counts, cramers_v_of_counts, per_class_counts
+from wellsift.distributed.shipping import ship_package
+from wellsift.functions.sql import aggregate, aggregate_values, number, select, struct
+from wellsift.operators.association import MIN_SIGNIFICANCE, cramers_v_of_counts
 from wellsift.roles import Roles
 from wellsift.sources.stages import Stage
 from wellsift.sources.tables import Tables
-from wellsift.streaming.uploads import RECENCY, before_any_upload, inspections, restartable
-from wellsift.streaming.upserts import UpsertTable, newest
+from wellsift.streaming.uploads import before_any_upload, collapse_locally, inspections, restartable
 from wellsift.waterpoints import CORE_CATEGORIES
 
 LIVE_SCREEN = "live_screen"
 ROLES = Roles(categorical=CORE_CATEGORIES)
+RECORD = ", ".join([*(f"{name} string" for name in ROLES.features), "class int"])
+SIGNED_COUNTS = {"n": "sum(sign)"} | {f"n_{c}": f"sum(if(class = {c}, sign, 0))" for c in ROLES.classes}
+
+# This many consecutive ids share a state entry, which spreads the cost of a call into Python over them.
+IDS_PER_ENTRY = 128
+ENTRY = "id array<bigint>, received array<bigint>, upload array<bigint>, record array<string>"
+BEFORE_ALL = -(2**63)
+
 
+def _versions(rows: DataFrame) -> DataFrame:
+    """(id, received, upload, record), with the recency as numbers and the record as one text."""
+    microseconds = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    columns = {
+        "received": f"coalesce({microseconds}, {BEFORE_ALL}L)",
+        "upload": f"coalesce(upload_id, {BEFORE_ALL}L)",
+        "record": f"to_json({struct({name: name for name in (*ROLES.features, ROLES.label)})})",
+    }
+    return select(rows, ["id"], columns)
 
-def _recounted(counts: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
-    amounts = list(per_class_counts(ROLES))
-    withdrawn = with_columns(class_counts(leaving, ROLES), {name: f"-{name}" for name in amounts})
-    entries = counts.unionByName(class_counts(entering, ROLES)).unionByName(withdrawn)
-    return aggregate(entries, ["feature", "value"], {name: f"sum({name})" for name in amounts}).where("n > 0")
+
+def _replace_records(_entry: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit each record that is replaced with the sign -1, and its successor with 1."""
+    known = {row[0]: row for row in zip(*state.get)} if state.exists else {}
+    newest = dict(known)
+    for part in arrivals:
+        for row in zip(*(part[name].tolist() for name in ("id", "received", "upload", "record"))):
+            newest[row[0]] = max(row, newest.get(row[0], row))
+    state.update(tuple(map(list, zip(*newest.values()))))
+    changed = [point for point, row in newest.items() if known.get(point) != row]
+    leaving, entering = ([rows[point][-1] for point in changed if point in rows] for rows in (known, newest))
+    if entering:
+        yield pd.DataFrame({"record": leaving + entering, "sign": [-1] * len(leaving) + [1] * len(entering)})
 
 
 def screen_uploads(
     uploads: DataFrame, tables: Tables, output_dir: str, threshold: float = MIN_SIGNIFICANCE
 ) -> DataStreamWriter:
-    """Refresh the stored records, counts and statistics together. The first start fills them from the labelled rows."""
-    known = UpsertTable(Stage(tables.spark, output_dir, LIVE_SCREEN), ("id",), RECENCY)
-    columns = ["id", *RECENCY, *ROLES.features, ROLES.label]
-
-    def store(records: DataFrame, counts: DataFrame) -> None:
-        counts = materialise(counts)
-        keep = f"coalesce(cramers_v >= {number(threshold)}, true) AS keep"
-        known.upsert(records, {"counts": counts, "screen": cramers_v_of_counts(counts, ROLES).selectExpr("*", keep)})
-
-    def absorb_batch(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialise(newest(batch, ["id"], RECENCY))
-        before = materialise(known.read(matching=arrived))
-        after = newest(before.unionByName(arrived), ["id"], RECENCY)
-        store(arrived, _recounted(known.stage.current().table("counts"), before, after))
-
-    if known.stage.find() is None:
-        labelled = before_any_upload(tables.labelled(*ROLES.features)).select(*columns)
-        store(labelled, class_counts(labelled, ROLES))
-    return restartable(inspections(uploads).select(*columns), output_dir, LIVE_SCREEN).foreachBatch(absorb_batch)
+    """Refresh the stored counts and statistics together. The labelled rows enter once, at the first start."""
+    spark = tables.spark
+    screen, start = Stage(spark, output_dir, LIVE_SCREEN), Stage(spark, output_dir, f"{LIVE_SCREEN}_start")
+    stored = start.find() or start.publish({"labelled": _versions(before_any_upload(tables.labelled(*ROLES.features)))})
+    labelled = spark.readStream.schema(stored.table("labelled").schema).parquet(stored.path("labelled"))
+
+    def absorb_batch(changes: DataFrame, batch_id: int) -> None:
+        records = changes.selectExpr("sign", f"inline(array(from_json(record, '{RECORD}')))")
+        counts = aggregate_values(records, ROLES.features, ["value"], SIGNED_COUNTS, ["sign", "class"])
+        if earlier := screen.find():
+            both = counts.unionByName(earlier.table("counts"))
+            counts = aggregate(both, ["feature", "value"], {name: f"sum({name})" for name in SIGNED_COUNTS})
+        # A batch that is replayed after a failure must run to rebuild its state, but must not be counted twice.
+        counts = materialise(counts.where("n > 0"))
+        if not earlier or earlier.details["batch_id"] < batch_id:
+            keep = f"coalesce(cramers_v >= {number(threshold)}, true) AS keep"
+            results = {"counts": counts, "screen": cramers_v_of_counts(counts, ROLES).selectExpr("*", keep)}
+            screen.publish(results, details={"batch_id": batch_id})
+
+    ship_package(spark)
+    versions = collapse_locally(labelled.union(_versions(inspections(uploads))), "id", ["received", "upload"])
+    entries = versions.selectExpr("*", f"id DIV {IDS_PER_ENTRY} AS entry").groupBy("entry")
+    changes = entries.applyInPandasWithState(_replace_records, "record string, sign int", ENTRY, "append", "NoTimeout")
+    return restartable(changes, output_dir, LIVE_SCREEN).foreachBatch(absorb_batch)
 
 
 def current_screen(spark: SparkSession, output_dir: str) -> DataFrame:

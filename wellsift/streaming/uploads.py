@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +25,20 @@ def inspections(uploads: DataFrame) -> DataFrame:
     return with_columns(uploads, {"class": class_code("status_group")}).where("class IS NOT NULL")
 
 
+def collapse_locally(stream: DataFrame, key: str, version: Sequence[str] = ()) -> DataFrame:
+    """Of the rows with one `key` in an Arrow batch, only that with the highest `version`; nulls are lowest.
+
+    Stateful operators have no step before their shuffle. This one keeps a much repeated key from flooding a task.
+    """
+
+    def collapse(batches):
+        for batch in batches:
+            ordered = batch.sort_by([(name, "descending") for name in (key, *version)])
+            yield ordered.take(np.unique(ordered[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return stream.mapInArrow(collapse, stream.schema)
+
+
 def restartable(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     """A writer that keeps its progress and state in the output folder, under `name`."""
     return stream.writeStream.option("checkpointLocation", f"{output_dir}/checkpoints/{name}")

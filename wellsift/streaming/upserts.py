@@ -6,18 +6,19 @@ and a batch that is replayed after a failure changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellsift.distributed.parallel import for_each
 from wellsift.sources.stages import BUILDS_ON, Edition, Stage
 
 ROWS = "rows"
 
-# Once a reader would have to combine this many editions, the next upsert writes the table out whole.
+# Once a reader would have to combine this many editions, the next upsert merges the newest of them.
 MAX_EDITIONS = 32
 
 
@@ -45,16 +46,21 @@ class UpsertTable:
     def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
         return newest(reduce(DataFrame.unionByName, parts), self.keys, self.version) if len(parts) > 1 else parts[0]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `matching`."""
-        parts = self._parts(self._live(self.stage.current()))
-        if matching is not None:
-            parts = [part.join(matching, list(self.keys), "left_semi") for part in parts]
-        return self._combined(parts)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combined(self._parts(self._live(self.stage.current())))
 
-    def upsert(self, changes: DataFrame, derived: Mapping[str, DataFrame] | None = None) -> None:
-        """Merge in rows with distinct keys. The `derived` tables become visible in the same instant as they do."""
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge in rows with distinct keys.
+
+        An edition is rewritten only together with newer ones that have as many rows, so the large base of a table is
+        left alone until the changes have grown to its size.
+        """
         earlier = self._live(self.stage.find())
         if len(earlier) >= MAX_EDITIONS:
-            changes, earlier = self._combined([*self._parts(earlier), changes]), []
-        self.stage.publish({ROWS: changes, **(derived or {})}, details={BUILDS_ON: earlier})
+            parts = self._parts(earlier)
+            sizes = for_each(changes.sparkSession, lambda part: part.count(), parts)
+            outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+            first = next(outgrown, len(sizes) - 1)
+            changes, earlier = self._combined([*parts[first:], changes]), earlier[:first]
+        self.stage.publish({ROWS: changes}, details={BUILDS_ON: earlier})
