@@ -2,9 +2,17 @@
 
 import re
 
+import numpy as np
 import pytest
 
-from wellsift.jobs import capping, encoding, exploring, scoring, shaping, tidying
+from wellsift.distributed import neighbours
+from wellsift.distributed.blocks import Blocks
+from wellsift.distributed.files import Folder
+from wellsift.distributed.kdtree import Metric
+from wellsift.distributed.scratch import shared_folder, workspace
+from wellsift.jobs import capping, encoding, exploring, filling, scoring, screening, search_logs, shaping, tidying
+from wellsift.jobs.classifying import logistic_classify
+from wellsift.roles import Roles
 
 
 def plan_of(df, capsys) -> str:
@@ -17,7 +25,7 @@ def test_applying_fitted_numbers_needs_no_shuffle(spark, small_dir, capsys, job)
     assert "Exchange" not in plan_of(job(spark, small_dir), capsys)
 
 
-@pytest.mark.parametrize("job", [encoding.woe_encode, scoring.multinomial_bayes_classify])
+@pytest.mark.parametrize("job", [encoding.woe_encode, scoring.multinomial_bayes_classify, logistic_classify])
 def test_small_lookups_leave_the_rows_in_place_and_in_the_jvm(spark, small_dir, capsys, job):
     assert not re.search("SortMergeJoin|Python|Cartesian|NestedLoop", plan_of(job(spark, small_dir), capsys))
 
@@ -29,3 +37,47 @@ def test_lookups_over_the_size_limit_are_not_broadcast(spark, small_dir, large_t
 def test_only_the_needed_columns_are_read(spark, small_dir, capsys):
     (read,) = re.findall("ReadSchema: (.*)", plan_of(exploring.measure_histograms(spark, small_dir), capsys))
     assert read.count(":") == 7
+
+
+def test_numbers_and_categories_are_counted_behind_one_join(spark, small_dir, capsys):
+    assert plan_of(screening.cramers_v_ranking(spark, small_dir), capsys).count("Join type") == 1
+
+
+def test_the_back_off_fill_needs_no_interpreted_function(spark, small_dir, capsys):
+    assert "lambdafunction" not in plan_of(filling.fill_backoff_mode(spark, small_dir), capsys)
+
+
+def test_the_score_matrix_holds_no_list_of_all_values(spark, small_dir, capsys):
+    assert "tried" not in plan_of(search_logs.sweep_score_matrix(spark, small_dir), capsys)
+
+
+def test_a_model_matrix_is_packed_where_its_rows_lie(spark):
+    rows = spark.range(90, numPartitions=3).selectExpr("id", "array(double(id)) AS features")
+    packed = Blocks.pack(rows, Roles(("x",), vector="features"), 90)
+    by_shard = packed.aggregate(lambda block: [(block.shard, sorted(block.x[0]))])
+    assert by_shard == {shard: list(range(30 * shard, 30 * shard + 30)) for shard in range(3)}
+
+
+def test_neighbour_tiles_are_bounded_in_bytes(spark):
+    assert neighbours.tile_limit(spark, Metric(np.ones(1000))) * 8 * 1000 <= neighbours.TILE_BYTES
+
+
+def test_no_query_is_sent_to_an_empty_cell_of_mixed_donors(spark, large_table_methods, monkeypatch):
+    visited, match = set(), neighbours._match_in_cells
+
+    def watched(queries, *rest):
+        visited.update(row.cell for row in queries.collect())
+        return match(queries, *rest)
+
+    monkeypatch.setattr(neighbours, "_match_in_cells", watched)
+    points = spark.range(400).selectExpr("id", "array(sin(id), cos(3 * id)) AS point")
+    assert neighbours.nearest_neighbours(points, points.selectExpr("*", "id AS payload"), Metric(np.ones(2))).count()
+    assert len(visited) > 5 and neighbours.MIXED_CELL not in visited
+
+
+def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.names()
+    with workspace(spark) as store:
+        assert store(spark.range(5)).count() == 5 and len(shared.names()) == len(before) + 1
+    assert shared.names() == before

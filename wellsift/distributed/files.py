@@ -39,15 +39,21 @@ class Folder:
         entries = self._files.listStatus(self._entry("")) if self.has("") else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    @contextmanager
-    def temporary(self, prefix: str) -> Iterator[Folder]:
-        """A new folder of a random name inside this one, which is removed when the block ends."""
+    def new_folder(self, prefix: str) -> Folder:
+        """A new folder of a random name inside this one, which is removed when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._entry(name))
+        self._files.deleteOnExit(self._entry(name))
+        return Folder(self.spark, self.path_of(name))
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Folder]:
+        """A new folder that is removed as soon as the block ends."""
+        made = self.new_folder(prefix)
         try:
-            yield Folder(self.spark, self.path_of(name))
+            yield made
         finally:
-            self._files.delete(self._entry(name), True)
+            self._files.delete(made._entry(""), True)
 
     def read(self, name: str) -> bytes:
         stream = self._files.open(self._entry(name))

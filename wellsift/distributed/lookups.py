@@ -25,7 +25,7 @@ from wellsift.functions.sql import aggregate, array, literal, number, quote, wit
 LEAST_HOT_SHARE = 0.001
 
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
-SALTS_PER_PARTITION = 8
+SALTS_PER_PARTITION = 16
 STREAM_SALTS = 8
 
 # Searching a list of this many values costs less than a join.

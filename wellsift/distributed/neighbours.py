@@ -7,17 +7,17 @@ Either way the result is exact unless an error is allowed, and no step compares
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
-from wellsift.distributed.arrays import to_lists, to_matrix
+from wellsift.distributed.arrays import tables_of, to_lists, to_matrix
 from wellsift.distributed.kdtree import KdTree, Metric, Search, patterns, shared_dimensions
 from wellsift.distributed.parallel import cores, shuffle_partitions, together
 from wellsift.distributed.scratch import materialise
@@ -26,8 +26,6 @@ from wellsift.distributed.sizes import fits_broadcast, group_rows, total_bytes
 from wellsift.functions.numbers import uniform_draw
 from wellsift.functions.sql import aggregate, number, quote, select, with_columns
 
-ROUTED_AT_ONCE = 250_000
-
 # Cell borders come from a bounded number of pilot points. They affect the balance of tasks, not the result.
 PILOTS_PER_CELL = 32
 MAX_PILOT_NUMBERS = 16_000_000
@@ -36,10 +34,18 @@ MAX_PILOT_NUMBERS = 16_000_000
 CELL_FILL = 0.7
 TILES_PER_CORE = 2
 
+# Neither side of a tile, nor a batch that is routed, holds more bytes of coordinates than this.
+TILE_BYTES = 64 << 20
+
 MIXED_CELL = 0
 TILE = ("cell", "query_part", "donor_part")
 
 
+def tile_limit(spark: SparkSession, metric: Metric) -> int:
+    """The most queries or donors that one task holds at a time."""
+    return min(group_rows(spark), TILE_BYTES // (8 * len(metric.scales)))
+
+
 @dataclass(frozen=True)
 class _Matcher:
     """Finds neighbours for a table of queries in a table of donors, inside one task."""
@@ -79,6 +85,7 @@ class _CellMap:
 
     regions: list[tuple[np.ndarray, KdTree, int]]
     matcher: _Matcher
+    has_mixed: bool = True
 
     @classmethod
     def from_pilots(cls, pilots: pa.Table, matcher: _Matcher) -> _CellMap:
@@ -113,7 +120,7 @@ class _CellMap:
         """All other cells that could hold a donor within each query's `radius`."""
         points, wanted, metric = self.matcher.points(queries), queries["wanted"].to_numpy(), self.matcher.metric
         reach = metric.reach(queries["radius"].to_numpy())
-        visits = [(MIXED_CELL, np.flatnonzero(reach >= 0))]
+        visits = [(MIXED_CELL, np.flatnonzero((reach >= 0) & self.has_mixed))]
         for mask, tree, first_cell in self.regions:
             leaves = tree.leaves_in_reach(points, shared_dimensions(points, wanted, mask), reach, metric)
             visits += [(first_cell + leaf, rows) for leaf, rows in leaves]
@@ -123,26 +130,14 @@ class _CellMap:
         return rows[elsewhere], cells[elsewhere]
 
 
-def _tables_of(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Consecutive batches gathered into tables of about `rows` rows."""
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= rows:
-            yield pa.Table.from_batches(gathered)
-            gathered = []
-    if gathered:
-        yield pa.Table.from_batches(gathered)
-
-
-def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray, ...]], at_once: int) -> DataFrame:
     """One stored copy of a row for each `cell` that `route` names for it."""
 
     def send(batches):
-        for table in _tables_of(batches, ROUTED_AT_ONCE):
+        for table in tables_of(batches, at_once):
             rows, cells = route(table)
-            for start in range(0, len(rows), ROUTED_AT_ONCE):
-                part = slice(start, start + ROUTED_AT_ONCE)
+            for start in range(0, len(rows), at_once):
+                part = slice(start, start + at_once)
                 yield from table.take(rows[part]).append_column("cell", pa.array(cells[part])).to_batches()
 
     return materialise(df.mapInArrow(send, StructType([*df.schema]).add("cell", "long")))
@@ -178,10 +173,12 @@ def _partitioned_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher,
     pilot_share = min(PILOTS_PER_CELL / (CELL_FILL * matcher.tile_rows), most_pilots / max(n_donors, 1))
     pilots = donors.where(f"{uniform_draw(['id'], 0, 'cell borders')} < {number(pilot_share)}")
     cells = _CellMap.from_pilots(pilots.select("id", "point").toArrow(), matcher)
-    placed = _sent_to_cells(donors, cells.donor_cells)
+    at_once = tile_limit(donors.sparkSession, matcher.metric)
+    placed = _sent_to_cells(donors, cells.donor_cells, at_once)
+    cells = replace(cells, has_mixed=not placed.where(f"cell = {MIXED_CELL}").isEmpty())
 
     def search(asking: DataFrame, route: Callable, keep_all: bool = False) -> DataFrame:
-        return _match_in_cells(_sent_to_cells(asking, route), placed, matcher, keep_all)
+        return _match_in_cells(_sent_to_cells(asking, route, at_once), placed, matcher, keep_all)
 
     def nearest(found: DataFrame) -> DataFrame:
         merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {matcher.k})"
@@ -196,7 +193,7 @@ def _broadcast_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher) ->
     shared = queries.sparkSession.sparkContext.broadcast(donors.toArrow().combine_chunks())
 
     def search(batches):
-        for table in _tables_of(batches, matcher.tile_rows):
+        for table in tables_of(batches, matcher.tile_rows):
             yield from matcher.match(table, shared.value).to_batches()
 
     return queries.mapInArrow(search, matcher.schema)
@@ -220,7 +217,7 @@ def nearest_neighbours(queries: DataFrame, donors: DataFrame, metric: Metric, k:
     payload_type = giving.schema["payload"].dataType if has_payload else "double"
     neighbour = StructType().add("distance", "double").add("id", "long").add("payload", payload_type)
     schema = StructType([*asking.schema]).add("neighbours", ArrayType(neighbour)).toNullable()
-    matcher = _Matcher(metric, k, group_rows(spark), schema)
+    matcher = _Matcher(metric, k, tile_limit(spark, metric), schema)
     if fits_broadcast(spark, donor_bytes):
         few_queries = n_queries < matcher.tile_rows * cores(asking)
         found = _broadcast_join(asking.repartition(cores(asking)) if few_queries else asking, giving, matcher)

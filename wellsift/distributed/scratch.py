@@ -53,8 +53,12 @@ def _stored_at(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialise_columns(df: DataFrame) -> DataFrame:
-    """Compute `df` once into Parquet: the better form for wide rows of which later passes read a few columns each."""
-    return _stored_at(df, output_folder(df.sparkSession, None))
+    """Compute `df` once into Parquet, which lasts as long as the application.
+
+    This is the better form for wide rows of which later passes read a few columns each.
+    """
+    folder = Folder(df.sparkSession, shared_folder(df.sparkSession)).new_folder("wellsift-table")
+    return _stored_at(df, folder.path_of("rows"))
 
 
 @contextmanager

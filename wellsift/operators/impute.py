@@ -100,13 +100,16 @@ class BackoffModes:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Rows without a gap are given no group, so nothing is looked up for them."""
-        rows, merged = with_columns(df, {"_complete": _has_all(self.columns)}), "array()"
+        rows, found = with_columns(df, {"_complete": _has_all(self.columns)}), []
         for level, group_name in enumerate(_group_names(self.levels)):
+            found.append(f"_modes_{level}")
             grouped = with_columns(rows, {"_group": f"if(_complete, NULL, {group_name})"})
-            rows = self.modes.attach(grouped).withColumnRenamed("_modes", f"_modes_{level}")
-            merged = f"zip_with({merged}, coalesce(_modes_{level}, array()), (fine, coarse) -> coalesce(fine, coarse))"
-        filled = {name: f"coalesce({quote(name)}, get(_modes, {place}))" for place, name in enumerate(self.columns)}
-        return select(with_columns(with_columns(rows, {"_modes": merged}), filled), df.columns, {})
+            rows = self.modes.attach(grouped).withColumnRenamed("_modes", found[-1])
+        filled = {
+            name: f"coalesce({', '.join([quote(name), *(f'get({modes}, {place})' for modes in found)])})"
+            for place, name in enumerate(self.columns)
+        }
+        return select(with_columns(rows, filled), df.columns, {})
 
 
 @dataclass(frozen=True)
