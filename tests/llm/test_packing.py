@@ -77,6 +77,13 @@ def test_places_do_not_depend_on_partitions_even_with_ties_repeats_and_null_ids(
     assert first == second and len(first) == len({row[-2:] for row in first}) == 200
 
 
+def test_later_filters_and_aggregates_do_not_change_the_places(spark, tokenizer_file):
+    packed = pack(documents(spark, (prose(seed, seed % 17) for seed in range(200))), tokenizer_file, 64, 1)
+    whole = rows_of(packed, "doc_id", "sequence_id", "offset")
+    assert rows_of(packed.where("doc_id >= 150"), "doc_id", "sequence_id", "offset") == whole[150:]
+    assert rows_of(packed.groupBy("doc_id").max("sequence_id", "offset")) == whole
+
+
 def test_an_empty_table(spark, tokenizer_file):
     assert assemble_sequences(pack(documents(spark, []), tokenizer_file, 8, 1), 8, 0).collect() == []
 

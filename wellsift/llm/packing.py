@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from wellsift.distributed.arrays import to_lists
@@ -145,28 +144,28 @@ def pools_for(docs: DataFrame, pool_documents: int = POOL_DOCUMENTS) -> int:
 def place_pieces(pieces: DataFrame, capacity: int, pools: int) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces (doc_id, start, length); their other columns are carried along.
 
-    Pieces stream through the tasks, which hold only the room of the open sequences. Pools and order depend on the
-    pieces alone, so a retried task gives the same places. Sequence ids are unique but not consecutive.
+    Only the lengths pass through Python, which holds nothing but the room of the open sequences. Pools and order depend
+    on the pieces alone, so a retried task gives the same places. Sequence ids are unique but not consecutive.
     """
 
-    def place(batches):
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current, sequences = None, None
-        for batch in batches:
-            sequence_ids, offsets = np.empty((2, len(batch)), np.int64)
-            for row, (pool, length) in enumerate(zip(batch["_pool"].to_pylist(), batch["length"].to_pylist())):
+        for pool_numbers, lengths in batches:
+            places = []
+            for pool, length in zip(pool_numbers.to_pylist(), lengths.to_pylist()):
                 if pool != current:
                     current, sequences = pool, OpenSequences(capacity)
-                sequence, offsets[row] = sequences.place(length)
-                sequence_ids[row] = sequence * pools + pool
-            placed = batch.drop_columns("_pool").append_column("sequence_id", pa.array(sequence_ids))
-            yield placed.append_column("offset", pa.array(offsets))
+                sequence, offset = sequences.place(length)
+                places.append({"sequence_id": sequence * pools + pool, "offset": offset})
+            yield pa.array(places)
 
     ship_package(pieces.sparkSession)
-    pieces = pieces.drop("_pool", "sequence_id", "offset")
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    pooled = pieces.withColumn("_pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int"))
-    ordered = pooled.repartitionById(pools, "_pool").sortWithinPartitions("_pool", F.desc("length"), *pieces.columns)
-    return ordered.mapInArrow(place, schema)
+    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
+    pooled = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), pool.alias("pool"))
+    ordered = pooled.repartitionById(pools, "pool").sortWithinPartitions("pool", F.desc("piece.length"), "piece")
+    # A place depends on the rows before it. The mark keeps the optimiser from moving filters or dropping the sort.
+    placer = F.arrow_udf(place, "sequence_id bigint, offset bigint").asNondeterministic()
+    return ordered.withColumn("place", placer("pool", "piece.length")).select("piece.*", "place.*")
 
 
 def pack(
