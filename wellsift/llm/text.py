@@ -41,7 +41,8 @@ type Columns = Mapping[str, np.ndarray | pa.Array | list]
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive rows with about `CHUNK_BYTES` of text. A longer text is never cut."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy() + ROW_BYTES
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // CHUNK_BYTES)) + 1
+    n_chunks = round(sizes.sum() / CHUNK_BYTES)
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] * n_chunks // max(sizes.sum(), 1))) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
