@@ -16,6 +16,8 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import assert_same_rows
+from wellsift.distributed.scratch import materialise_columns
+from wellsift.llm import line_dedup
 from wellsift.llm.jobs import repeated_line_report
 from wellsift.llm.jobs_sql import REPEATED_LINES
 from wellsift.llm.line_dedup import WHITE_SPACE, drop_repeated_lines, keep_bitmaps
@@ -63,6 +65,15 @@ def test_bitmaps_hold_only_the_blocks_that_lose_a_line(spark):
     assert bitmaps == {0: {1: 2**63 - 1}, 1: {0: ~1}, 2: {0: ~1}, 3: {0: ~1}}
 
 
+def test_hashes_are_range_partitioned_once_and_a_hot_one_is_split(spark, capsys):
+    docs = documents(spark, (f"{'hot' * 20}\n{number:040}" for number in range(2000)))
+    occurrences = line_dedup._occurrences(docs, 40)
+    hot = materialise_columns(line_dedup._hot_hashes(occurrences, 32))
+    assert rows_of(hot, "hot_owner.doc_id", "hot_documents", "slices") == [(1999, 2000, 16)]
+    plan = plan_of(line_dedup._later_occurrences(occurrences, hot, 5), capsys)
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == ["range"] and plan.count("Sort [") == 1
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellsift.distributed.lookups import salted_join
 from wellsift.distributed.running import totals_before
+from wellsift.distributed.sizes import group_rows
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,8 @@ def _mask(messages: Column) -> Column:
     return F.aggregate(messages, nothing, advance, lambda state: state["spans"])
 
 
-def _parts(turns: DataFrame, part_chars: int, template: ChatTemplate) -> DataFrame:
+def _parts(turns: DataFrame, largest: int, part_chars: int, template: ChatTemplate) -> DataFrame:
     """The ordered messages of each dialogue, in parts that start every `part_chars` characters."""
-    largest = turns.groupBy("dialogue").count().agg(F.max("count")).first()[0] or 0
     order = ["unnumbered", "turn", "role", "text"]
     size = f"bigint(length(text)) + {len(template.opening) + len(template.closing) + 2}"
     placed = totals_before(turns, ["dialogue"], order, {"before": size}, largest)
@@ -79,7 +80,13 @@ def rotate_perspectives(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     speakers = turns.where(F.col("role") != template.system_role).select("dialogue", F.col("role").alias("speaker"))
-    views = _parts(turns, part_chars, template).join(speakers.distinct(), "dialogue", "left")
+    largest = turns.groupBy("dialogue").count().agg(F.max("count")).first()[0] or 0
+    parts = _parts(turns, largest, part_chars, template)
+    if largest > group_rows(turns.sparkSession):
+        views = salted_join(parts, speakers.distinct(), ["dialogue"], key_source=turns)
+    else:
+        # The parts lie by dialogue already, so this join moves no text.
+        views = parts.join(speakers.distinct(), "dialogue", "left")
     rendered = views.withColumn("messages", F.transform("messages", lambda m: template.render(m, F.col("speaker"))))
     return rendered.select(
         "dialogue.conv_id",
