@@ -1,4 +1,4 @@
-"""The class bigram model against plain counts, the laws of probability, and a grammar with known classes."""
+"""The class model against plain counts, the laws of probability, and a grammar with known classes."""
 
 import math
 import random
@@ -20,7 +20,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from wellsift.llm.class_model import SMOOTHING, ClassBigramModel
+from wellsift.llm.class_model import SMOOTHING, ClassModel
 from wellsift.llm.jobs import language_model_scores
 from wellsift.llm.text import Words
 
@@ -28,32 +28,40 @@ GRAMMAR = (("a", "the", "one"), ("red", "old", "shy", "big"), ("cat", "dog", "he
 SENTENCES = [" ".join(words) for words in random.Random(1).choices(list(product(*GRAMMAR)), k=400)]
 
 
-def classes_of(model: ClassBigramModel, vocabulary: list[str]) -> np.ndarray:
+def classes_of(model: ClassModel, vocabulary: list[str]) -> np.ndarray:
     words, frequent = Words.between_spaces(pa.array([" ".join(vocabulary)])), model.scorer.frequent
-    return model.scorer.classes[frequent.unit_pairs(words, frequent.ranks(words))[1][:-1]]
+    return model.scorer.classes[frequent.units(words, frequent.ranks(words))[:-1]]
 
 
 def test_exchange_finds_the_parts_of_speech(spark):
-    model = ClassBigramModel.fit(documents(spark, SENTENCES), n_classes=5)
+    model = ClassModel.fit(documents(spark, SENTENCES), n_classes=5)
     found = [set(classes_of(model, list(part)).tolist()) for part in GRAMMAR]
     assert sorted(map(sorted, found)) == [[0], [1], [2], [3]]
     scores = rows_of(model.score(documents(spark, ["the old owl sat", "owl the sat old"])), "doc_id", "score")
     assert scores[0][1] == pytest.approx(-math.log10(3 * 4 * 4 * 3), abs=0.3) and scores[1][1] < -10
 
 
+def test_a_longer_history_tells_apart_what_one_word_cannot_and_ends_with_its_text(spark):
+    texts = ["left then up", "right then down", "left then down", "left then up"]
+    training, docs = documents(spark, texts[:2] * 200), documents(spark, texts).coalesce(1)
+    models = (ClassModel.fit(training, n_classes=6, order=order) for order in (2, 3))
+    bigram, trigram = (dict(rows_of(model.score(docs), "doc_id", "score")) for model in models)
+    assert bigram[0] == pytest.approx(bigram[2]) and trigram[0] == trigram[3] > trigram[2] + 1
+
+
 def test_the_next_token_has_a_probability_distribution(spark):
-    model = ClassBigramModel.fit(documents(spark, SENTENCES), n_classes=8, clustered_words=6)
+    model = ClassModel.fit(documents(spark, SENTENCES), n_classes=8, clustered_words=6)
     counts, scorer = Counter(" ".join(SENTENCES).split()), model.scorer
-    known = 10 ** scorer.steps[:, classes_of(model, list(counts))] @ (np.array(list(counts.values())) + SMOOTHING)
-    unknown = SMOOTHING * (10 ** scorer.steps[:, scorer.classes[6:-1]]).sum(axis=1)
-    end = 10 ** scorer.steps[:, -1] * (len(SENTENCES) + SMOOTHING)
+    known = 10 ** scorer.steps[..., classes_of(model, list(counts))] @ (np.array(list(counts.values())) + SMOOTHING)
+    unknown = SMOOTHING * (10 ** scorer.steps[..., scorer.classes[6:-1]]).sum(axis=-1)
+    end = 10 ** scorer.steps[..., -1] * (len(SENTENCES) + SMOOTHING)
     assert known + unknown + end == pytest.approx(1)
 
 
 def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark):
     rows = [*enumerate([*SENTENCES, *ODD_TEXTS]), (3, SENTENCES[3]), (None, "unseen words")]
     docs, training = with_clashing_columns(frame(spark, rows)), frame(spark, rows[:-1])
-    models = [ClassBigramModel.fit(training, 4, clustered_words=3, words_in_tasks=size) for size in (10**7, 200)]
+    models = [ClassModel.fit(training, 4, clustered_words=3, words_in_tasks=size) for size in (10**7, 200)]
     held, joined = (model.score(docs).orderBy("doc_id").toPandas() for model in models)
     assert len(models[1].scorer.frequent.keys) < 50 and len(held) == len(rows)
     assert np.isfinite(held.drop(columns="doc_id")).all(axis=None)
@@ -61,7 +69,7 @@ def test_scores_do_not_depend_on_how_many_words_tasks_hold(spark):
 
 
 def test_empty_tables(spark):
-    model = ClassBigramModel.fit(documents(spark, []))
+    model = ClassModel.fit(documents(spark, []))
     (row,) = model.score(documents(spark, ["two words"])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, pytest.approx(0)) and -20 < row.score < 0
     assert model.score(documents(spark, [])).collect() == []

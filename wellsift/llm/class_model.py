@@ -1,4 +1,4 @@
-"""A class-based bigram language model: P(word | previous) = P(class | previous class) P(word | class).
+"""A class-based n-gram language model: P(word | history) = P(class | previous classes) P(word | class).
 
 All words of the training texts are counted. The frequent ones are clustered one by one, and the others in groups of
 the same ending, so that every word has a class, also one never seen. Tasks hold the counts of the frequent words; those
@@ -28,6 +28,9 @@ from wellsift.llm.word_classes import exchange_classes, neighbour_lists
 
 # Added to the count of every word, and of the one unknown word of each ending.
 SMOOTHING = 0.1
+# What the next lower order says of a history counts as this many observations per class.
+PRIOR_PER_CLASS = 1
+MAX_TRANSITIONS = 1 << 24
 ENDINGS = 256
 # The end of a text is counted as the empty word, with an ending of its own.
 END_OF_TEXT = ENDINGS
@@ -73,22 +76,41 @@ class FrequentWords:
         """The place of each distinct word in the list, or -1."""
         return self._index.get_indexer(string_hashes(words.distinct).view(np.int64))
 
-    def unit_pairs(self, words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The previous and the own unit of every token. Each text ends with the end token, and starts after one."""
+    def units(self, words: Words, ranks: np.ndarray) -> np.ndarray:
+        """The unit of every token, each text being followed by the end token."""
         units = np.where((ranks >= 0) & (ranks < self.n_clustered), ranks, self.n_clustered + _endings(words.distinct))
-        sequence = np.insert(units[words.codes], words.bounds[1:], self.n_units - 1)
-        return np.roll(sequence, 1), sequence
+        return np.insert(units[words.codes], words.bounds[1:], self.n_units - 1)
 
-    def count_bigrams(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = _words(chunk["text"])
-        previous, own = self.unit_pairs(words, self.ranks(words))
-        pairs, counts = np.unique(previous * self.n_units + own, return_counts=True)
-        yield {"pair": pairs, "n": counts}
+    def count_grams(self, texts: DataFrame, symbols: np.ndarray, order: int) -> DataFrame:
+        """(gram, n) over all texts, with each unit replaced by its symbol; see `_gram_numbers`."""
+
+        def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
+            words = _words(chunk["text"])
+            grams = _gram_numbers(symbols[self.units(words, self.ranks(words))], order)
+            yield dict(zip(("gram", "n"), np.unique(grams, return_counts=True)))
+
+        return map_chunks(texts, count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def _gram_numbers(sequence: np.ndarray, order: int) -> np.ndarray:
+    """Each symbol and those before it, as the digits of one number.
+
+    The highest symbol ends every text, and also stands for what lies before a text's start.
+    """
+    end, numbers, earlier = sequence[-1], sequence.copy(), sequence
+    starts_text = np.roll(sequence, 1) == end
+    for back in range(1, order):
+        earlier = np.where(starts_text, end, np.roll(earlier, 1))
+        numbers += earlier * (end + 1) ** back
+    return numbers
 
 
 @dataclass(frozen=True)
 class ClassScorer:
-    """The part of the model that tasks hold. `steps[c, d]` is log10 of P(d | c) over the smoothed count of class d."""
+    """The part of the model that tasks hold.
+
+    `steps[..., c]` is log10 of the chance that class c follows the classes before it, over the smoothed count of c.
+    """
 
     frequent: FrequentWords
     classes: np.ndarray
@@ -100,8 +122,7 @@ class ClassScorer:
         """Sums over each text's words, in which the `rare` ones count as never seen; and over its steps."""
         words = _words(texts)
         ranks = self.frequent.ranks(words)
-        previous, own = self.frequent.unit_pairs(words, ranks)
-        steps = self.steps[self.classes[previous], self.classes[own]]
+        steps = self.steps.take(_gram_numbers(self.classes[self.frequent.units(words, ranks)], self.steps.ndim))
         n_known = words.totals(ranks >= 0)
         return {
             "n_tokens": words.lengths + 1,
@@ -113,14 +134,17 @@ class ClassScorer:
 
 
 def _log_steps(transitions: np.ndarray, class_masses: np.ndarray) -> np.ndarray:
-    """Transitions are smoothed towards the classes' own shares, with the weight of one observation per class."""
-    weight, masses = len(transitions), np.where(class_masses > 0, class_masses, 1)
-    smoothed = transitions + weight * masses / class_masses.sum()
-    return np.log10(smoothed / (transitions.sum(axis=1, keepdims=True) + weight) / masses)
+    """Each order is smoothed towards the one below, and the lowest towards the classes' own shares."""
+    masses = np.where(class_masses > 0, class_masses, 1)
+    chances, weight = masses / class_masses.sum(), PRIOR_PER_CLASS * len(masses)
+    for forgotten in reversed(range(transitions.ndim - 1)):
+        counts = transitions.sum(axis=tuple(range(forgotten)))
+        chances = (counts + weight * chances) / (counts.sum(axis=-1, keepdims=True) + weight)
+    return np.log10(chances / masses)
 
 
 @dataclass(frozen=True)
-class ClassBigramModel:
+class ClassModel:
     """`n_tokens` and `n_types` count the training tokens and the distinct ones, the end of each text included."""
 
     scorer: ClassScorer
@@ -135,13 +159,17 @@ class ClassBigramModel:
         docs: DataFrame,
         n_classes: int = 64,
         clustered_words: int = 4096,
+        order: int = 3,
         sweeps: int = 12,
         words_in_tasks: int = 2_000_000,
-    ) -> ClassBigramModel:
+    ) -> ClassModel:
         """Learn from all texts, with A-Z in lower case and words between ASCII white space; null texts are empty.
 
+        Classes are found on bigrams, and the transitions between them then counted for `order` tokens at a time.
         Tasks hold the words with a share of 1 / `words_in_tasks` or more, which cannot be more than that many.
         """
+        if order < 2 or n_classes**order > MAX_TRANSITIONS:
+            raise ValueError(f"the order must be 2 or more, with at most {MAX_TRANSITIONS} sequences of classes")
         spark, texts = docs.sparkSession, docs.select("text")
         by_chunk = map_chunks(texts, _count_words, "word string, ending int, n bigint")
         counts = materialise_columns(by_chunk.groupBy("word", "ending").agg(F.sum("n").alias("n")))
@@ -156,11 +184,13 @@ class ClassBigramModel:
         n_clustered = min(clustered_words, len(keys))
         clustered = FrequentWords(keys[:n_clustered], frequencies[:n_clustered], n_clustered)
 
-        pairs = map_chunks(texts, clustered.count_bigrams, "pair int, n bigint").groupBy("pair").agg(F.expr("sum(n) n"))
         units = clustered.n_units
-        bigrams = pairs.selectExpr(f"int(pair DIV {units}) AS first", f"pair % {units} AS second", "n")
+        pairs = clustered.count_grams(texts, np.arange(units), 2)
+        bigrams = pairs.selectExpr(f"int(gram DIV {units}) AS first", f"int(gram % {units}) AS second", "n")
         with workspace(spark) as store:
-            classes, transitions = exchange_classes(store(neighbour_lists(bigrams)), units, n_classes, sweeps)
+            classes = exchange_classes(store(neighbour_lists(bigrams)), units, n_classes, sweeps)
+        grams = (column.to_numpy() for column in clustered.count_grams(texts, classes, order).toArrow().columns)
+        transitions = np.bincount(*grams, n_classes**order).reshape([n_classes] * order)
 
         word_masses = clustered.counts + SMOOTHING
         ending_masses = tokens + SMOOTHING * (types + 1) - np.bincount(endings[:n_clustered], word_masses, ENDINGS + 1)

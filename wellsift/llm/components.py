@@ -37,30 +37,30 @@ def _renamed(df: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_name", column)).select(*df.columns)
 
 
-def _hooks(edges: DataFrame, round_number: int) -> DataFrame:
+def _hooks(edges: DataFrame, toss: int) -> DataFrame:
     """(node, component): every node tosses a coin, and one with tails joins its smallest neighbour with heads."""
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-    tails, heads = (f"xxhash64({end}, {round_number})" for end in ("node", "other"))
+    tails, heads = (f"xxhash64({end}, {toss})" for end in ("node", "other"))
     return both_ways.where(f"{tails} < 0 AND {heads} >= 0").groupBy("node").agg(F.min("other").alias("component"))
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """(node, component) for both ends of the stored edges (a, b), the component being the smallest node reachable.
 
-    Neighbours are merged at random, which removes a quarter of the nodes per round whatever the graph's shape, until
+    Neighbours are merged at random, which removes a quarter of the nodes each time whatever the graph's shape, until
     the edges that are left number no more than `spark.wellsift.groupRows`. One task finishes those.
     """
     ship_package(edges.sparkSession)
-    rounds = []
+    merges = []
     while edges.count() > group_rows(edges.sparkSession):
-        hooks = store(_hooks(edges, len(rounds)))
+        hooks = store(_hooks(edges, len(merges)))
         merged = _renamed(store(_renamed(edges, "a", hooks)), "b", hooks)
         edges = store(merged.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        rounds.append(hooks)
+        merges.append(hooks)
     labels = store(edges.coalesce(1).mapInArrow(_label_in_one_task, "node bigint, component bigint"))
-    if not rounds:
+    if not merges:
         return labels
-    for hooks in reversed(rounds):
+    for hooks in reversed(merges):
         labels = store(labels.union(_renamed(hooks, "component", labels)))
     roots = labels.groupBy("component").agg(F.least(F.min("node"), "component").alias("smallest"))
     members = labels.where("node != component").union(roots.selectExpr("component AS node", "component"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellsift.llm.chat import rotate_perspectives
-from wellsift.llm.class_model import ClassBigramModel
+from wellsift.llm.class_model import ClassModel
 from wellsift.llm.corpus import in_fold, read_table, tokenizer_path
 from wellsift.llm.decontamination import Decontaminator
 from wellsift.llm.language import LanguageIdentifier
@@ -75,9 +75,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How probable each document is under a class bigram model of the corpus. A tenth is held out from learning."""
+    """How probable each document is under a class trigram model of the corpus. A tenth is held out from learning."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
-    model = ClassBigramModel.fit(docs.where(~held_out))
+    model = ClassModel.fit(docs.where(~held_out))
     scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
     return scores.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"

@@ -72,20 +72,20 @@ def _sweep(contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes
 
 
-def exchange_classes(neighbours: DataFrame, n_words: int, n_classes: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each word, and the class bigram counts, after at most `sweeps` sweeps over stored neighbour lists.
+def exchange_classes(neighbours: DataFrame, n_words: int, n_classes: int, sweeps: int) -> np.ndarray:
+    """The class of each word after at most `sweeps` sweeps over stored neighbour lists.
 
     The last word is the boundary between texts, and has the last class to itself. Within a sweep a word sees its
     neighbours in the classes they had when it began, so a sweep is only accepted if the true likelihood rises.
     """
     proposed = np.append(np.arange(n_words - 1) % (n_classes - 1), n_classes - 1)
-    best, best_fit = None, -np.inf
+    best, best_fit = proposed, -np.inf
     for remaining in range(sweeps, -1, -1):
         contexts = _class_contexts(neighbours, proposed, n_classes)
         transitions = _by_class(contexts, proposed)[:, :n_classes]
         gain = log_likelihood(transitions) - best_fit
         if gain > 0:
-            best, best_fit = (proposed, transitions), log_likelihood(transitions)
+            best, best_fit = proposed, log_likelihood(transitions)
         if not remaining or gain <= TOLERANCE * transitions.sum():
             break
         proposed = _sweep(contexts, proposed)
