@@ -10,6 +10,7 @@ from wellsift.functions.sql import small_frame
 from wellsift.jobs import live, live_sql
 from wellsift.sources.stages import Stage
 from wellsift.streaming import upserts
+from wellsift.streaming.screening import LIVE_SCREEN
 from wellsift.streaming.uploads import collapse_locally
 from wellsift.streaming.upserts import UpsertTable
 
@@ -75,10 +76,11 @@ def test_compaction_leaves_a_large_base_alone(spark, stage, monkeypatch):
 
 
 def test_a_replayed_batch_does_not_change_the_screen(spark, small_dir, tmp_path):
-    live.stream_cramers_v(spark, small_dir, str(tmp_path / "first"))
+    live.stream_cramers_v(spark, small_dir, str(tmp_path))
     # A failure made up for the test: the batch was stored, but its commit never reached the checkpoint.
-    shutil.copytree(tmp_path / "first", tmp_path / "failed", ignore=shutil.ignore_patterns("commits"))
-    replayed = live.stream_cramers_v(spark, small_dir, str(tmp_path / "failed"))
+    for commit in (tmp_path / "checkpoints" / LIVE_SCREEN / "commits").iterdir():
+        commit.unlink()
+    replayed = live.stream_cramers_v(spark, small_dir, str(tmp_path))
     assert_same_rows(replayed.toArrow(), run_sql(small_dir, live_sql.CURRENT_SCREEN))
 
 

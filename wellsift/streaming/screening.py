@@ -36,7 +36,7 @@ BEFORE_ALL = -(2**63)
 
 def _versions(rows: DataFrame) -> DataFrame:
     """(id, received, upload, record), with the recency as numbers and the record as one text."""
-    microseconds = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    microseconds = "bigint(1000000 * cast(received_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6)))"
     columns = {
         "received": f"coalesce({microseconds}, {BEFORE_ALL}L)",
         "upload": f"coalesce(upload_id, {BEFORE_ALL}L)",
