@@ -52,10 +52,10 @@ def test_hashes_are_those_of_spark(spark):
     assert string_hashes(pa.array(["été", "long" * 20])).view(np.int64).tolist() == list(wanted)
 
 
-def test_a_full_memo_still_answers_and_keeps_its_oldest_words():
+def test_a_full_memo_keeps_its_words_until_the_texts_change():
     asked = []
     memo = WordMemo(lambda words: asked.extend(words) or pa.array(map(len, words), pa.int64()), max_bytes=1000)
-    later = ["b" * n for n in range(1, 60)]
-    for words in (["aa"], later, ["aa", *later], []):
+    first, later = ([letter * n for n in range(1, 60)] for letter in "ab")
+    for words in (first, [*first, "x"], [*first, "x"], [], later, later, later):
         assert memo(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
-    assert asked.count("aa") == 1 and len(asked) > 100
+    assert [asked.count(word) for word in "axb"] == [1, 2, 2]

@@ -39,11 +39,16 @@ type Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 
 def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows with about `CHUNK_BYTES` of text. A longer text is never cut."""
+    """Consecutive rows with about `CHUNK_BYTES` of text. A longer text is never cut.
+
+    After each chunk, Arrow hands back the memory that it would keep for itself while NumPy asks for more.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy() + ROW_BYTES
     n_chunks = round(sizes.sum() / CHUNK_BYTES)
     cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] * n_chunks // max(sizes.sum(), 1))) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -198,35 +203,35 @@ class Words:
 
 
 class WordMemo:
-    """Remembers the results of a costly function of words, in arrays that take about `max_bytes` at most.
+    """Remembers the results of a costly function of words, in arrays that take about `max_bytes`.
 
-    Frequent words are met early, so a memo that is full forgets its newest quarter.
+    Frequent words are met early, so a full memo stays as it is. It starts afresh once the texts have changed so much
+    that it knows under a quarter of their distinct words.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 40 << 20):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 28 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._results = pa.array([""], pa.large_string()), compute([""])
+        self._start_afresh()
+
+    def _start_afresh(self) -> None:
+        self._words, self._results = pa.array([""]), self._compute([""])
         self._hashes, self._entries = string_hashes(self._words), np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The result for each of the distinct `words`."""
-        words, hashes = words.cast(pa.large_string()), string_hashes(words)
-        order = hashes.argsort()
-        places, entries = self._hashes.searchsorted(hashes[order]), np.empty(len(words), np.int32)
-        entries[order] = self._entries.take(places, mode="clip")
-        is_new = np.asarray(pc.not_equal(self._words.take(entries), words))[order]
-        new = order[is_new]
-        entries[new] = len(self._words) + np.arange(len(new))
-        self._results = pa.concat_arrays([self._results, self._compute(as_strings(words.take(new)))])
-        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
-        self._entries = np.insert(self._entries, places[is_new], entries[new])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        results = self._results.take(entries)
-        while sum(part.nbytes for part in (self._words, self._results, self._hashes, self._entries)) > self._max_bytes:
-            self._keep_oldest(len(self._words) * 3 // 4)
-        return results
-
-    def _keep_oldest(self, n_entries: int) -> None:
-        kept = self._entries < n_entries
-        self._hashes, self._entries = self._hashes[kept], self._entries[kept]
-        self._words, self._results = self._words[:n_entries], self._results[:n_entries]
+        order = (hashes := string_hashes(words)).argsort()
+        words, hashes = words.take(order).cast(pa.string()), hashes[order]
+        places = self._hashes.searchsorted(hashes)
+        entries = self._entries.take(places, mode="clip")
+        new = np.asarray(pc.not_equal(self._words.take(entries), words))
+        computed = self._compute(as_strings(words.filter(new)))
+        results = pa.concat_arrays([self._results.take(entries[~new]), computed])
+
+        if sum(part.nbytes for part in (self._words, self._results, self._hashes, self._entries)) < self._max_bytes:
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._entries = np.insert(self._entries, places[new], len(self._words) + np.arange(len(computed)))
+            self._words = pa.concat_arrays([self._words, words.filter(new)])
+            self._results = pa.concat_arrays([self._results, computed])
+        elif 4 * len(computed) > 3 * len(words):
+            self._start_afresh()
+        return results.take(np.concatenate([order[~new], order[new]]).argsort())
