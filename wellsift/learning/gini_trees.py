@@ -66,13 +66,17 @@ class Candidates:
         self.sizes = np.where(self.indicators, 2, layout.sizes[self.inputs])
         self.starts = self.sizes.cumsum().reshape(features.shape) - self.sizes
         self.n_places = int(self.sizes.sum())
+        self.same_as_layout = features.shape[1] == layout.n_features == layout.n_ordered == len(layout.sizes)
 
     def places(self, cells: np.ndarray, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
         """For each of the `rows`, its place in the histogram under every feature of its node."""
-        bins = cells.take(self.inputs[slots] + (rows * cells.shape[1])[:, None]) - self.first_cells[slots]
+        if self.same_as_layout:
+            return cells.take(rows, axis=0) + self.starts[:, :1].take(slots, axis=0)
+        bins = cells.take(self.inputs.take(slots, axis=0) + (rows * cells.shape[1])[:, None]).astype(np.intp)
+        bins -= self.first_cells.take(slots, axis=0)
         if self.indicators.any():
-            bins = np.where(self.indicators[slots], bins != 0, bins)
-        return bins + self.starts[slots]
+            bins = np.where(self.indicators.take(slots, axis=0), bins != 0, bins)
+        return np.add(bins, self.starts.take(slots, axis=0), out=bins)
 
     def best(self, class_counts: np.ndarray, min_leaf: int) -> Splits:
         """Each node's best split, the first on ties. Only the bins that hold a row are tried."""
