@@ -117,11 +117,10 @@ class Rules:
     max_depth: int | np.ndarray
     max_leaves: int | None = None
     min_leaf: int = 1
-    min_split: int = 2
 
     def may_split(self, sums: np.ndarray) -> np.ndarray:
         """Whether nodes are large enough to split, and not all of one class."""
-        return (sums[0] >= max(self.min_split, 2 * self.min_leaf)) & (sums[1:] != sums[0]).all(axis=0)
+        return (sums[0] >= 2 * self.min_leaf) & (sums[1:] != sums[0]).all(axis=0)
 
 
 class Splits(NamedTuple):
@@ -191,7 +190,8 @@ def grow(n_trees: int, rules: Rules, find_splits: Callable[[Trees, np.ndarray],
         if not len(open_nodes):
             break
     trees, kept = trees.pruned(np.bincount(chosen, minlength=len(tree)) > 0)
-    return trees, np.hstack(sums)[:, kept]
+    # Unlike indexing, `take` keeps the rows contiguous; scoring would otherwise copy all sums for every tree.
+    return trees, np.hstack(sums).take(kept, axis=1)
 
 
 def slots_of(reached: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
