@@ -45,7 +45,8 @@ def test_words_come_first_and_then_ever_shorter_grams(model, word):
 
 def test_the_whole_text_decides(spark, model):
     texts = ["THE thing!", "the cat " * 300 + "die sache " * 50_000, "漢字"]
-    assert rows_of(model.predict(documents(spark, texts))) == [(0, "en", pytest.approx(1)), (1, "de", 1), (2, "de", 0.5)]
+    predicted = rows_of(model.predict(documents(spark, texts)))
+    assert predicted == [(0, "en", pytest.approx(1)), (1, "de", 1), (2, "de", 0.5)]
 
 
 def test_odd_and_repeated_rows(spark, model):
