@@ -85,7 +85,7 @@ def test_small_tiles_find_the_same_links_as_all_pairs(spark):
     rows = [(node, node, sorted(own)) for node, own in enumerate(sets)]
     table = small_frame(spark, rows, "node bigint, component bigint, shingles array<bigint>")
     with workspace(spark) as store:
-        links = missing_links(table, 85, store, block_shingles=300).collect()
+        links = missing_links(table, 85, store, largest_block=300).collect()
     wanted = plain_components(len(sets), plain_links(sets, 85))
     assert plain_components(len(sets), links) == wanted and wanted[-4:] == [120, 120, 122, 123]
 

@@ -7,6 +7,8 @@ and a tile returns only links that connect something new, so fewer than it has s
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.lookups import salted_join
+from wellsift.distributed.parallel import shuffle_partitions
 from wellsift.distributed.scratch import Store
 from wellsift.functions.sql import aggregate
 from wellsift.llm.components import connected_components
 from wellsift.llm.runs import bounds_of, owners_of, spans
 
-BLOCK_SHINGLES = 1 << 18
+# A tile compares two blocks, each with about this many shingles at the least and at the most.
+SMALLEST_BLOCK, LARGEST_BLOCK = 1 << 13, 1 << 18
 
 
 def _differences_from_majority(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +89,11 @@ def _neighbourhoods(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     return connected_components(store(stars.where("a != b").distinct()), store).toDF("node", "neighbourhood")
 
 
-def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, largest_block: int) -> DataFrame:
     """The tiles of each member. Two blocks of a neighbourhood's main component never meet: they are connected."""
+    # Blocks shrink until even a single neighbourhood would give every partition a tile.
+    even_block = (members.agg(F.sum("size")).first()[0] or 0) // math.isqrt(4 * shuffle_partitions(members))
+    block_shingles = min(max(even_block, SMALLEST_BLOCK), largest_block)
     components = members.groupBy("neighbourhood", "component").agg(F.sum("size").alias("size"))
     layouts = components.groupBy("neighbourhood").agg(
         F.expr("max(struct(size, component)).component AS main"),
@@ -100,13 +107,13 @@ def _tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return placed.withColumn("block", F.expr(block)).selectExpr("entry", f"{tiles} AS tiles")
 
 
-def missing_links(sets: DataFrame, percent: int, store: Store, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def missing_links(sets: DataFrame, percent: int, store: Store, largest_block: int = LARGEST_BLOCK) -> DataFrame:
     """Links (a, b) that connect all that a Jaccard similarity of `percent` connects among the sets.
 
     `sets` has the columns node, component and shingles; nodes of one component are taken to be connected already.
     """
     sets = store(sets.withColumns({"entry": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}))
     members = store(sets.drop("shingles").join(_neighbourhoods(sets, percent, store), "node"))
-    tiled = sets.join(_tiles(members, block_shingles), "entry")
+    tiled = sets.join(_tiles(members, largest_block), "entry")
     copies = tiled.select(F.explode("tiles").alias("tile"), "node", "component", "shingles")
     return copies.groupBy("tile").applyInArrow(lambda tile: _connecting_links(tile, percent), "a bigint, b bigint")
