@@ -141,7 +141,7 @@ class Decontaminator:
         Every passage of every whole text is searched. Null and empty texts, on either side, match nothing. Items with
         the same text count as one, under their smallest id.
         """
-        answer = F.coalesce("answer", F.lit("")) if "answer" in benchmark.columns else F.lit("")
+        answer = F.expr("coalesce(string(answer), '')") if "answer" in benchmark.columns else F.lit("")
         full = benchmark.groupBy(F.concat_ws(" ", "text", answer).alias("text"), answer.alias("answer"))
         with workspace(docs.sparkSession) as store:
             items = store(full.agg(F.min("item_id").alias("item_id")))
