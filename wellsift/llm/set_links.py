@@ -103,8 +103,9 @@ def _tiles(members: DataFrame, largest_block: int) -> DataFrame:
     block = "if(component = main, other_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), other_blocks))"
     partners = "array_remove(sequence(0, other_blocks - 1 + if(component = main, 0, main_blocks)), block)"
     placed = salted_join(members, layouts.where("other_blocks > 0"), ["neighbourhood"], "inner")
-    tiles = f"transform({partners}, other -> struct(neighbourhood, least(block, other), greatest(block, other)))"
-    return placed.withColumn("block", F.expr(block)).selectExpr("entry", f"{tiles} AS tiles")
+    pair_number = "greatest(block, other) * (greatest(block, other) - 1) DIV 2 + least(block, other)"
+    tiles = f"transform({partners}, other -> {pair_number}) AS tiles"
+    return placed.withColumn("block", F.expr(block)).selectExpr("entry", "neighbourhood", tiles)
 
 
 def missing_links(sets: DataFrame, percent: int, store: Store, largest_block: int = LARGEST_BLOCK) -> DataFrame:
@@ -115,5 +116,9 @@ def missing_links(sets: DataFrame, percent: int, store: Store, largest_block: in
     sets = store(sets.withColumns({"entry": F.monotonically_increasing_id(), "size": F.size("shingles").cast("long")}))
     members = store(sets.drop("shingles").join(_neighbourhoods(sets, percent, store), "node"))
     tiled = sets.join(_tiles(members, largest_block), "entry")
-    copies = tiled.select(F.explode("tiles").alias("tile"), "node", "component", "shingles")
-    return copies.groupBy("tile").applyInArrow(lambda tile: _connecting_links(tile, percent), "a bigint, b bigint")
+    copies = tiled.select("neighbourhood", F.explode("tiles").alias("tile"), "node", "component", "shingles")
+    # The tiles of a neighbourhood are dealt out in turn; hashing would give some tasks several and others none.
+    n_lanes = shuffle_partitions(sets)
+    dealt = copies.withColumn("lane", F.expr(f"int(pmod(hash(neighbourhood) + tile, {n_lanes}))"))
+    tiles = dealt.repartitionById(n_lanes, "lane").groupBy("lane", "neighbourhood", "tile")
+    return tiles.applyInArrow(lambda tile: _connecting_links(tile, percent), "a bigint, b bigint")
