@@ -112,6 +112,13 @@ def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark, large_tab
     assert rows_of(kept, "doc_id", "text") == [(None, b), (1, a), (3, b), (4, None), (5, None)]
 
 
+def test_an_id_with_several_texts_is_one_document(spark):
+    a, b, c = prose(1, 90), prose(2, 90), prose(3, 90)
+    rows = [(1, a), (2, b), (5, a), (5, b), *[(5, c)] * 3, (5, None), (6, f"{c} more"), (7, prose(4, 90)), (7, "")]
+    groups = NearDuplicates().groups(frame(spark, rows)).drop("n_shingles")
+    assert rows_of(groups) == [(i, 7 if i == 7 else 1, i in (1, 7)) for i, _ in rows]
+
+
 def test_an_empty_table(spark):
     assert NearDuplicates().keep_one_of_each(documents(spark, [])).collect() == []
 

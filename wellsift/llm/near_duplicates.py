@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellsift.distributed.arrays import to_lists
-from wellsift.distributed.lookups import salted_join
+from wellsift.distributed.lookups import Lookup, salted_join
 from wellsift.distributed.scratch import Store, materialise_columns, workspace
 from wellsift.distributed.sizes import join_side
 from wellsift.functions.sql import quote
@@ -29,6 +29,28 @@ from wellsift.llm.text import Columns, per_text
 
 # 128 bits that are equal for equal sets.
 SET_HASH = ["set_high", "set_low"]
+LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
+
+
+def _links_to_own_sets(sketches: DataFrame, repeated: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) from each of the `repeated` ids to the nodes that stand for its texts."""
+    own = sketches.where(LINKABLE).select("doc_id", *SET_HASH).distinct().join(repeated, "doc_id", "left_semi")
+    return salted_join(own, nodes, SET_HASH, "inner").selectExpr("doc_id AS a", "node AS b").where("a != b")
+
+
+def _with_components(
+    sketches: DataFrame, nodes: DataFrame, links: DataFrame, repeated: DataFrame, store: Store
+) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every sketched row. All rows of an id get the same component."""
+    if any_repeated := not repeated.isEmpty():
+        links = links.union(_links_to_own_sets(sketches, repeated, nodes))
+    components = connected_components(store(links), store)
+    labelled, unlinked = salted_join(sketches, nodes.join(components, "node", "left"), SET_HASH), "doc_id"
+    if any_repeated:
+        of_ids = components.toDF("doc_id", "component_of_id").join(repeated, "doc_id", "left_semi")
+        labelled, unlinked = Lookup.build(of_ids, ["doc_id"]).attach(labelled), "coalesce(component_of_id, doc_id)"
+    component = f"if({LINKABLE}, coalesce(component, node), {unlinked}) AS component_id"
+    return labelled.selectExpr("doc_id", "n_shingles", component)
 
 
 @dataclass(frozen=True)
@@ -61,7 +83,8 @@ class NearDuplicates:
         linked = pairs.where(f"{100 + self.percent}L * {shared} >= {self.percent}L * ({both})")
         return linked.selectExpr("node AS a", "centre AS b")
 
-    def _components(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    def _links(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+        """Enough confirmed links (a, b) to connect all nodes that similarity connects."""
         memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
         buckets = memberships.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
         shared = store(salted_join(memberships, buckets.where("members > 1"), ["bucket"], "inner"))
@@ -77,8 +100,7 @@ class NearDuplicates:
         labelled = store(labelled.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
         split = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS split")).where("split")
         unsettled = salted_join(labelled, split, ["bucket"], "left_semi").select("node", "component").distinct()
-        more = missing_links(sets.join(unsettled, "node"), self.percent, store)
-        return connected_components(store(links.union(more)), store)
+        return links.union(missing_links(sets.join(unsettled, "node"), self.percent, store))
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For every row: doc_id, n_shingles, component_id (the smallest id that links lead to), and kept (its own).
@@ -89,16 +111,15 @@ class NearDuplicates:
         docs = docs.select(F.col("doc_id").cast("bigint"), "text")
         fields = "n_shingles bigint, set_high bigint, set_low bigint, buckets array<bigint>"
         sketched = docs.select("doc_id", per_text(docs.sparkSession, self._sketch, fields).alias("sketch"))
-        linkable = "n_shingles > 0 AND doc_id IS NOT NULL"
         with workspace(docs.sparkSession) as store:
             sketches = store(sketched.select("doc_id", "sketch.*"))
-            copies = sketches.where(linkable).groupBy(*SET_HASH)
+            by_id = sketches.dropna(subset="doc_id").groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+            repeated = store(by_id.where("n_rows > 1"))
+            copies = sketches.where(LINKABLE).groupBy(*SET_HASH)
             nodes = store(copies.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
-            labels = nodes.drop("buckets").join(self._components(docs, nodes, store), "node", "left")
-            labelled = salted_join(sketches.drop("buckets"), labels, SET_HASH)
-            component = f"if({linkable}, coalesce(component, node), doc_id)"
-            columns = ("doc_id", "n_shingles", f"{component} AS component_id", f"doc_id <=> {component} AS kept")
-            return materialise_columns(labelled.selectExpr(*columns))
+            links = self._links(docs, nodes, store)
+            labelled = _with_components(sketches.drop("buckets"), nodes.drop("buckets"), links, repeated, store)
+            return materialise_columns(labelled.withColumn("kept", F.expr("doc_id <=> component_id")))
 
     def keep_one_of_each(self, docs: DataFrame) -> DataFrame:
         """The rows that `groups` keeps, with all their columns. Of rows with one id, that with the first text stays."""
