@@ -49,6 +49,14 @@ def test_the_parts_of_a_long_dialogue_make_up_the_whole(spark, either_method):
         assert [body for part in own for body in learnt(part)] == [f"{t}]" for *_, r, t in turns if r == whole.speaker]
 
 
+def test_masks_of_very_many_short_and_equal_turns(spark, either_method):
+    roles = ("a", "a name longer than the assistant's", None, "system")
+    turns = [(1, turn // 8, roles[turn % 4], "ok") for turn in range(60_000)]
+    for view in views(spark, turns, part_chars=1 << 22):
+        assert learnt(view) == ["ok]"] * 15_000
+        assert {view.text[start - 11 : start] for start, _ in view.mask} == {"[assistant\n"}
+
+
 def test_an_empty_table(spark):
     assert views(spark, []) == []
 

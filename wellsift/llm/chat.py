@@ -21,41 +21,41 @@ class ChatTemplate:
     system_role: str = "system"
     unnamed: str = "unknown"
 
+    def head(self, role: Column, speaker: Column | None = None) -> Column:
+        """What precedes the text of a message from `role`, as `speaker` sees it or else as an onlooker does."""
+        name = F.regexp_replace(F.coalesce(role, F.lit(self.unnamed)), r"\s", "_")
+        heading = F.when(role == self.system_role, "system").otherwise(F.concat(F.lit("user name="), name))
+        if speaker is not None:
+            heading = F.when(role == speaker, "assistant").otherwise(heading)
+        return F.concat(F.lit(self.opening), heading, F.lit("\n"))
+
     def render(self, message: Column, speaker: Column) -> Column:
-        """One message as (head, body, learnt), seen by `speaker`. A model is to learn the bodies of that speaker."""
-        own = F.coalesce(message["role"] == speaker, F.lit(False))
-        name = F.regexp_replace(F.coalesce(message["role"], F.lit(self.unnamed)), r"\s", "_")
-        heading = (
-            F.when(own, "assistant")
-            .when(message["role"] == self.system_role, "system")
-            .otherwise(F.concat(F.lit("user name="), name))
-        )
-        head = F.concat(F.lit(self.opening), heading, F.lit("\n"))
-        body = F.concat(message["text"], F.lit(self.closing))
-        return F.struct(head.alias("head"), body.alias("body"), own.alias("learnt"))
+        """One message (role, text) as `speaker` sees it."""
+        return F.concat(self.head(message["role"], speaker), message["text"], F.lit(self.closing + "\n"))
+
 
+def _mask(messages: Column, speaker: Column, template: ChatTemplate) -> Column:
+    """The spans of the speaker's own texts in the rendered messages. They come from lengths, so no text can forge one.
 
-def _mask(messages: Column) -> Column:
-    """The spans of the learnt bodies in the joined messages. They come from lengths, so no text can forge one."""
+    A message's `before` is its place in an onlooker's view. The speaker's view differs only in the heads of their own
+    messages, each by the same number of characters.
+    """
+    own_head, seen_head = (F.length(template.head(speaker, viewer)).cast("bigint") for viewer in (speaker, None))
 
-    def advance(state: Column, message: Column) -> Column:
-        start = state["length"] + F.length(message["head"])
-        end = start + F.length(message["body"])
-        extended = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(message["learnt"], extended).otherwise(state["spans"])
-        return F.struct((end + 1).alias("length"), spans.alias("spans"))
+    def span(message: Column, n_earlier: Column) -> Column:
+        start = message["before"] - messages[0]["before"] + n_earlier * (own_head - seen_head) + own_head
+        return F.struct(start.alias("start"), (start + F.length(message["text"]) + len(template.closing)).alias("end"))
 
-    nothing = F.expr("named_struct('length', 0L, 'spans', cast(array() AS array<struct<start: bigint, end: bigint>>))")
-    return F.aggregate(messages, nothing, advance, lambda state: state["spans"])
+    return F.transform(F.filter(messages, lambda message: message["role"] == speaker), span)
 
 
 def _parts(turns: DataFrame, largest: int, part_chars: int, template: ChatTemplate) -> DataFrame:
-    """The ordered messages of each dialogue, in parts that start every `part_chars` characters."""
-    order = ["unnumbered", "turn", "role", "text"]
-    size = f"bigint(length(text)) + {len(template.opening) + len(template.closing) + 2}"
-    placed = totals_before(turns, ["dialogue"], order, {"before": size}, largest)
+    """The ordered messages (before, role, text) of each dialogue, in parts that start every `part_chars` characters."""
+    headed = turns.withColumn("head_chars", F.length(template.head(F.col("role"))))
+    size = f"bigint(length(text)) + head_chars + {len(template.closing) + 1}"
+    placed = totals_before(headed, ["dialogue"], ["unnumbered", "turn", "role", "text"], {"before": size}, largest)
     parts = placed.groupBy("dialogue", F.expr(f"before DIV {part_chars} AS part"))
-    return parts.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("messages"))
+    return parts.agg(F.sort_array(F.collect_list(F.struct("before", "role", "text"))).alias("messages"))
 
 
 def rotate_perspectives(
@@ -87,12 +87,12 @@ def rotate_perspectives(
     else:
         # The parts lie by dialogue already, so this join moves no text.
         views = parts.join(speakers.distinct(), "dialogue", "left")
-    rendered = views.withColumn("messages", F.transform("messages", lambda m: template.render(m, F.col("speaker"))))
-    return rendered.select(
+    messages, speaker = F.col("messages"), F.col("speaker")
+    return views.select(
         "dialogue.conv_id",
         "speaker",
         "part",
-        F.size("messages").alias("n_turns"),
-        F.array_join(F.transform("messages", lambda m: F.concat(m["head"], m["body"], F.lit("\n"))), "").alias("text"),
-        _mask(F.col("messages")).alias("mask"),
+        F.size(messages).alias("n_turns"),
+        F.array_join(F.transform(messages, lambda message: template.render(message, speaker)), "").alias("text"),
+        _mask(messages, speaker, template).alias("mask"),
     )
