@@ -93,6 +93,18 @@ def test_kinds_of_leak_among_odd_rows(spark, block_bytes):
     assert rows_of(rules.keep_clean(docs, benchmark)) == rows_of(with_clashing_columns(frame(spark, clean)))
 
 
+@pytest.mark.parametrize("shortest", [6, 8, 12])
+def test_no_copy_of_a_short_item_is_missed_among_rare_words(spark, shortest):
+    items = [(n, prose(3000 + n, shortest + n % 18)) for n in range(90)]
+    texts = [
+        (4 * n + shift, " ".join([*(f"x{n}a{i}" for i in range(12 + shift)), item, *(f"x{n}b{i}" for i in range(12))]))
+        for n, item in items
+        for shift in range(4)
+    ]
+    leaks = Decontaminator().leaks(frame(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"]))
+    assert rows_of(leaks, "doc_id", "item_id", "overlap") == [(doc_id, doc_id // 4, 1.0) for doc_id, _ in texts]
+
+
 def test_empty_tables(spark):
     benchmark, rules = small_frame(spark, [(None, prose(1, 20))], SCHEMAS["benchmark"]), Decontaminator()
     assert rules.report(documents(spark, []), benchmark).collect() == []

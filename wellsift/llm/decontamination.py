@@ -133,13 +133,15 @@ class Decontaminator:
         shared = docs.sparkSession.sparkContext.broadcast((index, items))
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         found = map_chunks(texts, lambda chunk: self._leaks_in_chunk(*shared.value, chunk), LEAK_FIELDS)
-        return materialise_columns(found)
+        stored = materialise_columns(found)
+        shared.destroy()
+        return stored
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of `docs` and item (item_id, text) that it leaks, with the columns of `LEAK_FIELDS`.
 
-        Every passage of every whole text is searched. Null and empty texts, on either side, match nothing. Items with
-        the same text count as one, under their smallest id.
+        Every passage of every whole text is searched, and no word-for-word copy is missed. Null and empty texts, on
+        either side, match nothing. Items with the same text count as one, under their smallest id.
         """
         answer = F.expr("coalesce(string(answer), '')") if "answer" in benchmark.columns else F.lit("")
         full = benchmark.groupBy(F.concat_ws(" ", "text", answer).alias("text"), answer.alias("answer"))

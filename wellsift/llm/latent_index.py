@@ -26,6 +26,9 @@ from wellsift.llm.text import Columns, Words, map_chunks
 PASSAGE_WORDS = 12
 # The strides have no common factor, so somewhere in a copy a passage of the text meets one of the item exactly.
 TEXT_STRIDE, ITEM_STRIDE = 4, 3
+# That takes an item of this many words. The copies of shorter ones are recognised by their opening words.
+ALIGNING_WORDS = PASSAGE_WORDS + (TEXT_STRIDE - 1) * ITEM_STRIDE
+OPENING_WORDS, OPENING_COSINE = 6, 0.999
 # Besides the items' words, numbered from 0, a passage holds these two codes.
 OTHER_WORD, NO_WORD = -2, -1
 
@@ -113,6 +116,16 @@ class Hits(NamedTuple):
     cosine: np.ndarray
 
 
+class Targets(NamedTuple):
+    """Unit vectors of passages of `size` words, with their items and places; and the stride for cutting texts."""
+
+    size: int
+    text_stride: int
+    vectors: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+
+
 @dataclass(frozen=True)
 class LatentIndex:
     """`vectors` has the weighted latent vector of every code."""
@@ -148,9 +161,21 @@ class LatentIndex:
         return cls(items, weights, np.pad(basis, ((0, 2), (0, 0))) * weights[:, None])
 
     @cached_property
-    def _item_passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        windows = self.items.windows(PASSAGE_WORDS, ITEM_STRIDE)
-        return _unit_rows(_project(windows.codes, self.vectors)), windows.text, windows.start
+    def _item_passages(self) -> Targets:
+        codes, items, starts, _ = self.items.windows(PASSAGE_WORDS, ITEM_STRIDE)
+        return Targets(PASSAGE_WORDS, TEXT_STRIDE, _unit_rows(_project(codes, self.vectors)), items, starts)
+
+    @cached_property
+    def _openings(self) -> Targets | None:
+        """Passages from the first few words of each short item, one of which any copy of it must meet exactly."""
+        shortest = int(self.items.lengths.min())
+        if shortest >= ALIGNING_WORDS:
+            return None
+        stride = int(np.clip(shortest - OPENING_WORDS + 1, 1, TEXT_STRIDE))
+        size = min(shortest - stride + 1, PASSAGE_WORDS)
+        codes, items, starts, _ = self.items.windows(size, 1)
+        opens = (starts < stride) & (self.items.lengths[items] < ALIGNING_WORDS)
+        return Targets(size, stride, _unit_rows(_project(codes[opens], self.vectors)), items[opens], starts[opens])
 
     def term_codes(self, words: Words) -> np.ndarray:
         return _term_codes(words, self.items.distinct)
@@ -159,18 +184,23 @@ class LatentIndex:
         """All pairs of a text's and an item's passage that reach `min_cosine`, in portions.
 
         The cosine is that in the latent space, times the share of the text passage's length that lies in the items'
-        words. A passage whose share is too low by itself need not be projected.
+        words. Every word-for-word copy of an item gives a hit, whatever its length and whatever surrounds it.
         """
-        targets, items, starts = self._item_passages
-        windows = words.windows(PASSAGE_WORDS, TEXT_STRIDE)
+        yield from self._similar(words, self._item_passages, min_cosine)
+        if self._openings:
+            yield from self._similar(words, self._openings, OPENING_COSINE)
+
+    def _similar(self, words: Words, targets: Targets, min_cosine: float) -> Iterator[Hits]:
+        windows = words.windows(targets.size, targets.text_stride)
         passages = self.term_codes(words)[windows.codes]
         squares = (self.weights**2)[passages]
         share = np.sqrt(np.einsum("ij,ij->i", squares, passages >= 0) / squares.sum(axis=1))
+        # A passage whose share is too low by itself need not be projected.
         hopeful = np.flatnonzero(share >= min_cosine)
-        step = max(1, PASSAGES_AT_ONCE**2 // len(targets))
+        step = int(np.clip(PASSAGES_AT_ONCE**2 // len(targets.items), 1, 8 * PASSAGES_AT_ONCE))
         for first in range(0, len(hopeful), step):
             rows = hopeful[first : first + step]
-            cosines = (_unit_rows(_project(passages[rows], self.vectors)) * share[rows, None]) @ targets.T
-            found, target = np.divmod(np.flatnonzero(cosines >= min_cosine), len(targets))
-            row = rows[found]
-            yield Hits(windows.text[row], items[target], windows.start[row] - starts[target], cosines[found, target])
+            cosines = (_unit_rows(_project(passages[rows], self.vectors)) * share[rows, None]) @ targets.vectors.T
+            found, target = np.divmod(np.flatnonzero(cosines >= min_cosine), len(targets.items))
+            places = windows.start[rows[found]] - targets.starts[target]
+            yield Hits(windows.text[rows[found]], targets.items[target], places, cosines[found, target])
