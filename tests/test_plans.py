@@ -10,6 +10,7 @@ from wellsift.distributed.blocks import Blocks
 from wellsift.distributed.files import Folder
 from wellsift.distributed.kdtree import Metric
 from wellsift.distributed.scratch import shared_folder, workspace
+from wellsift.functions.sql import small_frame
 from wellsift.jobs import capping, encoding, exploring, filling, scoring, screening, search_logs, shaping, tidying
 from wellsift.jobs.classifying import logistic_classify
 from wellsift.roles import Roles
@@ -65,9 +66,9 @@ def test_neighbour_tiles_are_bounded_in_bytes(spark):
 def test_no_query_is_sent_to_an_empty_cell_of_mixed_donors(spark, large_table_methods, monkeypatch):
     visited, match = set(), neighbours._match_in_cells
 
-    def watched(queries, *rest):
+    def watched(queries, *rest, **options):
         visited.update(row.cell for row in queries.collect())
-        return match(queries, *rest)
+        return match(queries, *rest, **options)
 
     monkeypatch.setattr(neighbours, "_match_in_cells", watched)
     points = spark.range(400).selectExpr("id", "array(sin(id), cos(3 * id)) AS point")
@@ -75,6 +76,26 @@ def test_no_query_is_sent_to_an_empty_cell_of_mixed_donors(spark, large_table_me
     assert len(visited) > 5 and neighbours.MIXED_CELL not in visited
 
 
+def test_crowded_cells_are_cut_again_and_lose_no_neighbour(spark, large_table_methods, monkeypatch):
+    fullest, match = [], neighbours._match_in_cells
+
+    def watched(queries, donors, *rest, **options):
+        fullest.append(donors.groupBy("cell").count().agg({"count": "max"}).first()[0])
+        return match(queries, donors, *rest, **options)
+
+    monkeypatch.setattr(neighbours, "_match_in_cells", watched)
+    monkeypatch.setattr(neighbours, "MAX_PILOT_NUMBERS", 400)
+    points = np.random.default_rng(3).random((3200, 2))
+    points[::9, 1] = np.nan
+    rows = [(i, [None if np.isnan(v) else v for v in point], i) for i, point in enumerate(points)]
+    df = small_frame(spark, rows, "id bigint, point array<double>, payload bigint")
+    found = neighbours.nearest_neighbours(df.where("id >= 3000"), df.where("id < 3000"), Metric(np.ones(2))).collect()
+    assert len(found) == 200 and max(fullest) <= neighbours.CROWDED_TILES * 40
+    for row in found:
+        distances = np.nanmean(np.square(points[:3000] - points[row.id]), axis=1)
+        assert [neighbour.id for neighbour in row.neighbours] == distances.argsort()[:5].tolist()
+
+
 def test_a_workspace_removes_its_own_tables_and_nothing_else(spark):
     shared = Folder(spark, shared_folder(spark))
     before = shared.names()

@@ -1,7 +1,7 @@
 """A k-nearest-neighbour join over points that may lack dimensions.
 
-Donors that are measured to be small are broadcast. Otherwise space is cut into cells of bounded size. A
-query first searches its own cell, which bounds its radius, and then only the cells within that radius.
+Donors that are measured to be small are broadcast. Otherwise space is cut into cells, and cells that turn out
+crowded are cut again. A query first searches its own cell, which bounds its radius, and then only the cells within it.
 Either way the result is exact unless an error is allowed, and no step compares all rows with all.
 """
 
@@ -19,12 +19,13 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wellsift.distributed.arrays import tables_of, to_lists, to_matrix
 from wellsift.distributed.kdtree import KdTree, Metric, Search, patterns, shared_dimensions
+from wellsift.distributed.lookups import Lookup
 from wellsift.distributed.parallel import cores, shuffle_partitions, together
 from wellsift.distributed.scratch import materialise
 from wellsift.distributed.shipping import ship_package
 from wellsift.distributed.sizes import fits_broadcast, group_rows, total_bytes
 from wellsift.functions.numbers import uniform_draw
-from wellsift.functions.sql import aggregate, number, quote, select, with_columns
+from wellsift.functions.sql import aggregate, number, quote, select
 
 # Cell borders come from a bounded number of pilot points. They affect the balance of tasks, not the result.
 PILOTS_PER_CELL = 32
@@ -37,8 +38,15 @@ TILES_PER_CORE = 2
 # Neither side of a tile, nor a batch that is routed, holds more bytes of coordinates than this.
 TILE_BYTES = 64 << 20
 
+# A cell whose donors fill more tiles than this is cut again. Its subcells are numbered above the cell's own bits.
+CROWDED_TILES = 4
+CELL_BITS = 32
+
 MIXED_CELL = 0
-TILE = ("cell", "query_part", "donor_part")
+TILE = ("cell", "left_part", "right_part")
+
+# For a map of cells and a table: rows of the table, and a cell for each.
+type Route = Callable[[_CellMap, pa.Table], tuple[np.ndarray, np.ndarray]]
 
 
 def tile_limit(spark: SparkSession, metric: Metric) -> int:
@@ -116,8 +124,8 @@ class _CellMap:
             cells[rows] = first_cell + tree.leaf_of(points[rows])
         return np.arange(len(points)), cells
 
-    def further_cells(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """All other cells that could hold a donor within each query's `radius`."""
+    def cells_in_reach(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All cells that could hold a donor within each query's `radius`."""
         points, wanted, metric = self.matcher.points(queries), queries["wanted"].to_numpy(), self.matcher.metric
         reach = metric.reach(queries["radius"].to_numpy())
         visits = [(MIXED_CELL, np.flatnonzero((reach >= 0) & self.has_mixed))]
@@ -125,17 +133,22 @@ class _CellMap:
             leaves = tree.leaves_in_reach(points, shared_dimensions(points, wanted, mask), reach, metric)
             visits += [(first_cell + leaf, rows) for leaf, rows in leaves]
         rows = np.concatenate([rows for _, rows in visits])
-        cells = np.concatenate([np.full(len(rows), cell) for cell, rows in visits])
+        return rows, np.concatenate([np.full(len(rows), cell) for cell, rows in visits])
+
+    def further_cells(self, queries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The cells in reach, without each query's own."""
+        rows, cells = self.cells_in_reach(queries)
         elsewhere = cells != self.home_cells(queries)[1][rows]
         return rows[elsewhere], cells[elsewhere]
 
 
-def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray, ...]], at_once: int) -> DataFrame:
+def _sent_to_cells(df: DataFrame, cell_map: _CellMap, route: Route) -> DataFrame:
     """One stored copy of a row for each `cell` that `route` names for it."""
+    at_once = tile_limit(df.sparkSession, cell_map.matcher.metric)
 
     def send(batches):
         for table in tables_of(batches, at_once):
-            rows, cells = route(table)
+            rows, cells = route(cell_map, table)
             for start in range(0, len(rows), at_once):
                 part = slice(start, start + at_once)
                 yield from table.take(rows[part]).append_column("cell", pa.array(cells[part])).to_batches()
@@ -143,60 +156,114 @@ def _sent_to_cells(df: DataFrame, route: Callable[[pa.Table], tuple[np.ndarray,
     return materialise(df.mapInArrow(send, StructType([*df.schema]).add("cell", "long")))
 
 
-def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher, keep_all: bool) -> DataFrame:
-    """Search each cell. A cell that is crowded on either side is tiled, so no group outgrows a tile.
-
-    Queries in a cell without donors are returned, without neighbours, only if `keep_all` is set.
-    """
-    query_parts = aggregate(queries, ["cell"], {"query_parts": f"ceil(count(*) / {matcher.tile_rows})"})
-    donor_parts = aggregate(donors, ["cell"], {"donor_parts": f"ceil(count(*) / {matcher.tile_rows})"})
-    parts = query_parts.join(donor_parts, "cell", "left" if keep_all else "inner")
-    one_row_per_cell = materialise(with_columns(parts, {"donor_parts": "coalesce(donor_parts, 1)"}))
+def _tiles(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int | None, how: str):
+    """Both sides cogrouped by cell, in tiles of about so many rows of each; None keeps a cell's right side whole."""
+    left_parts = aggregate(left, ["cell"], {"left_parts": f"ceil(count(*) / {left_rows})"})
+    right_parts = aggregate(right, ["cell"], {"right_parts": f"ceil(count(*) / {right_rows or 'count(*)'})"})
+    parts = Lookup.build(left_parts.join(right_parts, "cell", how).fillna({"right_parts": 1}), ["cell"])
 
     def tiled(df: DataFrame, side: str, other: str):
         columns = list(map(quote, df.columns))
         own_part = f"pmod(xxhash64({', '.join(columns)}), {side}_parts) AS {side}_part"
         other_parts = f"explode(sequence(0L, {other}_parts - 1)) AS {other}_part"
-        copies = df.join(F.broadcast(one_row_per_cell), "cell").selectExpr(*columns, own_part, other_parts)
+        copies = parts.attach(df).selectExpr(*columns, own_part, other_parts)
         # Searching costs far more than the bytes suggest, so these partitions must not be merged by size.
         return copies.repartition(max(shuffle_partitions(df), 4 * cores(df)), *TILE).groupBy(*TILE)
 
-    tiles = tiled(queries, "query", "donor").cogroup(tiled(donors, "donor", "query"))
+    return tiled(left, "left", "right").cogroup(tiled(right, "right", "left"))
+
+
+def _match_in_cells(queries: DataFrame, donors: DataFrame, matcher: _Matcher, keep_all: bool) -> DataFrame:
+    """Search each cell, tile by tile. Queries in a cell without donors are returned only if `keep_all` is set."""
+    tiles = _tiles(queries, donors, matcher.tile_rows, matcher.tile_rows, "left" if keep_all else "inner")
     return tiles.applyInArrow(lambda asking, giving: matcher.match(asking, giving), matcher.schema)
 
 
+def _is_pilot(matcher: _Matcher, n_donors: int | str, purpose: str) -> str:
+    """Expression that draws, of `n_donors`, enough pilots for cells of a tile's size, or as many as are allowed."""
+    most = MAX_PILOT_NUMBERS / len(matcher.metric.scales)
+    wanted = PILOTS_PER_CELL / (CELL_FILL * matcher.tile_rows)
+    return f"{uniform_draw(['id'], 0, purpose)} < least({number(wanted)}, {number(most)} / greatest({n_donors}, 1))"
+
+
+@dataclass(frozen=True)
+class _Subcells:
+    """The `crowded` cells and pilots for each. Tasks build a cell's own map from them, so no process holds all maps.
+
+    There are fewer crowded cells than pilots of the first map, which bounds their broadcast.
+    """
+
+    crowded: DataFrame
+    pilots: DataFrame
+    matcher: _Matcher
+
+    @classmethod
+    def plan(cls, donors: DataFrame, cell_sizes: DataFrame, matcher: _Matcher) -> _Subcells | None:
+        crowded = cell_sizes.where(f"n_donors > {CROWDED_TILES * matcher.tile_rows}")
+        if crowded.isEmpty():
+            return None
+        drawn = donors.join(F.broadcast(crowded), "cell").where(_is_pilot(matcher, "n_donors", "subcell borders"))
+        # Naming the columns anew lets Spark tell them from the donors' own in a cogroup.
+        pilots = materialise(drawn.selectExpr("id AS id", "point AS point", "cell AS cell"))
+        return cls(F.broadcast(materialise(pilots.select("cell").distinct())), pilots, matcher)
+
+    def sent_on(self, placed: DataFrame, route: Route) -> DataFrame:
+        """The rows of crowded cells, once for each subcell that `route` names."""
+        matcher, columns = self.matcher, [name for name in placed.columns if name != "cell"]
+
+        def send(table, pilots):
+            rows, subcells = route(_CellMap.from_pilots(pilots, matcher), table)
+            cells = (subcells + 1) << CELL_BITS | table["cell"].to_numpy()[rows]
+            return table.select(columns).take(rows).append_column("cell", pa.array(cells, pa.int64()))
+
+        inside = placed.join(self.crowded, "cell", "left_semi")
+        schema = StructType([placed.schema[name] for name in columns]).add("cell", "long").toNullable()
+        return _tiles(inside, self.pilots, matcher.tile_rows, None, "inner").applyInArrow(send, schema)
+
+    def refined(self, placed: DataFrame, route: Route) -> DataFrame:
+        """All rows, those of crowded cells in their subcells."""
+        return placed.join(self.crowded, "cell", "left_anti").unionByName(materialise(self.sent_on(placed, route)))
+
+
 def _partitioned_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher, n_donors: int) -> DataFrame:
     # Of donors at one point only the first k can ever be chosen. Spark applies this limit before the shuffle.
     ranked = donors.selectExpr("*", "row_number() OVER (PARTITION BY xxhash64(point), point ORDER BY id) AS place")
     donors = materialise(ranked.where(f"place <= {matcher.k}").drop("place"))
-    most_pilots = MAX_PILOT_NUMBERS / len(matcher.metric.scales)
-    pilot_share = min(PILOTS_PER_CELL / (CELL_FILL * matcher.tile_rows), most_pilots / max(n_donors, 1))
-    pilots = donors.where(f"{uniform_draw(['id'], 0, 'cell borders')} < {number(pilot_share)}")
+    pilots = donors.where(_is_pilot(matcher, n_donors, "cell borders"))
     cells = _CellMap.from_pilots(pilots.select("id", "point").toArrow(), matcher)
-    at_once = tile_limit(donors.sparkSession, matcher.metric)
-    placed = _sent_to_cells(donors, cells.donor_cells, at_once)
-    cells = replace(cells, has_mixed=not placed.where(f"cell = {MIXED_CELL}").isEmpty())
-
-    def search(asking: DataFrame, route: Callable, keep_all: bool = False) -> DataFrame:
-        return _match_in_cells(_sent_to_cells(asking, route, at_once), placed, matcher, keep_all)
+    placed = _sent_to_cells(donors, cells, _CellMap.donor_cells)
+    cell_sizes = materialise(aggregate(placed, ["cell"], {"n_donors": "count(*)"}))
+    cells = replace(cells, has_mixed=not cell_sizes.where(f"cell = {MIXED_CELL}").isEmpty())
 
     def nearest(found: DataFrame) -> DataFrame:
         merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {matcher.k})"
         return aggregate(found, queries.columns, {"neighbours": merged})
 
-    at_home = materialise(nearest(search(queries, cells.home_cells, keep_all=True)))
+    homes = _sent_to_cells(queries, cells, _CellMap.home_cells)
+    if subcells := _Subcells.plan(placed, cell_sizes, matcher):
+        placed, homes = subcells.refined(placed, _CellMap.donor_cells), subcells.refined(homes, _CellMap.home_cells)
+    at_home = materialise(nearest(_match_in_cells(homes, placed, matcher, keep_all=True)))
+
     radius = f"coalesce(get(neighbours, {matcher.k - 1}).distance, double('inf'))"
-    return nearest(at_home.union(search(select(at_home, queries.columns, {"radius": radius}), cells.further_cells)))
+    bounded = select(at_home, queries.columns, {"radius": radius})
+    visits = _sent_to_cells(bounded, cells, _CellMap.further_cells)
+    if subcells:
+        next_door = subcells.sent_on(_sent_to_cells(bounded, cells, _CellMap.home_cells), _CellMap.further_cells)
+        visits = subcells.refined(visits, _CellMap.cells_in_reach).unionByName(materialise(next_door))
+    return nearest(at_home.union(_match_in_cells(visits, placed, matcher, keep_all=False)))
 
 
 def _broadcast_join(queries: DataFrame, donors: DataFrame, matcher: _Matcher) -> DataFrame:
+    """The result is stored, so that the executors can drop the donors."""
     shared = queries.sparkSession.sparkContext.broadcast(donors.toArrow().combine_chunks())
 
     def search(batches):
         for table in tables_of(batches, matcher.tile_rows):
             yield from matcher.match(table, shared.value).to_batches()
 
-    return queries.mapInArrow(search, matcher.schema)
+    found = materialise(queries.mapInArrow(search, matcher.schema))
+    shared.destroy()
+    return found
 
 
 def nearest_neighbours(queries: DataFrame, donors: DataFrame, metric: Metric, k: int = 5) -> DataFrame:
