@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from itertools import chain, combinations
 from typing import ClassVar, NamedTuple
@@ -19,10 +19,13 @@ from wellsift.distributed.parallel import for_each, together
 from wellsift.functions.sql import quote, select
 from wellsift.learning.design import PREPROCESSING, Design, Moments
 from wellsift.operators.sampling import FOLDS, fit_folds, stratified_sample
-from wellsift.roles import Roles
+from wellsift.roles import Roles, without_fold
 
 MAX_FIT_ROWS = 250_000
 
+# Adds to the rows, for the given folds of each fold expression, the columns that `without_fold` names.
+type Relearn = Callable[[DataFrame, Mapping[str, Sequence[int]]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Learner(ABC):
@@ -32,7 +35,7 @@ class Learner(ABC):
     models_per_batch: ClassVar[int] = 32
     # Whether further settings on the same rows cost next to nothing.
     settings_share_work: ClassVar[bool] = False
-    # Whether only the order of input values matters. All folds then share one design, so rows are binned once.
+    # Whether only the order of input values matters. Folds with the same inputs then share one binning.
     works_on_bins: ClassVar[bool] = False
 
     @classmethod
@@ -163,11 +166,13 @@ def _take_census(blocks: Blocks, roles: Roles, repeats: int) -> dict[int | None,
 class TrainingSet:
     """Labelled rows with numeric features, packed once and shared by all models trained on them.
 
-    Folds are numbered through all repetitions. `census` describes the rows outside each fold.
+    Folds are numbered through all repetitions. `census` describes the rows outside each fold. `stored` lists what the
+    blocks hold: the features, followed by their versions for single folds.
     """
 
     rows: DataFrame
     roles: Roles
+    stored: Roles
     seed: int
     fold_expressions: tuple[str, ...]
     blocks: Blocks
@@ -176,18 +181,31 @@ class TrainingSet:
 
     @classmethod
     def pack(
-        cls, rows: DataFrame, roles: Roles, seed: int, repeats: int = 0, max_fit_rows: int | None = MAX_FIT_ROWS
+        cls,
+        rows: DataFrame,
+        roles: Roles,
+        seed: int,
+        repeats: int = 0,
+        max_fit_rows: int | None = MAX_FIT_ROWS,
+        relearn: Relearn | None = None,
     ) -> TrainingSet:
         """`repeats` is the number of independent five-fold divisions. `rows` is read several times.
 
         Boosted trees and random forests, which take thousands of passes, are fitted on a seeded, stratified sample of
         `max_fit_rows` rows; None or 0 fits them on all. Other models use all rows, and every row is always scored.
+
+        Where `relearn` gives a feature a version for a fold, the models of that fold are fitted and scored on it.
         """
         dividing = (partial(fit_folds, rows, roles, seed, repeat) for repeat in range(repeats))
         n_rows, *divisions = together(rows.sparkSession, rows.count, *dividing)
         folds = tuple(f"{division.expression} + {repeat * FOLDS}" for repeat, division in enumerate(divisions))
-        blocks = Blocks.pack(rows, roles, n_rows, folds)
-        return cls(rows, roles, seed, folds, blocks, _take_census(blocks, roles, repeats), max_fit_rows)
+        stored = roles
+        if relearn:
+            rows = relearn(rows, {sql: range(repeat * FOLDS, (repeat + 1) * FOLDS) for repeat, sql in enumerate(folds)})
+            versions = {without_fold(name, fold) for fold in range(repeats * FOLDS) for name in roles.numeric}
+            stored = replace(roles, numeric=(*roles.numeric, *(name for name in rows.columns if name in versions)))
+        blocks = Blocks.pack(rows, stored, n_rows, folds)
+        return cls(rows, roles, stored, seed, folds, blocks, _take_census(blocks, stored, repeats), max_fit_rows)
 
     @cached_property
     def fitting_blocks(self) -> Blocks:
@@ -195,7 +213,7 @@ class TrainingSet:
         if not self.max_fit_rows or self.blocks.n_rows <= self.max_fit_rows:
             return self.blocks
         sample = stratified_sample(self.rows, self.roles, self.seed, self.max_fit_rows)
-        return Blocks.pack(sample, self.roles, self.max_fit_rows, self.fold_expressions)
+        return Blocks.pack(sample, self.stored, self.max_fit_rows, self.fold_expressions)
 
     @property
     def folds(self) -> range:
@@ -216,11 +234,12 @@ class TrainingSet:
 
     def _designs(self, keys: Sequence[tuple]) -> dict[tuple, Design]:
         """A design per (fold left out, preprocessing, features, scaled ones). Only pair products need another pass."""
-        plain, moments, place_of = [], {}, {name: place for place, name in enumerate(self.roles.numeric)}
+        plain, moments, place_of = [], {}, {name: place for place, name in enumerate(self.stored.numeric)}
         for number, (fold, preprocess, features, _) in enumerate(keys):
-            columns = np.array([place_of[name] for name in features], dtype=np.intp)
+            columns = np.array([place_of.get(without_fold(name, fold), place_of[name]) for name in features], np.intp)
             moments[number] = Moments(*(part[columns] for part in self.census[fold].moments))
-            plain.append(Design(feature_vector(self.roles), columns, moments[number].mean, preprocess == "poly"))
+            source = feature_vector(self.roles if fold is None else self.stored)
+            plain.append(Design(source, columns, moments[number].mean, preprocess == "poly"))
 
         def of_products(block: Block):
             for number, design in enumerate(plain):
@@ -240,7 +259,8 @@ class TrainingSet:
         keys = []
         for setting, fold in requests:
             features = self.roles.numeric if setting.features is None else setting.features
-            keys.append((None if setting.learner.works_on_bins else fold, setting.preprocess, features, setting.scaled))
+            shares_design = setting.learner.works_on_bins and self.stored == self.roles
+            keys.append((None if shares_design else fold, setting.preprocess, features, setting.scaled))
         designs = self._designs(list(dict.fromkeys(keys)))
         tasks = [Task(setting.learner, designs[key], fold) for (setting, fold), key in zip(requests, keys)]
 

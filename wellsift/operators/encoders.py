@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, product
 
 from pyspark.sql import DataFrame
 
 from wellsift.distributed.lookups import ValueTable, learnt_column
-from wellsift.functions.sql import aggregate_values, array, literal, quote, select, with_columns
+from wellsift.distributed.parallel import for_each
+from wellsift.distributed.scratch import materialise
+from wellsift.functions.sql import aggregate, aggregate_values, array, literal, quote, select, with_columns
 from wellsift.functions.values import translated
 from wellsift.operators.association import per_class_counts
 from wellsift.operators.evidence import class_pairs, weigh_values
-from wellsift.roles import Roles
+from wellsift.roles import Roles, without_fold
 
 ENCODERS = ("onehot", "binary", "count", "ordinal", "woe", "ordinal_target", "mean_target")
 SUPERVISED_ENCODERS = frozenset({"woe", "ordinal_target", "mean_target"})
@@ -39,9 +41,28 @@ def _learn_values(df: DataFrame, roles: Roles, encoders: set[str]) -> ValueTable
     if by_appearance:
         sums["first_key"] = f"min({quote(roles.key)})"
     using = [roles.label] * supervised + [roles.key] * by_appearance
-    counts = aggregate_values(df, roles.categorical, ["value"], sums, using)
+    return _from_counts(aggregate_values(df, roles.categorical, ["value"], sums, using), roles, encoders)
+
+
+def _learn_without_folds(
+    df: DataFrame, roles: Roles, encoders: set[str], division: str, folds: Sequence[int]
+) -> list[ValueTable]:
+    """What supervised `encoders` learn from the rows outside each fold. The rows are counted once, by fold."""
+    counts, divided = per_class_counts(roles), with_columns(df, {"_fold": division})
+    keys, using = ["value", "_fold"], [roles.label, "_fold"]
+    by_fold = materialise(aggregate_values(divided, roles.categorical, keys, counts, using))
+    class_total = " + ".join(f"{c} * n_{c}" for c in roles.classes)
+    sums = {name: f"sum({name})" for name in counts} | {"mean_target": f"sum({class_total}) / sum(n)"}
+
+    def learn(fold: int) -> ValueTable:
+        return _from_counts(aggregate(by_fold.where(f"_fold != {fold}"), ["feature", "value"], sums), roles, encoders)
+
+    return for_each(df.sparkSession, learn, folds)
+
+
+def _from_counts(counts: DataFrame, roles: Roles, encoders: set[str]) -> ValueTable:
     values = weigh_values(counts, class_pairs(roles)) if "woe" in encoders else ValueTable.build(counts)
-    if by_appearance:
+    if encoders & {"ordinal", "binary"}:
         values = values.with_totals_before(["first_key", "value"], {"ordinal": "1"})
     if "ordinal_target" in encoders:
         values = values.with_totals_before(["mean_target", "value"], {"ordinal_target": "1"})
@@ -183,11 +204,27 @@ class CategoryEncoder:
         made = [name for feature in self.roles.categorical for e in self.encoders for name in self.columns(feature, e)]
         return replace(self.roles, numeric=(*self.roles.numeric, *made), categorical=())
 
-    def apply(self, df: DataFrame, keep_sources: bool = False) -> DataFrame:
-        """Add the encodings, and drop the categories unless `keep_sources` is set."""
+    def apply(self, df: DataFrame, keep_sources: bool = False, fold: int | None = None) -> DataFrame:
+        """Add the encodings, and drop the categories unless `keep_sources` is set.
+
+        If the encoder was learnt without a `fold`, its columns are named by `roles.without_fold`.
+        """
         sources, outputs = self.roles.categorical, {}
         for feature, encoder in product(sources, self.encoders):
-            outputs |= self._encoded(feature, encoder)
+            outputs |= {without_fold(name, fold): sql for name, sql in self._encoded(feature, encoder).items()}
         needed = ChainMap(*map(self._looked_up, self.encoders))
         others = [name for name in df.columns if keep_sources or name not in sources]
         return select(self.values.attach(df, sources, needed) if needed else df, others, outputs)
+
+    def relearn(self, labelled: DataFrame, divisions: Mapping[str, Sequence[int]]) -> DataFrame:
+        """Add the encodings that use the class once more for every fold, learnt from the rows outside it.
+
+        A model that is scored on a fold then gets no input that has seen that fold's classes. `divisions` has the
+        expression for a row's fold in each repetition, with the folds it can give.
+        """
+        supervised, encoded = tuple(name for name in self.encoders if name in SUPERVISED_ENCODERS), labelled
+        for division, folds in divisions.items() if supervised else ():
+            tables = _learn_without_folds(labelled, self.roles, set(supervised), division, folds)
+            for fold, values in zip(folds, tables):
+                encoded = replace(self, values=values, encoders=supervised).apply(encoded, keep_sources=True, fold=fold)
+        return encoded

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -26,9 +27,9 @@ def split_rows(tables: Tables, test_share: float = TEST_SHARE, seed: int = SEED)
 
 @dataclass(frozen=True)
 class Experiment:
-    """The labelled rows as numbers with their `split`, and the encoder that was learnt on the 'train' rows."""
+    """The labelled rows with their `split`, and the encoder that was learnt on the 'train' rows."""
 
-    rows: DataFrame
+    source: DataFrame
     encoder: CategoryEncoder
 
     @classmethod
@@ -39,8 +40,12 @@ class Experiment:
     @classmethod
     def encode(cls, rows: DataFrame, encoders: Sequence[str]) -> Experiment:
         """Encode the result of `split_rows`."""
-        encoder = CategoryEncoder.fit(rows.where("split = 'train'"), CORE_FEATURES, encoders)
-        return cls(encoder.apply(rows), encoder)
+        return cls(rows, CategoryEncoder.fit(rows.where("split = 'train'"), CORE_FEATURES, encoders))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows as numbers."""
+        return self.encoder.apply(self.source)
 
     @property
     def roles(self) -> Roles:
@@ -55,8 +60,9 @@ class Experiment:
         return self.rows.where("split = 'test'")
 
     def packed(self, repeats: int = 0) -> TrainingSet:
-        """The training rows ready for learners, with `repeats` five-fold divisions."""
-        return TrainingSet.pack(self.train, self.roles, SEED, repeats)
+        """The training rows ready for learners, with `repeats` five-fold divisions and encodings for each fold."""
+        train = self.encoder.apply(self.source.where("split = 'train'"), keep_sources=True)
+        return TrainingSet.pack(train, self.roles, SEED, repeats, relearn=self.encoder.relearn)
 
     def predictions(self, model: Classifier) -> DataFrame:
         """(id, class, split, predicted) for every labelled row."""

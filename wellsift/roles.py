@@ -6,6 +6,11 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 
+def without_fold(feature: str, fold: int | None) -> str:
+    """The column that holds a learnt feature as it comes out when a fold is left out of the learning."""
+    return feature if fold is None else f"{feature}_without_fold_{fold}"
+
+
 @dataclass(frozen=True)
 class Roles:
     """The features, row key and class column of a table. Classes are coded 0 to `n_classes` - 1.
