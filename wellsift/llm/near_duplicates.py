@@ -32,6 +32,14 @@ SET_HASH = ["set_high", "set_low"]
 LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 
 
+def _distinct_texts(docs: DataFrame, ids: DataFrame, repeated: DataFrame, store: Store) -> DataFrame:
+    """The distinct rows that have these ids. Only the texts of `repeated` ids are shuffled to be compared."""
+    marked = store(ids.join(repeated, "doc_id", "left"))
+    single, several = (marked.where(f"n_rows IS {state}").select("doc_id") for state in ("NULL", "NOT NULL"))
+    texts = docs.join(join_side(single), "doc_id", "left_semi")
+    return texts if several.isEmpty() else texts.union(docs.join(join_side(several), "doc_id", "left_semi").distinct())
+
+
 def _links_to_own_sets(sketches: DataFrame, repeated: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links (a, b) from each of the `repeated` ids to the nodes that stand for its texts."""
     own = sketches.where(LINKABLE).select("doc_id", *SET_HASH).distinct().join(repeated, "doc_id", "left_semi")
@@ -75,32 +83,33 @@ class NearDuplicates:
         hashes, sizes = shingle_sets(texts, self.shingle_words)
         return {"shingles": to_lists(hashes.view(np.int64), sizes)}
 
-    def _confirmed(self, stars: DataFrame, sets: DataFrame) -> DataFrame:
+    def _confirmed(self, stars: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
         """The candidates that are links. The centres' sets are joined last, so that no shuffle repeats them."""
-        centres = sets.toDF("centre", "centre_shingles")
-        pairs = salted_join(stars.join(sets, "node"), centres, ["centre"], "inner", key_source=stars)
+        centre_ids = join_side(store(stars.select("centre").distinct()))
+        centres = sets.toDF("centre", "centre_shingles").join(centre_ids, "centre", "left_semi")
+        pairs = salted_join(sets.join(join_side(stars), "node"), centres, ["centre"], "inner", key_source=stars)
         shared, both = "size(array_intersect(shingles, centre_shingles))", "size(shingles) + size(centre_shingles)"
         linked = pairs.where(f"{100 + self.percent}L * {shared} >= {self.percent}L * ({both})")
         return linked.selectExpr("node AS a", "centre AS b")
 
-    def _links(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+    def _links(self, docs: DataFrame, nodes: DataFrame, repeated: DataFrame, store: Store) -> DataFrame:
         """Enough confirmed links (a, b) to connect all nodes that similarity connects."""
         memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
         buckets = memberships.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
         shared = store(salted_join(memberships, buckets.where("members > 1"), ["bucket"], "inner"))
         stars = store(shared.where("node != centre").select("node", "centre").distinct())
 
-        candidates = store(stars.selectExpr("explode(array(node, centre)) AS doc_id").distinct())
-        texts = docs.join(join_side(candidates), "doc_id", "left_semi").distinct()
+        candidates = stars.selectExpr("explode(array(node, centre)) AS doc_id").distinct()
+        texts = _distinct_texts(docs, candidates, repeated, store)
         shingles = per_text(docs.sparkSession, self._full_sets, "shingles array<bigint>")["shingles"]
         sets = store(texts.select(F.col("doc_id").alias("node"), shingles.alias("shingles")))
-        links = store(self._confirmed(stars, sets))
+        links = store(self._confirmed(stars, sets, store))
 
         labelled = shared.where("members > 2").join(connected_components(links, store), "node", "left")
         labelled = store(labelled.selectExpr("bucket", "node", "coalesce(component, node) AS component"))
         split = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS split")).where("split")
         unsettled = salted_join(labelled, split, ["bucket"], "left_semi").select("node", "component").distinct()
-        return links.union(missing_links(sets.join(unsettled, "node"), self.percent, store))
+        return links.union(missing_links(sets.join(join_side(store(unsettled)), "node"), self.percent, store))
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """For every row: doc_id, n_shingles, component_id (the smallest id that links lead to), and kept (its own).
@@ -117,7 +126,7 @@ class NearDuplicates:
             repeated = store(by_id.where("n_rows > 1"))
             copies = sketches.where(LINKABLE).groupBy(*SET_HASH)
             nodes = store(copies.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
-            links = self._links(docs, nodes, store)
+            links = self._links(docs, nodes, repeated, store)
             labelled = _with_components(sketches.drop("buckets"), nodes.drop("buckets"), links, repeated, store)
             return materialise_columns(labelled.withColumn("kept", F.expr("doc_id <=> component_id")))
 
