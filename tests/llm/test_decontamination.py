@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -67,6 +68,37 @@ def test_the_index_recalls_what_an_exhaustive_search_finds(spark, medium_dir):
     assert len(wanted) > 170 and len(found & wanted) >= 0.95 * len(wanted) and len(found - wanted) <= 3
 
 
+def test_no_paraphrase_is_missed_when_words_are_replaced_throughout(spark):
+    chance = random.Random(3)
+    items, texts = [(n, prose(5000 + n, 20 + n % 40)) for n in range(200)], []
+    for n, item in items:
+        words = item.split()
+        for place in chance.sample(range(len(words) - 3), chance.randint(len(words) // 3 + 1, len(words) // 2)):
+            words[place] = f"x{n}a{place}"
+        texts.append((n, " ".join([*(f"x{n}b{i}" for i in range(n % 50)), *words, *(f"y{i}" for i in range(n % 7))])))
+    leaks = Decontaminator().leaks(frame(spark, texts), small_frame(spark, items, SCHEMAS["benchmark"]))
+    assert leaks.where("doc_id = item_id AND kind = 'paraphrase' AND overlap BETWEEN 0.5 AND 0.7").count() == len(texts)
+
+
+def test_leaks_are_exactly_those_of_checking_every_stretch(spark):
+    chance, rules, others = random.Random(4), Decontaminator(), prose(1, 500).split()
+    items = [prose(6000 + n, length).split() for n, length in enumerate((6, 9, 14, 21, 30, 45, 70))]
+    texts = [prose(n, chance.randint(0, 120)).split() for n in range(150)]
+    for text in texts * 2:
+        place, words = chance.randint(0, len(text)), chance.choice(items)
+        text[place:place] = chance.choice([words[2:15], *[reworded(words, chance.uniform(0, 0.9), others, chance)] * 4])
+    wanted = []
+    for (doc_id, text), (item_id, words) in product(enumerate(texts), enumerate(items)):
+        item, width = Item(item_id, words, words[-3:]), len(words) + len(words) // 4 * 2 + 32
+        verdicts = (rules.verdict(item, text[start : start + width]) for start in range(len(text)))
+        if leaking := [verdict for verdict in verdicts if verdict[1]]:
+            wanted.append((doc_id, item_id, *max(leaking)))
+    benchmark = small_frame(spark, enumerate(map(" ".join, items)), SCHEMAS["benchmark"])
+    leaks = rules.leaks(documents(spark, map(" ".join, texts)), benchmark)
+    assert {kind for *_, kind in wanted} == {"copy", "paraphrase", "excerpt"}
+    assert rows_of(leaks, "doc_id", "item_id", "overlap", "kind") == wanted
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 1500])
 def test_kinds_of_leak_among_odd_rows(spark, block_bytes):
     question, long = prose(7001, 30).split(), prose(7002, 80).split()

@@ -1,8 +1,8 @@
 """Finding documents that hold a benchmark item, word for word or reworded.
 
-A latent semantic index proposes places where a document resembles an item. Each place is then checked on the words
-themselves, without regard to case and punctuation: for their longest common subsequence with the item, for the item's
-answer, and for a long unbroken excerpt.
+A filter that loses nothing proposes the parts of a document that can hold an item. Their stretches are then checked on
+the words themselves, without regard to case and punctuation: for their longest common subsequence with the item, for
+the item's answer, and for a long unbroken excerpt. A latent semantic index rates how close each leak is to its item.
 """
 
 from __future__ import annotations
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from wellsift.distributed.scratch import materialise_columns, workspace
 from wellsift.distributed.sizes import join_side
 from wellsift.functions.sql import small_frame
-from wellsift.llm.latent_index import PASSAGE_WORDS, LatentIndex
+from wellsift.llm.latent_index import LatentIndex
 from wellsift.llm.runs import bounds_of, spans
 from wellsift.llm.text import Columns, Words, map_chunks
+from wellsift.llm.word_filter import WordFilter
 
 LEAK_FIELDS = "doc_id bigint, text_hash bigint, item_id bigint, overlap double, cosine double, kind string"
-# Hits whose places lie this close together are checked as one.
-PLACE_WORDS = 8
+# On either side, a stretch is longer than its item by a quarter of the item and this many words.
+MARGIN_WORDS = 16
 
 
 def common_subsequence(item: Sequence[int], text: Sequence[int]) -> int:
@@ -54,6 +55,10 @@ class Item(NamedTuple):
     words: list[int]
     answer: list[int]
 
+    @property
+    def stretch_words(self) -> int:
+        return len(self.words) + 2 * (len(self.words) // 4 + MARGIN_WORDS)
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -68,7 +73,6 @@ class Decontaminator:
     else its last `closing_words` words. The benchmark is indexed in blocks of about `block_bytes`, one after the other.
     """
 
-    min_cosine: float = 0.7
     rank: int = 96
     fit_passages: int = 100_000
     copy_overlap: float = 0.7
@@ -91,25 +95,44 @@ class Decontaminator:
             return overlap, "paraphrase"
         return overlap, "excerpt" if share_a_run(item.words, stretch, self.excerpt_words) else None
 
-    def _leaks_in_chunk(self, index: LatentIndex, items: list[Item], chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words = Words.normalised(chunk["text"])
-        places: dict[tuple[int, int, int], float] = {}
-        for hits in index.search(words, self.min_cosine):
-            keys = zip(hits.text.tolist(), hits.item.tolist(), (hits.place // PLACE_WORDS * PLACE_WORDS).tolist())
-            for key, cosine in zip(keys, hits.cosine.tolist()):
-                places[key] = max(cosine, places.get(key, 0.0))
+    def _best_stretch(self, item: Item, text: list[int]) -> tuple[float, str, list[int]] | None:
+        """The overlap, kind and words of the stretch that leaks an item most completely, if any leaks it.
 
+        More words never give a weaker verdict, so a range of stretches is halved only while all of it beats the best.
+        """
+        best, ranges = None, [(0, max(len(text) - item.stretch_words, 0))]
+        while ranges:
+            first, last = ranges.pop()
+            covered = text[first : last + item.stretch_words]
+            overlap, kind = self.verdict(item, covered)
+            if not kind or (best and (overlap, kind) <= best[:2]):
+                continue
+            if first == last:
+                best = overlap, kind, covered
+            else:
+                middle = (first + last) // 2
+                ranges += [(middle + 1, last), (first, middle)]
+        return best
+
+    def _word_filter(self, words: Words, items: list[Item], rarity: np.ndarray) -> WordFilter:
+        by_share = (min(self.copy_overlap, self.paraphrase_overlap) * words.lengths).astype(np.int64)
+        matched = np.maximum(by_share, np.minimum(self.min_matched, words.lengths))
+        widths = np.array([item.stretch_words for item in items])
+        return WordFilter.of(words, rarity, widths, matched, self.excerpt_words)
+
+    def _leaks_in_chunk(
+        self, index: LatentIndex, word_filter: WordFilter, items: list[Item], chunk: pa.RecordBatch
+    ) -> Iterator[Columns]:
+        words = Words.normalised(chunk["text"])
         codes, leaks = index.term_codes(words)[words.codes], {}
-        for (row, number, place), cosine in places.items():
-            item, text = items[number], codes[words.bounds[row] : words.bounds[row + 1]]
-            slack = len(item.words) // 4 + PASSAGE_WORDS
-            stretch = text[max(place - slack, 0) : place + PLACE_WORDS + len(item.words) + slack]
-            overlap, kind = self.verdict(item, stretch.tolist())
-            if kind:
-                leaks[row, number] = max((overlap, cosine, kind), leaks.get((row, number), ()))
+        for row, number, start, stop in word_filter.regions(words, codes):
+            if best := self._best_stretch(items[number], codes[start:stop].tolist()):
+                overlap, kind, stretch = best
+                leak = overlap, kind, index.cosine(items[number].words, stretch)
+                leaks[row, number] = max(leak, leaks.get((row, number), ()))
         if leaks:
             rows = chunk.select(["doc_id", "text_hash"]).take([row for row, _ in leaks])
-            found = dict(zip(("overlap", "cosine", "kind"), zip(*leaks.values())))
+            found = dict(zip(("overlap", "kind", "cosine"), zip(*leaks.values())))
             yield {**rows.to_pydict(), "item_id": [items[number].item_id for _, number in leaks], **found}
 
     def _items(self, block: pa.Table) -> tuple[Words, list[Item]]:
@@ -130,7 +153,8 @@ class Decontaminator:
         if not items:
             return small_frame(docs.sparkSession, [], LEAK_FIELDS)
         index = LatentIndex.fit(docs, words, self.rank, self.fit_passages)
-        shared = docs.sparkSession.sparkContext.broadcast((index, items))
+        word_filter = self._word_filter(words, items, index.weights)
+        shared = docs.sparkSession.sparkContext.broadcast((index, word_filter, items))
         texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         found = map_chunks(texts, lambda chunk: self._leaks_in_chunk(*shared.value, chunk), LEAK_FIELDS)
         stored = materialise_columns(found)
@@ -140,7 +164,7 @@ class Decontaminator:
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per row of `docs` and item (item_id, text) that it leaks, with the columns of `LEAK_FIELDS`.
 
-        Every passage of every whole text is searched, and no word-for-word copy is missed. Null and empty texts, on
+        The result is that of checking every stretch of every whole text against every item. Null and empty texts, on
         either side, match nothing. Items with the same text count as one, under their smallest id.
         """
         answer = F.expr("coalesce(string(answer), '')") if "answer" in benchmark.columns else F.lit("")

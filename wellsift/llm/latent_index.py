@@ -1,4 +1,4 @@
-"""Latent semantic retrieval of passages that resemble those of a set of items.
+"""How closely passages resemble those of a set of items, in a latent semantic space.
 
 Texts are cut into overlapping passages, weighted by TF-IDF with frequencies from the whole corpus, and projected on the
 leading singular vectors of the passage matrix. Only the items' words are dimensions of that matrix, since no other word
@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +24,6 @@ from wellsift.llm.text import Columns, Words, map_chunks
 PASSAGE_WORDS = 12
 # The strides have no common factor, so somewhere in a copy a passage of the text meets one of the item exactly.
 TEXT_STRIDE, ITEM_STRIDE = 4, 3
-# That takes an item of this many words. The copies of shorter ones are recognised by their opening words.
-ALIGNING_WORDS = PASSAGE_WORDS + (TEXT_STRIDE - 1) * ITEM_STRIDE
-OPENING_WORDS, OPENING_COSINE = 6, 0.999
 # Besides the items' words, numbered from 0, a passage holds these two codes.
 OTHER_WORD, NO_WORD = -2, -1
 
@@ -107,25 +102,6 @@ def singular_vectors(rows: DataFrame, weights: np.ndarray, rank: int, seed: int
     return basis @ rotation[:, ::-1][:, :rank]
 
 
-class Hits(NamedTuple):
-    """Passages of texts that resemble one of an item, with the place in the text at which the item would start."""
-
-    text: np.ndarray
-    item: np.ndarray
-    place: np.ndarray
-    cosine: np.ndarray
-
-
-class Targets(NamedTuple):
-    """Unit vectors of passages of `size` words, with their items and places; and the stride for cutting texts."""
-
-    size: int
-    text_stride: int
-    vectors: np.ndarray
-    items: np.ndarray
-    starts: np.ndarray
-
-
 @dataclass(frozen=True)
 class LatentIndex:
     """`vectors` has the weighted latent vector of every code."""
@@ -160,47 +136,20 @@ class LatentIndex:
             basis = singular_vectors(store(corpus_rows.union(item_rows)), weights, rank)
         return cls(items, weights, np.pad(basis, ((0, 2), (0, 0))) * weights[:, None])
 
-    @cached_property
-    def _item_passages(self) -> Targets:
-        codes, items, starts, _ = self.items.windows(PASSAGE_WORDS, ITEM_STRIDE)
-        return Targets(PASSAGE_WORDS, TEXT_STRIDE, _unit_rows(_project(codes, self.vectors)), items, starts)
-
-    @cached_property
-    def _openings(self) -> Targets | None:
-        """Passages from the first few words of each short item, one of which any copy of it must meet exactly."""
-        shortest = int(self.items.lengths.min())
-        if shortest >= ALIGNING_WORDS:
-            return None
-        stride = int(np.clip(shortest - OPENING_WORDS + 1, 1, TEXT_STRIDE))
-        size = min(shortest - stride + 1, PASSAGE_WORDS)
-        codes, items, starts, _ = self.items.windows(size, 1)
-        opens = (starts < stride) & (self.items.lengths[items] < ALIGNING_WORDS)
-        return Targets(size, stride, _unit_rows(_project(codes[opens], self.vectors)), items[opens], starts[opens])
-
     def term_codes(self, words: Words) -> np.ndarray:
         return _term_codes(words, self.items.distinct)
 
-    def search(self, words: Words, min_cosine: float) -> Iterator[Hits]:
-        """All pairs of a text's and an item's passage that reach `min_cosine`, in portions.
+    def _passages(self, codes: list[int], stride: int) -> np.ndarray:
+        words = Words(self.items.distinct, np.array(codes), np.array([0, len(codes)]))
+        return words.windows(PASSAGE_WORDS, stride).codes
+
+    def cosine(self, item: list[int], stretch: list[int]) -> float:
+        """The greatest cosine of a passage of an item with one of a stretch of text, both given as codes.
 
-        The cosine is that in the latent space, times the share of the text passage's length that lies in the items'
-        words. Every word-for-word copy of an item gives a hit, whatever its length and whatever surrounds it.
+        It is that in the latent space, times the share of the text passage's length that lies in the items' words.
         """
-        yield from self._similar(words, self._item_passages, min_cosine)
-        if self._openings:
-            yield from self._similar(words, self._openings, OPENING_COSINE)
-
-    def _similar(self, words: Words, targets: Targets, min_cosine: float) -> Iterator[Hits]:
-        windows = words.windows(targets.size, targets.text_stride)
-        passages = self.term_codes(words)[windows.codes]
-        squares = (self.weights**2)[passages]
+        targets, passages = self._passages(item, ITEM_STRIDE), self._passages(stretch, TEXT_STRIDE)
+        squares = self.weights[passages] ** 2
         share = np.sqrt(np.einsum("ij,ij->i", squares, passages >= 0) / squares.sum(axis=1))
-        # A passage whose share is too low by itself need not be projected.
-        hopeful = np.flatnonzero(share >= min_cosine)
-        step = int(np.clip(PASSAGES_AT_ONCE**2 // len(targets.items), 1, 8 * PASSAGES_AT_ONCE))
-        for first in range(0, len(hopeful), step):
-            rows = hopeful[first : first + step]
-            cosines = (_unit_rows(_project(passages[rows], self.vectors)) * share[rows, None]) @ targets.vectors.T
-            found, target = np.divmod(np.flatnonzero(cosines >= min_cosine), len(targets.items))
-            places = windows.start[rows[found]] - targets.starts[target]
-            yield Hits(windows.text[rows[found]], targets.items[target], places, cosines[found, target])
+        of_item, of_text = (_unit_rows(_project(codes, self.vectors)) for codes in (targets, passages))
+        return float(((of_text * share[:, None]) @ of_item.T).max())
