@@ -64,6 +64,19 @@ def test_the_model_keeps_to_its_size(spark):
     assert small.identify(pa.array(["the", "die"]))["lang_pred"].to_pylist() == ["en", "de"]
 
 
+def test_a_table_that_fits_is_held_whole(spark, model):
+    tight = fitted(spark, TRAINING.items(), longest_gram=3, max_entries=len(model.entry_gains))
+    assert tight.keys.tolist() == model.keys.tolist()
+
+
+def test_predictions_do_not_depend_on_how_many_features_tasks_hold(spark, model):
+    texts = ["cat", "katze", "cat cat die sache", "the schatz", "things", "qaq", "qq", "漢字", *ODD_TEXTS[:-1]]
+    docs = with_clashing_columns(frame(spark, [*enumerate(texts), (1, "katze"), (None, "und")]))
+    small = fitted(spark, TRAINING.items(), longest_gram=3, max_entries=8)
+    wanted = [(doc_id, lang, pytest.approx(score)) for doc_id, lang, score in rows_of(model.predict(docs))]
+    assert len(small.entry_gains) <= 8 and rows_of(small.predict(docs)) == wanted
+
+
 def test_empty_tables(spark, model):
     assert model.predict(documents(spark, [])).collect() == []
     assert rows_of(fitted(spark, []).predict(documents(spark, ["words"]))) == [(0, "und", 0)]

@@ -2,30 +2,36 @@
 
 A word that any language knows scores its log frequency in each language. Any other word scores the mean log frequency
 of its known character n-grams, at the greatest length at which it has some. A text's score is the sum over its words.
+
+Every feature that was counted is used. Tasks hold them all if they fit, and otherwise the rarest are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellsift.distributed.scratch import workspace
+from wellsift.distributed.arrays import to_lists
+from wellsift.distributed.lookups import salted_join
+from wellsift.distributed.scratch import Store, materialise_columns, workspace
 from wellsift.distributed.sizes import join_side
-from wellsift.llm.runs import bounds_of, owners_of, spans
+from wellsift.llm.runs import first_of_run, owners_of, spans
 from wellsift.llm.text import NOT_LETTERS, Columns, Words, character_grams, map_chunks, per_text, string_hashes
 
 UNDETERMINED = "und"
 WHOLE_WORD = 0
-# A language that lacks a feature is taken to have it this much more rarely than the rarest feature that is kept.
+# A language that lacks a feature is taken to have it this much more rarely than the rarest feature that was seen.
 ABSENT_FACTOR = 0.1
+# A small corpus has no rare features, so the rarest counts as having at most this share times the number of tables.
+RARE_SHARE = 1 / 4_000_000
 
 
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,11 +61,29 @@ def _count_features(longest_gram: int, chunk: pa.RecordBatch) -> Iterator[Column
             yield {"lang": pa.repeat(lang, len(keys)), "size": np.full(len(keys), size), "key": keys, "n": counts}
 
 
+def _list_features(size: int, chunk: pa.RecordBatch) -> Iterator[Columns]:
+    hashes, word = _features(chunk["text"], size)
+    yield {"text": chunk["text"].take(word), "key": hashes}
+
+
+def _most_frequent(entries: DataFrame, max_entries: int, store: Store) -> DataFrame:
+    """At most `max_entries` entries, those of the most frequent features. A feature has all its entries or none."""
+    features = store(entries.groupBy("key").agg(F.count("*").alias("n"), F.floor(16 * F.max("gain")).alias("level")))
+    levels = sorted(features.groupBy("level").agg(F.sum("n")).collect(), reverse=True)
+    overflowing, _ = levels[np.searchsorted(np.cumsum([n for _, n in levels]), max_entries, "right")]
+    return entries.join(features.where(F.col("level") > overflowing).hint("merge"), "key", "left_semi")
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A sparse table of features by language: the entries of `keys[i]` lie between `bounds[i]` and `bounds[i + 1]`.
 
-    An entry's gain is its log frequency above that of an absent feature.
+    An entry's gain is its log frequency above that of an absent feature. If the arrays do not hold every feature,
+    `all_entries` is the stored table (key, language, gain) that does.
     """
 
     languages: tuple[str, ...]
@@ -68,13 +92,14 @@ class LanguageIdentifier:
     bounds: np.ndarray
     entry_languages: np.ndarray
     entry_gains: np.ndarray
+    all_entries: DataFrame | None = None
 
     @classmethod
     def fit(cls, docs: DataFrame, longest_gram: int = 5, max_entries: int = 4_000_000) -> LanguageIdentifier:
         """Count the words and n-grams of all rows (text, lang) that have both.
 
-        The model keeps what has a share of at least tables / `max_entries` in its table, there being one table per
-        language and kind of feature. It thus never has more entries than that; rarer words are scored by n-grams.
+        There is one table of frequencies per language and kind of feature. Tasks hold no more than `max_entries` of
+        their entries; no prediction depends on that number.
         """
         by_chunk = map_chunks(docs.select("lang", "text").dropna(), _count_words, "lang string, text string, n long")
         words = by_chunk.groupBy("lang", "text").agg(F.sum("n").alias("n"))
@@ -82,24 +107,33 @@ class LanguageIdentifier:
         with workspace(docs.sparkSession) as store:
             counts = store(features.groupBy("lang", "size", "key").agg(F.sum("n").alias("n")))
             totals = store(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-            least = max(totals.count(), 1) / max_entries
+            languages = sorted(lang for (lang,) in totals.select("lang").distinct().collect())
             shares = counts.join(join_side(totals), ["lang", "size"]).selectExpr("key", "lang", "n / total AS share")
-            entries = shares.where(F.col("share") >= least).toArrow().sort_by("key")
-        languages = sorted(entries["lang"].unique().to_pylist())
-        keys, lengths = np.unique(entries["key"].to_numpy(), return_counts=True)
-        positions = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-        gains = np.log(entries["share"].to_numpy() / (ABSENT_FACTOR * least)).astype(np.float32)
-        return cls(tuple(languages), longest_gram, keys, bounds_of(lengths), positions, gains)
+            n_entries, rarest = shares.agg(F.count("*"), F.min("share")).first()
+            absent = ABSENT_FACTOR * min(rarest or 1, max(totals.count(), 1) * RARE_SHARE)
+            position = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+            gain = F.log(F.col("share") / absent)
+            entries = shares.select("key", position.cast("int").alias("language"), gain.cast("float").alias("gain"))
+            all_entries = materialise_columns(entries) if n_entries > max_entries else None
+            held = entries if all_entries is None else _most_frequent(all_entries, max_entries, store)
+            keys, positions, gains = (column.to_numpy() for column in held.toArrow().sort_by("key").columns)
+        pa.default_memory_pool().release_unused()
+        bounds = np.flatnonzero(np.append(first_of_run(keys), True)).astype(np.int32)
+        return cls(tuple(languages), longest_gram, keys[bounds[:-1]], bounds, positions, gains, all_entries)
+
+    @property
+    def _sizes(self) -> tuple[int, ...]:
+        return WHOLE_WORD, *range(self.longest_gram, 0, -1)
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
-        """The score of each word (rows) in each language (columns)."""
+        """The score of each word (rows) in each language (columns), from the features that tasks hold."""
         width = len(self.languages)
         scores, waiting = np.zeros((len(words), width)), np.arange(len(words))
-        for size in (WHOLE_WORD, *range(self.longest_gram, 0, -1)):
+        for size in self._sizes:
             hashes, word = _features(words.take(waiting), size)
             found = self._index.get_indexer(hashes)
             word, found = word[found >= 0], found[found >= 0]
@@ -113,22 +147,76 @@ class LanguageIdentifier:
         return scores
 
     def identify(self, texts: pa.Array) -> Columns:
+        """The language and score of each text, from the features that tasks hold."""
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         words = Words.normalised(texts, NOT_LETTERS)
         totals = np.column_stack([words.totals(scores) for scores in self.word_scores(words.distinct).T])
         certainty = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        has_letter = np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
+        has_letter = _has_letter(texts)
         best = np.where(has_letter, totals.argmax(axis=1), len(self.languages))
         return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": certainty * has_letter}
 
+    def _partial_totals(self, texts: pa.Array) -> Columns:
+        """Each text's sums by language over the words that tasks hold, and its other words."""
+        words = Words.normalised(texts, NOT_LETTERS)
+        held = self._index.get_indexer(_features(words.distinct, WHOLE_WORD)[0]) >= 0
+        scores = np.zeros((len(held), len(self.languages)))
+        scores[held] = self.word_scores(words.distinct.filter(held))
+        totals = np.column_stack([words.totals(column) for column in scores.T])
+        return {
+            "has_letter": _has_letter(texts),
+            "totals": to_lists(totals.ravel(), np.full(len(texts), len(self.languages))),
+            "others": to_lists(words.distinct.take(words.codes[~held[words.codes]]), words.totals(~held)),
+        }
+
+    def _combined_gains(self, how: Callable[[Column], Column]) -> Column:
+        gains = (how(F.zeroifnull(F.col("gains")[language])) for language in range(len(self.languages)))
+        return F.array(*gains).alias("gains")
+
+    def _joined_word_scores(self, waiting: DataFrame, store: Store) -> DataFrame:
+        """(text, gains by language) for distinct words, from all features. Words without a known one are left out."""
+        by_language = F.map_from_entries(F.collect_list(F.struct("language", "gain")))
+        table, scored = store(self.all_entries.groupBy("key").agg(by_language.alias("gains"))), []
+        for size in self._sizes:
+            features = map_chunks(waiting, partial(_list_features, size), "text string, key long")
+            known = salted_join(features, table, ["key"], "inner")
+            scored.append(store(known.groupBy("text").agg(self._combined_gains(F.avg))))
+            waiting = store(waiting.join(scored[-1].hint("merge"), "text", "left_anti"))
+            if waiting.isEmpty():
+                break
+        return reduce(DataFrame.union, scored)
+
+    def _predict_by_join(self, docs: DataFrame) -> DataFrame:
+        spark, fields = docs.sparkSession, "has_letter boolean, totals array<double>, others array<string>"
+        model = spark.sparkContext.broadcast(replace(self, all_entries=None))
+        sums = per_text(spark, lambda texts: model.value._partial_totals(texts), fields)
+        rows = docs.select("doc_id", sums.alias("sums"), F.monotonically_increasing_id().alias("row"))
+        totals = F.expr("coalesce(zip_with(totals, gains, (held, joined) -> held + joined), totals)")
+        best = F.element_at(F.lit(list(self.languages)), F.expr("int(array_position(totals, array_max(totals)))"))
+        certainty = F.expr("1 / aggregate(totals, 0D, (odds, total) -> odds + exp(total - array_max(totals)))")
+        with workspace(spark) as store:
+            rows = store(rows.select("row", "doc_id", "sums.*"))
+            others = rows.select("row", F.explode("others").alias("text"))
+            scores = self._joined_word_scores(store(others.select("text").distinct()), store)
+            gains = salted_join(others, scores, ["text"], "inner").groupBy("row").agg(self._combined_gains(F.sum))
+            whole = rows.drop("others").join(gains.hint("merge"), "row", "left").withColumn("totals", totals)
+            found = whole.select(
+                "doc_id",
+                F.when(F.col("has_letter"), best).otherwise(UNDETERMINED).alias("lang_pred"),
+                F.when(F.col("has_letter"), certainty).otherwise(0.0).alias("score"),
+            )
+            return materialise_columns(found)
+
     def predict(self, docs: DataFrame) -> DataFrame:
-        """(doc_id, lang_pred, score) for every row, from its whole text, in one scan without a shuffle.
+        """(doc_id, lang_pred, score) for every row, from its whole text; in one scan if tasks hold every feature.
 
         The score is the probability of the best language given equal priors; of tied languages the first by name wins.
         A text that is null or has no letter gets 'und' and 0, as does every text if nothing was learnt. Repeated rows
         and null ids are treated like any other row.
         """
+        if self.all_entries is not None:
+            return self._predict_by_join(docs)
         model = docs.sparkSession.sparkContext.broadcast(self)
         found = per_text(docs.sparkSession, lambda texts: model.value.identify(texts), "lang_pred string, score double")
         return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
