@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, rows_of, run_sql, with_clashing_columns
@@ -66,6 +67,18 @@ def test_one_insult_counts_anywhere_in_a_long_text_and_in_a_new_spelling(spark,
     assert min(scores[:4]) > 0.7 > max(scores[4:])
 
 
+def test_the_lexicon_keeps_the_evidence_of_every_word(spark):
+    # Insults and harmless look-alikes that are made up for the test.
+    insults, harmless = ([f"{stem}{n}" for n in range(51_000)] for stem in ("grobnak", "grobnakle"))
+    toxic = [" ".join(random.Random(seed).sample(insults, len(insults))) for seed in range(3)]
+    texts = [*toxic, " ".join(harmless), *(prose(seed, 30) for seed in range(20))]
+    labels = small_frame(spark, [(i, int(i < len(toxic))) for i in range(len(texts))], LABELS)
+    lexicon = ToxicityModel.fit(documents(spark, texts), labels, Training(steps=1)).lexicon
+    assert np.allclose(lexicon.weigh(pa.array(insults))[:, 0], 3 / 7)
+    unseen = lexicon.weigh(pa.array(["grobnaklex"]))[0, 1]
+    assert unseen > 0 and np.allclose(lexicon.weigh(pa.array(harmless))[:, 1], 4 / 5 * unseen)
+
+
 def test_odd_and_repeated_rows(spark, model):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (7, ODD_TEXTS[7])]
     scores = rows_of(model.score(with_clashing_columns(frame(spark, rows))))

@@ -20,7 +20,7 @@ from wellsift.distributed.arrays import to_matrix
 from wellsift.distributed.scratch import Store
 from wellsift.functions.sql import aggregate, array, number
 from wellsift.llm.runs import bounds_of, owners_of, reduce_runs
-from wellsift.llm.text import Columns, Words, character_grams, map_chunks, string_hashes
+from wellsift.llm.text import Columns, Words, character_grams, map_chunks, per_text, string_hashes
 
 FOLDS = 4
 # The views 0 .. FOLDS - 1 leave out that fold; this one uses all documents.
@@ -68,25 +68,34 @@ class ToxicLexicon:
     evidence: np.ndarray
 
     @classmethod
-    def count(cls, examples: DataFrame, usual_rate: float, max_features: int, store: Store) -> ToxicLexicon:
-        """From rows (text, label, fold) of both labels: toxic words, toxic n-grams and familiar harmless words.
+    def _of(cls, table: pa.Table) -> ToxicLexicon:
+        evidence = np.vstack([to_matrix(table["evidence"], FOLDS + 1), np.zeros(FOLDS + 1)], dtype=np.float32)
+        return cls(table["key"].to_numpy(), evidence)
 
-        Of each kind, the `max_features` with the strongest evidence are kept.
+    @classmethod
+    def count(cls, examples: DataFrame, usual_rate: float, store: Store) -> ToxicLexicon:
+        """From rows (text, label, fold) of both labels: every toxic word and n-gram, and every word with such a gram.
+
+        A harmless word's evidence only damps that of its n-grams, so no other word can change what `weigh` returns.
         """
         by_chunk = map_chunks(examples, _count_documents, f"text string, {_CELL_FIELDS}")
         words = store(aggregate(by_chunk, ["text"], _CELL_SUMS))
         grams = aggregate(map_chunks(words, _count_grams, f"key bigint, {_CELL_FIELDS}"), ["key"], _CELL_SUMS)
-        views = array(_evidence(view, usual_rate) for view in range(FOLDS + 1))
-
-        def strongest(counts: DataFrame, sign: int) -> DataFrame:
-            strength = sign * F.array_max("evidence")
-            telling = counts.selectExpr("key", f"{views} AS evidence").where(strength > 0)
-            return telling.orderBy(strength.desc(), "key").limit(max_features)
-
-        keyed = words.withColumn("key", F.xxhash64("text"))
-        table = strongest(keyed, 1).union(strongest(grams, 1)).union(strongest(keyed, -1)).toArrow()
-        evidence = np.vstack([to_matrix(table["evidence"], FOLDS + 1), np.zeros(FOLDS + 1)])
-        return cls(table["key"].to_numpy(), evidence.astype(np.float32))
+        views = f"cast({array(_evidence(view, usual_rate) for view in range(FOLDS + 1))} AS array<float>) AS evidence"
+        is_toxic = F.array_max("evidence") > 0
+        toxic_grams = grams.selectExpr("key", views).where(is_toxic).toArrow()
+        shared = examples.sparkSession.sparkContext.broadcast(pd.Index(toxic_grams["key"].to_numpy()))
+
+        def spelling(texts: pa.Array) -> Columns:
+            hashes, counts = character_grams(texts, GRAM_SIZE)
+            found = shared.value.get_indexer(hashes.view(np.int64)) >= 0
+            return {"suspect": reduce_runs(found, bounds_of(counts), np.logical_or)}
+
+        marked = words.withColumn("spelling", per_text(examples.sparkSession, spelling, "suspect boolean"))
+        keyed = marked.selectExpr("xxhash64(text) AS key", views, "spelling.suspect")
+        telling = keyed.where(is_toxic | F.col("suspect")).drop("suspect").toArrow()
+        shared.destroy()
+        return cls._of(pa.concat_tables([telling, toxic_grams], promote_options="permissive"))
 
     @cached_property
     def _index(self) -> pd.Index:

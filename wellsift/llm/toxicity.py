@@ -40,7 +40,6 @@ class Training:
 
     max_per_label: int = 2000
     max_bytes: int = 24 << 20
-    lexicon_features: int = 50_000
     steps: int = 500
     clean_per_step: int = 20
     toxic_per_step: int = 12
@@ -180,7 +179,7 @@ class ToxicityModel:
                 return cls()
             usual_rate = examples.agg(F.avg("label")).first()[0]
             labelled = texts.join(join_side(examples), "doc_id").drop("doc_id")
-            lexicon = ToxicLexicon.count(labelled, usual_rate, training.lexicon_features, store)
+            lexicon = ToxicLexicon.count(labelled, usual_rate, store)
         return cls(lexicon, WindowReader.train(sample, lexicon, training))
 
     def score_texts(self, texts: pa.Array) -> Columns:
