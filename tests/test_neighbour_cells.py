@@ -35,3 +35,17 @@ def test_gaps_in_flags_cause_no_visits_and_lose_no_neighbour(spark, large_table_
         distances = np.nanmean(np.square((points[:12_000] - points[row.id]) / scales), axis=1)
         distances[np.isnan(points[:12_000, 2])] = np.inf
         assert [neighbour.id for neighbour in row.neighbours] == distances.argsort()[:5].tolist()
+
+
+def test_tiles_stop_growing_with_the_table(spark, monkeypatch):
+    sizes = []
+
+    def watched(queries, donors, matcher, n_donors):
+        sizes.append(matcher.tile_rows)
+        return queries.selectExpr("*", "NULL AS neighbours")
+
+    monkeypatch.setattr(neighbours, "cores", lambda _: 2)
+    monkeypatch.setattr(neighbours, "_partitioned_join", watched)
+    points = spark.range(2_000_000).selectExpr("id", "array(double(id)) AS point")
+    neighbours.nearest_neighbours(points, points.selectExpr("*", "id AS payload"), Metric(np.ones(1)))
+    assert sizes == [80_000]
