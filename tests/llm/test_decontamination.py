@@ -68,6 +68,19 @@ def test_the_index_recalls_what_an_exhaustive_search_finds(spark, medium_dir):
     assert len(wanted) > 170 and len(found & wanted) >= 0.95 * len(wanted) and len(found - wanted) <= 3
 
 
+def test_the_cosine_search_retrieves_nine_in_ten_leaks_and_the_sweep_finds_the_rest(spark):
+    chance, others = random.Random(5), prose(1, 500).split()
+    items = [prose(9000 + n, 25 + n).split() for n in range(30)]
+    planted = (" ".join(reworded(items[n % 30], chance.uniform(0, 0.4), others, chance)) for n in range(150))
+    docs = documents(spark, (f"{prose(n, 60)} {leak} {prose(n + 500, 40)}" for n, leak in enumerate(planted)))
+    benchmark = small_frame(spark, enumerate(map(" ".join, items)), SCHEMAS["benchmark"])
+    searched, swept = (Decontaminator(**options).leaks(docs, benchmark) for options in ({}, {"min_cosine": 2.0}))
+    assert searched.where("retrieved").count() >= 0.9 * searched.count() > 100
+    assert swept.where("retrieved").isEmpty()
+    columns = ("doc_id", "item_id", "overlap", "kind")
+    assert rows_of(searched, *columns) == rows_of(swept, *columns)
+
+
 def test_no_paraphrase_is_missed_when_words_are_replaced_throughout(spark):
     chance = random.Random(3)
     items, texts = [(n, prose(5000 + n, 20 + n % 40)) for n in range(200)], []
