@@ -63,3 +63,24 @@ def test_the_statistics_of_the_job_equal_their_sql(spark, corpus_dir):
     verdicts = quality_verdicts(spark, corpus_dir)
     assert_same_rows(verdicts.drop("kept", "rule").toArrow(), run_sql(corpus_dir, QUALITY_STATISTICS))
     assert verdicts.where("kept AND base_failed").isEmpty()
+
+
+def test_labels_that_are_too_many_to_collect_are_all_learnt_from(spark, large_table_methods, monkeypatch):
+    texts = [prose(n, 80).upper() if n % 4 == 0 else prose(n, 80) for n in range(120)]
+    docs, labels = documents(spark, texts), small_frame(spark, [(n, int(n % 4 > 0)) for n in range(120)], LABELS)
+    sizes, learn = [], DecisionList.learn_from_table
+
+    def watched(examples, *rest, **options):
+        sizes.append(examples.count())
+        return learn(examples, *rest, **options)
+
+    monkeypatch.setattr(DecisionList, "learn_from_table", watched)
+    assert rows_of(QualityRules.fit(docs, labels).keep(docs), "doc_id") == [(n,) for n in range(120) if n % 4]
+    assert sizes == [120]
+
+
+def test_a_threshold_learnt_from_a_table_heeds_every_row(spark):
+    value = "CASE WHEN id < 3000 THEN 100 WHEN id < 3012 THEN 12 ELSE id % 10 END AS a"
+    examples = spark.range(60_000, numPartitions=3).selectExpr("id", value, "id < 3012 AS poor")
+    (rule,) = DecisionList.learn_from_table(examples, ["a"], "poor", "id").rules
+    assert examples.where(f"({rule}) <> poor").isEmpty()
