@@ -1,10 +1,14 @@
 """Boosting inside one task: exact sums and little memory."""
 
+import tracemalloc
+from functools import partial
+
 import numpy as np
 import pytest
 
+from wellsift.distributed.blocks import Block
 from wellsift.learning import boosting
-from wellsift.learning.bins import JointInputs, Layout
+from wellsift.learning.bins import Bins, JointInputs, Layout
 
 
 @pytest.mark.parametrize(("n_gradients", "scale"), [(1, 1), (2, 1), (3, 1), (2, 1 << 20)])
@@ -15,3 +19,17 @@ def test_counts_that_ride_with_the_gradients_give_exactly_the_plain_sums(n_gradi
     amounts, rows, slots = np.vstack([np.ones(n), gradients]), np.arange(0, n, 2), random.integers(0, 5, n // 2)
     found = boosting._summing(JointInputs(layout, codes), amounts)(rows, slots, 6)
     assert np.array_equal(found, layout.left_sums(layout.cells(codes)[rows], amounts[:, rows], slots, 6))
+
+
+def test_a_wide_fit_needs_little_more_memory_than_its_bins():
+    random, n = np.random.default_rng(2), 40_000
+    codes = random.integers(0, 32, (100, n), np.uint8).repeat(3, axis=0)
+    block = Block(0, 0, codes, codes[0] % 3, np.empty((0, n), int), np.arange(n))
+    bins, plan = Bins((np.arange(31) + 0.5,) * len(codes)), partial(boosting._within_task, block)
+    tracemalloc.start()
+    try:
+        boosting.Boosting(n_estimators=2, max_depth=3)._boost(plan, bins, None, np.zeros(3), 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * codes.nbytes
