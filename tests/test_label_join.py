@@ -1,6 +1,7 @@
 """Joining wide records with their labels."""
 
 from wellsift.functions.sql import small_frame
+from wellsift.jobs import screening
 from wellsift.sources.tables import SCHEMAS, GivenTables
 
 
@@ -13,3 +14,14 @@ def test_many_labels_are_joined_without_sorting_the_records(spark, large_table_m
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan and plan.count("Exchange") == 2
     assert sorted(map(tuple, joined.collect())) == [(1, "a", 0), (1, "a", 2), (3, "c", 2), (3, "c", 2)]
+
+
+def test_the_screen_does_not_join_again_for_each_of_its_passes(spark, tmp_path, monkeypatch, capsys):
+    records = small_frame(spark, [], SCHEMAS["waterpoints"]).unionByName(spark.range(20), allowMissingColumns=True)
+    labels = spark.range(20).selectExpr("id", "'functional' AS status_group")
+    frames = {"waterpoints": records, "scoring_points": records, "waterpoint_labels": labels}
+    monkeypatch.setattr(screening, "Tables", lambda *place: GivenTables(*place, frames))
+    monkeypatch.setattr(screening.Screen, "fit", lambda rows, _: rows.explain() or screening.Screen({}, "pearson"))
+    screening.low_significance_screen(spark, "", str(tmp_path))
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan

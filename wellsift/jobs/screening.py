@@ -46,7 +46,7 @@ def kendall_with_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_significance_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both tables without the features whose V or correlation is under 0.1, and report every decision."""
     tables = Tables(spark, data_dir)
-    labelled, scoring = tables.labelled(*ALL_FEATURES.features), tables.scoring(*ALL_FEATURES.features)
+    labelled, scoring = tables.stored_labelled(*ALL_FEATURES.features), tables.scoring(*ALL_FEATURES.features)
     screen = Screen.fit(labelled, ALL_FEATURES)
     kept = {"train": screen.apply(labelled), "scoring": screen.apply(scoring)}
     Stage(spark, output_dir, "screened").publish(kept, screen)
