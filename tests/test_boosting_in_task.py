@@ -33,3 +33,22 @@ def test_a_wide_fit_needs_little_more_memory_than_its_bins():
     finally:
         tracemalloc.stop()
     assert peak < 4 * codes.nbytes
+
+
+def test_scores_are_updated_in_short_runs_without_changing_the_model(monkeypatch):
+    random, n, sizes, derivatives = np.random.default_rng(3), 20_000, [], boosting._derivatives
+    codes = random.integers(0, 32, (4, n), np.uint8)
+    block = Block(0, 0, codes, (codes[0] // 8 + random.integers(0, 2, n)) % 3, np.empty((0, n), int), np.arange(n))
+    bins, plan = Bins((np.arange(31) + 0.5,) * len(codes)), partial(boosting._within_task, block)
+    learner = boosting.Boosting(n_estimators=20, max_depth=10, max_leaves=20, dropout=True)
+
+    def watched(margins, y):
+        sizes.append(len(y))
+        return derivatives(margins, y)
+
+    monkeypatch.setattr(boosting, "_derivatives", watched)
+    in_runs = learner._boost(plan, bins, None, np.zeros(3), 0)
+    assert max(sizes) < n / 2 and sum(sizes) == 20 * n
+    monkeypatch.setattr(boosting, "ROWS_AT_ONCE", n)
+    at_once = learner._boost(plan, bins, None, np.zeros(3), 0)
+    assert np.array_equal(in_runs.margins(codes), at_once.margins(codes))
