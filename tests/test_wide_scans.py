@@ -2,6 +2,7 @@
 
 from wellsift.distributed.defaults import METHOD_SETTING
 from wellsift.operators.association import Screen
+from wellsift.operators.transforms import BestForms
 from wellsift.roles import Roles
 
 
@@ -25,3 +26,7 @@ def limits_while_measuring(spark, monkeypatch, fit) -> list:
 
 def test_features_are_screened_with_short_methods(spark, monkeypatch):
     assert limits_while_measuring(spark, monkeypatch, Screen.fit) == ["8000"]
+
+
+def test_forms_are_compared_with_short_methods(spark, monkeypatch):
+    assert limits_while_measuring(spark, monkeypatch, BestForms.fit) == ["8000"]
