@@ -1,5 +1,6 @@
 """What the linear models of one pass share."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -28,3 +29,23 @@ def test_models_at_one_point_share_their_derivatives(monkeypatch):
     assert sizes == [n]
     for number in (0, 1):
         assert all(own == pytest.approx(whole, rel=1e-4, abs=0.01) for own, whole in zip(found[number], wanted))
+
+
+def test_pair_products_are_summed_over_all_rows_without_being_held_at_once():
+    random, n = np.random.default_rng(2), 60_000
+    x, y, folds = random.normal(size=(16, n)), random.integers(0, 3, n), random.integers(0, 5, (1, n))
+    block, design = Block(0, 0, x, y, folds, np.arange(n)), Design("", np.arange(16), np.zeros(16), products=True)
+    blocks = SimpleNamespace(aggregate=lambda partials, finish: _totals(partials(block), add))
+    data = SimpleNamespace(roles=SimpleNamespace(n_classes=3), blocks=blocks)
+    model = linear.LinearModel(linear.Basis(0.0, 1.0), random.normal(size=(3, 137)) / 20)
+    tracemalloc.start()
+    try:
+        found = linear._derivatives(data, [Task(linear.Logistic(), design, 0)], {0: model})[0]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    (first, second), fitted = np.triu_indices(16, 1), folds[0] != 0
+    terms = np.vstack([x, x[first] * x[second], np.ones(n)])[:, fitted]
+    wanted = linear.Logistic.derivatives(terms, 1.0 * (y[fitted] == np.arange(3)[:, None]), model.weights)
+    assert peak < terms.nbytes / 3
+    assert all(np.allclose(own, whole, rtol=1e-4, atol=0.02) for own, whole in zip(found, wanted))
