@@ -1,6 +1,8 @@
 """Independent views of the tables, through DuckDB, and comparison of results."""
 
 import math
+import tracemalloc
+from collections.abc import Callable
 
 import duckdb
 import pandas as pd
@@ -40,3 +42,12 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(in_order(actual), in_order(expected)):
         differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
         assert not differences, f"{differences} in {got}"
+
+
+def with_peak_bytes(action: Callable[[], object]) -> tuple:
+    """The result of `action`, and the most memory that Python and NumPy held for it at any time."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
