@@ -1,5 +1,7 @@
 """A task holds about one block at a time, however large its shard is."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -36,3 +38,20 @@ def test_a_pass_is_not_handed_a_whole_shard_at_once(spark, monkeypatch):
     monkeypatch.setattr(type(packed.frame), "toArrow", watched)
     assert packed.aggregate(lambda block: [(0, block.x.sum())]) == {0: 45}
     assert max(limits) <= blocks.BLOCK_BYTES and spark.conf.get(blocks.BATCH_SETTING, None) == before
+
+
+def test_a_pass_lets_go_of_a_block_before_it_loads_the_next(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_SHARDS", 1)
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 5000)
+    names = tuple(f"x{i}" for i in range(30))
+    rows = spark.range(15_000).selectExpr("id", *(f"id % 7 AS {name}" for name in names))
+
+    def blocks_held(block):
+        if block.part == 0:
+            tracemalloc.start()
+        elif block.part == 2:
+            peak = tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            yield 0, peak / block.x.nbytes
+
+    assert Blocks.pack(rows, Roles(numeric=names), 15_000).aggregate(blocks_held)[0] < 2
